@@ -1,0 +1,2 @@
+-- The call database of both builds, before recurrent flagging.
+SELECT * EXCLUDE (valid) FROM measured_calls
