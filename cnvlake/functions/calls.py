@@ -1,5 +1,6 @@
 """Identity, validity and quality of a call."""
 
+from cnvlake.functions.intervals import POSITIONS, Span
 from cnvlake.functions.sql import literals, names_that_apply, quoted
 from cnvlake.genome import CHROMOSOMES, CNV_TYPES
 
@@ -8,9 +9,14 @@ QUALITY_THRESHOLD = 0.5
 # A call or transcript with this share or more in problematic regions is not trusted.
 PROBLEMATIC_LIMIT = 0.5
 
-# Null if any part is null, so that an incomplete call never gets a plausible id.
-CNV_ID = "concat(chrom, '_', string(start_pos), '_', string(end_pos), '_', cnv_type)"
-LENGTH = "(end_pos - start_pos + 1)"
+
+def variant_id(span: Span = POSITIONS, cnv_type: str = "cnv_type") -> str:
+    """`chrom_start_end_type`. Null if any part is null, so that an incomplete call never gets a plausible id."""
+    return f"concat(chrom, '_', string({span.start}), '_', string({span.end}), '_', {cnv_type})"
+
+
+CNV_ID = variant_id()
+LENGTH = POSITIONS.length
 
 IS_PRIMARY_CHROMOSOME = f"chrom IN ({literals(CHROMOSOMES)})"
 IS_KNOWN_TYPE = f"cnv_type IN ({literals(CNV_TYPES)})"

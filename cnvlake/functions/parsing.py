@@ -6,7 +6,7 @@ from cnvlake.functions.sql import literal
 from cnvlake.genome import CHROMOSOMES
 
 _NUMBER = r"^ *[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)? *\z"
-_LOCUS = rf"^(?:chr)?({'|'.join(name[3:] for name in CHROMOSOMES)}):(\d{{1,10}})-(\d{{1,10}})\z"
+_LOCUS = rf"^(?:chr)?((?:{'|'.join(name[3:] for name in CHROMOSOMES)}):\d{{1,10}}-\d{{1,10}})\z"
 
 
 def is_number(text: str) -> str:
@@ -51,10 +51,10 @@ def info_value(key: str) -> str:
 
 def parse_locus(text: str) -> str:
     """A locus like `7:100-200` as a struct of seqname, start_pos and end_pos; null if unusable."""
-    name, start, end = (f"regexp_extract(trim({text}), {literal(_LOCUS)}, {part})" for part in (1, 2, 3))
-    start, end = to_position(start), to_position(end)
-    return f"""if({start} BETWEEN 1 AND {end},
-                  named_struct('seqname', {name}, 'start_pos', {start}, 'end_pos', {end}), NULL)"""
+    parts = f"split(get(regexp_extract_all(trim({text}), {literal(_LOCUS)}), 0), '[:-]')"
+    locus = "named_struct('seqname', part[0], 'start_pos', bigint(part[1]), 'end_pos', bigint(part[2]))"
+    is_ordered = "locus.start_pos BETWEEN 1 AND locus.end_pos"
+    return f"get(filter(transform(array({parts}), part -> {locus}), locus -> {is_ordered}), 0)"
 
 
 def _gtf_entry(name: str, value: str) -> str:

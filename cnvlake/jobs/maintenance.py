@@ -1,8 +1,8 @@
 """Keeping stored databases current without building them anew. Every job here can be repeated safely."""
 
+import logging
 from collections.abc import Sequence
 from functools import partial
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,7 +11,7 @@ from cnvlake.functions.calls import CNV_ID
 from cnvlake.functions.sql import exprs
 from cnvlake.operators.coverage import Coverage
 from cnvlake.operators.lookup import Lookup
-from cnvlake.plans.calls import call_database, region_coverage
+from cnvlake.plans.calls import call_database, region_coverage, with_region_overlap
 from cnvlake.plans.effects import annotatable_variants, annotate_effects
 from cnvlake.plans.gene_model import transcript_database
 from cnvlake.plans.genes import gene_database
@@ -26,6 +26,8 @@ from cnvlake.sources.genome_files import read_constraints, read_gene_features, r
 from cnvlake.sources.store import amend, exists
 from cnvlake.sources.tables import Source, read_table, require_columns, write_table
 
+log = logging.getLogger(__name__)
+
 _SAMPLE = ["genome_version", "sample_id"]
 
 
@@ -113,7 +115,7 @@ def refresh_region_overlap(spark: SparkSession, cnv_db: str, regions: Source, bu
     """
     before = read_table(spark, cnv_db)
     coverage = region_coverage(read_regions(spark, regions), None if "genome_version" in before.columns else build)
-    backup = write_table(coverage.with_shares(before), cnv_db)
+    backup = write_table(with_region_overlap(before, coverage), cnv_db)
     return overlap_changes(spark.read.schema(before.schema).parquet(backup), coverage)
 
 
@@ -132,19 +134,12 @@ def extend_recurrent_catalog(
     return flag_changes(spark.read.schema(before.schema).parquet(backup), flags)
 
 
-class Withdrawal(NamedTuple):
-    """What `remove_withdrawn_samples` did, and the backup folders that still hold the removed rows."""
-
-    report: DataFrame
-    backups: list[str]
-
-
-def remove_withdrawn_samples(spark: SparkSession, cnv_db: str, gene_db: str, samples: Source) -> Withdrawal:
+def remove_withdrawn_samples(spark: SparkSession, cnv_db: str, gene_db: str, samples: Source) -> DataFrame:
     """Remove the calls of samples that withdrew consent, and the gene rows of variants that only they had.
 
     Gene rows go first: which variants lose their last call can only be told while the calls are still
-    there, so a run that stops in between finds the same variants again. The report has one row per
-    variant that lost a call. Backups are never deleted here; purge them under your retention rules.
+    there, so a run that stops in between finds the same variants again. Returns one row per variant that
+    lost a call. The tables' backups still hold the removed rows; purge them under your retention rules.
     """
     withdrawn = read_table(spark, samples).where("withdrawn_at IS NOT NULL")
     withdrawn = Lookup(withdrawn.selectExpr("sample_id", "true AS withdrawn").distinct(), ["sample_id"])
@@ -163,5 +158,7 @@ def remove_withdrawn_samples(spark: SparkSession, cnv_db: str, gene_db: str, sam
         )
     )
     orphans = Lookup(report.where("gene_rows_removed > 0").select("cnv_id"), ["cnv_id"])
-    backups = [amend(spark, gene_db, delete=orphans), amend(spark, cnv_db, delete=withdrawn)]
-    return Withdrawal(report, [backup for backup in backups if backup])
+    for table, removed in ((gene_db, orphans), (cnv_db, withdrawn)):
+        if backup := amend(spark, table, delete=removed):
+            log.warning("Rows removed from %s remain in the backup %s", table, backup)
+    return report

@@ -1,34 +1,33 @@
-"""Connected components of a graph whose edges mostly link nodes that sort close together."""
+"""Connected components of a graph whose edges mostly link nodes with nearby numbers."""
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cnvlake.operators.lookup import Lookup
 from cnvlake.session import checkpoint
 
-CHUNK_EDGES = 1_000_000
+CHUNK_EDGES = 2_000_000
 
 
 def connected_components(edges: DataFrame, chunk_edges: int = CHUNK_EDGES) -> DataFrame:
     """Give each linked `node` its `component`: the smallest node that a path connects it to.
 
-    `edges` has two columns of node names. Each pass sorts the edges, contracts chunks of bounded
-    size on their own, and links the roots of chunks that share a node. Only those links enter the
-    next pass, so even very long chains take two or three passes.
+    `edges` has two bigint columns. Each pass sorts the edges, contracts chunks of bounded size on
+    their own, and links the roots of chunks that share a node. Only those links enter the next
+    pass, so even very long chains take two or three passes.
     """
-    edges = checkpoint(edges.toDF("one", "other").where("one != other").distinct())
+    edges = edges.toDF("one", "other")
     labels = None
     while True:
         forest = checkpoint(_contract_chunks(edges, chunk_edges))
         lowest = Lookup(forest.groupBy("node").agg(F.expr("min(root) AS component")), ["node"])
         labels = lowest.table if labels is None else _follow(labels, lowest)
         links = lowest.join(forest).where("root != component")
-        edges = checkpoint(links.selectExpr("component AS one", "root AS other").distinct())
-        if edges.isEmpty():
+        if links.isEmpty():
             return labels
+        edges = links.selectExpr("component AS one", "root AS other").distinct()
 
 
 def _follow(labels: DataFrame, merged: Lookup) -> DataFrame:
@@ -40,17 +39,16 @@ def _contract_chunks(edges: DataFrame, chunk_edges: int) -> DataFrame:
     """One row per chunk and `node` in it, with the smallest node it reaches there as `root`."""
 
     def contract(batches):
-        chunk = pa.Table.from_batches(batches)
-        names = pc.unique(pa.chunked_array(chunk["one"].chunks + chunk["other"].chunks)).sort()
-        one, other = (pc.index_in(ends, names).to_numpy() for ends in chunk.columns)
-        root = np.arange(len(names))
+        ends = np.stack([column.to_numpy() for column in pa.Table.from_batches(batches).columns])
+        nodes, (one, other) = np.unique(ends, return_inverse=True)
+        root = np.arange(len(nodes))
         while len(one):
             np.minimum.at(root, np.maximum(one, other), np.minimum(one, other))
             while not np.array_equal(root, root[root]):
                 root = root[root]
             apart = root[one] != root[other]
             one, other = root[one[apart]], root[other[apart]]
-        return pa.record_batch({"node": names, "root": names.take(root)})
+        return pa.record_batch({"node": nodes, "root": nodes[root]})
 
     def contract_partition(batches):
         chunk, size = [], 0
@@ -63,4 +61,4 @@ def _contract_chunks(edges: DataFrame, chunk_edges: int) -> DataFrame:
         if size:
             yield contract(chunk)
 
-    return edges.orderBy("one", "other").mapInArrow(contract_partition, edges.toDF("node", "root").schema)
+    return edges.orderBy("one", "other").mapInArrow(contract_partition, "node bigint, root bigint")

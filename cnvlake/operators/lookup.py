@@ -2,109 +2,120 @@
 
 from collections.abc import Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
-from cnvlake.functions.sql import exprs, quoted
-from cnvlake.session import checkpoint
-
-BROADCAST_SETTING = "spark.cnvlake.maxBroadcastBytes"
-DEFAULT_BROADCAST_BYTES = 64 * 2**20
+from cnvlake.functions.sql import quoted
+from cnvlake.session import broadcast_limit, checkpoint
 
+MAX_FREQUENT_KEYS = 50_000
 _SAMPLED_SHARE = 0.01
 # Fewer sightings in the sample than this are chance, or too few rows to matter.
-_FEWEST_SIGHTINGS = 20
+_FEWEST_SIGHTINGS = 10
 # A key is split once it would fill more than a quarter of an average shuffle partition.
 _SLOTS_PER_PARTITION = 4
-_STREAM_SALTS = 16
+_STREAM_SPLITS = 16
 
 
 class Lookup:
     """A table that is computed once, measured, and then joined to other rows by `keys`.
 
-    If its measured size is within `spark.cnvlake.maxBroadcastBytes` it is broadcast, and the other
-    side is not shuffled at all. Otherwise both sides are shuffled, and keys that hold a large share
-    of the rows are spread over many tasks. The result is the same either way.
+    The result never depends on the strategy, which is the first of these that applies:
+
+    1. The table's measured size is within `session.broadcast_limit`: it is broadcast, and the rows
+       are not shuffled at all.
+    2. Most rows have a frequent key, and the table's part for those keys is within that limit: this
+       part is broadcast, and only the rows with rare keys are shuffled.
+    3. Both sides are shuffled, with the keys that would overload a task salted over many.
     """
 
     def __init__(self, table: DataFrame, keys: Sequence[str]):
         row_bytes = " + ".join(_bytes_of(quoted(field.name), field.dataType) for field in table.schema)
         size = Observation()
         self.keys = list(keys)
-        self.table = checkpoint(table.observe(size, *exprs(f"sum(16L + {row_bytes}) AS bytes")))
+        self.table = checkpoint(table.observe(size, F.expr(f"sum(16L + {row_bytes}) AS bytes")))
         self.bytes = size.get["bytes"] or 0
 
     @property
     def is_empty(self) -> bool:
         return self.bytes == 0
 
+    @property
+    def is_small(self) -> bool:
+        return self.bytes <= broadcast_limit(self.table.sparkSession)
+
     def join(self, rows: DataFrame, how: str = "inner", where: str = "true") -> DataFrame:
         """`rows` followed by this table's other columns, for equal keys that also satisfy `where`.
 
-        `how` is `inner`, `left`, `semi` or `anti`. Apart from the keys, the two sides must not
-        share column names.
+        `how` is `inner`, `left`, `semi` or `anti`. Apart from the keys, the two sides must not share
+        column names. Unless the table is small, `rows` is read more than once.
         """
-        limit = int(self.table.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
-        if self.bytes <= limit:
-            table, keys = F.broadcast(self.table), self.keys
-        else:
-            rows, table = _salted(rows, self.table, self.keys)
-            keys = [*self.keys, "_salt"]
-        renamed = {key: f"_key_{key}" for key in keys}
-        equal_keys = " AND ".join(f"{key} = {other}" for key, other in renamed.items())
-        joined = rows.join(table.withColumnsRenamed(renamed), F.expr(f"{equal_keys} AND ({where})"), how)
-        return joined.drop("_salt", *renamed.values())
-
-
-class HotKeys:
-    """The keys of `rows` that would overload one task, found from a sample.
-
-    The sample only steers how work is divided, never which rows take part. There are fewer hot
-    keys than four times the number of shuffle partitions, so they can always be broadcast.
+        if self.is_small:
+            return _join(rows, F.broadcast(self.table), self.keys, how, where)
+        if rows.isStreaming:
+            # A stream cannot be sampled ahead, so all its keys are split alike.
+            sides = (side.selectExpr("*", f"{_STREAM_SPLITS} AS _splits") for side in (rows, self.table))
+            return _salted_join(*sides, self.keys, how, where)
+
+        frequent = FrequentKeys(rows, self.keys)
+        rows, table = frequent.with_splits(rows), frequent.with_splits(self.table)
+        if frequent.share >= 0.5:
+            (common_rows, rare_rows), (common_part, rare_part) = _divide(rows), _divide(table)
+            common = Lookup(common_part, self.keys)
+            if common.is_small:
+                rare = _join(rare_rows, rare_part.hint("merge"), self.keys, how, where)
+                return common.join(common_rows, how, where).union(rare)
+        return _salted_join(rows, table, self.keys, how, where)
+
+
+class FrequentKeys:
+    """The most frequent keys of `rows`, at most `MAX_FREQUENT_KEYS` of them, found from a sample.
+
+    The sample only steers how work is divided, never which rows take part.
     """
 
     def __init__(self, rows: DataFrame, keys: Sequence[str]):
-        # Hashing lets a null key count as a key like any other.
-        self._hash = f"xxhash64({', '.join(keys)})"
-        slots = _SLOTS_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        # Hashing lets null count as a key too. The casts make both sides of a join hash alike.
+        typed = (f"try_cast({key} AS {rows.schema[key].dataType.simpleString()})" for key in keys)
+        self._hash = f"xxhash64({', '.join(typed)})"
         sample = rows.sample(_SAMPLED_SHARE, seed=0).selectExpr(f"{self._hash} AS _hash")
-        sightings = dict(sample.rollup("_hash").count().orderBy(F.desc("count")).take(slots))
-        total = sightings.pop(None, 0)
-        self._splits = [
-            (key, count * slots // total + 1)
-            for key, count in sightings.items()
-            if count >= _FEWEST_SIGHTINGS and count * slots > total
-        ]
-
-    def __bool__(self) -> bool:
-        return bool(self._splits)
+        counts = sample.rollup("_hash").count().where(f"count >= {_FEWEST_SIGHTINGS}")
+        sightings = dict(counts.orderBy(F.desc("count")).take(MAX_FREQUENT_KEYS + 1))
+        total = sightings.pop(None, 1)
+        slots = _SLOTS_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        self._splits = {key: count * slots // total + 1 for key, count in sightings.items()}
+        self.share = sum(sightings.values()) / total
+        self.would_overload = any(splits > 1 for splits in self._splits.values())
 
     def with_splits(self, rows: DataFrame) -> DataFrame:
-        """Add `_splits`: over how many tasks the row's key should be spread, 1 if it is not hot."""
-        if not self:
-            return rows.selectExpr("*", "1 AS _splits")
-        values = ", ".join(f"({key}L, {splits})" for key, splits in self._splits)
-        splits = rows.sparkSession.sql(f"VALUES {values} AS hot(_hash, _splits)")
-        marked = rows.join(F.broadcast(splits), F.expr(f"{self._hash} = _hash"), "left")
-        return marked.drop("_hash").withColumn("_splits", F.expr("coalesce(_splits, 1)"))
-
-
-def _salted(rows: DataFrame, table: DataFrame, keys: list[str]) -> tuple[DataFrame, DataFrame]:
-    """Give each row one `_salt` of its key, and repeat the table's rows for every salt."""
-    if rows.isStreaming:
-        # A stream cannot be sampled ahead, so all its keys are split alike.
-        rows, table = (side.selectExpr("*", f"{_STREAM_SALTS} AS _splits") for side in (rows, table))
-    else:
-        hot = HotKeys(rows, keys)
-        # Equal keys hash alike only if their types are equal too.
-        table = table.withColumns({key: F.col(key).try_cast(rows.schema[key].dataType) for key in keys})
-        rows, table = hot.with_splits(rows), hot.with_splits(table)
+        """Add `_splits`: how many tasks a frequent key's rows need, or null for a rare key."""
+        if not self._splits:
+            return rows.selectExpr("*", "int(NULL) AS _splits")
+        splits = pa.table({"_hash": list(self._splits), "_splits": list(self._splits.values())})
+        splits = F.broadcast(rows.sparkSession.createDataFrame(splits))
+        return rows.join(splits, F.expr(f"{self._hash} = _hash"), "left").drop("_hash")
+
+
+def _join(rows: DataFrame, table: DataFrame, keys: list[str], how: str, where: str) -> DataFrame:
+    renamed = {key: f"_key_{key}" for key in keys}
+    equal_keys = " AND ".join(f"{key} = {other}" for key, other in renamed.items())
+    joined = rows.join(table.withColumnsRenamed(renamed), F.expr(f"{equal_keys} AND ({where})"), how)
+    return joined.drop(*renamed.values())
+
+
+def _divide(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    return rows.where("_splits IS NOT NULL").drop("_splits"), rows.where("_splits IS NULL").drop("_splits")
+
+
+def _salted_join(rows: DataFrame, table: DataFrame, keys: list[str], how: str, where: str) -> DataFrame:
+    """Give each row one salt of its key, and repeat the table's rows for every salt."""
+    splits = "coalesce(_splits, 1)"
     # Salting by input partition also spreads identical rows, and a retried task salts the same way.
-    return (
-        rows.selectExpr("*", "pmod(spark_partition_id(), _splits) AS _salt").drop("_splits"),
-        table.selectExpr("*", "explode(sequence(0, _splits - 1)) AS _salt").drop("_splits").hint("merge"),
-    )
+    rows = rows.selectExpr("* EXCEPT (_splits)", f"pmod(spark_partition_id(), {splits}) AS _salt")
+    table = table.selectExpr("* EXCEPT (_splits)", f"explode(sequence(0, {splits} - 1)) AS _salt")
+    return _join(rows, table.hint("merge"), [*keys, "_salt"], how, where).drop("_salt")
 
 
 def _bytes_of(value: str, data_type: DataType) -> str:
@@ -117,4 +128,7 @@ def _bytes_of(value: str, data_type: DataType) -> str:
     if isinstance(data_type, ArrayType):
         item = _bytes_of("item", data_type.elementType)
         return f"24 + coalesce(aggregate({value}, 0L, (bytes, item) -> bytes + {item}), 0)"
+    if isinstance(data_type, MapType):
+        entry = StructType().add("key", data_type.keyType).add("value", data_type.valueType)
+        return _bytes_of(f"map_entries({value})", ArrayType(entry))
     return "8"

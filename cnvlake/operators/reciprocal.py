@@ -1,18 +1,18 @@
 """Intervals that are nearly the same: each shares at least a given percentage of the other.
 
-Similar intervals have similar lengths and nearby starts. So each target is filed in one cell, by
-the power of two of its length and by its start on a grid that wide, and a search visits about
-four cells. Short intervals never meet the long ones above them.
+Similar intervals have similar lengths and nearby starts. So an interval is filed in one cell, by the
+power of two of its length and by its start on a grid that wide, and a search visits about four
+cells. Short intervals never meet the long ones above them.
 
-Where targets grow with the data, one site can hold millions of similar intervals, and listing
-their pairs would never end. `count_similar` and `cluster_similar` therefore divide crowded cells
-into ever smaller boxes and settle a whole box at once when its bounds allow. Results are exact.
+Where both sides grow with the data, one site can hold millions of similar intervals, too many to
+list in pairs. `count_similar` and `SimilarityClusters` therefore decide for whole groups of
+intervals from their bounds, and look at single ones only where bounds cannot tell. Both are exact.
 """
 
-from collections.abc import Iterator, Sequence
+import math
+from collections.abc import Sequence
 from functools import reduce
 from itertools import count
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -24,12 +24,13 @@ from cnvlake.operators.lookup import Lookup
 from cnvlake.session import checkpoint
 
 PERCENT = 70
-# A box with more targets than this is treated as a whole before its targets are compared singly.
-BOX_CAPACITY = 128
+# A box with more targets than this is tried as a whole before its targets are compared singly.
+BOX_CAPACITY = 1024
 
 _SOURCE = Span("source_start", "source_end")
 _CELL = ["_scale", "_x", "_y"]
 _BOX = ["_box_x", "_box_y"]
+_FACES = range(6)
 
 
 def reciprocal_join(
@@ -44,7 +45,7 @@ def reciprocal_join(
 
     The targets are repeated over their cells rather than the rows, so `how` may also be `left`.
     """
-    lookup = Lookup(_in_nearby_cells(targets, span, percent), [*keys, *_CELL])
+    lookup = Lookup(_in_nearby_cells(targets, span, span, percent), [*keys, *_CELL])
     return lookup.join(_in_own_cell(rows), how, overlaps_reciprocally(POSITIONS, span, percent)).drop(*_CELL)
 
 
@@ -57,118 +58,149 @@ def count_similar(
 ) -> DataFrame:
     """The targets that are similar to some source, with the sources' tally as `similar`.
 
-    Both tables have `keys`, `start_pos` and `end_pos`, and targets are distinct. A source has
-    either a `weight`, which it adds to the tally, or an `owner`; sources of one owner together
+    Both tables have `keys`, `start_pos` and `end_pos` and should be checkpointed; targets are distinct.
+    A source has either a `weight`, which it adds to the tally, or an `owner`, whose sources together
     add 1. The other of the two columns is null.
+
+    Crowded cells are divided into ever smaller boxes. A source that is similar to everything in a box
+    is credited to the box once, and only sources that leave a box undecided go on to its parts.
     """
+    columns, cell, box = targets.columns, [*keys, *_CELL], [*keys, *_CELL, *_BOX]
     tally = F.expr("coalesce(sum(weight), 0) + count(DISTINCT owner) AS similar")
-    box = [*keys, *_CELL, *_BOX]
-    parts = []
-    for level in _descend(targets, sources, keys, percent, capacity):
-        parts.append(level.pairs.groupBy(*targets.columns).agg(tally))
-        if level.settled is not None:
-            credited = Lookup(level.settled.groupBy(*box).agg(tally), box).join(level.boxed)
-            parts.append(credited.select(*targets.columns, "similar"))
-    return reduce(DataFrame.union, parts).groupBy(*targets.columns).agg(F.expr("sum(similar) AS similar"))
-
-
-def cluster_similar(
-    intervals: DataFrame, keys: Sequence[str], percent: int = PERCENT, capacity: int = BOX_CAPACITY
-) -> DataFrame:
-    """Add `cluster`: an opaque label shared by distinct intervals that chains of similarity connect."""
-    # Intervals in one square of this grid are all similar to each other, so a square can stand for
-    # its intervals in the graph. The number of squares is limited by the genome, not by the data.
-    slack = (100 - percent) / max(2 * percent, 100)
-    side = f"greatest(bigint(pow(2, {_scale(POSITIONS.length)}) * {slack}D), 1)"
-    square = f"""concat_ws(':', {", ".join(keys)}, lpad(string(start_pos DIV {side} * {side}), 19, '0'),
-                           string(end_pos DIV {side}), string({_scale(POSITIONS.length)}))"""
-    nodes = checkpoint(intervals.selectExpr("*", f"{square} AS node"))
-    sources = nodes.selectExpr(*keys, *POSITIONS, "node AS owner")
-    box = [*keys, *_CELL, *_BOX]
-    edges = []
-    for level in _descend(nodes.select(*keys, *POSITIONS, "node"), sources, keys, percent, capacity):
-        # Every link is also found from its other end, so one direction is enough.
-        edges.append(level.pairs.where("owner < node").select("owner", "node"))
-        if level.settled is not None:
-            hubs = Lookup(level.settled.groupBy(*box).agg(F.expr("min(owner) AS hub")), box)
-            edges.append(hubs.join(level.settled).select("hub", "owner"))
-            edges.append(hubs.join(level.boxed).select("hub", "node"))
-    labels = Lookup(connected_components(reduce(DataFrame.union, edges)), ["node"])
-    return labels.join(nodes, "left").selectExpr(*intervals.columns, "coalesce(component, node) AS cluster")
-
-
-class _Level(NamedTuple):
-    """The similarities found at one box size."""
-
-    pairs: DataFrame  # A source with one similar target.
-    settled: DataFrame | None = None  # A source with a box in which every target is similar to it.
-    boxed: DataFrame | None = None  # The targets in crowded boxes.
-
-
-def _descend(
-    targets: DataFrame, sources: DataFrame, keys: Sequence[str], percent: int, capacity: int
-) -> Iterator[_Level]:
-    """Account for every similar source and target, refining only the boxes that stay undecided.
-
-    Once one source settles a box, the other sources of its owner do not enter that box.
-    """
-    cell = [*keys, *_CELL]
-    box = [*cell, *_BOX]
-    tests = _tests(percent)
-    extremes = [f"{end}({value}) AS _{end}_{n}" for n, (value, _) in enumerate(tests) for end in ("min", "max")]
-    some_may_pass, all_pass = (
-        " AND ".join(f"_{end}_{n} <= {limit}" for n, (_, limit) in enumerate(tests)) for end in ("min", "max")
-    )
-    is_similar = overlaps_reciprocally(_SOURCE, POSITIONS, percent)
+    faces, source_faces = _faces(POSITIONS, percent), _faces(_SOURCE, percent)
+    bounds = exprs(*(f"{end}({faces[n]}) AS _{end}_{n}" for n in _FACES for end in ("min", "max")))
+    may_match, all_match = (_fit([f"_{end}_{n}" for n in _FACES], source_faces) for end in ("min", "max"))
+
+    def tally_singly(some_targets: DataFrame, some_sources: DataFrame) -> DataFrame:
+        is_similar = overlaps_reciprocally(_SOURCE, POSITIONS, percent)
+        return Lookup(some_targets.drop(*_BOX), cell).join(some_sources, where=is_similar).groupBy(*columns).agg(tally)
 
     targets = _in_own_cell(targets)
-    sources = _in_nearby_cells(sources.withColumnsRenamed(dict(zip(POSITIONS, _SOURCE))), _SOURCE, percent)
+    sources = _in_nearby_cells(sources.withColumnsRenamed(dict(zip(POSITIONS, _SOURCE))), _SOURCE, _SOURCE, percent)
+    tallies = []
     for halvings in count(1, 2):
         shift = f"greatest(_scale - {halvings}, 0)"
         targets = targets.selectExpr(
             "*", f"shiftright(start_pos, {shift}) AS _box_x", f"shiftright(end_pos, {shift}) AS _box_y"
         )
-        sizes = targets.groupBy(*box).agg(*exprs("count(*) AS _size", *extremes))
-        crowded = Lookup(sizes.where(f"_size > {capacity}"), box)
+        boxes = targets.groupBy(*box).agg(F.expr("count(*) AS _size"), *bounds)
+        crowded = Lookup(boxes.where(f"_size > {capacity}"), box)
         if crowded.is_empty:
-            yield _Level(Lookup(targets.drop(*_BOX), cell).join(sources, where=is_similar))
-            return
-
-        loose = Lookup(crowded.join(targets, "anti").drop(*_BOX), cell)
-        boxed = checkpoint(crowded.join(targets, "semi"))
-        visits = Lookup(crowded.table, cell).join(sources, where=some_may_pass)
-        visits = checkpoint(visits.selectExpr(*sources.columns, *_BOX, f"{all_pass} AS _settles"))
-        settled = visits.where("_settles")
-        yield _Level(loose.join(sources, where=is_similar), settled, boxed)
-
-        undecided = visits.where("NOT _settles").drop("_settles")
+            tallies.append(tally_singly(targets, sources))
+            break
+        tallies.append(tally_singly(crowded.join(targets, "anti"), sources))
+
+        targets = checkpoint(crowded.join(targets, "semi"))
+        visits = Lookup(crowded.table, cell).join(sources, where=may_match)
+        visits = checkpoint(visits.selectExpr(*sources.columns, *_BOX, f"{all_match} AS _settled"))
+        settled, undecided = visits.where("_settled"), visits.where("NOT _settled").drop("_settled")
+        tallies.append(Lookup(settled.groupBy(*box).agg(tally), box).join(targets).select(*columns, "similar"))
         if undecided.isEmpty():
-            return
-        done = Lookup(settled.where("owner IS NOT NULL").select(*box, "owner").distinct(), [*box, "owner"])
-        sources = _box_as_cell(done.join(undecided, "anti"))
-        targets = _box_as_cell(boxed)
+            break
+        # An owner that has settled a box must not be counted again inside it.
+        counted = Lookup(settled.where("owner IS NOT NULL").select(*box, "owner").distinct(), [*box, "owner"])
+        targets, sources = _box_as_cell(targets), _box_as_cell(counted.join(undecided, "anti"))
 
+    if len(tallies) == 1:
+        return tallies[0]
+    return reduce(DataFrame.union, tallies).groupBy(*columns).agg(F.expr("sum(similar) AS similar"))
 
-def _tests(percent: int) -> list[tuple[str, str]]:
-    """Similarity as six conditions `a value of the target <= a limit set by the source`.
 
-    In this form the smallest and largest values in a box decide for all its targets together.
+class SimilarityClusters:
+    """The groups into which chains of similarity connect the `intervals` that share `keys`.
+
+    Starts and ends are laid on a grid so fine that all intervals in one square are similar to each
+    other. Squares, whose number the genome limits, then stand for their intervals in the graph. Two
+    squares are linked first by trying their outermost intervals. The few pairs of squares that this
+    leaves in different clusters although their bounds allow a link are then examined in full.
     """
 
-    def latest_start(span: Span) -> str:
-        return f"(100 * ({span.end} + 1) - {percent} * {span.length})"
+    def __init__(self, intervals: DataFrame, keys: Sequence[str], percent: int = PERCENT):
+        self._percent = percent
+        self._square = [*keys, "_scale", "_square_x", "_square_y"]
+        members = self._with_square(intervals.select(*keys, *POSITIONS))
+        squares = self._squares(members, keys)
+        neighbours = checkpoint(self._neighbours(squares, keys))
+        self._clusters = squares.selectExpr(*self._square, "_node", "_node AS cluster")
+        self._merge(neighbours.where("_linked").select("_node", "_other"))
+        open_pairs = checkpoint(self._between_clusters(neighbours.where("NOT _linked")))
+        if not open_pairs.isEmpty():
+            self._merge(self._hidden_links(open_pairs, squares, members))
+
+    def label(self, rows: DataFrame) -> DataFrame:
+        """Add `cluster`, an arbitrary number, to rows whose intervals are among the clustered ones."""
+        return self._labels.join(self._with_square(rows)).select(*rows.columns, "cluster")
+
+    def _with_square(self, rows: DataFrame) -> DataFrame:
+        per_cell = math.ceil(max(2 * self._percent, 100) / (100 - self._percent))
+        x, y = (f"shiftright({per_cell} * {position}, _scale)" for position in POSITIONS)
+        return _in_own_cell(rows).selectExpr("*", f"{x} AS _square_x", f"{y} AS _square_y")
+
+    def _squares(self, members: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """Each occupied square with its outermost interval at every face, numbered along the genome."""
+        outermost = (f"min(struct({face} AS face, start_pos, end_pos))" for face in _faces(POSITIONS, self._percent))
+        return checkpoint(
+            members.groupBy(*self._square, "_x", "_y")
+            .agg(F.expr(f"array({', '.join(outermost)}) AS _rim"))
+            .orderBy(*keys, F.expr("_rim[0].start_pos"), *self._square[len(keys) :])
+            .selectExpr("*", "monotonically_increasing_id() AS _node")
+        )
+
+    def _neighbours(self, squares: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """The pairs of squares whose bounds allow a link, and whether their outermost intervals make one."""
+        starts, ends = "_rim.start_pos", "_rim.end_pos"
+        core, hull = Span(f"array_max({starts})", f"array_min({ends})"), Span(f"array_min({starts})", f"array_max({ends})")
+        probes = _in_nearby_cells(squares.select(*keys, "_node", "_rim"), core, hull, self._percent)
+        others = Lookup(squares.selectExpr(*keys, *_CELL, "_node AS _other", "_rim AS _other_rim"), [*keys, *_CELL])
+        pairs = others.join(probes, where=f"_node < _other AND {_fit(_rim_faces('_rim'), _rim_faces('_other_rim'))}")
+        similar = overlaps_reciprocally(Span("a.start_pos", "a.end_pos"), Span("b.start_pos", "b.end_pos"), self._percent)
+        return pairs.selectExpr("_node", "_other", f"exists(_rim, a -> exists(_other_rim, b -> {similar})) AS _linked")
+
+    def _merge(self, links: DataFrame) -> None:
+        """Unite the clusters that `links` connects."""
+        merged = Lookup(connected_components(links).toDF("cluster", "_into"), ["cluster"]).join(self._clusters, "left")
+        labels = merged.selectExpr(*self._square, "_node", "coalesce(_into, cluster) AS cluster")
+        self._labels = Lookup(labels, self._square)
+        self._clusters = self._labels.table
+
+    def _between_clusters(self, pairs: DataFrame) -> DataFrame:
+        clusters = self._clusters.select("_node", "cluster")
+        labelled = pairs.join(clusters, "_node").join(clusters.toDF("_other", "other_cluster"), "_other")
+        return labelled.where("cluster != other_cluster")
+
+    def _hidden_links(self, open_pairs: DataFrame, squares: DataFrame, members: DataFrame) -> DataFrame:
+        """The pairs of clusters that inner intervals link. Only those that fit the facing square are compared."""
+        pair = ["cluster", "other_cluster"]
+        sides = (
+            open_pairs.selectExpr(*pair, "stack(2, true, _node, _other, false, _other, _node) AS (_first, _node, _other)")
+            .join(squares.select(*self._square, "_node"), "_node")
+            .join(squares.selectExpr("_node AS _other", "_rim"), "_other")
+        )
+        fits = _fit(_rim_faces("_rim"), _faces(POSITIONS, self._percent))
+        facing = Lookup(sides, self._square).join(members, where=fits)
+        facing = checkpoint(facing.select(*pair, *POSITIONS, "_first").distinct())
+        sources = facing.where("NOT _first").selectExpr(*pair, *POSITIONS, "1L AS weight", "string(NULL) AS owner")
+        return count_similar(facing.where("_first"), sources, pair, self._percent).select(*pair)
+
 
-    def earliest_end(span: Span) -> str:
-        return f"(100 * ({span.start} - 1) + {percent} * {span.length})"
+def _faces(span: Span, percent: int) -> list[str]:
+    """Six values of an interval, in three pairs, that turn similarity into sums; see `_fit`."""
+    required = f"{percent} * {span.length}"
+    start, end = f"100 * ({span.start})", f"100 * ({span.end} + 1)"
+    return [start, f"{required} - {end}", f"-{end}", f"{required} + {start}", required, f"-100 * {span.length}"]
 
-    return [
-        ("100 * start_pos", latest_start(_SOURCE)),
-        (f"-{latest_start(POSITIONS)}", "-100 * source_start"),
-        ("-100 * end_pos", f"-{earliest_end(_SOURCE)}"),
-        (earliest_end(POSITIONS), "100 * source_end"),
-        (f"{percent} * {POSITIONS.length}", f"100 * {_SOURCE.length}"),
-        (f"-100 * {POSITIONS.length}", f"-{percent} * {_SOURCE.length}"),
-    ]
+
+def _fit(faces: Sequence[str], other_faces: Sequence[str]) -> str:
+    """Two intervals are similar if no face of one and its partner face of the other add up to more than 0.
+
+    With a group's smallest faces this tells whether any member could be similar; with its largest,
+    whether all are.
+    """
+    return " AND ".join(f"({faces[n]}) + ({other_faces[n ^ 1]}) <= 0" for n in _FACES)
+
+
+def _rim_faces(rim: str) -> list[str]:
+    return [f"{rim}[{n}].face" for n in _FACES]
 
 
 def _scale(length: str) -> str:
@@ -180,20 +212,16 @@ def _in_own_cell(rows: DataFrame) -> DataFrame:
     return rows.selectExpr("*", f"{scale} AS _scale", f"shiftright(start_pos, {scale}) AS _x", "0L AS _y")
 
 
-def _in_nearby_cells(rows: DataFrame, span: Span, percent: int) -> DataFrame:
-    """Repeat each row for every cell in which an interval similar to its span could be filed."""
-    shortest = f"({percent} * {span.length} + 99) DIV 100"
-    longest = f"(100 * {span.length}) DIV {percent}"
-    first_start = f"{span.end} + 1 - {longest}"
-    last_start = f"{span.end} + 1 - {shortest}"
+def _in_nearby_cells(rows: DataFrame, core: Span, hull: Span, percent: int) -> DataFrame:
+    """Repeat each row for every cell that could hold an interval similar to one between `core` and `hull`."""
+    shortest = f"({percent} * {core.length} + 99) DIV 100"
+    longest = f"(100 * {hull.length}) DIV {percent}"
+    first_cell = f"shiftright({core.end} + 1 - {longest}, _scale)"
+    last_cell = f"shiftright({hull.end} + 1 - {shortest}, _scale)"
     return (
-        rows.where(f"{span.start} <= {span.end}")
+        rows.where(f"{core.start} <= {core.end}")
         .selectExpr("*", f"explode(sequence({_scale(shortest)}, {_scale(longest)})) AS _scale")
-        .selectExpr(
-            "*",
-            f"explode(sequence(shiftright({first_start}, _scale), shiftright({last_start}, _scale))) AS _x",
-            "0L AS _y",
-        )
+        .selectExpr("*", f"explode(sequence({first_cell}, {last_cell})) AS _x", "0L AS _y")
     )
 
 

@@ -8,9 +8,12 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from cnvlake.functions.intervals import POSITIONS
-from cnvlake.operators.lookup import HotKeys
+from cnvlake.functions.sql import exprs
+from cnvlake.operators.lookup import FrequentKeys
 from cnvlake.operators.sweep import TILE_WIDTH, cut_into_tiles
 
+_MEASURES = (*POSITIONS, "n_fragments", "called_bases")
+
 
 def stitch_intervals(
     intervals: DataFrame, keys: Sequence[str], gap_percent: int, tile_width: int = TILE_WIDTH
@@ -26,48 +29,59 @@ def stitch_intervals(
     """
     intervals = intervals.select(*keys, *POSITIONS)
     as_segments = [*keys, *POSITIONS, "1L AS n_fragments", f"{POSITIONS.length} AS called_bases"]
-    hot = HotKeys(intervals, keys)
-    if not hot:
-        return _stitch(intervals.repartition(*keys).distinct().selectExpr(*as_segments), keys, gap_percent)
-
-    marked = hot.with_splits(intervals)
-    tile = [*keys, "tile"]
-    pieces = cut_into_tiles(marked.where("_splits > 1").distinct(), tile_width).selectExpr(
-        *tile,
-        "piece_start AS start_pos",
-        "piece_end AS end_pos",
-        "bigint(piece_start = start_pos) AS n_fragments",
-        "piece_end - piece_start + 1 AS called_bases",
-    )
-    reduced = _stitch(pieces.repartition(*tile), tile, gap_percent).drop("tile")
-    segments = marked.where("_splits = 1").selectExpr(*as_segments).union(reduced)
-    return _stitch(segments.repartition(*keys).distinct(), keys, gap_percent)
+    segments = intervals.selectExpr(*as_segments)
+    frequent = FrequentKeys(intervals, keys)
+    if frequent.would_overload:
+        marked = frequent.with_splits(intervals)
+        tile = [*keys, "tile"]
+        pieces = (
+            cut_into_tiles(marked.where("_splits > 1").distinct(), tile_width)
+            .repartition(*tile)
+            .groupBy(*tile, "piece_start", "piece_end")
+            .agg(*exprs("count_if(piece_start = start_pos)", "piece_end - piece_start + 1"))
+            .toDF(*tile, *_MEASURES)
+        )
+        reduced = _stitch(pieces, tile, gap_percent).drop("tile")
+        segments = marked.where("(_splits > 1) IS NOT TRUE").selectExpr(*as_segments).union(reduced)
+    return _stitch(segments.repartition(*keys), keys, gap_percent)
 
 
 def _stitch(segments: DataFrame, keys: Sequence[str], gap_percent: int) -> DataFrame:
-    """Stitch segments that are partitioned by `keys`, in one pass over each sorted partition."""
-    measures = [*POSITIONS, "n_fragments", "called_bases"]
+    """Stitch segments that are partitioned by `keys`, in one pass over each sorted partition.
+
+    A repeated segment counts once.
+    """
+
+    def closes(left_start, left_end, start, end):
+        return 100 * (start - left_end - 1) < gap_percent * (end - left_start + 1)
+
+    def fuse(rows):
+        """Push each segment on its group's stack, after it has absorbed all it can from the top."""
+        stack = []
+        for row, group, start, end, fragments, bases in rows:
+            while stack and stack[-1][1] == group and closes(*stack[-1][2:4], start, end):
+                _, _, left_start, left_end, left_fragments, left_bases = stack.pop()
+                bases += left_bases - max(min(end, left_end) - start + 1, 0)
+                start, end, fragments = left_start, max(end, left_end), fragments + left_fragments
+            stack.append((row, group, start, end, fragments, bases))
+        return np.array(stack, dtype=np.int64).reshape(-1, 6)
 
     def stitch(table):
         """The stitched rows, and how many of them belong to groups before the last."""
         opens_group = np.zeros(table.num_rows, dtype=bool)
         for key in keys:
             opens_group[1:] |= pc.not_equal(table[key][1:], table[key][:-1]).to_numpy()
-        rows = zip(opens_group.tolist(), *(table[name].to_numpy().tolist() for name in measures))
-        stack, floor = [], 0
-        for row, (opens, start, end, fragments, bases) in enumerate(rows):
-            if opens:
-                floor = len(stack)
-            while len(stack) > floor:
-                _, left_start, left_end, left_fragments, left_bases = stack[-1]
-                if 100 * (start - left_end - 1) >= gap_percent * (end - left_start + 1):
-                    break
-                stack.pop()
-                bases += left_bases - max(min(end, left_end) - start + 1, 0)
-                start, end, fragments = left_start, max(end, left_end), fragments + left_fragments
-            stack.append((row, start, end, fragments, bases))
-        origins, *values = np.array(stack).T
-        return pa.table([*table.select(keys).take(origins).columns, *values], schema=table.schema), floor
+        group = np.cumsum(opens_group)
+        start, end, *totals = (table[name].to_numpy() for name in _MEASURES)
+        rows = np.column_stack([np.arange(table.num_rows), group, start, end, *totals])
+        is_new = np.append(True, opens_group[1:] | (start[1:] != start[:-1]) | (end[1:] != end[:-1]))
+        # Most groups have no gap to close and skip the loop.
+        closing = is_new[1:] & ~opens_group[1:] & closes(start[:-1], end[:-1], start[1:], end[1:])
+        changes = np.isin(group, group[1:][closing])
+        fused, kept = fuse(rows[is_new & changes].tolist()), is_new & ~changes
+        rows[fused[:, 0]], kept[fused[:, 0]] = fused, True
+        columns = [*table.select(keys).filter(kept).columns, *rows[kept, 2:].T]
+        return pa.table(columns, schema=table.schema), np.count_nonzero(group[kept] < group[-1])
 
     def stitch_partition(batches):
         unfinished = []

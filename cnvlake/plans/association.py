@@ -55,11 +55,11 @@ def carrier_rate_model(
 ) -> DataFrame:
     """For each type, a Poisson regression of a gene's rare-variant carriers on LOEUF and log length."""
     spark = calls.sparkSession
-    lengths = transcripts(features).selectExpr("transcript_id AS transcript", f"ln({TRANSCRIPT.length}) AS log_length")
+    lengths = transcripts(features).groupBy("transcript_id").agg(F.expr(f"ln(max({TRANSCRIPT.length})) AS log_length"))
     genes = checkpoint(
         constraint_scores(constraints)
         .where("in_universe AND loeuf IS NOT NULL")
-        .join(lengths, "transcript")
+        .join(lengths, F.expr("transcript = transcript_id"))
         .selectExpr("gene_id", "loeuf", "log_length", EACH_TYPE)
         .join(rare_carrier_counts(calls, gene_db), ["gene_id", "cnv_type"], "left")
         .fillna(0, ["carriers"])

@@ -87,3 +87,34 @@ def constraint_coverage(gene_dbs: Mapping[str, DataFrame], constraints: DataFram
         )
         .selectExpr("*", "scored_hits / n_hits AS scored_share")
     )
+
+
+def annotator_agreement(own: DataFrame, outside: DataFrame) -> DataFrame:
+    """How often two annotators' gene rows agree in each field, on the variants that both annotated.
+
+    The field `row` counts whether both report a variant and transcript at all; the other fields are
+    compared where both do.
+    """
+    fields = ("gene_id", "biotype", "canonical", "consequence", "exon_overlap", "transcript_overlap", "gnomad_max_af")
+    values = f"struct({', '.join(fields)})"
+    pairs = (
+        own.selectExpr("cnv_id", "transcript_id", f"{values} AS own")
+        .unionByName(outside.selectExpr("cnv_id", "transcript_id", f"{values} AS outside"), allowMissingColumns=True)
+        # A variant has at most one row per transcript of its chromosome, so one shuffle serves both steps.
+        .repartition("cnv_id")
+        .groupBy("cnv_id", "transcript_id")
+        .agg(*exprs("max(own) AS own", "max(outside) AS outside"))
+        .selectExpr("*", "least(count(own) OVER (PARTITION BY cnv_id), count(outside) OVER (PARTITION BY cnv_id)) AS fewest")
+        .where("fewest > 0")
+    )
+    in_both = "own IS NOT NULL AND outside IS NOT NULL"
+    verdicts = {"row": in_both} | {name: f"if({in_both}, own.{name} <=> outside.{name}, NULL)" for name in fields}
+    tallies = ", ".join(
+        f"struct('{name}' AS field, count({agrees}) AS compared, count_if({agrees}) AS agreeing)"
+        for name, agrees in verdicts.items()
+    )
+    return (
+        pairs.agg(*exprs(f"array({tallies}) AS tallies"))
+        .selectExpr("inline(tallies)")
+        .selectExpr("*", "try_divide(agreeing, compared) AS agreement")
+    )

@@ -49,9 +49,11 @@ def region_coverage(
     return Coverage(regions, ["genome_version", "chrom"], labels)
 
 
-def call_database(calls: DataFrame, coverage: Coverage) -> DataFrame:
-    """One row per call, valid or not: the ids, all input columns, then the covered shares.
+def with_region_overlap(calls: DataFrame, coverage: Coverage) -> DataFrame:
+    """Add or replace each call's covered shares. A call that is too incomplete for an id gets none."""
+    return coverage.with_shares(calls, where="chrom IS NOT NULL AND cnv_type IS NOT NULL")
+
 
-    A call that is too incomplete for an id gets no shares either.
-    """
-    return coverage.with_shares(with_cnv_id(calls), where="chrom IS NOT NULL AND cnv_type IS NOT NULL")
+def call_database(calls: DataFrame, coverage: Coverage) -> DataFrame:
+    """One row per call, valid or not: the ids, all input columns, then the covered shares."""
+    return with_region_overlap(with_cnv_id(calls), coverage)

@@ -47,28 +47,28 @@ def threshold_sweep(
     cnv_db: DataFrame, validations: DataFrame, percents: Sequence[int] = range(0, 101, 10)
 ) -> DataFrame:
     """What each quality threshold would keep of each type, and how much of that was confirmed."""
-    findings = (
+    # One shuffle finds the best quality of every finding and, in the rows without an id, of every sample.
+    best = (
         valid_calls(cnv_db)
         .where(f"{IS_IN_RELIABLE_SEQUENCE} AND {QUALITY_COLUMN} IS NOT NULL")
-        .groupBy(*FINDING)
+        .groupingSets([["cnv_type", *FINDING], ["cnv_type", "sample_id"]], "cnv_type", *FINDING)
         .agg(F.expr(f"max({QUALITY_COLUMN}) AS quality"))
-        .join(verdicts(validations), FINDING, "left")
-        .selectExpr("*", "substring_index(cnv_id, '_', -1) AS cnv_type")
     )
-    # A finding is counted once, under the highest threshold it passes, and spread to the lower ones last.
+    # Each is counted once, under the highest threshold it passes, and spread to the lower ones last.
     ceiling = " ".join(f"WHEN quality >= {percent} / 100 THEN {percent}" for percent in sorted(percents)[::-1])
-    tallies = {"kept_findings": "count(*)", "n_tested": "count(confirmed)", "n_confirmed": "count_if(confirmed)"}
+    tallies = {
+        "kept_findings": "count(cnv_id)",
+        "kept_samples": "count_if(cnv_id IS NULL)",
+        "n_tested": "count(confirmed)",
+        "n_confirmed": "count_if(confirmed)",
+    }
     by_ceiling = (
-        findings.groupBy("cnv_type", "sample_id", F.expr(f"CASE {ceiling} END AS ceiling"))
+        Lookup(verdicts(validations).drop("tested_at"), FINDING)
+        .join(best, "left")
+        .groupBy("cnv_type", F.expr(f"CASE {ceiling} END AS ceiling"))
         .agg(*exprs(*(f"{tally} AS {name}" for name, tally in tallies.items())))
-        .selectExpr("*", "ceiling = max(ceiling) OVER (PARTITION BY cnv_type, sample_id) AS is_best")
-        .groupBy("cnv_type", "ceiling")
-        .agg(*exprs("count_if(is_best) AS kept_samples", *(f"sum({name}) AS {name}" for name in tallies)))
-    )
-    totals = (
-        f"coalesce(sum({name}) FILTER (WHERE ceiling >= threshold_pct), 0) AS {name}"
-        for name in ("kept_findings", "kept_samples", "n_tested", "n_confirmed")
     )
+    totals = (f"coalesce(sum({name}) FILTER (WHERE ceiling >= threshold_pct), 0) AS {name}" for name in tallies)
     return (
         by_ceiling.unionByName(cnv_db.sparkSession.sql(f"SELECT {EACH_TYPE}"), allowMissingColumns=True)
         .selectExpr("*", f"explode(array({', '.join(map(str, percents))})) AS threshold_pct")

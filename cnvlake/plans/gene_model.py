@@ -9,6 +9,7 @@ from cnvlake.functions.sql import exprs, literals
 from cnvlake.operators.coverage import Coverage
 
 TRANSCRIPT_KEY = ["genome_version", "transcript_id"]
+_CANONICAL_TAG = "Ensembl_canonical"
 _ATTRIBUTES = ("gene_id", "transcript_id", "gene_name", "transcript_biotype", "transcript_source")
 
 
@@ -26,11 +27,22 @@ def parsed_features(features: DataFrame, *kinds: str) -> DataFrame:
         "end_pos",
         "strand",
         *(f"{gtf_attribute(name)} AS {name}" for name in _ATTRIBUTES),
-        f"{has_gtf_tag('Ensembl_canonical')} AS canonical",
+        f"{has_gtf_tag(_CANONICAL_TAG)} AS canonical",
         f"{has_gtf_tag('MANE_Select')} AS mane_select",
     )
 
 
+def with_canonical_tags(features: DataFrame, canonical: DataFrame) -> DataFrame:
+    """Tag the transcripts that `canonical` lists by `transcript_id`, for gene models that predate the tag."""
+    listed = canonical.selectExpr("transcript_id AS listed").distinct()
+    tagged = f"concat(attribute_text, if(listed IS NULL, '', ' tag \"{_CANONICAL_TAG}\";'))"
+    return (
+        features.join(listed, F.expr(f"{gtf_attribute('transcript_id')} = listed"), "left")
+        .withColumn("attribute_text", F.expr(tagged))
+        .drop("listed")
+    )
+
+
 def feature_table(features: DataFrame) -> DataFrame:
     """Every feature in typed form, with the empty string for a missing attribute."""
     return parsed_features(features).drop("seqname").fillna("", list(_ATTRIBUTES))
@@ -69,12 +81,12 @@ def transcript_structures(features: DataFrame) -> DataFrame:
 
     `exons` and `coding_parts` are arrays of (first_base, last_base) by rising position; the coding
     parts include the stop codon where the model lists it apart. `cds_start` and `cds_end` bound the
-    CDS rows and are null for a non-coding transcript.
+    CDS rows and are null for a non-coding transcript. A repeated line of the model counts once.
     """
 
     def parts_of(*kinds: str) -> str:
         part = "named_struct('first_base', start_pos, 'last_base', end_pos)"
-        return f"sort_array(collect_list({part}) FILTER (WHERE feature IN ({literals(kinds)})))"
+        return f"sort_array(collect_set({part}) FILTER (WHERE feature IN ({literals(kinds)})))"
 
     layouts = (
         parsed_features(features, "exon", "CDS", "stop_codon")
@@ -90,6 +102,7 @@ def transcript_structures(features: DataFrame) -> DataFrame:
     )
     return (
         transcripts(features)
+        .distinct()
         .join(layouts, TRANSCRIPT_KEY, "left")
         .selectExpr(
             *TRANSCRIPT_KEY,

@@ -59,16 +59,21 @@ def constraint_scores(constraints: DataFrame) -> DataFrame:
 
 def with_loeuf(gene_rows: DataFrame, constraints: DataFrame) -> DataFrame:
     """Add `loeuf` by transcript id. A score of another transcript of the gene is not borrowed."""
-    scores = constraint_scores(constraints).selectExpr("transcript AS transcript_id", "loeuf")
-    return Lookup(scores, ["transcript_id"]).join(gene_rows, "left")
+    return Lookup(_transcript_scores(constraints), ["transcript_id"]).join(gene_rows, "left")
+
+
+def _transcript_scores(constraints: DataFrame) -> DataFrame:
+    return constraint_scores(constraints).selectExpr("transcript AS transcript_id", "loeuf")
 
 
 def gene_database(effects: DataFrame, constraints: DataFrame, transcript_db: DataFrame) -> DataFrame:
     """One row per row of an effect report, typed and enriched from the same build's transcript table."""
-    metadata = transcript_db.select(
-        "transcript_id", "gene_name", *TRANSCRIPT, "exon_count", "transcript_problematic_regions_overlap"
-    )
-    return Lookup(metadata, ["transcript_id"]).join(with_loeuf(typed_effects(effects), constraints), "left")
+    details = f"gene_name, {', '.join(TRANSCRIPT)}, exon_count, transcript_problematic_regions_overlap"
+    # Some gene models list a transcript twice, such as on both sex chromosomes; that must not add rows.
+    metadata = transcript_db.groupBy("transcript_id").agg(F.expr(f"min(struct({details})) AS details"))
+    known = _transcript_scores(constraints).join(metadata, "transcript_id", "full")
+    known = Lookup(known.select("transcript_id", "loeuf", "details.*"), ["transcript_id"])
+    return known.join(typed_effects(effects), "left")
 
 
 def call_gene_table(cnv_db: DataFrame, gene_db: DataFrame) -> DataFrame:
@@ -124,5 +129,18 @@ def nearest_genes(calls: DataFrame, features: DataFrame) -> DataFrame:
             "later.gene_id AS right_gene_id",
             "later.start_pos - end_pos AS right_distance",
         )
-        .where(F.expr("left_distance IS NULL OR left_distance > 0"))
+        .where("left_distance IS NULL OR left_distance > 0")
+    )
+
+
+def annotation_summary(gene_db: DataFrame) -> DataFrame:
+    """What an annotation run found: variants and rows by type for each consequence, biotype and chromosome."""
+    topics = """concat(transform(coalesce(consequence, array()), term -> struct('consequence' AS topic, term AS value)),
+                       array(struct('biotype' AS topic, biotype AS value),
+                             struct('chromosome' AS topic, substring_index(variant_location, ':', 1) AS value)))"""
+    return (
+        gene_db.selectExpr("cnv_id", "allele AS cnv_type", f"inline({topics})")
+        .where("value IS NOT NULL")
+        .groupBy("topic", "value", "cnv_type")
+        .agg(*exprs("count(DISTINCT cnv_id) AS n_variants", "count(*) AS n_rows"))
     )

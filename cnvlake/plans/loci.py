@@ -49,9 +49,10 @@ def locus_genes(sheet: DataFrame, features: DataFrame, coverage: Coverage) -> Da
     """
     keys = ["genome_version", "seqname"]
     candidates = transcripts(features).where("canonical AND transcript_biotype = 'protein_coding'")
-    index = IntervalIndex(candidates.select(*keys, "chrom", *TRANSCRIPT, "transcript_id", "gene_id"), keys, TRANSCRIPT)
+    candidates = candidates.select(*keys, "chrom", *TRANSCRIPT, "transcript_id", "gene_id").distinct()
     inside = (
-        index.join(locus_intervals(sheet))
+        IntervalIndex(candidates, keys, TRANSCRIPT)
+        .join(locus_intervals(sheet))
         .selectExpr("*", f"{percent_of(shared_bases(POSITIONS, TRANSCRIPT), TRANSCRIPT)} AS overlap_pc")
         .where(f"overlap_pc > {MIN_PERCENT_INSIDE}")
     )

@@ -9,10 +9,11 @@ from cnvlake.functions.calls import (
     LENGTH,
     QUALITY_COLUMN,
     QUALITY_THRESHOLD,
+    variant_id,
 )
 from cnvlake.functions.intervals import POSITIONS, Span, shared_bases
 from cnvlake.functions.parsing import finite
-from cnvlake.functions.sql import exprs
+from cnvlake.functions.sql import exprs, literal
 from cnvlake.operators.coverage import Coverage
 from cnvlake.operators.interval_join import IntervalIndex
 from cnvlake.operators.lookup import Lookup
@@ -49,8 +50,10 @@ def call_summary(calls: DataFrame, coverage: Coverage) -> DataFrame:
     variants = calls.groupBy("genome_version", "cohort_tag", *VARIANT).agg(
         *exprs("count(*) AS calls", f"count_if({QUALITY_COLUMN} >= {QUALITY_THRESHOLD}) AS supported")
     )
-    variants = checkpoint(coverage.with_shares(variants)).selectExpr("*", each_level)
-    volumes = variants.groupBy("level").agg(
+    variants = checkpoint(coverage.with_shares(variants))
+    # Rows are brought together by variant, or by sample, before each is repeated for its subtotals.
+    by_variant = variants.repartition(*VARIANT).selectExpr("*", each_level)
+    volumes = by_variant.groupBy("level").agg(
         *exprs(
             "sum(calls) AS n_calls",
             f"count(DISTINCT {', '.join(VARIANT)}) AS n_variants",
@@ -60,13 +63,14 @@ def call_summary(calls: DataFrame, coverage: Coverage) -> DataFrame:
     samples = (
         calls.select(*levels, "sample_id")
         .distinct()
+        .repartition("sample_id")
         .selectExpr("sample_id", each_level)
         .groupBy("level")
         .agg(F.expr("count(DISTINCT sample_id) AS n_samples"))
     )
     return (
         volumes.join(samples, "level")
-        .join(weighted_median(variants, ["level"], LENGTH, "calls"), "level")
+        .join(weighted_median(variants.selectExpr("*", each_level), ["level"], LENGTH, "calls"), "level")
         .selectExpr("level.*", "n_calls", "n_samples", "n_variants", "median AS median_length", "passing_share")
     )
 
@@ -114,18 +118,19 @@ def conflicting_calls(calls: DataFrame) -> DataFrame:
     """Deletions and duplications that overlap in one sample and delivery; one of the two must be wrong."""
     keys = ["genome_version", "sample_id", "batch_id", "chrom"]
     deletions, duplications = (
-        valid_calls(calls).where(f"cnv_type = '{kind}'").select(*keys, *POSITIONS).distinct()
-        for kind in ("DEL", "DUP")
+        valid_calls(calls).where(f"cnv_type = '{kind}'").select(*keys, *POSITIONS) for kind in ("DEL", "DUP")
     )
     duplication = Span("dup_start", "dup_end")
     shared = shared_bases(POSITIONS, duplication)
     return (
-        IntervalIndex(duplications.toDF(*keys, *duplication), keys, duplication, 2**20)
+        IntervalIndex(duplications.distinct().toDF(*keys, *duplication), keys, duplication)
         .join(deletions)
+        # Conflicts are rare, so repeated deletions are cheaper to remove after the join than before.
+        .distinct()
         .selectExpr(
             *keys[:-1],
-            "concat_ws('_', chrom, string(start_pos), string(end_pos), 'DEL') AS del_cnv_id",
-            "concat_ws('_', chrom, string(dup_start), string(dup_end), 'DUP') AS dup_cnv_id",
+            f"{variant_id(POSITIONS, literal('DEL'))} AS del_cnv_id",
+            f"{variant_id(duplication, literal('DUP'))} AS dup_cnv_id",
             f"{shared} AS overlap_bp",
             f"{shared} / least({POSITIONS.length}, {duplication.length}) AS shorter_share",
         )

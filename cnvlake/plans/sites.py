@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cnvlake.functions.calls import CNV_ID
+from cnvlake.functions.calls import CNV_ID, variant_id
 from cnvlake.functions.intervals import POSITIONS, Span, bin_of, each_bin
 from cnvlake.functions.sql import EARLIER_ROWS, exprs, over
 from cnvlake.operators.interval_join import IntervalIndex
 from cnvlake.operators.lookup import Lookup
-from cnvlake.operators.reciprocal import cluster_similar, count_similar
+from cnvlake.operators.reciprocal import SimilarityClusters, count_similar
 from cnvlake.operators.stitching import stitch_intervals
 from cnvlake.operators.sweep import TILE_WIDTH, depth_track, merge_intervals
 from cnvlake.plans.calls import distinct_variants, valid_calls
@@ -52,31 +52,27 @@ def variant_clusters(calls: DataFrame) -> DataFrame:
 
     A site is named after its first variant and comes with its extent, variants and samples.
     """
-    clusters = Lookup(cluster_similar(distinct_variants(calls), _TRACK), _VARIANT)
-    members = clusters.table.selectExpr("*", f"{CNV_ID} AS cnv_id")
+    variants = checkpoint(distinct_variants(calls))
+    clusters = SimilarityClusters(variants, _TRACK)
+    members = clusters.label(variants)
     extents = members.groupBy("cluster").agg(
-        *exprs(
-            "min(struct(start_pos, end_pos, cnv_id)).cnv_id AS cluster_id",
-            "count(*) AS cluster_variants",
-            "min(start_pos) AS cluster_start",
-            "max(end_pos) AS cluster_end",
-        )
+        *exprs("min(struct(start_pos, end_pos)) AS first", "count(*) AS size", "max(end_pos) AS cluster_end")
     )
     samples = (
-        clusters.join(valid_calls(calls).select(*_VARIANT, "sample_id"))
+        clusters.label(valid_calls(calls).select(*_VARIANT, "sample_id"))
         .groupBy("cluster")
         .agg(F.expr("count(DISTINCT sample_id) AS cluster_samples"))
     )
     return (
         Lookup(extents.join(samples, "cluster"), ["cluster"])
         .join(members)
-        .select(
+        .selectExpr(
             "genome_version",
-            "cnv_id",
-            "cluster_id",
-            "cluster_variants",
+            f"{CNV_ID} AS cnv_id",
+            f"{variant_id(Span('first.start_pos', 'first.end_pos'))} AS cluster_id",
+            "size AS cluster_variants",
             "cluster_samples",
-            "cluster_start",
+            "first.start_pos AS cluster_start",
             "cluster_end",
         )
     )

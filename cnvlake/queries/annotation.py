@@ -3,8 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from cnvlake.jobs import databases
-from cnvlake.plans import audits, effects
-from cnvlake.plans.genes import nearest_genes
+from cnvlake.plans import audits, effects, genes
 from cnvlake.plans.population import known_site_matches
 from cnvlake.queries.study import REPORTED_BUILD, UNREPORTED_BUILD, Study
 
@@ -52,10 +51,21 @@ def annotate_effects(spark: SparkSession, data_dir: str) -> DataFrame:
 def nearest_gene_intergenic(spark: SparkSession, data_dir: str) -> DataFrame:
     """The nearest gene on either side of each variant that touches none."""
     study = Study(spark, data_dir)
-    return nearest_genes(study.table("cnv_calls"), study.table("gene_features"))
+    return genes.nearest_genes(study.table("cnv_calls"), study.table("gene_features"))
 
 
 def transcript_match_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of the outside annotator's gene-set candidates the GRCh38 gene model knows."""
     study = Study(spark, data_dir)
     return audits.transcript_match_audit(study.table("variant_effects"), study.table("gene_features", REPORTED_BUILD))
+
+
+def annotation_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the outside annotator found, by consequence, biotype and chromosome."""
+    return genes.annotation_summary(Study(spark, data_dir).gene_rows())
+
+
+def annotator_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How closely the built-in annotator reproduces the outside one on the GRCh38 variants, field by field."""
+    study = Study(spark, data_dir)
+    return audits.annotator_agreement(genes.typed_effects(study.own_effects(REPORTED_BUILD)), study.gene_rows())

@@ -58,4 +58,4 @@ def remove_withdrawn_samples(spark: SparkSession, data_dir: str) -> DataFrame:
     study = Study(spark, data_dir)
     cnv_db, gene_db = f"{study.scratch}/cnvDB.parquet", f"{study.scratch}/geneDB.parquet"
     concurrently(spark, partial(write_table, study.cnv_db(), cnv_db), lambda: write_table(study.gene_db(), gene_db))
-    return maintenance.remove_withdrawn_samples(spark, cnv_db, gene_db, study.table("cohort_samples")).report
+    return maintenance.remove_withdrawn_samples(spark, cnv_db, gene_db, study.table("cohort_samples"))

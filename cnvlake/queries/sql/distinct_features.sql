@@ -1,0 +1,2 @@
+-- The gene model with each line once.
+SELECT DISTINCT * FROM parsed_features

@@ -7,5 +7,5 @@ FROM (SELECT l.*, transcript_id, gene_id,
               FROM disjoint_regions r
               WHERE region_label = 'problematic_regions' AND r.genome_version = t.genome_version AND r.chrom = t.chrom
              ) / (t.end_pos - t.start_pos + 1) AS problematic_overlap
-      FROM locus_intervals l JOIN parsed_features t USING (genome_version, seqname)
+      FROM locus_intervals l JOIN distinct_features t USING (genome_version, seqname)
       WHERE feature = 'transcript' AND canonical AND transcript_biotype = 'protein_coding' AND overlap_pc > 50)

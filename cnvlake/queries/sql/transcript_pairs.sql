@@ -6,7 +6,7 @@ SELECT v.*, t.transcript_id, t.gene_id, t.transcript_biotype AS biotype, t.canon
        CASE WHEN overlap_bp > 0
             THEN ((100000 * overlap_bp) // (t.end_pos - t.start_pos + 1) + 5) // 10 / 100 END AS overlap_pc
 FROM distinct_variants v
-LEFT JOIN (SELECT * FROM parsed_features WHERE feature = 'transcript') t
+LEFT JOIN (SELECT * FROM distinct_features WHERE feature = 'transcript') t
   ON v.genome_version = t.genome_version AND v.chrom = t.chrom
  AND v.start_pos <= t.end_pos + 5000 AND v.end_pos >= t.start_pos - 5000
 WHERE length <= 100000000

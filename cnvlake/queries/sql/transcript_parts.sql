@@ -1,11 +1,13 @@
 -- Every exon and intron, numbered in the direction of transcription, with its transcript's coding span.
-WITH parts AS (
+WITH exons AS (
+    SELECT DISTINCT genome_version, transcript_id, strand, start_pos, end_pos FROM parsed_features WHERE feature = 'exon'
+), parts AS (
     SELECT genome_version, transcript_id, strand, 'exon' AS kind, start_pos AS first_base, end_pos AS last_base
-    FROM parsed_features WHERE feature = 'exon'
+    FROM exons
     UNION ALL
     SELECT genome_version, transcript_id, strand, 'intron', end_pos + 1,
            lead(start_pos) OVER (PARTITION BY genome_version, transcript_id ORDER BY start_pos) - 1 AS last_base
-    FROM parsed_features WHERE feature = 'exon' QUALIFY last_base IS NOT NULL
+    FROM exons QUALIFY last_base IS NOT NULL
 )
 SELECT *, count(*) OVER (PARTITION BY genome_version, transcript_id, kind) AS total,
        row_number() OVER (PARTITION BY genome_version, transcript_id, kind

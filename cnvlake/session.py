@@ -1,5 +1,6 @@
 """The Spark session, and the shared storage that holds intermediate results."""
 
+import re
 import tempfile
 import uuid
 from collections.abc import Callable, Mapping
@@ -8,18 +9,59 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-SETTINGS = {
+_STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
+# Calls compress to about a dozen bytes each and fan out in joins, so far less data than Spark assumes
+# is worth a task of its own. The standard timestamp type lets Parquet scans skip data by time.
+SQL_DEFAULTS = {
+    "spark.sql.files.openCostInBytes": "1m",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+}
+
+BROADCAST_SETTING = "spark.cnvlake.maxBroadcastSize"
+_LARGEST_DEFAULT_BROADCAST = "256m"
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session. Without `master`, the one given to spark-submit applies."""
-    builder = SparkSession.builder.appName("cnvlake").config(map={**SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    builder = SparkSession.builder.appName("cnvlake").config(map={**_STARTUP_SETTINGS, **(settings or {})})
+    return apply_defaults((builder.master(master) if master else builder).getOrCreate())
+
+
+def apply_defaults(spark: SparkSession) -> SparkSession:
+    """Apply those `SQL_DEFAULTS` that the session does not set itself. They affect speed, not results."""
+    for key, value in SQL_DEFAULTS.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
+    return spark
+
+
+def broadcast_limit(spark: SparkSession) -> int:
+    """The largest table, in bytes, that may be broadcast.
+
+    Unless `BROADCAST_SETTING` says otherwise, this is a sixteenth of the smallest heap, and 256 MB at most.
+    """
+    if chosen := spark.conf.get(BROADCAST_SETTING, None):
+        return _bytes(chosen)
+    heaps = ["spark.driver.memory", *([] if _is_local(spark) else ["spark.executor.memory"])]
+    return min(_bytes(_LARGEST_DEFAULT_BROADCAST), *(_bytes(spark.conf.get(heap, "1g"), "m") // 16 for heap in heaps))
+
+
+def _bytes(size: str, default_unit: str = "b") -> int:
+    found = re.fullmatch(r"(\d+)([bkmgt]?)b?", size.strip().lower())
+    if not found:
+        raise ValueError(f"Expected a size such as 64m, got {size!r}")
+    return int(found[1]) * 1024 ** "bkmgt".index(found[2] or default_unit)
+
+
+def _is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.startswith("local")
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -30,7 +72,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     if context.getCheckpointDir() is None:
         folder = spark.conf.get("spark.checkpoint.dir", None)
-        if not folder and not context.master.startswith("local"):
+        if not folder and not _is_local(spark):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share")
         context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="cnvlake-"))
     return context.getCheckpointDir()

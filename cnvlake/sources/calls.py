@@ -1,21 +1,11 @@
 """Call files: headered tab-separated text with five core columns and any further ones."""
 
-from functools import partial, reduce
-
 from pyspark.sql import DataFrame, SparkSession
 
 from cnvlake.functions.parsing import is_number
 from cnvlake.functions.sql import exprs, quoted
 from cnvlake.sources.schemas import CALL_CORE, CALLS
-from cnvlake.sources.tables import (
-    Source,
-    is_plain_text,
-    read_headed_text,
-    read_table,
-    require_columns,
-    with_standard_names,
-    with_types,
-)
+from cnvlake.sources.tables import Source, is_text, read_by_headings, with_types
 
 CALL_HEADINGS = {
     "sample_id": "SampleID",
@@ -33,19 +23,11 @@ def read_calls(spark: SparkSession, source: Source) -> DataFrame:
     Sample ids stay text. Extras listed in `schemas.CALL_EXTRAS` get their declared types; other
     extras become numbers if every value is one.
     """
-    if not is_plain_text(source):
-        return with_types(normalize_calls(read_table(spark, source)), CALLS)
-    deliveries = [normalize_calls(rows, path) for path, rows in read_headed_text(spark, source)]
-    calls = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), deliveries)
-    unknown = [name for name in calls.columns if name.lower() not in CALLS]
+    calls = read_by_headings(spark, source, CALL_HEADINGS, CALL_CORE, "The call table")
+    unknown = [name for name in calls.columns if name.lower() not in CALLS] if is_text(source) else []
     return with_types(calls, CALLS | _inferred_types(calls, unknown))
 
 
-def normalize_calls(calls: DataFrame, what: str = "The call table") -> DataFrame:
-    """Give the core columns their standard names, or fail with the names of those missing."""
-    return require_columns(with_standard_names(calls, CALL_HEADINGS), CALL_CORE, what)
-
-
 def _inferred_types(rows: DataFrame, columns: list[str]) -> dict[str, str]:
     """The narrowest type that holds all of each text column. Leading zeros mark an id, not a number."""
     if not columns:

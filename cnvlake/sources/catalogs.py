@@ -1,6 +1,6 @@
 """Curated catalogs: genome regions, the tracks they are made from, and recurrent variants."""
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,9 +11,8 @@ from cnvlake.sources.schemas import BED, GENESETS, LOCI, REGIONS
 from cnvlake.sources.tables import (
     Source,
     existing_paths,
+    read_by_headings,
     read_headed_text,
-    read_table,
-    require_columns,
     with_standard_names,
     with_types,
     write_table,
@@ -39,8 +38,7 @@ GENESET_HEADINGS = {
 
 def read_regions(spark: SparkSession, source: Source) -> DataFrame:
     """The region catalog: labelled BED-style intervals of both builds."""
-    regions = with_standard_names(read_table(spark, source), REGION_HEADINGS)
-    return with_types(require_columns(regions, REGIONS, "The region catalog"), REGIONS)
+    return with_types(read_by_headings(spark, source, REGION_HEADINGS, REGIONS, "The region catalog"), REGIONS)
 
 
 def write_regions(regions: DataFrame, path: str) -> None:
@@ -72,27 +70,26 @@ def read_region_sets(spark: SparkSession, files: Mapping[str, str]) -> DataFrame
     return with_types(reduce(DataFrame.union, sets), REGIONS)
 
 
-def read_track_lines(spark: SparkSession, files: Mapping[tuple[str, str], str]) -> DataFrame:
-    """The raw lines of downloaded track files, given as a path for each (genome version, track)."""
+def read_track_lines(spark: SparkSession, files: Iterable[Sequence[str]]) -> DataFrame:
+    """The raw lines of downloaded track files, each given as genome version, track and path."""
     tracks = [
         spark.read.text(existing_paths(spark, path)).selectExpr(
             f"{literal(track)} AS track", "value AS raw_line", f"{literal(check_build(build))} AS genome_version"
         )
-        for (build, track), path in files.items()
+        for build, track, path in files
     ]
     return reduce(DataFrame.union, tracks)
 
 
 def read_loci(spark: SparkSession, source: Source) -> DataFrame:
     """A curator's sheet of recurrent loci, as typed."""
-    loci = with_standard_names(read_table(spark, source), GENESET_HEADINGS)
-    return require_columns(loci, LOCI, "The locus sheet").select(*LOCI)
+    return read_by_headings(spark, source, GENESET_HEADINGS, LOCI, "The locus sheet").select(*LOCI)
 
 
 def read_genesets(spark: SparkSession, source: Source) -> DataFrame:
     """The catalog of recurrent variants. A repeated id is refused, as its flag would be ambiguous."""
-    catalog = with_standard_names(read_table(spark, source), GENESET_HEADINGS)
-    require_columns(catalog, ("rcnv_id", "geneset_grch37", "geneset_grch38"), "The recurrent catalog")
+    required = ("rcnv_id", "geneset_grch37", "geneset_grch38")
+    catalog = read_by_headings(spark, source, GENESET_HEADINGS, required, "The recurrent catalog")
     repeated = catalog.groupBy("rcnv_id").count().where("count > 1").first()
     if repeated:
         raise ValueError(f"The recurrent catalog repeats the id {repeated.rcnv_id!r}")

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cnvlake.functions.sql import literal
 from cnvlake.genome import check_build
+from cnvlake.session import apply_defaults
 from cnvlake.sources.schemas import TABLES, ddl
 
 
@@ -11,7 +12,7 @@ class Dataset:
     """Reads the tables listed in `schemas.TABLES` from one folder."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.spark = spark
+        self.spark = apply_defaults(spark)
         self.folder = folder
 
     def path(self, name: str) -> str:

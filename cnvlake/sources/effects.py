@@ -4,22 +4,12 @@ A report opens with `##` comment lines and one header line that starts with `#`.
 an empty cell. The frequency columns depend on the genome version, and GRCh37 has no MANE column.
 """
 
-from functools import partial, reduce
-
 from pyspark.sql import DataFrame, SparkSession
 
 from cnvlake.functions.sql import quoted
 from cnvlake.genome import FREQUENCY_FIELDS
 from cnvlake.sources.schemas import EFFECT_CORE
-from cnvlake.sources.tables import (
-    Source,
-    is_plain_text,
-    read_headed_text,
-    read_table,
-    require_columns,
-    with_standard_names,
-    write_table,
-)
+from cnvlake.sources.tables import Source, read_by_headings, write_table
 
 _FREQUENCY_HEADINGS = [f"gnomad_{field}" for fields in FREQUENCY_FIELDS.values() for field in fields.values()]
 
@@ -45,12 +35,7 @@ _REQUIRED = [name for name in EFFECT_CORE if name not in ("uploaded_variation",
 
 def read_effects(spark: SparkSession, source: Source) -> DataFrame:
     """Load an effect report from text files or a table: all text, with real nulls for dashes."""
-    if is_plain_text(source):
-        parts = read_headed_text(spark, source, preamble="##")
-    else:
-        parts = [("The effect table", read_table(spark, source))]
-    parts = [require_columns(with_standard_names(rows, EFFECT_HEADINGS), _REQUIRED, what) for what, rows in parts]
-    return dashes_to_nulls(reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts))
+    return dashes_to_nulls(read_by_headings(spark, source, EFFECT_HEADINGS, _REQUIRED, "The effect report", "##"))
 
 
 def write_effects(effects: DataFrame, path: str) -> None:

@@ -13,10 +13,10 @@ from cnvlake.sources.tables import (
     Source,
     existing_paths,
     extension,
-    is_plain_text,
+    is_tab_separated,
+    read_by_headings,
     read_table,
     require_columns,
-    with_standard_names,
     with_types,
 )
 
@@ -35,8 +35,8 @@ def read_population_records(spark: SparkSession, source: Source, build: str) ->
 
 def read_constraints(spark: SparkSession, source: Source) -> DataFrame:
     """The constraint metrics, one row per transcript. Ids and scores stay text as written."""
-    metrics = with_standard_names(read_table(spark, source), CONSTRAINT_HEADINGS)
-    require_columns(metrics, ("transcript", "gene_id", "canonical", "lof_oe_ci_upper"), "The constraint table")
+    required = ("transcript", "gene_id", "canonical", "lof_oe_ci_upper")
+    metrics = read_by_headings(spark, source, CONSTRAINT_HEADINGS, required, "The constraint table")
     return with_types(metrics, TABLES["gene_constraints"])
 
 
@@ -44,7 +44,7 @@ def _read_build(
     spark: SparkSession, source: Source, build: str, columns: Mapping[str, str], what: str
 ) -> DataFrame:
     check_build(build)
-    if is_plain_text(source):
+    if is_tab_separated(source):
         paths = existing_paths(spark, source)
         if any(extension(path) == "bgz" for path in paths):
             raise ValueError(f"Spark only decompresses block-gzipped files that are named .gz: {source}")

@@ -9,6 +9,7 @@ import re
 from collections import defaultdict
 from collections.abc import Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import ArrayType, StringType, StructField, StructType
@@ -51,9 +52,18 @@ def as_paths(source: str | Sequence[str]) -> list[str]:
     return [source] if isinstance(source, str) else list(source)
 
 
-def is_plain_text(source: Source) -> bool:
-    """Whether a source is in its own tab-separated text format rather than a typed or CSV table."""
-    return not isinstance(source, DataFrame) and _FORMATS.get(extension(as_paths(source)[0]), "tsv") == "tsv"
+def _source_format(source: Source) -> str | None:
+    return None if isinstance(source, DataFrame) else _FORMATS.get(extension(as_paths(source)[0]), "tsv")
+
+
+def is_text(source: Source) -> bool:
+    """Whether a source's cells come without types."""
+    return _source_format(source) in ("tsv", "csv")
+
+
+def is_tab_separated(source: Source) -> bool:
+    """Whether a source is tab-separated text, as delivered files with any unknown extension are."""
+    return _source_format(source) == "tsv"
 
 
 def existing_paths(spark: SparkSession, source: str | Sequence[str]) -> list[str]:
@@ -166,6 +176,23 @@ def read_headed_text(
     return tables
 
 
+def read_by_headings(
+    spark: SparkSession,
+    source: Source,
+    headings: Mapping[str, str],
+    required: Iterable[str],
+    what: str,
+    preamble: str | None = None,
+) -> DataFrame:
+    """Read a table, or text files that may each have another header, under standard column names."""
+    if is_tab_separated(source):
+        parts = read_headed_text(spark, source, preamble)
+    else:
+        parts = [(what, read_table(spark, source))]
+    checked = (require_columns(with_standard_names(rows, headings), required, origin) for origin, rows in parts)
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), checked)
+
+
 def with_standard_names(rows: DataFrame, headings: Mapping[str, str]) -> DataFrame:
     """Rename columns to the keys of `headings`, matching key or heading in any letter case."""
     standard = {spelling.lower(): name for name, heading in headings.items() for spelling in (name, heading)}
