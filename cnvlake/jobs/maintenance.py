@@ -24,7 +24,7 @@ from cnvlake.sources.catalogs import read_genesets, read_regions, write_genesets
 from cnvlake.sources.dataset import of_build
 from cnvlake.sources.genome_files import read_constraints, read_gene_features, read_population_records
 from cnvlake.sources.store import amend, exists
-from cnvlake.sources.tables import Source, read_table, require_columns, write_table
+from cnvlake.sources.tables import Source, read_parquet, read_table, require_columns, write_table
 
 log = logging.getLogger(__name__)
 
@@ -116,7 +116,7 @@ def refresh_region_overlap(spark: SparkSession, cnv_db: str, regions: Source, bu
     before = read_table(spark, cnv_db)
     coverage = region_coverage(read_regions(spark, regions), None if "genome_version" in before.columns else build)
     backup = write_table(with_region_overlap(before, coverage), cnv_db)
-    return overlap_changes(spark.read.schema(before.schema).parquet(backup), coverage)
+    return overlap_changes(read_parquet(spark, backup, before.schema), coverage)
 
 
 def extend_recurrent_catalog(
@@ -131,7 +131,7 @@ def extend_recurrent_catalog(
     before = require_columns(read_table(spark, cnv_db), ["cnv_id", "rcnv_id"], "The call database")
     write_genesets(catalog, output)
     backup = write_table(flag_calls(before, flags), cnv_db)
-    return flag_changes(spark.read.schema(before.schema).parquet(backup), flags)
+    return flag_changes(read_parquet(spark, backup, before.schema), flags)
 
 
 def remove_withdrawn_samples(spark: SparkSession, cnv_db: str, gene_db: str, samples: Source) -> DataFrame:
@@ -143,22 +143,26 @@ def remove_withdrawn_samples(spark: SparkSession, cnv_db: str, gene_db: str, sam
     """
     withdrawn = read_table(spark, samples).where("withdrawn_at IS NOT NULL")
     withdrawn = Lookup(withdrawn.selectExpr("sample_id", "true AS withdrawn").distinct(), ["sample_id"])
-    calls = withdrawn.join(read_table(spark, cnv_db).select("cnv_id", "sample_id"), "left")
-    gene_rows = read_table(spark, gene_db).groupBy("cnv_id").agg(F.expr("count(*) AS gene_rows"))
-    report = checkpoint(
-        calls.groupBy("cnv_id")
-        .agg(*exprs("count(withdrawn) AS calls_removed", "count_if(withdrawn IS NULL) AS calls_left"))
+
+    def rows_per_variant(table: str, name: str) -> DataFrame:
+        return read_table(spark, table).groupBy("cnv_id").agg(F.expr(f"count(*) AS {name}"))
+
+    losses = checkpoint(
+        withdrawn.join(read_table(spark, cnv_db).select("cnv_id", "sample_id"), "left")
+        .groupBy("cnv_id")
+        .agg(*exprs("count(withdrawn) AS calls_removed", "every(withdrawn IS NOT NULL) AS is_orphan"))
         .where("cnv_id IS NOT NULL AND calls_removed > 0")
-        .join(gene_rows, "cnv_id", "left")
-        .fillna(0, ["gene_rows"])
-        .selectExpr(
-            "* EXCEPT (gene_rows)",
-            "if(calls_left = 0, gene_rows, 0) AS gene_rows_removed",
-            "if(calls_left = 0, 0, gene_rows) AS gene_rows_left",
-        )
+        .join(rows_per_variant(gene_db, "gene_rows"), "cnv_id", "left")
     )
-    orphans = Lookup(report.where("gene_rows_removed > 0").select("cnv_id"), ["cnv_id"])
+    orphans = Lookup(losses.where("is_orphan").select("cnv_id"), ["cnv_id"])
     for table, removed in ((gene_db, orphans), (cnv_db, withdrawn)):
         if backup := amend(spark, table, delete=removed):
             log.warning("Rows removed from %s remain in the backup %s", table, backup)
-    return report
+    return (
+        losses.join(rows_per_variant(cnv_db, "calls_left"), "cnv_id", "left")
+        .join(rows_per_variant(gene_db, "gene_rows_left"), "cnv_id", "left")
+        .fillna(0)
+        .selectExpr(
+            "cnv_id", "calls_removed", "calls_left", "gene_rows - gene_rows_left AS gene_rows_removed", "gene_rows_left"
+        )
+    )

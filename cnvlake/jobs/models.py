@@ -1,6 +1,7 @@
 """Jobs that leave something behind for later use: a model, marker loadings, carrier sketches."""
 
 import json
+from functools import partial
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
@@ -8,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cnvlake.plans import confirmation
 from cnvlake.plans.association import principal_components
 from cnvlake.plans.carriers import carrier_sketches, estimated_carriers
-from cnvlake.session import checkpoint
+from cnvlake.session import checkpoint, concurrently
 from cnvlake.sources.calls import read_calls
 from cnvlake.sources.dataset import of_build
 from cnvlake.sources.store import publish, publish_text
@@ -26,10 +27,13 @@ def learn_confirmation(
     calls, tests = read_table(spark, cnv_db), read_table(spark, validations)
     labels = confirmation.labels(tests, test_from)
     tested = checkpoint(labels.join(confirmation.finding_features(labels.join(calls, "semi"))))
-    publish(spark, f"{output}/model", confirmation.fit_confirmation_model(tested.where("fold = 'train'")).save)
-    model = PipelineModel.load(f"{output}/model")
-    metrics = confirmation.held_out_metrics(confirmation.with_probability(tested, model))
-    publish_text(spark, f"{output}/metrics.json", json.dumps(metrics, indent=2))
+    model = confirmation.fit_confirmation_model(tested.where("fold = 'train'"))
+
+    def report_accuracy() -> None:
+        metrics = confirmation.held_out_metrics(confirmation.with_probability(tested, model))
+        publish_text(spark, f"{output}/metrics.json", json.dumps(metrics, indent=2))
+
+    concurrently(spark, partial(publish, spark, f"{output}/model", model.save), report_accuracy)
     findings = labels.join(confirmation.finding_features(calls), "left").fillna({"fold": "unlabelled"})
     return confirmation.with_probability(findings, model)
 

@@ -3,12 +3,12 @@
 from collections.abc import Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
 from cnvlake.functions.sql import quoted
-from cnvlake.session import broadcast_limit, checkpoint
+from cnvlake.session import broadcast_limit, checkpoint_with_total, shuffle_partitions
 
 MAX_FREQUENT_KEYS = 50_000
 _SAMPLED_SHARE = 0.01
@@ -33,10 +33,8 @@ class Lookup:
 
     def __init__(self, table: DataFrame, keys: Sequence[str]):
         row_bytes = " + ".join(_bytes_of(quoted(field.name), field.dataType) for field in table.schema)
-        size = Observation()
         self.keys = list(keys)
-        self.table = checkpoint(table.observe(size, F.expr(f"sum(16L + {row_bytes}) AS bytes")))
-        self.bytes = size.get["bytes"] or 0
+        self.table, self.bytes = checkpoint_with_total(table, f"16L + {row_bytes}")
 
     @property
     def is_empty(self) -> bool:
@@ -84,7 +82,7 @@ class FrequentKeys:
         counts = sample.rollup("_hash").count().where(f"count >= {_FEWEST_SIGHTINGS}")
         sightings = dict(counts.orderBy(F.desc("count")).take(MAX_FREQUENT_KEYS + 1))
         total = sightings.pop(None, 1)
-        slots = _SLOTS_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        slots = _SLOTS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
         self._splits = {key: count * slots // total + 1 for key, count in sightings.items()}
         self.share = sum(sightings.values()) / total
         self.would_overload = any(splits > 1 for splits in self._splits.values())

@@ -148,12 +148,13 @@ class SimilarityClusters:
 
     def _neighbours(self, squares: DataFrame, keys: Sequence[str]) -> DataFrame:
         """The pairs of squares whose bounds allow a link, and whether their outermost intervals make one."""
-        starts, ends = "_rim.start_pos", "_rim.end_pos"
-        core, hull = Span(f"array_max({starts})", f"array_min({ends})"), Span(f"array_min({starts})", f"array_max({ends})")
+        core = Span("array_max(_rim.start_pos)", "array_min(_rim.end_pos)")
+        hull = Span("array_min(_rim.start_pos)", "array_max(_rim.end_pos)")
         probes = _in_nearby_cells(squares.select(*keys, "_node", "_rim"), core, hull, self._percent)
         others = Lookup(squares.selectExpr(*keys, *_CELL, "_node AS _other", "_rim AS _other_rim"), [*keys, *_CELL])
         pairs = others.join(probes, where=f"_node < _other AND {_fit(_rim_faces('_rim'), _rim_faces('_other_rim'))}")
-        similar = overlaps_reciprocally(Span("a.start_pos", "a.end_pos"), Span("b.start_pos", "b.end_pos"), self._percent)
+        one, other = Span("a.start_pos", "a.end_pos"), Span("b.start_pos", "b.end_pos")
+        similar = overlaps_reciprocally(one, other, self._percent)
         return pairs.selectExpr("_node", "_other", f"exists(_rim, a -> exists(_other_rim, b -> {similar})) AS _linked")
 
     def _merge(self, links: DataFrame) -> None:
@@ -171,8 +172,9 @@ class SimilarityClusters:
     def _hidden_links(self, open_pairs: DataFrame, squares: DataFrame, members: DataFrame) -> DataFrame:
         """The pairs of clusters that inner intervals link. Only those that fit the facing square are compared."""
         pair = ["cluster", "other_cluster"]
+        both_ways = "stack(2, true, _node, _other, false, _other, _node) AS (_first, _node, _other)"
         sides = (
-            open_pairs.selectExpr(*pair, "stack(2, true, _node, _other, false, _other, _node) AS (_first, _node, _other)")
+            open_pairs.selectExpr(*pair, both_ways)
             .join(squares.select(*self._square, "_node"), "_node")
             .join(squares.selectExpr("_node AS _other", "_rim"), "_other")
         )

@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cnvlake.functions.sql import ROWS_SO_FAR, exprs, over
+from cnvlake.functions.sql import ROWS_SO_FAR, over
 from cnvlake.operators.lookup import Lookup
 
 SMALLEST_PROBABILITY = 1e-300

@@ -24,11 +24,8 @@ def transcript_match_audit(effects: DataFrame, features: DataFrame) -> DataFrame
     candidates = effects.where(
         f"canonical = 'YES' AND biotype = 'protein_coding' AND {to_number('overlap_pc')} > {MIN_PERCENT_INSIDE}"
     )
-    return (
-        Lookup(known, ["feature"])
-        .join(candidates.select("feature"), "left")
-        .agg(*exprs("count(*) AS total_transcripts", "count(known) AS matched", "count_if(known IS NULL) AS not_matched"))
-    )
+    tallies = ("count(*) AS total_transcripts", "count(known) AS matched", "count(*) - count(known) AS not_matched")
+    return Lookup(known, ["feature"]).join(candidates.select("feature"), "left").agg(*exprs(*tallies))
 
 
 def link_audit(calls: DataFrame, gene_db: DataFrame) -> DataFrame:
@@ -64,10 +61,10 @@ def constraint_coverage(gene_dbs: Mapping[str, DataFrame], constraints: DataFram
     Scores are keyed by GRCh38 transcript ids. `recoverable_hits` counts the unscored hits whose gene
     has a scored canonical transcript.
     """
+    is_hit = "biotype = 'protein_coding' AND transcript_id IS NOT NULL AND exon_overlap > 0"
+    columns = ("canonical", "gene_id", "transcript_id", "loeuf IS NOT NULL AS scored")
     hits = [
-        gene_db.where("biotype = 'protein_coding' AND transcript_id IS NOT NULL AND exon_overlap > 0").selectExpr(
-            f"{literal(build)} AS genome_version", "canonical", "gene_id", "transcript_id", "loeuf IS NOT NULL AS scored"
-        )
+        gene_db.where(is_hit).selectExpr(f"{literal(build)} AS genome_version", *columns)
         for build, gene_db in gene_dbs.items()
     ]
     scored_genes = constraint_scores(constraints).where("canonical AND loeuf IS NOT NULL")
@@ -104,8 +101,8 @@ def annotator_agreement(own: DataFrame, outside: DataFrame) -> DataFrame:
         .repartition("cnv_id")
         .groupBy("cnv_id", "transcript_id")
         .agg(*exprs("max(own) AS own", "max(outside) AS outside"))
-        .selectExpr("*", "least(count(own) OVER (PARTITION BY cnv_id), count(outside) OVER (PARTITION BY cnv_id)) AS fewest")
-        .where("fewest > 0")
+        .selectExpr("*", *(f"count({side}) OVER (PARTITION BY cnv_id) AS {side}_rows" for side in ("own", "outside")))
+        .where("own_rows > 0 AND outside_rows > 0")
     )
     in_both = "own IS NOT NULL AND outside IS NOT NULL"
     verdicts = {"row": in_both} | {name: f"if({in_both}, own.{name} <=> outside.{name}, NULL)" for name in fields}

@@ -4,16 +4,19 @@ After the calls are reduced to distinct variants, every step keeps their partiti
 model and a population catalog small enough to broadcast, that reduction is the only large shuffle.
 """
 
+from collections.abc import Sequence
+from functools import partial
+
 from pyspark.sql import DataFrame
 
 from cnvlake.functions import consequences
 from cnvlake.functions.calls import CNV_ID, LENGTH
 from cnvlake.functions.intervals import POSITIONS, TRANSCRIPT, Span, percent_of, shared_bases
-from cnvlake.genome import check_build
 from cnvlake.operators.interval_join import IntervalIndex
 from cnvlake.plans.calls import VARIANT, valid_calls
 from cnvlake.plans.gene_model import transcript_structures
 from cnvlake.plans.population import with_frequency_lists
+from cnvlake.session import concurrently
 from cnvlake.sources.dataset import of_build
 from cnvlake.sources.schemas import frequency_columns
 
@@ -32,38 +35,47 @@ def annotatable_variants(calls: DataFrame, *keys: str, max_length: int = MAX_VAR
     return valid_calls(calls).where(f"{LENGTH} <= {max_length}").select(*keys, *VARIANT).distinct()
 
 
-def transcript_pairs(variants: DataFrame, features: DataFrame, *columns: str, flank: int = FLANK) -> DataFrame:
-    """Each distinct variant with every transcript within `flank` bases, or once with nulls.
+class NearbyTranscripts:
+    """A gene model, indexed for finding the transcripts within `flank` bases of a variant.
 
-    Adds the transcript's id, span and the named `columns` of `transcript_structures`, the shared
-    bases (`overlap_bp`) and the percentage of the transcript they make up (`overlap_pc`). Variants
-    without a `genome_version` must be of the same single build as `features`.
+    `columns` are the further columns of `transcript_structures` to carry. With `by_build`, variants
+    name their `genome_version`; otherwise they must be of the same single build as `features`.
     """
-    keys = [name for name in ("genome_version", "chrom") if name in variants.columns]
-    targets = transcript_structures(features).select(*keys, "transcript_id", *TRANSCRIPT, *columns)
-    index = IntervalIndex(targets, keys, Span(f"transcript_start - {flank}", f"transcript_stop + {flank}"))
-    return (
-        index.left_join(variants, [name for name in variants.columns if name in (*keys, *VARIANT)])
-        .selectExpr("*", f"if(transcript_start IS NULL, NULL, {shared_bases(POSITIONS, TRANSCRIPT)}) AS overlap_bp")
-        .selectExpr("*", f"if(overlap_bp > 0, {percent_of('overlap_bp', TRANSCRIPT)}, NULL) AS overlap_pc")
-    )
+
+    def __init__(self, features: DataFrame, columns: Sequence[str], flank: int = FLANK, by_build: bool = False):
+        self._builds = ["genome_version"] if by_build else []
+        keys = [*self._builds, "chrom"]
+        targets = transcript_structures(features).select(*keys, "transcript_id", *TRANSCRIPT, *columns)
+        self._index = IntervalIndex(targets, keys, Span(f"transcript_start - {flank}", f"transcript_stop + {flank}"))
+
+    def pair(self, variants: DataFrame) -> DataFrame:
+        """Each distinct variant with every nearby transcript, or once with nulls.
+
+        Adds the bases they share (`overlap_bp`) and the percentage of the transcript that is (`overlap_pc`).
+        """
+        shared = shared_bases(POSITIONS, TRANSCRIPT)
+        return (
+            self._index.left_join(variants, [*self._builds, *VARIANT])
+            .selectExpr("*", f"if(transcript_start IS NULL, NULL, {shared}) AS overlap_bp")
+            .selectExpr("*", f"if(overlap_bp > 0, {percent_of('overlap_bp', TRANSCRIPT)}, NULL) AS overlap_pc")
+        )
 
 
 def transcript_overlaps(variants: DataFrame, features: DataFrame) -> DataFrame:
     """How much of each nearby transcript every variant covers."""
-    pairs = transcript_pairs(variants, features, *_LABELS)
+    pairs = NearbyTranscripts(features, _LABELS).pair(variants)
     return pairs.selectExpr(*_PAIR_ID, *_LABELS, "overlap_bp", "double(overlap_pc) AS overlap_pc")
 
 
 def exon_intron_numbers(variants: DataFrame, features: DataFrame) -> DataFrame:
     """Which exons and introns of each overlapped transcript every variant touches."""
-    pairs = transcript_pairs(variants, features, "strand", "exons", flank=0).where("overlap_bp > 0")
+    pairs = NearbyTranscripts(features, ["strand", "exons"], flank=0).pair(variants).where("overlap_bp > 0")
     return _with_numbering(pairs).selectExpr(*_PAIR_ID, "exon", "intron")
 
 
 def positional_consequences(variants: DataFrame, features: DataFrame) -> DataFrame:
     """The consequence terms that follow from where each variant lies in each nearby transcript."""
-    pairs = transcript_pairs(variants, features, *_LAYOUT)
+    pairs = NearbyTranscripts(features, _LAYOUT).pair(variants)
     return pairs.selectExpr(*_PAIR_ID, f"{consequences.POSITIONAL_CONSEQUENCES} AS consequence")
 
 
@@ -74,7 +86,8 @@ def coding_consequences(variants: DataFrame, features: DataFrame) -> DataFrame:
     a `genome_version`.
     """
     return (
-        transcript_pairs(variants, features, "gene_id", "biotype", "coding_parts", *_LAYOUT)
+        NearbyTranscripts(features, ["gene_id", "biotype", "coding_parts", *_LAYOUT], by_build=True)
+        .pair(variants)
         .selectExpr("*", *consequences.CODING_SPLIT)
         .selectExpr(
             "genome_version",
@@ -93,9 +106,12 @@ def annotate_effects(variants: DataFrame, features: DataFrame, sites: DataFrame,
     `sites` are VCF records of the population catalog. Sharing the layout lets one gene database
     builder serve this annotator and outside ones alike.
     """
-    check_build(build)
-    variants = with_frequency_lists(variants.select(*VARIANT), of_build(sites, build), build)
-    pairs = transcript_pairs(variants, of_build(features, build), *_LABELS, "mane_select", *_LAYOUT)
+    variants, transcripts = concurrently(
+        variants.sparkSession,
+        partial(with_frequency_lists, variants.select(*VARIANT), of_build(sites, build), build),
+        partial(NearbyTranscripts, of_build(features, build), [*_LABELS, "mane_select", *_LAYOUT]),
+    )
+    pairs = _with_numbering(transcripts.pair(variants))
     cells = {
         "uploaded_variation": CNV_ID,
         "variant_location": "concat(chrom, ':', string(start_pos), '-', string(end_pos))",
@@ -113,7 +129,7 @@ def annotate_effects(variants: DataFrame, features: DataFrame, sites: DataFrame,
     }
     lists = ("consequence", *frequency_columns(build))
     cells |= {name: f"nullif({cells[name]}, '')" for name in lists}
-    return _with_numbering(pairs).selectExpr(*(f"coalesce({cell}, '-') AS {name}" for name, cell in cells.items()))
+    return pairs.selectExpr(*(f"coalesce({cell}, '-') AS {name}" for name, cell in cells.items()))
 
 
 def _with_numbering(pairs: DataFrame) -> DataFrame:

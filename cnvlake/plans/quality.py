@@ -20,7 +20,7 @@ from cnvlake.operators.lookup import Lookup
 from cnvlake.operators.reciprocal import count_similar
 from cnvlake.operators.statistics import weighted_median, with_trimming_round
 from cnvlake.plans.calls import VARIANT, valid_calls
-from cnvlake.session import checkpoint
+from cnvlake.session import checkpoint, shuffle_partitions
 
 PERCENTILES = (1, 5, 25, 50, 75, 95, 99)
 _MEASURES = {
@@ -75,6 +75,11 @@ def call_summary(calls: DataFrame, coverage: Coverage) -> DataFrame:
     )
 
 
+def _for_sketching(calls: DataFrame) -> DataFrame:
+    """One task merges all of a cohort's partial sketches, so their number must not grow with the input."""
+    return valid_calls(calls).coalesce(shuffle_partitions(calls.sparkSession))
+
+
 def call_quantiles(calls: DataFrame, accuracy: int = 1000) -> DataFrame:
     """Percentiles of length and quality measures per cohort and type, within 1 / `accuracy` by rank."""
     fractions = f"array({', '.join(f'{percentile / 100}D' for percentile in PERCENTILES)})"
@@ -84,7 +89,7 @@ def call_quantiles(calls: DataFrame, accuracy: int = 1000) -> DataFrame:
         for name in _MEASURES
     )
     return (
-        valid_calls(calls)
+        _for_sketching(calls)
         .selectExpr("cohort_tag", "cnv_type", *(f"{finite(value)} AS {name}" for name, value in _MEASURES.items()))
         .groupBy("cohort_tag", "cnv_type")
         .agg(F.expr(f"array({summaries}) AS summaries"))
@@ -105,7 +110,7 @@ def frequent_variants(calls: DataFrame, min_share: float = 0.005) -> DataFrame:
     cutoff = 0.9 * min_share
     candidates, tracked = int(1.25 / min_share) + 1, int(50 / min_share)
     return (
-        valid_calls(calls)
+        _for_sketching(calls)
         .groupBy("cohort_tag")
         .agg(*exprs("count(*) AS cohort_calls", f"approx_top_k({CNV_ID}, {candidates}, {tracked}) AS top"))
         .selectExpr("cohort_tag", "cohort_calls", "inline(top) AS (cnv_id, approx_calls)")

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cnvlake.jobs.models import sketch_carriers
 from cnvlake.plans import carriers
 from cnvlake.queries.study import Study
+from cnvlake.session import concurrently
 
 
 def sample_burden(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -17,7 +18,8 @@ def sample_burden(spark: SparkSession, data_dir: str) -> DataFrame:
 def rare_constrained_deletions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Well-supported rare GRCh38 deletions of exons of constrained genes, for clinical follow-up."""
     study = Study(spark, data_dir)
-    return carriers.rare_constrained_deletions(study.cnv_db(), study.gene_db(), study.flags)
+    gene_db, flags = concurrently(spark, study.gene_db, lambda: study.flags)
+    return carriers.rare_constrained_deletions(study.cnv_db(), gene_db, flags)
 
 
 def exon_carrier_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,6 @@ from cnvlake.jobs.reports import describe_table
 from cnvlake.plans import audits
 from cnvlake.plans.calls import call_database
 from cnvlake.plans.genes import variant_summaries
-from cnvlake.plans.recurrent import flag_calls
 from cnvlake.queries.study import REPORTED_BUILD, UNREPORTED_BUILD, Study
 from cnvlake.session import concurrently
 from cnvlake.sources.tables import stored, write_table
@@ -46,8 +45,10 @@ def build_gene_db(spark: SparkSession, data_dir: str) -> DataFrame:
 def build_gene_db_grch37(spark: SparkSession, data_dir: str) -> DataFrame:
     """The GRCh37 gene database, straight from the calls through the built-in annotator."""
     study = Study(spark, data_dir)
-    build = UNREPORTED_BUILD
-    inputs = study.own_effects(build), study.table("gene_constraints"), study.transcript_db(build)
+    effects, transcripts = concurrently(
+        spark, partial(study.own_effects, UNREPORTED_BUILD), partial(study.transcript_db, UNREPORTED_BUILD)
+    )
+    inputs = effects, study.table("gene_constraints"), transcripts
     return databases.build_gene_db(spark, *inputs, f"{study.scratch}/geneDB.parquet")
 
 
@@ -67,7 +68,7 @@ def cnv_db_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Histograms and most frequent values of the stored, flagged GRCh38 call database."""
     study = Study(spark, data_dir)
     table = f"{study.scratch}/cnvDB.parquet"
-    write_table(flag_calls(study.cnv_db(), study.flags), table)
+    write_table(study.finished_cnv_db(), table)
     return describe_table(spark, table)
 
 

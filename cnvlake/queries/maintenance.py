@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from cnvlake.jobs import maintenance
 from cnvlake.jobs.resources import build_genesets
 from cnvlake.plans.calls import call_database
-from cnvlake.plans.recurrent import flag_calls
 from cnvlake.plans.regions import region_catalog, track_intervals
 from cnvlake.queries.resources import locus_inputs
 from cnvlake.queries.study import REPORTED_BUILD, Study
@@ -46,7 +45,7 @@ def extend_recurrent_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     cnv_db, additions, extended = (f"{study.scratch}/{name}" for name in ("cnvDB.parquet", "new.tsv", "genesets.tsv"))
     concurrently(
         spark,
-        lambda: write_table(flag_calls(study.cnv_db(), study.flags), cnv_db),
+        lambda: write_table(study.finished_cnv_db(), cnv_db),
         partial(build_genesets, spark, *locus_inputs(study), additions),
     )
     inputs = study.gene_rows(), study.table("recurrent_genesets"), additions

@@ -1,12 +1,13 @@
 """The queries' results stated in plain DuckDB SQL, with no regard for scale.
 
-Each file is named for what it computes. It may read the dataset's tables and, by name, other files.
+There is one folder per query module, and `shared` for intermediate results. Each file is named for what
+it computes. It may read the dataset's tables and, by name, any other file.
 """
 
 import re
 from pathlib import Path
 
-_FOLDER = Path(__file__).parent
+_FILES = {file.stem: file for file in Path(__file__).parent.glob("*/*.sql")}
 
 
 def statement(name: str) -> str:
@@ -20,9 +21,8 @@ def with_definitions(select: str) -> str:
 
     def define_sources_of(text: str) -> None:
         for name in re.findall(r"\b(?:FROM|JOIN) (\w+)", text):
-            file = _FOLDER / f"{name}.sql"
-            if name not in definitions and file.exists():
-                body = file.read_text()
+            if name in _FILES and name not in definitions:
+                body = _FILES[name].read_text()
                 define_sources_of(body)
                 definitions[name] = f"{name} AS (\n{body})"
 

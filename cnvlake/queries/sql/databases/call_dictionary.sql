@@ -17,6 +17,7 @@ SELECT column_name, 'histogram' AS kind, floor((value - min_value) / width)::BIG
        min_value + ordinal * width AS bin_start, min_value, max_value, count(*) AS row_count
 FROM numbers GROUP BY column_name, ordinal, min_value, max_value, width
 UNION ALL
-SELECT column_name, 'top', row_number() OVER (PARTITION BY column_name ORDER BY row_count DESC, value NULLS LAST) AS rank,
+SELECT column_name, 'top',
+       row_number() OVER (PARTITION BY column_name ORDER BY row_count DESC, value NULLS LAST) AS rank,
        value, NULL, NULL, NULL, row_count
 FROM texts QUALIFY rank <= 20

@@ -8,7 +8,8 @@ WITH ends AS (
 )
 SELECT genome_version, sample_id, first_batch_id, last_batch_id,
        count(*) FILTER (is_first) AS first_variants, count(*) FILTER (NOT is_first) AS last_variants,
-       count(*) FILTER (agrees AND is_first) AS first_matched, count(*) FILTER (agrees AND NOT is_first) AS last_matched,
+       count(*) FILTER (agrees AND is_first) AS first_matched,
+       count(*) FILTER (agrees AND NOT is_first) AS last_matched,
        avg(agrees::INT) AS concordance
 FROM (SELECT *, batch_id = first_batch_id AS is_first, EXISTS (
           SELECT 1 FROM ends b

@@ -11,7 +11,8 @@ WITH loci AS (
     FULL JOIN (SELECT DISTINCT label, sample_id, true AS by_position
                FROM valid_calls JOIN loci USING (chrom, cnv_type)
                WHERE genome_version = 'GRCh38'
-                 AND least(end_pos, last_base) - greatest(start_pos, first_base) + 1 >= (last_base - first_base + 1) / 2)
+                 AND least(end_pos, last_base) - greatest(start_pos, first_base) + 1
+                     >= (last_base - first_base + 1) / 2)
       USING (label, sample_id)
 )
 SELECT rcnv_id, cnv_type, count(*) FILTER (by_genes AND by_position) AS both_methods,

@@ -1,6 +1,7 @@
 -- Every exon and intron, numbered in the direction of transcription, with its transcript's coding span.
 WITH exons AS (
-    SELECT DISTINCT genome_version, transcript_id, strand, start_pos, end_pos FROM parsed_features WHERE feature = 'exon'
+    SELECT DISTINCT genome_version, transcript_id, strand, start_pos, end_pos
+    FROM parsed_features WHERE feature = 'exon'
 ), parts AS (
     SELECT genome_version, transcript_id, strand, 'exon' AS kind, start_pos AS first_base, end_pos AS last_base
     FROM exons

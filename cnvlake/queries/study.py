@@ -11,7 +11,7 @@ from cnvlake.plans.effects import annotatable_variants, annotate_effects
 from cnvlake.plans.gene_model import transcript_database
 from cnvlake.plans.genes import gene_database, typed_effects, with_loeuf
 from cnvlake.plans.recurrent import flag_calls, recurrent_flags
-from cnvlake.session import scratch_folder
+from cnvlake.session import concurrently, scratch_folder
 from cnvlake.sources.dataset import Dataset
 
 # A dataset's `variant_effects` table is an outside annotator's report on this build's variants.
@@ -47,6 +47,10 @@ class Study(Dataset):
         """The call database before recurrent flagging."""
         return call_database(self.calls(), self.coverage)
 
+    def finished_cnv_db(self) -> DataFrame:
+        """The call database with recurrent flags."""
+        return flag_calls(*concurrently(self.spark, self.cnv_db, lambda: self.flags))
+
     def flagged_calls(self) -> DataFrame:
         """The calls with ids and recurrent flags, for queries that need no region overlap."""
         return flag_calls(with_cnv_id(self.calls()), self.flags)

@@ -8,6 +8,7 @@ from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 _STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -89,6 +90,18 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def checkpoint_with_total(rows: DataFrame, value: str) -> tuple[DataFrame, int]:
+    """`checkpoint`, together with the sum of a SQL expression over the rows, from the same pass."""
+    observed = rows.observe("total", F.expr(f"coalesce(sum({value}), 0)"))
+    stored = checkpoint(observed)
+    # An `Observation` would wait for a listener event, and a busy application may drop those.
+    return stored, observed._jdf.queryExecution().observedMetrics().apply("total").getLong(0)
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def concurrently(spark: SparkSession, *actions: Callable[[], object]) -> list:
     """Run independent Spark actions side by side and return their results in order."""
     with ThreadPoolExecutor(len(actions)) as pool:

@@ -61,7 +61,7 @@ class Location:
     def move_to(self, target: Location) -> None:
         """Rename to a path that does not exist yet, creating its parent folders."""
         self._fs.mkdirs(target.parent._path)
-        if target.exists() or not self._fs.rename(self._path, target._path):
+        if target.exists() or not self.exists() or not self._fs.rename(self._path, target._path):
             raise OSError(f"Could not move {self} to {target}")
 
     def _java(self, class_name: str):

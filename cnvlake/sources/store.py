@@ -86,10 +86,13 @@ def recover(table: Location) -> None:
     folder = _history(table) / record["change"]
     moves = [(table / name, folder / f"previous/{name}") for name in record["retire"]]
     moves += [(folder / f"new/{name}", table / name) for name in record["install"]]
-    for source, target in moves:
-        if not target.exists():
+    for source, target in [*moves, (journal, folder / "applied.json")]:
+        try:
             source.move_to(target)
-    journal.move_to(folder / "applied.json")
+        except OSError:
+            # The move was made before the interruption, or by someone else who is completing the change.
+            if not target.exists():
+                raise
 
 
 def _history(table: Location) -> Location:

@@ -77,21 +77,23 @@ def existing_paths(spark: SparkSession, source: str | Sequence[str]) -> list[str
 def read_table(
     spark: SparkSession, source: Source, schema: StructType | str | None = None, header: bool = True
 ) -> DataFrame:
-    """Read a table in the format that its extension names. Text without a `schema` stays text.
-
-    Parquet may be one file, a flat folder or a nested tree; `name=value` folders become columns.
-    """
+    """Read a table in the format that its extension names. Text without a `schema` stays text."""
     if isinstance(source, DataFrame):
         return source
     formats = {table_format(path) for path in as_paths(source)}
     if len(formats) != 1:
         raise ValueError(f"Expected paths of one format, got {source}")
+    if formats == {"parquet"}:
+        return read_parquet(spark, source, schema)
+    return spark.read.options(**_DIALECTS[formats.pop()]).csv(existing_paths(spark, source), schema, header=header)
+
+
+def read_parquet(spark: SparkSession, source: str | Sequence[str], schema: StructType | str | None = None) -> DataFrame:
+    """Read Parquet under any name: one file, a flat folder or a nested tree. `name=value` folders become columns."""
     paths = existing_paths(spark, source)
+    is_partitioned = (Location(spark, paths[0]) / "*=*").matches_anything()
     reader = spark.read.schema(schema) if schema else spark.read
-    if formats == {"parquet"}:
-        partitioned = (Location(spark, paths[0]) / "*=*").matches_anything()
-        return reader.parquet(*paths, recursiveFileLookup=not partitioned)
-    return reader.options(**_DIALECTS[formats.pop()]).csv(paths, header=header)
+    return reader.parquet(*paths, recursiveFileLookup=not is_partitioned)
 
 
 def write_table(

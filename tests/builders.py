@@ -32,7 +32,7 @@ def plan_of(rows):
 
 def call(sample_id, start_pos, end_pos, cnv_type="DEL", **others):
     defaults = {"chrom": "chr1", "batch_id": 1, "cohort_tag": "study", "genome_version": "GRCh38"}
-    return defaults | {"sample_id": sample_id, "start_pos": start_pos, "end_pos": end_pos, "cnv_type": cnv_type} | others
+    return dict(defaults, sample_id=sample_id, start_pos=start_pos, end_pos=end_pos, cnv_type=cnv_type, **others)
 
 
 # Deliberately broken calls, one for each way of being invalid.

@@ -16,6 +16,7 @@ from tests.builders import ODD_CALLS, bag, call, catalog_entry, effect, frame, p
 
 EXONS = [(10_001, 10_500), (12_001, 12_500), (13_501, 14_000)]
 CDS = [(10_401, 10_500), (12_001, 12_500), (13_501, 13_560)]
+CODING_LOSS = "feature_truncation,coding_sequence_variant,intron_variant"
 
 
 def report(spark, spans, strand="+", sites=()):
@@ -31,7 +32,7 @@ def report(spark, spans, strand="+", sites=()):
             "+",
             {
                 (9_001, 15_000): ("1-3/3", "1-2/2", "100.00", "transcript_ablation"),
-                (10_401, 12_400): ("1-2/3", "1/2", "50.00", "feature_truncation,coding_sequence_variant,intron_variant"),
+                (10_401, 12_400): ("1-2/3", "1/2", "50.00", CODING_LOSS),
                 (10_501, 12_000): ("-", "1/2", "37.50", "intron_variant"),
                 (10_400, 10_400): ("1/3", "-", "0.03", "feature_truncation,5_prime_UTR_variant"),
                 (4_001, 5_001): ("-", "-", "-", "upstream_gene_variant"),
@@ -41,7 +42,7 @@ def report(spark, spans, strand="+", sites=()):
         (
             "-",
             {
-                (10_401, 12_400): ("2-3/3", "2/2", "50.00", "feature_truncation,coding_sequence_variant,intron_variant"),
+                (10_401, 12_400): ("2-3/3", "2/2", "50.00", CODING_LOSS),
                 (10_400, 10_400): ("3/3", "-", "0.03", "feature_truncation,3_prime_UTR_variant"),
                 (4_001, 5_001): ("-", "-", "-", "downstream_gene_variant"),
                 (1, 100_000_000): ("1-3/3", "1-2/2", "100.00", "transcript_ablation"),
@@ -87,7 +88,8 @@ def protein_terms(start, end, cnv_type, strand):
     terms = {term for term, bases in loses.items() if cnv_type == "DEL" and hit.intersection(bases)}
     bases = len(hit.intersection(coding))
     if bases and not hit.intersection(coding[:3] + coding[-3:]):
-        terms.add("frameshift_variant" if bases % 3 else "inframe_deletion" if cnv_type == "DEL" else "inframe_insertion")
+        in_frame = "inframe_deletion" if cnv_type == "DEL" else "inframe_insertion"
+        terms.add("frameshift_variant" if bases % 3 else in_frame)
     return bases, terms
 
 
@@ -156,7 +158,8 @@ def test_the_largest_fully_hit_set_flags_a_variant(spark):
 def test_hand_typed_loci_are_read_strictly(spark):
     # Made-up typing mistakes.
     faulty = ["7:200-100", "7:0-5", "7:1,000-2,000", "7:1\N{EN DASH}5", "23:1-5", "chrchr7:1-5", "7:1-5\n", None]
-    sheet = table(spark, "candidate_loci", [("id", " chr7:100-200 ", text) for text in faulty] + [(None, "X:1-1", "X:1-1")])
+    rows = [("id", " chr7:100-200 ", text) for text in faulty] + [(None, "X:1-1", "X:1-1")]
+    sheet = table(spark, "candidate_loci", rows)
     assert locus_intervals(sheet).collect() == [("id", "GRCh37", "7", 100, 200)]
     assert bag(unusable_loci(sheet), "reason") == {("malformed_locus",): 7, ("missing_locus",): 1, ("missing_id",): 2}
 

@@ -52,7 +52,11 @@ def test_the_command_line_publishes_every_product(spark, arguments, tmp_path):
         ("chr1_900_3500_del", "009", 1, "A3", 0, None),
     ]
     gene_db = read_table(spark, f"{tmp_path}/pilot/geneDB.parquet")
-    assert set(bag(gene_db, "gene_id", "loeuf", "gnomad_max_af")) == {("ENSG1", 0.2, 0.3), ("ENSG2", 1.5, 0.3), (None, None, 0)}
+    assert bag(gene_db, "gene_id", "loeuf", "gnomad_max_af") == {
+        ("ENSG1", 0.2, 0.3): 1,
+        ("ENSG2", 1.5, 0.3): 1,
+        (None, None, 0): 1,
+    }
 
     docs = tmp_path / "pilot/docs"
     assert read_table(spark, f"{docs}/recurrent_sample_counts.tsv").collect() == [("1q_del", "2"), ("1q_dup", "0")]
@@ -62,7 +66,8 @@ def test_the_command_line_publishes_every_product(spark, arguments, tmp_path):
         described = read_table(spark, f"{docs}/{name}_dictionary.csv").select("column_name").distinct()
         assert {row.column_name for row in described.collect()} == set(database.columns)
     summary = json.loads((docs / "run_summary.json").read_text())
-    assert (summary["cohort_tag"], summary["genome_version"], summary["input"]) == ("pilot", "GRCh38", [arguments["calls"]])
+    assert (summary["cohort_tag"], summary["genome_version"]) == ("pilot", "GRCh38")
+    assert summary["input"] == [arguments["calls"]] and summary["duration_seconds"] > 0
 
 
 def test_a_resumed_run_redoes_only_what_changed_or_was_unfinished(spark, arguments, tmp_path):

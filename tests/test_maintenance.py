@@ -132,4 +132,5 @@ def test_a_refreshed_database_equals_one_built_under_the_new_catalog(spark, tmp_
     build_cnv_db(spark, calls, old, f"{tmp_path}/calls.parquet")
     changes = maintenance.refresh_region_overlap(spark, f"{tmp_path}/calls.parquet", new)
     assert changes.collect() == [("GRCh38", "chr1_1_10_DEL", 0.2, 0.7, 2, "now_excluded")]
-    assert bag(read_table(spark, f"{tmp_path}/calls.parquet")) == bag(build_cnv_db(spark, calls, new, f"{tmp_path}/new.parquet"))
+    rebuilt = build_cnv_db(spark, calls, new, f"{tmp_path}/new.parquet")
+    assert bag(read_table(spark, f"{tmp_path}/calls.parquet")) == bag(rebuilt)

@@ -99,7 +99,8 @@ def assert_principal_scores(scores, carried):
 
 def test_samples_are_placed_by_their_common_variants(spark, tmp_path):
     chance = random.Random(2)
-    carried = [(f"s{n}", end) for n in range(200) for end in range(10, 22) if chance.random() < (0.1, 0.5)[n % 3 == end % 3]]
+    rates = {(f"s{n}", end): 0.5 if n % 3 == end % 3 else 0.1 for n in range(200) for end in range(10, 22)}
+    carried = [pair for pair, rate in rates.items() if chance.random() < rate]
     carried += [(f"s{n}", 5) for n in range(201)] + [("s0", 99)] + carried[:30]
     calls = table(spark, "cnv_calls", [call(sample, 1, end) for sample, end in carried] + ODD_CALLS)
     assert_principal_scores(project_samples(spark, calls, "GRCh38", str(tmp_path)), carried)
@@ -144,9 +145,8 @@ def test_only_training_labels_shape_the_stored_model(spark, tmp_path):
     early, late = datetime(2024, 5, 14, 23, 59, tzinfo=UTC), datetime(2024, 5, 15, tzinfo=UTC)
     calls = [call(f"s{n}", 1, 100, confidence=(2.0, 80.0)[n % 2]) for n in range(60)]
     calls += [call("unmeasured", 1, 100), call("wild", 1, 100, confidence=math.nan, log_ratio=math.inf, num_probes=-4)]
-    cnv_db = call_database(
-        table(spark, "cnv_calls", calls * 2 + ODD_CALLS), region_coverage(table(spark, "genome_regions", [region(0, 9)]))
-    )
+    coverage = region_coverage(table(spark, "genome_regions", [region(0, 9)]))
+    cnv_db = call_database(table(spark, "cnv_calls", calls * 2 + ODD_CALLS), coverage)
 
     def learn(held_out_outcome, folder):
         tests = [(n, f"s{n}", "chr1_1_100_DEL", "qpcr", n % 2 == 1, early) for n in range(50)]
@@ -167,6 +167,7 @@ def test_only_training_labels_shape_the_stored_model(spark, tmp_path):
 
 def test_without_any_test_every_finding_gets_even_odds(spark, tmp_path):
     coverage = region_coverage(table(spark, "genome_regions", []))
-    cnv_db, tests = call_database(table(spark, "cnv_calls", [call("s", 1, 9)]), coverage), table(spark, "call_validations", [])
+    cnv_db = call_database(table(spark, "cnv_calls", [call("s", 1, 9)]), coverage)
+    tests = table(spark, "call_validations", [])
     scored = learn_confirmation(spark, cnv_db, tests, models.HELD_OUT_FROM, str(tmp_path))
     assert scored.collect() == [("s", "chr1_1_9_DEL", "unlabelled", None, 0.5)]

@@ -18,7 +18,8 @@ from cnvlake.sources.genome_files import read_constraints, read_gene_features, r
 from cnvlake.sources.tables import read_table, stored, write_table
 from tests.builders import ODD_CALLS, bag, call, catalog_entry, effect, frame, table
 
-AWKWARD = ['"edge" of plate', "a,b", "back\\slash\\", "  padded  ", "NA", "-", "null", "#2", '"', "要再確認 🧬", "x" * 30_000]
+AWKWARD = ['"edge" of plate', "a,b", "back\\slash\\", "  padded  ", "NA", "-", "null", "#2", '"']
+AWKWARD += ["要再確認 🧬", "x" * 30_000]
 
 
 @pytest.fixture
@@ -156,7 +157,8 @@ def test_gtf_attributes_match_whole_names_outside_values(spark, text_file):
 
 
 def test_population_catalog_is_read_by_build(spark, text_file):
-    path = text_file("sites.vcf.gz", "##format", "#CHROM", "7|99|a|N|<DEL>|.|PASS|END=200;SVTYPE=DEL;EUR_AF=0.5;AF_nfe=0.9")
+    record = "7|99|a|N|<DEL>|.|PASS|END=200;SVTYPE=DEL;EUR_AF=0.5;AF_nfe=0.9"
+    path = text_file("sites.vcf.gz", "##format", "#CHROM", record)
     sites = population_sites(read_population_records(spark, path, "GRCh37"))
     assert bag(sites, "chrom", "start_pos", "end_pos", "af_nfe", "max_af") == {("chr7", 100, 200, None, 0.5): 1}
     with pytest.raises(ValueError, match="hg19"):
@@ -166,7 +168,8 @@ def test_population_catalog_is_read_by_build(spark, text_file):
 
 
 def test_constraint_ids_stay_text(spark, text_file):
-    path = text_file("c.tsv", "gene_id|transcript|canonical|lof.oe_ci.upper", "ENSG1|a|true|NA", "007|b|TRUE|5e-1", "NA|c|false|?")
+    header = "gene_id|transcript|canonical|lof.oe_ci.upper"
+    path = text_file("c.tsv", header, "ENSG1|a|true|NA", "007|b|TRUE|5e-1", "NA|c|false|?")
     assert constraint_scores(read_constraints(spark, path)).collect() == [
         ("a", "ENSG1", True, None, True),
         ("b", "007", True, 0.5, False),
@@ -185,9 +188,10 @@ def test_a_recurrent_catalog_round_trips_and_refuses_repeated_ids(spark, tmp_pat
 
 
 def test_downloaded_tracks_become_a_region_catalog(spark, text_file, tmp_path):
+    gaps = ["#1|chr1|1|9|telomere", "1|chr1|200|300|telomere", "1|chrUn|1|9|telomere"]
     tracks = [
         "GRCh38:bands:" + text_file("bands.txt.gz", "#chrom", "chr1|100|200|p1|acen", "chr1|200|900|p2|gneg"),
-        "GRCh38:gaps:" + text_file("gaps.txt", "#1|chr1|1|9|telomere", "1|chr1|200|300|telomere", "1|chrUn|1|9|telomere"),
+        "GRCh38:gaps:" + text_file("gaps.txt", *gaps),
         "GRCh37:PAR1:" + text_file("par.bed", "chrX|5|50", "chrX|5|50", "chrX|9|9", "chrX|+1|9"),
     ]
     resources.ingest_tracks(spark, tracks, f"{tmp_path}/tracks.parquet")
@@ -200,7 +204,10 @@ def test_downloaded_tracks_become_a_region_catalog(spark, text_file, tmp_path):
 
 def test_named_region_files_each_add_a_column(spark, text_file, tmp_path):
     calls = text_file("calls.tsv", "SampleID|Chr|Start|End|Type", "s|chr1|1|100|DEL")
-    sets = ["z:" + text_file("z.bed.gz", "#c|s|e|name", "chr1|10|30|x", "chr1|20|40|y"), "a:" + text_file("a.bed", "c|s|e")]
+    sets = [
+        "z:" + text_file("z.bed.gz", "#c|s|e|name", "chr1|10|30|x", "chr1|20|40|y"),
+        "a:" + text_file("a.bed", "c|s|e"),
+    ]
     result = add_region_overlaps(spark, calls, sets, f"{tmp_path}/out.tsv.gz", "GRCh38")
     assert result.columns[5:] == ["z_overlap", "a_overlap"] and result.first()[5:] == (0.3, 0)
     assert list(tmp_path.glob("out.tsv.gz/part-*.gz"))

@@ -21,7 +21,8 @@ def test_median_is_exact_across_buckets(spark):
 
 
 def test_fisher_matches_integer_arithmetic(spark):
-    tables = [(3, 1, 1, 3), (0, 5, 10, 20), (5, 0, 0, 0), (900, 1300, 4000, 7000), (400, 100, 600, 3000), (900, 0, 0, 900)]
+    tables = [(3, 1, 1, 3), (0, 5, 10, 20), (5, 0, 0, 0)]
+    tables += [(900, 1300, 4000, 7000), (400, 100, 600, 3000), (900, 0, 0, 900)]
 
     def exact(a, b, c, d):
         ways = sum(math.comb(a + c, k) * math.comb(b + d, a + b - k) for k in range(a, a + b + 1))

@@ -108,4 +108,5 @@ def test_tests_and_calls_pair_whichever_comes_first(spark, deliver):
         [result(3, JUNE), result(4, JUNE + limit), result(5, JUNE - tick)],
     ]
     output = deliver(stream_call_validations, {"cnv_calls": PORTIONS, "call_validations": tests})
-    assert bag(read_appended(spark, f"{output}/pairs.parquet"), "validation_id", "batch_id") == {(1, 1): 1, (3, 5): 1, (4, 5): 1}
+    pairs = read_appended(spark, f"{output}/pairs.parquet")
+    assert bag(pairs, "validation_id", "batch_id") == {(1, 1): 1, (3, 5): 1, (4, 5): 1}
