@@ -14,6 +14,7 @@ from cnvlake.functions.calls import (
 from cnvlake.functions.intervals import POSITIONS, Span, shared_bases
 from cnvlake.functions.parsing import finite
 from cnvlake.functions.sql import exprs, literal
+from cnvlake.genome import CNV_TYPES
 from cnvlake.operators.coverage import Coverage
 from cnvlake.operators.interval_join import IntervalIndex
 from cnvlake.operators.lookup import Lookup
@@ -123,15 +124,13 @@ def conflicting_calls(calls: DataFrame) -> DataFrame:
     """Deletions and duplications that overlap in one sample and delivery; one of the two must be wrong."""
     keys = ["genome_version", "sample_id", "batch_id", "chrom"]
     deletions, duplications = (
-        valid_calls(calls).where(f"cnv_type = '{kind}'").select(*keys, *POSITIONS) for kind in ("DEL", "DUP")
+        valid_calls(calls).where(f"cnv_type = '{kind}'").select(*keys, *POSITIONS).distinct() for kind in CNV_TYPES
     )
     duplication = Span("dup_start", "dup_end")
     shared = shared_bases(POSITIONS, duplication)
     return (
-        IntervalIndex(duplications.distinct().toDF(*keys, *duplication), keys, duplication)
+        IntervalIndex(duplications.toDF(*keys, *duplication), keys, duplication)
         .join(deletions)
-        # Conflicts are rare, so repeated deletions are cheaper to remove after the join than before.
-        .distinct()
         .selectExpr(
             *keys[:-1],
             f"{variant_id(POSITIONS, literal('DEL'))} AS del_cnv_id",
