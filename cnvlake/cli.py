@@ -9,6 +9,7 @@ import sys
 import typing
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import SparkRuntimeException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -95,6 +96,10 @@ def main(argv: Sequence[str] | None = None) -> None:
             result.show(truncate=False)
     except (ValueError, FileNotFoundError) as error:
         sys.exit(f"cnvlake: {error}")
+    except SparkRuntimeException as error:
+        if error.getCondition() != "USER_RAISED_EXCEPTION":
+            raise
+        sys.exit(f"cnvlake: {error.getMessageParameters()['errorMessage']}")
 
 
 def _parser() -> argparse.ArgumentParser:

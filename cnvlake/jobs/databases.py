@@ -14,7 +14,8 @@ from cnvlake.sources.catalogs import read_genesets, read_region_sets, read_regio
 from cnvlake.sources.dataset import of_build
 from cnvlake.sources.effects import read_effects, write_effects
 from cnvlake.sources.genome_files import read_constraints, read_gene_features, read_population_records
-from cnvlake.sources.tables import Source, read_table, require_columns, stored, write_table
+from cnvlake.sources.headings import require_columns
+from cnvlake.sources.tables import Source, read_table, stored, write_table
 
 
 def build_cnv_db(

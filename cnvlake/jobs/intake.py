@@ -12,8 +12,9 @@ from cnvlake.session import concurrently
 from cnvlake.sources.calls import read_calls
 from cnvlake.sources.dataset import of_build
 from cnvlake.sources.effects import read_effects
+from cnvlake.sources.headings import require_columns, with_types
 from cnvlake.sources.schemas import CALLS
-from cnvlake.sources.tables import Source, read_table, require_columns, stored, with_types
+from cnvlake.sources.tables import Source, read_table, stored
 
 
 class Validated(NamedTuple):

@@ -23,8 +23,9 @@ from cnvlake.sources.calls import read_calls
 from cnvlake.sources.catalogs import read_genesets, read_regions, write_genesets
 from cnvlake.sources.dataset import of_build
 from cnvlake.sources.genome_files import read_constraints, read_gene_features, read_population_records
+from cnvlake.sources.headings import require_columns
 from cnvlake.sources.store import amend, exists
-from cnvlake.sources.tables import Source, read_parquet, read_table, require_columns, write_table
+from cnvlake.sources.tables import Source, read_parquet, read_table, write_table
 
 log = logging.getLogger(__name__)
 

@@ -1,7 +1,6 @@
 """The gene database: one typed row per variant and transcript, with constraint and metadata."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from cnvlake.functions import effects as cells
 from cnvlake.functions.calls import CNV_ID
@@ -10,6 +9,7 @@ from cnvlake.functions.parsing import to_number
 from cnvlake.functions.sql import ROWS_SO_FAR, exprs, over
 from cnvlake.operators.interval_join import IntervalIndex
 from cnvlake.operators.lookup import Lookup
+from cnvlake.operators.selection import first_per_group
 from cnvlake.plans.calls import distinct_variants
 from cnvlake.plans.gene_model import parsed_features
 from cnvlake.sources.effects import dashes_to_nulls
@@ -68,12 +68,11 @@ def _transcript_scores(constraints: DataFrame) -> DataFrame:
 
 def gene_database(effects: DataFrame, constraints: DataFrame, transcript_db: DataFrame) -> DataFrame:
     """One row per row of an effect report, typed and enriched from the same build's transcript table."""
-    details = f"gene_name, {', '.join(TRANSCRIPT)}, exon_count, transcript_problematic_regions_overlap"
+    details = ["gene_name", *TRANSCRIPT, "exon_count", "transcript_problematic_regions_overlap"]
     # Some gene models list a transcript twice, such as on both sex chromosomes; that must not add rows.
-    metadata = transcript_db.groupBy("transcript_id").agg(F.expr(f"min(struct({details})) AS details"))
+    metadata = first_per_group(transcript_db.select("transcript_id", *details), ["transcript_id"])
     known = _transcript_scores(constraints).join(metadata, "transcript_id", "full")
-    known = Lookup(known.select("transcript_id", "loeuf", "details.*"), ["transcript_id"])
-    return known.join(typed_effects(effects), "left")
+    return Lookup(known, ["transcript_id"]).join(typed_effects(effects), "left")
 
 
 def call_gene_table(cnv_db: DataFrame, gene_db: DataFrame) -> DataFrame:

@@ -1,7 +1,6 @@
 """From a curator's sheet of recurrent loci to catalog entries with gene sets."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from cnvlake.functions.calls import IS_IN_RELIABLE_SEQUENCE
 from cnvlake.functions.intervals import POSITIONS, TRANSCRIPT, percent_of, shared_bases
@@ -10,8 +9,8 @@ from cnvlake.functions.sql import exprs
 from cnvlake.genome import BUILDS
 from cnvlake.operators.coverage import Coverage
 from cnvlake.operators.interval_join import IntervalIndex
+from cnvlake.operators.selection import first_per_group
 from cnvlake.plans.gene_model import transcripts
-from cnvlake.sources.schemas import GENESETS
 
 # A transcript helps define a locus only if more than this percentage of it lies inside.
 MIN_PERCENT_INSIDE = 50
@@ -81,8 +80,7 @@ def with_genesets(sheet: DataFrame, genes: DataFrame) -> DataFrame:
 
 def one_entry_per_id(entries: DataFrame) -> DataFrame:
     """Reduce sheet rows that share an id, and so their gene sets, to one; a catalog needs unique ids."""
-    details = ", ".join(name for name in GENESETS if name != "rcnv_id")
-    return entries.groupBy("rcnv_id").agg(F.expr(f"max(struct({details})) AS entry")).select("rcnv_id", "entry.*")
+    return first_per_group(entries, ["rcnv_id"], [f"locus_{build.lower()} IS NULL" for build in BUILDS])
 
 
 def extended_catalog(catalog: DataFrame, entries: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ from cnvlake.functions.sql import exprs, over
 from cnvlake.genome import check_build
 from cnvlake.operators.interval_join import IntervalIndex
 from cnvlake.operators.lookup import Lookup
+from cnvlake.operators.selection import first_per_group
 from cnvlake.plans.calls import VARIANT, valid_calls
 from cnvlake.plans.genes import IS_CANONICAL_HIT
 
@@ -61,14 +62,13 @@ def recurrent_flags(gene_db: DataFrame, catalog: DataFrame, build: str) -> Looku
 
     The largest such set wins, and ties go to the smallest id.
     """
-    winners = (
+    full_matches = (
         _member_hits(gene_db, catalog, build)
         .groupBy("cnv_id", "cnv_type", "rcnv_id", "total_genes")
         .agg(F.expr("size(collect_set(gene_id)) AS matched_genes"))
         .where("matched_genes = total_genes")
-        .groupBy("cnv_id", "cnv_type")
-        .agg(F.expr("min(struct(-total_genes, rcnv_id)).rcnv_id AS rcnv_id"))
     )
+    winners = first_per_group(full_matches, ["cnv_id"], ["-total_genes", "rcnv_id"])
     return Lookup(winners.selectExpr("cnv_id", f"{_LABEL} AS rcnv_id"), ["cnv_id"])
 
 

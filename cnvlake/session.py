@@ -15,14 +15,15 @@ _STARTUP_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Unlike Spark's default type, this one lets Parquet scans skip data by time.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
 
 # Calls compress to about a dozen bytes each and fan out in joins, so far less data than Spark assumes
-# is worth a task of its own. The standard timestamp type lets Parquet scans skip data by time.
+# is worth a task of its own.
 SQL_DEFAULTS = {
     "spark.sql.files.openCostInBytes": "1m",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
-    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
 
 BROADCAST_SETTING = "spark.cnvlake.maxBroadcastSize"

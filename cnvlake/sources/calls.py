@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cnvlake.functions.parsing import is_number
 from cnvlake.functions.sql import exprs, quoted
+from cnvlake.sources.headings import read_by_headings, with_types
 from cnvlake.sources.schemas import CALL_CORE, CALLS
-from cnvlake.sources.tables import Source, is_text, read_by_headings, with_types
+from cnvlake.sources.tables import Source, is_text
 
 CALL_HEADINGS = {
     "sample_id": "SampleID",

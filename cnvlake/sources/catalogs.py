@@ -7,16 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cnvlake.functions.sql import literal, literals, quoted
 from cnvlake.genome import BUILDS, check_build
+from cnvlake.sources.headings import read_by_headings, read_headed_text, with_standard_names, with_types
 from cnvlake.sources.schemas import BED, GENESETS, LOCI, REGIONS
-from cnvlake.sources.tables import (
-    Source,
-    existing_paths,
-    read_by_headings,
-    read_headed_text,
-    with_standard_names,
-    with_types,
-    write_table,
-)
+from cnvlake.sources.tables import Source, existing_paths, write_table
 
 # The heading of each column in a catalog file.
 REGION_HEADINGS = {

@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cnvlake.functions.sql import quoted
 from cnvlake.genome import FREQUENCY_FIELDS
+from cnvlake.sources.headings import read_by_headings
 from cnvlake.sources.schemas import EFFECT_CORE
-from cnvlake.sources.tables import Source, read_by_headings, write_table
+from cnvlake.sources.tables import Source, write_table
 
 _FREQUENCY_HEADINGS = [f"gnomad_{field}" for fields in FREQUENCY_FIELDS.values() for field in fields.values()]
 

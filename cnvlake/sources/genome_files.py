@@ -7,18 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from cnvlake.functions.sql import literal
 from cnvlake.genome import check_build
 from cnvlake.sources.dataset import of_build
+from cnvlake.sources.headings import read_by_headings, require_columns, with_types
 from cnvlake.sources.schemas import GTF, TABLES, VCF, ddl
-from cnvlake.sources.tables import (
-    UNQUOTED_TSV,
-    Source,
-    existing_paths,
-    extension,
-    is_tab_separated,
-    read_by_headings,
-    read_table,
-    require_columns,
-    with_types,
-)
+from cnvlake.sources.tables import UNQUOTED_TSV, Source, existing_paths, extension, is_tab_separated, read_table
 
 CONSTRAINT_HEADINGS = {"lof_obs": "lof.obs", "lof_exp": "lof.exp", "lof_oe_ci_upper": "lof.oe_ci.upper"}
 

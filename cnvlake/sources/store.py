@@ -1,9 +1,9 @@
 """Changing stored tables safely, while they stay ordinary folders that any tool can read.
 
-New data is first written in full under `<parent>/_history/<table>/<change>/new`, so a failed job
-leaves the table as it was. A few renames then put it in place and move what it supersedes to
-`.../<change>/previous`, as a backup. The renames are recorded before the first one is made; if they
-are interrupted, the next reader or writer completes them. Nothing is ever deleted here.
+New data is first written in full to a hidden folder beside the table, so a failed job leaves the table
+as it was. A few renames then put it in place and move what it supersedes, as a backup, to
+`<parent>/_history/<table>/<change>/previous`. The renames are recorded before the first one is made;
+if they are interrupted, the next reader or writer completes them. Nothing is ever deleted here.
 
 A table may have one writer at a time.
 """
@@ -66,7 +66,8 @@ def amend(
     if insert is not None:
         rows = rows.unionByName(insert).to(stored.schema)
     rows.write.parquet(str(change.new), compression="zstd")
-    change.commit(retire=touched, install=[posixpath.basename(file) for file, _, _ in change.new.data_files()])
+    written = [posixpath.basename(file) for file, _, _ in (change.new / "*").data_files()]
+    change.commit(retire=touched, install=written)
     return str(change.previous) if touched else None
 
 
@@ -106,11 +107,12 @@ class _Change:
         self.table = Location(spark, path)
         recover(self.table)
         self._folder = _history(self.table) / f"{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
-        self.new = self._folder / "new"
+        self.new = self.table.parent / f".{self.table.name}.{self._folder.name}"
         self.previous = self._folder / "previous"
 
     def commit(self, retire: list[str], install: list[str]) -> None:
         """Swap the named files of the table; the empty name stands for the whole table."""
+        self.new.move_to(self._folder / "new")
         draft = self._folder / "draft.json"
         draft.write_text(json.dumps({"change": self._folder.name, "retire": retire, "install": install}))
         draft.move_to(_history(self.table) / "pending.json")

@@ -7,6 +7,8 @@ import pytest
 
 from cnvlake import cli
 from cnvlake.jobs.cohort import Resources, annotate_cohort
+from cnvlake.operators.lookup import Lookup
+from cnvlake.sources.store import amend
 from cnvlake.sources.tables import read_table, write_table
 from tests.builders import bag, catalog_entry, region, score, table, transcript
 
@@ -83,6 +85,8 @@ def test_a_resumed_run_redoes_only_what_changed_or_was_unfinished(spark, argumen
     assert reused(window_size=5) == early | genes
     (tmp_path / "pilot/geneDB.parquet/_FINISHED").unlink()
     assert reused(window_size=5) == early
+    amend(spark, f"{tmp_path}/pilot/geneDB.parquet", delete=Lookup(spark.sql("SELECT 'ENSG1' AS gene_id"), ["gene_id"]))
+    assert reused(window_size=5) == early
 
 
 def test_faulty_arguments_stop_the_run_before_it_writes(spark, arguments, tmp_path):
@@ -107,6 +111,12 @@ def test_the_command_line_runs_dataset_queries(spark, data_dir, tmp_path):
         cli.main(["query", "--name", "nothing", "--data-dir", data_dir])
 
 
+def test_the_command_line_names_an_unreadable_cell(spark, tmp_path):
+    (tmp_path / "typo.tsv").write_text(CALLS.replace("50001", "50,001"))
+    with pytest.raises(SystemExit, match="^cnvlake: Column start_pos must be bigint but holds 50,001$"):
+        cli.main(["ingest-calls", "--calls", f"{tmp_path}/typo.tsv", "--output", f"{tmp_path}/calls.parquet"])
+
+
 @pytest.mark.parametrize("job", cli.JOBS, ids=lambda job: job.__name__)
 def test_every_job_explains_itself(capsys, job):
     with pytest.raises(SystemExit, match="0"):

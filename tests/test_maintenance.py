@@ -75,7 +75,7 @@ def test_a_nested_table_cannot_be_amended(spark, tmp_path):
         amend(spark, f"{tmp_path}/t.parquet", insert=spark.range(1))
 
 
-@pytest.mark.parametrize("rename", range(4))
+@pytest.mark.parametrize("rename", range(5))
 @pytest.mark.parametrize("whole_table", [False, True])
 def test_an_interrupted_change_is_seen_wholly_or_not_at_all(spark, numbers, cut_power, whole_table, rename):
     cut_power(rename)
@@ -84,7 +84,8 @@ def test_an_interrupted_change_is_seen_wholly_or_not_at_all(spark, numbers, cut_
             write_table(spark.range(3, 10), numbers)
         else:
             amend(spark, numbers, Lookup(spark.range(3), ["id"]), spark.range(8, 10))
-    assert ids(spark, numbers) == list(range(8) if rename == 0 else range(3, 10))
+    # The second rename records the change.
+    assert ids(spark, numbers) == list(range(8) if rename < 2 else range(3, 10))
 
 
 LOADS = [
@@ -108,7 +109,7 @@ def test_upserts_keep_each_samples_latest_batch_in_any_order(spark, tmp_path, or
     assert bag(read_table(spark, tables[1]), "batch_id") == {(1,): 2, (4,): 1}
 
 
-@pytest.mark.parametrize("failing_rename", [None, 1, 5])
+@pytest.mark.parametrize("failing_rename", [None, 2, 6])
 def test_withdrawal_ends_in_the_same_state_after_a_stop(spark, tmp_path, cut_power, failing_rename):
     cnv_db, gene_db = f"{tmp_path}/calls.parquet", f"{tmp_path}/genes.parquet"
     calls = [call("gone", 1, 2), call("gone", 1, 3), call("gone", None, 3), call("gone ", 1, 3), call(None, 1, 4)]
