@@ -26,6 +26,7 @@ SQL_DEFAULTS = {
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
 }
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 BROADCAST_SETTING = "spark.cnvlake.maxBroadcastSize"
 _LARGEST_DEFAULT_BROADCAST = "256m"
 
@@ -100,7 +101,7 @@ def checkpoint_with_total(rows: DataFrame, value: str) -> tuple[DataFrame, int]:
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return int(spark.conf.get(SHUFFLE_PARTITIONS))
 
 
 def concurrently(spark: SparkSession, *actions: Callable[[], object]) -> list:

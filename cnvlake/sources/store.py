@@ -55,6 +55,7 @@ def amend(
     touched = []
     if delete is not None and not delete.is_empty:
         holders = delete.join(stored.select(*delete.keys, "_metadata.file_name"), "semi")
+        # These are at most the table's file names, which Spark has listed already to plan the scan.
         touched = [unquote(row.file_name) for row in holders.select("file_name").distinct().collect()]
     if not touched and insert is None:
         return None

@@ -46,7 +46,7 @@ def stream_cnv_db(
 
 
 def stream_variant_registry(
-    spark: SparkSession, inbox: Inbox, output: str, interval: str | None = None
+    spark: SparkSession, inbox: Inbox, output: str, interval: str | None = None, state_partitions: int | None = None
 ) -> StreamingQuery:
     """Keep a register of distinct variants, and queue each for annotation when it is first seen.
 
@@ -73,7 +73,7 @@ def stream_variant_registry(
         queued = new.selectExpr("genome_version", f"{CNV_ID} AS cnv_id", *VARIANT)
         append_portion(queued, f"{output}/queue.parquet", portion)
 
-    return follow(entries, "update", handle, output, interval)
+    return follow(entries, "update", handle, output, interval, state_partitions)
 
 
 def read_registry(spark: SparkSession, output: str) -> DataFrame:

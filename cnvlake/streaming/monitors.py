@@ -40,7 +40,8 @@ def stream_daily_quality(
     def handle(figures: DataFrame, _portion: int) -> None:
         write_table(figures, f"{output}/daily_quality.parquet")
 
-    return follow(days, "complete", handle, output, interval)
+    # Each task first reduces its calls to one row per cohort and day, and the state is no larger than that.
+    return follow(days, "complete", handle, output, interval, state_partitions=4)
 
 
 def stream_recurrent_counts(
@@ -51,6 +52,7 @@ def stream_recurrent_counts(
     build: str,
     output: str,
     interval: str | None = None,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Publish each cohort's exact carriers of each recurrent variant as `<output>/counts.parquet`.
 
@@ -75,4 +77,4 @@ def stream_recurrent_counts(
         added = append_portion(summed(changed), log, portion)
         write_table(summed(read_table(spark, log, added.schema)), f"{output}/counts.parquet")
 
-    return follow(carriers, "update", handle, output, interval)
+    return follow(carriers, "update", handle, output, interval, state_partitions)

@@ -6,9 +6,15 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from cnvlake.session import SHUFFLE_PARTITIONS, shuffle_partitions
 from cnvlake.sources.schemas import CALLS, ddl
 from cnvlake.sources.tables import UNQUOTED_TSV, read_table, write_parquet
 
+# All rows of a portion share one `current_timestamp()`, which Spark logs and reuses on a replay.
+# So a group in the streaming state is new exactly if its earliest and latest arrival are equal.
+ARRIVAL = "current_timestamp() AS arrived_at"
+IS_FIRST_SEEN = "min(arrived_at) = max(arrived_at) AS first_seen"
+
 
 @dataclass(frozen=True)
 class Inbox:
@@ -38,16 +44,28 @@ class Inbox:
 
 
 def follow(
-    stream: DataFrame, mode: str, handle: Callable[[DataFrame, int], None], output: str, interval: str | None
+    stream: DataFrame,
+    mode: str,
+    handle: Callable[[DataFrame, int], None],
+    output: str,
+    interval: str | None,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Hand each portion of `stream` to `handle`, with progress and state in `<output>/checkpoint`.
 
     After a failure the last portion is handed over again under the same number, so `handle` must
-    replace what it stored for that number rather than add to it.
+    replace what it stored for that number rather than add to it. The first start fixes over how many
+    partitions the state is spread; by default these are the session's shuffle partitions.
     """
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = stream.writeStream.outputMode(mode).foreachBatch(handle).trigger(**trigger)
-    return writer.start(checkpointLocation=f"{output}/checkpoint")
+    spark = stream.sparkSession
+    usual = shuffle_partitions(spark)
+    spark.conf.set(SHUFFLE_PARTITIONS, state_partitions or usual)
+    try:
+        return writer.start(checkpointLocation=f"{output}/checkpoint")
+    finally:
+        spark.conf.set(SHUFFLE_PARTITIONS, usual)
 
 
 def append_portion(rows: DataFrame, table: str, portion: int) -> DataFrame:
@@ -60,9 +78,3 @@ def append_portion(rows: DataFrame, table: str, portion: int) -> DataFrame:
 def read_appended(spark: SparkSession, table: str) -> DataFrame:
     """All rows that `append_portion` stored in a table."""
     return read_table(spark, table).drop("portion")
-
-
-# All rows of a portion share one `current_timestamp()`, which Spark logs and reuses on a replay.
-# So a group in the streaming state is new exactly if its earliest and latest arrival are equal.
-ARRIVAL = "current_timestamp() AS arrived_at"
-IS_FIRST_SEEN = "min(arrived_at) = max(arrived_at) AS first_seen"
