@@ -2,11 +2,12 @@
 
 from collections.abc import Sequence
 
-from cnvlake.functions.parsing import to_number
+from cnvlake.functions.parsing import ascii_upper, to_number
 from cnvlake.functions.sql import quoted
 
-ALLELE_TYPE = "upper(left(allele, 3))"
-CNV_ID_OF_EFFECT = f"translate(concat(variant_location, '_', {ALLELE_TYPE}), ':|-', '___')"
+ALLELE_TYPE = ascii_upper("left(allele, 3)")
+_LOCATION_AND_TYPE = f"concat(variant_location, '_', {ALLELE_TYPE})"
+CNV_ID_OF_EFFECT = f"replace(replace(replace({_LOCATION_AND_TYPE}, ':', '_'), '-', '_'), '|', '_')"
 IS_CANONICAL = "if(feature IS NULL, NULL, contains(canonical, 'YES') IS TRUE)"
 TRANSCRIPT_OVERLAP = f"{to_number('overlap_pc')} / 100"
 

@@ -1,6 +1,7 @@
 """Values packed into text: numbers, GTF attributes, VCF INFO entries and hand-typed loci."""
 
 import re
+from string import ascii_lowercase, ascii_uppercase
 
 from cnvlake.functions.sql import literal
 from cnvlake.genome import CHROMOSOMES
@@ -29,6 +30,16 @@ def finite(number: str) -> str:
     return f"if(abs(double({number})) < double('Infinity'), double({number}), NULL)"
 
 
+def ascii_upper(code: str) -> str:
+    """A short code in capitals. Spark's `upper` would first spend seconds loading Unicode tables."""
+    return f"translate({code}, '{ascii_lowercase}', '{ascii_uppercase}')"
+
+
+def ascii_lower(code: str) -> str:
+    """A short code in small letters."""
+    return f"translate({code}, '{ascii_uppercase}', '{ascii_lowercase}')"
+
+
 def with_chr_prefix(name: str) -> str:
     """A chromosome name that starts with `chr`, whether or not it did before."""
     return f"if(startswith({name}, 'chr'), {name}, concat('chr', {name}))"

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from cnvlake.functions.calls import CNV_ID, EACH_TYPE
 from cnvlake.functions.intervals import TRANSCRIPT
+from cnvlake.functions.samples import SEX
 from cnvlake.functions.sql import exprs
 from cnvlake.genome import CNV_TYPES
 from cnvlake.operators.lookup import Lookup
@@ -78,11 +79,11 @@ def carrier_rate_model(
 
 def burden_risk_model(calls: DataFrame, gene_db: DataFrame, samples: DataFrame) -> DataFrame:
     """A logistic regression of being affected on sex and on the constraint of deleted and duplicated genes."""
-    subjects = samples.where("affected IS NOT NULL AND upper(sex) IN ('F', 'M')")
+    subjects = samples.where(f"affected IS NOT NULL AND {SEX} != 'unknown'")
     observations = checkpoint(
         sample_burden(calls, gene_db, subjects).selectExpr(
             "affected",
-            "double(upper(sex) = 'M') AS male",
+            f"double({SEX} = 'M') AS male",
             "log1p(del_inverse_loeuf) AS del_burden",
             "log1p(dup_inverse_loeuf) AS dup_burden",
         )

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from cnvlake.functions.calls import CNV_ID, EACH_TYPE, IS_KNOWN_TYPE
 from cnvlake.functions.intervals import POSITIONS, Span, shared_bases
-from cnvlake.functions.parsing import parse_locus
+from cnvlake.functions.parsing import ascii_lower, parse_locus
 from cnvlake.functions.sql import exprs, over
 from cnvlake.genome import check_build
 from cnvlake.operators.interval_join import IntervalIndex
@@ -14,7 +14,7 @@ from cnvlake.operators.selection import first_per_group
 from cnvlake.plans.calls import VARIANT, valid_calls
 from cnvlake.plans.genes import IS_CANONICAL_HIT
 
-_LABEL = "concat(rcnv_id, '_', lower(cnv_type))"
+_LABEL = f"concat(rcnv_id, '_', {ascii_lower('cnv_type')})"
 
 
 def geneset_members(catalog: DataFrame, build: str) -> DataFrame:

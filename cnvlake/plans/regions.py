@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from cnvlake.functions.calls import CNV_ID, IS_PRIMARY_CHROMOSOME, PROBLEMATIC_LIMIT
 from cnvlake.functions.intervals import Span, shared_bases
 from cnvlake.functions.parsing import to_position
+from cnvlake.functions.samples import SEX
 from cnvlake.functions.sql import exprs, literals
 from cnvlake.genome import PROBLEMATIC, X_REGIONS
 from cnvlake.operators.coverage import Coverage
@@ -102,9 +103,7 @@ def overlap_changes(cnv_db: DataFrame, coverage: Coverage) -> DataFrame:
 
 def x_region_rates(calls: DataFrame, regions: DataFrame, samples: DataFrame) -> DataFrame:
     """Carriers of chrX calls per thousand registered samples, by sex and by the region the call lies in."""
-    sexes = samples.selectExpr(
-        "genome_version", "sample_id", "if(upper(sex) IN ('F', 'M'), upper(sex), 'unknown') AS sex"
-    )
+    sexes = samples.selectExpr("genome_version", "sample_id", f"{SEX} AS sex")
     coverage = region_coverage(regions.where("chrom = 'chrX'"), labels=X_REGIONS)
     cases = " ".join(f"WHEN {label}_overlap >= {_X_REGION_SHARE} THEN '{label}'" for label in X_REGIONS)
     placed = coverage.with_shares(valid_calls(calls).where("chrom = 'chrX'")).selectExpr(
