@@ -106,9 +106,12 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="cnvlake", description="Annotate and analyse copy-number calls on Spark.")
     commands = parser.add_subparsers(required=True, metavar="job")
     for job in JOBS:
-        description = inspect.getdoc(job)
         command = commands.add_parser(
-            job.__name__.replace("_", "-"), help=description.splitlines()[0], description=description
+            job.__name__.replace("_", "-"),
+            help=_summary(job),
+            description=inspect.getdoc(job),
+            epilog=_query_list() if job is query else None,
+            formatter_class=argparse.RawDescriptionHelpFormatter,
         )
         command.set_defaults(job=job)
         _add_options(command, job)
@@ -117,6 +120,15 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _summary(function: Callable) -> str:
+    return inspect.getdoc(function).splitlines()[0]
+
+
+def _query_list() -> str:
+    entries = (f"  {name}\n      {_summary(function)}" for name, function in dataset_queries().items())
+    return "\n".join(["queries:", *entries])
+
+
 def _parameters(function: Callable) -> list[inspect.Parameter]:
     return [parameter for parameter in inspect.signature(function).parameters.values() if parameter.name != "spark"]
 

@@ -65,21 +65,23 @@ def _set_aside(calls: DataFrame, quarantine: str) -> None:
 
 def _merge(calls: DataFrame, coverage: Coverage, cnv_db: str) -> None:
     spark = calls.sparkSession
-    is_new_table = not exists(spark, cnv_db)
-    held = calls.where("false") if is_new_table else read_table(spark, cnv_db)
-    batches = (
-        calls.select(*_SAMPLE, "batch_id")
-        .unionByName(held.selectExpr(*_SAMPLE, "batch_id AS held_batch"), allowMissingColumns=True)
+
+    def rows_of(batches: Lookup) -> DataFrame:
+        return call_database(batches.join(calls, "semi", "batch_id = offered_batch").distinct(), coverage)
+
+    offered = Lookup(calls.groupBy(*_SAMPLE).agg(F.expr("max(batch_id) AS offered_batch")), _SAMPLE)
+    if not exists(spark, cnv_db):
+        write_table(rows_of(offered), cnv_db)
+        return
+    # Of the stored table, only three columns are read, and only the load's samples are shuffled.
+    known = checkpoint(
+        offered.join(read_table(spark, cnv_db).select(*_SAMPLE, "batch_id"))
         .groupBy(*_SAMPLE)
-        .agg(*exprs("max(batch_id) AS batch_id", "max(held_batch) AS held_batch"))
+        .agg(F.expr("every(batch_id < offered_batch) AS is_superseded"))
     )
-    newer = Lookup(batches.where("held_batch IS NULL OR batch_id > held_batch"), [*_SAMPLE, "batch_id"])
-    rows = call_database(newer.join(calls, "semi").distinct(), coverage)
-    if is_new_table:
-        write_table(rows, cnv_db)
-    elif not newer.is_empty:
-        superseded = Lookup(newer.table.where("held_batch IS NOT NULL").select(*_SAMPLE), _SAMPLE)
-        amend(spark, cnv_db, delete=superseded, insert=rows)
+    newer = Lookup(offered.table.join(known.where("NOT is_superseded"), _SAMPLE, "anti"), _SAMPLE)
+    if not newer.is_empty:
+        amend(spark, cnv_db, delete=Lookup(known.where("is_superseded"), _SAMPLE), insert=rows_of(newer))
 
 
 def extend_gene_db(

@@ -34,8 +34,8 @@ def learn_confirmation(
         publish_text(spark, f"{output}/metrics.json", json.dumps(metrics, indent=2))
 
     concurrently(spark, partial(publish, spark, f"{output}/model", model.save), report_accuracy)
-    findings = labels.join(confirmation.finding_features(calls), "left").fillna({"fold": "unlabelled"})
-    return confirmation.with_probability(findings, model)
+    findings = labels.join(confirmation.finding_features(calls), "left", may_be_skewed=False)
+    return confirmation.with_probability(findings.fillna({"fold": "unlabelled"}), model)
 
 
 def score_calls(spark: SparkSession, cnv_db: Source, model: str, output: str) -> DataFrame:

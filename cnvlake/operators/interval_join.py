@@ -1,4 +1,9 @@
-"""Joins on overlapping intervals, as equi-joins on fixed-width bins."""
+"""Joins on overlapping intervals, as equi-joins on fixed-width bins.
+
+A join on chromosome and a range condition would compare all pairs on a chromosome. With the bin in the
+key, a row meets only targets near it. The bin width affects speed, never the result. A span whose start
+exceeds its end is empty and overlaps nothing.
+"""
 
 from collections.abc import Sequence
 
@@ -10,19 +15,23 @@ from cnvlake.operators.lookup import Lookup
 BIN_WIDTH = 2**17
 
 
-class IntervalIndex:
-    """Target intervals, each filed under every bin that it reaches.
+def overlap_join(
+    rows: DataFrame, targets: DataFrame, keys: Sequence[str], span: Span, bin_width: int = BIN_WIDTH
+) -> DataFrame:
+    """Pair each row's `start_pos` to `end_pos` with the targets whose `span` it overlaps.
 
-    A join on chromosome and a range condition would compare all pairs on a chromosome. With the
-    bin in the key, a row meets only targets near it. `bin_width` affects speed, never the result.
-    A span whose start exceeds its end is empty and overlaps nothing.
+    This is for two sides of similar size, which are both shuffled. Bins spread a large group over many
+    tasks. Where the targets are much fewer, use an `IntervalIndex`.
     """
+    pairs = _filed(rows, POSITIONS, bin_width).join(_filed(targets, span, bin_width).hint("merge"), [*keys, "_bin"])
+    return pairs.where(_meet_first(POSITIONS, span, bin_width)).drop("_bin")
+
+
+class IntervalIndex:
+    """Target intervals as a `Lookup`, each filed under every bin that it reaches."""
 
     def __init__(self, targets: DataFrame, keys: Sequence[str], span: Span, bin_width: int = BIN_WIDTH):
-        filed = targets.where(f"{span.start} <= {span.end}").selectExpr(
-            "*", f"{each_bin(span, bin_width)} AS _bin"
-        )
-        self._lookup = Lookup(filed, [*keys, "_bin"])
+        self._lookup = Lookup(_filed(targets, span, bin_width), [*keys, "_bin"])
         self._span = span
         self._width = bin_width
 
@@ -50,7 +59,14 @@ class IntervalIndex:
 
     def _pairs(self, rows: DataFrame, span: Span, how: str) -> DataFrame:
         probes = rows.selectExpr("*", f"{each_bin(span, self._width)} AS _bin")
-        # Two intervals may meet in many bins; the pair counts only where their overlap begins.
-        condition = f"""{span.start} <= {span.end} AND {overlaps(span, self._span)}
-                        AND _bin <=> {bin_of(intersection(span, self._span).start, self._width)}"""
+        condition = f"{span.start} <= {span.end} AND {_meet_first(span, self._span, self._width)}"
         return self._lookup.join(probes, how, condition)
+
+
+def _filed(rows: DataFrame, span: Span, width: int) -> DataFrame:
+    return rows.where(f"{span.start} <= {span.end}").selectExpr("*", f"{each_bin(span, width)} AS _bin")
+
+
+def _meet_first(one: Span, other: Span, width: int) -> str:
+    """Two intervals may meet in many bins; the pair counts only in the one where their overlap begins."""
+    return f"{overlaps(one, other)} AND _bin <=> {bin_of(intersection(one, other).start, width)}"

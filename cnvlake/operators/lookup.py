@@ -44,14 +44,17 @@ class Lookup:
     def is_small(self) -> bool:
         return self.bytes <= broadcast_limit(self.table.sparkSession)
 
-    def join(self, rows: DataFrame, how: str = "inner", where: str = "true") -> DataFrame:
+    def join(self, rows: DataFrame, how: str = "inner", where: str = "true", may_be_skewed: bool = True) -> DataFrame:
         """`rows` followed by this table's other columns, for equal keys that also satisfy `where`.
 
         `how` is `inner`, `left`, `semi` or `anti`. Apart from the keys, the two sides must not share
-        column names. Unless the table is small, `rows` is read more than once.
+        column names. Unless the table is small, `rows` is read more than once to look for skew; turn
+        that off for rows that hold each key only once.
         """
         if self.is_small:
             return _join(rows, F.broadcast(self.table), self.keys, how, where)
+        if not may_be_skewed:
+            return _join(rows, self.table.hint("merge"), self.keys, how, where)
         if rows.isStreaming:
             # A stream cannot be sampled ahead, so all its keys are split alike.
             sides = (side.selectExpr("*", f"{_STREAM_SPLITS} AS _splits") for side in (rows, self.table))

@@ -186,7 +186,12 @@ class SimilarityClusters:
 
 
 def _faces(span: Span, percent: int) -> list[str]:
-    """Six values of an interval, in three pairs, that turn similarity into sums; see `_fit`."""
+    """Six values of an interval, in hundredths of a base, that turn similarity into sums; see `_fit`.
+
+    An interval requires `percent` of its bases to be shared. The first two faces say whether another
+    one starts early enough for that, the next two whether it ends late enough, and the last two whether
+    it is long enough.
+    """
     required = f"{percent} * {span.length}"
     start, end = f"100 * ({span.start})", f"100 * ({span.end} + 1)"
     return [start, f"{required} - {end}", f"-{end}", f"{required} + {start}", required, f"-100 * {span.length}"]

@@ -56,12 +56,12 @@ def cut_into_tiles(intervals: DataFrame, tile_width: int = TILE_WIDTH) -> DataFr
 
 
 def disjoint_pieces(intervals: DataFrame, keys: Sequence[str], tile_width: int = TILE_WIDTH) -> DataFrame:
-    """Cut each group's distinct intervals into pieces that hold every covered base exactly once.
+    """Cut each group's intervals, which must be distinct, into pieces that hold every covered base once.
 
     Returns the rows of `cut_into_tiles`, each with `new_bases`: how many of the piece's last bases
     no earlier piece of the group covers.
     """
-    pieces = cut_into_tiles(intervals.select(*keys, *POSITIONS).distinct(), tile_width)
+    pieces = cut_into_tiles(intervals, tile_width)
     reach = f"max(piece_end) {over([*keys, 'tile'], 'start_pos, end_pos', EARLIER_ROWS)}"
     return pieces.selectExpr("*", f"greatest(piece_end - greatest({reach}, piece_start - 1), 0) AS new_bases")
 
@@ -75,8 +75,9 @@ def depth_track(
     intervals count once.
     """
     tile = [*keys, "tile"]
+    longest = intervals.groupBy(owner, *keys, "start_pos").agg(*exprs("max(end_pos) AS end_pos"))
     steps = (
-        disjoint_pieces(intervals, [owner, *keys], tile_width)
+        disjoint_pieces(longest, [owner, *keys], tile_width)
         .where("new_bases > 0")
         .selectExpr(*tile, "stack(2, piece_end - new_bases, 1, piece_end, -1) AS (boundary, step)")
         .groupBy(*tile, "boundary")

@@ -103,7 +103,7 @@ def sample_burden(calls: DataFrame, gene_db: DataFrame, samples: DataFrame) -> D
     genes. Repeated and overlapping calls never count twice.
     """
     calls = valid_calls(calls)
-    pieces = disjoint_pieces(calls, ["sample_id", "cnv_type", "chrom"])
+    pieces = disjoint_pieces(calls.select("sample_id", *VARIANT).distinct(), ["sample_id", "cnv_type", "chrom"])
     extent = _totals_by_type(pieces, variants="bigint(piece_start = start_pos)", bases="new_bases")
 
     hits = gene_db.where(IS_CANONICAL_HIT).selectExpr("cnv_id", "gene_id", "if(loeuf > 0, loeuf, NULL) AS loeuf")

@@ -64,7 +64,7 @@ def threshold_sweep(
     }
     by_ceiling = (
         Lookup(verdicts(validations).drop("tested_at"), FINDING)
-        .join(best, "left")
+        .join(best, "left", may_be_skewed=False)
         .groupBy("cnv_type", F.expr(f"CASE {ceiling} END AS ceiling"))
         .agg(*exprs(*(f"{tally} AS {name}" for name, tally in tallies.items())))
     )

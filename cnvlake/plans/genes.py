@@ -80,6 +80,14 @@ def call_gene_table(cnv_db: DataFrame, gene_db: DataFrame) -> DataFrame:
     return Lookup(gene_db, ["cnv_id"]).join(cnv_db, "left")
 
 
+def with_gene_counts(cnv_db: DataFrame, gene_db: DataFrame) -> DataFrame:
+    """Add to each call its variant's `gene_rows` and the distinct genes whose exons it touches (`exonic_genes`)."""
+    counts = gene_db.groupBy("cnv_id").agg(
+        *exprs("count(*) AS gene_rows", f"count(DISTINCT if({IS_EXONIC}, gene_id, NULL)) AS exonic_genes")
+    )
+    return Lookup(counts, ["cnv_id"]).join(cnv_db, "left").fillna(0, ["gene_rows", "exonic_genes"])
+
+
 def variant_summaries(gene_db: DataFrame) -> DataFrame:
     """One line per variant: its genes, its consequences and the most constrained gene that it hits."""
     among_hits = f"FILTER (WHERE {IS_CANONICAL_HIT})"

@@ -16,7 +16,7 @@ from cnvlake.functions.parsing import finite
 from cnvlake.functions.sql import exprs, literal
 from cnvlake.genome import CNV_TYPES
 from cnvlake.operators.coverage import Coverage
-from cnvlake.operators.interval_join import IntervalIndex
+from cnvlake.operators.interval_join import overlap_join
 from cnvlake.operators.lookup import Lookup
 from cnvlake.operators.reciprocal import count_similar
 from cnvlake.operators.statistics import weighted_median, with_trimming_round
@@ -128,16 +128,12 @@ def conflicting_calls(calls: DataFrame) -> DataFrame:
     )
     duplication = Span("dup_start", "dup_end")
     shared = shared_bases(POSITIONS, duplication)
-    return (
-        IntervalIndex(duplications.toDF(*keys, *duplication), keys, duplication)
-        .join(deletions)
-        .selectExpr(
-            *keys[:-1],
-            f"{variant_id(POSITIONS, literal('DEL'))} AS del_cnv_id",
-            f"{variant_id(duplication, literal('DUP'))} AS dup_cnv_id",
-            f"{shared} AS overlap_bp",
-            f"{shared} / least({POSITIONS.length}, {duplication.length}) AS shorter_share",
-        )
+    return overlap_join(deletions, duplications.toDF(*keys, *duplication), keys, duplication).selectExpr(
+        *keys[:-1],
+        f"{variant_id(POSITIONS, literal('DEL'))} AS del_cnv_id",
+        f"{variant_id(duplication, literal('DUP'))} AS dup_cnv_id",
+        f"{shared} AS overlap_bp",
+        f"{shared} / least({POSITIONS.length}, {duplication.length}) AS shorter_share",
     )
 
 

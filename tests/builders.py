@@ -53,10 +53,10 @@ def region(start_pos, end_pos, label="problematic_regions", chrom="chr1", build=
 
 
 def transcript(name, exons, strand="+", cds=(), build="GRCh38", canonical=True, biotype="protein_coding"):
-    """The GTF rows of transcript `T<name>` of gene `ENSG<name>` on chromosome 1."""
+    """The GTF rows of gene `ENSG<name>` on chromosome 1 and of its one transcript `T<name>`."""
     attributes = f'gene_id "ENSG{name}"; transcript_id "T{name}"; transcript_biotype "{biotype}";'
     attributes += ' tag "Ensembl_canonical";' if canonical else ""
-    spans = [("transcript", (exons[0][0], exons[-1][1]))]
+    spans = [(kind, (exons[0][0], exons[-1][1])) for kind in ("gene", "transcript")]
     spans += [("exon", span) for span in exons] + [("CDS", span) for span in cds]
     return [("1", "test", kind, *span, ".", strand, ".", attributes, build) for kind, span in spans]
 

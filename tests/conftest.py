@@ -4,6 +4,7 @@ import pytest
 
 from cnvlake.session import BROADCAST_SETTING, build_session
 from tests.comparison import connect
+from tests.odd_study import write_odd_study
 
 
 @pytest.fixture(scope="session")
@@ -30,6 +31,19 @@ def duck(data_dir):
     return connect(data_dir)
 
 
+@pytest.fixture(scope="session")
+def odd_dir(spark, tmp_path_factory):
+    folder = str(tmp_path_factory.mktemp("odd_study"))
+    write_odd_study(spark, folder)
+    return folder
+
+
+@pytest.fixture(params=["data_dir", "odd_dir"])
+def either_dir(request):
+    """Both the given dataset and the small made-up study that is full of edge cases."""
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture
 def configure(spark):
     """Change session settings for one test."""

@@ -8,7 +8,7 @@ import pytest
 
 from cnvlake.functions.intervals import Span
 from cnvlake.operators.coverage import Coverage
-from cnvlake.operators.interval_join import IntervalIndex
+from cnvlake.operators.interval_join import IntervalIndex, overlap_join
 from cnvlake.operators.sweep import depth_track, merge_intervals
 from cnvlake.plans.calls import call_database, region_coverage
 from tests.builders import bag, call, frame, plan_of, region, table
@@ -31,7 +31,8 @@ def test_join_finds_each_overlapping_pair_once(spark, bin_width):
 
     rows = [*set(stretched(scattered(150, 1))), *ODD]
     targets = [*stretched(scattered(25, 2)), *stretched(scattered(3, 2)), ("a", FAR, FAR + 5), ("a", 9, 2)]
-    index = IntervalIndex(frame(spark, "chrom string, s long, e long", targets), ["chrom"], Span("s", "e"), bin_width)
+    right = frame(spark, "chrom string, s long, e long", targets), ["chrom"], Span("s", "e"), bin_width
+    index = IntervalIndex(*right)
     pairs = Counter(
         (*row, s, e)
         for row in rows
@@ -40,6 +41,7 @@ def test_join_finds_each_overlapping_pair_once(spark, bin_width):
     )
     alone = Counter((*row, None, None) for row in set(rows) - {pair[:3] for pair in pairs})
     left = frame(spark, INTERVALS, rows)
+    assert bag(overlap_join(left, *right)) == pairs
     assert bag(index.join(left)) == pairs
     assert bag(index.left_join(left, left.columns)) == pairs + alone
 

@@ -109,6 +109,14 @@ def test_upserts_keep_each_samples_latest_batch_in_any_order(spark, tmp_path, or
     assert bag(read_table(spark, tables[1]), "batch_id") == {(1,): 2, (4,): 1}
 
 
+def test_a_load_never_displaces_a_higher_batch_of_a_table_built_whole(spark, tmp_path):
+    regions, tables = table(spark, "genome_regions", []), (f"{tmp_path}/calls.parquet", f"{tmp_path}/aside.parquet")
+    build_cnv_db(spark, table(spark, "cnv_calls", [call("a", 1, 9), call("a", 1, 9, batch_id=5)]), regions, tables[0])
+    load = table(spark, "cnv_calls", [call("a", 1, 9, batch_id=3), call("b", 1, 9, batch_id=3)])
+    cnv_db = maintenance.upsert_cnv_db(spark, [load], regions, *tables)
+    assert bag(cnv_db, "sample_id", "batch_id") == {("a", 1): 1, ("a", 5): 1, ("b", 3): 1}
+
+
 @pytest.mark.parametrize("failing_rename", [None, 2, 6])
 def test_withdrawal_ends_in_the_same_state_after_a_stop(spark, tmp_path, cut_power, failing_rename):
     cnv_db, gene_db = f"{tmp_path}/calls.parquet", f"{tmp_path}/genes.parquet"

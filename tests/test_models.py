@@ -15,6 +15,7 @@ from cnvlake.plans.calls import call_database, region_coverage
 from cnvlake.queries import models
 from cnvlake.queries.sql import with_definitions
 from tests.builders import ODD_CALLS, bag, call, frame, region, table
+from tests.comparison import connect
 
 
 def newton(observations, family):
@@ -58,26 +59,26 @@ def test_regression_gives_no_numbers_without_a_unique_finite_estimate(spark, fam
     assert estimates == [("intercept", None, None), ("x", None, None)]
 
 
-def test_burden_risk_model_of_the_dataset(spark, data_dir, duck):
+def test_burden_risk_model_of_a_dataset(spark, either_dir):
     subjects = """SELECT affected, upper(sex) = 'M', ln(1 + del_inverse_loeuf), ln(1 + dup_inverse_loeuf)
                   FROM sample_burden JOIN cohort_samples USING (sample_id)
                   WHERE affected IS NOT NULL AND upper(sex) IN ('F', 'M')"""
-    rows = duck.sql(with_definitions(subjects)).fetchall()
+    rows = connect(either_dir).sql(with_definitions(subjects)).fetchall()
     coefficients, errors = newton(rows, "binomial")
-    fitted = models.fit_burden_risk_model(spark, data_dir).collect()
+    fitted = models.fit_burden_risk_model(spark, either_dir).collect()
     assert [row.term for row in fitted] == ["intercept", "male", "del_burden", "dup_burden"]
     assert {row[4:] for row in fitted} == {(len(rows), sum(row[0] for row in rows))}
     expected = np.column_stack([coefficients, np.exp(coefficients), errors])
     np.testing.assert_allclose([row[1:4] for row in fitted], expected, atol=1e-6)
 
 
-def test_carrier_rate_model_of_the_dataset(spark, data_dir, duck):
+def test_carrier_rate_model_of_a_dataset(spark, either_dir):
     genes = """SELECT cnv_type, coalesce(carriers, 0), loeuf, ln(transcript_stop - transcript_start + 1)
                FROM gene_strata LEFT JOIN rare_carrier_counts USING (gene_id, cnv_type)
                JOIN transcript_database ON transcript_id = transcript AND genome_version = 'GRCh38'
                WHERE NOT filtered AND loeuf IS NOT NULL"""
-    observations = duck.sql(with_definitions(genes)).fetchall()
-    fitted = models.fit_carrier_rate_model(spark, data_dir).collect()
+    observations = connect(either_dir).sql(with_definitions(genes)).fetchall()
+    fitted = models.fit_carrier_rate_model(spark, either_dir).collect()
     for cnv_type in ("DEL", "DUP"):
         rows = [row[1:] for row in observations if row[0] == cnv_type]
         expected = [(value, math.exp(value), len(rows)) for value in newton(rows, "poisson")[0]]

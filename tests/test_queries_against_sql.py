@@ -17,7 +17,7 @@ from cnvlake.queries import (
 )
 from cnvlake.queries.sql import statement
 from tests.builders import plan_of
-from tests.comparison import assert_same_rows
+from tests.comparison import assert_same_rows, connect
 
 STATEMENTS = {
     databases.validate_calls: "rejected_calls",
@@ -81,6 +81,20 @@ STATEMENTS = {
     maintenance.remove_withdrawn_samples: "withdrawal_report",
 }
 
+# These turn on exact boundaries, ties and odd numbers.
+EDGE_SENSITIVE = [
+    databases.cnv_db_dictionary,
+    annotation.annotate_effects,
+    annotation.nearest_gene_intergenic,
+    regions.interval_join_regions,
+    resources.select_locus_genes,
+    recurrent.recurrent_method_concordance,
+    carriers.exon_carrier_counts,
+    sites.merge_call_intervals,
+    quality.recall_concordance,
+    quality.quality_threshold_sweep,
+]
+
 # Between them these use every kind of lookup: by variant, sample, transcript, position, interval and cell.
 LOOKUP_HEAVY = [
     databases.build_call_gene_table,
@@ -101,6 +115,13 @@ def test_query_equals_its_statement(spark, data_dir, duck, query):
     assert not any(step in plan for step in ("CartesianProduct", "NestedLoopJoin", "BatchEvalPython"))
 
 
+@pytest.mark.parametrize("query", EDGE_SENSITIVE, ids=lambda query: query.__name__)
+def test_query_equals_its_statement_on_edge_cases(spark, odd_dir, query):
+    expected = connect(odd_dir).sql(statement(STATEMENTS[query])).to_arrow_table()
+    assert expected.num_rows > 0
+    assert_same_rows(query(spark, odd_dir), expected)
+
+
 @pytest.mark.parametrize("query", LOOKUP_HEAVY, ids=lambda query: query.__name__)
 def test_result_is_the_same_when_nothing_fits_a_broadcast(spark, data_dir, duck, no_broadcasts, query):
     assert_same_rows(query(spark, data_dir), duck.sql(statement(STATEMENTS[query])).to_arrow_table())
