@@ -75,7 +75,7 @@ def test_burden_risk_model_of_a_dataset(spark, either_dir):
 def test_carrier_rate_model_of_a_dataset(spark, either_dir):
     genes = """SELECT cnv_type, coalesce(carriers, 0), loeuf, ln(transcript_stop - transcript_start + 1)
                FROM gene_strata LEFT JOIN rare_carrier_counts USING (gene_id, cnv_type)
-               JOIN transcript_database ON transcript_id = transcript AND genome_version = 'GRCh38'
+               JOIN transcript_details ON transcript_id = transcript AND genome_version = 'GRCh38'
                WHERE NOT filtered AND loeuf IS NOT NULL"""
     observations = connect(either_dir).sql(with_definitions(genes)).fetchall()
     fitted = models.fit_carrier_rate_model(spark, either_dir).collect()
