@@ -14,14 +14,14 @@ CHUNK_EDGES = 2_000_000
 def connected_components(edges: DataFrame, chunk_edges: int = CHUNK_EDGES) -> DataFrame:
     """Give each linked `node` its `component`: the smallest node that a path connects it to.
 
-    `edges` has two bigint columns. Each pass sorts the edges, contracts chunks of bounded size on
+    `edges` has two bigint columns. Each pass sorts the edges, collapses chunks of bounded size on
     their own, and links the roots of chunks that share a node. Only those links enter the next
     pass, so even very long chains take two or three passes.
     """
     edges = edges.toDF("one", "other")
     labels = None
     while True:
-        forest = checkpoint(_contract_chunks(edges, chunk_edges))
+        forest = checkpoint(_collapse_chunks(edges, chunk_edges))
         lowest = Lookup(forest.groupBy("node").agg(F.expr("min(root) AS component")), ["node"])
         labels = lowest.table if labels is None else _follow(labels, lowest)
         links = lowest.join(forest).where("root != component")
@@ -35,10 +35,10 @@ def _follow(labels: DataFrame, merged: Lookup) -> DataFrame:
     return merged.join(members, "left").selectExpr("member AS node", "coalesce(component, node) AS component")
 
 
-def _contract_chunks(edges: DataFrame, chunk_edges: int) -> DataFrame:
+def _collapse_chunks(edges: DataFrame, chunk_edges: int) -> DataFrame:
     """One row per chunk and `node` in it, with the smallest node it reaches there as `root`."""
 
-    def contract(batches):
+    def collapse(batches):
         ends = np.stack([column.to_numpy() for column in pa.Table.from_batches(batches).columns])
         nodes, (one, other) = np.unique(ends, return_inverse=True)
         root = np.arange(len(nodes))
@@ -50,15 +50,15 @@ def _contract_chunks(edges: DataFrame, chunk_edges: int) -> DataFrame:
             one, other = root[one[apart]], root[other[apart]]
         return pa.record_batch({"node": nodes, "root": nodes[root]})
 
-    def contract_partition(batches):
+    def collapse_partition(batches):
         chunk, size = [], 0
         for batch in batches:
             chunk.append(batch)
             size += batch.num_rows
             if size >= chunk_edges:
-                yield contract(chunk)
+                yield collapse(chunk)
                 chunk, size = [], 0
         if size:
-            yield contract(chunk)
+            yield collapse(chunk)
 
-    return edges.orderBy("one", "other").mapInArrow(contract_partition, "node bigint, root bigint")
+    return edges.orderBy("one", "other").mapInArrow(collapse_partition, "node bigint, root bigint")

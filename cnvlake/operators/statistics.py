@@ -87,28 +87,28 @@ def with_q_value(tests: DataFrame, family: Sequence[str]) -> DataFrame:
     )
 
 
-def with_trimming_round(rows: DataFrame, keys: Sequence[str], count: str, deviations: int = 3) -> DataFrame:
+def with_trimming_pass(rows: DataFrame, keys: Sequence[str], count: str, deviations: int = 3) -> DataFrame:
     """Add `dropped_round`: when repeated trimming of high counts drops the row; null if it never does.
 
-    Each round drops the rows more than `deviations` population standard deviations above the mean
-    of their group's remaining rows. Rounds run in exact integers on the group's histogram, which
+    Each pass drops the rows more than `deviations` population standard deviations above the mean
+    of their group's remaining rows. Passes run in exact integers on the group's histogram, which
     has at most sqrt(2 * total count) entries. `rows` is read twice.
     """
 
     def trim(histogram):
         histogram = histogram.sort_by([(count, "descending")])
         entries = list(zip(histogram[count].to_pylist(), histogram["weight"].to_pylist()))
-        rounds = []
+        passes = []
         while True:
-            left = entries[len(rounds) :]
+            left = entries[len(passes) :]
             n, total, squares = (sum(weight * x**power for x, weight in left) for power in range(3))
             limit = deviations**2 * (n * squares - total**2)
             dropped = sum(n * x > total and (n * x - total) ** 2 > limit for x, _ in left)
             if not dropped:
                 break
-            rounds += [rounds[-1] + 1 if rounds else 1] * dropped
-        outliers = histogram.drop_columns("weight")[: len(rounds)]
-        return outliers.append_column("dropped_round", pa.array(rounds, pa.int32()))
+            passes += [passes[-1] + 1 if passes else 1] * dropped
+        outliers = histogram.drop_columns("weight")[: len(passes)]
+        return outliers.append_column("dropped_round", pa.array(passes, pa.int32()))
 
     histograms = rows.groupBy(*keys, count).agg(F.expr("count(*) AS weight"))
     schema = rows.selectExpr(*keys, count, "int(NULL) AS dropped_round").schema

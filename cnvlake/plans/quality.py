@@ -19,7 +19,7 @@ from cnvlake.operators.coverage import Coverage
 from cnvlake.operators.interval_join import overlap_join
 from cnvlake.operators.lookup import Lookup
 from cnvlake.operators.reciprocal import count_similar
-from cnvlake.operators.statistics import weighted_median, with_trimming_round
+from cnvlake.operators.statistics import weighted_median, with_trimming_pass
 from cnvlake.plans.calls import VARIANT, valid_calls
 from cnvlake.session import checkpoint, shuffle_partitions
 
@@ -177,4 +177,4 @@ def outlier_samples(calls: DataFrame, deviations: int = 3) -> DataFrame:
         .groupBy("cohort_tag", "sample_id")
         .agg(F.expr(f"count(DISTINCT {', '.join(VARIANT)}) AS n_variants"))
     )
-    return with_trimming_round(checkpoint(counts), ["cohort_tag"], "n_variants", deviations)
+    return with_trimming_pass(checkpoint(counts), ["cohort_tag"], "n_variants", deviations)

@@ -6,7 +6,7 @@ from fractions import Fraction
 import pytest
 
 from cnvlake.operators.profile import data_dictionary
-from cnvlake.operators.statistics import weighted_median, with_fisher_p_value, with_q_value, with_trimming_round
+from cnvlake.operators.statistics import weighted_median, with_fisher_p_value, with_q_value, with_trimming_pass
 from tests.builders import frame
 
 
@@ -41,7 +41,7 @@ def test_q_values_are_monotone_and_share_ties(spark):
 def test_trimming_repeats_and_spares_a_count_exactly_at_the_limit(spark):
     rows = [("masked", 5)] * 40 + [("masked", count) for count in (1, 30, 2_000, 100_000)]
     rows += [("on the limit", 1)] * 9 + [("on the limit", 11), ("alone", 3)]
-    trimmed = with_trimming_round(frame(spark, "cohort string, n long", rows), ["cohort"], "n")
+    trimmed = with_trimming_pass(frame(spark, "cohort string, n long", rows), ["cohort"], "n")
     assert trimmed.count() == len(rows)
     assert sorted(trimmed.where("dropped_round IS NOT NULL").collect()) == [
         ("masked", 30, 3),
