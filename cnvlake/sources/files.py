@@ -54,9 +54,12 @@ class Location:
         return "\n".join(self._lines())
 
     def write_text(self, text: str) -> None:
+        self.write_bytes(text.encode())
+
+    def write_bytes(self, content: bytes) -> None:
         """Create a file. An existing one is never overwritten."""
         with closing(self._fs.create(self._path, False)) as stream:
-            stream.write(bytearray(text.encode()))
+            stream.write(bytearray(content))
 
     def move_to(self, target: Location) -> None:
         """Rename to a path that does not exist yet, creating its parent folders."""
