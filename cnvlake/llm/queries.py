@@ -3,7 +3,19 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cnvlake.llm import boilerplate, credentials, packing, pieces, token_counts
+from cnvlake.llm import (
+    boilerplate,
+    credentials,
+    jaccard,
+    neighbours,
+    packing,
+    passages,
+    pieces,
+    quality,
+    token_counts,
+    top_k,
+)
+from cnvlake.llm.classifier import Classifier, fit_classifier
 from cnvlake.llm.vocabulary import tokenizer_file
 
 PIECE_MODEL = "piece_bpe_32k.model"
@@ -11,17 +23,72 @@ COUNTING_VOCABULARY = "byte_bpe_50k.tiktoken"
 PACKING_VOCABULARY = "word_bpe_49k.json"
 END_OF_DOCUMENT = 2
 
+FLAWS = {"low_quality": "quality = 0", "toxic": "toxic = 1"}
+# Documents carry no URL. Their source is the host, and its language editions are the paths below it.
+HOST, PATH = "source", "lang"
+
+IS_QUERY = "vec_id % 20 = 0"
+NEIGHBOURS = 20
+QUANTIZATION_SCALE = 64
+
 
 def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{table}.parquet")
 
 
+def jaccard_join(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's class of near duplicates and number of links, at five-word shingles and similarity 0.8."""
+    return jaccard.jaccard_join(read(spark, data_dir, "documents"))
+
+
+def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The passages of 50 words or more that repeat an earlier document, with up to a fifth of their words edited."""
+    return passages.find_passages(read(spark, data_dir, "documents"))
+
+
 def sentencepiece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """The SentencePiece ids of every document, and whether decoding them gives the text back."""
     encoded = pieces.round_trip(read(spark, data_dir, "documents"), tokenizer_file(PIECE_MODEL))
     return encoded.selectExpr("doc_id", "ids", "bigint(size(ids)) AS n_tokens", "is_lossless", "decoded")
 
 
+def exact_top_k(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every twentieth embedding, the 20 others with the highest inner product after quantization."""
+    vectors = top_k.quantized(read(spark, data_dir, "embeddings"), QUANTIZATION_SCALE)
+    return top_k.exact_top_k(vectors.where(IS_QUERY), vectors, NEIGHBOURS)
+
+
+HIGHEST_INNER_PRODUCTS_SQL = f"""
+WITH vectors AS (
+    SELECT vec_id, min([floor({QUANTIZATION_SCALE} * x::DOUBLE) FOR x IN embedding]) AS components
+    FROM embeddings
+    WHERE len([x FOR x IN embedding IF x IS NULL OR NOT isfinite(x)]) = 0
+    GROUP BY vec_id
+), scored AS (
+    SELECT query.vec_id AS query_id, other.vec_id, list_dot_product(query.components, other.components)::BIGINT AS score
+    FROM (FROM vectors WHERE {IS_QUERY}) AS query JOIN vectors AS other ON other.vec_id <> query.vec_id
+)
+SELECT query_id, (row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id))::INTEGER AS rank, vec_id, score
+FROM scored QUALIFY rank <= {NEIGHBOURS}
+"""
+
+
+def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every twentieth embedding, the 20 nearest others that the hash tables find."""
+    vectors = read(spark, data_dir, "embeddings")
+    return neighbours.nearest_neighbours(vectors.where(IS_QUERY), vectors, NEIGHBOURS)
+
+
+def quality_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every document, how likely it is to be junk or toxic, and whether to keep it."""
+    docs = read(spark, data_dir, "documents")
+    return quality.score_documents(docs, labelled_classifier(docs, data_dir), HOST, PATH)
+
+
+def labelled_classifier(docs: DataFrame, data_dir: str) -> Classifier:
+    return fit_classifier(docs, read(docs.sparkSession, data_dir, "labels"), FLAWS)
+
+
 def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every document: its strong findings counted and digested, and all its spans as `kind:start:end`."""
 

@@ -2,14 +2,15 @@
 
 Encoding is the shortest path through `text ∘ normaliser ∘ lexicon ∘ grammar`. For a unigram model the
 lexicon's weights decide alone. The scores of a BPE model are merge ranks, whose sum is not what BPE
-minimises, so its grammar gives infinite weight to neighbours that merging would never leave side by
-side. Exactly one path stays finite (Berglund, Martens and van der Merwe 2024, "Constructing a BPE
-Tokenization DFA").
+minimises. There the pieces weigh nothing, and the grammar gives infinite weight to neighbours that
+merging would never leave side by side. Exactly one path stays finite (Berglund, Martens and van der
+Merwe 2024, "Constructing a BPE Tokenization DFA").
 """
 
 import math
 from collections.abc import Iterator
 from functools import lru_cache
+from heapq import heappop, heappush
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -85,9 +86,9 @@ class Arc(NamedTuple):
 class Lexicon:
     """A prefix tree from characters to piece ids, with arcs to byte ids for characters that are no piece."""
 
-    def __init__(self, model: ModelProto):
-        self.weights = {piece.piece: -piece.score for piece in model.pieces if piece.type == PieceType.NORMAL}
-        self._fallback_weight = max(self.weights.values()) + _FALLBACK_PENALTY
+    def __init__(self, model: ModelProto, is_weighted: bool):
+        self.costs = {piece.piece: -piece.score for piece in model.pieces if piece.type == PieceType.NORMAL}
+        self._fallback_weight = max(self.costs.values()) + _FALLBACK_PENALTY if is_weighted else 0.0
         self._byte_ids: dict[int, int] = {}
         self._moves: dict[tuple[int, str], int] = {}
         self._exits: dict[int, Arc] = {}
@@ -98,7 +99,7 @@ class Lexicon:
                 state = 0
                 for symbol in piece.piece:
                     state = self._moves.setdefault((state, symbol), len(self._moves) + 1)
-                self._exits[state] = Arc(piece.piece, (piece_id,), -piece.score)
+                self._exits[state] = Arc(piece.piece, (piece_id,), -piece.score if is_weighted else 0.0)
 
     def arcs(self, symbols: str, start: int) -> Iterator[Arc]:
         """Every round trip from the start state that reads `symbols` from `start` on."""
@@ -116,18 +117,18 @@ class Lexicon:
 class MergeGrammar:
     """An acceptor of the piece sequences that BPE can produce. Its state is the last piece; arcs are made on demand."""
 
-    def __init__(self, weights: dict[str, float]):
-        self._weights = weights
+    def __init__(self, ranks: dict[str, float]):
+        self._ranks = ranks
         self.step = lru_cache(maxsize=1 << 18)(self._step)
 
     def _step(self, state: str, piece: str) -> str | None:
         """The next state, or None if the merges, applied to both pieces' characters, give other pieces."""
         parts = list(state + piece)
         while len(parts) > 1:
-            costs = [self._weights.get(left + right, math.inf) for left, right in pairwise(parts)]
-            if (cheapest := min(costs)) == math.inf:
+            ranks = [self._ranks.get(left + right, math.inf) for left, right in pairwise(parts)]
+            if (earliest := min(ranks)) == math.inf:
                 break
-            at = costs.index(cheapest)
+            at = ranks.index(earliest)
             parts[at : at + 2] = [parts[at] + parts[at + 1]]
         return piece if parts[-1] == piece else None
 
@@ -136,27 +137,28 @@ class Cascade:
     """The compiled model. It is composed with an input lazily, so only reachable states are ever built."""
 
     def __init__(self, model: ModelProto):
-        self._normaliser, self._lexicon = Normaliser(model.normalizer_spec), Lexicon(model)
         is_bpe = model.trainer_spec.model_type == TrainerSpec.BPE
-        self._grammar_step = MergeGrammar(self._lexicon.weights).step if is_bpe else lambda state, piece: state
+        self._normaliser, self._lexicon = Normaliser(model.normalizer_spec), Lexicon(model, is_weighted=not is_bpe)
+        self._grammar_step = MergeGrammar(self._lexicon.costs).step if is_bpe else lambda state, piece: state
 
     def shortest_path(self, segment: bytes) -> list[int]:
-        """The ids on the lightest path. The composition is acyclic, so one pass in input order finds it."""
+        """The ids on the lightest path, by Dijkstra's algorithm. A state is an input position and a grammar state."""
         symbols = self._normaliser.compose(segment.decode(errors="surrogateescape"))
-        # Input position -> grammar state -> (distance, path as a linked list from its last arc).
-        reached = {0: {"": (0.0, None)}}
-        for position in range(len(symbols)):
-            for state, (distance, path) in reached.pop(position, {}).items():
-                for text, ids, weight in self._lexicon.arcs(symbols, position):
-                    if (following := self._grammar_step(state, text)) is not None:
-                        rivals = reached.setdefault(position + len(text), {})
-                        if following not in rivals or distance + weight < rivals[following][0]:
-                            rivals[following] = (distance + weight, (ids, path))
-        _, path = min(reached[len(symbols)].values(), key=lambda arrival: arrival[0])
+        distance, position, state, path = 0.0, 0, "", None
+        frontier, settled = [], set()
+        while position < len(symbols):
+            settled.add((position, state))
+            # Of equally light paths, the one that has read most is continued first.
+            for arc in self._lexicon.arcs(symbols, position):
+                heappush(frontier, (distance + arc.weight, -position - len(arc.text), position, state, arc, path))
+            while state is None or (position, state) in settled:
+                distance, _, start, state, arc, path = heappop(frontier)
+                position, state = start + len(arc.text), self._grammar_step(state, arc.text)
+            path = (arc, path)
         backwards = []
         while path:
-            ids, path = path
-            backwards += reversed(ids)
+            arc, path = path
+            backwards += reversed(arc.ids)
         return backwards[::-1]
 
     def cut_table(self) -> np.ndarray:
@@ -167,7 +169,7 @@ class Cascade:
         can_cut = np.ones((256, 256), bool)
         can_cut[:, 0x80:0xC0] = False
         can_cut[[ord(" "), ord(TEXT_START)], :] = False
-        for left, right in {pair for piece in self._lexicon.weights for pair in pairwise(piece)}:
+        for left, right in {pair for piece in self._lexicon.costs for pair in pairwise(piece)}:
             for spelling in (right, right.replace(SPACE_MARK, " ")):
                 can_cut[left.encode()[-1], spelling.encode()[0]] = False
         return can_cut

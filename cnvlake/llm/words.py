@@ -5,12 +5,12 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from xxhash import xxh3_64_intdigest
 
-from cnvlake.llm.arrays import bounds_of
+from cnvlake.llm.arrays import bounds_of, from_binaries
 
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE_BASE = pow(_BASE, -1, 1 << 64)
+_BYTE_CODES = np.random.PCG64(0).random_raw(256)
 
 
 class Words(NamedTuple):
@@ -26,25 +26,23 @@ class Words(NamedTuple):
 def hash_words(texts: pa.Array) -> Words:
     """Hash every word of the texts, ignoring letter case. Each spelling is hashed only once."""
     fields = pc.utf8_split_whitespace(texts)
-    is_word = pc.binary_length(fields.flatten()).to_numpy() > 0
-    words = fields.flatten().filter(is_word).dictionary_encode()
-    spellings = pc.utf8_lower(words.dictionary).cast(pa.binary()).to_numpy(zero_copy_only=False)
-    hashes = np.fromiter(map(xxh3_64_intdigest, spellings), np.uint64, len(spellings))
-    return Words(hashes[words.indices.to_numpy()], bounds_of(is_word)[fields.offsets.to_numpy()])
-
-
-def span_hashes(words: np.ndarray, starts: np.ndarray, lengths: np.ndarray | int) -> np.ndarray:
-    """A hash of each run of words, in time that does not depend on the runs' length."""
-    sums = np.zeros(len(words) + 1, np.uint64)
-    np.cumsum(words * _powers(_BASE, len(words)), out=sums[1:])
-    hashes = (sums[starts + lengths] - sums[starts]) * _powers(_INVERSE_BASE, len(words))[starts]
+    words = fields.flatten().dictionary_encode()
+    content, bounds = from_binaries(pc.utf8_lower(words.dictionary))
+    lengths = np.diff(bounds)
+    hashes = span_hashes(_BYTE_CODES[content], bounds[:-1], lengths)
+    spelling = words.indices.to_numpy()
+    is_word = (lengths > 0)[spelling]
+    return Words(hashes[spelling[is_word]], bounds_of(is_word)[fields.offsets.to_numpy()])
+
+
+def span_hashes(codes: np.ndarray, starts: np.ndarray, lengths: np.ndarray | int) -> np.ndarray:
+    """A polynomial hash of each run of `codes`, in time that does not depend on the runs' length."""
+    sums = np.zeros(len(codes) + 1, np.uint64)
+    np.cumsum(codes * _powers(_BASE, len(codes)), out=sums[1:])
+    hashes = (sums[starts + lengths] - sums[starts]) * _powers(_INVERSE_BASE, len(sums))[starts]
     hashes ^= hashes >> np.uint64(32)
-    return hashes
-
-
-def ngram_hashes(words: np.ndarray, size: int) -> np.ndarray:
-    """`span_hashes` of all runs of `size` words."""
-    return span_hashes(words, np.arange(len(words) - size + 1), size)
+    hashes *= np.uint64(_BASE)
+    return hashes ^ hashes >> np.uint64(32)
 
 
 def _powers(base: int, count: int) -> np.ndarray:
