@@ -43,14 +43,11 @@ def stitch_intervals(
         )
         reduced = _stitch(pieces, tile, gap_percent).drop("tile")
         segments = marked.where("(_splits > 1) IS NOT TRUE").selectExpr(*as_segments).union(reduced)
-    return _stitch(segments.repartition(*keys), keys, gap_percent)
+    return _stitch(segments.repartition(*keys).distinct(), keys, gap_percent)
 
 
 def _stitch(segments: DataFrame, keys: Sequence[str], gap_percent: int) -> DataFrame:
-    """Stitch segments that are partitioned by `keys`, in one pass over each sorted partition.
-
-    A repeated segment counts once.
-    """
+    """Stitch distinct segments that are partitioned by `keys`, in one pass over each sorted partition."""
 
     def closes(left_start, left_end, start, end):
         return 100 * (start - left_end - 1) < gap_percent * (end - left_start + 1)
@@ -74,11 +71,10 @@ def _stitch(segments: DataFrame, keys: Sequence[str], gap_percent: int) -> DataF
         group = np.cumsum(opens_group)
         start, end, *totals = (table[name].to_numpy() for name in _MEASURES)
         rows = np.column_stack([np.arange(table.num_rows), group, start, end, *totals])
-        is_new = np.append(True, opens_group[1:] | (start[1:] != start[:-1]) | (end[1:] != end[:-1]))
         # Most groups have no gap to close and skip the loop.
-        closing = is_new[1:] & ~opens_group[1:] & closes(start[:-1], end[:-1], start[1:], end[1:])
+        closing = ~opens_group[1:] & closes(start[:-1], end[:-1], start[1:], end[1:])
         changes = np.isin(group, group[1:][closing])
-        fused, kept = fuse(rows[is_new & changes].tolist()), is_new & ~changes
+        fused, kept = fuse(rows[changes].tolist()), ~changes
         rows[fused[:, 0]], kept[fused[:, 0]] = fused, True
         columns = [*table.select(keys).filter(kept).columns, *rows[kept, 2:].T]
         return pa.table(columns, schema=table.schema), np.count_nonzero(group[kept] < group[-1])

@@ -41,8 +41,10 @@ def test_a_fused_segment_closes_gaps_on_both_sides(spark):
     )
 
 
+@pytest.mark.parametrize("batch_rows", [1, 2, 7, 10_000])
 @pytest.mark.parametrize("copies", [1, 30])
-def test_groups_may_span_batches_and_tiles(spark, small_tasks, copies):
+def test_groups_and_repeats_may_span_batches_and_tiles(spark, configure, small_tasks, copies, batch_rows):
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", str(batch_rows))
     chance = random.Random(1)
 
     def fragments(key, count, reach):
@@ -50,7 +52,7 @@ def test_groups_may_span_batches_and_tiles(spark, small_tasks, copies):
         return [(key, start, start + int(2 ** chance.uniform(0, 8))) for start in starts]
 
     rows = fragments("large", 200, 60_000) * copies
-    rows += [row for number in range(150) for row in fragments(f"s{number}", chance.randrange(1, 9), 1_500)]
+    rows += [row for number in range(150) for row in fragments(f"s{number}", chance.randrange(1, 9), 1_500)] * 3
     stitched = stitch_intervals(frame(spark, "key string, start_pos long, end_pos long", rows), ["key"], 20, 128)
     assert ("tile" in plan_of(stitched)) == (copies > 1)
     assert bag(stitched) == stitch_slowly(rows)
