@@ -1,5 +1,6 @@
 """Joins from a huge, skewed table to a smaller one whose size is not known in advance."""
 
+import re
 from collections.abc import Sequence
 
 import pyarrow as pa
@@ -113,8 +114,11 @@ def _divide(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
 def _salted_join(rows: DataFrame, table: DataFrame, keys: list[str], how: str, where: str) -> DataFrame:
     """Give each row one salt of its key, and repeat the table's rows for every salt."""
     splits = "coalesce(_splits, 1)"
-    # Salting by input partition also spreads identical rows, and a retried task salts the same way.
-    rows = rows.selectExpr("* EXCEPT (_splits)", f"pmod(spark_partition_id(), {splits}) AS _salt")
+    # The values spread a key that arrives in one partition, and the partition spreads identical rows.
+    # A retried task salts the same way.
+    hashable = (quoted(name) for name, data_type in rows.dtypes if not re.search("map<|variant", data_type))
+    salt = f"if(_splits > 1, pmod(hash(spark_partition_id(), {', '.join(hashable)}), _splits), 0)"
+    rows = rows.selectExpr("* EXCEPT (_splits)", f"{salt} AS _salt")
     table = table.selectExpr("* EXCEPT (_splits)", f"explode(sequence(0, {splits} - 1)) AS _salt")
     return _join(rows, table.hint("merge"), [*keys, "_salt"], how, where).drop("_salt")
 

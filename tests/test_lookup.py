@@ -38,6 +38,11 @@ def test_salting_spreads_a_hot_key_over_tasks(spark, lookup, no_broadcasts, smal
     assert len(bag(joined.where("key = 7"), "task")) >= 4
 
 
+def test_salting_spreads_a_key_that_arrives_in_one_partition(spark, lookup, no_broadcasts, small_tasks):
+    joined = lookup.join(skewed(spark, 4).repartition("key"), "left").selectExpr("key", "spark_partition_id() AS task")
+    assert len(bag(joined.where("key = 7"), "task")) >= 4
+
+
 def test_rows_grouped_by_the_key_are_not_shuffled_again(spark, lookup, no_broadcasts):
     joined = lookup.join(skewed(spark, 4).groupBy("key").count(), "left", may_be_skewed=False)
     assert plan_of(joined).count("Exchange hashpartitioning") == 2
