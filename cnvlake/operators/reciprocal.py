@@ -14,6 +14,8 @@ from collections.abc import Sequence
 from functools import reduce
 from itertools import count
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,16 +23,21 @@ from cnvlake.functions.intervals import POSITIONS, Span, overlaps_reciprocally
 from cnvlake.functions.sql import exprs
 from cnvlake.operators.components import connected_components
 from cnvlake.operators.lookup import Lookup
-from cnvlake.session import checkpoint
+from cnvlake.operators.polygons import weight_inside
+from cnvlake.session import checkpoint, ship_package
 
 PERCENT = 70
 # A box with more targets than this is tried as a whole before its targets are compared singly.
 BOX_CAPACITY = 1024
+# A task sweeps about this many targets of a crowded cell against as many of its sources.
+SWEEP_ROWS = 1_000_000
 
 _SOURCE = Span("source_start", "source_end")
 _CELL = ["_scale", "_x", "_y"]
 _BOX = ["_box_x", "_box_y"]
 _FACES = range(6)
+# The intervals similar to one fill a hexagon in the plane of starts and ends. These are its sides in order.
+_FACES_IN_ORDER = (0, 3, 4, 1, 2, 5)
 
 
 def reciprocal_join(
@@ -55,6 +62,7 @@ def count_similar(
     keys: Sequence[str],
     percent: int = PERCENT,
     capacity: int = BOX_CAPACITY,
+    sweep_rows: int = SWEEP_ROWS,
 ) -> DataFrame:
     """The targets that are similar to some source, with the sources' tally as `similar`.
 
@@ -62,8 +70,9 @@ def count_similar(
     A source has either a `weight`, which it adds to the tally, or an `owner`, whose sources together
     add 1. The other of the two columns is null.
 
-    Crowded cells are divided into ever smaller boxes. A source that is similar to everything in a box
-    is credited to the box once, and only sources that leave a box undecided go on to its parts.
+    In a crowded cell, weights are added up by sorted sweeps that never pair a source with a target.
+    For owners the cell is divided into ever smaller boxes. A source that is similar to everything in a
+    box is credited to the box once, and only sources that leave a box undecided go on to its parts.
     """
     columns, cell, box = targets.columns, [*keys, *_CELL], [*keys, *_CELL, *_BOX]
     tally = F.expr("coalesce(sum(weight), 0) + count(DISTINCT owner) AS similar")
@@ -77,7 +86,14 @@ def count_similar(
 
     targets = _in_own_cell(targets)
     sources = _in_nearby_cells(sources.withColumnsRenamed(dict(zip(POSITIONS, _SOURCE))), _SOURCE, _SOURCE, percent)
-    tallies = []
+    sizes = targets.groupBy(*cell).count().where(f"count > {capacity}")
+    crowded = Lookup(sizes.selectExpr(*cell, f"ceil(count / {sweep_rows}) AS _target_blocks"), cell)
+    if crowded.is_empty:
+        return tally_singly(targets, sources)
+
+    weighted = crowded.join(sources.where("weight IS NOT NULL"))
+    tallies = [_swept_weights(crowded.join(targets), weighted, columns, cell, percent, sweep_rows)]
+    sources = crowded.join(sources, "anti", "weight IS NOT NULL")
     for halvings in count(1, 2):
         shift = f"greatest(_scale - {halvings}, 0)"
         targets = targets.selectExpr(
@@ -101,11 +117,37 @@ def count_similar(
         counted = Lookup(settled.where("owner IS NOT NULL").select(*box, "owner").distinct(), [*box, "owner"])
         targets, sources = _box_as_cell(targets), _box_as_cell(counted.join(undecided, "anti"))
 
-    if len(tallies) == 1:
-        return tallies[0]
     return reduce(DataFrame.union, tallies).groupBy(*columns).agg(F.expr("sum(similar) AS similar"))
 
 
+def _swept_weights(
+    targets: DataFrame, sources: DataFrame, columns: list[str], cell: list[str], percent: int, sweep_rows: int
+) -> DataFrame:
+    """The targets' `columns`, once for each block of their cell's sources that adds to `similar`."""
+    ship_package(targets.sparkSession)
+    blocks = Lookup(sources.groupBy(*cell).agg(F.expr(f"ceil(count(*) / {sweep_rows}) AS _source_blocks")), cell)
+    tile, sides = [*cell, "_target_block", "_source_block"], [f"_side_{n}" for n in _FACES_IN_ORDER]
+
+    def tiled(rows: DataFrame, span: Span, own: str, other: str, *values: str):
+        own_block = f"pmod(xxhash64({span.start}, {span.end}), {own}s) AS {own}"
+        other_blocks = f"explode(sequence(0L, {other}s - 1)) AS {other}"
+        keys = (f"{name} AS {name}" for name in cell)
+        return blocks.join(rows).selectExpr(*keys, *values, own_block, other_blocks).groupBy(*tile)
+
+    def sweep(some_targets: pa.Table, some_sources: pa.Table) -> pa.Table:
+        limits, points = (np.column_stack(rows.select(sides).columns) for rows in (some_targets, some_sources))
+        similar = weight_inside(points, some_sources["weight"].to_numpy(), limits)
+        return some_targets.select(columns).append_column("similar", [similar])
+
+    faces, source_faces = _faces(POSITIONS, percent), _faces(_SOURCE, percent)
+    limits = [*(name for name in columns if name not in cell), *(f"-({faces[n ^ 1]}) AS _side_{n}" for n in _FACES)]
+    points = ["weight", *(f"{source_faces[n]} AS _side_{n}" for n in _FACES)]
+    tiles = tiled(targets, POSITIONS, "_target_block", "_source_block", *limits).cogroup(
+        tiled(sources, _SOURCE, "_source_block", "_target_block", *points)
+    )
+    return tiles.applyInArrow(sweep, targets.selectExpr(*columns, "bigint(NULL) AS similar").schema).where("similar > 0")
+
+
 class SimilarityClusters:
     """The groups into which chains of similarity connect the `intervals` that share `keys`.
 

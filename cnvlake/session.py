@@ -1,15 +1,21 @@
 """The Spark session, and the shared storage that holds intermediate results."""
 
+import io
 import re
 import tempfile
+import threading
 import uuid
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
+from zipfile import ZipFile
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cnvlake.sources.files import Location
+
 _STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -29,6 +35,8 @@ SQL_DEFAULTS = {
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 BROADCAST_SETTING = "spark.cnvlake.maxBroadcastSize"
 _LARGEST_DEFAULT_BROADCAST = "256m"
+_ARCHIVE = "cnvlake-code.zip"
+_SHIPPING = threading.Lock()
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -86,6 +94,23 @@ def scratch_folder(spark: SparkSession) -> str:
     return f"{shared_folder(spark)}/work-{uuid.uuid4().hex}"
 
 
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable on the executors, through shared storage and once per application.
+
+    A package that was itself loaded from an archive, as with `--py-files`, is there already.
+    """
+    package, content = Path(__file__).parent, io.BytesIO()
+    with _SHIPPING:
+        if not package.is_dir() or any(name.endswith(_ARCHIVE) for name in spark.sparkContext.listFiles):
+            return
+        with ZipFile(content, "w") as archive:
+            for source in sorted(package.rglob("*.py")):
+                archive.writestr(source.relative_to(package.parent).as_posix(), source.read_bytes())
+        target = Location(spark, scratch_folder(spark)) / _ARCHIVE
+        target.write_bytes(content.getvalue())
+        spark.sparkContext.addPyFile(str(target))
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute `rows` once into shared storage, where the loss of an executor does not affect them."""
     shared_folder(rows.sparkSession)

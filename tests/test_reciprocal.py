@@ -58,6 +58,7 @@ def test_join_finds_each_similar_pair_once(spark):
 
 @pytest.mark.parametrize("capacity", [2, 10_000])
 def test_tallies_count_weights_and_each_owner_once(spark, capacity):
+    """With the small capacity, weights are swept in several blocks per cell and owners go through boxes."""
     chance = random.Random(3)
     targets = intervals_with_a_crowded_site(4)
     sources = [
@@ -70,7 +71,8 @@ def test_tallies_count_weights_and_each_owner_once(spark, capacity):
             owners = {owner for *_, owner in similar if owner}
             expected[1, *target, sum(weight or 0 for *_, weight, _ in similar) + len(owners)] = 1
     sources = on_one_track(spark, sources, ", weight long, owner string")
-    assert bag(count_similar(on_one_track(spark, targets), sources, ["key"], capacity=capacity)) == expected
+    tallies = count_similar(on_one_track(spark, targets), sources, ["key"], capacity=capacity, sweep_rows=100)
+    assert bag(tallies) == expected
 
 
 def clusters_of(spark, spans):
