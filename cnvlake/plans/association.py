@@ -1,5 +1,6 @@
 """Statistical models that relate carriage to constraint, to disease and to population structure."""
 
+import json
 import math
 from functools import partial
 from typing import NamedTuple
@@ -25,6 +26,7 @@ from cnvlake.plans.genes import IS_CANONICAL_HIT, constraint_scores
 from cnvlake.session import checkpoint, concurrently
 
 # A marker is a variant that at least this percentage of samples carries, and as many lack.
+MAX_MARKERS = 100_000
 MARKER_PERCENT = 1
 
 
@@ -116,7 +118,8 @@ def principal_components(calls: DataFrame, n_axes: int = 2) -> Components:
     """Principal components of one build's samples by the common variants they carry, standardized.
 
     There are at most 100 times as many markers as the average sample has variants, whatever the
-    number of samples. Only markers and their loadings leave the cluster.
+    number of samples. Only markers and their loadings leave the cluster, and more than
+    `MAX_MARKERS` are refused.
     """
     calls = valid_calls(calls).select("sample_id", *VARIANT)
     n_samples = calls.select("sample_id").distinct().count()
@@ -124,9 +127,12 @@ def principal_components(calls: DataFrame, n_axes: int = 2) -> Components:
         calls.groupBy(*VARIANT)
         .agg(F.expr("count(DISTINCT sample_id) AS carriers"))
         .where(f"100 * least(carriers, {n_samples} - carriers) >= {MARKER_PERCENT * n_samples}")
+        .limit(MAX_MARKERS + 1)
         .toArrow()
         .sort_by([(name, "ascending") for name in VARIANT])
     )
+    if len(markers) > MAX_MARKERS:
+        raise ValueError(f"More than {MAX_MARKERS} variants are common; their loadings would not fit in memory")
     markers = markers.append_column("marker", pa.array(range(len(markers)), pa.int32()))
     spark = calls.sparkSession
     profiles = checkpoint(
@@ -145,7 +151,8 @@ def principal_components(calls: DataFrame, n_axes: int = 2) -> Components:
     for number, loadings in enumerate(axes.T, start=1):
         markers = markers.append_column(f"loading{number}", [loadings])
         weights = loadings / deviations
-        table = f"array({', '.join(f'{weight}D' for weight in [*weights, 0.0])})"
+        table = f"weights{number}"
+        profiles = profiles.withColumn(table, F.from_json(F.lit(json.dumps(weights.tolist())), "array<double>"))
         origin = f"{0.0 - means @ weights}D"
         scores.append(f"aggregate(carried, {origin}, (score, marker) -> score + {table}[marker]) AS pc{number}")
     return Components(

@@ -21,8 +21,9 @@ from cnvlake.operators.lookup import Lookup
 from cnvlake.operators.reciprocal import count_similar
 from cnvlake.operators.statistics import weighted_median, with_trimming_pass
 from cnvlake.plans.calls import VARIANT, valid_calls
-from cnvlake.session import checkpoint, shuffle_partitions
+from cnvlake.session import checkpoint
 
+_SKETCHING_TASKS = 10_000
 PERCENTILES = (1, 5, 25, 50, 75, 95, 99)
 _MEASURES = {
     "length": LENGTH,
@@ -77,8 +78,9 @@ def call_summary(calls: DataFrame, coverage: Coverage) -> DataFrame:
 
 
 def _for_sketching(calls: DataFrame) -> DataFrame:
-    """One task merges all of a cohort's partial sketches, so their number must not grow with the input."""
-    return valid_calls(calls).coalesce(shuffle_partitions(calls.sparkSession))
+    """One task merges all of a cohort's partial sketches, so their number follows the cluster and not the input."""
+    cores = calls.sparkSession.sparkContext.defaultParallelism
+    return valid_calls(calls).coalesce(max(_SKETCHING_TASKS, 2 * cores))
 
 
 def call_quantiles(calls: DataFrame, accuracy: int = 1000) -> DataFrame:
