@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from cnvlake import queries
-from cnvlake.jobs import cohort, databases, intake, maintenance, models, reports, resources
+from cnvlake.jobs import cohort, databases, intake, maintenance, merging, models, release, reports, resources
 from cnvlake.session import build_session
 from cnvlake.sources.tables import write_table
 from cnvlake.streaming import calls, monitors, validations
@@ -47,6 +47,7 @@ JOBS = (
     intake.export_variants,
     intake.ingest_effects,
     intake.convert_table,
+    intake.publish_database,
     databases.build_cnv_db,
     databases.add_region_overlaps,
     databases.annotate_effects,
@@ -54,7 +55,11 @@ JOBS = (
     databases.annotate_recurrent,
     databases.build_call_gene_table,
     reports.constraint_report,
+    reports.report_from_call_genes,
     reports.describe_table,
+    merging.merge_cohort_databases,
+    release.build_resource_release,
+    resources.choose_canonical_transcripts,
     resources.ingest_gene_model,
     resources.ingest_population,
     resources.ingest_tracks,
@@ -149,7 +154,7 @@ def _add_options(command: argparse.ArgumentParser, function: Callable) -> None:
         else:
             command.add_argument(
                 flag,
-                type=next((kind for kind in (int, float, Inbox) if kind in kinds), str),
+                type=Inbox.parse if Inbox in kinds else next((kind for kind in (int, float) if kind in kinds), str),
                 nargs="+" if Sequence[str] in kinds else None,
                 required=is_required,
                 default=None if is_required else parameter.default,

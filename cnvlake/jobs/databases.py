@@ -4,14 +4,16 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cnvlake.genome import check_build
+from cnvlake.functions.sql import literal, literals
+from cnvlake.genome import BUILDS, check_build
 from cnvlake.plans import effects as annotator
 from cnvlake.plans.calls import call_database, region_coverage
 from cnvlake.plans.genes import call_gene_table, gene_database
 from cnvlake.plans.recurrent import flag_calls, recurrent_flags, sample_counts
 from cnvlake.sources.calls import read_calls
 from cnvlake.sources.catalogs import read_genesets, read_region_sets, read_regions
-from cnvlake.sources.dataset import of_build
+from cnvlake.sources.databases import GENE_HIT_COLUMNS, read_cnv_db, read_gene_db, read_transcript_db
+from cnvlake.sources.dataset import of_build, of_one_build
 from cnvlake.sources.effects import read_effects, write_effects
 from cnvlake.sources.genome_files import read_constraints, read_gene_features, read_population_records
 from cnvlake.sources.headings import require_columns
@@ -30,9 +32,18 @@ def build_cnv_db(
 
 
 def add_region_overlaps(
-    spark: SparkSession, calls: Source, region_sets: Sequence[str], output: str, build: str | None = None
+    spark: SparkSession,
+    calls: Source,
+    region_sets: Sequence[str],
+    output: str,
+    build: str | None = None,
+    headerless: bool = False,
+    chrom_field: int = 1,
 ) -> DataFrame:
-    """Append one column `<name>_overlap` to the calls for each `name:file` region set, in that order."""
+    """Append one column `<name>_overlap` to the calls for each `name:file` region set, in that order.
+
+    In the region files, start and end follow the chromosome, whose field is counted from 1.
+    """
     files = {}
     for region_set in region_sets:
         name, _, path = region_set.partition(":")
@@ -41,7 +52,8 @@ def add_region_overlaps(
         files[name] = path
     if not files:
         raise ValueError("At least one region set is needed")
-    coverage = region_coverage(read_region_sets(spark, files), build, list(files))
+    regions = read_region_sets(spark, files, not headerless, range(chrom_field, chrom_field + 3))
+    coverage = region_coverage(regions, build, list(files))
     return stored(coverage.with_shares(_calls_of(spark, calls, build)), output)
 
 
@@ -63,8 +75,8 @@ def build_gene_db(
     spark: SparkSession, effects: Source, constraints: Source, transcript_db: Source, output: str
 ) -> DataFrame:
     """Store an effect report with real types, LOEUF scores and the transcript table's metadata."""
-    inputs = read_effects(spark, effects), read_constraints(spark, constraints), read_table(spark, transcript_db)
-    return stored(gene_database(*inputs), output)
+    inputs = read_effects(spark, effects), read_constraints(spark, constraints)
+    return stored(gene_database(*inputs, read_transcript_db(spark, transcript_db)), output)
 
 
 def annotate_recurrent(
@@ -77,19 +89,30 @@ def annotate_recurrent(
     counts_output: str | None = None,
 ) -> DataFrame:
     """Store one build's call database with recurrent flags, and optionally the samples per flag."""
-    calls = of_build(require_columns(read_table(spark, cnv_db), ["cnv_id"], "The call database"), build)
+    calls = of_build(read_cnv_db(spark, cnv_db), build)
     catalog = read_genesets(spark, genesets)
-    flagged = stored(flag_calls(calls, recurrent_flags(read_table(spark, gene_db), catalog, build)), output)
+    flags = recurrent_flags(read_gene_db(spark, gene_db, GENE_HIT_COLUMNS), catalog, build)
+    flagged = stored(flag_calls(calls, flags), output)
     if counts_output:
         write_table(sample_counts(flagged, catalog), counts_output)
     return flagged
 
 
-def build_call_gene_table(spark: SparkSession, cnv_db: Source, gene_db: Source, output: str) -> DataFrame:
-    """Store the call-by-transcript table that gene-level analyses in other tools start from."""
-    return stored(call_gene_table(read_table(spark, cnv_db), read_table(spark, gene_db)), output)
+def build_call_gene_table(
+    spark: SparkSession, cnv_db: Source, gene_db: Source, output: str, build: str | None = None
+) -> DataFrame:
+    """Store the call-by-transcript table that gene-level analyses in other tools start from.
+
+    `build` is that of the gene database. It is needed if the calls are of both.
+    """
+    calls = of_one_build(read_cnv_db(spark, cnv_db), build)
+    return stored(call_gene_table(calls, read_gene_db(spark, gene_db)), output)
 
 
 def _calls_of(spark: SparkSession, source: Source, build: str | None) -> DataFrame:
     calls = read_calls(spark, source)
-    return of_build(calls, build) if build else require_columns(calls, ["genome_version"], "The call table")
+    if build:
+        return of_build(calls, build)
+    complaint = literal(f"Without `build`, every call must name its genome version as one of {', '.join(BUILDS)}")
+    is_known = f"if(genome_version IN ({literals(BUILDS)}), true, raise_error({complaint}))"
+    return require_columns(calls, ["genome_version"], "The call table").where(is_known)

@@ -10,6 +10,7 @@ from cnvlake.genome import BUILDS
 from cnvlake.plans.calls import annotator_input, rejected_calls, valid_calls, with_cnv_id
 from cnvlake.session import concurrently
 from cnvlake.sources.calls import read_calls
+from cnvlake.sources.databases import read_call_genes, with_published_headings
 from cnvlake.sources.dataset import of_build
 from cnvlake.sources.effects import read_effects
 from cnvlake.sources.headings import require_columns, with_types
@@ -29,7 +30,7 @@ def ingest_calls(spark: SparkSession, calls: Source, output: str) -> DataFrame:
 
 def validate_calls(spark: SparkSession, calls: Source, output: str, quarantine: str) -> Validated:
     """Divide calls into a table of valid ones and a quarantine that lists every broken rule."""
-    calls = read_calls(spark, calls)
+    calls = read_calls(spark, calls, parse_once=True)
     writes = partial(stored, valid_calls(calls), output), partial(stored, rejected_calls(calls), quarantine)
     return Validated(*concurrently(spark, *writes))
 
@@ -54,6 +55,11 @@ def ingest_effects(spark: SparkSession, effects: Source, output: str) -> DataFra
     return stored(read_effects(spark, effects), output)
 
 
+def publish_database(spark: SparkSession, table: Source, output: str) -> DataFrame:
+    """Copy a call database, gene database or call-gene table under the published headings, such as `SampleID`."""
+    return stored(with_published_headings(read_call_genes(spark, table)), output)
+
+
 def convert_table(spark: SparkSession, table: Source, output: str, codec: str = "zstd") -> DataFrame:
     """Copy a table into the format that the output's extension names.
 

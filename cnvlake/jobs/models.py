@@ -11,7 +11,10 @@ from cnvlake.plans.association import principal_components
 from cnvlake.plans.carriers import carrier_sketches, estimated_carriers
 from cnvlake.session import checkpoint, concurrently
 from cnvlake.sources.calls import read_calls
-from cnvlake.sources.dataset import of_build
+from cnvlake.sources.databases import GENE_HIT_COLUMNS, read_cnv_db, read_gene_db
+from cnvlake.sources.dataset import of_build, of_one_build
+from cnvlake.sources.headings import with_types
+from cnvlake.sources.schemas import VALIDATIONS
 from cnvlake.sources.store import publish, publish_text
 from cnvlake.sources.tables import Source, read_table, stored, write_table
 
@@ -24,7 +27,7 @@ def learn_confirmation(
     Tests from the instant `test_from` on are held out. The model goes to `<output>/model` and its
     accuracy on the held-out tests to `<output>/metrics.json`.
     """
-    calls, tests = read_table(spark, cnv_db), read_table(spark, validations)
+    calls, tests = read_cnv_db(spark, cnv_db), with_types(read_table(spark, validations), VALIDATIONS)
     labels = confirmation.labels(tests, test_from)
     tested = checkpoint(labels.join(confirmation.finding_features(labels.join(calls, "semi"))))
     model = confirmation.fit_confirmation_model(tested.where("fold = 'train'"))
@@ -40,7 +43,7 @@ def learn_confirmation(
 
 def score_calls(spark: SparkSession, cnv_db: Source, model: str, output: str) -> DataFrame:
     """Store each finding's probability of confirmation under a model that `learn_confirmation` saved."""
-    findings = confirmation.finding_features(read_table(spark, cnv_db))
+    findings = confirmation.finding_features(read_cnv_db(spark, cnv_db))
     return stored(confirmation.with_probability(findings, PipelineModel.load(model)), output)
 
 
@@ -55,9 +58,15 @@ def project_samples(spark: SparkSession, calls: Source, build: str, output: str,
     return stored(components.scores, f"{output}/scores.parquet")
 
 
-def sketch_carriers(spark: SparkSession, calls: Source, gene_db: Source, output: str) -> DataFrame:
-    """Store a small summary of the carriers of each cohort, gene and type."""
-    return stored(carrier_sketches(read_calls(spark, calls), read_table(spark, gene_db)), output)
+def sketch_carriers(
+    spark: SparkSession, calls: Source, gene_db: Source, output: str, build: str | None = None
+) -> DataFrame:
+    """Store a small summary of the carriers of each cohort, gene and type.
+
+    `build` is that of the gene database. It is needed if the calls are of both.
+    """
+    calls = of_one_build(read_calls(spark, calls), build)
+    return stored(carrier_sketches(calls, read_gene_db(spark, gene_db, GENE_HIT_COLUMNS)), output)
 
 
 def estimate_carriers(spark: SparkSession, sketches: Source, output: str) -> DataFrame:

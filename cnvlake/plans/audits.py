@@ -4,15 +4,20 @@ from collections.abc import Mapping
 from functools import reduce
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from cnvlake.functions.calls import CNV_ID, IS_VALID, LENGTH
+from cnvlake.functions.intervals import POSITIONS, TRANSCRIPT
 from cnvlake.functions.parsing import to_number
-from cnvlake.functions.sql import exprs, literal
+from cnvlake.functions.sql import exprs, literal, literals
+from cnvlake.genome import BUILDS, CNV_TYPES
+from cnvlake.operators.interval_join import overlap_join
 from cnvlake.operators.lookup import Lookup
 from cnvlake.plans.effects import MAX_VARIANT_LENGTH
 from cnvlake.plans.gene_model import transcripts
 from cnvlake.plans.genes import constraint_scores
 from cnvlake.plans.loci import MIN_PERCENT_INSIDE
+from cnvlake.plans.recurrent import geneset_members
 
 
 def transcript_match_audit(effects: DataFrame, features: DataFrame) -> DataFrame:
@@ -115,3 +120,25 @@ def annotator_agreement(own: DataFrame, outside: DataFrame) -> DataFrame:
         .selectExpr("inline(tallies)")
         .selectExpr("*", "try_divide(agreeing, compared) AS agreement")
     )
+
+
+def transcript_overview(transcript_db: DataFrame, sites: DataFrame, scores: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Each transcript of either build with what the other resources hold for it, to check a release.
+
+    These are its `loeuf`, the recurrent variants whose gene set has its gene (`rcnv_ids`), and the
+    population's deletions and duplications that overlap it (`n_sites`).
+    """
+    key = ["genome_version", "seqname", "transcript_id"]
+    described = [*key, "gene_id", "transcript_problematic_regions_overlap"]
+    rows = transcript_db.select(*described, *TRANSCRIPT).distinct()
+    copy_number_sites = sites.where(f"sv_type IN ({literals(CNV_TYPES)})").select("genome_version", "chrom", *POSITIONS)
+    spans = rows.selectExpr(*key, *TRANSCRIPT, "concat('chr', seqname) AS chrom")
+    overlapping = overlap_join(copy_number_sites, spans, ["genome_version", "chrom"], TRANSCRIPT).groupBy(*key).count()
+    members = (geneset_members(catalog, build).withColumn("genome_version", F.lit(build)) for build in BUILDS)
+    entries = reduce(DataFrame.union, members).groupBy("genome_version", "gene_id").agg(F.expr("collect_set(rcnv_id) AS ids"))
+    return (
+        rows.join(overlapping, key, "left")
+        .join(scores.selectExpr("transcript AS transcript_id", "loeuf"), "transcript_id", "left")
+        .join(entries, ["genome_version", "gene_id"], "left")
+        .selectExpr(*described, "loeuf", "sort_array(coalesce(ids, array())) AS rcnv_ids", "coalesce(count, 0) AS n_sites")
+    )

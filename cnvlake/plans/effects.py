@@ -13,6 +13,7 @@ from cnvlake.functions import consequences
 from cnvlake.functions.calls import CNV_ID, LENGTH
 from cnvlake.functions.intervals import POSITIONS, TRANSCRIPT, Span, percent_of, shared_bases
 from cnvlake.operators.interval_join import IntervalIndex
+from cnvlake.operators.lookup import Lookup
 from cnvlake.plans.calls import VARIANT, valid_calls
 from cnvlake.plans.gene_model import transcript_structures
 from cnvlake.plans.population import with_frequency_lists
@@ -46,6 +47,15 @@ class NearbyTranscripts:
         self._builds = ["genome_version"] if by_build else []
         keys = [*self._builds, "chrom"]
         targets = transcript_structures(features).select(*keys, "transcript_id", *TRANSCRIPT, *columns)
+        self._details = None
+        if "exons" in columns:
+            # The pairs are sorted to find the intergenic variants, so the wide exon lists join only after that.
+            details = targets.selectExpr("monotonically_increasing_id() AS _transcript", "struct(*) AS _details")
+            self._details = Lookup(details, ["_transcript"])
+            self._wide = [f"_details.{name}" for name in ("transcript_id", *columns)]
+            targets = self._details.table.select("_transcript", *(f"_details.{name}" for name in (*keys, *TRANSCRIPT)))
+            if "canonical" in columns:
+                _require_canonical(self._details.table.select("_details.canonical"))
         self._index = IntervalIndex(targets, keys, Span(f"transcript_start - {flank}", f"transcript_stop + {flank}"))
 
     def pair(self, variants: DataFrame) -> DataFrame:
@@ -54,10 +64,18 @@ class NearbyTranscripts:
         Adds the bases they share (`overlap_bp`) and the percentage of the transcript that is (`overlap_pc`).
         """
         shared = shared_bases(POSITIONS, TRANSCRIPT)
-        return (
-            self._index.left_join(variants, [*self._builds, *VARIANT])
-            .selectExpr("*", f"if(transcript_start IS NULL, NULL, {shared}) AS overlap_bp")
-            .selectExpr("*", f"if(overlap_bp > 0, {percent_of('overlap_bp', TRANSCRIPT)}, NULL) AS overlap_pc")
+        pairs = self._index.left_join(variants, [*self._builds, *VARIANT])
+        if self._details:
+            pairs = self._details.join(pairs, "left").select("*", *self._wide).drop("_transcript", "_details")
+        pairs = pairs.selectExpr("*", f"if(transcript_start IS NULL, NULL, {shared}) AS overlap_bp")
+        return pairs.selectExpr("*", f"if(overlap_bp > 0, {percent_of('overlap_bp', TRANSCRIPT)}, NULL) AS overlap_pc")
+
+
+def _require_canonical(transcripts: DataFrame) -> None:
+    if transcripts.where("canonical").isEmpty() and not transcripts.isEmpty():
+        raise ValueError(
+            "The gene model marks no transcript as canonical, so no recurrent variant could be flagged. "
+            "Give a list of canonical transcripts, or run choose-canonical-transcripts first"
         )
 
 

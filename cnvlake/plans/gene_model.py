@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from cnvlake.functions.intervals import TRANSCRIPT
 from cnvlake.functions.parsing import gtf_attribute, has_gtf_tag
-from cnvlake.functions.sql import exprs, literals
+from cnvlake.functions.sql import EARLIER_ROWS, exprs, literals, over
 from cnvlake.operators.coverage import Coverage
 
 TRANSCRIPT_KEY = ["genome_version", "transcript_id"]
@@ -43,6 +43,47 @@ def with_canonical_tags(features: DataFrame, canonical: DataFrame) -> DataFrame:
     )
 
 
+def canonical_choices(features: DataFrame, listed: DataFrame | None = None) -> DataFrame:
+    """One transcript for every gene of each build, and the `basis` on which it was chosen.
+
+    A gene's candidates are its tagged transcripts, else those that `listed` names by `transcript_id`,
+    else all. The one with the most coding bases wins, then the most exon bases, then the smallest id.
+    """
+    reached = f"max(end_pos) {over([*TRANSCRIPT_KEY, 'feature'], 'start_pos, end_pos', EARLIER_ROWS)}"
+    lengths = (
+        parsed_features(features, "CDS", "exon")
+        .selectExpr(*TRANSCRIPT_KEY, "feature", f"greatest(end_pos - greatest(start_pos - 1, {reached}), 0) AS bases")
+        .groupBy(*TRANSCRIPT_KEY)
+        .agg(*exprs("sum(if(feature = 'CDS', bases, 0)) AS coding_length", "sum(if(feature = 'exon', bases, 0)) AS exon_length"))
+    )
+    rows = transcripts(features).groupBy(*TRANSCRIPT_KEY, "gene_id").agg(F.expr("bool_or(canonical) AS is_tagged"))
+    names = (rows.where("false") if listed is None else listed).selectExpr("transcript_id AS listed").distinct()
+    gene = ["genome_version", "gene_id"]
+    return (
+        rows.join(lengths, TRANSCRIPT_KEY, "left")
+        .fillna(0, ["coding_length", "exon_length"])
+        .join(names, F.expr("transcript_id = listed"), "left")
+        .selectExpr("*", "CASE WHEN is_tagged THEN 0 WHEN listed IS NOT NULL THEN 1 ELSE 2 END AS tier")
+        .selectExpr(
+            *gene,
+            "transcript_id",
+            "array('tag', 'list', 'longest')[tier] AS basis",
+            f"count(*) {over(gene, 'tier')} AS n_candidates",
+            "coding_length",
+            "exon_length",
+            f"row_number() {over(gene, 'tier, coding_length DESC, exon_length DESC, transcript_id')} AS place",
+        )
+        .where("place = 1")
+        .drop("place")
+    )
+
+
+def without_canonical_tags(features: DataFrame) -> DataFrame:
+    """Remove the canonical tag wherever it is an attribute of its own, and not part of a quoted value."""
+    untagged = rf"""regexp_replace(attribute_text, r'(?<![^;])\s*tag "{_CANONICAL_TAG}";?|("[^"]*")', '$1')"""
+    return features.withColumn("attribute_text", F.expr(untagged))
+
+
 def feature_table(features: DataFrame) -> DataFrame:
     """Every feature in typed form, with the empty string for a missing attribute."""
     return parsed_features(features).drop("seqname").fillna("", list(_ATTRIBUTES))

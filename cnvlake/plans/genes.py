@@ -1,6 +1,7 @@
 """The gene database: one typed row per variant and transcript, with constraint and metadata."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from cnvlake.functions import effects as cells
 from cnvlake.functions.calls import CNV_ID
@@ -41,11 +42,11 @@ def typed_effects(effects: DataFrame) -> DataFrame:
     )
 
 
-def constraint_scores(constraints: DataFrame) -> DataFrame:
+def constraint_scores(constraints: DataFrame, *kept: str) -> DataFrame:
     """Each transcript's LOEUF score as a number; lower means less tolerant of losing a copy.
 
     `in_universe` marks the one row per gene that gene-level reports use: the canonical transcript
-    under its Ensembl id. The same genes come again under other id schemes.
+    under its Ensembl id. The same genes come again under other id schemes. The `kept` columns follow.
     """
     return constraints.selectExpr(
         "transcript",
@@ -54,6 +55,7 @@ def constraint_scores(constraints: DataFrame) -> DataFrame:
         *(["mane_select"] if "mane_select" in constraints.columns else []),
         f"{to_number('lof_oe_ci_upper')} AS loeuf",
         "(canonical AND startswith(gene_id, 'ENS')) IS TRUE AS in_universe",
+        *kept,
     )
 
 
@@ -76,8 +78,12 @@ def gene_database(effects: DataFrame, constraints: DataFrame, transcript_db: Dat
 
 
 def call_gene_table(cnv_db: DataFrame, gene_db: DataFrame) -> DataFrame:
-    """Every call with every gene row of its variant, or once with nulls if there is none."""
-    return Lookup(gene_db, ["cnv_id"]).join(cnv_db, "left")
+    """Every call with every gene row of its variant, or once with nulls if there is none.
+
+    Both tables grow with the cohort. Each is read and shuffled once, and adaptive execution splits the
+    partitions of common variants.
+    """
+    return cnv_db.join(gene_db, "cnv_id", "left")
 
 
 def with_gene_counts(cnv_db: DataFrame, gene_db: DataFrame) -> DataFrame:
@@ -88,6 +94,15 @@ def with_gene_counts(cnv_db: DataFrame, gene_db: DataFrame) -> DataFrame:
     return Lookup(counts, ["cnv_id"]).join(cnv_db, "left").fillna(0, ["gene_rows", "exonic_genes"])
 
 
+def with_call_counts(gene_db: DataFrame, cnv_db: DataFrame) -> DataFrame:
+    """Add to each gene row its variant's `call_rows`, `n_samples`, `n_cohorts` and recurrent flag."""
+    counts = ["count(*) AS call_rows", "count(DISTINCT sample_id) AS n_samples", "count(DISTINCT cohort_tag) AS n_cohorts"]
+    variants = cnv_db.groupBy("cnv_id").agg(*exprs(*counts))
+    flags = cnv_db.where("rcnv_id IS NOT NULL").groupBy("cnv_id").agg(F.min("rcnv_id").alias("rcnv_id"))
+    counted = gene_db.join(variants, "cnv_id", "left").fillna(0, ["call_rows", "n_samples", "n_cohorts"])
+    return counted.join(flags, "cnv_id", "left")
+
+
 def variant_summaries(gene_db: DataFrame) -> DataFrame:
     """One line per variant: its genes, its consequences and the most constrained gene that it hits."""
     among_hits = f"FILTER (WHERE {IS_CANONICAL_HIT})"

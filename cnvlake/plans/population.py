@@ -20,7 +20,12 @@ def population_sites(records: DataFrame) -> DataFrame:
     return _typed_sites(records).drop("info")
 
 
-def _typed_sites(records: DataFrame) -> DataFrame:
+def with_site_columns(records: DataFrame) -> DataFrame:
+    """`population_sites` together with the VCF columns, so that the annotator can read the table too."""
+    return _typed_sites(records, "pos", "ref_allele", "alt_allele", "qual", "filter_status")
+
+
+def _typed_sites(records: DataFrame, *kept: str) -> DataFrame:
     def frequency_text(population: str) -> str:
         cases = (
             f"WHEN '{build}' THEN {info_value(fields[population])}"
@@ -41,6 +46,7 @@ def _typed_sites(records: DataFrame) -> DataFrame:
             f"{info_value('SVTYPE')} AS sv_type",
             *(f"{frequency_text(name)} AS af_{name}" for name in _POPULATIONS),
             "info",
+            *kept,
         )
         .withColumns({name: F.expr(to_number(name)) for name in frequencies})
         .selectExpr("*", f"greatest({', '.join(frequencies)}) AS max_af")

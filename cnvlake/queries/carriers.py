@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cnvlake.jobs.models import sketch_carriers
 from cnvlake.plans import carriers
-from cnvlake.queries.study import Study
+from cnvlake.queries.study import REPORTED_BUILD, Study
 from cnvlake.session import concurrently
 
 
@@ -37,5 +37,6 @@ def top_genes_by_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_gene_carriers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct carriers per gene over all GRCh38 cohorts, estimated from stored per-cohort sketches."""
     study = Study(spark, data_dir)
-    sketches = sketch_carriers(spark, study.calls(), study.gene_rows(), f"{study.scratch}/sketches.parquet")
+    output = f"{study.scratch}/sketches.parquet"
+    sketches = sketch_carriers(spark, study.calls(), study.gene_rows(), output, REPORTED_BUILD)
     return carriers.estimated_carriers(sketches)

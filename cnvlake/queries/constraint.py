@@ -17,15 +17,16 @@ def sample_gene_carriers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gene_carrier_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Carriers of every gene by type, without and with the quality filter."""
-    constraints = Study(spark, data_dir).table("gene_constraints")
-    return constraint.gene_carrier_counts(sample_gene_carriers(spark, data_dir), constraints).drop("rank")
+    study = Study(spark, data_dir)
+    carriers = constraint.carriage(study.cnv_db(), study.gene_rows())
+    return constraint.gene_carrier_counts(carriers, study.table("gene_constraints")).drop("rank")
 
 
 def constraint_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The constraint curve: carrier frequency by windows of genes ranked by LOEUF."""
     study = Study(spark, data_dir)
     inputs = study.cnv_db(), study.gene_rows(), study.table("gene_constraints")
-    return reports.constraint_report(spark, *inputs, f"{study.scratch}/constraint_curve.tsv")
+    return reports.constraint_report(spark, *inputs, f"{study.scratch}/constraint_curve.tsv", build=REPORTED_BUILD)
 
 
 def constraint_report_by_cohort(spark: SparkSession, data_dir: str) -> DataFrame:

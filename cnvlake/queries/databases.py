@@ -56,7 +56,7 @@ def build_call_gene_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every GRCh38 call with every gene row of its variant."""
     study = Study(spark, data_dir)
     output = f"{study.scratch}/call_genes.parquet"
-    return databases.build_call_gene_table(spark, study.cnv_db(), study.gene_db(), output)
+    return databases.build_call_gene_table(spark, study.cnv_db(), study.gene_db(), output, REPORTED_BUILD)
 
 
 def variant_gene_summary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ from cnvlake.functions.sql import literal, literals, quoted
 from cnvlake.genome import BUILDS, check_build
 from cnvlake.sources.headings import read_by_headings, read_headed_text, with_standard_names, with_types
 from cnvlake.sources.schemas import BED, GENESETS, LOCI, REGIONS
-from cnvlake.sources.tables import Source, existing_paths, write_table
+from cnvlake.sources.tables import UNQUOTED_TSV, Source, existing_paths, write_table
 
 # The heading of each column in a catalog file.
 REGION_HEADINGS = {
@@ -40,27 +40,45 @@ def write_regions(regions: DataFrame, path: str) -> None:
     write_table(ordered.withColumnsRenamed(REGION_HEADINGS), path)
 
 
-def read_region_sets(spark: SparkSession, files: Mapping[str, str]) -> DataFrame:
-    """A region catalog from named files, plain or gzipped, with each name as `region_label`.
+def read_intervals(
+    spark: SparkSession, source: str | Sequence[str], header: bool = True, positions: Sequence[int] = (1, 2, 3)
+) -> DataFrame:
+    """BED-style intervals with their `genome_version`, from tab-separated text that is plain or gzipped.
 
-    A file is headered tab-separated text that starts with chromosome, start and end. One without a
-    genome version column applies to both builds.
+    `positions` are the fields, counted from 1, of chromosome, start and end. Without a `header`, lines
+    that start with `#` are comments. A file without a genome version column applies to both builds.
     """
-    sets = []
-    for name, source in files.items():
-        for path, rows in read_headed_text(spark, source):
-            if len(rows.columns) < len(BED):
-                raise ValueError(f"{path} must start with chromosome, start and end columns")
-            rows = with_standard_names(rows, {"genome_version": REGION_HEADINGS["genome_version"]})
-            build = "genome_version" if "genome_version" in rows.columns else literals(BUILDS)
-            sets.append(
-                rows.selectExpr(
-                    *(f"{quoted(heading)} AS {column}" for heading, column in zip(rows.columns, BED)),
-                    f"{literal(name)} AS region_label",
-                    f"explode(array({build})) AS genome_version",
-                )
-            )
-    return with_types(reduce(DataFrame.union, sets), REGIONS)
+    if len(positions) != len(BED) or min(positions) < 1:
+        raise ValueError(f"Expected the fields of chromosome, start and end, counted from 1; got {positions}")
+    if header:
+        parts = read_headed_text(spark, source)
+    else:
+        reader = spark.read.schema(", ".join(f"field{n} string" for n in range(max(positions))))
+        parts = [(source, reader.options(**UNQUOTED_TSV).csv(existing_paths(spark, source), comment="#"))]
+
+    tables = []
+    for path, rows in parts:
+        if len(rows.columns) < max(positions):
+            raise ValueError(f"{path} has too few columns for chromosome, start and end")
+        headings = [rows.columns[position - 1] for position in positions]
+        if headings[1].isdigit() and headings[2].isdigit():
+            raise ValueError(f"{path} starts with an interval; read it as a file without a header")
+        rows = with_standard_names(rows, {"genome_version": REGION_HEADINGS["genome_version"]})
+        build = "genome_version" if "genome_version" in rows.columns else literals(BUILDS)
+        columns = (f"{quoted(heading)} AS {column}" for heading, column in zip(headings, BED))
+        tables.append(rows.selectExpr(*columns, f"explode(array({build})) AS genome_version"))
+    return with_types(reduce(DataFrame.union, tables), BED)
+
+
+def read_region_sets(
+    spark: SparkSession, files: Mapping[str, str], header: bool = True, positions: Sequence[int] = (1, 2, 3)
+) -> DataFrame:
+    """A region catalog from named files for `read_intervals`, with each name as `region_label`."""
+    sets = (
+        read_intervals(spark, source, header, positions).selectExpr("*", f"{literal(name)} AS region_label")
+        for name, source in files.items()
+    )
+    return reduce(DataFrame.union, sets).select(*REGIONS)
 
 
 def read_track_lines(spark: SparkSession, files: Iterable[Sequence[str]]) -> DataFrame:

@@ -1,10 +1,10 @@
 """A folder that holds a study's input tables, each as `<name>.parquet`."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from cnvlake.functions.sql import literal
-from cnvlake.genome import check_build
-from cnvlake.session import apply_defaults
+from cnvlake.functions.sql import literal, literals
+from cnvlake.genome import BUILDS, check_build
 from cnvlake.sources.schemas import TABLES, ddl
 
 
@@ -12,7 +12,7 @@ class Dataset:
     """Reads the tables listed in `schemas.TABLES` from one folder."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.spark = apply_defaults(spark)
+        self.spark = spark
         self.folder = folder
 
     def path(self, name: str) -> str:
@@ -21,10 +21,37 @@ class Dataset:
     def table(self, name: str, build: str | None = None) -> DataFrame:
         """A table with its declared schema; with `build`, only that genome version's rows."""
         rows = self.spark.read.schema(ddl(TABLES[name])).parquet(self.path(name))
-        return of_build(rows, build) if build else rows
+        return rows.where(f"genome_version = {literal(check_build(build))}") if build else rows
 
 
 def of_build(rows: DataFrame, build: str) -> DataFrame:
-    """The rows of one genome version. A table that names no version is taken to be of that one."""
-    condition = f"genome_version = {literal(check_build(build))}"
-    return rows.where(condition) if "genome_version" in rows.columns else rows
+    """The rows of one genome version, which includes those that name none.
+
+    Only rows of the other version are left out. One that names an unknown version fails the job.
+    """
+    check_build(build)
+    if not _names_build(rows):
+        return rows
+    complaint = f"concat('Unknown genome version ', genome_version, '; expected one of {', '.join(BUILDS)}')"
+    is_known = f"if(genome_version IN ({literals(BUILDS)}), true, raise_error({complaint}))"
+    return without_other_builds(rows, build).where(is_known)
+
+
+def without_other_builds(rows: DataFrame, build: str) -> DataFrame:
+    """Leave out the rows of every other known version, and give `build` to those that name none."""
+    others = literals(name for name in BUILDS if name != check_build(build))
+    kept = rows.where(f"genome_version IS NULL OR genome_version NOT IN ({others})")
+    return kept.withColumn("genome_version", F.expr(f"coalesce(nullif(genome_version, ''), {literal(build)})"))
+
+
+def of_one_build(rows: DataFrame, build: str | None) -> DataFrame:
+    """`of_build`; or without `build`, all rows if they are of one version. Variant ids mean nothing across versions."""
+    if build:
+        return of_build(rows, build)
+    if _names_build(rows) and len(rows.select("genome_version").dropna().distinct().take(2)) > 1:
+        raise ValueError("The calls are of more than one genome version; choose one with `build`")
+    return rows
+
+
+def _names_build(rows: DataFrame) -> bool:
+    return "genome_version" in map(str.lower, rows.columns)

@@ -4,9 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from contextlib import closing
+from itertools import islice
 
 from pyspark.sql import SparkSession
 
+# Up to this many files are looked at one by one. For more, a Spark job is faster.
+FEW_FILES = 64
+
 
 class Location:
     """A file or folder. Only names, sizes and a few lines of text pass through here, never tables."""
@@ -45,6 +49,18 @@ class Location:
         """Path, size and modification time of every file that Spark would read here, by path."""
         return sorted(self._walk(self._fs.globStatus(self._path) or []))
 
+    def few_data_files(self) -> list[tuple[str, int, int]] | None:
+        """`data_files`, or None if there are more than `FEW_FILES`."""
+        files = list(islice(self._walk(self._fs.globStatus(self._path) or []), FEW_FILES + 1))
+        return sorted(files) if len(files) <= FEW_FILES else None
+
+    def version(self) -> list:
+        """A small value that changes whenever a file here is added, removed or rewritten."""
+        if (files := self.few_data_files()) is not None:
+            return files
+        listing = self._spark.read.load(str(self), "binaryFile", recursiveFileLookup=True)
+        return list(listing.selectExpr("count(*)", "bit_xor(xxhash64(path, length, modificationTime))").first())
+
     def first_line(self, skip: str | None = None) -> str | None:
         """The first line, decompressed, that is neither blank nor starts with `skip`."""
         with closing(self._lines()) as lines:
@@ -61,6 +77,11 @@ class Location:
         with closing(self._fs.create(self._path, False)) as stream:
             stream.write(bytearray(content))
 
+    def copy_to(self, target: Location) -> None:
+        """Copy a file to a path that does not exist yet."""
+        copy = self._java("org.apache.hadoop.fs.FileUtil").copy
+        copy(self._fs, self._path, target._fs, target._path, False, False, self._conf)
+
     def move_to(self, target: Location) -> None:
         """Rename to a path that does not exist yet, creating its parent folders."""
         self._fs.mkdirs(target.parent._path)

@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cnvlake.functions.sql import literal
 from cnvlake.genome import check_build
+from cnvlake.session import scratch_folder
 from cnvlake.sources.dataset import of_build
+from cnvlake.sources.files import Location
 from cnvlake.sources.headings import read_by_headings, require_columns, with_types
 from cnvlake.sources.schemas import GTF, TABLES, VCF, ddl
 from cnvlake.sources.tables import UNQUOTED_TSV, Source, existing_paths, extension, is_tab_separated, read_table
@@ -36,10 +38,18 @@ def _read_build(
 ) -> DataFrame:
     check_build(build)
     if is_tab_separated(source):
-        paths = existing_paths(spark, source)
-        if any(extension(path) == "bgz" for path in paths):
-            raise ValueError(f"Spark only decompresses block-gzipped files that are named .gz: {source}")
+        paths = [_readable(spark, path) for path in existing_paths(spark, source)]
         rows = spark.read.schema(ddl(columns)).options(**UNQUOTED_TSV).csv(paths, comment="#")
     else:
         rows = of_build(require_columns(read_table(spark, source), columns, what), build)
     return rows.selectExpr(*columns, f"{literal(build)} AS genome_version")
+
+
+def _readable(spark: SparkSession, path: str) -> str:
+    """Block gzip is valid gzip, but Spark goes by the name. So `.bgz` files are copied to shared storage as `.gz`."""
+    if extension(path) != "bgz":
+        return path
+    staged = Location(spark, scratch_folder(spark))
+    for number, (file, _, _) in enumerate(Location(spark, path).data_files()):
+        Location(spark, file).copy_to(staged / f"{number}.gz")
+    return str(staged)

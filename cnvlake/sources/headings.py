@@ -4,12 +4,15 @@ from collections import defaultdict
 from collections.abc import Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from functools import partial, reduce
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from cnvlake.functions.sql import literal, quoted
-from cnvlake.sources.files import Location
+from cnvlake.session import checkpoint
+from cnvlake.sources.files import FEW_FILES, Location
 from cnvlake.sources.tables import UNQUOTED_TSV, Source, existing_paths, is_tab_separated, read_table
 
 _FILES_OPENED_AT_ONCE = 16
@@ -23,26 +26,53 @@ def read_headed_text(
     Returns one table for each distinct header, with the path of one file that has it. With
     `preamble`, files open with lines that start so, and the header starts with its first character.
     """
-    files = [file for path in existing_paths(spark, source) for file, _, _ in Location(spark, path).data_files()]
-    with ThreadPoolExecutor(_FILES_OPENED_AT_ONCE) as pool:
-        headers = pool.map(lambda file: Location(spark, file).first_line(skip=preamble), files)
-    layouts = defaultdict(list)
-    for file, header in zip(files, headers):
-        if header:
-            layouts[header].append(file)
+    paths = existing_paths(spark, source)
+    listings = [Location(spark, path).few_data_files() for path in paths[: FEW_FILES + 1]]
+    if len(paths) > FEW_FILES or None in listings:
+        layouts = _layouts_of_many(spark, paths, preamble)
+    else:
+        layouts = _layouts_of_few(spark, [file for listing in listings for file, _, _ in listing], preamble)
     if not layouts:
         raise ValueError(f"No file with a header line in {source}")
 
     tables = []
     for header, paths in layouts.items():
         schema = StructType([StructField(name, StringType()) for name in header.split("\t")])
-        reader = spark.read.schema(schema).options(**UNQUOTED_TSV)
+        reader = spark.read.schema(schema).options(**UNQUOTED_TSV, recursiveFileLookup=True)
         comment = preamble[0] if preamble else None
         is_commented = comment is not None and header.startswith(comment)
         tables.append((paths[0], reader.csv(paths, header=not is_commented, comment=comment)))
     return tables
 
 
+def _layouts_of_few(spark: SparkSession, files: list[str], preamble: str | None) -> dict[str, list[str]]:
+    """The files under each header line."""
+    with ThreadPoolExecutor(_FILES_OPENED_AT_ONCE) as pool:
+        headers = pool.map(lambda file: Location(spark, file).first_line(skip=preamble), files)
+    layouts = defaultdict(list)
+    for file, header in zip(files, headers):
+        if header:
+            layouts[header].append(file)
+    return layouts
+
+
+def _layouts_of_many(spark: SparkSession, paths: list[str], preamble: str | None) -> dict[str, list[str]]:
+    """The same from a job that reads each file's first split. File names are fetched only if headers differ."""
+    lines = spark.read.text(paths, recursiveFileLookup=True).where("_metadata.file_block_start = 0")
+    lines = lines.selectExpr("_metadata.file_path AS file", "trim(LEADING '\N{BYTE ORDER MARK}' FROM value) AS line")
+    headers = checkpoint(
+        lines.where("line != ''" + (f" AND NOT startswith(line, {literal(preamble)})" if preamble else ""))
+        .selectExpr("*", "monotonically_increasing_id() AS position")
+        .groupBy("file")
+        .agg(F.min_by("line", "position").alias("header"))
+    )
+    distinct = headers.select("header").distinct().take(2)
+    if len(distinct) < 2:
+        return {row.header: paths for row in distinct}
+    layouts = headers.groupBy("header").agg(F.expr("sort_array(collect_list(file)) AS files")).orderBy("files")
+    return {header: list(map(unquote, files)) for header, files in layouts.collect()}
+
+
 def read_by_headings(
     spark: SparkSession,
     source: Source,
@@ -86,6 +116,8 @@ def with_types(rows: DataFrame, types: Mapping[str, str]) -> DataFrame:
         name, data_type = quoted(field.name), types.get(field.name.lower(), "string")
         if data_type == "string" or not isinstance(field.dataType, StringType):
             return name
+        if data_type == "array<string>":
+            return f"split({name}, ',') AS {name}"
         complaint = f"concat({literal(f'Column {field.name} must be {data_type} but holds ')}, {name})"
         unreadable = f"if({name} != 'NA', raise_error({complaint}), NULL)"
         return f"coalesce(try_cast({name} AS {data_type}), {unreadable}) AS {name}"

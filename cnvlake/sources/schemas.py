@@ -68,6 +68,14 @@ VCF = (
 BED = _text("chrom") | _POSITIONS
 REGIONS = BED | _text("region_label") | BUILD
 
+TRANSCRIPT_DB = {
+    **_text("transcript_id", "gene_name"),
+    "transcript_start": "bigint",
+    "transcript_stop": "bigint",
+    "exon_count": "bigint",
+    "transcript_problematic_regions_overlap": "double",
+}
+
 LOCI = _text("rcnv_id", "locus_grch37", "locus_grch38", "citation")
 GENESETS = LOCI | _text("geneset_grch37", "geneset_grch38")
 

@@ -9,6 +9,7 @@ import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
 from cnvlake.functions.sql import literal, quoted
@@ -132,7 +133,10 @@ def write_parquet(rows: DataFrame, path: str, codec: str = "zstd", partition_by:
 def stored(rows: DataFrame, path: str, header: bool = True, **options) -> DataFrame:
     """Write a table with `write_table` and return it as read back from `path`."""
     write_table(rows, path, header=header, **options)
-    return read_table(rows.sparkSession, path, rows.schema, header)
+    lists = [field for field in rows.schema if isinstance(field.dataType, ArrayType) and is_text(path)]
+    cells = StructType([StructField(field.name, StringType()) if field in lists else field for field in rows.schema])
+    restored = {field.name: F.split(quoted(field.name), ",").cast(field.dataType.simpleString()) for field in lists}
+    return read_table(rows.sparkSession, path, cells, header).withColumns(restored)
 
 
 def _as_cell(field: StructField, layout: str, flatten: bool) -> str:

@@ -1,15 +1,27 @@
 """Reading arriving files, and storing each portion's result exactly once."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from cnvlake.session import SHUFFLE_PARTITIONS, shuffle_partitions
-from cnvlake.sources.schemas import CALLS, ddl
+from cnvlake.functions.sql import quoted
+from cnvlake.session import SHUFFLE_PARTITIONS
+from cnvlake.sources.calls import BUILD_HEADING, CALL_HEADINGS
+from cnvlake.sources.headings import require_columns, with_standard_names, with_types
+from cnvlake.sources.schemas import CALL_CORE, CALLS, ddl
 from cnvlake.sources.tables import UNQUOTED_TSV, read_table, write_parquet
 
+# State grows with the cohort, so it is kept on the executors' disks unless the session chooses otherwise.
+_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 # All rows of a portion share one `current_timestamp()`, which Spark logs and reuses on a replay.
 # So a group in the streaming state is new exactly if its earliest and latest arrival are equal.
 ARRIVAL = "current_timestamp() AS arrived_at"
@@ -20,27 +32,40 @@ IS_FIRST_SEEN = "min(arrived_at) = max(arrived_at) AS first_seen"
 class Inbox:
     """A folder, or a tree of folders, in which complete files appear.
 
-    `file_format` is `parquet`, or `tsv` for headered text with the declared columns in order.
-    `max_bytes` limits one portion, so that a backlog is worked off in steps.
+    `file_format` is `parquet` or `tsv`. Text files must all have the header line `headings`, by default
+    every declared column in order; another header or an unreadable cell stops the query. `max_bytes`
+    limits one portion, so that a backlog is worked off in steps.
     """
 
     folder: str
     file_format: str = "parquet"
     max_bytes: int = 64 * 2**30
+    headings: Sequence[str] = ()
+
+    @classmethod
+    def parse(cls, text: str) -> "Inbox":
+        """`folder` for Parquet, or `folder#heading,heading,...` for tab-separated text."""
+        folder, _, headings = text.partition("#")
+        return cls(folder, "tsv", headings=headings.split(",")) if headings else cls(folder)
 
     def read(self, spark: SparkSession, columns: Mapping[str, str] = CALLS) -> DataFrame:
-        """The arriving rows as a stream with a declared schema."""
-        reader = spark.readStream.schema(ddl(columns)).options(
+        """The arriving rows as a stream with the declared `columns`, null where absent, and any further text."""
+        reader = spark.readStream.options(
             recursiveFileLookup=True,
             maxBytesPerTrigger=self.max_bytes,
             # By default a file would be ignored if it is a week older than the newest one.
             maxFileAge="36500d",
         )
         if self.file_format == "parquet":
-            return reader.parquet(self.folder)
-        if self.file_format == "tsv":
-            return reader.options(**UNQUOTED_TSV).csv(self.folder, header=True)
-        raise ValueError(f"Unknown file format {self.file_format!r}; expected parquet or tsv")
+            return reader.schema(ddl(columns)).parquet(self.folder)
+        if self.file_format != "tsv":
+            raise ValueError(f"Unknown file format {self.file_format!r}; expected parquet or tsv")
+        reader = reader.schema(ddl({quoted(heading): "string" for heading in self.headings or columns}))
+        cells = reader.options(**UNQUOTED_TSV).csv(self.folder, header=True, enforceSchema=False)
+        cells = with_standard_names(cells, {name: name for name in columns} | CALL_HEADINGS | BUILD_HEADING)
+        require_columns(cells, [name for name in CALL_CORE if name in columns], f"The header of {self.folder}")
+        absent = {name: F.lit(None).cast(kind) for name, kind in columns.items() if name not in cells.columns}
+        return with_types(cells, columns).withColumns(absent)
 
 
 def follow(
@@ -60,12 +85,23 @@ def follow(
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = stream.writeStream.outputMode(mode).foreachBatch(handle).trigger(**trigger)
     spark = stream.sparkSession
-    usual = shuffle_partitions(spark)
-    spark.conf.set(SHUFFLE_PARTITIONS, state_partitions or usual)
+    settings = {key: value for key, value in _STATE_SETTINGS.items() if spark.conf.get(key, None) is None}
+    settings |= {SHUFFLE_PARTITIONS: state_partitions} if state_partitions else {}
+    # A query copies the session's settings when it starts, so they are changed only for that moment.
+    usual = {key: spark.conf.get(key, None) for key in settings}
     try:
+        _configure(spark, settings)
         return writer.start(checkpointLocation=f"{output}/checkpoint")
     finally:
-        spark.conf.set(SHUFFLE_PARTITIONS, usual)
+        _configure(spark, usual)
+
+
+def _configure(spark: SparkSession, settings: Mapping[str, object]) -> None:
+    for key, value in settings.items():
+        if value is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, value)
 
 
 def append_portion(rows: DataFrame, table: str, portion: int) -> DataFrame:

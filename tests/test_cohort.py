@@ -70,6 +70,17 @@ def test_the_command_line_publishes_every_product(spark, arguments, tmp_path):
     summary = json.loads((docs / "run_summary.json").read_text())
     assert (summary["cohort_tag"], summary["genome_version"]) == ("pilot", "GRCh38")
     assert summary["input"] == [arguments["calls"]] and summary["duration_seconds"] > 0
+    assert (summary["window_size"], summary["threshold"]) == (1000, 0.5) and summary["quality_column"]
+
+
+def test_an_untagged_gene_model_needs_a_list_of_canonical_transcripts(spark, arguments, tmp_path):
+    untagged = transcript(1, [(1_000, 2_000)], canonical=False) + transcript(2, [(3_000, 4_000)], canonical=False)
+    write_table(table(spark, "gene_features", untagged), arguments["resources"].gene_model)
+    with pytest.raises(ValueError, match="no transcript as canonical"):
+        annotate_cohort(spark, **arguments)
+    (tmp_path / "canonical.tsv").write_text("transcript_id\nT1\nT2\n")
+    arguments["resources"] = replace(arguments["resources"], canonical=f"{tmp_path}/canonical.tsv")
+    assert bag(annotate_cohort(spark, **arguments), "rcnv_id")["1q_del",] == 2
 
 
 def test_a_resumed_run_redoes_only_what_changed_or_was_unfinished(spark, arguments, tmp_path):
@@ -112,9 +123,9 @@ def test_the_command_line_runs_dataset_queries(spark, data_dir, tmp_path):
 
 
 def test_the_command_line_names_an_unreadable_cell(spark, tmp_path):
-    (tmp_path / "typo.tsv").write_text(CALLS.replace("50001", "50,001"))
+    (tmp_path / "typo.tsv").write_text("chrom\tstart_pos\nchr1\t50,001\n")
     with pytest.raises(SystemExit, match="^cnvlake: Column start_pos must be bigint but holds 50,001$"):
-        cli.main(["ingest-calls", "--calls", f"{tmp_path}/typo.tsv", "--output", f"{tmp_path}/calls.parquet"])
+        cli.main(["convert-table", "--table", f"{tmp_path}/typo.tsv", "--output", f"{tmp_path}/calls.parquet"])
 
 
 @pytest.mark.parametrize("job", cli.JOBS, ids=lambda job: job.__name__)

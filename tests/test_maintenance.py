@@ -69,10 +69,13 @@ def test_amending_rewrites_only_the_files_it_must(spark, numbers, tmp_path):
     assert spark.read.parquet(backup).count() == 2
 
 
-def test_a_nested_table_cannot_be_amended(spark, tmp_path):
-    write_table(spark.range(2).selectExpr("id", "id AS part"), f"{tmp_path}/t.parquet", partition_by=["part"])
-    with pytest.raises(ValueError, match="flat folder"):
-        amend(spark, f"{tmp_path}/t.parquet", insert=spark.range(1))
+def test_a_partitioned_table_is_amended_folder_by_folder(spark, tmp_path):
+    path = f"{tmp_path}/t.parquet"
+    write_table(spark.range(4).selectExpr("id", "concat('a b:', id % 2) AS part"), path, partition_by=["part"])
+    amend(spark, path, delete=Lookup(spark.range(1, 3), ["id"]))
+    assert bag(read_table(spark, path)) == {(0, "a b:0"): 1, (3, "a b:1"): 1}
+    amend(spark, path, delete=Lookup(spark.range(4), ["id"]))
+    assert read_table(spark, path).columns == ["id", "part"] and read_table(spark, path).isEmpty()
 
 
 @pytest.mark.parametrize("rename", range(5))

@@ -2,18 +2,20 @@
 
 import gzip
 from datetime import UTC, datetime
+from functools import partial
 
 import pyarrow.parquet as pq
 import pytest
 
 from cnvlake.jobs import intake, resources
-from cnvlake.jobs.databases import add_region_overlaps
+from cnvlake.jobs.databases import add_region_overlaps, build_cnv_db
 from cnvlake.plans.gene_model import feature_table
 from cnvlake.plans.genes import constraint_scores
 from cnvlake.plans.population import population_sites
 from cnvlake.sources.calls import read_calls
 from cnvlake.sources.catalogs import read_genesets, read_regions, write_genesets
 from cnvlake.sources.effects import read_effects, write_effects
+from cnvlake.sources.files import FEW_FILES, Location
 from cnvlake.sources.genome_files import read_constraints, read_gene_features, read_population_records
 from cnvlake.sources.tables import read_table, stored, write_table
 from tests.builders import ODD_CALLS, bag, call, catalog_entry, effect, frame, table
@@ -106,8 +108,48 @@ def test_faulty_call_files_are_refused(spark, text_file, tmp_path):
         read_calls(spark, [sound, text_file("short.tsv", "SampleID|Chr|Start")])
     with pytest.raises(FileNotFoundError, match="absent"):
         read_calls(spark, [sound, f"{tmp_path}/absent.tsv"])
-    with pytest.raises(Exception, match="start_pos must be bigint but holds 1O0"):
-        read_calls(spark, text_file("typo.tsv", "SampleID|Chr|Start|End|Type", "s|chr1|1O0|200|DEL")).collect()
+
+
+def test_an_unreadable_position_is_quarantined_with_its_text(spark, text_file, tmp_path):
+    calls = text_file("typo.tsv", "SampleID|Chr|Start|End|Type", "s|chr1|1O0|200|DEL", "t|chr1|.|9|DEL", "u|chr1|1|9|DEL")
+    valid, quarantine = intake.validate_calls(spark, calls, f"{tmp_path}/ok.parquet", f"{tmp_path}/bad.parquet")
+    assert bag(valid, "sample_id", "start_pos") == {("u", 1): 1}
+    assert bag(quarantine, "start_pos", "start_pos_text", "reasons") == {
+        (None, "1O0", ("missing_position",)): 1,
+        (None, ".", ("missing_position",)): 1,
+    }
+
+
+def test_an_extra_that_is_not_of_its_usual_type_stays_text(spark, text_file):
+    calls = read_calls(spark, text_file("c.tsv", "SampleID|Chr|Start|End|Type|Batch_ID|Confidence", "s|chr1|1|9|DEL|plate7|2"))
+    assert calls.first()[5:] == ("plate7", 2.0)
+    assert bag(read_calls(spark, calls)) == bag(calls)
+
+
+def test_calls_that_name_no_build_are_of_the_runs_build(spark, text_file, tmp_path):
+    core = "SampleID|Chr|Start|End|Type"
+    text_file("in/a.tsv", core, "unstamped|chr1|1|9|DEL")
+    text_file("in/b.tsv", f"{core}|Genome_Version", "own|chr1|1|9|DEL|GRCh38", "blank|chr1|1|9|DEL|", "other|chr1|1|9|DEL|GRCh37")
+    build = partial(build_cnv_db, spark, f"{tmp_path}/in", table(spark, "genome_regions", []), f"{tmp_path}/db.parquet")
+    assert set(bag(build("GRCh38"), "sample_id", "genome_version")) == {(name, "GRCh38") for name in ("unstamped", "own", "blank")}
+    with pytest.raises(Exception, match="must name its genome version"):
+        build()
+    text_file("in/c.tsv", f"{core}|genome_version", "alias|chr1|1|9|DEL|hg38")
+    with pytest.raises(Exception, match="Unknown genome version hg38"):
+        build("GRCh38")
+
+
+def test_many_files_are_sorted_by_header_in_a_spark_job(spark, text_file, tmp_path, monkeypatch):
+    monkeypatch.delattr(Location, "first_line")
+    for number in range(FEW_FILES + 1):
+        text_file(f"in/{number}.tsv", "\N{BYTE ORDER MARK}SampleID|Chr|Start|End|Type", f"s{number}|chr1|1|9|DEL")
+    text_file("in/empty.tsv")
+    assert bag(read_calls(spark, f"{tmp_path}/in"), "chrom", "end_pos") == {("chr1", 9): FEW_FILES + 1}
+    text_file("in/a b.tsv.gz", "", "End|Start|Type|Chr|SampleID", "8|2|DUP|chrX|t")
+    assert bag(read_calls(spark, f"{tmp_path}/in"), "chrom", "end_pos") == {("chr1", 9): FEW_FILES + 1, ("chrX", 8): 1}
+    text_file("in/short.tsv", "SampleID|Chr|Start")
+    with pytest.raises(ValueError, match="short.tsv lacks required columns"):
+        read_calls(spark, f"{tmp_path}/in")
 
 
 def test_validation_gives_every_reason_and_loses_no_call(spark, tmp_path):
@@ -163,8 +205,13 @@ def test_population_catalog_is_read_by_build(spark, text_file):
     assert bag(sites, "chrom", "start_pos", "end_pos", "af_nfe", "max_af") == {("chr7", 100, 200, None, 0.5): 1}
     with pytest.raises(ValueError, match="hg19"):
         read_population_records(spark, path, "hg19")
-    with pytest.raises(ValueError, match="named .gz"):
-        read_population_records(spark, text_file("sites.vcf.bgz", "#CHROM"), "GRCh37")
+
+
+def test_every_block_of_a_bgz_file_is_read(spark, tmp_path):
+    blocks = [b"#CHROM\n7\t99\ta\tN\t<DEL>\t.\tPASS\tEND=", b"200\n8\t5\tb\tN\t<DUP>\t.\tPASS\tEND=9\n", b""]
+    (tmp_path / "sites.vcf.bgz").write_bytes(b"".join(map(gzip.compress, blocks)))
+    sites = population_sites(read_population_records(spark, f"{tmp_path}/sites.vcf.bgz", "GRCh37"))
+    assert bag(sites, "site_id", "end_pos") == {("a", 200): 1, ("b", 9): 1}
 
 
 def test_constraint_ids_stay_text(spark, text_file):
@@ -213,3 +260,12 @@ def test_named_region_files_each_add_a_column(spark, text_file, tmp_path):
     assert list(tmp_path.glob("out.tsv.gz/part-*.gz"))
     with pytest.raises(ValueError, match="name:file"):
         add_region_overlaps(spark, calls, sets * 2, f"{tmp_path}/out.tsv", "GRCh38")
+
+
+def test_a_region_file_without_a_header_keeps_its_first_region(spark, text_file, tmp_path):
+    calls = text_file("calls.tsv", "SampleID|Chr|Start|End|Type", "s|chr1|1|100|DEL")
+    sets = ["gap:" + text_file("gaps.bed", "585|chr1|0|500|telomere", "#comment")]
+    overlaps = partial(add_region_overlaps, spark, calls, sets, f"{tmp_path}/out.tsv", "GRCh38", chrom_field=2)
+    assert overlaps(headerless=True).first().gap_overlap == 0.99
+    with pytest.raises(ValueError, match="starts with an interval"):
+        overlaps()
