@@ -5,13 +5,14 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from cnvlake.functions.calls import CNV_ID
-from cnvlake.functions.sql import exprs
-from cnvlake.plans.calls import VARIANT, call_database, region_coverage, rejected_calls, valid_calls
+from cnvlake.functions.calls import CNV_ID, IS_INVALID, REJECTION_REASONS
+from cnvlake.functions.sql import exprs, literal, names_that_apply
+from cnvlake.plans.calls import VARIANT, call_database, region_coverage, valid_calls
 from cnvlake.plans.recurrent import flag_calls, recurrent_flags
 from cnvlake.session import concurrently
 from cnvlake.sources.catalogs import read_genesets, read_regions
-from cnvlake.sources.dataset import of_build
+from cnvlake.sources.databases import GENE_HIT_COLUMNS, read_gene_db
+from cnvlake.sources.dataset import without_other_builds
 from cnvlake.sources.tables import Source, read_table
 from cnvlake.streaming.portions import ARRIVAL, IS_FIRST_SEEN, Inbox, append_portion, follow
 
@@ -29,20 +30,24 @@ def stream_cnv_db(
     """Annotate and flag one build's arriving calls.
 
     Valid calls are appended to `<output>/cnvDB.parquet`, the others to `<output>/quarantine.parquet`.
+    A call that names no genome version is of `build`; one that names an unknown one is quarantined too.
     The resources are read once, when the query starts.
     """
     coverage = region_coverage(read_regions(spark, regions), build)
-    flags = recurrent_flags(read_table(spark, gene_db), read_genesets(spark, genesets), build)
+    flags = recurrent_flags(read_gene_db(spark, gene_db, GENE_HIT_COLUMNS), read_genesets(spark, genesets), build)
 
     def handle(calls: DataFrame, portion: int) -> None:
-        annotated = flag_calls(call_database(valid_calls(calls), coverage), flags)
+        is_of_build = f"genome_version = {literal(build)}"
+        annotated = flag_calls(call_database(valid_calls(calls.where(is_of_build)), coverage), flags)
+        reasons = f"concat({REJECTION_REASONS}, {names_that_apply({'bad_genome_version': f'NOT {is_of_build}'})})"
+        rejected = calls.where(f"{IS_INVALID} OR NOT {is_of_build}").selectExpr("*", f"{reasons} AS reasons")
         concurrently(
             spark,
             partial(append_portion, annotated, f"{output}/cnvDB.parquet", portion),
-            partial(append_portion, rejected_calls(calls), f"{output}/quarantine.parquet", portion),
+            partial(append_portion, rejected, f"{output}/quarantine.parquet", portion),
         )
 
-    return follow(of_build(inbox.read(spark), build), "append", handle, output, interval)
+    return follow(without_other_builds(inbox.read(spark), build), "append", handle, output, interval)
 
 
 def stream_variant_registry(

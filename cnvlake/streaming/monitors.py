@@ -1,15 +1,18 @@
-"""Small tables of running figures, published anew after each portion."""
+"""Small tables of running figures, brought up to date after each portion."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cnvlake.functions.calls import CNV_ID, IS_INVALID, passes_quality
 from cnvlake.functions.sql import exprs
+from cnvlake.operators.selection import first_per_group
 from cnvlake.plans.calls import region_coverage
 from cnvlake.plans.recurrent import recurrent_flags
 from cnvlake.sources.catalogs import read_genesets, read_regions
+from cnvlake.sources.databases import GENE_HIT_COLUMNS, read_gene_db
 from cnvlake.sources.dataset import of_build
-from cnvlake.sources.tables import Source, read_table, write_table
+from cnvlake.sources.tables import Source, read_table
 from cnvlake.streaming.portions import ARRIVAL, IS_FIRST_SEEN, Inbox, append_portion, follow
 
 _UTC_DAY = "date_from_unix_date(int(floor(unix_seconds(called_at) / 86400)))"
@@ -20,7 +23,8 @@ def stream_daily_quality(
 ) -> StreamingQuery:
     """Publish volume and quality per cohort and UTC day of calling as `<output>/daily_quality.parquet`.
 
-    A late call corrects its own day, however late. Calls without a time are left out.
+    A late call corrects its own day, however late. Calls without a time are left out. A portion stores
+    only the days that it changed; `read_daily_quality` gives the current figures.
     """
     coverage = region_coverage(read_regions(spark, regions))
     days = (
@@ -37,11 +41,17 @@ def stream_daily_quality(
         )
     )
 
-    def handle(figures: DataFrame, _portion: int) -> None:
-        write_table(figures, f"{output}/daily_quality.parquet")
+    def handle(figures: DataFrame, portion: int) -> None:
+        append_portion(figures, f"{output}/daily_quality.parquet", portion)
 
     # Each task first reduces its calls to one row per cohort and day, and the state is no larger than that.
-    return follow(days, "complete", handle, output, interval, state_partitions=4)
+    return follow(days, "update", handle, output, interval, state_partitions=4)
+
+
+def read_daily_quality(spark: SparkSession, output: str) -> DataFrame:
+    """The latest figures of each cohort and day."""
+    versions = read_table(spark, f"{output}/daily_quality.parquet")
+    return first_per_group(versions, ["cohort_tag", "call_day"], ["-portion"]).drop("portion")
 
 
 def stream_recurrent_counts(
@@ -57,9 +67,10 @@ def stream_recurrent_counts(
     """Publish each cohort's exact carriers of each recurrent variant as `<output>/counts.parquet`.
 
     The streaming state remembers every carrier, so a sample that comes again counts once. Each
-    portion logs how many carriers it added, and the published counts are the sums of that log.
+    portion adds its new carriers to the counts of the one before and publishes the sums in its own
+    partition; `read_recurrent_counts` gives the latest.
     """
-    flags = recurrent_flags(read_table(spark, gene_db), read_genesets(spark, genesets), build)
+    flags = recurrent_flags(read_gene_db(spark, gene_db, GENE_HIT_COLUMNS), read_genesets(spark, genesets), build)
     calls = of_build(inbox.read(spark), build).where("sample_id IS NOT NULL")
     carriers = (
         flags.join(calls.selectExpr("*", f"{CNV_ID} AS cnv_id", ARRIVAL))
@@ -73,8 +84,16 @@ def stream_recurrent_counts(
         return rows.groupBy("cohort_tag", "rcnv_id").agg(*figures)
 
     def handle(changed: DataFrame, portion: int) -> None:
-        log = f"{output}/additions.parquet"
-        added = append_portion(summed(changed), log, portion)
-        write_table(summed(read_table(spark, log, added.schema)), f"{output}/counts.parquet")
+        table, counts = f"{output}/counts.parquet", summed(changed)
+        if portion:
+            before = changed.sparkSession.read.schema(counts.schema).parquet(f"{table}/portion={portion - 1}")
+            counts = summed(counts.union(before))
+        append_portion(counts, table, portion)
 
     return follow(carriers, "update", handle, output, interval, state_partitions)
+
+
+def read_recurrent_counts(spark: SparkSession, output: str) -> DataFrame:
+    """The counts after the latest portion."""
+    versions = read_table(spark, f"{output}/counts.parquet")
+    return versions.where(F.col("portion") == versions.agg(F.max("portion")).first()[0]).drop("portion")

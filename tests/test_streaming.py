@@ -5,10 +5,16 @@ from functools import partial
 
 import pytest
 
+from cnvlake.jobs.maintenance import remove_withdrawn_samples
 from cnvlake.plans.genes import typed_effects
 from cnvlake.sources.tables import read_table, write_table
 from cnvlake.streaming.calls import read_registry, stream_cnv_db, stream_variant_registry
-from cnvlake.streaming.monitors import stream_daily_quality, stream_recurrent_counts
+from cnvlake.streaming.monitors import (
+    read_daily_quality,
+    read_recurrent_counts,
+    stream_daily_quality,
+    stream_recurrent_counts,
+)
 from cnvlake.streaming.portions import Inbox, read_appended
 from cnvlake.streaming.validations import stream_call_validations
 from tests.builders import ODD_CALLS, bag, call, catalog_entry, effect, region, table
@@ -84,13 +90,13 @@ def test_each_variant_is_queued_once(spark, deliver):
 
 
 def test_a_returning_carrier_counts_once(spark, deliver, recurrent, no_broadcasts):
-    counts = read_table(spark, f"{deliver(stream_recurrent_counts, **recurrent)}/counts.parquet")
+    counts = read_recurrent_counts(spark, deliver(stream_recurrent_counts, **recurrent))
     assert list(map(in_utc, counts.collect())) == [("study", "1q_del", 2, JANUARY)]
 
 
 def test_late_calls_correct_their_own_utc_day(spark, configure, deliver, regions):
     configure("spark.sql.session.timeZone", "Asia/Tokyo")
-    days = read_table(spark, f"{deliver(stream_daily_quality, regions=regions)}/daily_quality.parquet")
+    days = read_daily_quality(spark, deliver(stream_daily_quality, regions=regions))
     assert sorted(days.collect()) == [
         ("study", date(2024, 1, 1), 1, 0, 0, 0.3),
         ("study", date(2024, 6, 1), 4, 1, 2, pytest.approx(0.2)),
@@ -110,3 +116,42 @@ def test_tests_and_calls_pair_whichever_comes_first(spark, deliver):
     output = deliver(stream_call_validations, {"cnv_calls": PORTIONS, "call_validations": tests})
     pairs = read_appended(spark, f"{output}/pairs.parquet")
     assert bag(pairs, "validation_id", "batch_id") == {(1, 1): 1, (3, 5): 1, (4, 5): 1}
+
+
+def test_a_portion_reads_only_its_own_rows_and_keeps_state_on_disk(spark, tmp_path):
+    for number in range(5):
+        calls = [call(f"s{number}", 1, 10, called_at=JUNE)]
+        write_table(table(spark, "cnv_calls", calls).coalesce(1), f"{tmp_path}/calls/{number}.parquet")
+    (tmp_path / "tests").mkdir()
+    inboxes = Inbox(f"{tmp_path}/calls", max_bytes=1), Inbox(f"{tmp_path}/tests")
+    query = stream_call_validations(spark, *inboxes, f"{tmp_path}/output", state_partitions=1)
+    query.awaitTermination()
+    assert [progress.numInputRows for progress in query.recentProgress] == [1] * 5
+    assert all("rocksdbSstFileSize" in state.customMetrics for state in query.lastProgress.stateOperators)
+    assert not list(tmp_path.rglob("_history"))
+
+
+def test_text_is_streamed_by_its_declared_header(spark, regions, recurrent, tmp_path):
+    headings = ["Type", "SampleID", "Chr", "Start", "End", "Genome_Version", "plate"]
+    rows = [f"DEL|{sample}|chr1|1|10|{build}|A1" for sample, build in [("007", ""), ("b", "hg38"), ("c", "GRCh37")]]
+    (tmp_path / "in").mkdir()
+    (tmp_path / "in/calls.tsv").write_text("\n".join(["|".join(headings), *rows]).replace("|", "\t"))
+
+    def run(inbox, output):
+        stream_cnv_db(spark, inbox, regions, output=f"{tmp_path}/{output}", **recurrent).awaitTermination()
+
+    run(Inbox.parse(f"{tmp_path}/in#{','.join(headings)}"), "declared")
+    cnv_db, quarantine = (read_appended(spark, f"{tmp_path}/declared/{name}.parquet") for name in ("cnvDB", "quarantine"))
+    assert bag(cnv_db, "sample_id", "plate", "genome_version", "rcnv_id") == {("007", "A1", "GRCh38", "1q_del"): 1}
+    assert bag(quarantine, "sample_id", "reasons") == {("b", ("bad_genome_version",)): 1}
+    with pytest.raises(Exception, match="CSV header"):
+        run(Inbox(f"{tmp_path}/in", "tsv"), "undeclared")
+
+
+def test_withdrawn_samples_leave_a_streamed_database(spark, deliver, regions, recurrent, tmp_path):
+    cnv_db = f"{deliver(stream_cnv_db, regions=regions, **recurrent)}/cnvDB.parquet"
+    write_table(recurrent["gene_db"], f"{tmp_path}/geneDB.parquet")
+    samples = table(spark, "cohort_samples", [{"sample_id": "a", "withdrawn_at": JUNE}])
+    report = remove_withdrawn_samples(spark, cnv_db, f"{tmp_path}/geneDB.parquet", samples)
+    assert bag(report, "calls_removed", "calls_left") == {(3, 1): 1}
+    assert bag(read_table(spark, cnv_db), "sample_id", "portion") == {("b", 1): 2}
