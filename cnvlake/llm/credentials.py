@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cnvlake.llm.corpus import texts, with_text
-from cnvlake.llm.tasks import map_texts, ship_package
+from cnvlake.llm.tasks import map_texts
+from cnvlake.session import ship_package
 
 REACH = 256
 PLACEHOLDER = "[REDACTED]"

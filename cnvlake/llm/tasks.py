@@ -1,40 +1,22 @@
 """Running NumPy and Arrow code inside Spark tasks, in steps of bounded size."""
 
-import io
 from collections.abc import Callable, Iterator, Mapping
-from pathlib import Path
-from zipfile import ZipFile
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from cnvlake.llm.arrays import bounds_of
-from cnvlake.session import scratch_folder
-from cnvlake.sources.files import Location
+from cnvlake.session import ship_package
 
 CHUNK_BYTES = 2 << 20
-_ARCHIVE = "cnvlake-code.zip"
 
 Columns = Mapping[str, object]
 
 
-def ship_package(spark: SparkSession) -> None:
-    """Make this package importable on the executors, through shared storage and once per application."""
-    if any(name.endswith(_ARCHIVE) for name in spark.sparkContext.listFiles):
-        return
-    package, content = Path(__file__).parents[1], io.BytesIO()
-    with ZipFile(content, "w") as archive:
-        for source in sorted(package.rglob("*.py")):
-            archive.writestr(source.relative_to(package.parent).as_posix(), source.read_bytes())
-    target = Location(spark, scratch_folder(spark)) / _ARCHIVE
-    target.write_bytes(content.getvalue())
-    spark.sparkContext.addPyFile(str(target))
-
-
 def arrow_schema(ddl: str) -> pa.Schema:
     return to_arrow_schema(StructType.fromDDL(ddl))
 

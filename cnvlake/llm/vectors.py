@@ -1,7 +1,7 @@
 """What the vector searches share: usable rows, tiles of bounded size, and the merge of their results."""
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from typing import NamedTuple
 
 import numpy as np
@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cnvlake.llm.arrays import from_lists
-from cnvlake.llm.tasks import arrow_schema, as_table, ship_package
-from cnvlake.session import checkpoint, shuffle_partitions
+from cnvlake.llm.tasks import arrow_schema, as_table
+from cnvlake.session import checkpoint, ship_package, shuffle_partitions
 
 # A block of queries or candidates holds about this many components.
 BLOCK_VALUES = 1 << 20
