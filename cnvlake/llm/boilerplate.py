@@ -41,7 +41,10 @@ def strip_boilerplate(
 def remove_boilerplate(
     docs: DataFrame, site: Column | str = "source", min_sites: int = MIN_SITES, sketch_bits: int = SKETCH_BITS
 ) -> DataFrame:
-    """`docs` with the texts of `strip_boilerplate`, less the documents that were nothing but boilerplate."""
+    """`docs` with the texts of `strip_boilerplate`, less the documents that were nothing but boilerplate.
+
+    That includes all copies of a text that `min_sites` sites carry. To keep one, drop near duplicates first.
+    """
     rows = _stripped(docs, site, min_sites, sketch_bits).where(r"n_removed = 0 OR text RLIKE '\\S'")
     return rows.select(with_text(F.col("row"), F.col("text"), docs.columns).alias("row")).select("row.*")
 
@@ -55,6 +58,7 @@ def widespread_lines(sightings: DataFrame, min_sites: int = MIN_SITES, sketch_bi
     """
     if min_sites < 2:
         raise ValueError("min_sites must be at least 2")
+    sightings = sightings.select("line_hash", "site_hash")
     margin = max(1.0, min_sites * _SURE_ERRORS * 1.04 / math.sqrt(1 << sketch_bits))
     estimate = F.hll_sketch_estimate(F.hll_sketch_agg("site_hash", sketch_bits))
     estimates = sightings.groupBy("line_hash").agg(estimate.alias("sites"))
@@ -71,7 +75,7 @@ def _stripped(docs: DataFrame, site: Column | str, min_sites: int, sketch_bits:
     hashed = checkpoint(docs.select(row_key(), F.xxhash64(site).alias("site_hash"), F.expr(f"{_LINE_HASHES} AS lines")))
     lines = hashed.selectExpr("key", "site_hash", "posexplode(lines) AS (number, line_hash)")
     lines = lines.where("line_hash IS NOT NULL")
-    boilerplate = Lookup(widespread_lines(lines.select("line_hash", "site_hash"), min_sites, sketch_bits), ["line_hash"])
+    boilerplate = Lookup(widespread_lines(lines, min_sites, sketch_bits), ["line_hash"])
     cuts = boilerplate.join(lines, "semi").groupBy("key").agg(F.collect_set("number").alias("removed"))
 
     rows = Lookup(cuts, ["key"]).join(wrapped(docs), "left", may_be_skewed=False)

@@ -118,8 +118,9 @@ def _examples(docs: DataFrame, labels: DataFrame, conditions: list[str], max_exa
         features,
         "doc_id bigint, targets array<double>, shape array<double>, words array<bigint>",
     )
-    one_each = described.where("size(words) > 0").groupBy("doc_id").agg(F.expr("min(struct(shape, words, targets)) AS one"))
-    return checkpoint(one_each.select("doc_id", "one.*"))
+    one_per_id = F.expr("min(struct(shape, words, targets)) AS example")
+    examples = described.where("size(words) > 0").groupBy("doc_id").agg(one_per_id)
+    return checkpoint(examples.select("doc_id", "example.*"))
 
 
 def _telling_words(examples: DataFrame, flaws: int) -> list[np.ndarray]:

@@ -67,6 +67,7 @@ def drop_near_duplicates(
 
 
 def _classes(docs: DataFrame, similarity: Similarity, block_nodes: int) -> DataFrame:
+    """For every row: its `key`, `n_links`, and the `leader` key and `class_size` of its class."""
     keyed = texts(docs, row_key()).drop("doc_id")
     columns = f"key {KEY_TYPE}, fingerprint binary, size bigint, buckets array<bigint>, sketch binary"
     rows = checkpoint(map_texts(keyed, partial(_summarise, similarity), columns))
@@ -76,13 +77,7 @@ def _classes(docs: DataFrame, similarity: Similarity, block_nodes: int) -> DataF
         .selectExpr("monotonically_increasing_id() AS node", "fingerprint", "copies", "first.*")
     )
     candidates = _with_cliques(_candidates(nodes), keyed, similarity, block_nodes)
-    pruned_columns = f"low_block bigint, high_block bigint, key {KEY_TYPE}, node bigint, copies bigint, slot int"
-    plausible = checkpoint(
-        map_groups(_tiles(candidates, block_nodes), _TILE, partial(_prune, similarity), f"{pruned_columns}, partners binary")
-    )
-    shingled = plausible.join(_shingles_of(plausible, keyed, similarity), "key").drop("key")
-    verified = map_groups(shingled, _TILE, partial(_verify, similarity), "node bigint, links bigint, root bigint")
-    links = checkpoint(verified.unionByName(_clique_links(candidates)))
+    links = checkpoint(_tile_links(candidates, keyed, similarity, block_nodes).union(_clique_links(candidates)))
 
     components = connected_components(links.where("node != root").select("root", "node"))
     labelled = checkpoint(
@@ -97,7 +92,8 @@ def _classes(docs: DataFrame, similarity: Similarity, block_nodes: int) -> DataF
         )
     )
     classes = labelled.groupBy("component").agg(F.min("key").alias("leader"), F.sum("copies").alias("class_size"))
-    return rows.select("key", "fingerprint").join(labelled.drop("key").join(checkpoint(classes), "component"), "fingerprint")
+    by_fingerprint = labelled.drop("key").join(checkpoint(classes), "component")
+    return rows.select("key", "fingerprint").join(by_fingerprint, "fingerprint")
 
 
 def _candidates(nodes: DataFrame) -> DataFrame:
@@ -141,8 +137,8 @@ def _with_cliques(candidates: DataFrame, keyed: DataFrame, similarity: Similarit
         .where(f"common * {halfway.denominator} >= (size(shingles) + size(centre) - common) * {halfway.numerator}")
         .selectExpr("node", "xxhash64(centre) AS clique")
     )
-    moved = candidates.join(close, "node", "left")
-    return checkpoint(moved.withColumns({"is_clique": F.expr("clique IS NOT NULL"), "cell": F.coalesce("clique", "cell")}))
+    new_home = {"is_clique": F.expr("clique IS NOT NULL"), "cell": F.coalesce("clique", "cell")}
+    return checkpoint(candidates.join(close, "node", "left").withColumns(new_home))
 
 
 def _clique_links(candidates: DataFrame) -> DataFrame:
@@ -151,6 +147,14 @@ def _clique_links(candidates: DataFrame) -> DataFrame:
     return Lookup(cliques, ["cell"]).join(members).selectExpr("node", "total - copies AS links", "root")
 
 
+def _tile_links(candidates: DataFrame, keyed: DataFrame, similarity: Similarity, block_nodes: int) -> DataFrame:
+    """Prune every tile on sketches, and verify what is left on the shingles of just those texts."""
+    columns = f"low_block long, high_block long, key {KEY_TYPE}, node long, copies long, slot int, partners binary"
+    plausible = checkpoint(map_groups(_tiles(candidates, block_nodes), _TILE, partial(_prune, similarity), columns))
+    shingled = plausible.join(_shingles_of(plausible, keyed, similarity), "key").drop("key")
+    return map_groups(shingled, _TILE, partial(_verify, similarity), "node bigint, links bigint, root bigint")
+
+
 def _tiles(candidates: DataFrame, block_nodes: int) -> DataFrame:
     """Send each node to the tiles of its own block with every block of the cells that it shares a bucket with.
 

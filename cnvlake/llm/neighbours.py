@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from cnvlake.llm.arrays import to_lists
 from cnvlake.llm.cross_polytope import CrossPolytopeTables
-from cnvlake.llm.tasks import map_batches
+from cnvlake.llm.tasks import in_slices, map_batches
 from cnvlake.llm.vectors import BLOCK_VALUES, Block, Hits, VectorTable, matrix, ranked, search_all, search_tiles
 from cnvlake.operators.lookup import Lookup
 from cnvlake.session import checkpoint
@@ -86,7 +86,8 @@ def _probes_needed(index: CrossPolytopeTables, queries: np.ndarray, neighbours:
     homes, probes = index.cells(neighbours), 1
     while probes < index.buckets:
         step = _rows_per_step(index, probes)
-        probed = (cells for at in range(0, len(distinct), step) for cells in index.cells(distinct[at : at + step], probes))
+        parts = np.split(distinct, range(step, len(distinct), step))
+        probed = (cells for part in parts for cells in index.cells(part, probes))
         met = sum(np.isin(homes[query_of_pair == query], cells).any(axis=1).sum() for query, cells in enumerate(probed))
         if met >= recall * len(queries):
             break
@@ -107,11 +108,8 @@ def _hashed(vectors: DataFrame, index: CrossPolytopeTables, width: int, probes:
         lists = to_lists(cells.ravel(), np.arange(len(batch) + 1) * cells.shape[1])
         return {"vec_id": batch["vec_id"], "embedding": batch["embedding"], "cells": lists}
 
-    def divide(batch):
-        return (batch.slice(start, step) for start in range(0, len(batch), step))
-
     ddl = f"vec_id bigint, embedding {vectors.schema['embedding'].dataType.simpleString()}, cells array<bigint>"
-    stored = checkpoint(map_batches(vectors, with_cells, ddl, divide))
+    stored = checkpoint(map_batches(vectors, with_cells, ddl, in_slices(step)))
     return stored.selectExpr("vec_id", "embedding", "explode(cells) AS cell")
 
 

@@ -85,7 +85,7 @@ def assign_sequences(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
         raise ValueError(f"{histogram[None]} pieces have no length from 1 to {capacity}")
 
     def small_table(rows, ddl):
-        return F.broadcast(spark.createDataFrame(as_table(list(rows), arrow_schema(ddl))))
+        return F.broadcast(spark.createDataFrame(as_table(rows, arrow_schema(ddl))))
 
     shards = ((length, min(-(-count // _SHARD_PIECES), _MAX_SHARDS)) for length, count in histogram.items())
     numbered = _numbered(stored.join(small_table(shards, "length bigint, shards bigint"), "length"))

@@ -34,6 +34,8 @@ _PASSAGES = (
 )
 # Excerpts start and end on multiples of this, so that all copies of a passage ask for the same one.
 _EXCERPT_GRID = 32
+# A lone seed is mostly a common phrase. A chain is aligned if it scores this many times as much.
+_WEAKEST_CHAIN = 1.5
 _WORD = re.compile(r"\S+\s*")
 
 
@@ -179,7 +181,8 @@ def _diagonal_runs(batch: pa.RecordBatch, widest_step: int) -> Iterator[tuple[in
     columns = [doc, *(field.to_numpy() for field in batch["matches"].flatten().flatten())]
     doc, source, x, y = (column[columns[0] != columns[1]] for column in columns)
     is_edge = np.ones(len(x) + 1, bool)
-    is_edge[1:-1] = (doc[1:] != doc[:-1]) | (source[1:] != source[:-1]) | (np.diff(x - y) != 0) | (np.diff(x) > widest_step)
+    is_edge[1:-1] = (doc[1:] != doc[:-1]) | (source[1:] != source[:-1])
+    is_edge[1:-1] |= (np.diff(x - y) != 0) | (np.diff(x) > widest_step)
     edges = np.flatnonzero(is_edge)
     first, last = edges[:-1], edges[1:] - 1
     runs = np.column_stack([doc[first], source[first], x[first], y[first], x[last] - x[first]]).tolist()
@@ -187,31 +190,28 @@ def _diagonal_runs(batch: pa.RecordBatch, widest_step: int) -> Iterator[tuple[in
         yield doc_id, source_id, [Match(*run[2:]) for run in of_pair]
 
 
-def _chains(repeats: Repeats, batch: pa.RecordBatch) -> list[tuple]:
+def _chains(repeats: Repeats, batch: pa.RecordBatch) -> Iterator[tuple]:
+    """Each chain's anchors in the copy and in the source, with the excerpt around them that alignment needs."""
+
     def side(doc_id, anchors, last_span):
         start = max(anchors[0] - repeats.min_words, 0)
         end = anchors[-1] + last_span + repeats.seed_words + repeats.min_words
         return doc_id, start - start % _EXCERPT_GRID, end + -end % _EXCERPT_GRID, anchors
 
-    rows = []
     for doc_id, source_id, matches in _diagonal_runs(batch, repeats.window):
-        for chain in best_chains(matches, repeats.seed_words, min_score=1.5 * repeats.seed_words):
+        for chain in best_chains(matches, repeats.seed_words, min_score=_WEAKEST_CHAIN * repeats.seed_words):
             xs, ys, spans = zip(*chain)
-            rows.append((side(doc_id, xs, spans[-1]), side(source_id, ys, spans[-1])))
-    return rows
+            yield side(doc_id, xs, spans[-1]), side(source_id, ys, spans[-1])
 
 
-def _cut_excerpts(batch: pa.RecordBatch) -> list[tuple]:
+def _cut_excerpts(batch: pa.RecordBatch) -> Iterator[tuple]:
     documents = zip(batch["doc_id"].to_pylist(), hash_words(batch["text"]).by_text(), batch["excerpts"].to_pylist())
-    return [
-        (doc_id, start, end, words[start:end].astype(np.uint32).tobytes())
-        for doc_id, words, excerpts in documents
-        for start, end in excerpts
-    ]
+    for doc_id, words, excerpts in documents:
+        for start, end in excerpts:
+            yield doc_id, start, end, words[start:end].astype(np.uint32).tobytes()
 
 
-def _align(repeats: Repeats, batch: pa.RecordBatch) -> list[tuple]:
-    rows = []
+def _align(repeats: Repeats, batch: pa.RecordBatch) -> Iterator[tuple]:
     for sides in batch["sides"]:
         source, copy = sides.as_py()
         x, y = copy["start"], source["start"]
@@ -219,17 +219,15 @@ def _align(repeats: Repeats, batch: pa.RecordBatch) -> list[tuple]:
         words = [np.frombuffer(side["words"], np.uint32).tolist() for side in (copy, source)]
         for x_start, x_end, y_start, y_end, edits in align_chain(*words, anchors, 1 / repeats.max_edit_rate):
             if x_end - x_start >= max(repeats.min_words, edits / repeats.max_edit_rate):
-                rows.append((copy["doc_id"], x + x_start, x + x_end, source["doc_id"], y + y_start, y + y_end, edits))
-    return rows
+                yield copy["doc_id"], x + x_start, x + x_end, source["doc_id"], y + y_start, y + y_end, edits
 
 
-def _open_windows(repeats: Repeats, batch: pa.RecordBatch) -> list[tuple]:
+def _open_windows(repeats: Repeats, batch: pa.RecordBatch) -> Iterator[tuple]:
     """Where windows of `min_words` words start that may repeat exactly and are not yet covered, as range edges.
 
     Every stretch of `window` k-mers in an exact repeat holds a shared seed.
     """
     stretches = repeats.min_words - repeats.seed_words - repeats.window + 2
-    rows = []
     for doc_id, shared, spans in zip(
         batch["doc_id"].to_pylist(), batch["x"].to_numpy(zero_copy_only=False), batch["spans"].to_pylist()
     ):
@@ -243,8 +241,7 @@ def _open_windows(repeats: Repeats, batch: pa.RecordBatch) -> list[tuple]:
         is_dense = _window_sums(_window_sums(is_seed, repeats.window) > 0, stretches) == stretches
         edges = np.flatnonzero(np.diff(has_open_word & is_dense[: len(has_open_word)], prepend=False, append=False))
         if len(edges):
-            rows.append((doc_id, edges.tolist()))
-    return rows
+            yield doc_id, edges.tolist()
 
 
 def _window_sums(values: np.ndarray, size: int) -> np.ndarray:
@@ -252,16 +249,14 @@ def _window_sums(values: np.ndarray, size: int) -> np.ndarray:
     return totals[size:] - totals[:-size]
 
 
-def _exact_runs(repeats: Repeats, batch: pa.RecordBatch) -> list[tuple]:
+def _exact_runs(repeats: Repeats, batch: pa.RecordBatch) -> Iterator[tuple]:
     """Matches of whole windows need no alignment. Those that their two neighbours cover are left out."""
-    rows = []
     for doc_id, source_id, matches in _diagonal_runs(batch, 1):
         covered = -1
         for (x, y, span), following in zip(matches, [*matches[1:], None]):
             if following is None or following.x > covered:
                 covered = x + span + repeats.min_words
-                rows.append((doc_id, x, covered, source_id, y, y + covered - x, 0))
-    return rows
+                yield doc_id, x, covered, source_id, y, y + covered - x, 0
 
 
 def _without(text: str, spans: list[list[int]]) -> str:

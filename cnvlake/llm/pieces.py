@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cnvlake.llm.arrays import from_binaries, from_lists, to_binaries, to_lists
 from cnvlake.llm.corpus import texts
-from cnvlake.llm.tasks import map_batches, map_texts
+from cnvlake.llm.tasks import in_slices, map_batches, map_texts
 from cnvlake.llm.transducer import SPACE_MARK, TEXT_START, Cascade, PieceType, byte_of, parse_model
 from cnvlake.llm.vocabulary import SharedTokenizer, WordMemo
 
@@ -43,11 +43,9 @@ def decode_pieces(encoded: DataFrame, model_path: str) -> DataFrame:
     def decode(batch):
         return {"doc_id": batch["doc_id"], "text": codec.get().decode(batch["ids"])}
 
-    def divide(batch):
-        return (batch.slice(start, _DECODED_ROWS) for start in range(0, len(batch), _DECODED_ROWS))
-
     ids = "transform(ids, id -> coalesce(try_cast(id AS int), -1)) AS ids"
-    return map_batches(encoded.selectExpr("bigint(doc_id) AS doc_id", ids), decode, "doc_id bigint, text string", divide)
+    rows = encoded.selectExpr("bigint(doc_id) AS doc_id", ids)
+    return map_batches(rows, decode, "doc_id bigint, text string", in_slices(_DECODED_ROWS))
 
 
 def round_trip(docs: DataFrame, model_path: str) -> DataFrame:

@@ -63,13 +63,6 @@ def drop_rejected(
     return Lookup(rejected.distinct(), ["key", *_PLACE]).join(rows, "anti", may_be_skewed=False).select("row.*")
 
 
-def prior_weight(excess: float | None, scale: float | None) -> float:
-    """The beta prior's weight by the method of moments: `excess / scale` is the correlation within a group."""
-    if not excess or not scale or excess <= 0 or scale <= 0:
-        return _STRONGEST_PRIOR
-    return float(np.clip(scale / excess - 1, _WEAKEST_PRIOR, _STRONGEST_PRIOR))
-
-
 def _place(host: Column | str, path: Column | str) -> list[Column]:
     return [F.xxhash64(host).alias("host"), F.xxhash64(path).alias("path")]
 
@@ -120,21 +113,29 @@ def _site_priors(evidence: DataFrame, flaws: range) -> DataFrame:
     total, *flawed = hosts.table.selectExpr("sum(host_docs)", *(f"sum(host_flawed_{flaw})" for flaw in flaws)).first()
     total = total or 1.0
     rates = [f"double('{(count or 0.0) / total}')" for count in flawed]
-    host_weights = _prior_weights(hosts.table, "host_docs", f"{total}D", [(f"host_flawed_{n}", rates[n]) for n in flaws])
-    path_weights = _prior_weights(paths, "docs", "host_docs", [(f"flawed_{n}", f"host_flawed_{n} / host_docs") for n in flaws])
+    of_hosts = [(f"host_flawed_{flaw}", rate) for flaw, rate in zip(flaws, rates)]
+    of_paths = [(f"flawed_{flaw}", f"(host_flawed_{flaw} / host_docs)") for flaw in flaws]
+    host_weights = _prior_weights(hosts.table, "host_docs", f"{total}D", of_hosts)
+    path_weights = _prior_weights(paths, "docs", "host_docs", of_paths)
 
     columns = []
     for flaw, rate, host_weight, path_weight in zip(flaws, rates, host_weights, path_weights):
-        elsewhere = f"({host_weight}D * {rate} + host_flawed_{flaw} - flawed_{flaw}) / ({host_weight}D + host_docs - docs)"
-        columns += [f"flawed_{flaw}", f"{elsewhere} AS host_rate_{flaw}", f"{path_weight}D AS weight_{flaw}"]
+        flawed_elsewhere = f"host_flawed_{flaw} - flawed_{flaw}"
+        host_rate = f"({host_weight}D * {rate} + {flawed_elsewhere}) / ({host_weight}D + host_docs - docs)"
+        columns += [f"flawed_{flaw}", f"{host_rate} AS host_rate_{flaw}", f"{path_weight}D AS weight_{flaw}"]
     return paths.selectExpr(*_PLACE, "docs", *columns)
 
 
-def _prior_weights(groups: DataFrame, size: str, parent_size: str, counts_and_rates: list[tuple[str, str]]) -> list[float]:
-    """`prior_weight` for each flaw, from how much more the groups vary around their parent's rate than chance would."""
-    moments = []
-    for count, rate in counts_and_rates:
-        by_chance = f"({rate}) * (1 - {rate}) * (1 - {size} / {parent_size})"
-        moments += [f"sum(pow({count} - {size} * {rate}, 2) / {size} - {by_chance})", f"sum({by_chance} * ({size} - 1))"]
-    sums = groups.selectExpr(*moments).first()
-    return [prior_weight(excess, scale) for excess, scale in zip(sums[::2], sums[1::2])]
+def _prior_weights(groups: DataFrame, size: str, parent_size: str, flaws: list[tuple[str, str]]) -> list[float]:
+    """Each beta prior's weight in documents, by the method of moments.
+
+    A flaw is given as SQL for a group's flawed documents and for its parent's rate. How much more the
+    groups vary than chance would make them gives the correlation within a group, 1 / (weight + 1).
+    """
+    correlations = []
+    for flawed, rate in flaws:
+        by_chance = f"{rate} * (1 - {rate}) * (1 - {size} / {parent_size})"
+        excess = f"sum(pow({flawed} - {size} * {rate}, 2) / {size} - {by_chance})"
+        correlations.append(f"coalesce(try_divide({excess}, sum({by_chance} * ({size} - 1))), 0)")
+    bounds = 1 / (_STRONGEST_PRIOR + 1), 1 / (_WEAKEST_PRIOR + 1)
+    return (1 / np.clip(groups.selectExpr(*correlations).first(), *bounds) - 1).tolist()

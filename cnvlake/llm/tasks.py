@@ -1,6 +1,7 @@
 """Running NumPy and Arrow code inside Spark tasks, in steps of bounded size."""
 
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Mapping
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -13,44 +14,52 @@ from cnvlake.llm.arrays import bounds_of
 from cnvlake.session import ship_package
 
 CHUNK_BYTES = 2 << 20
+_ROWS_PER_BATCH = 1024
 
-Columns = Mapping[str, object]
+# What a task returns: named columns, or rows.
+Result = Mapping[str, object] | Iterable[tuple]
 
 
 def arrow_schema(ddl: str) -> pa.Schema:
     return to_arrow_schema(StructType.fromDDL(ddl))
 
 
-def as_table(result: Columns | list[tuple], schema: pa.Schema) -> pa.Table:
-    """A task's result, given as named columns or as a list of rows."""
+def as_table(result: Result, schema: pa.Schema) -> pa.Table:
     if isinstance(result, Mapping):
         return pa.table(result, schema=schema)
-    return pa.Table.from_struct_array(pa.array(result, pa.struct(schema)))
+    return pa.Table.from_struct_array(pa.array(list(result), pa.struct(schema)))
 
 
 def map_batches(
     rows: DataFrame,
-    function: Callable[[pa.RecordBatch], Columns | list[tuple]],
+    function: Callable[[pa.RecordBatch], Result],
     ddl: str,
-    divide: Callable[[pa.RecordBatch], Iterator[pa.RecordBatch]] = lambda batch: iter([batch]),
+    divide: Callable[[pa.RecordBatch], Iterable[pa.RecordBatch]] = lambda batch: [batch],
 ) -> DataFrame:
-    """Apply `function` to every part into which `divide` cuts the Arrow batches of `rows`."""
+    """Apply `function` to every part into which `divide` cuts the Arrow batches of `rows`.
+
+    Rows that it generates are passed on in small batches, so its result never has to fit in memory.
+    """
     ship_package(rows.sparkSession)
     schema = arrow_schema(ddl)
 
     def run(batches):
         for batch in batches:
             for part in divide(batch):
-                yield from as_table(function(part), schema).to_batches()
+                result = function(part)
+                for piece in [result] if isinstance(result, Mapping) else batched(result, _ROWS_PER_BATCH):
+                    yield from as_table(piece, schema).to_batches()
 
     return rows.mapInArrow(run, ddl)
 
 
+def in_slices(size: int) -> Callable[[pa.RecordBatch], Iterable[pa.RecordBatch]]:
+    """A `divide` for `map_batches` that cuts by the number of rows."""
+    return lambda batch: (batch.slice(start, size) for start in range(0, len(batch), size))
+
+
 def map_texts(
-    rows: DataFrame,
-    function: Callable[[pa.RecordBatch], Columns | list[tuple]],
-    ddl: str,
-    chunk_bytes: int = CHUNK_BYTES,
+    rows: DataFrame, function: Callable[[pa.RecordBatch], Result], ddl: str, chunk_bytes: int = CHUNK_BYTES
 ) -> DataFrame:
     """`map_batches` on whole documents, about `chunk_bytes` of the non-null column `text` at a time."""
 
@@ -62,9 +71,7 @@ def map_texts(
     return map_batches(rows, function, ddl, by_size)
 
 
-def map_groups(
-    rows: DataFrame, keys: list[str], function: Callable[[pa.Table], Columns | list[tuple]], ddl: str
-) -> DataFrame:
+def map_groups(rows: DataFrame, keys: list[str], function: Callable[[pa.Table], Result], ddl: str) -> DataFrame:
     """Apply `function` to each group. The caller must have bounded the groups' size."""
     ship_package(rows.sparkSession)
     schema = arrow_schema(ddl)

@@ -58,17 +58,15 @@ def count_tokens(
     tokenizer = SharedTokenizer(docs.sparkSession, ranks_path, OffsetTokenizer)
 
     def count(batch):
-        rows = []
         for doc in batch.to_pylist():
             text = doc["text"]
             parts = _clipped(doc["sections"], len(text)) if "sections" in doc else _paragraphs(text)
             starts, ends = tokenizer.get().token_spans(text)
             given, crossing = attribute(starts, ends, parts, rule)
             for number, part in enumerate(parts):
-                rows.append((doc["doc_id"], number, *part, given[number], crossing[number], len(starts)))
+                yield doc["doc_id"], number, *part, given[number], crossing[number], len(starts)
             if (outside := len(starts) - sum(given)) or not parts:
-                rows.append((doc["doc_id"], None, None, None, None, outside, 0, len(starts)))
-        return rows
+                yield doc["doc_id"], None, None, None, None, outside, 0, len(starts)
 
     section_type = "array<struct<name: string, start: bigint, end: bigint>>"
     extras = [] if sections is None else [sections.cast(section_type).alias("sections")]

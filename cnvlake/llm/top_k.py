@@ -45,8 +45,9 @@ def exact_top_k(
     """
     if k < 1 or slices < 1:
         raise ValueError("k and slices must be at least 1")
-    if not all(isinstance(side.schema["embedding"].dataType.elementType, IntegralType) for side in (queries, candidates)):
-        raise ValueError("Exact search needs integer vectors; see quantized")
+    for side in (queries, candidates):
+        if not isinstance(side.schema["embedding"].dataType.elementType, IntegralType):
+            raise ValueError("Exact search needs integer vectors; see quantized")
     asked, offered = VectorTable(queries), VectorTable(candidates)
 
     def in_all_blocks(rows, search):
@@ -72,7 +73,8 @@ def _collect_and_resolve(queries: Block, candidates: Block, cutoff: np.ndarray,
     lists = _local_lists(queries.vectors, candidates.vectors, slices)
     threshold = (cutoff // slices + (cutoff % slices > 0)).astype(lists[0].dtype)
     is_unbounded = cutoff == _LONG.min
-    query, candidate = np.nonzero(np.any([scores >= threshold[:, None] for scores in lists], axis=0) | is_unbounded[:, None])
+    is_collected = np.any([scores >= threshold[:, None] for scores in lists], axis=0)
+    query, candidate = np.nonzero(is_collected | is_unbounded[:, None])
     upper_bound = sum(np.maximum(scores[query, candidate], threshold[query] - 1) for scores in lists)
     may_reach = (upper_bound >= cutoff[query]) | is_unbounded[query]
     hits = _resolve(lists, query[may_reach], candidate[may_reach])

@@ -63,7 +63,13 @@ def matrix(vectors: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
 
 
 def search_all(
-    queries: DataFrame, query_count: int, candidates: VectorTable, width: int, search: Search, k: int, score_type: str,
+    queries: DataFrame,
+    query_count: int,
+    candidates: VectorTable,
+    width: int,
+    search: Search,
+    k: int,
+    score_type: str,
     block_values: int = BLOCK_VALUES,
 ) -> DataFrame:
     """`search_tiles` with every block of queries against every block of candidates."""

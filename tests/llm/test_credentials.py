@@ -60,7 +60,7 @@ def test_strong_findings_equal_a_plain_scan_and_need_no_shuffle(spark, data_dir,
         (f"{ACCESS} some/long/path/that/is/no/key/at/all", [("access", ACCESS)]),
         (f"https://example.test/commit/{HEX}", [("hex", HEX)]),
         ("user: ann\npwd: hunter2", [("account", "ann", "password"), ("password", "hunter2", "account")]),
-        ("login=ann token=long-enough-value", [("account", "ann", "assign", "password"), ("assign", "long-enough-value")]),
+        ("login=ann token=twelve-chars", [("account", "ann", "assign", "password"), ("assign", "twelve-chars")]),
         (
             "postgres://ann:pa55w@db.example.test:5432/x",
             [

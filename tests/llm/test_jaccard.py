@@ -62,7 +62,8 @@ def test_a_tight_crowd_is_linked_without_comparing_its_pairs(spark, monkeypatch)
 
 def test_one_row_of_each_class_stays_with_all_its_columns(spark):
     original = words(1, 200)
-    docs = corpus(spark, [*numbered([edited(original, 1, 1), original, original]), doc(None, " ".join(original)), *ODD_DOCS])
+    copies = numbered([edited(original, 1, 1), original, original])
+    docs = corpus(spark, [*copies, doc(None, " ".join(original)), *ODD_DOCS])
     kept = jaccard.drop_near_duplicates(docs)
     assert kept.dtypes == docs.dtypes and bag(kept) <= bag(docs)
     assert bag(kept, "doc_id") == Counter((n,) for n in (0, 9001, None, 9004, 9005, 9005, -(2**63), 2**63 - 1, 9006))

@@ -17,7 +17,8 @@ from cnvlake.llm.vocabulary import WordMemo, tokenizer_file
 from tests.builders import bag, frame, plan_of
 from tests.llm.corpora import ODD_DOCS, corpus, doc, stored_texts
 
-FRAGMENTS = [" ", "  ", " " * 19, "\n", "\t", "▁", "the", "ing", "aaa", "é", "́", "要", "🧬", "\x00", "<s>", "<0x41>", "--", "1"]
+FRAGMENTS = [" ", "  ", " " * 19, "\n", "\t", "▁", "the", "ing", "aaa", "é"]
+FRAGMENTS += ["́", "要", "🧬", "\x00", "<s>", "<0x41>", "--", "1"]
 
 
 @pytest.fixture(scope="module")
@@ -71,7 +72,8 @@ def test_awkward_texts_agree_under_each_kind_of_model(model_path, variant):
         model.trainer_spec.model_type, chance = TrainerSpec.UNIGRAM, random.Random(1)
         for piece in (piece for piece in model.pieces if piece.type == PieceType.NORMAL):
             piece.score = -chance.randrange(1024, 12_288) / 1024
-    library, codec = SentencePieceProcessor(model_proto=model.SerializeToString()), PieceCodec(model.SerializeToString())
+    content = model.SerializeToString()
+    library, codec = SentencePieceProcessor(model_proto=content), PieceCodec(content)
     texts = jumbles([fragment for fragment in FRAGMENTS if fragment != "▁" or variant != "squeezing"])
     ids = codec.encode(pa.array(texts))
     assert ids.to_pylist() == library.encode(texts)

@@ -45,10 +45,12 @@ def test_the_same_doubtful_text_follows_its_path_and_host(spark, classifier):
     rows = [page(1000 + n, n % 8 >= 4, f"https://site{n % 8}.test/{n % 3}/x") for n in range(480)]
     rows += [page(2000 + n, n % 2, f"https://mixed.test/{'forum' if n % 2 else 'news'}/{n}") for n in range(80)]
     rows += [page(3000, True, "https://sparse.test/a/x")]
-    places = ["site0.test/new", "mixed.test/news", "unseen.test/a", "sparse.test/b", "mixed.test/forum", "WWW.site7.test/new"]
+    places = ["site0.test/new", "mixed.test/news", "unseen.test/a", "sparse.test/b"]
+    places += ["mixed.test/forum", "WWW.site7.test/new"]
     rows += [doubtful(number, f"https://{place}/x") for number, place in enumerate(places)]
     scored = score_documents(corpus(spark, rows), classifier, url_host("source"), url_section("source"))
-    good_host, good_path, unseen, sparse, bad_path, bad_host = found = scored.where("doc_id < 9").orderBy("doc_id").collect()
+    found = scored.where("doc_id < 9").orderBy("doc_id").collect()
+    good_host, good_path, unseen, sparse, bad_path, bad_host = found
 
     assert np.ptp([row.junk_text for row in found]) < 1e-9 and 0.1 < unseen.junk_text < 0.9
     assert good_host.keep and good_path.keep and not bad_path.keep and not bad_host.keep
@@ -64,7 +66,7 @@ def test_sites_that_do_not_differ_count_for_nothing(spark, classifier):
 
 def test_odd_rows_are_each_judged_and_keep_their_columns(spark, classifier, no_broadcasts):
     docs = corpus(spark, [page(1, True), doc(2, prose(2, 60), None, None), *ODD_DOCS])
-    scored, kept = (judge(docs, classifier, "source", "lang") for judge in (score_documents, drop_rejected))
+    scored, kept = (apply(docs, classifier, "source", "lang") for apply in (score_documents, drop_rejected))
     assert bag(scored, "doc_id") == bag(docs, "doc_id")
     assert set(bag(scored.where("p_junk IS NULL"), "doc_id", "keep")) == {(n, False) for n in (9001, 9002, 9003, None)}
     assert bag(kept) <= bag(docs) and bag(kept, "doc_id") == bag(scored.where("keep"), "doc_id")
@@ -74,4 +76,5 @@ def test_odd_rows_are_each_judged_and_keep_their_columns(spark, classifier, no_b
 @pytest.mark.parametrize("rows", [[page(1, True), page(2, False)], []], ids=["unlabelled", "empty"])
 def test_without_labels_nothing_is_rejected(spark, rows):
     docs = corpus(spark, rows)
-    assert drop_rejected(docs, fit_classifier(docs, frame(spark, LABELS, []), JUNK), "source", "lang").count() == len(rows)
+    untaught = fit_classifier(docs, frame(spark, LABELS, []), JUNK)
+    assert drop_rejected(docs, untaught, "source", "lang").count() == len(rows)

@@ -36,7 +36,8 @@ def attribute_slowly(tokens, sections, rule):
         for number in touched:
             crossing[number] += shared[number] < end - start
         if touched:
-            given[{"first": touched[0], "last": touched[-1], "largest_overlap": max(touched, key=shared.get)}[rule]] += 1
+            winners = {"first": touched[0], "last": touched[-1], "largest_overlap": max(touched, key=shared.get)}
+            given[winners[rule]] += 1
     return given, crossing
 
 
