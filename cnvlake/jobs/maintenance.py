@@ -22,7 +22,7 @@ from cnvlake.session import checkpoint, concurrently
 from cnvlake.sources.calls import read_calls
 from cnvlake.sources.catalogs import read_genesets, read_regions, write_genesets
 from cnvlake.sources.databases import GENE_HIT_COLUMNS, read_gene_db
-from cnvlake.sources.dataset import of_build, of_one_build
+from cnvlake.sources.dataset import of_build
 from cnvlake.sources.genome_files import read_constraints, read_gene_features, read_population_records
 from cnvlake.sources.headings import require_columns
 from cnvlake.sources.store import amend, exists
@@ -132,7 +132,9 @@ def extend_recurrent_catalog(
     """
     catalog = checkpoint(extended_catalog(read_genesets(spark, genesets), read_genesets(spark, additions)))
     flags = recurrent_flags(read_gene_db(spark, gene_db, GENE_HIT_COLUMNS), catalog, build)
-    before = of_one_build(require_columns(read_table(spark, cnv_db), ["cnv_id", "rcnv_id"], "The call database"), None)
+    before = require_columns(read_table(spark, cnv_db), ["cnv_id", "rcnv_id"], "The call database")
+    if "genome_version" in before.columns and not before.where(F.col("genome_version") != build).isEmpty():
+        raise ValueError(f"{cnv_db} holds calls of another genome version than {build}")
     write_genesets(catalog, output)
     backup = write_table(flag_calls(before, flags), cnv_db)
     return flag_changes(read_parquet(spark, backup, before.schema), flags)

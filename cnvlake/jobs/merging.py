@@ -33,7 +33,7 @@ class Cohort(NamedTuple):
 
 
 def merge_cohort_databases(spark: SparkSession, cohorts: Sequence[str] | Sequence[Cohort], output: str) -> DataFrame:
-    """Store one call database and one gene database per build, as `<output>/<build>/cnvDB.parquet` and `geneDB.parquet`.
+    """Merge cohorts into one `cnvDB.parquet` and one `geneDB.parquet` per build, under `<output>/<build>`.
 
     Each cohort is a `Cohort` or the text `tag,build,cnv_db,gene_db`, and one that is listed twice
     counts once. Its databases may be Parquet or text. All calls are kept, with every cohort's extra

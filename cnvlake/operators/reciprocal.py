@@ -145,7 +145,8 @@ def _swept_weights(
     tiles = tiled(targets, POSITIONS, "_target_block", "_source_block", *limits).cogroup(
         tiled(sources, _SOURCE, "_source_block", "_target_block", *points)
     )
-    return tiles.applyInArrow(sweep, targets.selectExpr(*columns, "bigint(NULL) AS similar").schema).where("similar > 0")
+    schema = targets.selectExpr(*columns, "bigint(NULL) AS similar").schema
+    return tiles.applyInArrow(sweep, schema).where("similar > 0")
 
 
 class SimilarityClusters:

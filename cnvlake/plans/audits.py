@@ -135,10 +135,11 @@ def transcript_overview(transcript_db: DataFrame, sites: DataFrame, scores: Data
     spans = rows.selectExpr(*key, *TRANSCRIPT, "concat('chr', seqname) AS chrom")
     overlapping = overlap_join(copy_number_sites, spans, ["genome_version", "chrom"], TRANSCRIPT).groupBy(*key).count()
     members = (geneset_members(catalog, build).withColumn("genome_version", F.lit(build)) for build in BUILDS)
-    entries = reduce(DataFrame.union, members).groupBy("genome_version", "gene_id").agg(F.expr("collect_set(rcnv_id) AS ids"))
+    ids = F.expr("sort_array(collect_set(rcnv_id)) AS ids")
+    entries = reduce(DataFrame.union, members).groupBy("genome_version", "gene_id").agg(ids)
     return (
         rows.join(overlapping, key, "left")
         .join(scores.selectExpr("transcript AS transcript_id", "loeuf"), "transcript_id", "left")
         .join(entries, ["genome_version", "gene_id"], "left")
-        .selectExpr(*described, "loeuf", "sort_array(coalesce(ids, array())) AS rcnv_ids", "coalesce(count, 0) AS n_sites")
+        .selectExpr(*described, "loeuf", "coalesce(ids, array()) AS rcnv_ids", "coalesce(count, 0) AS n_sites")
     )

@@ -54,8 +54,6 @@ class NearbyTranscripts:
             self._details = Lookup(details, ["_transcript"])
             self._wide = [f"_details.{name}" for name in ("transcript_id", *columns)]
             targets = self._details.table.select("_transcript", *(f"_details.{name}" for name in (*keys, *TRANSCRIPT)))
-            if "canonical" in columns:
-                _require_canonical(self._details.table.select("_details.canonical"))
         self._index = IntervalIndex(targets, keys, Span(f"transcript_start - {flank}", f"transcript_stop + {flank}"))
 
     def pair(self, variants: DataFrame) -> DataFrame:
@@ -70,13 +68,13 @@ class NearbyTranscripts:
         pairs = pairs.selectExpr("*", f"if(transcript_start IS NULL, NULL, {shared}) AS overlap_bp")
         return pairs.selectExpr("*", f"if(overlap_bp > 0, {percent_of('overlap_bp', TRANSCRIPT)}, NULL) AS overlap_pc")
 
-
-def _require_canonical(transcripts: DataFrame) -> None:
-    if transcripts.where("canonical").isEmpty() and not transcripts.isEmpty():
-        raise ValueError(
-            "The gene model marks no transcript as canonical, so no recurrent variant could be flagged. "
-            "Give a list of canonical transcripts, or run choose-canonical-transcripts first"
-        )
+    def require_canonical(self) -> None:
+        """Refuse a gene model, indexed with `exons` and `canonical`, in which no transcript is canonical."""
+        if self._details.table.where("_details.canonical").isEmpty() and not self._details.is_empty:
+            raise ValueError(
+                "The gene model marks no transcript as canonical, so no recurrent variant could be flagged. "
+                "Give a list of canonical transcripts, or run choose-canonical-transcripts first"
+            )
 
 
 def transcript_overlaps(variants: DataFrame, features: DataFrame) -> DataFrame:
@@ -129,6 +127,7 @@ def annotate_effects(variants: DataFrame, features: DataFrame, sites: DataFrame,
         partial(with_frequency_lists, variants.select(*VARIANT), of_build(sites, build), build),
         partial(NearbyTranscripts, of_build(features, build), [*_LABELS, "mane_select", *_LAYOUT]),
     )
+    transcripts.require_canonical()
     pairs = _with_numbering(transcripts.pair(variants))
     cells = {
         "uploaded_variation": CNV_ID,

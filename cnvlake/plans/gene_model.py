@@ -54,7 +54,10 @@ def canonical_choices(features: DataFrame, listed: DataFrame | None = None) -> D
         parsed_features(features, "CDS", "exon")
         .selectExpr(*TRANSCRIPT_KEY, "feature", f"greatest(end_pos - greatest(start_pos - 1, {reached}), 0) AS bases")
         .groupBy(*TRANSCRIPT_KEY)
-        .agg(*exprs("sum(if(feature = 'CDS', bases, 0)) AS coding_length", "sum(if(feature = 'exon', bases, 0)) AS exon_length"))
+        .agg(
+            F.expr("sum(if(feature = 'CDS', bases, 0)) AS coding_length"),
+            F.expr("sum(if(feature = 'exon', bases, 0)) AS exon_length"),
+        )
     )
     rows = transcripts(features).groupBy(*TRANSCRIPT_KEY, "gene_id").agg(F.expr("bool_or(canonical) AS is_tagged"))
     names = (rows.where("false") if listed is None else listed).selectExpr("transcript_id AS listed").distinct()

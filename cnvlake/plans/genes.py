@@ -96,8 +96,8 @@ def with_gene_counts(cnv_db: DataFrame, gene_db: DataFrame) -> DataFrame:
 
 def with_call_counts(gene_db: DataFrame, cnv_db: DataFrame) -> DataFrame:
     """Add to each gene row its variant's `call_rows`, `n_samples`, `n_cohorts` and recurrent flag."""
-    counts = ["count(*) AS call_rows", "count(DISTINCT sample_id) AS n_samples", "count(DISTINCT cohort_tag) AS n_cohorts"]
-    variants = cnv_db.groupBy("cnv_id").agg(*exprs(*counts))
+    carriers = exprs("count(DISTINCT sample_id) AS n_samples", "count(DISTINCT cohort_tag) AS n_cohorts")
+    variants = cnv_db.groupBy("cnv_id").agg(F.expr("count(*) AS call_rows"), *carriers)
     flags = cnv_db.where("rcnv_id IS NOT NULL").groupBy("cnv_id").agg(F.min("rcnv_id").alias("rcnv_id"))
     counted = gene_db.join(variants, "cnv_id", "left").fillna(0, ["call_rows", "n_samples", "n_cohorts"])
     return counted.join(flags, "cnv_id", "left")

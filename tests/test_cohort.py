@@ -43,7 +43,7 @@ def arguments(spark, tmp_path):
 
 def test_the_command_line_publishes_every_product(spark, arguments, tmp_path):
     options = arguments | vars(arguments["resources"])
-    del options["resources"]
+    del options["resources"], options["canonical"]
     cli.main(["annotate-cohort", *(f"--{name.replace('_', '-')}={value}" for name, value in options.items())])
 
     cnv_db = read_table(spark, f"{tmp_path}/pilot/cnvDB.parquet")

@@ -81,6 +81,7 @@ def test_a_release_serves_a_cohort_run(spark, tmp_path):
     overview = build_resource_release(spark, **downloads).drop("genome_version", "seqname", "gene_id")
     assert bag(overview) == {("T1", 0, 0.3, ("1q",), 2): 2, ("T2", 0.75, None, (), 0): 2}
     calls = download("calls.tsv", ("SampleID", "Chr", "Start", "End", "Type"), ("s", "chr1", 101, 200, "DEL"))
-    cnv_db = annotate_cohort(spark, calls, "GRCh37", "run", str(tmp_path), Release(downloads["output"]).resources("GRCh37"))
+    resources = Release(downloads["output"]).resources("GRCh37")
+    cnv_db = annotate_cohort(spark, calls, "GRCh37", "run", str(tmp_path), resources)
     assert cnv_db.first().rcnv_id == "1q_del"
     assert read_table(spark, f"{tmp_path}/run/geneDB.parquet").first().gnomad_max_af == 0.25

@@ -111,7 +111,8 @@ def test_faulty_call_files_are_refused(spark, text_file, tmp_path):
 
 
 def test_an_unreadable_position_is_quarantined_with_its_text(spark, text_file, tmp_path):
-    calls = text_file("typo.tsv", "SampleID|Chr|Start|End|Type", "s|chr1|1O0|200|DEL", "t|chr1|.|9|DEL", "u|chr1|1|9|DEL")
+    rows = "s|chr1|1O0|200|DEL", "t|chr1|.|9|DEL", "u|chr1|1|9|DEL"
+    calls = text_file("typo.tsv", "SampleID|Chr|Start|End|Type", *rows)
     valid, quarantine = intake.validate_calls(spark, calls, f"{tmp_path}/ok.parquet", f"{tmp_path}/bad.parquet")
     assert bag(valid, "sample_id", "start_pos") == {("u", 1): 1}
     assert bag(quarantine, "start_pos", "start_pos_text", "reasons") == {
@@ -121,7 +122,8 @@ def test_an_unreadable_position_is_quarantined_with_its_text(spark, text_file, t
 
 
 def test_an_extra_that_is_not_of_its_usual_type_stays_text(spark, text_file):
-    calls = read_calls(spark, text_file("c.tsv", "SampleID|Chr|Start|End|Type|Batch_ID|Confidence", "s|chr1|1|9|DEL|plate7|2"))
+    header = "SampleID|Chr|Start|End|Type|Batch_ID|Confidence"
+    calls = read_calls(spark, text_file("c.tsv", header, "s|chr1|1|9|DEL|plate7|2"))
     assert calls.first()[5:] == ("plate7", 2.0)
     assert bag(read_calls(spark, calls)) == bag(calls)
 
@@ -129,9 +131,11 @@ def test_an_extra_that_is_not_of_its_usual_type_stays_text(spark, text_file):
 def test_calls_that_name_no_build_are_of_the_runs_build(spark, text_file, tmp_path):
     core = "SampleID|Chr|Start|End|Type"
     text_file("in/a.tsv", core, "unstamped|chr1|1|9|DEL")
-    text_file("in/b.tsv", f"{core}|Genome_Version", "own|chr1|1|9|DEL|GRCh38", "blank|chr1|1|9|DEL|", "other|chr1|1|9|DEL|GRCh37")
+    stamped = "own|chr1|1|9|DEL|GRCh38", "blank|chr1|1|9|DEL|", "other|chr1|1|9|DEL|GRCh37"
+    text_file("in/b.tsv", f"{core}|Genome_Version", *stamped)
     build = partial(build_cnv_db, spark, f"{tmp_path}/in", table(spark, "genome_regions", []), f"{tmp_path}/db.parquet")
-    assert set(bag(build("GRCh38"), "sample_id", "genome_version")) == {(name, "GRCh38") for name in ("unstamped", "own", "blank")}
+    kept = bag(build("GRCh38"), "sample_id", "genome_version")
+    assert kept == {(name, "GRCh38"): 1 for name in ("unstamped", "own", "blank")}
     with pytest.raises(Exception, match="must name its genome version"):
         build()
     text_file("in/c.tsv", f"{core}|genome_version", "alias|chr1|1|9|DEL|hg38")

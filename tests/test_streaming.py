@@ -141,7 +141,8 @@ def test_text_is_streamed_by_its_declared_header(spark, regions, recurrent, tmp_
         stream_cnv_db(spark, inbox, regions, output=f"{tmp_path}/{output}", **recurrent).awaitTermination()
 
     run(Inbox.parse(f"{tmp_path}/in#{','.join(headings)}"), "declared")
-    cnv_db, quarantine = (read_appended(spark, f"{tmp_path}/declared/{name}.parquet") for name in ("cnvDB", "quarantine"))
+    cnv_db = read_appended(spark, f"{tmp_path}/declared/cnvDB.parquet")
+    quarantine = read_appended(spark, f"{tmp_path}/declared/quarantine.parquet")
     assert bag(cnv_db, "sample_id", "plate", "genome_version", "rcnv_id") == {("007", "A1", "GRCh38", "1q_del"): 1}
     assert bag(quarantine, "sample_id", "reasons") == {("b", ("bad_genome_version",)): 1}
     with pytest.raises(Exception, match="CSV header"):

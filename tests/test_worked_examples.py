@@ -105,7 +105,10 @@ EXPECTED = {
         "cnv_id transcript_id consequence",
         [(variant, None, ("intergenic_variant",)) for variant in (DESERT, HALF_PAR, LESS_PAR)],
     ),
-    "extend_recurrent_catalog": ("cnv_id old_rcnv_id new_rcnv_id call_rows n_samples", [(BOTH, "B_del", "new_del", 4, 2)]),
+    "extend_recurrent_catalog": (
+        "cnv_id old_rcnv_id new_rcnv_id call_rows n_samples",
+        [(BOTH, "B_del", "new_del", 4, 2)],
+    ),
     "sample_burden": (
         "sample_id del_variants dup_variants del_bases dup_bases del_genes del_inverse_loeuf dup_inverse_loeuf",
         [("a", 2, 1, 3100, 1501, 2, 7, 2), ("b", 3, 0, 3100, 0, 2, 7, 0), ("c", 0, 0, 0, 0, 0, 0, 0)],
