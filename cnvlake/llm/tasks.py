@@ -49,6 +49,9 @@ def map_batches(
                 result = function(part)
                 for piece in [result] if isinstance(result, Mapping) else batched(result, _ROWS_PER_BATCH):
                     yield from as_table(piece, schema).to_batches()
+        # The worker lives on after its task, and what its allocators keep counts against the executor.
+        pa.default_memory_pool().release_unused()
+        pa.system_memory_pool().release_unused()
 
     return rows.mapInArrow(run, ddl)
 

@@ -2,8 +2,8 @@
 
 import os
 from collections.abc import Callable, Sequence
-from functools import lru_cache
 from pathlib import Path
+from weakref import WeakKeyDictionary
 
 import numpy as np
 import pyarrow as pa
@@ -17,6 +17,9 @@ MEMO_BYTES = 32 << 20
 # The memo is searched once per chunk of text, so it pays to make these chunks larger than usual.
 MEMO_CHUNK_BYTES = 4 << 20
 
+# A worker keeps a broadcast from task to task until another job needs the worker. The tokenizer goes with it.
+_LOADED: WeakKeyDictionary[Broadcast, object] = WeakKeyDictionary()
+
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
     """The path of a vocabulary file in `folder`, by default the one that `TOKENIZER_DIR` names."""
@@ -36,12 +39,9 @@ class SharedTokenizer[Tokenizer]:
         self._load = load
 
     def get(self) -> Tokenizer:
-        return _loaded(self._content, self._load)
-
-
-@lru_cache(maxsize=1)
-def _loaded(content: Broadcast, load: Callable):
-    return load(content.value)
+        if self._content not in _LOADED:
+            _LOADED[self._content] = self._load(self._content.value)
+        return _LOADED[self._content]
 
 
 class WordMemo:
