@@ -19,6 +19,12 @@ _LINE_HASHES = r"""
         transform(split(string(text), '\n'), line -> btrim(line, ' \t\r')),
         line -> if(line = '', NULL, xxhash64(line))
     )"""
+_LINES = r"split(string(row.text), '\n')"
+# The outer transform only gives the lines a name, so that a text is split once, and only if it changes.
+_KEPT_TEXT = rf"""
+    if(removed IS NULL, string(row.text), transform(array({_LINES}), lines -> array_join(
+        transform(array_except(sequence(0, size(lines) - 1), removed), number -> lines[number]), '\n'
+    ))[0])"""
 
 
 def strip_boilerplate(
@@ -33,8 +39,11 @@ def strip_boilerplate(
     A null text stays null and has no lines; a text that is all boilerplate becomes empty. Rows with a
     null site count together as one site. Null ids and repeated rows are treated like any other row.
     """
-    return _stripped(docs, site, min_sites, sketch_bits).selectExpr(
-        "key.doc_id", "text", "bigint(coalesce(array_size(lines), 0)) AS n_lines", "n_removed"
+    return _with_cuts(docs, site, min_sites, sketch_bits).selectExpr(
+        "key.doc_id",
+        f"{_KEPT_TEXT} AS text",
+        f"bigint(coalesce(array_size({_LINES}), 0)) AS n_lines",
+        "bigint(coalesce(array_size(removed), 0)) AS n_removed",
     )
 
 
@@ -45,7 +54,8 @@ def remove_boilerplate(
 
     That includes all copies of a text that `min_sites` sites carry. To keep one, drop near duplicates first.
     """
-    rows = _stripped(docs, site, min_sites, sketch_bits).where(r"n_removed = 0 OR text RLIKE '\\S'")
+    rows = _with_cuts(docs, site, min_sites, sketch_bits).where("is_emptied IS NOT TRUE")
+    rows = rows.selectExpr("row", f"{_KEPT_TEXT} AS text")
     return rows.select(with_text(F.col("row"), F.col("text"), docs.columns).alias("row")).select("row.*")
 
 
@@ -70,18 +80,22 @@ def widespread_lines(sightings: DataFrame, min_sites: int = MIN_SITES, sketch_bi
     return plausible.where(is_sure).unionByName(counted.where(F.col("sites") >= min_sites)).select("line_hash")
 
 
-def _stripped(docs: DataFrame, site: Column | str, min_sites: int, sketch_bits: int) -> DataFrame:
-    """The lines' text never enters an aggregation: only hashes do, and line numbers come back."""
+def _with_cuts(docs: DataFrame, site: Column | str, min_sites: int, sketch_bits: int) -> DataFrame:
+    """The wrapped rows with the numbers of their `removed` lines, if any, and whether the text `is_emptied` by that.
+
+    The lines' text never enters an aggregation: only hashes do, and line numbers come back.
+    """
     hashed = checkpoint(docs.select(row_key(), F.xxhash64(site).alias("site_hash"), F.expr(f"{_LINE_HASHES} AS lines")))
-    lines = hashed.selectExpr("key", "site_hash", "posexplode(lines) AS (number, line_hash)")
-    lines = lines.where("line_hash IS NOT NULL")
-    boilerplate = Lookup(widespread_lines(lines, min_sites, sketch_bits), ["line_hash"])
-    cuts = boilerplate.join(lines, "semi").groupBy("key").agg(F.collect_set("number").alias("removed"))
-
-    rows = Lookup(cuts, ["key"]).join(wrapped(docs), "left", may_be_skewed=False)
-    kept = "transform(array_except(sequence(0, size(lines) - 1), removed), number -> lines[number])"
-    return rows.selectExpr("*", r"split(string(row.text), '\n') AS lines").selectExpr(
-        "*",
-        rf"if(removed IS NULL, string(row.text), array_join({kept}, '\n')) AS text",
-        "bigint(coalesce(array_size(removed), 0)) AS n_removed",
+    lines = (
+        hashed.selectExpr("*", "size(array_compact(lines)) AS n_filled")
+        .selectExpr("key", "site_hash", "n_filled", "posexplode(lines) AS (number, line_hash)")
+        .where("line_hash IS NOT NULL")
+    )
+    cuts = (
+        Lookup(widespread_lines(lines, min_sites, sketch_bits), ["line_hash"])
+        .join(lines, "semi")
+        .groupBy("key", "n_filled")
+        .agg(F.collect_set("number").alias("removed"))
+        .selectExpr("key", "removed", "size(removed) = n_filled AS is_emptied")
     )
+    return Lookup(cuts, ["key"]).join(wrapped(docs), "left", may_be_skewed=False)
