@@ -10,6 +10,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cnvlake.functions.sql import exprs
 from cnvlake.llm.arrays import bounds_of, from_binaries, from_lists, to_lists
 from cnvlake.llm.corpus import texts
 from cnvlake.llm.tasks import map_texts
@@ -125,29 +126,27 @@ def _examples(docs: DataFrame, labels: DataFrame, conditions: list[str], max_exa
 
 def _telling_words(examples: DataFrame, flaws: int) -> list[np.ndarray]:
     """For each flaw, the words most significantly commoner in the examples that have it than in the others."""
-    cases = examples.selectExpr("words", "posexplode(targets) AS (flaw, target)").where("target IS NOT NULL")
-    totals = cases.groupBy("flaw").agg(F.sum("target").alias("flawed"), F.expr("sum(1 - target) AS sound"))
-    counts = (
-        cases.selectExpr("flaw", "target", "explode(words) AS word")
-        .groupBy("flaw", "word")
-        .agg(F.sum("target").alias("in_flawed"), F.expr("sum(1 - target) AS in_sound"))
-    )
+    sides = {f"flawed_{flaw}": f"targets[{flaw}]" for flaw in range(flaws)}
+    sides |= {f"sound_{flaw}": f"1 - targets[{flaw}]" for flaw in range(flaws)}
+    sums = exprs(*(f"coalesce(sum({share}), 0) AS {name}" for name, share in sides.items()))
+    totals = examples.agg(*sums).first()
+    counts = examples.selectExpr("targets", "explode(words) AS word").groupBy("word").agg(*sums)
 
     def entropy(one, other):
         terms = (f"coalesce(({count}) * ln({count}), 0)" for count in (f"{one} + {other}", one, other))
         return f"({' - '.join(terms)})"
 
-    within = f"{entropy('in_flawed', 'in_sound')} - {entropy('flawed - in_flawed', 'sound - in_sound')}"
-    telling = (
-        counts.join(F.broadcast(totals), "flaw")
-        .where("in_flawed * sound > in_sound * flawed")
-        .selectExpr("flaw", "word", f"round(2 * ({entropy('flawed', 'sound')} - {within}), 6) AS g")
-        .where(f"g >= {_SIGNIFICANT}")
-        .selectExpr("*", "row_number() OVER (PARTITION BY flaw ORDER BY g DESC, word) AS rank")
-        .where(f"rank <= {LEXICON_WORDS}")
-        .collect()
-    )
-    return [np.array([row.word for row in telling if row.flaw == flaw], np.int64) for flaw in range(flaws)]
+    def g_statistic(flawed, sound):
+        all_flawed, all_sound = f"{totals[flawed]}D", f"{totals[sound]}D"
+        within = f"{entropy(flawed, sound)} + {entropy(f'{all_flawed} - {flawed}', f'{all_sound} - {sound}')}"
+        statistic = f"round(2 * ({entropy(all_flawed, all_sound)} - ({within})), 6)"
+        return f"if({flawed} * {all_sound} > {sound} * {all_flawed}, {statistic}, 0)"
+
+    statistics = ", ".join(g_statistic(f"flawed_{flaw}", f"sound_{flaw}") for flaw in range(flaws))
+    tested = counts.selectExpr("word", f"posexplode(array({statistics})) AS (flaw, g)")
+    telling = checkpoint(tested.where(f"g >= {_SIGNIFICANT}"))
+    best = (telling.where(f"flaw = {flaw}").orderBy(F.desc("g"), "word").take(LEXICON_WORDS) for flaw in range(flaws))
+    return [np.array([row.word for row in rows], np.int64) for rows in best]
 
 
 def _has_words(vocabularies: pa.ListArray, lexicon: np.ndarray) -> np.ndarray:
