@@ -9,9 +9,9 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
+from tokenizers import Encoding, Tokenizer
 
-from cnvlake.llm.arrays import from_lists, ranges, to_binaries
+from cnvlake.llm.arrays import bounds_of, from_lists, ranges, to_binaries, to_lists
 from cnvlake.llm.corpus import texts
 from cnvlake.llm.tasks import arrow_schema, as_table, map_texts
 from cnvlake.llm.vocabulary import MEMO_CHUNK_BYTES, SharedTokenizer, WordMemo
@@ -173,20 +173,27 @@ class TextEncoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         # A vocabulary that marks word ends and drops white space encodes every word on its own.
-        drops_blanks = not self._encode_each(pa.array([" \t\n\v\f\r "]))[0]
+        drops_blanks = not self._encoding(" \t\n\v\f\r ").ids
         is_wordwise = drops_blanks and getattr(self._tokenizer.model, "end_of_word_suffix", None)
-        self._memo = WordMemo(self._encode_each) if is_wordwise else None
+        self._memo = WordMemo(self._encode_words) if is_wordwise else None
 
     def encode(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids, and the bounds between the texts."""
         if self._memo is None:
-            return from_lists(pa.array(self._encode_each(column), pa.list_(pa.int32())))
+            return from_lists(pa.array((self._encoding(text).ids for text in column.to_pylist()), pa.list_(pa.int32())))
         words = pc.ascii_split_whitespace(column)
         return self._memo.encode(words.flatten().cast(pa.binary()), words.offsets.to_numpy())
 
-    def _encode_each(self, column: pa.Array) -> list[list[int]]:
-        strings = column.cast(pa.string()).to_pylist()
-        return [self._tokenizer.encode(string, add_special_tokens=False).ids for string in strings]
+    def _encode_words(self, words: pa.BinaryArray) -> pa.ListArray:
+        """One call encodes all the words, and the tokens' offsets tell whose they are."""
+        words = words.cast(pa.string())
+        encoding = self._encoding(" ".join(words.to_pylist()))
+        separators = bounds_of(pc.utf8_length(words).to_numpy() + 1) - 1
+        bounds = np.searchsorted([start for start, _ in encoding.offsets], separators)
+        return to_lists(np.array(encoding.ids, np.int32), bounds)
+
+    def _encoding(self, text: str) -> Encoding:
+        return self._tokenizer.encode(text, add_special_tokens=False)
 
 
 def _numbered(pieces: DataFrame) -> DataFrame:

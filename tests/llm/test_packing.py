@@ -4,13 +4,22 @@ import random
 import zlib
 from collections import Counter, defaultdict
 from itertools import product
+from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
 from cnvlake.llm import queries
-from cnvlake.llm.packing import assign_sequences, build_sequences, fullest_multiset, plan_patterns, token_pieces
+from cnvlake.llm.packing import (
+    TextEncoder,
+    assign_sequences,
+    build_sequences,
+    fullest_multiset,
+    plan_patterns,
+    token_pieces,
+)
 from cnvlake.llm.vocabulary import tokenizer_file
 from tests.builders import bag
 from tests.llm.corpora import ODD_DOCS, corpus, doc, stored_texts
@@ -81,3 +90,12 @@ def test_the_fullest_multiset_equals_exhaustive_search():
 
 def test_the_plan_beats_first_fit_and_does_not_grow_with_the_corpus():
     assert list(plan_patterns({4: 10**12, 3: 2 * 10**12}, 10)) == [({3: 2, 4: 1}, 10**12)]
+
+
+def test_encoding_word_by_word_equals_encoding_whole_texts():
+    path, chance = tokenizer_file(queries.PACKING_VOCABULARY), random.Random(0)
+    fragments = [*" \n\t\x1c\x85\xa0́̈́क़가ÅİΣße'.1🧬", "'s", "<|endoftext|>", "The"]
+    texts = ["".join(chance.choices(fragments, k=chance.randrange(14))) for _ in range(5000)]
+    ids, bounds = TextEncoder(Path(path).read_bytes()).encode(pa.array(texts))
+    expected = Tokenizer.from_file(path).encode_batch(texts, add_special_tokens=False)
+    assert [part.tolist() for part in np.split(ids, bounds[1:-1])] == [encoding.ids for encoding in expected]
