@@ -1,44 +1,29 @@
-"""A logistic classifier of flawed documents, on the shape of a text and on its telling words."""
+"""A logistic classifier of flawed documents, on the shape of a text and on its telling words and stems."""
 
 from collections.abc import Mapping
 from dataclasses import dataclass
-from string import ascii_lowercase, ascii_uppercase, digits
 
 import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cnvlake.functions.sql import exprs
-from cnvlake.llm.arrays import bounds_of, from_binaries, from_lists, to_lists
+from cnvlake.llm.arrays import from_lists
 from cnvlake.llm.corpus import texts
 from cnvlake.llm.tasks import map_texts
-from cnvlake.llm.words import hash_words
+from cnvlake.llm.text_features import PASSAGE_WORDS, count_terms, describe, lexicon_of_features
+from cnvlake.llm.words import split_words
 from cnvlake.session import checkpoint
 
 MAX_EXAMPLES = 20_000
-LEXICON_WORDS = 128
-# A word is telling if the G statistic of its association with a flaw is at least this (p < 1e-5).
-_SIGNIFICANT = 20.0
+LEXICON_TERMS = 128
+# A term is telling if the G statistic of its association with a flaw is at least this (p < 0.001).
+_SIGNIFICANT = 10.83
 _RIDGE = 0.5
 # What is believed before any label is seen: about one document in ten has a given flaw.
 _DEFAULT_LOG_ODDS = -2.2
 _NEWTON_STEPS = 50
-
-# Small letters with all bytes beyond ASCII, capitals, digits, prose punctuation, blanks and line feeds.
-_BYTE_CLASSES = (
-    ascii_lowercase.encode() + bytes(range(128, 256)),
-    ascii_uppercase.encode(),
-    digits.encode(),
-    b".,;:?'\"()-",
-    b" \t\r",
-    b"\n",
-)
-_CLASS_OF_BYTE = np.array(
-    [next((n for n, members in enumerate(_BYTE_CLASSES) if byte in members), len(_BYTE_CLASSES)) for byte in range(256)]
-)
-_SHAPE_FEATURES = len(_BYTE_CLASSES) + 1 + 6
+_LEAST_SPREAD = 0.05
+_WORD_CHARACTER = r"(?U)[^\s\x1c-\x1f]"
 
 
 @dataclass(frozen=True)
@@ -46,33 +31,14 @@ class Classifier:
     """One linear model per flaw. `base_log_odds` are those of the flaws among the examples it was fitted on."""
 
     flaws: tuple[str, ...]
-    lexicon: np.ndarray
+    lexicons: list[np.ndarray]
     intercepts: np.ndarray
     weights: np.ndarray
     base_log_odds: np.ndarray
 
-    def log_odds(self, shapes: np.ndarray, vocabularies: pa.ListArray) -> np.ndarray:
-        return self.intercepts + np.hstack([shapes, _has_words(vocabularies, self.lexicon)]) @ self.weights
-
-
-def describe(column: pa.Array) -> tuple[np.ndarray, pa.ListArray]:
-    """Each whole text's shape, and the hashes of its distinct words.
-
-    The shape is the share of each class of bytes and of all other symbols, the number and length of the
-    words, and how much the text repeats itself. None of this depends on the language.
-    """
-    content, bounds = from_binaries(column)
-    shapes, vocabularies = np.zeros((len(column), _SHAPE_FEATURES)), []
-    for shape, text, words in zip(shapes, np.split(content, bounds[1:-1]), hash_words(column).by_text()):
-        vocabulary, counts = np.unique(words.view(np.int64), return_counts=True)
-        vocabularies.append(vocabulary)
-        if len(words):
-            triples = np.sort(words[:-2] + np.uint64(3) * words[1:-1] + np.uint64(7) * words[2:])
-            classes = np.bincount(_CLASS_OF_BYTE, np.bincount(text, minlength=256)) / len(text)
-            repetition = np.array([len(vocabulary), counts.max(), np.count_nonzero(triples[1:] == triples[:-1])])
-            sizes = np.log(len(words)), len(words) ** -0.5, np.log(len(text) / len(words))
-            shape[:] = *np.sqrt(classes), *repetition / len(words), *sizes
-    return shapes, to_lists(np.concatenate(vocabularies), bounds_of(list(map(len, vocabularies))))
+    def log_odds(self, features: np.ndarray) -> np.ndarray:
+        """Of every flaw, for each row that `describe` gives with these `lexicons`."""
+        return self.intercepts + features @ self.weights
 
 
 def fit_classifier(
@@ -82,55 +48,67 @@ def fit_classifier(
 
     `flaws` maps each flaw's name to a SQL condition on a row of `labels`. Where that is null, the
     document is no example for the flaw; labels that disagree are averaged. Texts without words are no
-    examples. Without examples, every document gets the same low probability.
+    examples, and of those that share an id, only the one that sorts first is. Without examples, every
+    document gets the same low probability.
     """
     examples = _examples(docs, labels, list(flaws.values()), max_examples)
-    lexicons = _telling_words(examples, len(flaws))
-    lexicon = np.unique(np.concatenate(lexicons))
-    known_words = F.array_intersect("words", F.lit(lexicon.tolist()).cast("array<bigint>"))
-    table = examples.withColumn("words", known_words).toArrow().sort_by("doc_id")
+    lexicons = _telling_terms(examples, len(flaws))
+    owner = lexicon_of_features(lexicons)
 
-    shapes = from_lists(table["shape"])[0].reshape(-1, _SHAPE_FEATURES)
+    def described(batch):
+        features = list(describe(batch["text"], lexicons))
+        return {"doc_id": batch["doc_id"], "targets": batch["targets"], "features": features}
+
+    columns = "doc_id bigint, targets array<double>, features array<double>"
+    table = map_texts(examples, described, columns).toArrow().sort_by("doc_id")
+    features = from_lists(table["features"])[0].reshape(-1, len(owner))
     targets = from_lists(table["targets"])[0].reshape(-1, len(flaws))
-    centre, scale = (shapes.mean(axis=0), np.maximum(shapes.std(axis=0), 0.05)) if len(shapes) else (0.0, 1.0)
-    design = np.hstack([np.ones((len(shapes), 1)), (shapes - centre) / scale, _has_words(table["words"], lexicon)])
-    weights = np.zeros((design.shape[1], len(flaws)))
-    for flaw, (target, own_words) in enumerate(zip(targets.T, lexicons)):
-        is_used = np.concatenate([np.ones(1 + _SHAPE_FEATURES, bool), np.isin(lexicon, own_words)])
-        weights[is_used, flaw] = _ridge_logistic(design[~np.isnan(target)][:, is_used], target[~np.isnan(target)])
-
-    on_shapes = weights[1 : 1 + _SHAPE_FEATURES].T
-    on_shapes /= scale
+
+    is_shape, centre, scale = owner < 0, np.zeros(len(owner)), np.ones(len(owner))
+    if len(features):
+        centre[is_shape] = features[:, is_shape].mean(axis=0)
+        scale[is_shape] = np.maximum(features[:, is_shape].std(axis=0), _LEAST_SPREAD)
+    intercepts, weights = np.zeros(len(flaws)), np.zeros((len(owner), len(flaws)))
+    for flaw, target in enumerate(targets.T):
+        is_example, is_used = ~np.isnan(target), is_shape | (owner == flaw)
+        design = (features[np.ix_(is_example, is_used)] - centre[is_used]) / scale[is_used]
+        fitted = _ridge_logistic(np.insert(design, 0, 1, axis=1), target[is_example])
+        intercepts[flaw], weights[is_used, flaw] = fitted[0], fitted[1:] / scale[is_used]
+
     flawed, sound = np.nansum(targets, axis=0), np.nansum(1 - targets, axis=0)
     base_log_odds = np.log((flawed + np.exp(_DEFAULT_LOG_ODDS)) / (sound + 1))
-    return Classifier(tuple(flaws), lexicon, weights[0] - (on_shapes * centre).sum(axis=1), weights[1:], base_log_odds)
+    return Classifier(tuple(flaws), lexicons, intercepts - centre @ weights, weights, base_log_odds)
 
 
 def _examples(docs: DataFrame, labels: DataFrame, conditions: list[str], max_examples: int) -> DataFrame:
-    def features(batch):
-        shapes, words = describe(batch["text"])
-        return {"doc_id": batch["doc_id"], "targets": batch["targets"], "shape": list(shapes), "words": words}
-
     targets = F.array(*(F.avg(F.expr(condition).cast("double")) for condition in conditions)).alias("targets")
     verdicts = labels.groupBy(F.expr("bigint(doc_id) AS doc_id")).agg(targets)
     chosen = verdicts.join(texts(docs), "doc_id", "semi").orderBy(F.xxhash64("doc_id")).limit(max_examples)
-    described = map_texts(
-        texts(docs).join(F.broadcast(chosen), "doc_id"),
-        features,
-        "doc_id bigint, targets array<double>, shape array<double>, words array<bigint>",
-    )
-    one_per_id = F.expr("min(struct(shape, words, targets)) AS example")
-    examples = described.where("size(words) > 0").groupBy("doc_id").agg(one_per_id)
-    return checkpoint(examples.select("doc_id", "example.*"))
-
-
-def _telling_words(examples: DataFrame, flaws: int) -> list[np.ndarray]:
-    """For each flaw, the words most significantly commoner in the examples that have it than in the others."""
+    labelled = texts(docs).join(F.broadcast(chosen), "doc_id").where(F.col("text").rlike(_WORD_CHARACTER))
+    return checkpoint(labelled.groupBy("doc_id", "targets").agg(F.min("text").alias("text")))
+
+
+def _telling_terms(examples: DataFrame, flaws: int) -> list[np.ndarray]:
+    """For each flaw, the terms most significantly commoner in the examples that have it than in the others.
+
+    An example counts wholly for a term that it uses once per passage, and in proportion for a rarer
+    one. Otherwise a few long examples would make all their rare words look telling.
+    """
     sides = {f"flawed_{flaw}": f"targets[{flaw}]" for flaw in range(flaws)}
     sides |= {f"sound_{flaw}": f"1 - targets[{flaw}]" for flaw in range(flaws)}
-    sums = exprs(*(f"coalesce(sum({share}), 0) AS {name}" for name, share in sides.items()))
+
+    def sum_by_term(batch):
+        spellings = split_words(batch["text"])
+        counts = count_terms(spellings)
+        presence = np.minimum(counts.uses * PASSAGE_WORDS / np.diff(spellings.bounds)[counts.text], 1)
+        shares = {name: batch[name].to_numpy()[counts.text] * presence for name in sides}
+        return {"term": counts.hashes} | {name: np.bincount(counts.term, share) for name, share in shares.items()}
+
+    examples = examples.selectExpr("text", *(f"coalesce({share}, 0) AS {name}" for name, share in sides.items()))
+    sums = [F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in sides]
     totals = examples.agg(*sums).first()
-    counts = examples.selectExpr("targets", "explode(words) AS word").groupBy("word").agg(*sums)
+    columns = ", ".join(["term bigint", *(f"{name} double" for name in sides)])
+    by_term = map_texts(examples, sum_by_term, columns).groupBy("term").agg(*sums)
 
     def entropy(one, other):
         terms = (f"coalesce(({count}) * ln({count}), 0)" for count in (f"{one} + {other}", one, other))
@@ -143,18 +121,10 @@ def _telling_words(examples: DataFrame, flaws: int) -> list[np.ndarray]:
         return f"if({flawed} * {all_sound} > {sound} * {all_flawed}, {statistic}, 0)"
 
     statistics = ", ".join(g_statistic(f"flawed_{flaw}", f"sound_{flaw}") for flaw in range(flaws))
-    tested = counts.selectExpr("word", f"posexplode(array({statistics})) AS (flaw, g)")
+    tested = by_term.selectExpr("term", f"posexplode(array({statistics})) AS (flaw, g)")
     telling = checkpoint(tested.where(f"g >= {_SIGNIFICANT}"))
-    best = (telling.where(f"flaw = {flaw}").orderBy(F.desc("g"), "word").take(LEXICON_WORDS) for flaw in range(flaws))
-    return [np.array([row.word for row in rows], np.int64) for rows in best]
-
-
-def _has_words(vocabularies: pa.ListArray, lexicon: np.ndarray) -> np.ndarray:
-    words, bounds = from_lists(vocabularies)
-    known = np.flatnonzero(pc.is_in(words, pa.array(lexicon)))
-    has_word = np.zeros((len(vocabularies), len(lexicon)))
-    has_word[bounds.searchsorted(known, "right") - 1, lexicon.searchsorted(words[known])] = 1
-    return has_word
+    best = (telling.where(f"flaw = {flaw}").orderBy(F.desc("g"), "term").take(LEXICON_TERMS) for flaw in range(flaws))
+    return [np.array([row.term for row in rows], np.int64) for rows in best]
 
 
 def _ridge_logistic(design: np.ndarray, target: np.ndarray) -> np.ndarray:

@@ -15,9 +15,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cnvlake.functions.sql import exprs
-from cnvlake.llm.classifier import Classifier, describe
+from cnvlake.llm.classifier import Classifier
 from cnvlake.llm.corpus import KEY_TYPE, row_key, texts, wrapped
 from cnvlake.llm.tasks import map_texts
+from cnvlake.llm.text_features import describe
 from cnvlake.operators.lookup import Lookup
 from cnvlake.session import checkpoint
 
@@ -73,10 +74,10 @@ def _judged(
     flaws = range(len(classifier.flaws))
 
     def classify(batch):
-        shapes, vocabularies = describe(batch["text"])
-        log_odds = zip(classifier.log_odds(shapes, vocabularies), vocabularies.value_lengths().to_pylist())
+        features = describe(batch["text"], classifier.lexicons)
+        log_odds = zip(classifier.log_odds(features), features.any(axis=1))
         kept = {name: batch[name] for name in ("key", *_PLACE)}
-        return kept | {"log_odds": [of_text if words else None for of_text, words in log_odds]}
+        return kept | {"log_odds": [of_text if has_words else None for of_text, has_words in log_odds]}
 
     columns = f"key {KEY_TYPE}, host bigint, path bigint, log_odds array<double>"
     evidence = checkpoint(map_texts(texts(docs, row_key(), *_place(host, path)), classify, columns))

@@ -23,16 +23,34 @@ class Words(NamedTuple):
         return np.split(self.hashes, self.bounds[1:-1])
 
 
+class Spellings(NamedTuple):
+    """The words of several texts, each as a position in `lowered`: text `i` owns `words[bounds[i]:bounds[i + 1]]`."""
+
+    lowered: pa.Array
+    words: np.ndarray
+    bounds: np.ndarray
+
+    def hashed(self) -> Words:
+        return Words(hash_strings(self.lowered)[self.words], self.bounds)
+
+
+def split_words(texts: pa.Array) -> Spellings:
+    fields = pc.utf8_split_whitespace(texts)
+    encoded = fields.flatten().dictionary_encode()
+    spelling = encoded.indices.to_numpy()
+    is_word = (pc.binary_length(encoded.dictionary).to_numpy() > 0)[spelling]
+    bounds = bounds_of(is_word)[fields.offsets.to_numpy()]
+    return Spellings(pc.utf8_lower(encoded.dictionary), spelling[is_word], bounds)
+
+
 def hash_words(texts: pa.Array) -> Words:
     """Hash every word of the texts, ignoring letter case. Each spelling is hashed only once."""
-    fields = pc.utf8_split_whitespace(texts)
-    words = fields.flatten().dictionary_encode()
-    content, bounds = from_binaries(pc.utf8_lower(words.dictionary))
-    lengths = np.diff(bounds)
-    hashes = span_hashes(_BYTE_CODES[content], bounds[:-1], lengths)
-    spelling = words.indices.to_numpy()
-    is_word = (lengths > 0)[spelling]
-    return Words(hashes[spelling[is_word]], bounds_of(is_word)[fields.offsets.to_numpy()])
+    return split_words(texts).hashed()
+
+
+def hash_strings(strings: pa.Array) -> np.ndarray:
+    content, bounds = from_binaries(strings)
+    return span_hashes(_BYTE_CODES[content], bounds[:-1], np.diff(bounds))
 
 
 def span_hashes(codes: np.ndarray, starts: np.ndarray, lengths: np.ndarray | int) -> np.ndarray:

@@ -1,14 +1,19 @@
 """The classifier on held-out labels, and the hierarchy on made-up sites."""
 
+from collections import Counter
+
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from cnvlake.llm import queries
 from cnvlake.llm.classifier import fit_classifier
 from cnvlake.llm.quality import drop_rejected, score_documents, url_host, url_section
+from cnvlake.llm.text_features import STEM_LENGTHS, count_terms, describe
+from cnvlake.llm.words import hash_strings, split_words
 from tests.builders import bag, frame
-from tests.llm.corpora import ODD_DOCS, corpus, doc, prose
+from tests.llm.corpora import ODD_DOCS, corpus, doc, prose, words
 
 JUNK = {"junk": "quality = 0"}
 LABELS = "doc_id long, quality int"
@@ -41,6 +46,34 @@ def test_held_out_documents_are_judged_right(spark, data_dir):
     assert quality >= 0.97 and toxicity >= 0.95 and clean_kept >= 0.98
 
 
+def test_unseen_members_of_a_word_family_count_by_their_density(spark):
+    def seasoned(number, length, insults):
+        """The insults are made up for the test. They share a stem, and none occurs twice."""
+        stem = "grumb" if number % 2 else "plonk"
+        return doc(number, " ".join([*words(number, length), *(f"{stem}{n}x{number}" for n in range(insults))]))
+
+    labels = frame(spark, LABELS, [(n, 1 - n % 2) for n in range(80)])
+    docs = corpus(spark, [*(seasoned(n, 100 + n % 7 * 200, 3 + n % 7 * 6) for n in range(100)), seasoned(101, 9000, 1)])
+    scored = score_documents(docs, fit_classifier(docs, labels, {"rude": "quality = 0"}), "source", "lang")
+    assert sorted(bag(scored.where("doc_id >= 80 AND NOT keep"), "doc_id")) == [(n,) for n in range(81, 100, 2)]
+
+
+def test_term_counts_equal_plain_counting():
+    texts = ["", prose(1, 300), " \n", "Ñandúes ñandú ñAND ña ña"]
+    expected = Counter(
+        (number, hash_strings(pa.array([term])).view(np.int64)[0])
+        for number, text in enumerate(texts)
+        for word in text.lower().split()
+        for term in {word, *(word[:size] for size in STEM_LENGTHS)}
+    )
+    every_term = np.unique([term for _, term in expected])
+    for wanted in (None, every_term[::3], every_term[:0]):
+        counts = count_terms(split_words(pa.array(texts)), wanted)
+        found = dict(zip(zip(counts.text, counts.hashes[counts.term]), counts.uses))
+        assert found == {key: uses for key, uses in expected.items() if wanted is None or key[1] in wanted}
+    assert not describe(pa.array(["", " "]), [every_term]).any()
+
+
 def test_the_same_doubtful_text_follows_its_path_and_host(spark, classifier):
     rows = [page(1000 + n, n % 8 >= 4, f"https://site{n % 8}.test/{n % 3}/x") for n in range(480)]
     rows += [page(2000 + n, n % 2, f"https://mixed.test/{'forum' if n % 2 else 'news'}/{n}") for n in range(80)]
