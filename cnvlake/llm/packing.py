@@ -1,24 +1,26 @@
 """Packing tokenized documents into training sequences by minimum bin slack."""
 
 from bisect import bisect_right
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Encoding, Tokenizer
 
 from cnvlake.llm.arrays import bounds_of, from_lists, ranges, to_binaries, to_lists
-from cnvlake.llm.corpus import texts
+from cnvlake.llm.corpus import KEY_TYPE, row_key, texts
 from cnvlake.llm.tasks import arrow_schema, as_table, map_texts
 from cnvlake.llm.vocabulary import MEMO_CHUNK_BYTES, SharedTokenizer, WordMemo
+from cnvlake.operators.lookup import Lookup
 from cnvlake.session import checkpoint
 
 CAPACITY = 4096
 MAX_CAPACITY = 1 << 17
+MAX_PADDING = 0.01
 _ID_TYPE = np.dtype("<u4")
 # The pieces of one length are numbered in shards of at least this size, and in at most this many.
 _SHARD_PIECES = 256
@@ -31,6 +33,38 @@ class Pattern(NamedTuple):
     counts: dict[int, int]
     repeats: int
 
+    @property
+    def tokens(self) -> int:
+        return sum(length * count for length, count in self.counts.items())
+
+
+def pack_documents(
+    docs: DataFrame,
+    tokenizer_path: str,
+    end_id: int,
+    capacity: int = CAPACITY,
+    max_padding: float = MAX_PADDING,
+    reduce_ids: Callable[[str], Column] = F.col,
+) -> DataFrame:
+    """The `token_pieces` of `docs`, each with a `sequence_id` and its `offset` there, both gapless from 0.
+
+    Pieces stay whole wherever they fill a sequence to within the share `max_padding`. Where no choice
+    of them does, as when most documents take just over half a sequence, one piece per sequence is cut
+    in two; only those documents are encoded a second time. `reduce_ids` is applied to the column `ids`
+    before it is stored or shuffled, for callers that need only a checksum of it.
+    """
+    encoder, keyed = SharedTokenizer(docs.sparkSession, tokenizer_path, TextEncoder), texts(docs, row_key())
+    pieces = _keyed_pieces(keyed, encoder, end_id, capacity).withColumn("ids", reduce_ids("ids"))
+    placed = checkpoint(_placed(pieces, capacity, max_padding))
+    fits = F.col("offset") + F.col("length") <= capacity
+    to_cut = Lookup(placed.where(~fits).select("key").distinct(), ["key"])
+    if not to_cut.is_empty:
+        chosen = to_cut.join(keyed, "semi", may_be_skewed=False).dropDuplicates(["key"])
+        ids = Lookup(_keyed_pieces(chosen, encoder, end_id, capacity).select("key", "start", "ids"), ["key", "start"])
+        parts = _cut_in_two(ids.join(placed.where(~fits).drop("ids")), capacity)
+        placed = placed.where(fits).unionByName(parts.withColumn("ids", reduce_ids("ids")))
+    return placed.selectExpr("key.doc_id", "* EXCEPT (key)")
+
 
 def token_pieces(docs: DataFrame, tokenizer_path: str, end_id: int, capacity: int = CAPACITY) -> DataFrame:
     """Encode each text, append `end_id`, and cut the ids only where they exceed `capacity`.
@@ -40,29 +74,11 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, end_id: int, capacity: in
     repeated rows are documents like any other. `tokenizer_path` is a JSON file of `tokenizers`.
     """
     encoder = SharedTokenizer(docs.sparkSession, tokenizer_path, TextEncoder)
-
-    def cut(batch):
-        ids, bounds = encoder.get().encode(batch["text"])
-        ids = np.insert(ids.astype(_ID_TYPE), bounds[1:], end_id)
-        sizes = np.diff(bounds) + 1
-        counts = -(-sizes // capacity)
-        doc = np.repeat(np.arange(len(sizes)), counts)
-        start = ranges(np.zeros_like(counts), counts) * capacity
-        cuts = np.append(bounds[doc] + doc + start, len(ids))
-        return {
-            "doc_id": batch["doc_id"].take(doc),
-            "start": start,
-            "length": np.diff(cuts),
-            "ids": to_binaries(ids, cuts * ids.itemsize),
-            "doc_tokens": sizes[doc],
-        }
-
-    columns = "doc_id bigint, start bigint, length bigint, ids binary, doc_tokens bigint"
-    return map_texts(texts(docs), cut, columns, MEMO_CHUNK_BYTES)
+    return _keyed_pieces(texts(docs, row_key()), encoder, end_id, capacity).selectExpr("key.doc_id", "* EXCEPT (key)")
 
 
 def assign_sequences(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
-    """Give every row of `pieces` a `sequence_id` and its `offset` there, both gapless from 0.
+    """Give every row of `pieces` a `sequence_id` and its `offset` there, both gapless from 0. None is cut.
 
     Only `length` is read, which must be from 1 to `capacity`; other columns are handed on, except
     earlier ones under the two new names. Pieces of equal length are interchangeable, so the plan is
@@ -70,38 +86,11 @@ def assign_sequences(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     pieces of each length are then numbered, and a piece's number is its place in the plan. Which of
     several equally long pieces gets which place depends on how the input is partitioned.
     """
-    if not 1 <= capacity <= MAX_CAPACITY:
-        raise ValueError(f"capacity must be from 1 to {MAX_CAPACITY}")
-    spark = pieces.sparkSession
-    stored = checkpoint(
-        pieces.drop("sequence_id", "offset").selectExpr(
-            "struct(*) AS piece",
-            f"if(length BETWEEN 1 AND {capacity}, bigint(length), NULL) AS length",
-            "monotonically_increasing_id() AS serial",
-        )
-    )
-    histogram = dict(stored.groupBy("length").count().collect())
-    if None in histogram:
-        raise ValueError(f"{histogram[None]} pieces have no length from 1 to {capacity}")
-
-    def small_table(rows, ddl):
-        return F.broadcast(spark.createDataFrame(as_table(rows, arrow_schema(ddl))))
-
-    shards = ((length, min(-(-count // _SHARD_PIECES), _MAX_SHARDS)) for length, count in histogram.items())
-    numbered = _numbered(stored.join(small_table(shards, "length bigint, shards bigint"), "length"))
-    places = small_table(
-        _places(plan_patterns(histogram, capacity)),
-        "size bigint, first bigint, last bigint, per_sequence bigint, first_sequence bigint, first_offset bigint",
-    )
-    return numbered.join(places, F.expr("length = size AND number BETWEEN first AND last")).selectExpr(
-        "piece.*",
-        "first_sequence + (number - first) DIV per_sequence AS sequence_id",
-        "first_offset + (number - first) % per_sequence * size AS offset",
-    )
+    return _placed(pieces, capacity, max_padding=1)
 
 
 def build_sequences(placed: DataFrame, pad_id: int, capacity: int = CAPACITY) -> DataFrame:
-    """Join placed `token_pieces` into rows of `sequence_id`, `n_tokens`, `doc_ids`, `offsets` and `ids`.
+    """Join placed pieces into rows of `sequence_id`, `n_tokens`, `doc_ids`, `offsets` and `ids`.
 
     `ids` is padded to `capacity` with `pad_id`, unless `n_tokens` is a power of two.
     """
@@ -196,6 +185,67 @@ class TextEncoder:
         return self._tokenizer.encode(text, add_special_tokens=False)
 
 
+def _keyed_pieces(keyed: DataFrame, encoder: SharedTokenizer, end_id: int, capacity: int) -> DataFrame:
+    def cut(batch):
+        ids, bounds = encoder.get().encode(batch["text"])
+        ids = np.insert(ids.astype(_ID_TYPE), bounds[1:], end_id)
+        sizes = np.diff(bounds) + 1
+        counts = -(-sizes // capacity)
+        doc = np.repeat(np.arange(len(sizes)), counts)
+        start = ranges(np.zeros_like(counts), counts) * capacity
+        cuts = np.append(bounds[doc] + doc + start, len(ids))
+        return {
+            "key": batch["key"].take(doc),
+            "start": start,
+            "length": np.diff(cuts),
+            "ids": to_binaries(ids, cuts * ids.itemsize),
+            "doc_tokens": sizes[doc],
+        }
+
+    columns = f"key {KEY_TYPE}, start bigint, length bigint, ids binary, doc_tokens bigint"
+    return map_texts(keyed.select("key", "text"), cut, columns, MEMO_CHUNK_BYTES)
+
+
+def _placed(pieces: DataFrame, capacity: int, max_padding: float) -> DataFrame:
+    """`assign_sequences`, except that a piece may run over into the next sequence to keep within `max_padding`."""
+    if not 1 <= capacity <= MAX_CAPACITY:
+        raise ValueError(f"capacity must be from 1 to {MAX_CAPACITY}")
+    spark = pieces.sparkSession
+    stored = checkpoint(
+        pieces.drop("sequence_id", "offset").selectExpr(
+            "struct(*) AS piece",
+            f"if(length BETWEEN 1 AND {capacity}, bigint(length), NULL) AS length",
+            "monotonically_increasing_id() AS serial",
+        )
+    )
+    histogram = dict(stored.groupBy("length").count().collect())
+    if None in histogram:
+        raise ValueError(f"{histogram[None]} pieces have no length from 1 to {capacity}")
+
+    def small_table(rows, ddl):
+        return F.broadcast(spark.createDataFrame(as_table(rows, arrow_schema(ddl))))
+
+    shards = ((length, min(-(-count // _SHARD_PIECES), _MAX_SHARDS)) for length, count in histogram.items())
+    numbered = _numbered(stored.join(small_table(shards, "length bigint, shards bigint"), "length"))
+    places = small_table(
+        _places(_with_strides(list(plan_patterns(histogram, capacity)), capacity, max_padding)),
+        "size bigint, first bigint, last bigint, per_repeat bigint, origin bigint, stride bigint",
+    )
+    position = "(origin + (number - first) DIV per_repeat * stride + (number - first) % per_repeat * size)"
+    return numbered.join(places, F.expr("length = size AND number BETWEEN first AND last")).selectExpr(
+        "piece.*", f"{position} DIV {capacity} AS sequence_id", f"{position} % {capacity} AS offset"
+    )
+
+
+def _cut_in_two(overrunning: DataFrame, capacity: int) -> DataFrame:
+    head = f"({capacity} - offset)"
+    head_bytes = f"int({_ID_TYPE.itemsize} * {head})"
+    first = f"start, {head}, substring(ids, 1, {head_bytes}), sequence_id, offset"
+    second = f"start + {head}, length - {head}, substring(ids, {head_bytes} + 1), sequence_id + 1, 0L"
+    parts = f"stack(2, {first}, {second}) AS (start, length, ids, sequence_id, offset)"
+    return overrunning.selectExpr("key", "doc_tokens", parts)
+
+
 def _numbered(pieces: DataFrame) -> DataFrame:
     """Add `number`, from 0 within each length. A common length is counted in shards, never by one task."""
     pieces = pieces.withColumn("shard", F.expr("pmod(xxhash64(serial), shards)"))
@@ -205,14 +255,28 @@ def _numbered(pieces: DataFrame) -> DataFrame:
     return pieces.join(shards.hint("merge"), ["length", "shard"]).withColumn("number", F.col("earlier") + within - 1)
 
 
-def _places(patterns: Iterator[Pattern]) -> Iterator[tuple[int, ...]]:
+def _with_strides(patterns: list[Pattern], capacity: int, max_padding: float) -> list[tuple[Pattern, int]]:
+    """Each pattern with the distance between its repeats, when all sequences are laid end to end.
+
+    A repeat has a sequence to itself. Those that would need too much padding come last instead and
+    follow each other without gaps, provided that this saves a sequence.
+    """
+    fewest_tokens = capacity * (1 - max_padding)
+    tight = [pattern for pattern in patterns if pattern.tokens >= fewest_tokens]
+    loose = [pattern for pattern in patterns if pattern.tokens < fewest_tokens]
+    if sum((capacity - pattern.tokens) * pattern.repeats for pattern in loose) < capacity:
+        tight, loose = patterns, []
+    return [(pattern, capacity) for pattern in tight] + [(pattern, pattern.tokens) for pattern in loose]
+
+
+def _places(patterns: list[tuple[Pattern, int]]) -> Iterator[tuple[int, ...]]:
     """For each pattern and length in it: the numbers of the pieces that it takes, and where they go."""
-    used, sequence = {}, 0
-    for counts, repeats in patterns:
+    used, origin = {}, 0
+    for (counts, repeats), stride in patterns:
         offset = 0
         for length, count in sorted(counts.items(), reverse=True):
             first = used.get(length, 0)
             used[length] = first + count * repeats
-            yield length, first, used[length] - 1, count, sequence, offset
+            yield length, first, used[length] - 1, count, origin + offset, stride
             offset += length * count
-        sequence += repeats
+        origin += repeats * stride

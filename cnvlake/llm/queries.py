@@ -144,6 +144,5 @@ def sequence_packing(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packing_layout(docs: DataFrame) -> DataFrame:
     """The placed pieces of `docs`. Their ids are reduced to a checksum first, so that no id is shuffled."""
-    cut = packing.token_pieces(docs, tokenizer_file(PACKING_VOCABULARY), END_OF_DOCUMENT)
-    digested = cut.selectExpr("doc_id", "start", "length", "crc32(ids) AS ids_crc32", "doc_tokens")
-    return packing.assign_sequences(digested)
+    placed = packing.pack_documents(docs, tokenizer_file(PACKING_VOCABULARY), END_OF_DOCUMENT, reduce_ids=F.crc32)
+    return placed.withColumnRenamed("ids", "ids_crc32")

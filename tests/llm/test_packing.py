@@ -17,6 +17,7 @@ from cnvlake.llm.packing import (
     assign_sequences,
     build_sequences,
     fullest_multiset,
+    pack_documents,
     plan_patterns,
     token_pieces,
 )
@@ -69,6 +70,29 @@ def test_a_power_of_two_is_not_padded(spark, rows, expected):
     assert bag(build_sequences(placed, 0).selectExpr("n_tokens", "length(ids)")) == expected
 
 
+def test_documents_of_just_over_half_a_sequence_are_cut_to_fill_it(spark, no_broadcasts):
+    def letters(seed, count):
+        return " ".join(random.Random(seed).choices("abcdefgh", k=count))
+
+    rows = [doc(number, letters(number, 2100 + number)) for number in range(30)]
+    rows += [doc(30, letters(30, 6500)), *[doc(None, letters(31, 2500))] * 3, doc(32, None)]
+    whole = {doc_id: ids for doc_id, _, ids, _ in pieces_of(rows, queries.PACKING_VOCABULARY, 10_000)}
+    placed, covered = queries.packing_layout(corpus(spark, rows)), Counter()
+    for doc_id, start, length, checksum, doc_tokens, *_ in placed.collect():
+        assert checksum == zlib.crc32(np.array(whole[doc_id][start : start + length], "<u4"))
+        assert length > 0 and doc_tokens == len(whole[doc_id])
+        covered.update((doc_id, position) for position in range(start, start + length))
+    assert covered == Counter((doc_id, position) for doc_id, *_ in rows for position in range(len(whole[doc_id])))
+    assert set(sequence_lengths(placed, 4096)[:-1]) == {4096}
+
+
+def test_a_cut_document_continues_in_the_next_sequence(spark):
+    rows = [doc(1, "a b c d e")] * 5
+    placed = pack_documents(corpus(spark, rows), tokenizer_file(queries.PACKING_VOCABULARY), 2, 10)
+    stream = b"".join(row.ids for row in build_sequences(placed, 0, 10).orderBy("sequence_id").collect())
+    assert tuple(np.frombuffer(stream, "<u4")) == next(pieces_of(rows, queries.PACKING_VOCABULARY, 10))[2] * 5
+
+
 def test_a_very_common_length_is_numbered_in_shards(spark, small_tasks):
     pieces = spark.range(9000, numPartitions=5).selectExpr("if(id % 3 = 0, 30, id % 97 + 1) AS length", "1 AS offset")
     lengths = sequence_lengths(assign_sequences(pieces, 100), 100)
