@@ -119,14 +119,14 @@ def test_tests_and_calls_pair_whichever_comes_first(spark, deliver):
 
 
 def test_a_portion_reads_only_its_own_rows_and_keeps_state_on_disk(spark, tmp_path):
-    for number in range(5):
+    for number in range(20):
         calls = [call(f"s{number}", 1, 10, called_at=JUNE)]
         write_table(table(spark, "cnv_calls", calls).coalesce(1), f"{tmp_path}/calls/{number}.parquet")
     (tmp_path / "tests").mkdir()
     inboxes = Inbox(f"{tmp_path}/calls", max_bytes=1), Inbox(f"{tmp_path}/tests")
     query = stream_call_validations(spark, *inboxes, f"{tmp_path}/output", state_partitions=1)
     query.awaitTermination()
-    assert [progress.numInputRows for progress in query.recentProgress] == [1] * 5
+    assert [progress.numInputRows for progress in query.recentProgress] == [1] * 20
     assert all("rocksdbSstFileSize" in state.customMetrics for state in query.lastProgress.stateOperators)
     assert not list(tmp_path.rglob("_history"))
 
