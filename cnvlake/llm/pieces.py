@@ -72,7 +72,7 @@ class PieceCodec:
         model = parse_model(content)
         cascade = Cascade(model)
         self._can_cut = cascade.cut_table().ravel()
-        self._memo = WordMemo(lambda segments: list(map(cascade.shortest_path, segments.to_pylist())))
+        self._memo = WordMemo(cascade.shortest_paths)
 
         self._unknown_id = model.trainer_spec.unk_id
         surfaces = [_surface(piece, model.trainer_spec.unk_surface) for piece in model.pieces]

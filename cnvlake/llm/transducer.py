@@ -8,20 +8,28 @@ Merwe 2024, "Constructing a BPE Tokenization DFA").
 """
 
 import math
-from collections.abc import Iterator
+import re
 from functools import lru_cache
-from heapq import heappop, heappush
 from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
 from sentencepiece.sentencepiece_model_pb2 import ModelProto, NormalizerSpec, TrainerSpec
 
+from cnvlake.llm.arrays import bounds_of, from_lists, to_lists
+
 SPACE_MARK = "\N{LOWER ONE EIGHTH BLOCK}"
 # No UTF-8 text holds this byte, so it can serve as the input symbol that opens a text.
 TEXT_START = b"\xff"
 _START_SYMBOL = TEXT_START.decode(errors="surrogateescape")
+# The normaliser copies all other symbols, so a run of them can take one arc.
+_NORMALISER_INPUT = re.compile(f"[ {_START_SYMBOL}]|[^ {_START_SYMBOL}]+")
 _FALLBACK_PENALTY = 10.0
+# The first number beyond Unicode stands between the segments of a batch. No arc reads it.
+_SEPARATOR = 0x110000
+# How many pairs of neighbours the grammar remembers. A prime spreads them evenly.
+_GRAMMAR_SLOTS = 1_048_573
 
 PieceType = ModelProto.SentencePiece.Type
 
@@ -68,98 +76,164 @@ class Normaliser:
     def compose(self, symbols: str) -> str:
         """The output of the only path that reads `symbols`."""
         state, written = "word", []
-        for symbol in symbols:
+        for symbol in _NORMALISER_INPUT.findall(symbols):
             arc = self._arcs.get((state, symbol))
             output, state = arc or self._arcs[state, None]
             written.append(output if arc else output + symbol)
         return "".join(written)
 
 
-class Arc(NamedTuple):
-    """A way back to the lexicon's start state that writes `ids` for the `text` just read."""
+class Arcs(NamedTuple):
+    """Each arc reads the input from `start` to `end` and writes a `label` of the lexicon."""
 
-    text: str
-    ids: tuple[int, ...]
-    weight: float
+    start: np.ndarray
+    end: np.ndarray
+    label: np.ndarray
 
 
 class Lexicon:
-    """A prefix tree from characters to piece ids, with arcs to byte ids for characters that are no piece."""
+    """A prefix tree from characters to pieces, with arcs to byte ids for characters that are no piece.
+
+    A piece's label is its id. The label of such a character is its code point, counted on from the last id.
+    """
 
     def __init__(self, model: ModelProto, is_weighted: bool):
         self.costs = {piece.piece: -piece.score for piece in model.pieces if piece.type == PieceType.NORMAL}
-        self._fallback_weight = max(self.costs.values()) + _FALLBACK_PENALTY if is_weighted else 0.0
-        self._byte_ids: dict[int, int] = {}
-        self._moves: dict[tuple[int, str], int] = {}
-        self._exits: dict[int, Arc] = {}
-        for piece_id, piece in enumerate(model.pieces):
-            if piece.type == PieceType.BYTE:
-                self._byte_ids[byte_of(piece.piece)] = piece_id
-            elif piece.type == PieceType.NORMAL:
-                state = 0
-                for symbol in piece.piece:
-                    state = self._moves.setdefault((state, symbol), len(self._moves) + 1)
-                self._exits[state] = Arc(piece.piece, (piece_id,), -piece.score if is_weighted else 0.0)
-
-    def arcs(self, symbols: str, start: int) -> Iterator[Arc]:
-        """Every round trip from the start state that reads `symbols` from `start` on."""
-        first = symbols[start]
-        state = self._moves.get((0, first))
-        if state not in self._exits:
-            yield Arc(first, tuple(self._byte_ids[byte] for byte in first.encode()), self._fallback_weight)
-        while state:
-            if arc := self._exits.get(state):
-                yield arc
-            start += 1
-            state = self._moves.get((state, symbols[start : start + 1]))
+        self._texts = [piece.piece if piece.type == PieceType.NORMAL else "" for piece in model.pieces]
+        fallback_weight = max(self.costs.values()) + _FALLBACK_PENALTY
+        self._weights = np.array([*(self.costs.get(text, 0.0) for text in self._texts), fallback_weight]) * is_weighted
+        self._byte_ids = {
+            byte_of(piece.piece): label for label, piece in enumerate(model.pieces) if piece.type == PieceType.BYTE
+        }
+        moves, exits = {}, {}
+        for label, text in enumerate(self._texts):
+            state = 0
+            for symbol in text:
+                state = moves.setdefault(_pair(state, ord(symbol)), len(moves) + 1)
+            exits[state] = label
+        self._moves, self._targets = np.array(sorted(moves.items())).T.copy()
+        self._exits = np.array([exits.get(state, -1) for state in range(len(moves) + 1)])
+
+    def compose(self, symbols: np.ndarray) -> Arcs:
+        """Every round trip from the start state, from all positions at once. `symbols` must end with a separator."""
+        start = np.flatnonzero(symbols != _SEPARATOR)
+        end, state, found = start, np.zeros_like(start), []
+        while len(start):
+            wanted = _pair(state, symbols[end])
+            move = self._moves[:-1].searchsorted(wanted)
+            goes_on = self._moves[move] == wanted
+            start, end, state = start[goes_on], end[goes_on] + 1, self._targets[move[goes_on]]
+            is_piece = self._exits[state] >= 0
+            found.append(Arcs(start[is_piece], end[is_piece], self._exits[state[is_piece]]))
+        needs_bytes = symbols != _SEPARATOR
+        if found:
+            needs_bytes[found[0].start] = False
+        start = np.flatnonzero(needs_bytes)
+        found.append(Arcs(start, start + 1, len(self._texts) + symbols[start]))
+        return Arcs(*map(np.concatenate, zip(*found)))
+
+    def weights(self, labels: np.ndarray) -> np.ndarray:
+        return self._weights.take(labels, mode="clip")
+
+    def text(self, label: int) -> str:
+        return self._texts[label] if label < len(self._texts) else chr(label - len(self._texts))
+
+    def ids(self, label: int) -> list[int]:
+        return [label] if label < len(self._texts) else [self._byte_ids[byte] for byte in self.text(label).encode()]
 
 
 class MergeGrammar:
-    """An acceptor of the piece sequences that BPE can produce. Its state is the last piece; arcs are made on demand."""
-
-    def __init__(self, ranks: dict[str, float]):
-        self._ranks = ranks
-        self.step = lru_cache(maxsize=1 << 18)(self._step)
-
-    def _step(self, state: str, piece: str) -> str | None:
-        """The next state, or None if the merges, applied to both pieces' characters, give other pieces."""
-        parts = list(state + piece)
-        while len(parts) > 1:
-            ranks = [self._ranks.get(left + right, math.inf) for left, right in pairwise(parts)]
-            if (earliest := min(ranks)) == math.inf:
-                break
+    """An acceptor of the label sequences that BPE can produce. Its state is the last label; arcs are made on demand."""
+
+    def __init__(self, lexicon: Lexicon):
+        self._lexicon, self._history = lexicon, lru_cache(maxsize=1 << 16)(self._merge)
+        # A slot holds a pair of labels, shifted left to make room for one bit that says whether it is accepted.
+        self._verdicts = np.full(_GRAMMAR_SLOTS, -1)
+
+    def weights(self, states: np.ndarray, labels: np.ndarray) -> np.ndarray:
+        """Zero where the label may follow the state, and infinity elsewhere."""
+        pairs = _pair(states, labels)
+        verdicts = self._verdicts[pairs % _GRAMMAR_SLOTS]
+        if len(missing := np.flatnonzero(verdicts >> 1 != pairs)):
+            new, first, place = np.unique(pairs[missing], return_index=True, return_inverse=True)
+            is_accepted = map(self._accepts, states[missing[first]].tolist(), labels[missing[first]].tolist())
+            settled = new << 1 | np.fromiter(is_accepted, bool)
+            self._verdicts[new % _GRAMMAR_SLOTS], verdicts[missing] = settled, settled[place]
+        return np.where(verdicts & 1, 0.0, math.inf)
+
+    def _accepts(self, state: int, label: int) -> bool:
+        """Replay the merges of both pieces in the order of their ranks, and refuse if one across them comes first."""
+        left, right = iter(self._history(state)), iter(self._history(label))
+        (left_rank, _, tail), (right_rank, head, _) = next(left), next(right)
+        while True:
+            across = self._lexicon.costs.get(tail + head, math.inf)
+            if tail and left_rank > across <= right_rank:
+                return False
+            if right_rank < left_rank:
+                right_rank, head, _ = next(right)
+            elif left_rank < math.inf:
+                left_rank, _, tail = next(left)
+            else:
+                return head == self._lexicon.text(label)
+
+    def _merge(self, label: int) -> list[tuple[float, str, str]]:
+        """Each stage of merging a piece's characters: the rank of the next merge, and the first and last part."""
+        parts, stages = list(self._lexicon.text(label)) or [""], []
+        while True:
+            ranks = [self._lexicon.costs.get(left + right, math.inf) for left, right in pairwise(parts)]
+            stages.append((earliest := min(ranks, default=math.inf), parts[0], parts[-1]))
+            if earliest == math.inf:
+                return stages
             at = ranks.index(earliest)
             parts[at : at + 2] = [parts[at] + parts[at + 1]]
-        return piece if parts[-1] == piece else None
 
 
 class Cascade:
-    """The compiled model. It is composed with an input lazily, so only reachable states are ever built."""
+    """The compiled model. It is composed with many segments at once, and only reachable states are ever built."""
 
     def __init__(self, model: ModelProto):
         is_bpe = model.trainer_spec.model_type == TrainerSpec.BPE
         self._normaliser, self._lexicon = Normaliser(model.normalizer_spec), Lexicon(model, is_weighted=not is_bpe)
-        self._grammar_step = MergeGrammar(self._lexicon.costs).step if is_bpe else lambda state, piece: state
-
-    def shortest_path(self, segment: bytes) -> list[int]:
-        """The ids on the lightest path, by Dijkstra's algorithm. A state is an input position and a grammar state."""
-        symbols = self._normaliser.compose(segment.decode(errors="surrogateescape"))
-        distance, position, state, path = 0.0, 0, "", None
-        frontier, settled = [], set()
-        while position < len(symbols):
-            settled.add((position, state))
-            # Of equally light paths, the one that has read most is continued first.
-            for arc in self._lexicon.arcs(symbols, position):
-                heappush(frontier, (distance + arc.weight, -position - len(arc.text), position, state, arc, path))
-            while state is None or (position, state) in settled:
-                distance, _, start, state, arc, path = heappop(frontier)
-                position, state = start + len(arc.text), self._grammar_step(state, arc.text)
-            path = (arc, path)
-        backwards = []
-        while path:
-            arc, path = path
-            backwards += reversed(arc.ids)
-        return backwards[::-1]
+        self._grammar_weights = MergeGrammar(self._lexicon).weights if is_bpe else lambda states, labels: 0.0
+        # The unknown piece has no text in the lexicon, so it serves as the grammar's start state.
+        self._start_label = model.trainer_spec.unk_id
+
+    def shortest_paths(self, segments: pa.BinaryArray) -> pa.ListArray:
+        """The ids on each segment's lightest path."""
+        texts = [self._normaliser.compose(raw.decode(errors="surrogateescape")) for raw in segments.to_pylist()]
+        lengths = np.fromiter(map(len, texts), np.int64) + 1
+        bounds = bounds_of(lengths)
+        symbols = np.frombuffer(" ".join([*texts, ""]).encode("utf-32-le"), "<u4").astype(np.int64)
+        symbols[bounds[1:] - 1] = _SEPARATOR
+        depth = np.arange(len(symbols)) - bounds[:-1].repeat(lengths)
+        came_from, last_label = self._relax(self._lexicon.compose(symbols), depth)
+
+        is_on_path, position = np.zeros(len(symbols), bool), bounds[1:] - 1
+        while len(position := position[depth[position] > 0]):
+            is_on_path[position] = True
+            position = came_from[position]
+        labels = pa.array(last_label[is_on_path]).dictionary_encode()
+        outputs = pa.array(map(self._lexicon.ids, labels.dictionary.to_pylist()), pa.list_(pa.int32()))
+        ids, id_bounds = from_lists(outputs.take(labels.indices))
+        return to_lists(ids, id_bounds[bounds_of(is_on_path)[bounds]])
+
+    def _relax(self, arcs: Arcs, depth: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """For every position, where the last arc of the lightest path to it starts, and that arc's label.
+
+        The lattice has no cycles, so its arcs are relaxed once, in the order of their `depth` within their
+        segment. One state per position is enough, since the grammar leaves one way to read each prefix.
+        Of equally light paths, the one with the longest last arc stays.
+        """
+        distance = np.where(depth == 0, 0.0, math.inf)
+        came_from, last_label = np.zeros_like(depth), np.full_like(depth, self._start_label)
+        order = np.argsort(depth[arcs.start].astype(np.min_scalar_type(depth.max())), kind="stable")
+        for first, last in pairwise(bounds_of(np.bincount(depth[arcs.start]))):
+            start, end, label = (column[order[first:last]] for column in arcs)
+            reached = distance[start] + self._lexicon.weights(label) + self._grammar_weights(last_label[start], label)
+            lighter = np.flatnonzero(reached < distance[end])
+            end = end[lighter]
+            distance[end], came_from[end], last_label[end] = reached[lighter], start[lighter], label[lighter]
+        return came_from, last_label
 
     def cut_table(self) -> np.ndarray:
         """For two neighbouring input bytes, whether no arc can span them.
@@ -178,3 +252,8 @@ class Cascade:
 def byte_of(piece: str) -> int:
     """The value of a byte piece such as `<0x0A>`."""
     return int(piece[1:-1], 16)
+
+
+def _pair(high: np.ndarray | int, low: np.ndarray | int) -> np.ndarray | int:
+    """Two states, labels or code points as one number."""
+    return high << 30 | low

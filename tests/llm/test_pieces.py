@@ -10,7 +10,7 @@ import pytest
 from sentencepiece import SentencePieceProcessor
 from sentencepiece.sentencepiece_model_pb2 import ModelProto, TrainerSpec
 
-from cnvlake.llm import queries
+from cnvlake.llm import queries, transducer
 from cnvlake.llm.pieces import PieceCodec, decode_pieces, encode_pieces, round_trip
 from cnvlake.llm.transducer import PieceType
 from cnvlake.llm.vocabulary import WordMemo, tokenizer_file
@@ -80,6 +80,13 @@ def test_awkward_texts_agree_under_each_kind_of_model(model_path, variant):
     assert codec.decode(ids).to_pylist() == list(map(library.decode, ids.to_pylist()))
 
 
+def test_any_pieces_side_by_side_agree_even_if_the_grammar_remembers_little(model_path, library, monkeypatch):
+    monkeypatch.setattr(transducer, "_GRAMMAR_SLOTS", 7)
+    spellings = [library.id_to_piece(number).replace("▁", " ") for number in range(library.vocab_size())]
+    texts = jumbles(spellings) + [symbol * length for symbol in " -=a0" for length in range(70)]
+    assert PieceCodec(Path(model_path).read_bytes()).encode(pa.array(texts)).to_pylist() == library.encode(texts)
+
+
 def test_a_model_that_cannot_be_reproduced_is_refused(model_path):
     model = ModelProto.FromString(Path(model_path).read_bytes())
     model.trainer_spec.byte_fallback = False
