@@ -11,6 +11,10 @@ from cnvlake.session import checkpoint
 
 MIN_SITES = 10
 SKETCH_BITS = 10
+# About fifty words.
+ARTICLE_CHARS = 300
+# Two texts that add no more than this share to the same lines are near duplicates at a similarity of 0.8.
+_ARTICLE_OWN_SHARE = 0.1
 # An estimate decides on its own only if it is this many standard errors away from the threshold.
 _SURE_ERRORS = 6
 
@@ -48,14 +52,26 @@ def strip_boilerplate(
 
 
 def remove_boilerplate(
-    docs: DataFrame, site: Column | str = "source", min_sites: int = MIN_SITES, sketch_bits: int = SKETCH_BITS
+    docs: DataFrame,
+    site: Column | str = "source",
+    min_sites: int = MIN_SITES,
+    sketch_bits: int = SKETCH_BITS,
+    article_chars: int = ARTICLE_CHARS,
 ) -> DataFrame:
     """`docs` with the texts of `strip_boilerplate`, less the documents that were nothing but boilerplate.
 
-    That includes all copies of a text that `min_sites` sites carry. To keep one, drop near duplicates first.
+    A text of at least `article_chars` characters that would lose nine tenths of them or more is an
+    article that many sites carry. Stripping all its copies would erase it from the corpus, so they
+    stay whole, for the removal of near duplicates to keep one.
     """
-    rows = _with_cuts(docs, site, min_sites, sketch_bits).where("is_emptied IS NOT TRUE")
-    rows = rows.selectExpr("row", f"{_KEPT_TEXT} AS text")
+    rows = (
+        _with_cuts(docs, site, min_sites, sketch_bits)
+        .selectExpr("*", "if(removed IS NULL, NULL, length(string(row.text))) AS chars")
+        .where(f"is_emptied IS NOT TRUE OR chars >= {article_chars}")
+        .selectExpr("row", "chars", "is_emptied", f"{_KEPT_TEXT} AS kept")
+    )
+    is_article = f"chars >= {article_chars} AND (is_emptied OR length(kept) <= {_ARTICLE_OWN_SHARE} * chars)"
+    rows = rows.selectExpr("row", f"if({is_article}, string(row.text), kept) AS text")
     return rows.select(with_text(F.col("row"), F.col("text"), docs.columns).alias("row")).select("row.*")
 
 

@@ -6,7 +6,7 @@ from cnvlake.llm import queries
 from cnvlake.llm.boilerplate import remove_boilerplate, strip_boilerplate, widespread_lines
 from tests.builders import bag, plan_of
 from tests.comparison import assert_same_rows
-from tests.llm.corpora import ODD_DOCS, corpus, doc
+from tests.llm.corpora import ODD_DOCS, corpus, doc, prose
 
 PAGES = [
     doc(1, "Cookie notice\nStory\n\nTwo sites\nCookie notice", "a"),
@@ -36,6 +36,14 @@ def test_sites_count_and_not_repeats(spark, no_broadcasts):
     assert bag(kept) == bag(corpus(spark, expected))
 
 
+def test_an_article_on_many_sites_stays_whole_but_a_quotation_of_it_goes(spark):
+    article = "\n".join(prose(number, 30) for number in range(4))
+    copies = [doc(1, article, "a"), doc(2, article, "b"), doc(3, f"{article}\nBy our own staff", "c")]
+    quoting = doc(4, f"{prose('own', 40)}\n{article}", "d")
+    kept = remove_boilerplate(corpus(spark, [*copies, quoting]), min_sites=3)
+    assert bag(kept) == bag(corpus(spark, [*copies, doc(4, prose("own", 40), "d")]))
+
+
 def test_emptied_and_null_texts_keep_their_row_in_the_report(spark):
     report = bag(strip_boilerplate(corpus(spark, PAGES + ODD_DOCS), min_sites=3))
     assert report.total() == len(PAGES + ODD_DOCS)

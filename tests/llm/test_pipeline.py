@@ -22,6 +22,7 @@ def test_every_stage_takes_effect_and_leaves_clean_documents_alone(spark, tmp_pa
     # The junk is deliberately corrupted prose, and the password is made up.
     rows += [doc(number, prose(number, 90).replace(" ", "### "), f"site{number % 15}") for number in range(100, 115)]
     rows += [doc(200, f"{clean[3]} again"), doc(201, f"{prose(201, 90)} password=made-up-for-the-test"), *ODD_DOCS]
+    rows += [doc(300 + number, prose("syndicated", 95), f"site{number}") for number in range(15)]
     labels = [(number, int(number < 100), 0) for number in (*range(20), *range(100, 110))] + [(9001, None, None)]
     folder = write_dataset(spark, tmp_path, rows, labels)
 
@@ -30,6 +31,7 @@ def test_every_stage_takes_effect_and_leaves_clean_documents_alone(spark, tmp_pa
         docs = checkpoint(stage(spark, docs, folder))
         assert docs.dtypes == original.dtypes
     expected = clean | {201: f"{prose(201, 90)} password=[REDACTED]", 9004: prose("repeated", 70)}
+    expected[300] = prose("syndicated", 95)
     kept = bag(docs.where("doc_id BETWEEN 0 AND 9004"), "doc_id", "text", "n_chars")
     assert kept == {(number, text, len(text)): 1 for number, text in expected.items()}
     placed = corpus_pipeline.STAGES[-1][1](spark, docs, folder)
