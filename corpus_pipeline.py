@@ -17,7 +17,7 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def remove_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove the lines that ten or more sources share, and the documents that have no others."""
+    """Remove the lines that ten or more sources share. Articles that they carry whole are left to the next stage."""
     return boilerplate.remove_boilerplate(docs)
 
 
