@@ -25,6 +25,8 @@ _ID_TYPE = np.dtype("<u4")
 # The pieces of one length are numbered in shards of at least this size, and in at most this many.
 _SHARD_PIECES = 256
 _MAX_SHARDS = 4096
+# The tokenizer takes longer per word on longer inputs.
+_WORDS_PER_CALL = 256
 
 
 class Pattern(NamedTuple):
@@ -164,7 +166,7 @@ class TextEncoder:
         # A vocabulary that marks word ends and drops white space encodes every word on its own.
         drops_blanks = not self._encoding(" \t\n\v\f\r ").ids
         is_wordwise = drops_blanks and getattr(self._tokenizer.model, "end_of_word_suffix", None)
-        self._memo = WordMemo(self._encode_words) if is_wordwise else None
+        self._memo = WordMemo(self._encode_words, words_per_call=_WORDS_PER_CALL) if is_wordwise else None
 
     def encode(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids, and the bounds between the texts."""

@@ -7,6 +7,7 @@ from weakref import WeakKeyDictionary
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 
@@ -47,20 +48,33 @@ class SharedTokenizer[Tokenizer]:
 class WordMemo:
     """The token ids of the words seen so far. It forgets the newer half when full, which costs only time."""
 
-    def __init__(self, encode_words: Callable[[pa.Array], Sequence[Sequence[int]]], capacity: int = MEMO_BYTES):
-        self._encode_words, self._capacity = encode_words, capacity
+    def __init__(
+        self,
+        encode_words: Callable[[pa.Array], Sequence[Sequence[int]]],
+        capacity: int = MEMO_BYTES,
+        words_per_call: int = 4096,
+    ):
+        self._encode_words, self._capacity, self._step = encode_words, capacity, words_per_call
         self._words, self._ids = pa.array([], pa.binary()), pa.array([], pa.list_(pa.int32()))
 
     def encode(self, words: pa.BinaryArray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all `words` in order, and `bounds` translated from words to ids."""
-        known = len(self._words)
-        numbered = pa.concat_arrays([self._words, words]).dictionary_encode()
-        self._words = numbered.dictionary
-        unseen = (self._words[start : start + 4096] for start in range(known, len(self._words), 4096))
-        added = [pa.array(self._encode_words(part), self._ids.type) for part in unseen]
-        self._ids = pa.concat_arrays([self._ids, *added])
-        ids, id_bounds = from_lists(self._ids.take(numbered.indices[known:]))
+        numbered = words.dictionary_encode()
+        places = self._remember(numbered.dictionary)
+        ids, id_bounds = from_lists(self._ids.take(places).take(numbered.indices))
         while self._words.nbytes + self._ids.nbytes > self._capacity:
             kept = len(self._words) // 2
             self._words, self._ids = self._words[:kept], self._ids[:kept]
         return ids, id_bounds[bounds]
+
+    def _remember(self, distinct: pa.BinaryArray) -> np.ndarray:
+        """Each word's place in the memo, after adding the unseen ones. Only the smaller side becomes a hash table."""
+        wanted_as = pc.index_in(self._words, distinct).fill_null(-1).to_numpy()
+        places = np.full(len(distinct), -1)
+        places[wanted_as[wanted_as >= 0]] = np.flatnonzero(wanted_as >= 0)
+        unseen = distinct.filter(places < 0)
+        places[places < 0] = len(self._words) + np.arange(len(unseen))
+        parts = (unseen[start : start + self._step] for start in range(0, len(unseen), self._step))
+        added = [pa.array(self._encode_words(part), self._ids.type) for part in parts]
+        self._words, self._ids = pa.concat_arrays([self._words, unseen]), pa.concat_arrays([self._ids, *added])
+        return places
