@@ -4,12 +4,15 @@ Positions count words: `x` in the later text, `y` in its source.
 """
 
 from collections.abc import Iterator, Sequence
+from itertools import product
 from typing import NamedTuple
 
+import numpy as np
+
 # What a chain pays for each word, in either text, that lies between two of its matches.
 GAP_COST = 0.05
-# An alignment gives up once it is this many edits behind its best point.
-_MOST_EDITS_BEHIND = 8
+# With this cost for an edit, a stretch adds to an alignment if more of its words agree than differ.
+_EVEN_EDIT_COST = 2
 
 
 class Match(NamedTuple):
@@ -87,41 +90,82 @@ def best_chains(matches: Sequence[Match], seed_words: int, min_score: float) ->
 
 
 def align_chain(
-    words: list[int], source: list[int], anchors: Sequence[tuple[int, int]], edit_cost: float
+    words: list[int], source: list[int], anchors: Sequence[tuple[int, int]], edit_cost: float, min_words: int
 ) -> Iterator[Alignment]:
-    """Align outwards from the first anchor, and anew from the next one wherever the texts drift apart."""
-    x_end = y_end = 0
+    """The alignments of at least `min_words` words, and at least `edit_cost` words for each edit.
+
+    They grow outwards from the first anchor, and anew from the next one wherever the texts drift apart.
+    Both ends are chosen together, so that a clean stretch on one side pays for edits on the other.
+    """
+    if not _shares_enough_words(words, source, edit_cost, min_words):
+        return
+    reached = 0
     for x, y in anchors:
-        if x >= x_end:
-            left, up, edits_before = _extend(words, source, x - 1, y - 1, -1, x - x_end, y, edit_cost)
-            right, down, edits_after = _extend(words, source, x, y, 1, len(words) - x, len(source) - y, edit_cost)
-            x_end, y_end = x + right, y + down
-            yield Alignment(x - left, x_end, y - up, y_end, edits_before + edits_after)
+        if x < reached:
+            continue
+        before = _extend(words, source, x - 1, y - 1, -1, x, y, edit_cost, min_words)
+        after = _extend(words, source, x, y, 1, len(words) - x, len(source) - y, edit_cost, min_words)
+        # The best end of either side nearly always fits. Only otherwise are all combinations tried.
+        for ends in ([(max(before, key=_gain), max(after, key=_gain))], product(before, after)):
+            fitting = (
+                (left, right)
+                for left, right in ends
+                if left[0] + right[0] >= max(min_words, edit_cost * (left[2] + right[2]))
+            )
+            if best := max(fitting, key=lambda pair: _gain(pair[0]) + _gain(pair[1]), default=None):
+                (left, up, edits_before), (right, down, edits_after) = best
+                reached = x + right
+                yield Alignment(x - left, reached, y - up, y + down, edits_before + edits_after)
+                break
+
+
+def _shares_enough_words(words: list[int], source: list[int], edit_cost: float, min_words: int) -> bool:
+    """A word that the source lacks is an edit in any alignment. Some stretch must be long enough to pay for its own."""
+    known = set(source)
+    scores = np.cumsum([0, *[1 if word in known else 1 - edit_cost for word in words]])
+    return bool((scores[min_words:] >= np.minimum.accumulate(scores)[:-min_words] - 1e-6).any())
+
+
+def _gain(end: tuple[int, int, int]) -> float:
+    return (end[0] + end[1]) / 2 - _EVEN_EDIT_COST * end[2]
 
 
 def _extend(
-    words: list[int], source: list[int], x: int, y: int, direction: int, x_room: int, y_room: int, edit_cost: float
-) -> tuple[int, int, int]:
-    """How far the best alignment from (`x`, `y`) gets in either text, and with how many edits.
-
-    A word earns 1, and a substitution, insertion or deletion costs `edit_cost`. For each number of
-    edits only the furthest point of every diagonal matters (Ukkonen 1985; Zhang et al. 2000).
+    words: list[int],
+    source: list[int],
+    x: int,
+    y: int,
+    direction: int,
+    x_room: int,
+    y_room: int,
+    edit_cost: float,
+    patience: int,
+) -> list[tuple[int, int, int]]:
+    """Where an alignment from (`x`, `y`) may end: how far it gets in either text, and with how many edits.
+
+    It never ends in a stretch that is mostly edits. A word earns 1, a substitution, insertion or deletion
+    costs `edit_cost`, and the search gives up more than `patience` below its best score. For each number
+    of edits only the furthest point of every diagonal matters (Ukkonen 1985; Zhang et al. 2000).
     """
-    best_score, best, edits, wave = 0.0, (0, 0, 0), 0, {0: 0}
+    best_score, ends, edits, wave = 0.0, [], 0, {0: 0}
     while wave:
         following: dict[int, int] = {}
+        furthest, end = -1.0, None
         for diagonal, i in wave.items():
             limit = min(x_room, y_room + diagonal)
             if i > limit:
                 continue
             while i < limit and words[x + direction * i] == source[y + direction * (i - diagonal)]:
                 i += 1
-            score = i - diagonal / 2 - edit_cost * edits
-            if score > best_score:
-                best_score, best = score, (i, i - diagonal, edits)
-            if score > best_score - edit_cost * _MOST_EDITS_BEHIND:
+            length = i - diagonal / 2
+            score = length - edit_cost * edits
+            if length > furthest:
+                furthest, end, best_score = length, (i, i - diagonal, edits), max(best_score, score)
+            if score >= best_score - patience:
                 for onto, reached in ((diagonal, i + 1), (diagonal + 1, i + 1), (diagonal - 1, i)):
                     if reached > following.get(onto, -1):
                         following[onto] = reached
+        if end and (not ends or _gain(end) >= _gain(ends[-1])):
+            ends.append(end)
         wave, edits = following, edits + 1
-    return best
+    return ends

@@ -1,6 +1,6 @@
 """Finding and removing passages that repeat an earlier document, word for word or with edits.
 
-1. Seeds are minimizers among each text's word k-mers. Every seed is joined to its first occurrence in
+1. Every word k-mer of a text is a seed. Every seed is joined to its first occurrence in
    the corpus, so a passage in n documents makes n - 1 pairs of documents rather than n² / 2.
 2. The matches of each pair are chained (`chaining`), and chance matches fall away.
 3. Only the words around the remaining chains are fetched, and aligned.
@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from cnvlake.llm.arrays import bounds_of, from_lists, ranges, to_lists
 from cnvlake.llm.chaining import Match, align_chain, best_chains
 from cnvlake.llm.corpus import one_text_per_id, row_key, with_text, wrapped
+from cnvlake.llm.seed_index import first_matches
 from cnvlake.llm.tasks import map_batches, map_texts
 from cnvlake.llm.words import Words, hash_words, span_hashes
 from cnvlake.operators.lookup import Lookup
@@ -43,19 +44,20 @@ _WORD = re.compile(r"\S+\s*")
 class Repeats:
     """A passage has at least `min_words` words, and at most the share `max_edit_rate` of them edited.
 
-    Among every `window` neighbouring runs of `seed_words` words, the one with the least hash is a seed.
+    Its first and last words are not mostly edits: what merely stands beside a repeat does not lengthen it.
     """
 
     min_words: int = 50
     max_edit_rate: float = 0.2
-    seed_words: int = 7
-    window: int = 12
 
     def __post_init__(self):
-        if not 0 < self.max_edit_rate < 0.5 or min(self.seed_words, self.window) < 1:
-            raise ValueError("Expected 0 < max_edit_rate < 0.5, and positive seed_words and window")
-        if self.seed_words + self.window - 1 > self.min_words:
-            raise ValueError("A window of seeds must fit into the shortest passage")
+        if not 0 < self.max_edit_rate < 0.5 or self.min_words < 2:
+            raise ValueError("Expected 0 < max_edit_rate < 0.5, and min_words of at least 2")
+
+    @property
+    def seed_words(self) -> int:
+        """The greatest k for which every passage keeps k of its k-mers intact. An edit breaks at most k."""
+        return int((self.min_words + 1) / (self.min_words * self.max_edit_rate + 2))
 
 
 def find_passages(docs: DataFrame, repeats: Repeats = Repeats()) -> DataFrame:
@@ -64,7 +66,7 @@ def find_passages(docs: DataFrame, repeats: Repeats = Repeats()) -> DataFrame:
     Both places are given as `start_word` and `end_word`, from 0 and with the end excluded, and `n_edits`
     counts the words replaced, inserted or deleted. Passages of one document may overlap. Whatever the
     seeds, every run of `min_words` words that several documents share is covered in all of them but
-    at most one. An edited copy is found if about two of its seeds are intact.
+    at most one. An edited copy keeps enough seeds for a chain wherever its edits fall.
 
     Letter case and the kind of white space are ignored, and so are repeats within one document. Null,
     empty and short texts have no passages. Rows without an id take no part, and rows that share an id
@@ -90,12 +92,12 @@ def remove_passages(docs: DataFrame, repeats: Repeats = Repeats()) -> DataFrame:
 
 
 def _passages(docs: DataFrame, repeats: Repeats) -> DataFrame:
-    matches = checkpoint(_first_occurrences(map_texts(docs, partial(_minimizers, repeats), _SEEDS)))
+    matches = checkpoint(first_matches(docs, partial(_short_seeds, repeats)))
     side = "struct<doc_id: bigint, start: int, end: int, anchors: array<int>>"
     chains = checkpoint(map_batches(matches, partial(_chains, repeats), f"copy {side}, source {side}"))
     aligned = checkpoint(map_batches(_with_words(chains, docs), partial(_align, repeats), _PASSAGES))
 
-    progress = matches.selectExpr("doc_id", "matches.x").join(_spans_by_document(aligned), "doc_id", "left")
+    progress = _with_spans(matches.selectExpr("doc_id", "matches.x"), aligned)
     open_windows = map_batches(progress, partial(_open_windows, repeats), "doc_id bigint, edges array<int>")
     revisited = Lookup(open_windows, ["doc_id"]).join(docs, may_be_skewed=False)
     long_seeds = checkpoint(map_texts(revisited, partial(_window_seeds, repeats), _SEEDS))
@@ -136,24 +138,18 @@ def _spans_by_document(passages: DataFrame) -> DataFrame:
     return passages.groupBy("doc_id").agg(F.expr("collect_set(array(start_word, end_word)) AS spans"))
 
 
-def _minimizers(repeats: Repeats, batch: pa.RecordBatch) -> dict:
-    words = hash_words(batch["text"])
-    lengths = np.diff(words.bounds)
-    windows = np.where(lengths >= repeats.min_words, lengths - repeats.seed_words - repeats.window + 2, 0)
-    hashes = span_hashes(words.hashes, np.arange(len(words.hashes) - repeats.seed_words + 1), repeats.seed_words)
-    least = _window_minima(hashes, repeats.window)[ranges(words.bounds[:-1], windows)]
-    chosen = least[np.diff(least, prepend=-1) > 0]
-    return _seed_columns(batch, words, chosen, hashes[chosen])
+def _with_spans(rows: DataFrame, passages: DataFrame) -> DataFrame:
+    return Lookup(_spans_by_document(passages), ["doc_id"]).join(rows, "left", may_be_skewed=False)
 
 
-def _window_minima(values: np.ndarray, size: int) -> np.ndarray:
-    """Where the first least value of each run of `size` is. Runs double in length from pass to pass."""
-    places, covered = np.arange(len(values), dtype=np.int32), 1
-    while covered < size:
-        step = min(covered, size - covered)
-        places = np.where(values[step:] < values[:-step], places[step:], places[:-step])
-        values, covered = np.minimum(values[step:], values[:-step]), covered + step
-    return places
+def _short_seeds(repeats: Repeats, batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    words = hash_words(batch["text"])
+    lengths = np.diff(words.bounds)
+    # A source is shorter than its copy by the words that were inserted.
+    may_match = lengths >= repeats.min_words - repeats.min_words * repeats.max_edit_rate
+    counts = np.where(may_match, lengths - repeats.seed_words + 1, 0)
+    hashes = span_hashes(words.hashes, ranges(words.bounds[:-1], counts), repeats.seed_words)
+    return batch["doc_id"].to_numpy().repeat(counts), ranges(np.zeros_like(counts), counts), hashes
 
 
 def _window_seeds(repeats: Repeats, batch: pa.RecordBatch) -> dict:
@@ -175,16 +171,24 @@ def _seed_columns(batch: pa.RecordBatch, words: Words, chosen: np.ndarray, seeds
     }
 
 
-def _diagonal_runs(batch: pa.RecordBatch, widest_step: int) -> Iterator[tuple[int, int, list[Match]]]:
-    """For each document and other source, its matches, with close neighbours on one diagonal fused."""
+def _diagonal_runs(
+    batch: pa.RecordBatch, seed_words: int, min_score: float = 0
+) -> Iterator[tuple[int, int, list[Match]]]:
+    """For each document and other source, its matches, with neighbours on one diagonal fused.
+
+    Pairs whose matches together hold fewer than `min_score` words are left out, as no chain could score that.
+    """
     doc = batch["doc_id"].take(batch["matches"].value_parent_indices()).to_numpy()
     columns = [doc, *(field.to_numpy() for field in batch["matches"].flatten().flatten())]
     doc, source, x, y = (column[columns[0] != columns[1]] for column in columns)
     is_edge = np.ones(len(x) + 1, bool)
     is_edge[1:-1] = (doc[1:] != doc[:-1]) | (source[1:] != source[:-1])
-    is_edge[1:-1] |= (np.diff(x - y) != 0) | (np.diff(x) > widest_step)
+    pair = is_edge.cumsum()
+    is_edge[1:-1] |= (np.diff(x - y) != 0) | (np.diff(x) > 1)
     edges = np.flatnonzero(is_edge)
     first, last = edges[:-1], edges[1:] - 1
+    may_score = np.bincount(pair[first], x[last] - x[first] + seed_words)[pair[first]] >= min_score
+    first, last = first[may_score], last[may_score]
     runs = np.column_stack([doc[first], source[first], x[first], y[first], x[last] - x[first]]).tolist()
     for (doc_id, source_id), of_pair in groupby(runs, lambda run: run[:2]):
         yield doc_id, source_id, [Match(*run[2:]) for run in of_pair]
@@ -198,12 +202,24 @@ def _chains(repeats: Repeats, batch: pa.RecordBatch) -> Iterator[tuple]:
         end = anchors[-1] + last_span + repeats.seed_words + repeats.min_words
         return doc_id, start - start % _EXCERPT_GRID, end + -end % _EXCERPT_GRID, anchors
 
-    for doc_id, source_id, matches in _diagonal_runs(batch, repeats.window):
-        for chain in best_chains(matches, repeats.seed_words, min_score=_WEAKEST_CHAIN * repeats.seed_words):
+    min_score = _WEAKEST_CHAIN * repeats.seed_words
+    for doc_id, source_id, matches in _diagonal_runs(batch, repeats.seed_words, min_score):
+        weak = [match for match in matches if match.span + repeats.seed_words < min_score]
+        for chain in (*best_chains(matches, repeats.seed_words, min_score), *_periodic_chains(repeats, weak)):
             xs, ys, spans = zip(*chain)
             yield side(doc_id, xs, spans[-1]), side(source_id, ys, spans[-1])
 
 
+def _periodic_chains(repeats: Repeats, matches: list[Match]) -> Iterator[list[Match]]:
+    """A word or two said over and over meet the same place of their source each time, so their chain cannot advance."""
+    for _, group in groupby(sorted(matches, key=lambda match: match.y), lambda match: match.y):
+        if len(chain := list(group)) * 2 >= repeats.seed_words:
+            yield chain
+            # What is left at the end may be too short for a passage of its own.
+            if chain[0].x < (last_start := chain[-1].x - repeats.min_words):
+                yield [match for match in chain if match.x >= last_start]
+
+
 def _cut_excerpts(batch: pa.RecordBatch) -> Iterator[tuple]:
     documents = zip(batch["doc_id"].to_pylist(), hash_words(batch["text"]).by_text(), batch["excerpts"].to_pylist())
     for doc_id, words, excerpts in documents:
@@ -217,28 +233,28 @@ def _align(repeats: Repeats, batch: pa.RecordBatch) -> Iterator[tuple]:
         x, y = copy["start"], source["start"]
         anchors = [(one - x, other - y) for one, other in zip(copy["anchors"], source["anchors"])]
         words = [np.frombuffer(side["words"], np.uint32).tolist() for side in (copy, source)]
-        for x_start, x_end, y_start, y_end, edits in align_chain(*words, anchors, 1 / repeats.max_edit_rate):
-            if x_end - x_start >= max(repeats.min_words, edits / repeats.max_edit_rate):
-                yield copy["doc_id"], x + x_start, x + x_end, source["doc_id"], y + y_start, y + y_end, edits
+        alignments = align_chain(*words, anchors, 1 / repeats.max_edit_rate, repeats.min_words)
+        for x_start, x_end, y_start, y_end, edits in alignments:
+            yield copy["doc_id"], x + x_start, x + x_end, source["doc_id"], y + y_start, y + y_end, edits
 
 
 def _open_windows(repeats: Repeats, batch: pa.RecordBatch) -> Iterator[tuple]:
     """Where windows of `min_words` words start that may repeat exactly and are not yet covered, as range edges.
 
-    Every stretch of `window` k-mers in an exact repeat holds a shared seed.
+    All the seeds of an exact repeat are shared.
     """
-    stretches = repeats.min_words - repeats.seed_words - repeats.window + 2
+    n_seeds = repeats.min_words - repeats.seed_words + 1
     for doc_id, shared, spans in zip(
         batch["doc_id"].to_pylist(), batch["x"].to_numpy(zero_copy_only=False), batch["spans"].to_pylist()
     ):
-        if len(shared) * repeats.window < stretches:
+        if len(shared) < n_seeds:
             continue
         is_seed = np.bincount(shared, minlength=shared.max() + repeats.min_words)
         is_open = np.ones(len(is_seed), bool)
         for start, end in spans or ():
             is_open[start:end] = False
         has_open_word = _window_sums(is_open, repeats.min_words) > 0
-        is_dense = _window_sums(_window_sums(is_seed, repeats.window) > 0, stretches) == stretches
+        is_dense = _window_sums(is_seed, n_seeds) == n_seeds
         edges = np.flatnonzero(np.diff(has_open_word & is_dense[: len(has_open_word)], prepend=False, append=False))
         if len(edges):
             yield doc_id, edges.tolist()
@@ -251,7 +267,7 @@ def _window_sums(values: np.ndarray, size: int) -> np.ndarray:
 
 def _exact_runs(repeats: Repeats, batch: pa.RecordBatch) -> Iterator[tuple]:
     """Matches of whole windows need no alignment. Those that their two neighbours cover are left out."""
-    for doc_id, source_id, matches in _diagonal_runs(batch, 1):
+    for doc_id, source_id, matches in _diagonal_runs(batch, repeats.min_words):
         covered = -1
         for (x, y, span), following in zip(matches, [*matches[1:], None]):
             if following is None or following.x > covered:

@@ -2,6 +2,7 @@
 
 import random
 from collections import Counter, defaultdict
+from itertools import product
 
 import numpy as np
 import pytest
@@ -45,6 +46,11 @@ def coverage_of(spark, texts):
     return covered_words(find_passages(corpus(spark, [doc(*row) for row in texts.items()])), texts)
 
 
+def replaced(passage, places):
+    """A deliberately corrupted copy, made up for the test."""
+    return [f"changed{at}" if at in places else word for at, word in enumerate(passage)]
+
+
 def test_no_window_of_the_dataset_is_left_twice(spark, data_dir):
     covered = covered_words(queries.substring_dedup(spark, data_dir), stored_texts(data_dir))
     assert 0 < sum(mask.any() for mask in covered.values()) < len(covered) / 3
@@ -60,6 +66,34 @@ def test_edited_reordered_and_frequent_passages_are_found(spark, small_tasks, no
     assert all(covered[later][30:81].all() for later in range(5, len(texts)))
 
 
+def test_evenly_spread_edits_hide_no_passage(spark):
+    cases = [(words(f"{size} by {step}", size), step) for size in (50, 100, 300) for step in (5, 6, 7)]
+    copies = [replaced(passage, range(2, len(passage) - 2, step)) for passage, step in cases]
+    covered = coverage_of(spark, [passage for passage, _ in cases] + copies)
+    assert [mask.mean() for mask in covered.values()] == [0] * len(cases) + [1] * len(cases)
+
+
+def test_short_passages_with_up_to_a_fifth_of_random_edits_are_found(spark):
+    chance, texts = random.Random(0), []
+    for size, percent, _ in product((50, 60, 100), (10, 15, 20), range(10)):
+        passage = words(chance.random(), size)
+        texts += [passage, replaced(passage, chance.sample(range(3, size - 3), size * percent // 100))]
+    shares = [mask.mean() for mask in coverage_of(spark, texts).values()]
+    assert max(shares[::2]) == 0 and min(shares[1::2]) > 0.8
+
+
+def test_an_edited_copy_of_periodic_text_is_found(spark):
+    sources = [["ha"] * 130, ["tick", "tock"] * 65]
+    covered = coverage_of(spark, sources + [replaced(source, range(4, 126, 7)) for source in sources])
+    assert [mask.mean() > 0.95 for mask in covered.values()] == [False, False, True, True]
+
+
+def test_a_source_may_be_shorter_than_its_copy(spark):
+    source = words("short", 45)
+    copy = [word for at in range(0, 45, 5) for word in (f"inserted{at}", *source[at : at + 5])][1:]
+    assert coverage_of(spark, [source, copy])[1].all()
+
+
 def test_a_passage_whose_seeds_all_occur_earlier_in_fragments_is_found(spark):
     passage = words("shared", 60)
     fragments = [passage[start : start + 30] + words(start, 40) for start in range(0, 40, 10)]
