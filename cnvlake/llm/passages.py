@@ -6,6 +6,8 @@
 3. Only the words around the remaining chains are fetched, and aligned.
 4. A passage's seeds may first occur in different documents, none of which holds all of it. So the
    windows that are full of shared seeds but were not aligned are joined again, as seeds of their own.
+5. For edited copies of such a passage, the regions that are rich in shared seeds and still open are joined
+   among themselves, chained and aligned: each seed with its first holder there, then with every earlier one.
 """
 
 import re
@@ -29,14 +31,19 @@ from cnvlake.operators.lookup import Lookup
 from cnvlake.session import checkpoint
 
 _SEEDS = "doc_id bigint, seeds array<bigint>, positions array<int>"
+_OPEN_SEEDS = f"{_SEEDS}, open array<boolean>, hidden array<boolean>"
 _PASSAGES = (
     "doc_id bigint, start_word int, end_word int, "
     "source_doc_id bigint, source_start_word int, source_end_word int, n_edits int"
 )
+_FIRST_OCCURRENCE = ("min(doc_id) AS source", "min_by(x, doc_id) AS y")
+_MATCHES = "sort_array(collect_list(struct(source, x, y))) AS matches"
 # Excerpts start and end on multiples of this, so that all copies of a passage ask for the same one.
 _EXCERPT_GRID = 32
 # A lone seed is mostly a common phrase. A chain is aligned if it scores this many times as much.
 _WEAKEST_CHAIN = 1.5
+# A window is rich in seeds if this share of its words lies in seeds that earlier documents hold.
+_RICH_SHARE = 0.4
 _WORD = re.compile(r"\S+\s*")
 
 
@@ -66,7 +73,8 @@ def find_passages(docs: DataFrame, repeats: Repeats = Repeats()) -> DataFrame:
     Both places are given as `start_word` and `end_word`, from 0 and with the end excluded, and `n_edits`
     counts the words replaced, inserted or deleted. Passages of one document may overlap. Whatever the
     seeds, every run of `min_words` words that several documents share is covered in all of them but
-    at most one. An edited copy keeps enough seeds for a chain wherever its edits fall.
+    at most one. An edited copy keeps enough seeds for a chain wherever its edits fall. It can still
+    be missed if all of them also occur before its source, and either text has few other such seeds.
 
     Letter case and the kind of white space are ignored, and so are repeats within one document. Null,
     empty and short texts have no passages. Rows without an id take no part, and rows that share an id
@@ -93,15 +101,53 @@ def remove_passages(docs: DataFrame, repeats: Repeats = Repeats()) -> DataFrame:
 
 def _passages(docs: DataFrame, repeats: Repeats) -> DataFrame:
     matches = checkpoint(first_matches(docs, partial(_short_seeds, repeats)))
-    side = "struct<doc_id: bigint, start: int, end: int, anchors: array<int>>"
-    chains = checkpoint(map_batches(matches, partial(_chains, repeats), f"copy {side}, source {side}"))
-    aligned = checkpoint(map_batches(_with_words(chains, docs), partial(_align, repeats), _PASSAGES))
+    aligned = checkpoint(_aligned(matches, docs, repeats))
 
     progress = _with_spans(matches.selectExpr("doc_id", "matches.x"), aligned)
     open_windows = map_batches(progress, partial(_open_windows, repeats), "doc_id bigint, edges array<int>")
     revisited = Lookup(open_windows, ["doc_id"]).join(docs, may_be_skewed=False)
     long_seeds = checkpoint(map_texts(revisited, partial(_window_seeds, repeats), _SEEDS))
-    return aligned.union(map_batches(_first_occurrences(long_seeds), partial(_exact_runs, repeats), _PASSAGES))
+    exact = checkpoint(map_batches(_first_occurrences(long_seeds), partial(_exact_runs, repeats), _PASSAGES))
+    found = _with_hidden_sources(aligned.union(exact), matches, docs, repeats)
+
+    earliest = F.expr("min(struct(source_doc_id, source_start_word, source_end_word, n_edits)) AS source")
+    return found.groupBy("doc_id", "start_word", "end_word").agg(earliest).selectExpr("* EXCEPT (source)", "source.*")
+
+
+def _aligned(matches: DataFrame, docs: DataFrame, repeats: Repeats) -> DataFrame:
+    side = "struct<doc_id: bigint, start: int, end: int, anchors: array<int>>"
+    chains = checkpoint(map_batches(matches, partial(_chains, repeats), f"copy {side}, source {side}"))
+    return map_batches(_with_words(chains, docs), partial(_align, repeats), _PASSAGES)
+
+
+def _with_hidden_sources(aligned: DataFrame, matches: DataFrame, docs: DataFrame, repeats: Repeats) -> DataFrame:
+    """`aligned`, and the passages whose source is hidden because its seeds first occur in scattered fragments.
+
+    Joining each seed to its first hidden holder settles a crowd of copies in linear time. What remains open
+    meets every holder that remains hidden, so that no number of earlier fragments can keep the two apart.
+    """
+
+    def open_seeds(matches, aligned):
+        progress = _with_spans(matches, aligned)
+        regions = checkpoint(map_batches(progress, partial(_open_seeds, repeats), _OPEN_SEEDS))
+        # Of equals, `min_by` keeps the last, which is then a seed's first place in its source.
+        fields = "inline(reverse(arrays_zip(seeds, positions, open, hidden))) AS (seed, x, is_open, is_hidden)"
+        return regions.selectExpr("doc_id", fields)
+
+    def with_earlier(seeds, holders):
+        later = seeds.join(checkpoint(holders).hint("merge"), "seed").where("source < doc_id")
+        return checkpoint(later.groupBy("doc_id").agg(F.expr(_MATCHES)))
+
+    seeds = open_seeds(matches, aligned)
+    matches = with_earlier(seeds, seeds.where("is_hidden").groupBy("seed").agg(*map(F.expr, _FIRST_OCCURRENCE)))
+    if matches.isEmpty():
+        return aligned
+    aligned = aligned.union(checkpoint(_aligned(matches, docs, repeats)))
+
+    seeds = open_seeds(matches, aligned)
+    holders = seeds.where("is_hidden").groupBy("seed", F.col("doc_id").alias("source")).agg(F.min("x").alias("y"))
+    matches = with_earlier(seeds.where("is_open"), holders)
+    return aligned if matches.isEmpty() else aligned.union(_aligned(matches, docs, repeats))
 
 
 def _first_occurrences(seeded: DataFrame) -> DataFrame:
@@ -111,12 +157,9 @@ def _first_occurrences(seeded: DataFrame) -> DataFrame:
     occurrences is between two plain exchanges, which lets adaptive execution split it.
     """
     seeds = seeded.selectExpr("doc_id", "inline(arrays_zip(seeds, positions)) AS (seed, x)")
-    firsts = seeds.groupBy("seed").agg(
-        F.min("doc_id").alias("source"), F.min_by("x", "doc_id").alias("y"), F.max("doc_id").alias("last")
-    )
+    firsts = seeds.groupBy("seed").agg(*map(F.expr, _FIRST_OCCURRENCE), F.max("doc_id").alias("last"))
     shared = checkpoint(firsts.where("source < last").drop("last"))
-    matches = F.expr("sort_array(collect_list(struct(source, x, y))) AS matches")
-    return seeds.join(shared.hint("merge"), "seed").groupBy("doc_id").agg(matches)
+    return seeds.join(shared.hint("merge"), "seed").groupBy("doc_id").agg(F.expr(_MATCHES))
 
 
 def _with_words(chains: DataFrame, docs: DataFrame) -> DataFrame:
@@ -238,6 +281,39 @@ def _align(repeats: Repeats, batch: pa.RecordBatch) -> Iterator[tuple]:
             yield copy["doc_id"], x + x_start, x + x_end, source["doc_id"], y + y_start, y + y_end, edits
 
 
+def _open_seeds(repeats: Repeats, batch: pa.RecordBatch) -> Iterator[tuple]:
+    """The borrowed seeds, which an earlier document holds too, of the windows that may be a copy or a hidden source.
+
+    A seed is `open` if it has an uncovered word and lies in a window that is rich in borrowed seeds. A `hidden`
+    window is borrowed from end to end, but for as many words as may be edited, and lies in no single passage.
+    """
+    size = repeats.min_words
+    for doc_id, matches, spans in zip(batch["doc_id"].to_pylist(), batch["matches"], batch["spans"].to_pylist()):
+        columns = [field.to_numpy() for field in matches.values.flatten()]
+        source, x, y = (column[columns[0] != doc_id] for column in columns)
+        if len(x) * repeats.seed_words < _RICH_SHARE * size:
+            continue
+        is_borrowed = _spread(np.bincount(x, minlength=size), repeats.seed_words)
+        n_borrowed = _window_sums(is_borrowed, size)
+        is_hidden = size - n_borrowed <= size * repeats.max_edit_rate
+        is_hidden &= is_borrowed[: 1 - size] & is_borrowed[size - 1 :]
+        is_open = np.ones(len(is_borrowed), bool)
+        for start, end in spans or ():
+            is_open[start:end] = is_hidden[start : end - size + 1] = False
+        is_rich = n_borrowed >= _RICH_SHARE * size
+        in_copy, in_hidden = (_spread(starts, size - repeats.seed_words + 1)[x] for starts in (is_rich, is_hidden))
+        in_copy &= _window_sums(is_open, repeats.seed_words)[x] > 0
+        if (kept := in_copy | in_hidden).any():
+            # The place of a seed's first occurrence names it as well as its words do.
+            seeds = span_hashes(source[kept].view(np.uint64), np.arange(kept.sum()), 1).view(np.int64) + y[kept]
+            yield doc_id, seeds, x[kept], in_copy[kept], in_hidden[kept]
+
+
+def _spread(starts: np.ndarray, size: int) -> np.ndarray:
+    """Which positions lie in a run of `size` that begins where `starts` is set."""
+    return _window_sums(np.pad(starts, size - 1), size) > 0
+
+
 def _open_windows(repeats: Repeats, batch: pa.RecordBatch) -> Iterator[tuple]:
     """Where windows of `min_words` words start that may repeat exactly and are not yet covered, as range edges.
 

@@ -101,6 +101,24 @@ def test_a_passage_whose_seeds_all_occur_earlier_in_fragments_is_found(spark):
     assert [mask.mean() for mask in covered.values()] == [0, 0, 0, 0, 0, 1, 0, 1, 0]
 
 
+@pytest.mark.parametrize(("size", "times"), [(30, 1), (45, 12)])
+def test_an_edited_copy_is_found_behind_earlier_fragments(spark, size, times):
+    passage = words("shared", 60)
+    starts = list(range(0, 61 - size, 5)) * times
+    fragments = [passage[start : start + size] + words(number, 40) for number, start in enumerate(starts)]
+    covered = coverage_of(spark, [*fragments, passage, replaced(passage, [30]), replaced(passage, range(2, 60, 5))])
+    assert [mask.mean() for mask in covered.values()] == [0] * len(fragments) + [0, 1, 1]
+
+
+def test_a_source_is_found_behind_other_hidden_sources(spark):
+    passage = words("shared", 60)
+    decoys = [words("before", 30) + passage[:35], passage[25:] + words("after", 30)]
+    pieces = [decoy[start : start + 30] for decoy in decoys for start in range(0, 50, 10)]
+    fragments = [piece + words(number, 40) for number, piece in enumerate(pieces)]
+    covered = coverage_of(spark, [*fragments, *decoys, passage, replaced(passage, [30])])
+    assert [mask.mean() for mask in covered.values()] == [0] * (len(fragments) + 3) + [1]
+
+
 def test_removal_keeps_the_first_occurrence_and_every_row(spark):
     passage = prose("shared", 60)
     rows = [doc(1, passage), doc(None, passage), *ODD_DOCS]
