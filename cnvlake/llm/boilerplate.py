@@ -29,6 +29,10 @@ _KEPT_TEXT = rf"""
     if(removed IS NULL, string(row.text), transform(array({_LINES}), lines -> array_join(
         transform(array_except(sequence(0, size(lines) - 1), removed), number -> lines[number]), '\n'
     ))[0])"""
+_REMOVED_HASH = rf"""
+    transform(array({_LINES}), lines -> xxhash64(
+        transform(sort_array(removed), number -> btrim(lines[number], ' \t\r'))
+    ))[0]"""
 
 
 def strip_boilerplate(
@@ -43,7 +47,7 @@ def strip_boilerplate(
     A null text stays null and has no lines; a text that is all boilerplate becomes empty. Rows with a
     null site count together as one site. Null ids and repeated rows are treated like any other row.
     """
-    return _with_cuts(docs, site, min_sites, sketch_bits).selectExpr(
+    return _with_cuts(docs, _cuts(docs, site, min_sites, sketch_bits)).selectExpr(
         "key.doc_id",
         f"{_KEPT_TEXT} AS text",
         f"bigint(coalesce(array_size({_LINES}), 0)) AS n_lines",
@@ -61,17 +65,25 @@ def remove_boilerplate(
     """`docs` with the texts of `strip_boilerplate`, less the documents that were nothing but boilerplate.
 
     A text of at least `article_chars` characters that would lose nine tenths of them or more is an
-    article that many sites carry. Stripping all its copies would erase it from the corpus, so they
-    stay whole, for the removal of near duplicates to keep one.
+    article if `min_sites` sites carry such a text with the same shared lines in the same order.
+    Stripping all its copies would erase it from the corpus, so they stay whole, for the removal of
+    near duplicates to keep one. Every other text is stripped, however little of it remains.
     """
+    cuts = _cuts(docs, site, min_sites, sketch_bits)
+    chars = "length(string(row.text))"
+    is_mostly_shared = f"is_emptied OR length({_KEPT_TEXT}) <= {_ARTICLE_OWN_SHARE} * {chars}"
+    # All the shared lines of a text count as one long line, whose sites are counted like any other's.
+    candidates = checkpoint(
+        cuts.join(wrapped(docs, F.xxhash64(site).alias("site_hash")), may_be_skewed=False)
+        .where(f"{chars} >= {article_chars} AND ({is_mostly_shared})")
+        .selectExpr("key", "site_hash", f"{_REMOVED_HASH} AS line_hash")
+    )
+    articles = Lookup(widespread_lines(candidates, min_sites, sketch_bits), ["line_hash"]).join(candidates, "semi")
     rows = (
-        _with_cuts(docs, site, min_sites, sketch_bits)
-        .selectExpr("*", "if(removed IS NULL, NULL, length(string(row.text))) AS chars")
-        .where(f"is_emptied IS NOT TRUE OR chars >= {article_chars}")
-        .selectExpr("row", "chars", "is_emptied", f"{_KEPT_TEXT} AS kept")
+        _with_cuts(docs, Lookup(cuts.table.join(articles, "key", "anti"), ["key"]))
+        .where("is_emptied IS NOT TRUE")
+        .selectExpr("row", f"{_KEPT_TEXT} AS text")
     )
-    is_article = f"chars >= {article_chars} AND (is_emptied OR length(kept) <= {_ARTICLE_OWN_SHARE} * chars)"
-    rows = rows.selectExpr("row", f"if({is_article}, string(row.text), kept) AS text")
     return rows.select(with_text(F.col("row"), F.col("text"), docs.columns).alias("row")).select("row.*")
 
 
@@ -96,8 +108,12 @@ def widespread_lines(sightings: DataFrame, min_sites: int = MIN_SITES, sketch_bi
     return plausible.where(is_sure).unionByName(counted.where(F.col("sites") >= min_sites)).select("line_hash")
 
 
-def _with_cuts(docs: DataFrame, site: Column | str, min_sites: int, sketch_bits: int) -> DataFrame:
-    """The wrapped rows with the numbers of their `removed` lines, if any, and whether the text `is_emptied` by that.
+def _with_cuts(docs: DataFrame, cuts: Lookup) -> DataFrame:
+    return cuts.join(wrapped(docs), "left", may_be_skewed=False)
+
+
+def _cuts(docs: DataFrame, site: Column | str, min_sites: int, sketch_bits: int) -> Lookup:
+    """By `key`, the numbers of a text's `removed` lines, if it has any, and whether it `is_emptied` by that.
 
     The lines' text never enters an aggregation: only hashes do, and line numbers come back.
     """
@@ -114,4 +130,4 @@ def _with_cuts(docs: DataFrame, site: Column | str, min_sites: int, sketch_bits:
         .agg(F.collect_set("number").alias("removed"))
         .selectExpr("key", "removed", "size(removed) = n_filled AS is_emptied")
     )
-    return Lookup(cuts, ["key"]).join(wrapped(docs), "left", may_be_skewed=False)
+    return Lookup(cuts, ["key"])

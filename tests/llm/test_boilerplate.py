@@ -1,5 +1,7 @@
 """Line dedup against exact counts of sites."""
 
+from itertools import permutations
+
 import pytest
 
 from cnvlake.llm import queries
@@ -44,6 +46,17 @@ def test_an_article_on_many_sites_stays_whole_but_a_quotation_of_it_goes(spark):
     assert bag(kept) == bag(corpus(spark, [*copies, doc(4, prose("own", 40), "d")]))
 
 
+def test_a_page_with_its_own_mix_of_shared_lines_is_no_article(spark):
+    mixes = ["\n".join(mix) for mix in permutations(prose(notice, 30) for notice in ("cookies", "menu", "licence"))]
+    own = [f"Page {number}" for number in range(4)] + [prose(number, 60) for number in range(3)]
+    # The long pages share their footer with the first short one, of which they are no copies.
+    footers = mixes[:4] + mixes[:1] * 3
+    pages = [doc(number, f"{text}\n{footers[number]}", f"site{number}") for number, text in enumerate(own)]
+    bare = [doc(10 + number, mixes[5], "one site") for number in range(3)]
+    kept = remove_boilerplate(corpus(spark, pages + bare), min_sites=3)
+    assert bag(kept) == bag(corpus(spark, [doc(number, text, f"site{number}") for number, text in enumerate(own)]))
+
+
 def test_emptied_and_null_texts_keep_their_row_in_the_report(spark):
     report = bag(strip_boilerplate(corpus(spark, PAGES + ODD_DOCS), min_sites=3))
     assert report.total() == len(PAGES + ODD_DOCS)
