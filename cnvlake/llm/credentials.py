@@ -14,12 +14,11 @@ from cnvlake.llm.corpus import texts, with_text
 from cnvlake.llm.tasks import map_texts
 from cnvlake.session import ship_package
 
-REACH = 256
 PLACEHOLDER = "[REDACTED]"
 
 
 class Kind(NamedTuple):
-    """A part of a credential. It is weak if it has `complements`: kinds of which one must be near it."""
+    """A part of a credential. It is weak if it has `complements`: kinds of which one must be in its scope."""
 
     name: str
     pattern: str
@@ -73,13 +72,14 @@ _ANY_PART = "|".join(kind.pattern for kind in KINDS)
 _SCOPE_BREAK = re.compile(r"\n(?=[ \t\r]*\n|\[[\w .-]{1,64}\][ \t\r]*\n)")
 
 
-def scan_secrets(docs: DataFrame, reach: int = REACH) -> DataFrame:
+def scan_secrets(docs: DataFrame, reach: int | None = None) -> DataFrame:
     """One row per input row: `doc_id` and its `spans`, each with `kind`, `start`, `end` and `linked_to`.
 
     `STRONG_KINDS` are reported wherever they stand. A short password, an unlabelled key, an account
-    name or an endpoint is reported only if a complementary part lies in the same scope with fewer
-    than `reach` characters between them; `linked_to` names the kinds of those parts. Scopes never
-    cross documents, so this interval join runs where the text is read, and nothing is shuffled.
+    name or an endpoint is reported only if a complementary part lies anywhere in the same scope, or,
+    if `reach` is given, with fewer characters than that between them; `linked_to` names the kinds of
+    those parts. Scopes never cross documents, so this interval join runs where the text is read, and
+    nothing is shuffled.
 
     Positions count code points and exclude the end. Spans are ordered by start, then as in `KINDS`.
     Null and empty texts have none; texts of any length are scanned whole; null ids and repeated rows
@@ -94,7 +94,7 @@ def scan_secrets(docs: DataFrame, reach: int = REACH) -> DataFrame:
     return map_texts(texts(docs), scan, f"doc_id bigint, spans array<{span}>")
 
 
-def redact_secrets(docs: DataFrame, reach: int = REACH, placeholder: str = PLACEHOLDER) -> DataFrame:
+def redact_secrets(docs: DataFrame, reach: int | None = None, placeholder: str = PLACEHOLDER) -> DataFrame:
     """`docs` with one `placeholder` for each stretch that `scan_secrets` covers. All rows stay, and null stays null."""
     ship_package(docs.sparkSession)
 
@@ -107,7 +107,7 @@ def redact_secrets(docs: DataFrame, reach: int = REACH, placeholder: str = PLACE
     return rows.select(with_text(F.col("row"), F.col("text"), docs.columns).alias("row")).select("row.*")
 
 
-def find_credentials(text: str, reach: int = REACH) -> list[Finding]:
+def find_credentials(text: str, reach: int | None = None) -> list[Finding]:
     """The spans of one text."""
     parts = {kind.name: _parts(text, kind) for kind in KINDS}
     scopes = np.array([0, *(found.end() for found in _SCOPE_BREAK.finditer(text)), len(text)])
@@ -117,7 +117,7 @@ def find_credentials(text: str, reach: int = REACH) -> list[Finding]:
         if not kind.complements:
             findings += [Finding(kind.name, start, end, []) for start, end in zip(starts.tolist(), ends.tolist())]
         elif len(starts):
-            findings += _linked(kind, parts, scopes, reach)
+            findings += _linked(kind, parts, scopes, len(text) if reach is None else reach)
     return sorted(findings, key=lambda finding: finding.start)
 
 
@@ -166,7 +166,7 @@ def _suspects(column: pa.Array) -> Iterator[str | None]:
     return (column[row].as_py() if is_suspect else None for row, is_suspect in enumerate(may_match))
 
 
-def _redact(text: str, reach: int, placeholder: str) -> str:
+def _redact(text: str, reach: int | None, placeholder: str) -> str:
     kept, position = [], 0
     for _, start, end, _ in find_credentials(text, reach):
         if start > position or not kept:

@@ -53,8 +53,8 @@ def test_strong_findings_equal_a_plain_scan_and_need_no_shuffle(spark, data_dir,
         ("user=ann at https://db.example.test", []),
         (f"{ACCESS} {KEY}", [("access", ACCESS), ("key", KEY, "access")]),
         (f"{ACCESS}{' ' * 255}{KEY}", [("access", ACCESS), ("key", KEY, "access")]),
-        (f"{ACCESS}{' ' * 256}{KEY}", [("access", ACCESS)]),
-        (f"{KEY}{' ' * 256}{ACCESS}", [("access", ACCESS)]),
+        (f"{ACCESS}{' ' * 256}{KEY}", [("access", ACCESS), ("key", KEY, "access")]),
+        (f"{KEY}{' ' * 256}{ACCESS}", [("key", KEY, "access"), ("access", ACCESS)]),
         (f"{ACCESS}\n \n{KEY}", [("access", ACCESS)]),
         ("user=ann\n[other]\npassword=hunter2", []),
         (f"{ACCESS} some/long/path/that/is/no/key/at/all", [("access", ACCESS)]),
@@ -76,6 +76,19 @@ def test_weak_parts_count_only_beside_a_complement_in_their_scope(text, expected
     assert [(kind, text[start:end], *linked) for kind, start, end, linked in find_credentials(text)] == expected
 
 
+def test_a_given_reach_limits_the_distance():
+    texts = [f"{ACCESS}{' ' * 255}{KEY}", f"{ACCESS}{' ' * 256}{KEY}", f"{KEY}{' ' * 256}{ACCESS}"]
+    kinds = [[finding.kind for finding in find_credentials(text, reach=256)] for text in texts]
+    assert kinds == [["access", "key"], ["access"], ["access"]]
+
+
+def test_a_long_token_between_two_parts_does_not_hide_the_key(spark):
+    # The block is made up for the test.
+    block = "[default]\naws_access_key_id = {}\naws_session_token = {}\naws_secret_access_key = {}"
+    redacted = redact_secrets(corpus(spark, [doc(1, block.format(ACCESS, "MadeUpToken" * 80, KEY))]))
+    assert redacted.first().text == block.format(*["[REDACTED]"] * 3)
+
+
 def test_redaction_covers_all_spans_and_leaves_nothing_to_find(spark):
     redacted = redact_secrets(corpus(spark, [doc(1, f'{ACCESS} é {KEY}, token = "{HEX}".'), *ODD_DOCS]))
     assert bag(redacted) == bag(corpus(spark, [doc(1, '[REDACTED] é [REDACTED], token = "[REDACTED]".'), *ODD_DOCS]))
