@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cnvlake.functions.sql import literal
 from cnvlake.genome import check_build
 from cnvlake.session import scratch_folder
+from cnvlake.sources.copies import copy_files
 from cnvlake.sources.dataset import of_build
 from cnvlake.sources.files import Location
 from cnvlake.sources.headings import read_by_headings, require_columns, with_types
@@ -38,18 +39,19 @@ def _read_build(
 ) -> DataFrame:
     check_build(build)
     if is_tab_separated(source):
-        paths = [_readable(spark, path) for path in existing_paths(spark, source)]
+        paths = _readable(spark, existing_paths(spark, source))
         rows = spark.read.schema(ddl(columns)).options(**UNQUOTED_TSV).csv(paths, comment="#")
     else:
         rows = of_build(require_columns(read_table(spark, source), columns, what), build)
     return rows.selectExpr(*columns, f"{literal(build)} AS genome_version")
 
 
-def _readable(spark: SparkSession, path: str) -> str:
+def _readable(spark: SparkSession, paths: list[str]) -> list[str]:
     """Block gzip is valid gzip, but Spark goes by the name. So `.bgz` files are copied to shared storage as `.gz`."""
-    if extension(path) != "bgz":
-        return path
-    staged = Location(spark, scratch_folder(spark))
-    for number, (file, _, _) in enumerate(Location(spark, path).data_files()):
-        Location(spark, file).copy_to(staged / f"{number}.gz")
-    return str(staged)
+    blocked = [path for path in paths if extension(path) == "bgz"]
+    if not blocked:
+        return paths
+    staged = scratch_folder(spark)
+    files = [file for path in blocked for file, _, _ in Location(spark, path).data_files()]
+    copy_files(spark, [(file, f"{staged}/{number}.gz") for number, file in enumerate(files)])
+    return [staged, *(path for path in paths if extension(path) != "bgz")]

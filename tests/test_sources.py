@@ -218,6 +218,15 @@ def test_every_block_of_a_bgz_file_is_read(spark, tmp_path):
     assert bag(sites, "site_id", "end_pos") == {("a", 200): 1, ("b", 9): 1}
 
 
+def test_bgz_files_are_staged_by_tasks(spark, text_file, tmp_path, monkeypatch):
+    monkeypatch.setattr(Location, "copy_to", lambda *_: pytest.fail("A file was copied outside a task"))
+    for name in ("a", "b 50%", "c#é"):
+        text_file(f"sites.vcf.bgz/{name}.vcf.bgz", "#CHROM", f"7|99|{name}|N|<DEL>|.|PASS|END=200")
+    paths = [f"{tmp_path}/sites.vcf.bgz", text_file("more.vcf", "7|99|d|N|<DEL>|.|PASS|END=200")]
+    sites = bag(read_population_records(spark, paths, "GRCh37"), "site_id")
+    assert sites == {(name,): 1 for name in ("a", "b 50%", "c#é", "d")}
+
+
 def test_constraint_ids_stay_text(spark, text_file):
     header = "gene_id|transcript|canonical|lof.oe_ci.upper"
     path = text_file("c.tsv", header, "ENSG1|a|true|NA", "007|b|TRUE|5e-1", "NA|c|false|?")
