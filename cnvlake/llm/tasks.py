@@ -1,7 +1,8 @@
 """Running NumPy and Arrow code inside Spark tasks, in steps of bounded size."""
 
-from collections.abc import Callable, Iterable, Mapping
-from itertools import batched
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from itertools import batched, groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -61,17 +62,33 @@ def in_slices(size: int) -> Callable[[pa.RecordBatch], Iterable[pa.RecordBatch]]
     return lambda batch: (batch.slice(start, size) for start in range(0, len(batch), size))
 
 
+def by_size(batch: pa.RecordBatch, sizes: pa.Array, limit: int) -> Iterable[pa.RecordBatch]:
+    """Consecutive rows whose `sizes` add up to about `limit`."""
+    _, starts, counts = np.unique(bounds_of(sizes.to_numpy())[:-1] // limit, return_index=True, return_counts=True)
+    return map(batch.slice, starts, counts)
+
+
 def map_texts(
     rows: DataFrame, function: Callable[[pa.RecordBatch], Result], ddl: str, chunk_bytes: int = CHUNK_BYTES
 ) -> DataFrame:
     """`map_batches` on whole documents, about `chunk_bytes` of the non-null column `text` at a time."""
+    return map_batches(rows, function, ddl, lambda batch: by_size(batch, pc.binary_length(batch["text"]), chunk_bytes))
+
+
+def map_in_order(
+    rows: DataFrame, key: str, order: str, function: Callable[[Iterator[dict]], Iterable[tuple]], ddl: str
+) -> DataFrame:
+    """Stream the rows of each `key` through `function`, one at a time and by `order`. A group is never held whole."""
+    ship_package(rows.sparkSession)
+    schema = arrow_schema(ddl)
 
-    def by_size(batch):
-        chunk_of_row = bounds_of(pc.binary_length(batch["text"]).to_numpy())[:-1] // chunk_bytes
-        _, starts, counts = np.unique(chunk_of_row, return_index=True, return_counts=True)
-        return map(batch.slice, starts, counts)
+    def run(batches):
+        records = (record.as_py() for batch in batches for record in batch.to_struct_array())
+        results = (result for _, group in groupby(records, itemgetter(key)) for result in function(group))
+        for piece in batched(results, _ROWS_PER_BATCH):
+            yield from as_table(piece, schema).to_batches()
 
-    return map_batches(rows, function, ddl, by_size)
+    return rows.repartition(key).sortWithinPartitions(key, order).mapInArrow(run, ddl)
 
 
 def map_groups(rows: DataFrame, keys: list[str], function: Callable[[pa.Table], Result], ddl: str) -> DataFrame:
