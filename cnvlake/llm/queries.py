@@ -12,6 +12,7 @@ from cnvlake.llm import (
     passages,
     pieces,
     quality,
+    simhash,
     token_counts,
     top_k,
 )
@@ -146,3 +147,9 @@ def packing_layout(docs: DataFrame) -> DataFrame:
     """The placed pieces of `docs`. Their ids are reduced to a checksum first, so that no id is shuffled."""
     placed = packing.pack_documents(docs, tokenizer_file(PACKING_VOCABULARY), END_OF_DOCUMENT, reduce_ids=F.crc32)
     return placed.withColumnRenamed("ids", "ids_crc32")
+
+
+def simhash_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's SimHash fingerprint in hexadecimal, and its group of fingerprints at most four bits apart."""
+    groups = simhash.simhash_components(read(spark, data_dir, "documents"))
+    return groups.withColumn("fingerprint", F.lpad(F.lower(F.hex("fingerprint")), 16, "0"))
