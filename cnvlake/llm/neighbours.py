@@ -10,8 +10,17 @@ from pyspark.sql import functions as F
 from cnvlake.llm.arrays import to_lists
 from cnvlake.llm.cross_polytope import CrossPolytopeTables
 from cnvlake.llm.tasks import in_slices, map_batches
-from cnvlake.llm.vectors import BLOCK_VALUES, Block, Hits, VectorTable, matrix, ranked, search_all, search_tiles
-from cnvlake.operators.lookup import Lookup
+from cnvlake.llm.vectors import (
+    BLOCK_VALUES,
+    Block,
+    Hits,
+    VectorTable,
+    in_own_cells,
+    matrix,
+    ranked,
+    search_all,
+    search_tiles,
+)
 from cnvlake.session import checkpoint
 
 TABLES = 12
@@ -59,7 +68,7 @@ def nearest_neighbours(
     probes = _probes_needed(index, *_vectors_of_pairs(truth, trial, offered.rows, width), target_recall)
 
     probing, filed = _hashed(asked.rows, index, width, probes), _hashed(offered.rows, index, width, 1)
-    sides = _divided(probing, filed, min(_CROWDED * bucket_rows, max(BLOCK_VALUES // width, 1)))
+    sides = in_own_cells(probing, filed, min(_CROWDED * bucket_rows, max(BLOCK_VALUES // width, 1)))
     found = checkpoint(ranked(search_tiles(*sides, width, rerank, k, "double"), k))
 
     served = found.where(F.col("rank") == k).selectExpr("query_id AS vec_id")
@@ -113,18 +122,6 @@ def _hashed(vectors: DataFrame, index: CrossPolytopeTables, width: int, probes:
     return stored.selectExpr("vec_id", "embedding", "explode(cells) AS cell")
 
 
-def _divided(probing: DataFrame, filed: DataFrame, block_rows: int) -> list[DataFrame]:
-    """Both sides with the number of blocks that their cell needs on each."""
-    roles = probing.selectExpr("cell", "true AS is_query").union(filed.selectExpr("cell", "false AS is_query"))
-    sizes = roles.groupBy("cell").agg(
-        F.expr(f"ceil(count_if(is_query) / {block_rows}) AS query_blocks"),
-        F.expr(f"ceil(count_if(NOT is_query) / {block_rows}) AS candidate_blocks"),
-    )
-    crowded = Lookup(sizes.where("greatest(query_blocks, candidate_blocks) > 1"), ["cell"])
-    at_least_one = {name: F.greatest(name, F.lit(1)) for name in ("query_blocks", "candidate_blocks")}
-    return [crowded.join(side, "left").withColumns(at_least_one) for side in (probing, filed)]
-
-
 def _rerank(queries: Block, candidates: Block, depth: int) -> Hits:
     """Each query's `depth` best candidates, and any that tie with them.
 

@@ -1,18 +1,21 @@
 """What the vector searches share: usable rows, tiles of bounded size, and the merge of their results."""
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Sequence
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from cnvlake.llm.arrays import from_lists
-from cnvlake.llm.tasks import arrow_schema, as_table
+from cnvlake.llm.tasks import Result, arrow_schema, as_table
+from cnvlake.operators.lookup import Lookup
 from cnvlake.session import checkpoint, ship_package, shuffle_partitions
 
+LONG = np.iinfo(np.int64)
 # A block of queries or candidates holds about this many components.
 BLOCK_VALUES = 1 << 20
 # Within a tile, this many pairs are scored at a time.
@@ -42,18 +45,25 @@ class VectorTable:
 
     A row is usable if it has an id and a vector without null or non-finite components, and satisfies
     `where`. Rows that share an id are one row, with the vector that sorts first. A vector shorter than
-    another counts as padded with zeros.
+    another counts as padded with zeros. The columns named in `extras` are kept too.
     """
 
-    def __init__(self, table: DataFrame, where: str = "true"):
+    def __init__(self, table: DataFrame, where: str = "true", extras: Sequence[str] = ()):
         is_finite = "forall(embedding, x -> coalesce(abs(double(x)) < double('inf'), false))"
-        usable = table.selectExpr("bigint(vec_id) AS vec_id", "embedding").where(
+        usable = table.selectExpr("bigint(vec_id) AS vec_id", "embedding", *extras).where(
             f"vec_id IS NOT NULL AND {is_finite} AND {where}"
         )
-        self.rows = checkpoint(usable.groupBy("vec_id").agg(F.min("embedding").alias("embedding")))
+        first = F.min(F.struct("embedding", *extras)).alias("first")
+        self.rows = checkpoint(usable.groupBy("vec_id").agg(first).select("vec_id", "first.*"))
         self.count, self.width = self.rows.selectExpr("count(*)", "greatest(max(size(embedding)), 1)").first()
 
 
+def require_integers(*tables: DataFrame) -> None:
+    for table in tables:
+        if not isinstance(table.schema["embedding"].dataType.elementType, IntegralType):
+            raise ValueError("Exact search needs integer vectors; see top_k.quantized")
+
+
 def matrix(vectors: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
     """The vectors as 64-bit rows, padded with zeros."""
     values, bounds = from_lists(vectors)
@@ -62,17 +72,21 @@ def matrix(vectors: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
     return rows
 
 
-def search_all(
-    queries: DataFrame,
-    query_count: int,
-    candidates: VectorTable,
-    width: int,
-    search: Search,
-    k: int,
-    score_type: str,
-    block_values: int = BLOCK_VALUES,
-) -> DataFrame:
-    """`search_tiles` with every block of queries against every block of candidates."""
+def exact_products(queries: np.ndarray, candidates: np.ndarray) -> np.ndarray:
+    """All inner products of integer vectors. One beyond the range of a bigint counts as that range's end.
+
+    They go through fast floating point while that is exact, and through unbounded integers otherwise.
+    """
+    one, other = queries.astype(np.float64), candidates.astype(np.float64)
+    if np.abs(one).sum(axis=1).max() * np.abs(other).max() < 2.0**52:
+        return (one @ other.T).astype(np.int64)
+    return (queries.astype(object) @ candidates.astype(object).T).clip(LONG.min, LONG.max).astype(np.int64)
+
+
+def in_one_cell(
+    queries: DataFrame, query_count: int, candidates: VectorTable, width: int, block_values: int = BLOCK_VALUES
+) -> list[DataFrame]:
+    """Both sides laid out for `map_tiles`, so that every block of queries meets every block of candidates."""
     block_rows = max(block_values // width, 1)
     query_blocks = max(math.ceil(query_count / block_rows), 1)
     to_fill_cluster = queries.sparkSession.sparkContext.defaultParallelism // query_blocks
@@ -80,21 +94,31 @@ def search_all(
         math.ceil(candidates.count / block_rows), min(to_fill_cluster, candidates.count // _SMALLEST_BLOCK), 1
     )
     layout = ("*", "0L AS cell", f"{query_blocks}L AS query_blocks", f"{candidate_blocks}L AS candidate_blocks")
-    return search_tiles(queries.selectExpr(*layout), candidates.rows.selectExpr(*layout), width, search, k, score_type)
+    return [side.selectExpr(*layout) for side in (queries, candidates.rows)]
 
 
-def search_tiles(
-    queries: DataFrame, candidates: DataFrame, width: int, search: Search, k: int, score_type: str
+def in_own_cells(queries: DataFrame, candidates: DataFrame, block_rows: int) -> list[DataFrame]:
+    """Both sides, which have a `cell` already, with the number of blocks that their cell needs on each."""
+    roles = queries.selectExpr("cell", "true AS is_query").union(candidates.selectExpr("cell", "false AS is_query"))
+    sizes = roles.groupBy("cell").agg(
+        F.expr(f"ceil(count_if(is_query) / {block_rows}) AS query_blocks"),
+        F.expr(f"ceil(count_if(NOT is_query) / {block_rows}) AS candidate_blocks"),
+    )
+    crowded = Lookup(sizes.where("greatest(query_blocks, candidate_blocks) > 1"), ["cell"])
+    at_least_one = {name: F.greatest(name, F.lit(1)) for name in ("query_blocks", "candidate_blocks")}
+    return [crowded.join(side, "left").withColumns(at_least_one) for side in (queries, candidates)]
+
+
+def map_tiles(
+    queries: DataFrame, candidates: DataFrame, function: Callable[[pa.Table, pa.Table], Iterable[Result]], ddl: str
 ) -> DataFrame:
-    """Run `search` on the queries and candidates of each `cell`; keep each query's `k` best hits per tile.
+    """Apply `function` to the queries and candidates of each `cell`, a tile at a time.
 
     Both sides say into how many `query_blocks` and `candidate_blocks` their cell is cut, and each pair of
-    blocks is one tile. `search` gets two `Block`s, and any further columns of the queries by name.
+    blocks is one tile.
     """
     ship_package(queries.sparkSession)
-    ddl = f"query_id bigint, vec_id bigint, score {score_type}"
     schema = arrow_schema(ddl)
-    extras = [name for name in queries.columns if name not in candidates.columns]
 
     def dealt(rows, own, other):
         placed = rows.selectExpr(
@@ -106,20 +130,48 @@ def search_tiles(
         return placed.repartition(shuffle_partitions(rows.sparkSession), *_TILE).groupBy(*_TILE)
 
     def run(asked: pa.Table, offered: pa.Table) -> pa.Table:
-        results = [schema.empty_table()]
-        if len(asked) and len(offered):
-            block = Block(offered["vec_id"].to_numpy(), matrix(offered["embedding"], width))
-            for part in asked.combine_chunks().to_batches(max(_STEP_PAIRS // len(offered), 1)):
-                ids = part["vec_id"].to_numpy()
-                further = {name: part[name].to_numpy() for name in extras}
-                hits = search(Block(ids, matrix(part["embedding"], width)), block, **further)
-                results.append(as_table(_best(ids[hits.query], block.ids[hits.candidate], hits.score, k), schema))
-        return pa.concat_tables(results)
+        results = function(asked.combine_chunks(), offered) if len(asked) and len(offered) else ()
+        return pa.concat_tables([schema.empty_table(), *(as_table(result, schema) for result in results)])
 
     sides = dealt(queries, "query_block", "candidate_block"), dealt(candidates, "candidate_block", "query_block")
     return sides[0].cogroup(sides[1]).applyInArrow(run, ddl)
 
 
+def search_all(
+    queries: DataFrame,
+    query_count: int,
+    candidates: VectorTable,
+    width: int,
+    search: Search,
+    k: int,
+    score_type: str,
+    block_values: int = BLOCK_VALUES,
+) -> DataFrame:
+    """`search_tiles` with every block of queries against every block of candidates."""
+    sides = in_one_cell(queries, query_count, candidates, width, block_values)
+    return search_tiles(*sides, width, search, k, score_type)
+
+
+def search_tiles(
+    queries: DataFrame, candidates: DataFrame, width: int, search: Search, k: int, score_type: str
+) -> DataFrame:
+    """Run `search` on each tile of `map_tiles`, and keep each query's `k` best hits there.
+
+    `search` gets two `Block`s, and any further columns of the queries by name.
+    """
+    extras = [name for name in queries.columns if name not in candidates.columns]
+
+    def run(asked: pa.Table, offered: pa.Table) -> Iterable[Result]:
+        block = Block(offered["vec_id"].to_numpy(), matrix(offered["embedding"], width))
+        for part in asked.to_batches(max(_STEP_PAIRS // len(offered), 1)):
+            ids = part["vec_id"].to_numpy()
+            further = {name: part[name].to_numpy() for name in extras}
+            hits = search(Block(ids, matrix(part["embedding"], width)), block, **further)
+            yield _best(ids[hits.query], block.ids[hits.candidate], hits.score, k)
+
+    return map_tiles(queries, candidates, run, f"query_id bigint, vec_id bigint, score {score_type}")
+
+
 def ranked(hits: DataFrame, k: int) -> DataFrame:
     """Each query's `k` best distinct hits. Spark applies this limit in every task before it shuffles."""
     rank = F.dense_rank().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
