@@ -9,11 +9,11 @@ from cnvlake.functions.sql import literal
 from cnvlake.genome import BUILDS
 from cnvlake.plans.calls import annotator_input, rejected_calls, valid_calls, with_cnv_id
 from cnvlake.session import concurrently
-from cnvlake.sources.calls import read_calls
+from cnvlake.sources.calls import read_calls, read_deliveries
 from cnvlake.sources.databases import read_call_genes, with_published_headings
 from cnvlake.sources.dataset import of_build
 from cnvlake.sources.effects import read_effects
-from cnvlake.sources.headings import require_columns, with_types
+from cnvlake.sources.headings import UNREADABLE, require_columns, with_types
 from cnvlake.sources.schemas import CALLS
 from cnvlake.sources.tables import Source, read_table, stored
 
@@ -28,6 +28,24 @@ def ingest_calls(spark: SparkSession, calls: Source, output: str) -> DataFrame:
     return stored(with_cnv_id(read_calls(spark, calls)), output)
 
 
+def reconcile_deliveries(spark: SparkSession, deliveries: Source, output: str) -> DataFrame:
+    """Unite call deliveries whose formats, columns and types drifted apart, losing no column or spelling.
+
+    `deliveries` is any mix of Parquet trees and text files. `<output>/calls.parquet` gets every column that any
+    file has, null where a file lacks it; an extra that needs text anywhere is text everywhere. Rows with an
+    unreadable position go to `<output>/quarantine.parquet`, with the raw cells in `unreadable`. A file that
+    lacks a core column is refused, and so are Parquet files whose types conflict. Returns both tables as one.
+    """
+    calls = read_deliveries(spark, deliveries)
+    is_readable = f"size({UNREADABLE}) = 0"
+    readable, quarantine = concurrently(
+        spark,
+        partial(stored, calls.where(is_readable).drop(UNREADABLE), f"{output}/calls.parquet"),
+        partial(stored, calls.where(f"NOT {is_readable}"), f"{output}/quarantine.parquet"),
+    )
+    return readable.selectExpr("*", f"CAST(array() AS array<string>) AS {UNREADABLE}").union(quarantine)
+
+
 def validate_calls(spark: SparkSession, calls: Source, output: str, quarantine: str) -> Validated:
     """Divide calls into a table of valid ones and a quarantine that lists every broken rule."""
     calls = read_calls(spark, calls, parse_once=True)

@@ -1,26 +1,21 @@
 """Combining the databases that cohorts published separately."""
 
 from collections.abc import Sequence
-from functools import partial, reduce
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cnvlake.functions.sql import literal, quoted
+from cnvlake.functions.sql import exprs, literal, names_that_apply, quoted
 from cnvlake.genome import check_build
 from cnvlake.plans.genes import with_call_counts
-from cnvlake.session import concurrently
-from cnvlake.sources.databases import (
-    CNV_DB_COLUMNS,
-    GENE_DB_COLUMNS,
-    read_cnv_db,
-    read_gene_db,
-    with_published_headings,
-)
+from cnvlake.session import checkpoint, concurrently
+from cnvlake.sources.databases import read_cnv_db, read_cnv_dbs, read_gene_db, read_gene_dbs, with_published_headings
+from cnvlake.sources.headings import stacked
 from cnvlake.sources.tables import stored
 
-_NUMERIC = {"tinyint", "smallint", "int", "bigint", "float", "double"}
+_GENE_ROW = ("cnv_id", "transcript_id")
 
 
 class Cohort(NamedTuple):
@@ -37,28 +32,32 @@ def merge_cohort_databases(spark: SparkSession, cohorts: Sequence[str] | Sequenc
 
     Each cohort is a `Cohort` or the text `tag,build,cnv_db,gene_db`, and one that is listed twice
     counts once. Its databases may be Parquet or text. All calls are kept, with every cohort's extra
-    columns, and each gene row once, under the published headings. Returns the merged gene rows with
-    the calls, samples and cohorts of their variant.
+    columns as they were spelled, and each gene row once, under the published headings. If cohorts give
+    different values for one gene row, as they do when annotated from different releases, nothing is stored.
+    Returns the merged gene rows with the calls, samples and cohorts of their variant.
     """
     distinct = list(dict.fromkeys(map(_parsed, cohorts)))
     if not distinct or len({cohort[:2] for cohort in distinct}) < len(distinct):
         raise ValueError("Expected at least one cohort, and one pair of databases for each tag and genome version")
-    calls = concurrently(spark, *(partial(_stamped_calls, spark, cohort) for cohort in distinct))
-    genes = concurrently(spark, *(partial(read_gene_db, spark, cohort.gene_db, GENE_DB_COLUMNS) for cohort in distinct))
-
-    def merge(build: str) -> DataFrame:
-        def of_this_build(tables: list[DataFrame]) -> DataFrame:
-            return _stacked([table for cohort, table in zip(distinct, tables) if cohort.build == build])
+    builds = sorted({cohort.build for cohort in distinct}, reverse=True)
 
-        merged = {"cnvDB": of_this_build(calls), "geneDB": _without_empty_text(of_this_build(genes)).distinct()}
-        paths = (f"{output}/{build}/{name}.parquet" for name in merged)
-        writes = (partial(stored, with_published_headings(rows), path) for rows, path in zip(merged.values(), paths))
+    def merge(build: str) -> list[DataFrame]:
+        members = [cohort for cohort in distinct if cohort.build == build]
+        return concurrently(
+            spark,
+            lambda: stacked(map(_stamped, read_cnv_dbs(spark, [cohort.cnv_db for cohort in members]), members)),
+            lambda: _each_gene_row_once(read_gene_dbs(spark, [cohort.gene_db for cohort in members]), build),
+        )
+
+    def store(build: str, databases: list[DataFrame]) -> DataFrame:
+        paths = (f"{output}/{build}/{name}.parquet" for name in ("cnvDB", "geneDB"))
+        writes = (partial(stored, with_published_headings(rows), path) for rows, path in zip(databases, paths))
         cnv_db, gene_db = concurrently(spark, *writes)
         counted = with_call_counts(read_gene_db(spark, gene_db), read_cnv_db(spark, cnv_db))
         return counted.selectExpr(f"{literal(build)} AS genome_version", "*")
 
-    builds = sorted({cohort.build for cohort in distinct}, reverse=True)
-    return _stacked(concurrently(spark, *(partial(merge, build) for build in builds)))
+    merged = concurrently(spark, *(partial(merge, build) for build in builds))
+    return stacked(concurrently(spark, *(partial(store, *of_build) for of_build in zip(builds, merged))))
 
 
 def _parsed(cohort: str | Cohort) -> Cohort:
@@ -69,10 +68,11 @@ def _parsed(cohort: str | Cohort) -> Cohort:
     return Cohort(*fields)
 
 
-def _stamped_calls(spark: SparkSession, cohort: Cohort) -> DataFrame:
+def _stamped(calls: DataFrame, cohort: Cohort) -> DataFrame:
     """A cohort's calls with its tag, unless they have one, and its genome version, which they must not contradict."""
-    stamps = spark.createDataFrame([], "cohort_tag string, genome_version string").limit(0)
-    calls = _stacked([read_cnv_db(spark, cohort.cnv_db, CNV_DB_COLUMNS), stamps])
+    types = {name.lower(): data_type for name, data_type in calls.dtypes}
+    stamps = (name for name in ("cohort_tag", "genome_version") if types.get(name) != "string")
+    calls = calls.withColumns({name: F.expr(f"string({name if name in types else 'NULL'})") for name in stamps})
     build, complaint = literal(cohort.build), literal(f"{cohort.cnv_db} holds calls that are not of {cohort.build}")
     return calls.withColumns(
         {
@@ -82,17 +82,24 @@ def _stamped_calls(spark: SparkSession, cohort: Cohort) -> DataFrame:
     )
 
 
-def _stacked(tables: list[DataFrame]) -> DataFrame:
-    """The union by name. A column whose types differ becomes text, unless they are all numeric."""
-    types = {}
-    for name, data_type in (column for table in tables for column in table.dtypes):
-        types.setdefault(name.lower(), set()).add(data_type)
-    mixed = {name for name, found in types.items() if len(found) > 1 and not found <= _NUMERIC}
-    alike = (
-        table.withColumns({name: F.col(quoted(name)).cast("string") for name in table.columns if name.lower() in mixed})
+def _each_gene_row_once(tables: list[DataFrame], build: str) -> DataFrame:
+    """One row per variant and transcript. Cohorts must agree, nulls included, on the columns that they both have."""
+    columns = stacked(tables).columns
+    values = [name for name in columns if name not in _GENE_ROW]
+    # In a struct, a null value can be told from a column that the cohort lacks.
+    boxed = stacked(
+        _without_empty_text(table).withColumns(
+            {name: F.expr(f"struct({quoted(name)} AS value)") for name in table.columns if name not in _GENE_ROW}
+        )
         for table in tables
     )
-    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), alike)
+    disputed = names_that_apply({name: f"min({quoted(name)}) != max({quoted(name)})" for name in values})
+    agreed = (f"min({quoted(name)}).value AS {quoted(name)}" for name in values)
+    rows = checkpoint(boxed.groupBy(*_GENE_ROW).agg(*exprs(f"{disputed} AS _disputed", *agreed)))
+    if conflict := rows.where("size(_disputed) > 0").orderBy(*_GENE_ROW).select(*_GENE_ROW, "_disputed").first():
+        variant, transcript, names = conflict
+        raise ValueError(f"The {build} cohorts disagree on {', '.join(names)} of {variant}, transcript {transcript}")
+    return rows.selectExpr(*map(quoted, columns))
 
 
 def _without_empty_text(rows: DataFrame) -> DataFrame:

@@ -1,17 +1,15 @@
 """Call files: headered tab-separated text with five core columns and any further ones."""
 
-from collections.abc import Mapping
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from cnvlake.functions.intervals import POSITIONS
-from cnvlake.functions.parsing import is_number
-from cnvlake.functions.sql import exprs, quoted
+from cnvlake.functions.sql import quoted
 from cnvlake.session import checkpoint
-from cnvlake.sources.headings import read_by_headings, with_types
+from cnvlake.sources.cells import with_common_types
+from cnvlake.sources.headings import UNREADABLE, Part, read_parts, stacked, with_unreadable_listed
+from cnvlake.sources.parquet import refuse_conflicts
 from cnvlake.sources.schemas import CALL_CORE, CALLS
-from cnvlake.sources.tables import Source, is_text
+from cnvlake.sources.tables import Source
 
 CALL_HEADINGS = {
     "sample_id": "SampleID",
@@ -21,52 +19,37 @@ CALL_HEADINGS = {
     "cnv_type": "Type",
 }
 BUILD_HEADING = {"genome_version": "GenomeVersion"}
-_WHOLE, _FRACTIONAL, _TEXT = range(3)
 
 
 def read_calls(spark: SparkSession, source: Source, parse_once: bool = False) -> DataFrame:
-    """Load calls from text files, plain or gzipped, or from a table. No row is dropped or repaired.
+    """Load calls from text files, plain or gzipped, from tables, or from both. No row is dropped or repaired.
 
     Files may order and capitalize their headings differently and carry different extra columns; see
-    `typed_calls`. With `parse_once`, text is kept in shared storage for a job that reads it repeatedly.
+    `cells.with_common_types`. With `parse_once`, text is kept in shared storage for a job that reads it
+    repeatedly.
     """
-    calls = read_by_headings(spark, source, CALL_HEADINGS | BUILD_HEADING, CALL_CORE, "The call table")
-    if not is_text(source):
-        return with_types(calls, CALL_CORE)
-    return typed_calls(checkpoint(calls) if parse_once else calls)
+    parts = _call_parts(spark, source)
+    if parse_once and (texts := [part for part in parts if part.is_text]):
+        parsed = texts[0]._replace(rows=checkpoint(stacked(part.rows for part in texts)))
+        parts = [parsed, *(part for part in parts if not part.is_text)]
+    return stacked(with_common_types(parts, CALL_CORE))
 
 
-def typed_calls(cells: DataFrame, fixed: Mapping[str, str] = CALL_CORE) -> DataFrame:
-    """Give text cells their types, from one pass over all of them. Sample ids stay text.
+def read_deliveries(spark: SparkSession, source: Source) -> DataFrame:
+    """Like `read_calls`, but for an archive: extras keep their spelling, and the order of files does not show.
 
-    The columns in `fixed` must be of their type. An extra listed in `schemas.CALL_EXTRAS` gets its
-    declared type if every value is of it, and any other extra becomes numeric if every value is a number;
-    otherwise they stay text. An unreadable position becomes null, which makes the call invalid, and is
-    kept in a further column such as `start_pos_text`.
+    The known columns come first, then the others by name, then `unreadable`, which lists the positions
+    that could not be read as `name=text`.
     """
-    positions = [name for name in cells.columns if name in POSITIONS]
-    judged = positions + [name for name in cells.columns if name.lower() not in fixed]
-    judged = [name for name in judged if CALLS.get(name.lower()) != "string"]
-    widths = dict(zip(judged, cells.agg(*exprs(*map(_widest_value, judged))).first())) if judged else {}
-    types = {name.lower(): _type_of(name, width) for name, width in widths.items()}
-
-    for name in (name for name in positions if widths[name] == _TEXT):
-        number = F.col(name).try_cast("bigint")
-        cells = cells.withColumns({f"{name}_text": F.when(number.isNull(), F.col(name)), name: number})
-    return with_types(cells, types | dict(fixed))
-
-
-def _widest_value(column: str) -> str:
-    """SQL for the widest kind of value in a text column. Leading zeros mark an id, not a number."""
-    name = quoted(column)
-    if declared := CALLS.get(column.lower()):
-        return f"max(if({name} != 'NA' AND try_cast({name} AS {declared}) IS NULL, {_TEXT}, NULL))"
-    return rf"""max(CASE WHEN {name} IS NULL OR {name} = 'NA' THEN NULL
-                         WHEN {name} RLIKE r'^(0\d|\d{{19}})' THEN {_TEXT}
-                         WHEN {name} RLIKE r'^-?\d{{1,18}}\z' THEN {_WHOLE}
-                         WHEN {is_number(name)} THEN {_FRACTIONAL}
-                         ELSE {_TEXT} END)"""
-
-
-def _type_of(column: str, width: int | None) -> str:
-    return {_WHOLE: "bigint", _FRACTIONAL: "double", _TEXT: "string", None: CALLS.get(column.lower(), "string")}[width]
+    positions = {name: CALL_CORE[name] for name in POSITIONS}
+    parts = [part._replace(rows=with_unreadable_listed(part.rows, positions)) for part in _call_parts(spark, source)]
+    calls = stacked(with_common_types(parts, CALL_CORE | {UNREADABLE: "array<string>"}, keep_spelling=True))
+    places = {name: place for place, name in enumerate(CALLS)} | {UNREADABLE: len(CALLS) + 1}
+    names = sorted(calls.columns, key=lambda name: (places.get(name.lower(), len(CALLS)), name.lower()))
+    return calls.selectExpr(*map(quoted, names))
+
+
+def _call_parts(spark: SparkSession, source: Source) -> list[Part]:
+    parts = read_parts(spark, source, CALL_HEADINGS | BUILD_HEADING, CALL_CORE, "The call table")
+    refuse_conflicts((part.rows.schema for part in parts if not part.is_text), "The call table")
+    return parts

@@ -1,13 +1,17 @@
 """Stored databases, as Parquet or text and under the library's column names or the published headings."""
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
+from functools import partial
+from itertools import chain, islice
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cnvlake.sources.calls import BUILD_HEADING, CALL_HEADINGS, typed_calls
-from cnvlake.sources.headings import read_by_headings, with_types
+from cnvlake.session import concurrently
+from cnvlake.sources.calls import BUILD_HEADING, CALL_HEADINGS
+from cnvlake.sources.cells import with_common_types
+from cnvlake.sources.headings import read_by_headings, read_parts, stacked, with_types
 from cnvlake.sources.schemas import CALL_CORE, TRANSCRIPT_DB
-from cnvlake.sources.tables import Source, is_text
+from cnvlake.sources.tables import Source
 
 # Each column's published heading and type.
 _CNV_DB = {
@@ -60,12 +64,28 @@ def read_call_genes(spark: SparkSession, source: Source, required: Iterable[str]
     return _read(spark, source, _CNV_DB | _GENE_DB, required, "The call-gene table")
 
 
+def read_cnv_dbs(spark: SparkSession, sources: Sequence[Source]) -> list[DataFrame]:
+    """Complete call databases, typed alike so that they can be stacked. Extras keep their spelling."""
+    return _read_alike(spark, sources, _CNV_DB, CNV_DB_COLUMNS, "The call database", keep_spelling=True)
+
+
+def read_gene_dbs(spark: SparkSession, sources: Sequence[Source]) -> list[DataFrame]:
+    """The same for gene databases."""
+    return _read_alike(spark, sources, _GENE_DB, GENE_DB_COLUMNS, "The gene database", keep_spelling=True)
+
+
 def read_transcript_db(spark: SparkSession, source: Source) -> DataFrame:
     """The transcript table that a gene database takes its metadata from."""
     headings = {name: _GENE_DB[name][0] for name in TRANSCRIPT_DB}
     return with_types(read_by_headings(spark, source, headings, TRANSCRIPT_DB, "The transcript table"), TRANSCRIPT_DB)
 
 
+def documented_headings(build: str) -> dict[str, list[str]]:
+    """The published headings that each of a build's two databases must have."""
+    gene_columns = _GENE_DB if build == "GRCh38" else GENE_DB_COLUMNS
+    return {"cnvDB": [_CNV_DB[name][0] for name in _CNV_DB], "geneDB": [_GENE_DB[name][0] for name in gene_columns]}
+
+
 def with_published_headings(rows: DataFrame) -> DataFrame:
     """Either database, or a call-gene table, under the headings that other tools expect."""
     return rows.withColumnsRenamed({name: heading for name, (heading, _) in (_CNV_DB | _GENE_DB).items()})
@@ -74,7 +94,19 @@ def with_published_headings(rows: DataFrame) -> DataFrame:
 def _read(
     spark: SparkSession, source: Source, columns: Mapping[str, tuple[str, str]], required: Iterable[str], what: str
 ) -> DataFrame:
-    headings = {name: heading for name, (heading, _) in columns.items()}
+    return _read_alike(spark, [source], columns, required, what)[0]
+
+
+def _read_alike(
+    spark: SparkSession,
+    sources: Sequence[Source],
+    columns: Mapping[str, tuple[str, str]],
+    required: Iterable[str],
+    what: str,
+    keep_spelling: bool = False,
+) -> list[DataFrame]:
+    headings = {name: heading for name, (heading, _) in columns.items()} | BUILD_HEADING
     types = {name: data_type for name, (_, data_type) in columns.items()}
-    rows = read_by_headings(spark, source, headings | BUILD_HEADING, required, what)
-    return typed_calls(rows, types) if is_text(source) else with_types(rows, types)
+    parts = concurrently(spark, *(partial(read_parts, spark, source, headings, required, what) for source in sources))
+    typed = iter(with_common_types(list(chain(*parts)), types, keep_spelling))
+    return [stacked(islice(typed, len(own))) for own in parts]

@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from contextlib import closing
 from itertools import islice
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Up to this many files are looked at one by one. For more, a Spark job is faster.
 FEW_FILES = 64
+# Spark puts one random id into the names of all the files that it writes together.
+_PART_FILE = r".*/part-\d+-([0-9a-f-]{36})[^/]*$"
 
 
 class Location:
@@ -45,6 +48,13 @@ class Location:
         """Whether the path, read as a glob pattern, names anything."""
         return bool(self._fs.globStatus(self._path))
 
+    def matching_names(self) -> list[str]:
+        """The names of all that the path matches, read as a glob pattern."""
+        return [entry.getPath().getName() for entry in self._fs.globStatus(self._path) or []]
+
+    def any_data_file(self) -> str | None:
+        return next((file for file, _, _ in self._walk(self._fs.globStatus(self._path) or [])), None)
+
     def data_files(self) -> list[tuple[str, int, int]]:
         """Path, size and modification time of every file that Spark would read here, by path."""
         return sorted(self._walk(self._fs.globStatus(self._path) or []))
@@ -58,8 +68,14 @@ class Location:
         """A small value that changes whenever a file here is added, removed or rewritten."""
         if (files := self.few_data_files()) is not None:
             return files
-        listing = self._spark.read.load(str(self), "binaryFile", recursiveFileLookup=True)
-        return list(listing.selectExpr("count(*)", "bit_xor(xxhash64(path, length, modificationTime))").first())
+        return list(self._listing().selectExpr("count(*)", "bit_xor(xxhash64(path, length, modificationTime))").first())
+
+    def is_one_write(self) -> bool:
+        """Whether this is one file, or files that Spark wrote together and that therefore have the same columns."""
+        if (files := self.few_data_files()) is not None:
+            return len({re.sub(_PART_FILE, r"\1", file) for file, _, _ in files}) == 1
+        write = f"regexp_replace(path, r'{_PART_FILE}', '$1')"
+        return self._listing().selectExpr(f"min({write}) = max({write})").first()[0]
 
     def first_line(self, skip: str | None = None) -> str | None:
         """The first line, decompressed, that is neither blank nor starts with `skip`."""
@@ -88,6 +104,9 @@ class Location:
         if target.exists() or not self.exists() or not self._fs.rename(self._path, target._path):
             raise OSError(f"Could not move {self} to {target}")
 
+    def _listing(self) -> DataFrame:
+        return self._spark.read.load(str(self), "binaryFile", recursiveFileLookup=True)
+
     def _java(self, class_name: str):
         return getattr(self._spark._jvm, class_name)
 

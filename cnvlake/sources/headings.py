@@ -4,6 +4,7 @@ from collections import defaultdict
 from collections.abc import Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from functools import partial, reduce
+from typing import NamedTuple
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,11 +14,21 @@ from pyspark.sql.types import StringType, StructField, StructType
 from cnvlake.functions.sql import literal, quoted
 from cnvlake.session import checkpoint
 from cnvlake.sources.files import FEW_FILES, Location
-from cnvlake.sources.tables import UNQUOTED_TSV, Source, existing_paths, is_tab_separated, read_table
+from cnvlake.sources.parquet import is_partitioned, read_tree, refuse_conflicts, require_in_every_file
+from cnvlake.sources.tables import QUOTED_CSV, UNQUOTED_TSV, Source, delivered_format, existing_paths
 
+UNREADABLE = "unreadable"
 _FILES_OPENED_AT_ONCE = 16
 
 
+class Part(NamedTuple):
+    """Rows that came in one layout. If that `is_text`, their cells have no types yet."""
+
+    origin: str
+    rows: DataFrame
+    is_text: bool
+
+
 def read_headed_text(
     spark: SparkSession, source: str | Sequence[str], preamble: str | None = None
 ) -> list[tuple[str, DataFrame]]:
@@ -73,6 +84,40 @@ def _layouts_of_many(spark: SparkSession, paths: list[str], preamble: str | None
     return {header: list(map(unquote, files)) for header, files in layouts.collect()}
 
 
+def read_parts(
+    spark: SparkSession,
+    source: Source,
+    headings: Mapping[str, str],
+    required: Iterable[str],
+    what: str,
+    preamble: str | None = None,
+) -> list[Part]:
+    """Read any mix of Parquet trees and text files under standard column names, as one part per layout.
+
+    Every single file must have the `required` columns.
+    """
+    if isinstance(source, DataFrame):
+        return [Part(what, require_columns(with_standard_names(source, headings), required, what), False)]
+    groups, parts = defaultdict(list), []
+    for path in existing_paths(spark, source):
+        layout = delivered_format(spark, path)
+        stands_alone = layout == "csv" or layout == "parquet" and is_partitioned(spark, path)
+        groups[layout, stands_alone and path].append(path)
+    for (layout, _), paths in groups.items():
+        if layout == "tsv":
+            parts += [Part(*table, True) for table in read_headed_text(spark, paths, preamble)]
+        elif layout == "csv":
+            cells = spark.read.options(**QUOTED_CSV).csv(paths, header=True, enforceSchema=False)
+            parts.append(Part(paths[0], cells, True))
+        else:
+            parts.append(Part(paths[0], read_tree(spark, paths), False))
+            require_in_every_file(parts[-1].rows, paths, {name: headings.get(name, name) for name in required})
+    return [
+        part._replace(rows=require_columns(with_standard_names(part.rows, headings), required, part.origin))
+        for part in parts
+    ]
+
+
 def read_by_headings(
     spark: SparkSession,
     source: Source,
@@ -81,17 +126,33 @@ def read_by_headings(
     what: str,
     preamble: str | None = None,
 ) -> DataFrame:
-    """Read a table, or text files that may each have another header, under standard column names."""
-    if is_tab_separated(source):
-        parts = read_headed_text(spark, source, preamble)
-    else:
-        parts = [(what, read_table(spark, source))]
-    checked = (require_columns(with_standard_names(rows, headings), required, origin) for origin, rows in parts)
-    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), checked)
+    """`read_parts` as one table, for sources that are all text or all typed."""
+    parts = read_parts(spark, source, headings, required, what, preamble)
+    if len({part.is_text for part in parts}) != 1:
+        raise ValueError(f"{what} must be either text or Parquet, got {source}")
+    refuse_conflicts((part.rows.schema for part in parts), what)
+    return stacked(part.rows for part in parts)
+
+
+def stacked(tables: Iterable[DataFrame]) -> DataFrame:
+    """The union by name, with null where a table lacks a column."""
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), tables)
 
 
 def with_standard_names(rows: DataFrame, headings: Mapping[str, str]) -> DataFrame:
-    """Rename columns to the keys of `headings`, matching key or heading in any letter case."""
+    """Rename columns to the keys of `headings`, matching key or heading in any letter case.
+
+    A tree in which some files use the key and others the heading has both columns. They become one.
+    """
+    present = {field.name.lower(): field for field in rows.schema}
+    for name, heading in headings.items():
+        if name.lower() != heading.lower() and {name.lower(), heading.lower()} <= present.keys():
+            one, other = present[name.lower()], present[heading.lower()]
+            refuse_conflicts((StructType().add(name, field.dataType) for field in (one, other)), "The table")
+            values = quoted(one.name), quoted(other.name)
+            complaint = literal(f"The columns {one.name} and {other.name} contradict each other")
+            united = f"if({' != '.join(values)}, raise_error({complaint}), coalesce({', '.join(values)}))"
+            rows = rows.withColumn(one.name, F.expr(united)).drop(other.name)
     standard = {spelling.lower(): name for name, heading in headings.items() for spelling in (name, heading)}
     names = [standard.get(name.lower(), name) for name in rows.columns]
     return rows if names == rows.columns else rows.toDF(*names)
@@ -123,3 +184,21 @@ def with_types(rows: DataFrame, types: Mapping[str, str]) -> DataFrame:
         return f"coalesce(try_cast({name} AS {data_type}), {unreadable}) AS {name}"
 
     return rows.selectExpr(*map(typed, rows.schema))
+
+
+def with_unreadable_listed(rows: DataFrame, types: Mapping[str, str]) -> DataFrame:
+    """Like `with_types`, but a cell that cannot be read becomes null and is listed in `unreadable` as `name=text`."""
+    if UNREADABLE in map(str.lower, rows.columns):
+        raise ValueError(f"The column name {UNREADABLE} is reserved for the cells that cannot be read")
+    texts = {name.lower(): name for name, data_type in rows.dtypes if data_type == "string"}
+    casts = {
+        texts[name]: f"try_cast({quoted(name)} AS {data_type})"
+        for name, data_type in types.items()
+        if name in texts and data_type != "string"
+    }
+    entries = (
+        f"if({cast} IS NULL, concat({literal(f'{name}=')}, nullif({quoted(name)}, 'NA')), NULL)"
+        for name, cast in casts.items()
+    )
+    listed = rows.selectExpr("*", f"array_compact(array({', '.join([*entries, 'string(NULL)'])})) AS {UNREADABLE}")
+    return listed.withColumns({name: F.expr(cast) for name, cast in casts.items()})

@@ -14,6 +14,7 @@ from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
 from cnvlake.functions.sql import literal, quoted
 from cnvlake.sources.files import Location
+from cnvlake.sources.parquet import read_tree
 from cnvlake.sources.store import exists, publish
 
 # What a job accepts as an input table: rows that are already loaded, or one or more paths.
@@ -24,7 +25,8 @@ PARQUET_CODECS = ("zstd", "lz4", "snappy")
 _FORMATS = {"tsv": "tsv", "csv": "csv", "parquet": "parquet", "parq": "parquet"}
 # A line break cannot occur inside a line, so making it the quote character turns quoting off.
 UNQUOTED_TSV = {"sep": "\t", "quote": "\n"}
-_DIALECTS = {"tsv": UNQUOTED_TSV, "csv": {"sep": ",", "quote": '"', "escape": '"'}}
+QUOTED_CSV = {"sep": ",", "quote": '"', "escape": '"'}
+_DIALECTS = {"tsv": UNQUOTED_TSV, "csv": QUOTED_CSV}
 _WRITE_VERBATIM = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
@@ -64,6 +66,13 @@ def is_tab_separated(source: Source) -> bool:
     return _source_format(source) == "tsv"
 
 
+def delivered_format(spark: SparkSession, path: str) -> str:
+    """The format that a path's extension names, or else that of the files under it, or else `tsv`."""
+    if extension(path) not in _FORMATS:
+        path = Location(spark, path).any_data_file() or path
+    return _FORMATS.get(extension(path), "tsv")
+
+
 def existing_paths(spark: SparkSession, source: str | Sequence[str]) -> list[str]:
     """The source's paths, after making sure that each names something."""
     for path in as_paths(source):
@@ -87,11 +96,12 @@ def read_table(
 
 
 def read_parquet(spark: SparkSession, source: str | Sequence[str], schema: StructType | str | None = None) -> DataFrame:
-    """Read Parquet under any name: one file, a flat folder or a nested tree. `name=value` folders become columns."""
-    paths = existing_paths(spark, source)
-    is_partitioned = (Location(spark, paths[0]) / "*=*").matches_anything()
-    reader = spark.read.schema(schema) if schema else spark.read
-    return reader.parquet(*paths, recursiveFileLookup=not is_partitioned)
+    """Read Parquet under any name: one file, a flat folder or a nested tree. `name=value` folders become columns.
+
+    Without a `schema`, the result has every column that any file has, null where a file lacks it. Files
+    that give one column different types are refused.
+    """
+    return read_tree(spark, existing_paths(spark, source), schema)
 
 
 def write_table(
