@@ -36,6 +36,15 @@ def publish(spark: SparkSession, path: str, write: Callable[[str], None]) -> str
     return str(change.previous)
 
 
+def replace_folders(
+    spark: SparkSession, path: str, retired: list[str], name: str, write: Callable[[str], None]
+) -> None:
+    """Let `write` fill a new folder `name` of a table, which then takes the place of the `retired` ones."""
+    change = _Change(spark, path)
+    write(str(change.new / name))
+    change.commit(retire=retired, install=[name])
+
+
 def publish_text(spark: SparkSession, path: str, text: str) -> None:
     """Publish one small text file."""
     publish(spark, path, lambda fresh: Location(spark, fresh).write_text(text))

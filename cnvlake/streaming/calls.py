@@ -13,8 +13,12 @@ from cnvlake.session import concurrently
 from cnvlake.sources.catalogs import read_genesets, read_regions
 from cnvlake.sources.databases import GENE_HIT_COLUMNS, read_gene_db
 from cnvlake.sources.dataset import without_other_builds
+from cnvlake.sources.headings import UNREADABLE
+from cnvlake.sources.schemas import CALLS, VALIDATIONS
 from cnvlake.sources.tables import Source, read_table
-from cnvlake.streaming.portions import ARRIVAL, IS_FIRST_SEEN, Inbox, append_portion, follow
+from cnvlake.streaming.portions import ARRIVAL, IS_FIRST_SEEN, SOURCE_FILE, Inbox, append_portion, follow
+
+_IS_DEAD_LETTER = f"size({UNREADABLE}) > 0"
 
 
 def stream_cnv_db(
@@ -31,23 +35,43 @@ def stream_cnv_db(
 
     Valid calls are appended to `<output>/cnvDB.parquet`, the others to `<output>/quarantine.parquet`.
     A call that names no genome version is of `build`; one that names an unknown one is quarantined too.
+    So is a row of text with a cell that cannot be read, which `unreadable` keeps as `name=text`.
     The resources are read once, when the query starts.
     """
     coverage = region_coverage(read_regions(spark, regions), build)
     flags = recurrent_flags(read_gene_db(spark, gene_db, GENE_HIT_COLUMNS), read_genesets(spark, genesets), build)
+    faults = {"bad_genome_version": f"genome_version != {literal(build)}", "unreadable_cell": _IS_DEAD_LETTER}
+    is_rejected = " OR ".join([IS_INVALID, *faults.values()])
 
     def handle(calls: DataFrame, portion: int) -> None:
-        is_of_build = f"genome_version = {literal(build)}"
-        annotated = flag_calls(call_database(valid_calls(calls.where(is_of_build)), coverage), flags)
-        reasons = f"concat({REJECTION_REASONS}, {names_that_apply({'bad_genome_version': f'NOT {is_of_build}'})})"
-        rejected = calls.where(f"{IS_INVALID} OR NOT {is_of_build}").selectExpr("*", f"{reasons} AS reasons")
+        accepted = calls.where(f"NOT ({is_rejected})").drop(UNREADABLE, SOURCE_FILE)
+        annotated = flag_calls(call_database(accepted, coverage), flags)
+        reasons = f"concat({REJECTION_REASONS}, {names_that_apply(faults)}) AS reasons"
+        rejected = calls.where(is_rejected).selectExpr("*", reasons)
         concurrently(
             spark,
             partial(append_portion, annotated, f"{output}/cnvDB.parquet", portion),
             partial(append_portion, rejected, f"{output}/quarantine.parquet", portion),
         )
 
-    return follow(without_other_builds(inbox.read(spark), build), "append", handle, output, interval)
+    return follow(without_other_builds(inbox.read_marked(spark), build), "append", handle, output, interval)
+
+
+def stream_dead_letters(
+    spark: SparkSession, inbox: Inbox, output: str, validations: bool = False, interval: str | None = None
+) -> StreamingQuery:
+    """Collect the arriving rows of text that have an unreadable cell, for their sender to correct.
+
+    The streams that only count or pair rows read such a cell as null and go on. Run beside them on their inbox
+    of calls, or of `validations`, this job appends each such row to `<output>/dead_letters.parquet`, with the
+    raw cells and the file that they came in.
+    """
+
+    def handle(rows: DataFrame, portion: int) -> None:
+        append_portion(rows, f"{output}/dead_letters.parquet", portion)
+
+    arriving = inbox.read_marked(spark, VALIDATIONS if validations else CALLS)
+    return follow(arriving.where(_IS_DEAD_LETTER), "append", handle, output, interval)
 
 
 def stream_variant_registry(

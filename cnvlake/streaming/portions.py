@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,9 +11,11 @@ from pyspark.sql.streaming import StreamingQuery
 from cnvlake.functions.sql import quoted
 from cnvlake.session import SHUFFLE_PARTITIONS
 from cnvlake.sources.calls import BUILD_HEADING, CALL_HEADINGS
-from cnvlake.sources.headings import require_columns, with_standard_names, with_types
+from cnvlake.sources.files import Location
+from cnvlake.sources.headings import UNREADABLE, require_columns, with_standard_names, with_unreadable_listed
 from cnvlake.sources.schemas import CALL_CORE, CALLS, ddl
-from cnvlake.sources.tables import UNQUOTED_TSV, read_table, write_parquet
+from cnvlake.sources.store import replace_folders
+from cnvlake.sources.tables import UNQUOTED_TSV, existing_paths, read_parquet, read_table, write_parquet
 
 # State grows with the cohort, so it is kept on the executors' disks unless the session chooses otherwise.
 _STATE_SETTINGS = {
@@ -22,6 +25,8 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+SOURCE_FILE = "delivered_in"
+
 # All rows of a portion share one `current_timestamp()`, which Spark logs and reuses on a replay.
 # So a group in the streaming state is new exactly if its earliest and latest arrival are equal.
 ARRIVAL = "current_timestamp() AS arrived_at"
@@ -33,8 +38,8 @@ class Inbox:
     """A folder, or a tree of folders, in which complete files appear.
 
     `file_format` is `parquet` or `tsv`. Text files must all have the header line `headings`, by default
-    every declared column in order; another header or an unreadable cell stops the query. `max_bytes`
-    limits one portion, so that a backlog is worked off in steps.
+    every declared column in order; another header stops the query, but an unreadable cell never does.
+    `max_bytes` limits one portion, so that a backlog is worked off in steps.
     """
 
     folder: str
@@ -49,7 +54,15 @@ class Inbox:
         return cls(folder, "tsv", headings=headings.split(",")) if headings else cls(folder)
 
     def read(self, spark: SparkSession, columns: Mapping[str, str] = CALLS) -> DataFrame:
-        """The arriving rows as a stream with the declared `columns`, null where absent, and any further text."""
+        """The arriving rows with the declared `columns`, null where absent or unreadable, and any further text."""
+        return self.read_marked(spark, columns).drop(UNREADABLE, SOURCE_FILE)
+
+    def read_marked(self, spark: SparkSession, columns: Mapping[str, str] = CALLS) -> DataFrame:
+        """The same with what a dead letter needs: the file it was `delivered_in`, and its `unreadable` cells."""
+        return with_unreadable_listed(self._cells(spark, columns), columns)
+
+    def _cells(self, spark: SparkSession, columns: Mapping[str, str]) -> DataFrame:
+        with_file = "*", f"_metadata.file_path AS {SOURCE_FILE}"
         reader = spark.readStream.options(
             recursiveFileLookup=True,
             maxBytesPerTrigger=self.max_bytes,
@@ -57,15 +70,15 @@ class Inbox:
             maxFileAge="36500d",
         )
         if self.file_format == "parquet":
-            return reader.schema(ddl(columns)).parquet(self.folder)
+            return reader.schema(ddl(columns)).parquet(self.folder).selectExpr(*with_file)
         if self.file_format != "tsv":
             raise ValueError(f"Unknown file format {self.file_format!r}; expected parquet or tsv")
         reader = reader.schema(ddl({quoted(heading): "string" for heading in self.headings or columns}))
-        cells = reader.options(**UNQUOTED_TSV).csv(self.folder, header=True, enforceSchema=False)
+        cells = reader.options(**UNQUOTED_TSV).csv(self.folder, header=True, enforceSchema=False).selectExpr(*with_file)
         cells = with_standard_names(cells, {name: name for name in columns} | CALL_HEADINGS | BUILD_HEADING)
         require_columns(cells, [name for name in CALL_CORE if name in columns], f"The header of {self.folder}")
         absent = {name: F.lit(None).cast(kind) for name, kind in columns.items() if name not in cells.columns}
-        return with_types(cells, columns).withColumns(absent)
+        return cells.withColumns(absent)
 
 
 def follow(
@@ -114,3 +127,23 @@ def append_portion(rows: DataFrame, table: str, portion: int) -> DataFrame:
 def read_appended(spark: SparkSession, table: str) -> DataFrame:
     """All rows that `append_portion` stored in a table."""
     return read_table(spark, table).drop("portion")
+
+
+def stored_portions(spark: SparkSession, table: str) -> list[int]:
+    """The numbers of a table's portions, in order. Those that `merge_portions` made are negative."""
+    folders = Location(spark, *existing_paths(spark, table)) / "portion=*"
+    return sorted(int(name.partition("=")[2]) for name in folders.matching_names())
+
+
+def merge_portions(spark: SparkSession, table: str, write: Callable[[DataFrame, str], None], full: bool = False) -> None:
+    """Replace the portions that a stopped stream appended by one that `write` stores; with `full`, merged ones too.
+
+    The last portion stays as it is unless the stream has acknowledged it, because a restart would store it again.
+    """
+    numbers, progress = stored_portions(spark, table), Location(spark, table).parent / "checkpoint"
+    merged = [number for number in numbers if full or number >= 0]
+    if merged and merged[-1] >= 0 and progress.exists() and not (progress / f"commits/{merged[-1]}").exists():
+        merged.pop()
+    if names := [f"portion={number}" for number in merged]:
+        rows = read_parquet(spark, [f"{table}/{name}" for name in names])
+        replace_folders(spark, table, names, f"portion={min(0, *numbers) - 1}", partial(write, rows))

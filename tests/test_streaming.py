@@ -6,16 +6,17 @@ from functools import partial
 import pytest
 
 from cnvlake.jobs.maintenance import remove_withdrawn_samples
+from cnvlake.jobs.searching import compact_store
 from cnvlake.plans.genes import typed_effects
 from cnvlake.sources.tables import read_table, write_table
-from cnvlake.streaming.calls import read_registry, stream_cnv_db, stream_variant_registry
+from cnvlake.streaming.calls import read_registry, stream_cnv_db, stream_dead_letters, stream_variant_registry
 from cnvlake.streaming.monitors import (
     read_daily_quality,
     read_recurrent_counts,
     stream_daily_quality,
     stream_recurrent_counts,
 )
-from cnvlake.streaming.portions import Inbox, read_appended
+from cnvlake.streaming.portions import Inbox, read_appended, stored_portions
 from cnvlake.streaming.validations import stream_call_validations
 from tests.builders import ODD_CALLS, bag, call, catalog_entry, effect, region, table
 
@@ -149,6 +150,44 @@ def test_text_is_streamed_by_its_declared_header(spark, regions, recurrent, tmp_
         run(Inbox(f"{tmp_path}/in", "tsv"), "undeclared")
 
 
+def test_an_unreadable_cell_is_quarantined_and_the_stream_goes_on(spark, regions, recurrent, tmp_path):
+    headings, output = ["SampleID", "Chr", "Start", "End", "Type", "confidence"], f"{tmp_path}/output"
+    inbox = Inbox(f"{tmp_path}/in", "tsv", headings=headings)
+    (tmp_path / "in").mkdir()
+    # The corrupted cells are made up for the test.
+    deliveries = ["a|chr1|.|10|DEL|1", "b|chr1|1|10|DEL|NA"], ["c|chr1|1|10|DEL|high", "d|chr1|1|10|DEL|2"]
+    for number, lines in enumerate(deliveries):
+        (tmp_path / f"in/{number}.tsv").write_text("\n".join(["|".join(headings), *lines]).replace("|", "\t"))
+        stream_cnv_db(spark, inbox, regions, output=output, **recurrent).awaitTermination()
+
+    assert bag(read_appended(spark, f"{output}/cnvDB.parquet"), "sample_id", "confidence") == {("b", None): 1, ("d", 2): 1}
+    assert bag(read_appended(spark, f"{output}/quarantine.parquet"), "sample_id", "unreadable", "reasons") == {
+        ("a", ("start_pos=.",), ("missing_position", "unreadable_cell")): 1,
+        ("c", ("confidence=high",), ("unreadable_cell",)): 1,
+    }
+    stream_variant_registry(spark, inbox, f"{tmp_path}/registry", state_partitions=1).awaitTermination()
+    assert bag(read_registry(spark, f"{tmp_path}/registry"), "call_rows") == {(3,): 1}
+    stream_dead_letters(spark, inbox, f"{tmp_path}/dead").awaitTermination()
+    letters = read_appended(spark, f"{tmp_path}/dead/dead_letters.parquet")
+    assert {(row.sample_id, row.delivered_in[-5:]) for row in letters.collect()} == {("a", "0.tsv"), ("c", "1.tsv")}
+
+
+def test_a_stream_goes_on_after_compaction_without_loss_or_repeats(spark, deliver, regions, recurrent, tmp_path):
+    cnv_db = tmp_path / "output/cnvDB.parquet"
+    write_table(recurrent["gene_db"], f"{tmp_path}/output/geneDB.parquet")
+
+    def compact_and_start(*arguments, output, **options):
+        if cnv_db.exists():
+            compact_store(spark, output)
+        return stream_cnv_db(*arguments, output=output, **options)
+
+    output = deliver(compact_and_start, regions=regions, **recurrent)
+    assert stored_portions(spark, str(cnv_db)) == [-2, -1, 2]
+    compact_store(spark, output, full=True)
+    assert stored_portions(spark, str(cnv_db)) == [-3]
+    assert bag(read_appended(spark, str(cnv_db)), "sample_id") == {("a",): 3, ("b",): 2}
+
+
 def test_withdrawn_samples_leave_a_streamed_database(spark, deliver, regions, recurrent, tmp_path):
     cnv_db = f"{deliver(stream_cnv_db, regions=regions, **recurrent)}/cnvDB.parquet"
     write_table(recurrent["gene_db"], f"{tmp_path}/geneDB.parquet")
