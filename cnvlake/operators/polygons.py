@@ -1,5 +1,10 @@
 """Adding up the weighted points inside many convex polygons whose sides have the same directions."""
 
+import math
+from collections import Counter
+from collections.abc import Iterable, Sequence
+from itertools import permutations
+
 import numpy as np
 
 
@@ -19,6 +24,44 @@ def weight_inside(points: np.ndarray, weights: np.ndarray, limits: np.ndarray) -
     return weights.sum() - outside
 
 
+def signed_parts(polygons: Iterable[Sequence[int]]) -> dict[tuple[int, ...], int]:
+    """Intersections of the polygons, with weights that add up to 1 at each point of their union and to 0 elsewhere.
+
+    A polygon is given by a bound for each side, so an intersection has the smallest bounds. Of the terms of
+    inclusion and exclusion, most therefore coincide and cancel. A part may be empty; see `tightened`.
+    """
+    parts = Counter()
+    for polygon in map(tuple, polygons):
+        for part, weight in list(parts.items()):
+            parts[tuple(map(min, part, polygon))] -= weight
+        parts[polygon] += 1
+        parts = Counter({part: weight for part, weight in parts.items() if weight})
+    return parts
+
+
+def tightened(bounds: np.ndarray, normals: Sequence[tuple[int, int]]) -> tuple[np.ndarray, np.ndarray]:
+    """Move every side of each polygon in until it touches, as `weight_inside` needs, and tell which are not empty.
+
+    Any two sides limit how far a polygon reaches in the directions between their normals, and it is empty if
+    they leave no room before a side that faces them. No point with integer projections is lost by rounding.
+    """
+
+    def cross(one: int, other: int) -> int:
+        return normals[one][0] * normals[other][1] - normals[one][1] * normals[other][0]
+
+    tight, has_room = bounds.copy(), np.ones(len(bounds), bool)
+    for side, one, other in permutations(range(len(normals)), 3):
+        factors = cross(one, other), cross(side, other), cross(one, side)
+        if factors[0] > 0:
+            scale, of_one, of_other = (factor // math.gcd(*factors) for factor in factors)
+            at_corner = of_one * bounds[:, one] + of_other * bounds[:, other]
+            if min(of_one, of_other) >= 0:
+                tight[:, side] = np.minimum(tight[:, side], at_corner // scale)
+            elif max(of_one, of_other) <= 0:
+                has_room &= at_corner <= scale * bounds[:, side]
+    return tight, has_room
+
+
 def _weight_below(ranks: np.ndarray, weights: np.ndarray, prefixes: np.ndarray, limits: np.ndarray) -> np.ndarray:
     """For each prefix length and limit, the weight of the ranks in that prefix that are below the limit.
 

@@ -10,7 +10,7 @@ intervals from their bounds, and look at single ones only where bounds cannot te
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from functools import reduce
 from itertools import count
 
@@ -23,7 +23,7 @@ from cnvlake.functions.intervals import POSITIONS, Span, overlaps_reciprocally
 from cnvlake.functions.sql import exprs
 from cnvlake.operators.components import connected_components
 from cnvlake.operators.lookup import Lookup
-from cnvlake.operators.polygons import weight_inside
+from cnvlake.operators.polygons import signed_parts, tightened, weight_inside
 from cnvlake.session import checkpoint, ship_package
 
 PERCENT = 70
@@ -31,6 +31,8 @@ PERCENT = 70
 BOX_CAPACITY = 1024
 # A task sweeps about this many targets of a crowded cell against as many of its sources.
 SWEEP_ROWS = 1_000_000
+# An owner with more sources than this in one cell could fall into too many parts.
+FEW_SOURCES = 16
 
 _SOURCE = Span("source_start", "source_end")
 _CELL = ["_scale", "_x", "_y"]
@@ -38,6 +40,8 @@ _BOX = ["_box_x", "_box_y"]
 _FACES = range(6)
 # The intervals similar to one fill a hexagon in the plane of starts and ends. These are its sides in order.
 _FACES_IN_ORDER = (0, 3, 4, 1, 2, 5)
+_SIDES = [f"_side_{n}" for n in _FACES_IN_ORDER]
+_TALLY = "coalesce(sum(weight), 0) + count(DISTINCT owner) AS similar"
 
 
 def reciprocal_join(
@@ -63,6 +67,7 @@ def count_similar(
     percent: int = PERCENT,
     capacity: int = BOX_CAPACITY,
     sweep_rows: int = SWEEP_ROWS,
+    few_sources: int = FEW_SOURCES,
 ) -> DataFrame:
     """The targets that are similar to some source, with the sources' tally as `similar`.
 
@@ -71,29 +76,53 @@ def count_similar(
     add 1. The other of the two columns is null.
 
     In a crowded cell, weights are added up by sorted sweeps that never pair a source with a target.
-    For owners the cell is divided into ever smaller boxes. A source that is similar to everything in a
-    box is credited to the box once, and only sources that leave a box undecided go on to its parts.
+    An owner takes part in those too: the area that its sources match is cut into weighted parts that
+    add up to 1 everywhere in it. Only owners with more than `few_sources` in the cell go through boxes.
+    The last three arguments affect speed, never the result.
     """
-    columns, cell, box = targets.columns, [*keys, *_CELL], [*keys, *_CELL, *_BOX]
-    tally = F.expr("coalesce(sum(weight), 0) + count(DISTINCT owner) AS similar")
-    faces, source_faces = _faces(POSITIONS, percent), _faces(_SOURCE, percent)
-    bounds = exprs(*(f"{end}({faces[n]}) AS _{end}_{n}" for n in _FACES for end in ("min", "max")))
-    may_match, all_match = (_fit([f"_{end}_{n}" for n in _FACES], source_faces) for end in ("min", "max"))
-
-    def tally_singly(some_targets: DataFrame, some_sources: DataFrame) -> DataFrame:
-        is_similar = overlaps_reciprocally(_SOURCE, POSITIONS, percent)
-        return Lookup(some_targets.drop(*_BOX), cell).join(some_sources, where=is_similar).groupBy(*columns).agg(tally)
-
+    columns, cell = targets.columns, [*keys, *_CELL]
     targets = _in_own_cell(targets)
     sources = _in_nearby_cells(sources.withColumnsRenamed(dict(zip(POSITIONS, _SOURCE))), _SOURCE, _SOURCE, percent)
     sizes = targets.groupBy(*cell).count().where(f"count > {capacity}")
     crowded = Lookup(sizes.selectExpr(*cell, f"ceil(count / {sweep_rows}) AS _target_blocks"), cell)
     if crowded.is_empty:
-        return tally_singly(targets, sources)
-
-    weighted = crowded.join(sources.where("weight IS NOT NULL"))
-    tallies = [_swept_weights(crowded.join(targets), weighted, columns, cell, percent, sweep_rows)]
-    sources = crowded.join(sources, "anti", "weight IS NOT NULL")
+        return _tally_singly(targets, sources, columns, cell, percent)
+
+    owned = checkpoint(crowded.join(sources.where("owner IS NOT NULL"), "semi"))
+    busy = Lookup(owned.groupBy(*cell, "owner").count().where(f"count > {few_sources}").drop("count"), [*cell, "owner"])
+    faces = _faces(_SOURCE, percent)
+    bounds = [f"-({faces[n]}) AS _side_{n}" for n in _FACES_IN_ORDER]
+    single = crowded.join(sources.where("weight IS NOT NULL"), "semi").selectExpr(*cell, "weight", *bounds)
+    united = _united_areas(busy.join(owned, "anti").selectExpr(*cell, "owner", *bounds), cell, percent)
+    areas = single.union(united).groupBy(*cell, *_SIDES).agg(F.expr("sum(weight) AS weight"))
+    areas = crowded.join(checkpoint(areas.where("weight != 0")))
+    tallies = [
+        _tally_singly(crowded.join(targets, "anti"), crowded.join(sources, "anti"), columns, cell, percent),
+        _swept_weights(crowded.join(targets), areas, columns, cell, percent, sweep_rows),
+    ]
+    if not busy.is_empty:
+        visited = Lookup(busy.table.select(*cell).distinct(), cell).join(targets, "semi")
+        tallies += _tally_by_boxes(visited, busy.join(owned, "semi"), columns, cell, percent, capacity)
+    total = F.expr("sum(similar) AS similar")
+    return reduce(DataFrame.union, tallies).groupBy(*columns).agg(total).where("similar > 0")
+
+
+def _tally_singly(targets: DataFrame, sources: DataFrame, columns: list[str], cell: list[str], percent: int) -> DataFrame:
+    pairs = Lookup(targets.drop(*_BOX), cell).join(sources, where=overlaps_reciprocally(_SOURCE, POSITIONS, percent))
+    return pairs.groupBy(*columns).agg(F.expr(_TALLY))
+
+
+def _tally_by_boxes(
+    targets: DataFrame, sources: DataFrame, columns: list[str], cell: list[str], percent: int, capacity: int
+) -> Iterator[DataFrame]:
+    """Tallies from ever smaller boxes of each cell.
+
+    A source that is similar to everything in a box is credited to the box once, and only sources that leave a
+    box undecided go on to its parts.
+    """
+    box, faces, source_faces = [*cell, *_BOX], _faces(POSITIONS, percent), _faces(_SOURCE, percent)
+    bounds = exprs(*(f"{end}({faces[n]}) AS _{end}_{n}" for n in _FACES for end in ("min", "max")))
+    may_match, all_match = (_fit([f"_{end}_{n}" for n in _FACES], source_faces) for end in ("min", "max"))
     for halvings in count(1, 2):
         shift = f"greatest(_scale - {halvings}, 0)"
         targets = targets.selectExpr(
@@ -101,52 +130,68 @@ def count_similar(
         )
         boxes = targets.groupBy(*box).agg(F.expr("count(*) AS _size"), *bounds)
         crowded = Lookup(boxes.where(f"_size > {capacity}"), box)
+        yield _tally_singly(crowded.join(targets, "anti"), sources, columns, cell, percent)
         if crowded.is_empty:
-            tallies.append(tally_singly(targets, sources))
-            break
-        tallies.append(tally_singly(crowded.join(targets, "anti"), sources))
+            return
 
         targets = checkpoint(crowded.join(targets, "semi"))
         visits = Lookup(crowded.table, cell).join(sources, where=may_match)
         visits = checkpoint(visits.selectExpr(*sources.columns, *_BOX, f"{all_match} AS _settled"))
         settled, undecided = visits.where("_settled"), visits.where("NOT _settled").drop("_settled")
-        tallies.append(Lookup(settled.groupBy(*box).agg(tally), box).join(targets).select(*columns, "similar"))
+        yield Lookup(settled.groupBy(*box).agg(F.expr(_TALLY)), box).join(targets).select(*columns, "similar")
         if undecided.isEmpty():
-            break
+            return
         # An owner that has settled a box must not be counted again inside it.
-        counted = Lookup(settled.where("owner IS NOT NULL").select(*box, "owner").distinct(), [*box, "owner"])
+        counted = Lookup(settled.select(*box, "owner").distinct(), [*box, "owner"])
         targets, sources = _box_as_cell(targets), _box_as_cell(counted.join(undecided, "anti"))
 
-    return reduce(DataFrame.union, tallies).groupBy(*columns).agg(F.expr("sum(similar) AS similar"))
+
+def _united_areas(areas: DataFrame, cell: list[str], percent: int) -> DataFrame:
+    """The weighted parts of the union of each owner's areas in a cell. An area has a bound for each of the `_SIDES`."""
+    ship_package(areas.sparkSession)
+    # How each of `_faces` grows with an interval's start and with its end.
+    slopes = [(100, 0), (-percent, percent - 100), (0, -100), (100 - percent, percent), (-percent, percent), (100, -100)]
+    normals = [slopes[n ^ 1] for n in _FACES_IN_ORDER]
+
+    def cut(batches):
+        for batch in batches:
+            owners = enumerate(map(signed_parts, batch["areas"].to_pylist()))
+            rows = [(owner, weight, *part) for owner, parts in owners for part, weight in parts.items()]
+            owner, weight, *bounds = np.array(rows, np.int64).reshape(-1, 2 + len(_SIDES)).T
+            bounds, has_room = tightened(np.column_stack(bounds), normals)
+            values = [*batch.select(cell).take(owner).columns, weight, *bounds.T]
+            yield pa.record_batch(values, [*cell, "weight", *_SIDES]).filter(has_room)
+
+    gathered = areas.groupBy(*cell, "owner").agg(F.collect_list(F.array(*_SIDES)).alias("areas")).drop("owner")
+    return gathered.mapInArrow(cut, areas.selectExpr(*cell, "bigint(NULL) AS weight", *_SIDES).schema.toNullable())
 
 
 def _swept_weights(
-    targets: DataFrame, sources: DataFrame, columns: list[str], cell: list[str], percent: int, sweep_rows: int
+    targets: DataFrame, areas: DataFrame, columns: list[str], cell: list[str], percent: int, sweep_rows: int
 ) -> DataFrame:
-    """The targets' `columns`, once for each block of their cell's sources that adds to `similar`."""
+    """The targets' `columns`, once for each block of their cell's weighted areas that changes `similar`."""
     ship_package(targets.sparkSession)
-    blocks = Lookup(sources.groupBy(*cell).agg(F.expr(f"ceil(count(*) / {sweep_rows}) AS _source_blocks")), cell)
-    tile, sides = [*cell, "_target_block", "_source_block"], [f"_side_{n}" for n in _FACES_IN_ORDER]
+    blocks = Lookup(areas.groupBy(*cell).agg(F.expr(f"ceil(count(*) / {sweep_rows}) AS _source_blocks")), cell)
+    tile = [*cell, "_target_block", "_source_block"]
 
-    def tiled(rows: DataFrame, span: Span, own: str, other: str, *values: str):
-        own_block = f"pmod(xxhash64({span.start}, {span.end}), {own}s) AS {own}"
+    def tiled(rows: DataFrame, own: str, other: str, *values: str):
+        own_block = f"pmod(xxhash64({', '.join([*values, *_SIDES])}), {own}s) AS {own}"
         other_blocks = f"explode(sequence(0L, {other}s - 1)) AS {other}"
         keys = (f"{name} AS {name}" for name in cell)
-        return blocks.join(rows).selectExpr(*keys, *values, own_block, other_blocks).groupBy(*tile)
+        return blocks.join(rows).selectExpr(*keys, *values, *_SIDES, own_block, other_blocks).groupBy(*tile)
 
-    def sweep(some_targets: pa.Table, some_sources: pa.Table) -> pa.Table:
-        limits, points = (np.column_stack(rows.select(sides).columns) for rows in (some_targets, some_sources))
-        similar = weight_inside(points, some_sources["weight"].to_numpy(), limits)
+    def sweep(some_targets: pa.Table, some_areas: pa.Table) -> pa.Table:
+        projections, bounds = (np.column_stack(rows.select(_SIDES).columns) for rows in (some_targets, some_areas))
+        similar = weight_inside(-bounds, some_areas["weight"].to_numpy(), -projections)
         return some_targets.select(columns).append_column("similar", [similar])
 
-    faces, source_faces = _faces(POSITIONS, percent), _faces(_SOURCE, percent)
-    limits = [*(name for name in columns if name not in cell), *(f"-({faces[n ^ 1]}) AS _side_{n}" for n in _FACES)]
-    points = ["weight", *(f"{source_faces[n]} AS _side_{n}" for n in _FACES)]
-    tiles = tiled(targets, POSITIONS, "_target_block", "_source_block", *limits).cogroup(
-        tiled(sources, _SOURCE, "_source_block", "_target_block", *points)
+    faces = _faces(POSITIONS, percent)
+    projected = targets.selectExpr("*", *(f"{faces[n ^ 1]} AS _side_{n}" for n in _FACES))
+    tiles = tiled(projected, "_target_block", "_source_block", *(name for name in columns if name not in cell)).cogroup(
+        tiled(areas, "_source_block", "_target_block", "weight")
     )
     schema = targets.selectExpr(*columns, "bigint(NULL) AS similar").schema
-    return tiles.applyInArrow(sweep, schema).where("similar > 0")
+    return tiles.applyInArrow(sweep, schema).where("similar != 0")
 
 
 class SimilarityClusters:

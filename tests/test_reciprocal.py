@@ -7,9 +7,10 @@ import pytest
 
 from cnvlake.functions.intervals import Span
 from cnvlake.operators.components import connected_components
+from cnvlake.operators.polygons import signed_parts
 from cnvlake.operators.reciprocal import SimilarityClusters, count_similar, reciprocal_join
 from cnvlake.plans.sites import cohort_frequencies
-from tests.builders import ODD_CALLS, bag, call, frame, is_similar, table
+from tests.builders import ODD_CALLS, bag, call, frame, is_similar, plan_of, table
 
 
 def intervals_with_a_crowded_site(seed):
@@ -56,9 +57,9 @@ def test_join_finds_each_similar_pair_once(spark):
     assert bag(pairs) == Counter((1, *row, *target) for row in rows for target in targets if is_similar(row, target))
 
 
-@pytest.mark.parametrize("capacity", [2, 10_000])
-def test_tallies_count_weights_and_each_owner_once(spark, capacity):
-    """With the small capacity, weights are swept in several blocks per cell and owners go through boxes."""
+@pytest.mark.parametrize(("capacity", "few_sources"), [(2, 2), (2, 16), (10_000, 16)])
+def test_tallies_count_weights_and_each_owner_once(spark, capacity, few_sources):
+    """With the small capacity, cells are swept in several blocks, and owners of more than a few go through boxes."""
     chance = random.Random(3)
     targets = intervals_with_a_crowded_site(4)
     sources = [
@@ -71,8 +72,27 @@ def test_tallies_count_weights_and_each_owner_once(spark, capacity):
             owners = {owner for *_, owner in similar if owner}
             expected[1, *target, sum(weight or 0 for *_, weight, _ in similar) + len(owners)] = 1
     sources = on_one_track(spark, sources, ", weight long, owner string")
-    tallies = count_similar(on_one_track(spark, targets), sources, ["key"], capacity=capacity, sweep_rows=100)
-    assert bag(tallies) == expected
+    limits = {"capacity": capacity, "sweep_rows": 100, "few_sources": few_sources}
+    assert bag(count_similar(on_one_track(spark, targets), sources, ["key"], **limits)) == expected
+
+
+def test_owners_with_overlapping_sources_count_once_on_every_boundary(spark):
+    chance = random.Random(8)
+    spans = [(start, end) for start in range(1, 60) for end in range(start, 60)]
+    near = [span for span in spans if span[0] < 22 and span[1] > 30]
+    owned = {f"s{number}": chance.sample(near, chance.choice([2, 2, 3, 6, 16])) for number in range(120)}
+    sources = [(*span, None, owner) for owner, own in owned.items() for span in own]
+    sources = on_one_track(spark, sources, ", weight long, owner string")
+    counts = {span: sum(any(is_similar(span, other) for other in own) for own in owned.values()) for span in spans}
+    tallies = count_similar(on_one_track(spark, spans), sources, ["key"], capacity=0)
+    assert bag(tallies) == Counter((1, *span, count) for span, count in counts.items() if count)
+    assert "_box" not in plan_of(tallies)
+
+
+def test_two_overlapping_polygons_make_three_parts_and_nested_ones_one():
+    assert signed_parts([(1, 5), (4, 2)]) == {(1, 5): 1, (4, 2): 1, (1, 2): -1}
+    assert signed_parts([(1, 2), (4, 5), (4, 5), (3, 3)]) == {(4, 5): 1}
+    assert len(signed_parts((step, -step) for step in range(16))) == 31
 
 
 def clusters_of(spark, spans):
