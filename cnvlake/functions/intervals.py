@@ -4,7 +4,7 @@ from typing import NamedTuple
 
 # Longer than any human chromosome. Positions beyond it share the last bin, so that a corrupt
 # coordinate cannot explode into billions of bins; results do not depend on it.
-_BINNED_BASES = 2**28
+BINNED_BASES = 2**28
 
 
 class Span(NamedTuple):
@@ -56,11 +56,11 @@ def percent_of(bases: str, whole: Span) -> str:
     return f"(CAST((20000 * {bases} + {whole.length}) DIV (2 * {whole.length}) AS DECIMAL(5)) * 0.01)"
 
 
-def bin_of(position: str, width: int) -> str:
+def bin_of(position: str, width: int | str) -> str:
     """The number of the fixed-width bin that holds a position."""
-    return f"(least(greatest({position}, 0), {_BINNED_BASES}) DIV {width})"
+    return f"(least(greatest({position}, 0), {BINNED_BASES}) DIV {width})"
 
 
-def each_bin(span: Span, width: int) -> str:
+def each_bin(span: Span, width: int | str) -> str:
     """A generator of one row for each bin that a span reaches."""
     return f"explode(sequence({bin_of(span.start, width)}, {bin_of(span.end, width)}))"

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cnvlake.functions.intervals import POSITIONS, Span
 from cnvlake.functions.sql import EARLIER_ROWS, ROWS_SO_FAR, exprs, literal, literals, over
-from cnvlake.operators.interval_join import IntervalIndex
+from cnvlake.operators.interval_join import StretchIndex
 
 _LAST_POSITION = 2**63 - 1
 
@@ -29,7 +29,7 @@ class Coverage:
         self._labels = list(labels)
         stretches = _stretches(regions, list(keys), self._labels)
         self._stretch_columns = [name for name in stretches.columns if name not in keys]
-        self._index = IntervalIndex(stretches, keys, Span("_from", "_to"), bin_width)
+        self._index = StretchIndex(stretches, keys, Span("_from", "_to"), bin_width)
 
     def with_shares(
         self, rows: DataFrame, span: Span = POSITIONS, closed: bool = False, prefix: str = "", where: str = "true"

@@ -1,18 +1,23 @@
-"""Joins on overlapping intervals, as equi-joins on fixed-width bins.
+"""Joins on overlapping intervals, as equi-joins on bins of several widths.
 
 A join on chromosome and a range condition would compare all pairs on a chromosome. With the bin in the
-key, a row meets only targets near it. The bin width affects speed, never the result. A span whose start
-exceeds its end is empty and overlaps nothing.
+key, a row meets only targets near it. Each interval belongs to the finest level at which it reaches only a
+few bins, and two intervals meet at the coarser of their levels, so none is copied often, however long it is.
+The widths affect speed, never the result. A span whose start exceeds its end is empty and overlaps nothing.
 """
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from cnvlake.functions.intervals import POSITIONS, Span, bin_of, each_bin, intersection, overlaps
+from cnvlake.functions.intervals import BINNED_BASES, POSITIONS, Span, bin_of, each_bin, intersection, overlaps
 from cnvlake.operators.lookup import Lookup
 
 BIN_WIDTH = 2**17
+# Each level's bins are this many times as wide as those before.
+_GROWTH = 16
+# An interval that crosses more borders between bins than this belongs to a coarser level.
+_MOST_BORDERS = 8
 
 
 def overlap_join(
@@ -23,27 +28,66 @@ def overlap_join(
     This is for two sides of similar size, which are both shuffled. Bins spread a large group over many
     tasks. Where the targets are much fewer, use an `IntervalIndex`.
     """
-    pairs = _filed(rows, POSITIONS, bin_width).join(_filed(targets, span, bin_width).hint("merge"), [*keys, "_bin"])
-    return pairs.where(_meet_first(POSITIONS, span, bin_width)).drop("_bin")
+    grids = Grids(bin_width)
+    pairs = grids.probes(rows, POSITIONS).join(grids.filed(targets, span).hint("merge"), [*keys, *grids.columns])
+    return pairs.where(grids.meet_first(POSITIONS, span)).drop(*grids.columns)
+
+
+class Grids:
+    """The levels of bins. Each has two grids, so that intervals which only visit a level do not meet there.
+
+    Grid `2 * level` is for the rows of that level and all targets that are no coarser. Grid `2 * level + 1` is
+    for the targets of that level and all finer rows.
+    """
+
+    columns = ("_grid", "_bin")
+
+    def __init__(self, finest_width: int = BIN_WIDTH):
+        self._widths = [finest_width]
+        while self._widths[-1] * _MOST_BORDERS < BINNED_BASES:
+            self._widths.append(self._widths[-1] * _GROWTH)
+        self._width = f"array({', '.join(f'{width}L' for width in self._widths)})[_grid DIV 2]"
+        self._own_grids = range(0, 2 * len(self._widths), 2)
+
+    def probes(self, rows: DataFrame, span: Span) -> DataFrame:
+        """Each row once for every bin in which it looks for targets, and at least once."""
+        grids = [[own, *(grid + 1 for grid in self._own_grids if grid > own)] for own in self._own_grids]
+        return self._copies(rows, Span(span.start, f"greatest({span.start}, {span.end})"), grids)
+
+    def filed(self, targets: DataFrame, span: Span) -> DataFrame:
+        """Each target once for every bin in which rows may look for it."""
+        grids = [[grid for grid in (*self._own_grids, own + 1) if grid >= own and grid != 1] for own in self._own_grids]
+        return self._copies(targets.where(f"{span.start} <= {span.end}"), span, grids)
+
+    def meet_first(self, span: Span, target: Span) -> str:
+        """Two intervals may meet in several bins; the pair counts only in the one where their overlap begins."""
+        begins_here = f"_bin <=> {bin_of(intersection(span, target).start, self._width)}"
+        return f"{span.start} <= {span.end} AND {overlaps(span, target)} AND {begins_here}"
+
+    def is_first_probe(self, span: Span) -> str:
+        return f"(_grid % 2 = 0 AND _bin = {bin_of(span.start, self._width)})"
+
+    def _copies(self, rows: DataFrame, span: Span, grids_by_level: list[list[int]]) -> DataFrame:
+        cases = (
+            f"WHEN {bin_of(span.end, width)} - {bin_of(span.start, width)} <= {_MOST_BORDERS} "
+            f"THEN array({', '.join(map(str, grids))})"
+            for width, grids in zip(self._widths, grids_by_level)
+        )
+        in_grids = rows.selectExpr("*", f"explode(CASE {' '.join(cases)} END) AS _grid")
+        return in_grids.selectExpr("*", f"{each_bin(span, self._width)} AS _bin")
 
 
 class IntervalIndex:
-    """Target intervals as a `Lookup`, each filed under every bin that it reaches."""
+    """Target intervals as a `Lookup`, filed in `Grids`."""
 
     def __init__(self, targets: DataFrame, keys: Sequence[str], span: Span, bin_width: int = BIN_WIDTH):
-        self._lookup = Lookup(_filed(targets, span, bin_width), [*keys, "_bin"])
+        self._grids = Grids(bin_width)
+        self._lookup = Lookup(self._grids.filed(targets, span), [*keys, *Grids.columns])
         self._span = span
-        self._width = bin_width
-
-    def locate(self, rows: DataFrame, position: str) -> DataFrame:
-        """Each row with the targets that hold its `position`, or once with nulls if none does."""
-        probes = rows.selectExpr("*", f"{bin_of(position, self._width)} AS _bin")
-        holds = f"{self._span.start} <= {position} AND {position} <= {self._span.end}"
-        return self._lookup.join(probes, "left", holds).drop("_bin")
 
     def join(self, rows: DataFrame, span: Span = POSITIONS) -> DataFrame:
         """One row for each row and target that share a base."""
-        return self._pairs(rows, span, "inner").drop("_bin")
+        return self._pairs(rows, span, "inner").drop(*Grids.columns)
 
     def left_join(self, rows: DataFrame, identity: Sequence[str], span: Span = POSITIONS) -> DataFrame:
         """Like `join`, but a row that meets no target is kept once, with nulls.
@@ -51,22 +95,34 @@ class IntervalIndex:
         The `identity` columns must tell the rows apart. Rows that were just grouped by these
         columns are not shuffled again.
         """
-        pairs = self._pairs(rows, span, "left").selectExpr(
-            "*", f"count({self._span.start}) OVER (PARTITION BY {', '.join(identity)}) AS _matches"
+        is_match = f"{self._span.start} IS NOT NULL"
+        return (
+            self._pairs(rows, span, "left")
+            .where(f"{is_match} OR {self._grids.is_first_probe(span)}")
+            .drop(*Grids.columns)
+            .selectExpr("*", f"count({self._span.start}) OVER (PARTITION BY {', '.join(identity)}) AS _matches")
+            .where(f"{is_match} OR _matches = 0")
+            .drop("_matches")
         )
-        stands_alone = f"_matches = 0 AND _bin = {bin_of(span.start, self._width)}"
-        return pairs.where(f"{self._span.start} IS NOT NULL OR {stands_alone}").drop("_bin", "_matches")
 
     def _pairs(self, rows: DataFrame, span: Span, how: str) -> DataFrame:
-        probes = rows.selectExpr("*", f"{each_bin(span, self._width)} AS _bin")
-        condition = f"{span.start} <= {span.end} AND {_meet_first(span, self._span, self._width)}"
-        return self._lookup.join(probes, how, condition)
+        return self._lookup.join(self._grids.probes(rows, span), how, self._grids.meet_first(span, self._span))
 
 
-def _filed(rows: DataFrame, span: Span, width: int) -> DataFrame:
-    return rows.where(f"{span.start} <= {span.end}").selectExpr("*", f"{each_bin(span, width)} AS _bin")
+class StretchIndex:
+    """Disjoint stretches as a `Lookup`, for finding single positions.
 
+    One width of bins is enough here: together, the stretches cross each border between bins at most once.
+    """
+
+    def __init__(self, stretches: DataFrame, keys: Sequence[str], span: Span, bin_width: int = BIN_WIDTH):
+        filed = stretches.where(f"{span.start} <= {span.end}").selectExpr("*", f"{each_bin(span, bin_width)} AS _bin")
+        self._lookup = Lookup(filed, [*keys, "_bin"])
+        self._span = span
+        self._width = bin_width
 
-def _meet_first(one: Span, other: Span, width: int) -> str:
-    """Two intervals may meet in many bins; the pair counts only in the one where their overlap begins."""
-    return f"{overlaps(one, other)} AND _bin <=> {bin_of(intersection(one, other).start, width)}"
+    def locate(self, rows: DataFrame, position: str) -> DataFrame:
+        """Each row with the stretch that holds its `position`, or with nulls if none does."""
+        probes = rows.selectExpr("*", f"{bin_of(position, self._width)} AS _bin")
+        holds = f"{self._span.start} <= {position} AND {position} <= {self._span.end}"
+        return self._lookup.join(probes, "left", holds).drop("_bin")

@@ -8,7 +8,7 @@ from cnvlake.functions.calls import CNV_ID
 from cnvlake.functions.intervals import TRANSCRIPT, Span
 from cnvlake.functions.parsing import to_number
 from cnvlake.functions.sql import ROWS_SO_FAR, exprs, over
-from cnvlake.operators.interval_join import IntervalIndex
+from cnvlake.operators.interval_join import StretchIndex
 from cnvlake.operators.lookup import Lookup
 from cnvlake.operators.selection import first_per_group
 from cnvlake.plans.calls import distinct_variants
@@ -140,7 +140,7 @@ def nearest_genes(calls: DataFrame, features: DataFrame) -> DataFrame:
             {over(keys, order, ROWS_SO_FAR)} AS earlier""",
         f"lead(struct(start_pos, gene_id)) {over(keys, order)} AS later",
     )
-    index = IntervalIndex(stretches, keys, Span("stretch_start", f"coalesce(later.start_pos - 1, {2**63 - 1})"), 2**20)
+    index = StretchIndex(stretches, keys, Span("stretch_start", f"coalesce(later.start_pos - 1, {2**63 - 1})"), 2**20)
     return (
         index.locate(distinct_variants(calls), "end_pos")
         .selectExpr(

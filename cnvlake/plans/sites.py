@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from cnvlake.functions.calls import CNV_ID, variant_id
 from cnvlake.functions.intervals import POSITIONS, Span, bin_of, each_bin
 from cnvlake.functions.sql import EARLIER_ROWS, exprs, over
-from cnvlake.operators.interval_join import IntervalIndex
+from cnvlake.operators.interval_join import StretchIndex
 from cnvlake.operators.lookup import Lookup
 from cnvlake.operators.reciprocal import SimilarityClusters, count_similar
 from cnvlake.operators.stitching import stitch_intervals
@@ -28,7 +28,7 @@ def copy_number_regions(calls: DataFrame) -> DataFrame:
     # Calls carry a number instead of the region's columns; the checkpoint keeps the numbers stable.
     regions = checkpoint(regions.selectExpr("*", "monotonically_increasing_id() AS region"))
     samples = (
-        IntervalIndex(regions.select(*keys, *region, "region"), keys, region)
+        StretchIndex(regions.select(*keys, *region, "region"), keys, region)
         .locate(calls, "start_pos")
         .groupBy("region")
         .agg(F.expr("count(DISTINCT sample_id) AS n_samples"))

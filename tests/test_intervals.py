@@ -6,9 +6,9 @@ from itertools import groupby
 
 import pytest
 
-from cnvlake.functions.intervals import Span
+from cnvlake.functions.intervals import POSITIONS, Span
 from cnvlake.operators.coverage import Coverage
-from cnvlake.operators.interval_join import IntervalIndex, overlap_join
+from cnvlake.operators.interval_join import Grids, IntervalIndex, overlap_join
 from cnvlake.operators.sweep import depth_track, merge_intervals
 from cnvlake.plans.calls import call_database, region_coverage
 from tests.builders import bag, call, frame, plan_of, region, table
@@ -46,6 +46,19 @@ def test_join_finds_each_overlapping_pair_once(spark, bin_width):
     assert bag(index.left_join(left, left.columns)) == pairs + alone
 
 
+def test_intervals_of_any_length_meet_once_from_few_copies(spark):
+    chance = random.Random(0)
+    starts = [chance.randrange(2**27) >> 17 << 17 | chance.choice([0, 2**17 - 1, 77]) for _ in range(600)]
+    spans = [("a", start, start + int(2 ** chance.uniform(0, 28))) for start in starts] + [("a", 1, FAR)]
+    rows, targets = set(spans[::2]), spans[1::2] + spans[-1:]
+    left, right = frame(spark, INTERVALS, rows), frame(spark, "chrom string, s long, e long", targets)
+    pairs = Counter((*row, s, e) for row in rows for _, s, e in targets if max(row[1], s) <= min(row[2], e))
+    assert bag(overlap_join(left, right, ["chrom"], Span("s", "e"))) == pairs
+    assert bag(IntervalIndex(right, ["chrom"], Span("s", "e")).left_join(left, left.columns)) == pairs
+    for copies in (Grids().probes(left, POSITIONS), Grids().filed(left, POSITIONS)):
+        assert max(bag(copies, *POSITIONS).values()) <= 20
+
+
 @pytest.mark.parametrize("closed", [False, True])
 def test_coverage_counts_each_base_once_per_set(spark, closed):
     sets = {"x": [*scattered(20, 3), *scattered(5, 3), ("a", 7, 7)], "odd name.y": scattered(30, 4, 20)}
