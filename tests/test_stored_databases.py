@@ -11,7 +11,7 @@ from cnvlake.jobs.merging import Cohort, merge_cohort_databases
 from cnvlake.jobs.models import sketch_carriers
 from cnvlake.jobs.reports import constraint_report, report_from_call_genes
 from cnvlake.plans.calls import with_cnv_id
-from cnvlake.plans.constraint import carriage
+from cnvlake.plans.constraint import carriage, carriage_of_pairs
 from cnvlake.plans.genes import call_gene_table, gene_database
 from cnvlake.session import checkpoint
 from cnvlake.sources.schemas import TRANSCRIPT_DB, ddl
@@ -112,6 +112,37 @@ def test_cohorts_merge_by_build_with_each_gene_row_once(spark, cnv_db, gene_db,
         merge_cohort_databases(spark, [cohorts[0]._replace(cnv_db=cohorts[0].gene_db)], f"{tmp_path}/all")
 
 
+@pytest.fixture
+def publish_cohort(spark, cnv_db, gene_db, tmp_path):
+    def publish(tag, *extras, genes=gene_db):
+        cohort = Cohort(tag, "GRCh38", f"{tmp_path}/{tag}/cnvDB.tsv", f"{tmp_path}/{tag}/geneDB.tsv")
+        calls = cnv_db.where("sample_id = '7'").drop("cohort_tag").selectExpr("*", "string(NULL) AS rcnv_id", *extras)
+        publish_database(spark, calls, cohort.cnv_db)
+        publish_database(spark, genes, cohort.gene_db)
+        return cohort
+
+    return publish
+
+
+def test_merged_extras_keep_their_spelling(spark, gene_db, publish_cohort, tmp_path):
+    cohorts = [
+        publish_cohort("a", "'1.10' AS plate", "'1.10' AS lot", "1 AS depth"),
+        publish_cohort("b", "'1E5' AS plate", "'2' AS lot", "2.5D AS depth"),
+        publish_cohort("c", "'P3' AS plate", genes=gene_db.selectExpr("*", "'curated' AS remark")),
+    ]
+    assert bag(merge_cohort_databases(spark, cohorts, f"{tmp_path}/all"), "remark") == {("curated",): 3}
+    calls = read_table(spark, f"{tmp_path}/all/GRCh38/cnvDB.parquet")
+    assert set(bag(calls, "plate", "lot", "depth")) == {("1.10", "1.10", 1), ("1E5", "2", 2.5), ("P3", None, None)}
+
+
+@pytest.mark.parametrize("loeuf", ["0.3D", "double(NULL)"])
+def test_cohorts_that_disagree_on_a_gene_row_are_refused(spark, gene_db, publish_cohort, tmp_path, loeuf):
+    rescored = gene_db.selectExpr("* EXCEPT (loeuf)", f"if(allele = 'DUP', {loeuf}, loeuf) AS loeuf")
+    with pytest.raises(ValueError, match="disagree on loeuf of chr1_1_9_DUP, transcript T1"):
+        merge_cohort_databases(spark, [publish_cohort("a"), publish_cohort("b", genes=rescored)], f"{tmp_path}/all")
+    assert not (tmp_path / "all").exists()
+
+
 def test_the_call_gene_table_scans_each_database_once(spark, cnv_db, gene_db, tmp_path, no_broadcasts):
     write_table(cnv_db, f"{tmp_path}/cnvDB.parquet")
     write_table(gene_db, f"{tmp_path}/geneDB.parquet")
@@ -120,5 +151,6 @@ def test_the_call_gene_table_scans_each_database_once(spark, cnv_db, gene_db, tm
 
 
 def test_carriers_are_chosen_without_sorting_the_pairs(cnv_db, gene_db):
-    plan = plan_of(carriage(cnv_db, gene_db))
-    assert "HashAggregate" in plan and "Sort" not in plan
+    stored_pairs = checkpoint(call_gene_table(cnv_db, gene_db))
+    for plan in map(plan_of, (carriage(cnv_db, gene_db), carriage_of_pairs(stored_pairs))):
+        assert "HashAggregate" in plan and "Sort" not in plan
