@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 
 BLOCK_WIDTH = 128
 _DENSE_CELLS = 4_000_000
-_TOLERANCE = 1e-3
-_MAX_PASSES = 500
+TOLERANCE = 1e-3
+MAX_PASSES = 500
 
 
 def principal_axes(
@@ -26,7 +26,7 @@ def principal_axes(
         return axes
     deviations = np.sqrt(means * (1 - means))[:, None]
     image = np.random.default_rng(0).normal(size=(len(means), min(len(means), block_width)))
-    for _ in range(_MAX_PASSES):
+    for _ in range(MAX_PASSES):
         basis = np.linalg.qr(image).Q
         scaled = basis / deviations
         image = (_gram_product(rows, scaled) / n_rows - np.outer(means, means @ scaled)) / deviations
@@ -34,10 +34,10 @@ def principal_axes(
         leading = np.flatnonzero(variances > 1e-9 * variances[-1])[::-1][:n_axes]
         variances, rotation = variances[leading], rotation[:, leading]
         found = basis @ rotation
-        if (np.linalg.norm(image @ rotation - found * variances, axis=0) <= _TOLERANCE * variances).all():
+        if (np.linalg.norm(image @ rotation - found * variances, axis=0) <= TOLERANCE * variances).all():
             break
     else:
-        raise ValueError(f"The principal axes did not settle within {_MAX_PASSES} passes")
+        raise ValueError(f"The principal axes did not settle within {MAX_PASSES} passes")
     # An axis has no natural sign; making its largest loading positive keeps runs comparable.
     largest = found[np.abs(found).argmax(axis=0), np.arange(len(leading))]
     axes[:, : len(leading)] = found * np.sign(largest)

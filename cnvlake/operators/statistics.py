@@ -1,5 +1,6 @@
 """Exact statistics that work from counts, so that no task has to hold a group's rows."""
 
+import math
 import zlib
 from collections.abc import Sequence
 
@@ -8,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cnvlake.functions.sql import ROWS_SO_FAR, over
+from cnvlake.functions.sql import ROWS_SO_FAR, exprs, over
 from cnvlake.operators.lookup import Lookup
 
 SMALLEST_PROBABILITY = 1e-300
@@ -77,6 +78,46 @@ def with_fisher_p_value(tables: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
+def mantel_haenszel(tables: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Pool the 2x2 tables `a b / c d` that share `keys`, one for each stratum.
+
+    Gives the totals of `a` and `b`, the Mantel-Haenszel `odds_ratio`, the Robins-Breslow-Greenland
+    `log_std_error`, and the `p_value` of the Cochran-Mantel-Haenszel test without continuity correction. Each is
+    null where it is undefined. A stratum of one adds nothing to them.
+    """
+
+    @F.arrow_udf("double")
+    def erfc(values: pa.Array) -> pa.Array:
+        return pa.array([None if value is None else math.erfc(value) for value in values.to_pylist()], pa.float64())
+
+    terms = {
+        "a": "a",
+        "b": "b",
+        "r": "r",
+        "s": "s",
+        "pr": "p * r",
+        "ps_qr": "p * s + q * r",
+        "qs": "q * s",
+        "variance": "try_divide((a + b) / n * (c + d) / n * (a + c) * (b + d), n - 1)",
+    }
+    log_variance = "pr / (2 * r * r) + ps_qr / (2 * r * s) + qs / (2 * s * s)"
+    return (
+        tables.selectExpr("*", "double(a + b + c + d) AS n")
+        .selectExpr("*", "a / n * d AS r", "b / n * c AS s", "(a + d) / n AS p", "(b + c) / n AS q")
+        .groupBy(*keys)
+        .agg(*exprs(*(f"sum({term}) AS {name}" for name, term in terms.items())))
+        .withColumn("tails", erfc(F.expr("try_divide(abs(r - s), sqrt(2 * variance))")))
+        .selectExpr(
+            *keys,
+            "a",
+            "b",
+            "try_divide(r, s) AS odds_ratio",
+            f"if(r > 0 AND s > 0, sqrt({log_variance}), NULL) AS log_std_error",
+            f"if(tails < {SMALLEST_PROBABILITY}, {SMALLEST_PROBABILITY}, tails) AS p_value",
+        )
+    )
+
+
 def with_q_value(tests: DataFrame, family: Sequence[str]) -> DataFrame:
     """Add `q_value`: `p_value` after the Benjamini-Hochberg adjustment within each `family`."""
     size = f"count(*) OVER (PARTITION BY {', '.join(family)})"

@@ -15,19 +15,22 @@ from cnvlake.functions.intervals import TRANSCRIPT
 from cnvlake.functions.samples import SEX
 from cnvlake.functions.sql import exprs
 from cnvlake.genome import CNV_TYPES
+from cnvlake.operators.blocked_axes import blocked_axes
 from cnvlake.operators.lookup import Lookup
 from cnvlake.operators.principal_axes import principal_axes
 from cnvlake.operators.regression import fit_glm
-from cnvlake.operators.statistics import with_fisher_p_value, with_q_value
+from cnvlake.operators.statistics import mantel_haenszel, with_fisher_p_value, with_q_value
 from cnvlake.plans.calls import VARIANT, valid_calls
 from cnvlake.plans.carriers import gene_carriage, rare_carrier_counts, sample_burden
 from cnvlake.plans.gene_model import transcripts
 from cnvlake.plans.genes import IS_CANONICAL_HIT, constraint_scores
-from cnvlake.session import checkpoint, concurrently
+from cnvlake.plans.recurrent import each_label
+from cnvlake.session import checkpoint, checkpoint_with_total, concurrently
 
 # A marker is a variant that at least this percentage of samples carries, and as many lack.
-MAX_MARKERS = 100_000
 MARKER_PERCENT = 1
+# The loadings of up to this many markers are sent to every task whole. More are kept in blocks.
+MARKERS_IN_MEMORY = 20_000
 
 
 def case_control_tests(calls: DataFrame, gene_db: DataFrame, samples: DataFrame) -> DataFrame:
@@ -53,6 +56,29 @@ def case_control_tests(calls: DataFrame, gene_db: DataFrame, samples: DataFrame)
     )
 
 
+def recurrent_risks(flagged: DataFrame, catalog: DataFrame, samples: DataFrame) -> DataFrame:
+    """How much each recurrent deletion and duplication raises the odds of being affected.
+
+    The subjects are the consenting samples of known status. They are compared within their build, cohort and
+    ancestry, null being a value, so that differences between those cannot pass for an effect of the variant.
+    """
+    sample, stratum = ["genome_version", "sample_id"], "struct(genome_version, cohort_tag, ancestry) AS stratum"
+    subjects = samples.where("affected IS NOT NULL AND withdrawn_at IS NULL").selectExpr(*sample, "affected", stratum)
+    sizes = subjects.groupBy("stratum").agg(*exprs("count_if(affected) AS cases", "count_if(NOT affected) AS controls"))
+    carriers = flagged.where("rcnv_id IS NOT NULL").selectExpr(*sample, "rcnv_id AS label").distinct()
+    counts = exprs("count_if(affected) AS a", "count_if(NOT affected) AS b")
+    tables = Lookup(sizes, ["stratum"]).join(carriers.join(subjects, sample).groupBy("label", "stratum").agg(*counts))
+    pooled = mantel_haenszel(tables.selectExpr("*", "cases - a AS c", "controls - b AS d"), ["label"])
+    return each_label(catalog).join(pooled, "label", "left").selectExpr(
+        "label AS rcnv_id",
+        "coalesce(a, 0) AS case_carriers",
+        "coalesce(b, 0) AS control_carriers",
+        "odds_ratio",
+        "log_std_error",
+        "p_value",
+    )
+
+
 def carrier_rate_model(
     calls: DataFrame, gene_db: DataFrame, constraints: DataFrame, features: DataFrame
 ) -> DataFrame:
@@ -114,25 +140,48 @@ class Components(NamedTuple):
     markers: DataFrame
 
 
-def principal_components(calls: DataFrame, n_axes: int = 2) -> Components:
+def principal_components(calls: DataFrame, n_axes: int = 2, markers_in_memory: int = MARKERS_IN_MEMORY) -> Components:
     """Principal components of one build's samples by the common variants they carry, standardized.
 
     There are at most 100 times as many markers as the average sample has variants, whatever the
-    number of samples. Only markers and their loadings leave the cluster, and more than
-    `MAX_MARKERS` are refused.
+    number of samples. Up to `markers_in_memory`, they and their loadings are gathered in one place.
+    Beyond that they stay on the cluster, with the same result.
     """
     calls = valid_calls(calls).select("sample_id", *VARIANT)
     n_samples = calls.select("sample_id").distinct().count()
-    markers = (
+    common = (
         calls.groupBy(*VARIANT)
         .agg(F.expr("count(DISTINCT sample_id) AS carriers"))
         .where(f"100 * least(carriers, {n_samples} - carriers) >= {MARKER_PERCENT * n_samples}")
-        .limit(MAX_MARKERS + 1)
-        .toArrow()
-        .sort_by([(name, "ascending") for name in VARIANT])
     )
-    if len(markers) > MAX_MARKERS:
-        raise ValueError(f"More than {MAX_MARKERS} variants are common; their loadings would not fit in memory")
+    markers, n_markers = checkpoint_with_total(common, "1L")
+    project = _components_in_memory if n_markers <= markers_in_memory else _components_in_blocks
+    return project(calls, markers, n_samples, n_axes)
+
+
+def _components_in_blocks(calls: DataFrame, markers: DataFrame, n_samples: int, n_axes: int) -> Components:
+    markers = markers.selectExpr(f"{CNV_ID} AS cnv_id", "*", f"carriers / {n_samples} AS mean")
+    markers = markers.selectExpr("*", "sqrt(mean * (1 - mean)) AS deviation")
+    carried = Lookup(markers.select(*VARIANT, "cnv_id"), VARIANT).join(calls, "left")
+    carried = checkpoint(carried.select("sample_id", "cnv_id").distinct())
+    ones, columns = carried.dropna().toDF("row", "column"), markers.selectExpr("cnv_id AS column", "mean")
+    axes = checkpoint(blocked_axes(ones, columns, n_samples, n_axes))
+
+    numbers = range(1, n_axes + 1)
+    signs = axes.selectExpr(*(f"sign(max_by(loadings[{n - 1}], abs(loadings[{n - 1}])))" for n in numbers)).first()
+    loadings = (f"{sign}D * loadings[{n - 1}] AS loading{n}" for n, sign in zip(numbers, signs))
+    markers = markers.join(axes.selectExpr("column AS cnv_id", *loadings), "cnv_id")
+    # Decimal sums do not depend on their order, so samples with the same markers get exactly the same scores.
+    exact = (f"CAST(loading{n} / deviation AS decimal(18, 15)) AS weight{n}" for n in numbers)
+    weights = Lookup(markers.selectExpr("cnv_id", "mean", *exact), ["cnv_id"])
+    centres = weights.table.selectExpr(*(f"sum(mean * weight{n})" for n in numbers)).first()
+    scores = (f"coalesce(sum(weight{n}), 0) - {centre}D AS pc{n}" for n, centre in zip(numbers, centres))
+    by_sample = weights.join(carried, "left").groupBy("sample_id")
+    return Components(by_sample.agg(*exprs("count(cnv_id) AS n_markers", *scores)), markers)
+
+
+def _components_in_memory(calls: DataFrame, markers: DataFrame, n_samples: int, n_axes: int) -> Components:
+    markers = markers.toArrow().sort_by([(name, "ascending") for name in VARIANT])
     markers = markers.append_column("marker", pa.array(range(len(markers)), pa.int32()))
     spark = calls.sparkSession
     profiles = checkpoint(

@@ -77,7 +77,8 @@ def flag_calls(cnv_db: DataFrame, flags: Lookup) -> DataFrame:
     return flags.join(cnv_db.drop("rcnv_id"), "left")
 
 
-def _each_label(catalog: DataFrame) -> DataFrame:
+def each_label(catalog: DataFrame) -> DataFrame:
+    """Each catalog entry once per `cnv_type`, with the flag that it then gives as `label`."""
     return catalog.selectExpr("rcnv_id", EACH_TYPE).selectExpr("*", f"{_LABEL} AS label")
 
 
@@ -88,7 +89,7 @@ def _carriers_per_label(flagged: DataFrame) -> DataFrame:
 
 def sample_counts(flagged: DataFrame, catalog: DataFrame) -> DataFrame:
     """How many samples carry the deletion and the duplication of each catalog entry, zeros included."""
-    counts = _each_label(catalog).join(_carriers_per_label(flagged), "label", "left")
+    counts = each_label(catalog).join(_carriers_per_label(flagged), "label", "left")
     return counts.selectExpr("label AS rcnv_id", "coalesce(num_samples, 0) AS num_samples").orderBy("rcnv_id")
 
 
@@ -99,7 +100,7 @@ def rates_against_published(
     usable = published.where(f"{IS_KNOWN_TYPE} AND carriers IS NOT NULL AND study_size > 0").distinct()
     carried = flagged.where("rcnv_id IS NOT NULL").select("rcnv_id", "sample_id").distinct()
     return (
-        usable.join(_each_label(catalog), ["rcnv_id", "cnv_type"])
+        usable.join(each_label(catalog), ["rcnv_id", "cnv_type"])
         .join(_carriers_per_label(carried.join(samples, "sample_id", "semi")), "label", "left")
         .withColumn("cohort_size", samples.agg(F.expr("count(*)")).scalar())
         .selectExpr(*published.columns, "coalesce(num_samples, 0) AS observed", "cohort_size")
@@ -137,7 +138,7 @@ def method_concordance(calls: DataFrame, flags: Lookup, catalog: DataFrame, buil
         .agg(*exprs(*(f"count_if({condition}) AS {name}" for name, condition in classes.items())))
     )
     return (
-        _each_label(catalog)
+        each_label(catalog)
         .join(counts, "label", "left")
         .selectExpr("rcnv_id", "cnv_type", *(f"coalesce({name}, 0) AS {name}" for name in classes))
         .selectExpr("*", f"try_divide(both_methods, {' + '.join(classes)}) AS agreement")

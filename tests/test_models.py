@@ -9,8 +9,10 @@ import numpy as np
 import pytest
 
 from cnvlake.jobs.models import learn_confirmation, project_samples, score_calls
+from cnvlake.operators.blocked_axes import blocked_axes
 from cnvlake.operators.principal_axes import principal_axes
 from cnvlake.operators.regression import fit_glm
+from cnvlake.plans.association import principal_components
 from cnvlake.plans.calls import call_database, region_coverage
 from cnvlake.queries import models
 from cnvlake.queries.sql import with_definitions
@@ -125,6 +127,26 @@ def test_axes_converge_when_the_markers_exceed_one_block(spark):
     np.testing.assert_allclose(axes.T @ correlation @ axes, np.diag(np.linalg.eigvalsh(correlation)[:-3:-1]), atol=1e-3)
 
 
+def test_axes_are_found_from_tiles_with_fewer_vectors_than_columns(spark):
+    chance = np.random.default_rng(3)
+    matrix = (chance.random((3, 40)) < 0.5)[chance.integers(3, size=60)] ^ (chance.random((60, 40)) < 0.01)
+    matrix = matrix[:, matrix.std(0) > 0]
+    ones = frame(spark, "row long, column long", np.argwhere(matrix).tolist())
+    columns = frame(spark, "column long, mean double", enumerate(matrix.mean(0)))
+    found = blocked_axes(ones, columns, len(matrix), 2, block_size=16, width=8)
+    axes, correlation = np.array([row.loadings for row in sorted(found.collect())]), np.corrcoef(matrix.T)
+    np.testing.assert_allclose(axes.T @ correlation @ axes, np.diag(np.linalg.eigvalsh(correlation)[:-3:-1]), atol=1e-3)
+
+
+def test_any_number_of_markers_is_handled(spark):
+    carried = spark.range(110_000).selectExpr("concat('s', int(sqrt(id % 30))) AS sample_id", "id + 1 AS end_pos")
+    carried = carried.union(carried.where("end_pos % 7 = 0").selectExpr("'other'", "end_pos"))
+    components = principal_components(carried.selectExpr("*", "'chr1' AS chrom", "1L AS start_pos", "'DEL' AS cnv_type"))
+    assert_principal_scores(components.scores, carried.collect())
+    totals = components.markers.selectExpr("count(mean + deviation)", "sum(loading2 * loading2)").first()
+    assert totals == (110_000, pytest.approx(1))
+
+
 def test_principal_components_of_the_dataset(spark, data_dir, duck):
     carried = duck.sql(with_definitions("SELECT sample_id, cnv_id FROM valid_calls WHERE genome_version = 'GRCh38'"))
     assert_principal_scores(models.sample_principal_components(spark, data_dir), carried.fetchall())

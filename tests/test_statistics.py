@@ -6,7 +6,13 @@ from fractions import Fraction
 import pytest
 
 from cnvlake.operators.profile import data_dictionary
-from cnvlake.operators.statistics import weighted_median, with_fisher_p_value, with_q_value, with_trimming_pass
+from cnvlake.operators.statistics import (
+    mantel_haenszel,
+    weighted_median,
+    with_fisher_p_value,
+    with_q_value,
+    with_trimming_pass,
+)
 from tests.builders import frame
 
 
@@ -65,3 +71,16 @@ def test_dictionary_of_numbers_texts_and_lists(spark):
         ("x.y", 49, 98, 1),
         ("x.y", 50, 100, 1),
     ]
+
+
+def test_pooled_odds_ratios_by_hand(spark):
+    tables = [("one", 10, 5, 20, 40), ("one", 1, 0, 0, 0), ("confounded", 80, 20, 8, 2), ("confounded", 2, 8, 20, 80)]
+    tables += [("no cases", 0, 4, 5, 5), ("no controls", 10**6, 0, 0, 10**6), ("everyone", 3, 3, 0, 0)]
+    pooled = mantel_haenszel(frame(spark, "k string, a long, b long, c long, d long", tables), ["k"])
+    found = {row.k: tuple(row[1:]) for row in pooled.collect()}
+    error, chi_square = math.sqrt(1 / 10 + 1 / 5 + 1 / 20 + 1 / 40), 74 * 300**2 / (15 * 60 * 30 * 45)
+    assert found["one"] == pytest.approx((11, 5, 4, error, 2 * statistics.NormalDist().cdf(-math.sqrt(chi_square))))
+    assert (found["confounded"][2], found["confounded"][4]) == pytest.approx((1, 1))
+    assert found["no cases"][2:4] == (0, None)
+    assert found["no controls"][2:] == (None, None, 1e-300)
+    assert found["everyone"] == (3, 3, None, None, None)
