@@ -14,7 +14,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from cnvlake import queries
-from cnvlake.jobs import cohort, databases, intake, maintenance, merging, models, release, reports, resources
+from cnvlake.jobs import (
+    audit,
+    cohort,
+    databases,
+    freeze,
+    intake,
+    linking,
+    maintenance,
+    merging,
+    models,
+    release,
+    reports,
+    resources,
+    searching,
+)
 from cnvlake.session import build_session
 from cnvlake.sources.tables import write_table
 from cnvlake.streaming import calls, monitors, validations
@@ -42,7 +56,9 @@ def query(spark: SparkSession, name: str, data_dir: str) -> DataFrame:
 
 JOBS = (
     cohort.annotate_cohort,
+    audit.audit_runs,
     intake.ingest_calls,
+    intake.reconcile_deliveries,
     intake.validate_calls,
     intake.export_variants,
     intake.ingest_effects,
@@ -54,6 +70,11 @@ JOBS = (
     databases.build_gene_db,
     databases.annotate_recurrent,
     databases.build_call_gene_table,
+    linking.link_databases,
+    linking.join_linked_databases,
+    searching.compact_store,
+    searching.search_store,
+    freeze.freeze_calls,
     reports.constraint_report,
     reports.report_from_call_genes,
     reports.describe_table,
@@ -80,6 +101,7 @@ JOBS = (
     models.sketch_carriers,
     models.estimate_carriers,
     calls.stream_cnv_db,
+    calls.stream_dead_letters,
     calls.stream_variant_registry,
     monitors.stream_daily_quality,
     monitors.stream_recurrent_counts,
@@ -97,7 +119,7 @@ def main(argv: Sequence[str] | None = None) -> None:
             result.awaitTermination()
         elif options.get("result"):
             write_table(result, options["result"])
-        elif job is query:
+        elif job in (query, audit.audit_runs, searching.search_store):
             result.show(truncate=False)
     except (ValueError, FileNotFoundError) as error:
         sys.exit(f"cnvlake: {error}")

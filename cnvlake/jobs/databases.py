@@ -27,7 +27,7 @@ def build_cnv_db(
 
     With `build`, only that genome version is handled; without, each call must name its own.
     """
-    calls = _calls_of(spark, calls, build)
+    calls = calls_of(spark, calls, build)
     return stored(call_database(calls, region_coverage(read_regions(spark, regions), build)), output)
 
 
@@ -54,7 +54,7 @@ def add_region_overlaps(
         raise ValueError("At least one region set is needed")
     regions = read_region_sets(spark, files, not headerless, range(chrom_field, chrom_field + 3))
     coverage = region_coverage(regions, build, list(files))
-    return stored(coverage.with_shares(_calls_of(spark, calls, build)), output)
+    return stored(coverage.with_shares(calls_of(spark, calls, build)), output)
 
 
 def annotate_effects(
@@ -62,7 +62,7 @@ def annotate_effects(
 ) -> DataFrame:
     """Annotate the calls' distinct variants and write the report as an outside annotator would."""
     report = annotator.annotate_effects(
-        annotator.annotatable_variants(_calls_of(spark, calls, check_build(build))),
+        annotator.annotatable_variants(calls_of(spark, calls, check_build(build))),
         read_gene_features(spark, gene_model, build),
         read_population_records(spark, population, build),
         build,
@@ -109,7 +109,8 @@ def build_call_gene_table(
     return stored(call_gene_table(calls, read_gene_db(spark, gene_db)), output)
 
 
-def _calls_of(spark: SparkSession, source: Source, build: str | None) -> DataFrame:
+def calls_of(spark: SparkSession, source: Source, build: str | None = None) -> DataFrame:
+    """The calls of `build`, or without it all calls, each of which must then name a known genome version."""
     calls = read_calls(spark, source)
     if build:
         return of_build(calls, build)

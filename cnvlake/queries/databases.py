@@ -5,7 +5,7 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 
 from cnvlake.functions.sql import exprs
-from cnvlake.jobs import databases, intake
+from cnvlake.jobs import databases, intake, linking
 from cnvlake.jobs.reports import describe_table
 from cnvlake.plans import audits
 from cnvlake.plans.calls import call_database
@@ -59,6 +59,14 @@ def build_call_gene_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return databases.build_call_gene_table(spark, study.cnv_db(), study.gene_db(), output, REPORTED_BUILD)
 
 
+def join_bucketed_databases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every GRCh38 call with its gene rows, from databases stored in matching buckets and joined without a shuffle."""
+    study = Study(spark, data_dir)
+    linked = f"{study.scratch}/linked"
+    linking.link_databases(spark, study.cnv_db(), study.gene_db(), linked, REPORTED_BUILD)
+    return linking.linked_call_genes(spark, linked)
+
+
 def variant_gene_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The GRCh38 gene database collapsed to one line per variant."""
     return variant_summaries(Study(spark, data_dir).scored_gene_rows())

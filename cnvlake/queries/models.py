@@ -1,11 +1,14 @@
 """Statistical tests and fitted models."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from cnvlake.jobs import models
 from cnvlake.plans import association
 from cnvlake.plans.calls import call_database
-from cnvlake.queries.study import REPORTED_BUILD, Study
+from cnvlake.queries.study import REPORTED_BUILD, UNREPORTED_BUILD, Study
+from cnvlake.session import concurrently
 
 HELD_OUT_FROM = "2024-05-15T00:00:00Z"
 
@@ -16,6 +19,14 @@ def gene_case_control(spark: SparkSession, data_dir: str) -> DataFrame:
     return association.case_control_tests(study.calls(), study.gene_rows(), study.samples())
 
 
+def recurrent_disease_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The odds ratio of being affected for each known recurrent variant, pooled over all cohorts of both builds."""
+    study = Study(spark, data_dir)
+    newer, older = concurrently(spark, study.flagged_calls, partial(study.own_flagged_calls, UNREPORTED_BUILD))
+    catalog, samples = study.table("recurrent_genesets"), study.table("cohort_samples")
+    return association.recurrent_risks(newer.union(older), catalog, samples)
+
+
 def fit_carrier_rate_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """How a gene's rare-variant carriers depend on its LOEUF, allowing for its length."""
     study = Study(spark, data_dir)

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cnvlake.jobs.freeze import freeze_calls
 from cnvlake.plans import quality
 from cnvlake.plans.calls import call_database
 from cnvlake.plans.confirmation import threshold_sweep
@@ -43,3 +44,9 @@ def quality_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each quality threshold would keep, and how often the laboratory confirmed that."""
     study = Study(spark, data_dir)
     return threshold_sweep(call_database(study.table("cnv_calls"), study.coverage), study.table("call_validations"))
+
+
+def freeze_analysis_calls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many calls of each cohort are fit for analysis, and why the others are left out."""
+    study = Study(spark, data_dir)
+    return freeze_calls(spark, *map(study.path, ("cnv_calls", "cohort_samples", "genome_regions")), study.scratch)

@@ -75,3 +75,8 @@ class Study(Dataset):
     def own_effects(self, build: str) -> DataFrame:
         """The built-in annotator's report on a build's variants."""
         return annotate_effects(self.variants(build), self.table("gene_features"), self.table("population_svs"), build)
+
+    def own_flagged_calls(self, build: str) -> DataFrame:
+        """A build's calls with ids, and with recurrent flags from the built-in annotator's report."""
+        flags = recurrent_flags(typed_effects(self.own_effects(build)), self.table("recurrent_genesets"), build)
+        return flag_calls(with_cnv_id(self.table("cnv_calls", build)), flags)

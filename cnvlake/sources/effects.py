@@ -4,13 +4,15 @@ A report opens with `##` comment lines and one header line that starts with `#`.
 an empty cell. The frequency columns depend on the genome version, and GRCh37 has no MANE column.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from cnvlake.functions.sql import quoted
 from cnvlake.genome import FREQUENCY_FIELDS
 from cnvlake.sources.headings import read_by_headings
 from cnvlake.sources.schemas import EFFECT_CORE
-from cnvlake.sources.tables import Source, write_table
+from cnvlake.sources.tables import Source, delivered_format, existing_paths, write_table
 
 _FREQUENCY_HEADINGS = [f"gnomad_{field}" for fields in FREQUENCY_FIELDS.values() for field in fields.values()]
 
@@ -39,6 +41,15 @@ def read_effects(spark: SparkSession, source: Source) -> DataFrame:
     return dashes_to_nulls(read_by_headings(spark, source, EFFECT_HEADINGS, _REQUIRED, "The effect report", "##"))
 
 
+def read_comments(spark: SparkSession, source: str | Sequence[str]) -> list[str]:
+    """The distinct comment and header lines of a report's text files, sorted. They name the annotator's release."""
+    texts = [path for path in existing_paths(spark, source) if delivered_format(spark, path) != "parquet"]
+    if not texts:
+        return []
+    lines = spark.read.text(texts, recursiveFileLookup=True).where("startswith(value, '#')")
+    return sorted(row.value for row in lines.distinct().collect())
+
+
 def write_effects(effects: DataFrame, path: str) -> None:
     """Store a report, such as that of `plans.effects.annotate_effects`, under the customary headings."""
     write_table(effects.withColumnsRenamed(EFFECT_HEADINGS), path)

@@ -6,7 +6,9 @@ from dataclasses import replace
 import pytest
 
 from cnvlake import cli
+from cnvlake.jobs.audit import audit_runs
 from cnvlake.jobs.cohort import Resources, annotate_cohort
+from cnvlake.jobs.databases import annotate_effects
 from cnvlake.operators.lookup import Lookup
 from cnvlake.sources.store import amend
 from cnvlake.sources.tables import read_table, write_table
@@ -73,6 +75,39 @@ def test_the_command_line_publishes_every_product(spark, arguments, tmp_path):
     assert (summary["window_size"], summary["threshold"]) == (1000, 0.5) and summary["quality_column"]
 
 
+def test_a_run_can_be_audited_from_its_folder(spark, arguments, tmp_path):
+    inputs = arguments["calls"], arguments["resources"].gene_model, arguments["resources"].population
+    annotate_effects(spark, *inputs, "GRCh38", f"{tmp_path}/effects.tsv")
+    header, *lines = sorted({line for file in tmp_path.glob("effects.tsv/part-*") for line in file.read_text().splitlines()})
+    effects = [tmp_path / "first.tsv", tmp_path / "second.tsv"]
+    for file, part in zip(effects, (lines[:1], lines[1:])):
+        file.write_text("\n".join(["## release 1 ", f"## {file.stem}", header, *part]))
+    assert annotate_cohort(spark, **arguments, effects=list(map(str, effects)), published_headings=True).count() == 4
+
+    audit = audit_runs(spark, [f"{tmp_path}/pilot"]).collect()
+    assert [(row.heading, row.missing_count) for row in audit if row.database == "cnvDB" and row.row_count == 4] == [
+        *((heading, 0) for heading in ("CNV_ID", "SampleID", "Chr", "Start", "End", "Type")),
+        ("Two_Algorithm_Overlap", 1),
+        ("plate", 0),
+        ("problematic_regions_Overlap", 0),
+        ("rCNV_ID", 2),
+    ]
+    assert [row.position for row in audit if row.database == "geneDB"] == list(range(1, 21))
+    assert audit[0].annotator_comments == ["## first", "## release 1 ", "## second", header]
+    assert "pytest" in audit[0].command_line and "sources." in audit[0].code_revision
+
+    gene_db = tmp_path / "pilot/geneDB.parquet"
+    write_table(read_table(spark, str(gene_db)).drop("LOEUF"), str(gene_db))
+    lacking = audit_runs(spark, f"{tmp_path}/pilot").where("position IS NULL")
+    assert bag(lacking, "database", "heading", "missing_count") == {("geneDB", "LOEUF", 3): 1}
+    with pytest.raises(FileNotFoundError, match="run_summary.json"):
+        audit_runs(spark, str(tmp_path))
+    (tmp_path / "docs").mkdir()
+    (tmp_path / "docs/run_summary.json").write_text((tmp_path / "pilot/docs/run_summary.json").read_text())
+    with pytest.raises(FileNotFoundError, match="cnvDB.parquet"):
+        audit_runs(spark, str(tmp_path))
+
+
 def test_an_untagged_gene_model_needs_a_list_of_canonical_transcripts(spark, arguments, tmp_path):
     untagged = transcript(1, [(1_000, 2_000)], canonical=False) + transcript(2, [(3_000, 4_000)], canonical=False)
     write_table(table(spark, "gene_features", untagged), arguments["resources"].gene_model)

@@ -26,6 +26,7 @@ STATEMENTS = {
     databases.build_gene_db: "gene_database",
     databases.build_gene_db_grch37: "gene_database_grch37",
     databases.build_call_gene_table: "call_gene_table",
+    databases.join_bucketed_databases: "call_gene_table",
     databases.variant_gene_summary: "variant_summaries",
     databases.cnv_db_dictionary: "call_dictionary",
     databases.gene_db_dictionary: "gene_dictionary",
@@ -74,7 +75,9 @@ STATEMENTS = {
     quality.recall_concordance: "recall_concordance",
     quality.trim_outlier_samples: "outlier_samples",
     quality.quality_threshold_sweep: "threshold_sweep",
+    quality.freeze_analysis_calls: "call_status_counts",
     models.gene_case_control: "case_control_tests",
+    models.recurrent_disease_risk: "pooled_odds_ratios",
     maintenance.extend_gene_db: "added_gene_rows",
     maintenance.refresh_region_overlap: "overlap_changes",
     maintenance.extend_recurrent_catalog: "flag_changes",
