@@ -36,3 +36,14 @@ def from_binaries(strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     _, offsets, content = (strings := strings.cast(pa.binary())).buffers()
     bounds = np.frombuffer(offsets, np.int32, len(strings) + 1, 4 * strings.offset).astype(np.int64)
     return np.frombuffer(content or b"", np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0]
+
+
+def window_sums(values: np.ndarray, size: int) -> np.ndarray:
+    totals = bounds_of(values)
+    return totals[size:] - totals[:-size]
+
+
+def spread(starts: np.ndarray, size: int) -> np.ndarray:
+    """Which positions lie in a run of `size` that begins where `starts` is set."""
+    margin = np.zeros(size - 1, starts.dtype)
+    return window_sums(np.concatenate([margin, starts, margin]), size) > 0

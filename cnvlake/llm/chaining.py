@@ -3,8 +3,12 @@
 Positions count words: `x` in the later text, `y` in its source.
 """
 
+from bisect import bisect_left, bisect_right
+from collections import defaultdict
 from collections.abc import Iterator, Sequence
-from itertools import product
+from dataclasses import dataclass
+from functools import cached_property
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -15,6 +19,42 @@ GAP_COST = 0.05
 _EVEN_EDIT_COST = 2
 
 
+@dataclass(frozen=True)
+class Repeats:
+    """A passage has at least `min_words` words, and at most the share `max_edit_rate` of them edited.
+
+    It begins and ends with a shared seed or with words that mostly agree: what merely stands beside a repeat
+    does not lengthen it. An `exhaustive` search compares all documents that share a seed, at quadratic cost.
+    """
+
+    min_words: int = 50
+    max_edit_rate: float = 0.2
+    exhaustive: bool = False
+
+    def __post_init__(self):
+        if not 0 < self.max_edit_rate < 0.5 or self.min_words < 2:
+            raise ValueError("Expected 0 < max_edit_rate < 0.5, and min_words of at least 2")
+
+    @cached_property
+    def seed_words(self) -> int:
+        """The greatest k for which every passage keeps k of its k-mers intact. An edit breaks at most k."""
+        return int((self.min_words + 1) / (self.min_words * self.max_edit_rate + 2))
+
+    @cached_property
+    def max_edits(self) -> int:
+        """The edits that the shortest passage may have."""
+        return int(self.min_words * self.max_edit_rate + 1e-9)
+
+    def may_share_enough(self, is_shared: np.ndarray, k: int) -> np.ndarray:
+        """For each window of `min_words`, whether a passage around it could share only the k-mers that `is_shared` marks.
+
+        Of the n - k + 1 in a passage of n words, at most k times `max_edit_rate` times n are broken.
+        """
+        totals = np.concatenate([[0], np.cumsum(is_shared - (1 - k * self.max_edit_rate))])
+        size, allowance = self.min_words - k + 1, (k - 1) * k * self.max_edit_rate + 1e-6
+        return np.maximum.accumulate(totals[::-1])[::-1][size:] + allowance >= np.minimum.accumulate(totals)[:-size]
+
+
 class Match(NamedTuple):
     """Seeds on one diagonal, of which the first starts at (`x`, `y`) and the last `span` words later."""
 
@@ -31,6 +71,15 @@ class Alignment(NamedTuple):
     edits: int
 
 
+class _Cut(NamedTuple):
+    """A place beside one `anchor` of a chain where a passage may begin or end, and the chain's `edits` up to it."""
+
+    anchor: int
+    x: int
+    y: int
+    edits: int
+
+
 class PrefixMaximum:
     """A Fenwick tree over scored items: the best one among the first positions, in logarithmic time."""
 
@@ -89,73 +138,114 @@ def best_chains(matches: Sequence[Match], seed_words: int, min_score: float) ->
             yield chain[::-1]
 
 
-def align_chain(
-    words: list[int], source: list[int], anchors: Sequence[tuple[int, int]], edit_cost: float, min_words: int
-) -> Iterator[Alignment]:
-    """The alignments of at least `min_words` words, and at least `edit_cost` words for each edit.
+def align_chain(words: list[int], source: list[int], chain: Sequence[Match], repeats: Repeats) -> Iterator[Alignment]:
+    """The passages along a chain.
 
-    They grow outwards from the first anchor, and anew from the next one wherever the texts drift apart.
-    Both ends are chosen together, so that a clean stretch on one side pays for edits on the other.
+    The words between two anchors are aligned from end to end, however many of them differ, so clean stretches
+    on either side pay for a burst of edits. Beyond the outer anchors, and into wide gaps, it is extended freely.
     """
-    if not _shares_enough_words(words, source, edit_cost, min_words):
-        return
-    reached = 0
-    for x, y in anchors:
-        if x < reached:
-            continue
-        before = _extend(words, source, x - 1, y - 1, -1, x, y, edit_cost, min_words)
-        after = _extend(words, source, x, y, 1, len(words) - x, len(source) - y, edit_cost, min_words)
-        # The best end of either side nearly always fits. Only otherwise are all combinations tried.
-        for ends in ([(max(before, key=_gain), max(after, key=_gain))], product(before, after)):
-            fitting = (
-                (left, right)
-                for left, right in ends
-                if left[0] + right[0] >= max(min_words, edit_cost * (left[2] + right[2]))
-            )
-            if best := max(fitting, key=lambda pair: _gain(pair[0]) + _gain(pair[1]), default=None):
-                (left, up, edits_before), (right, down, edits_after) = best
-                reached = x + right
-                yield Alignment(x - left, reached, y - up, y + down, edits_before + edits_after)
-                break
+    anchors = list(_disjoint(words, source, chain, repeats.seed_words))
+    starts, ends, edits = [], [], 0
+    borders = [(0, 0, 0), *anchors, (len(words), len(source), 0)]
+    for number, ((x, y, length), (next_x, next_y, _)) in enumerate(pairwise(borders)):
+        x, y = x + length, y + length
+        gap = words[x:next_x], source[y:next_y]
+        cost = edit_distance(*gap) if 0 < number < len(anchors) else None
+        if cost is not None and cost <= repeats.seed_words:
+            gap = [], []
+        if number > 0:
+            ends += [_Cut(number - 1, x + dx, y + dy, edits + spent) for dx, dy, spent in _extend(*gap, repeats)]
+        edits += cost or 0
+        if number < len(anchors):
+            backwards = _extend(gap[0][::-1], gap[1][::-1], repeats)[::-1]
+            starts += [_Cut(number, next_x - dx, next_y - dy, edits - spent) for dx, dy, spent in backwards]
+
+    pending = [(starts, ends)]
+    while pending:
+        starts, ends = cuts = pending.pop()
+        if best := _best_passage(starts, ends, repeats):
+            start, end = best
+            yield Alignment(start.x, end.x, start.y, end.y, end.edits - start.edits)
+            pending.append([[cut for cut in side if cut.anchor < start.anchor] for side in cuts])
+            pending.append([[cut for cut in side if cut.anchor > end.anchor] for side in cuts])
+
+
+def edit_distance(one: list[int], other: list[int]) -> int:
+    """The fewest substitutions, insertions and deletions, with a column of the table in two integers (Myers 1999)."""
+    if one == other:
+        return 0
+    places = defaultdict(int)
+    for place, word in enumerate(one):
+        places[word] |= 1 << place
+    rises = rows = (1 << len(one)) - 1
+    falls = 0
+    for word in other:
+        equal = places[word] | falls
+        level = ((equal & rises) + rises ^ rises) | equal
+        grown, shrunk = (falls | ~(level | rises)) << 1 | 1, (rises & level) << 1
+        rises, falls = (shrunk | ~(level | grown)) & rows, grown & level & rows
+    return len(other) + rises.bit_count() - falls.bit_count()
+
 
+def _disjoint(words: list[int], source: list[int], chain: Sequence[Match], seed_words: int) -> Iterator[tuple]:
+    """The start in both texts and the length of each match, less what the one before covers. Chance hashes fall away."""
+    x_end = y_end = 0
+    for x, y, span in chain:
+        overlap = max(x_end - x, y_end - y, 0)
+        x, y, length = x + overlap, y + overlap, span + seed_words - overlap
+        if length > 0 and words[x : x + length] == source[y : y + length]:
+            x_end, y_end = x + length, y + length
+            yield x, y, length
 
-def _shares_enough_words(words: list[int], source: list[int], edit_cost: float, min_words: int) -> bool:
-    """A word that the source lacks is an edit in any alignment. Some stretch must be long enough to pay for its own."""
-    known = set(source)
-    scores = np.cumsum([0, *[1 if word in known else 1 - edit_cost for word in words]])
-    return bool((scores[min_words:] >= np.minimum.accumulate(scores)[:-min_words] - 1e-6).any())
+
+def _best_passage(starts: list[_Cut], ends: list[_Cut], repeats: Repeats) -> tuple[_Cut, _Cut] | None:
+    """Of all pairs of cuts that enclose a passage, the one of the greatest gain."""
+
+    def allowance(cut: _Cut) -> float:
+        return round(cut.x * repeats.max_edit_rate - cut.edits, 6)
+
+    allowances = sorted(map(allowance, starts))
+    tree, admitted, found = PrefixMaximum(len(starts)), 0, []
+    for end in ends:
+        while admitted < len(starts) and starts[admitted].anchor <= end.anchor:
+            if (start := starts[admitted]).x > end.x - repeats.min_words:
+                break
+            tree.offer(bisect_left(allowances, allowance(start)), -_gain(start[1:]), len(starts) - admitted)
+            admitted += 1
+        score, from_last = tree.best_before(bisect_right(allowances, allowance(end)))
+        if from_last > 0:
+            found.append((score + _gain(end[1:]), starts[-from_last], end))
+    return max(found)[1:] if found else None
 
 
 def _gain(end: tuple[int, int, int]) -> float:
     return (end[0] + end[1]) / 2 - _EVEN_EDIT_COST * end[2]
 
 
-def _extend(
-    words: list[int],
-    source: list[int],
-    x: int,
-    y: int,
-    direction: int,
-    x_room: int,
-    y_room: int,
-    edit_cost: float,
-    patience: int,
-) -> list[tuple[int, int, int]]:
-    """Where an alignment from (`x`, `y`) may end: how far it gets in either text, and with how many edits.
-
-    It never ends in a stretch that is mostly edits. A word earns 1, a substitution, insertion or deletion
-    costs `edit_cost`, and the search gives up more than `patience` below its best score. For each number
-    of edits only the furthest point of every diagonal matters (Ukkonen 1985; Zhang et al. 2000).
+def _room(words: list[int], known: set[int]) -> int:
+    """An extension ends on a word that the other text has too, and up to there it has at least half of them."""
+    places = [place for place, word in enumerate(words, start=1) if word in known]
+    return max([place for count, place in enumerate(places, start=1) if 2 * count >= place], default=0)
+
+
+def _extend(words: list[int], source: list[int], repeats: Repeats) -> list[tuple[int, int, int]]:
+    """Where an alignment of the two beginnings may end: how far it gets in either text, and with how many edits.
+
+    It never ends in a stretch that is mostly edits. The search gives up when it has overspent by all the edits
+    of a shortest passage. For each number of edits only the furthest point of every diagonal matters
+    (Ukkonen 1985; Zhang et al. 2000).
     """
+    x_room, y_room = _room(words, set(source)), _room(source, set(words))
+    shorter, edit_cost, patience = min(x_room, y_room), 1 / repeats.max_edit_rate, repeats.min_words
     best_score, ends, edits, wave = 0.0, [], 0, {0: 0}
-    while wave:
+    while wave and (not ends or _gain((shorter, shorter + edits, edits)) >= _gain(ends[-1])):
         following: dict[int, int] = {}
         furthest, end = -1.0, None
         for diagonal, i in wave.items():
             limit = min(x_room, y_room + diagonal)
             if i > limit:
                 continue
-            while i < limit and words[x + direction * i] == source[y + direction * (i - diagonal)]:
+            while i < limit and words[i] == source[i - diagonal]:
                 i += 1
             length = i - diagonal / 2
             score = length - edit_cost * edits

@@ -1,92 +1,73 @@
 """Finding and removing passages that repeat an earlier document, word for word or with edits.
 
-1. Every word k-mer of a text is a seed. Every seed is joined to its first occurrence in
-   the corpus, so a passage in n documents makes n - 1 pairs of documents rather than n² / 2.
-2. The matches of each pair are chained (`chaining`), and chance matches fall away.
-3. Only the words around the remaining chains are fetched, and aligned.
-4. A passage's seeds may first occur in different documents, none of which holds all of it. So the
+1. Identical texts are reduced to their first copy.
+2. Every word k-mer of the others is a seed. Every seed is joined to its first occurrence in the corpus
+   (`seed_index`), so a passage in n documents makes n - 1 pairs of documents rather than n² / 2.
+3. The matches of each pair are chained (`chaining`). Chance matches fall away, and so do chains that provably
+   have too few shared seeds around them.
+4. The source's words around each remaining chain go to the copy, and are aligned with it.
+5. A passage's seeds may first occur in different documents, none of which holds all of it. So the
    windows that are full of shared seeds but were not aligned are joined again, as seeds of their own.
-5. For edited copies of such a passage, the regions that are rich in shared seeds and still open are joined
-   among themselves, chained and aligned: each seed with its first holder there, then with every earlier one.
+6. Edited copies of such a passage are paired with it by `hidden_sources`, and chained and aligned likewise.
 """
 
 import re
+from collections import defaultdict
 from collections.abc import Iterator
-from dataclasses import dataclass
 from functools import partial
-from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cnvlake.llm.arrays import bounds_of, from_lists, ranges, to_lists
-from cnvlake.llm.chaining import Match, align_chain, best_chains
+from cnvlake.llm import hidden_sources
+from cnvlake.llm.arrays import from_lists, ranges, to_binaries, window_sums
+from cnvlake.llm.chaining import Match, Repeats, align_chain, best_chains
 from cnvlake.llm.corpus import one_text_per_id, row_key, with_text, wrapped
-from cnvlake.llm.seed_index import first_matches
+from cnvlake.llm.seed_index import Routing, Runs, first_runs
 from cnvlake.llm.tasks import map_batches, map_texts
-from cnvlake.llm.words import Words, hash_words, span_hashes
+from cnvlake.llm.words import hash_words, span_hashes
 from cnvlake.operators.lookup import Lookup
-from cnvlake.session import checkpoint
+from cnvlake.session import checkpoint, checkpoint_with_total, shuffle_partitions
 
-_SEEDS = "doc_id bigint, seeds array<bigint>, positions array<int>"
-_OPEN_SEEDS = f"{_SEEDS}, open array<boolean>, hidden array<boolean>"
 _PASSAGES = (
     "doc_id bigint, start_word int, end_word int, "
     "source_doc_id bigint, source_start_word int, source_end_word int, n_edits int"
 )
-_FIRST_OCCURRENCE = ("min(doc_id) AS source", "min_by(x, doc_id) AS y")
-_MATCHES = "sort_array(collect_list(struct(source, x, y))) AS matches"
+_CHAINS = "doc_id bigint, source bigint, start int, end int, matches array<int>"
 # Excerpts start and end on multiples of this, so that all copies of a passage ask for the same one.
-_EXCERPT_GRID = 32
-# A lone seed is mostly a common phrase. A chain is aligned if it scores this many times as much.
+_EXCERPT_GRID = 8
+# A lone seed is mostly a common phrase. With its first holder, a chain is aligned if it scores this many times as much.
 _WEAKEST_CHAIN = 1.5
-# A window is rich in seeds if this share of its words lies in seeds that earlier documents hold.
-_RICH_SHARE = 0.4
+# With so few bits, about one short seed in ten thousand meets a stranger, which alignment rejects.
+_SHORT_SEED_BITS = 32
+_WINDOW_SEED_BITS = 63
+_WORD_HASH = np.dtype(np.uint32)
 _WORD = re.compile(r"\S+\s*")
 
 
-@dataclass(frozen=True)
-class Repeats:
-    """A passage has at least `min_words` words, and at most the share `max_edit_rate` of them edited.
-
-    Its first and last words are not mostly edits: what merely stands beside a repeat does not lengthen it.
-    """
-
-    min_words: int = 50
-    max_edit_rate: float = 0.2
-
-    def __post_init__(self):
-        if not 0 < self.max_edit_rate < 0.5 or self.min_words < 2:
-            raise ValueError("Expected 0 < max_edit_rate < 0.5, and min_words of at least 2")
-
-    @property
-    def seed_words(self) -> int:
-        """The greatest k for which every passage keeps k of its k-mers intact. An edit breaks at most k."""
-        return int((self.min_words + 1) / (self.min_words * self.max_edit_rate + 2))
-
-
-def find_passages(docs: DataFrame, repeats: Repeats = Repeats()) -> DataFrame:
+def find_passages(docs: DataFrame, repeats: Repeats = Repeats(), routing: Routing = Routing()) -> DataFrame:
     """One row per passage of `doc_id` that repeats one of `source_doc_id`, which is the smaller id.
 
     Both places are given as `start_word` and `end_word`, from 0 and with the end excluded, and `n_edits`
     counts the words replaced, inserted or deleted. Passages of one document may overlap. Whatever the
     seeds, every run of `min_words` words that several documents share is covered in all of them but
-    at most one. An edited copy keeps enough seeds for a chain wherever its edits fall. It can still
-    be missed if all of them also occur before its source, and either text has few other such seeds.
+    at most one. An edited copy keeps enough seeds for a chain wherever its edits fall. It can still be missed
+    if nearly all of them also occur before its source, unless `repeats` asks for an exhaustive search.
 
-    Letter case and the kind of white space are ignored, and so are repeats within one document. Null,
-    empty and short texts have no passages. Rows without an id take no part, and rows that share an id
-    are one document (`corpus.one_text_per_id`).
+    Letter case and the kind of white space are ignored, and so are repeats within one document. Null, empty
+    and short texts have no passages, and long ones are searched whole. Of equally good sources the smallest id
+    is named. Rows without an id take no part, and rows that share an id are one document
+    (`corpus.one_text_per_id`). Other columns are ignored, whatever their names. An empty table gives no rows.
     """
-    return _passages(one_text_per_id(docs), repeats)
+    return _passages(one_text_per_id(docs), repeats, routing)
 
 
 def remove_passages(docs: DataFrame, repeats: Repeats = Repeats()) -> DataFrame:
-    """`docs` without the words that `find_passages` covers. All rows stay, and null stays null."""
+    """`docs` without the words that `find_passages` covers. All rows and columns stay, and null stays null."""
     unique = one_text_per_id(docs)
-    cuts = _spans_by_document(_passages(unique, repeats)).join(unique.select("doc_id", row_key()), "doc_id")
+    cuts = _spans_by_document(_passages(unique, repeats, Routing())).join(unique.select("doc_id", row_key()), "doc_id")
 
     @F.arrow_udf("string")
     def shortened(column: pa.Array, spans: pa.Array) -> pa.Array:
@@ -99,82 +80,77 @@ def remove_passages(docs: DataFrame, repeats: Repeats = Repeats()) -> DataFrame:
     return rows.select(with_text(F.col("row"), F.col("text"), docs.columns).alias("row")).select("row.*")
 
 
-def _passages(docs: DataFrame, repeats: Repeats) -> DataFrame:
-    matches = checkpoint(first_matches(docs, partial(_short_seeds, repeats)))
-    aligned = checkpoint(_aligned(matches, docs, repeats))
+def _passages(docs: DataFrame, repeats: Repeats, routing: Routing) -> DataFrame:
+    digests = docs.selectExpr("doc_id", "unhex(md5(text)) AS digest", "octet_length(text) AS size")
+    digests, text_bytes = checkpoint_with_total(digests, "size")
+    groups = digests.groupBy("digest").agg(F.min("doc_id").alias("source"), F.max("doc_id").alias("last"))
+    copies = Lookup(groups.where("source < last"), ["digest"]).join(digests, where="source < doc_id")
+    copies = Lookup(copies.select("doc_id", "source"), ["doc_id"])
 
-    progress = _with_spans(matches.selectExpr("doc_id", "matches.x"), aligned)
-    open_windows = map_batches(progress, partial(_open_windows, repeats), "doc_id bigint, edges array<int>")
-    revisited = Lookup(open_windows, ["doc_id"]).join(docs, may_be_skewed=False)
-    long_seeds = checkpoint(map_texts(revisited, partial(_window_seeds, repeats), _SEEDS))
-    exact = checkpoint(map_batches(_first_occurrences(long_seeds), partial(_exact_runs, repeats), _PASSAGES))
-    found = _with_hidden_sources(aligned.union(exact), matches, docs, repeats)
+    originals = copies.join(docs, "anti", may_be_skewed=False)
+    runs = checkpoint(first_runs(originals, text_bytes, partial(_short_seeds, repeats), _SHORT_SEED_BITS, routing))
+    found = _aligned(map_batches(runs, partial(_chains_to_first_holders, repeats), _CHAINS), docs, repeats)
+    found = found.union(_exact_windows(_with_spans(runs, found), docs, repeats, routing))
+    found = _with_hidden_sources(found, runs, docs, repeats).union(_whole_copies(copies.table, docs, repeats))
 
     earliest = F.expr("min(struct(source_doc_id, source_start_word, source_end_word, n_edits)) AS source")
     return found.groupBy("doc_id", "start_word", "end_word").agg(earliest).selectExpr("* EXCEPT (source)", "source.*")
 
 
-def _aligned(matches: DataFrame, docs: DataFrame, repeats: Repeats) -> DataFrame:
-    side = "struct<doc_id: bigint, start: int, end: int, anchors: array<int>>"
-    chains = checkpoint(map_batches(matches, partial(_chains, repeats), f"copy {side}, source {side}"))
-    return map_batches(_with_words(chains, docs), partial(_align, repeats), _PASSAGES)
+def _whole_copies(copies: DataFrame, docs: DataFrame, repeats: Repeats) -> DataFrame:
+    n_words = f"int(length(words) DIV {_WORD_HASH.itemsize}) AS n_words"
+    sizes = _words(docs, copies.select("source")).selectExpr("doc_id AS source", n_words)
+    long_enough = Lookup(sizes.where(f"n_words >= {repeats.min_words}"), ["source"])
+    return long_enough.join(copies).selectExpr("doc_id", "0", "n_words", "source", "0", "n_words", "0")
 
 
-def _with_hidden_sources(aligned: DataFrame, matches: DataFrame, docs: DataFrame, repeats: Repeats) -> DataFrame:
-    """`aligned`, and the passages whose source is hidden because its seeds first occur in scattered fragments.
+def _aligned(chains: DataFrame, docs: DataFrame, repeats: Repeats) -> DataFrame:
+    """An excerpt is cut only once, however many copies ask for it, and the words of a copy stay where they are."""
+    chains = checkpoint(chains)
+    # Both joins share this one shuffle. Alignment is slow for its size, so its partitions must not be merged.
+    words = _words(docs, _both_ends(chains)).repartition(shuffle_partitions(docs.sparkSession), "doc_id").hint("merge")
+    place = ["source", "start", "end"]
+    cut = f"substring(words, {_WORD_HASH.itemsize} * start + 1, {_WORD_HASH.itemsize} * (end - start)) AS excerpt"
+    excerpts = chains.select(*place).distinct().join(words, F.expr("source = doc_id")).selectExpr(*place, cut)
+    gathered = F.expr("collect_list(struct(source, start, matches, excerpt)) AS chains")
+    by_copy = chains.join(excerpts.hint("merge"), place).groupBy("doc_id").agg(gathered)
+    return checkpoint(map_batches(by_copy.join(words, "doc_id"), partial(_align, repeats), _PASSAGES))
 
-    Joining each seed to its first hidden holder settles a crowd of copies in linear time. What remains open
-    meets every holder that remains hidden, so that no number of earlier fragments can keep the two apart.
-    """
 
-    def open_seeds(matches, aligned):
-        progress = _with_spans(matches, aligned)
-        regions = checkpoint(map_batches(progress, partial(_open_seeds, repeats), _OPEN_SEEDS))
-        # Of equals, `min_by` keeps the last, which is then a seed's first place in its source.
-        fields = "inline(reverse(arrays_zip(seeds, positions, open, hidden))) AS (seed, x, is_open, is_hidden)"
-        return regions.selectExpr("doc_id", fields)
+def _exact_windows(progress: DataFrame, docs: DataFrame, repeats: Repeats, routing: Routing) -> DataFrame:
+    open_windows = map_batches(progress, partial(_open_windows, repeats), "doc_id bigint, edges array<int>")
+    revisited = Lookup(open_windows, ["doc_id"]).join(docs, may_be_skewed=False)
+    revisited, text_bytes = checkpoint_with_total(revisited, "octet_length(text)")
+    runs = first_runs(revisited, text_bytes, partial(_window_seeds, repeats), _WINDOW_SEED_BITS, routing)
+    return checkpoint(map_batches(checkpoint(runs), partial(_exact_runs, repeats), _PASSAGES))
+
 
-    def with_earlier(seeds, holders):
-        later = seeds.join(checkpoint(holders).hint("merge"), "seed").where("source < doc_id")
-        return checkpoint(later.groupBy("doc_id").agg(F.expr(_MATCHES)))
+def _with_hidden_sources(found: DataFrame, runs: DataFrame, docs: DataFrame, repeats: Repeats) -> DataFrame:
+    for paired in (hidden_sources.with_first_holders, hidden_sources.with_all_holders):
+        pairs = paired(hidden_sources.signatures(_with_spans(runs, found), repeats))
+        if pairs.isEmpty():
+            break
+        # A document that is in no pair with a first holder is in none at all.
+        runs = checkpoint(Lookup(_both_ends(pairs).distinct(), ["doc_id"]).join(runs, "semi", may_be_skewed=False))
+        met = pairs.join(runs.toDF("source", "source_runs").hint("merge"), "source").join(runs.hint("merge"), "doc_id")
+        found = found.union(_aligned(map_batches(met, partial(_chains_of_pairs, repeats), _CHAINS), docs, repeats))
+    return found
 
-    seeds = open_seeds(matches, aligned)
-    matches = with_earlier(seeds, seeds.where("is_hidden").groupBy("seed").agg(*map(F.expr, _FIRST_OCCURRENCE)))
-    if matches.isEmpty():
-        return aligned
-    aligned = aligned.union(checkpoint(_aligned(matches, docs, repeats)))
 
-    seeds = open_seeds(matches, aligned)
-    holders = seeds.where("is_hidden").groupBy("seed", F.col("doc_id").alias("source")).agg(F.min("x").alias("y"))
-    matches = with_earlier(seeds.where("is_open"), holders)
-    return aligned if matches.isEmpty() else aligned.union(_aligned(matches, docs, repeats))
+def _both_ends(pairs: DataFrame) -> DataFrame:
+    return pairs.selectExpr("explode(array(doc_id, source)) AS doc_id")
 
 
-def _first_occurrences(seeded: DataFrame) -> DataFrame:
-    """Per document, the sorted `matches` (source, x, y) of its shared seeds. It is their source itself if it is first.
+def _words(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The hashed `words` of at least the `wanted` documents. Texts are never shuffled to pick those out."""
 
-    A frequent seed is reduced to one row by every task before the shuffle, and the join back to its
-    occurrences is between two plain exchanges, which lets adaptive execution split it.
-    """
-    seeds = seeded.selectExpr("doc_id", "inline(arrays_zip(seeds, positions)) AS (seed, x)")
-    firsts = seeds.groupBy("seed").agg(*map(F.expr, _FIRST_OCCURRENCE), F.max("doc_id").alias("last"))
-    shared = checkpoint(firsts.where("source < last").drop("last"))
-    return seeds.join(shared.hint("merge"), "seed").groupBy("doc_id").agg(F.expr(_MATCHES))
-
-
-def _with_words(chains: DataFrame, docs: DataFrame) -> DataFrame:
-    """Each chain as `sides`, the source first, with the word hashes of its excerpt. An excerpt is cut only once."""
-    sides = chains.selectExpr("monotonically_increasing_id() AS chain", "copy", "source").selectExpr(
-        "chain", "inline(array(copy, source))"
-    )
-    requests = sides.groupBy("doc_id").agg(F.expr("collect_set(array(start, end)) AS excerpts"))
-    wanted = Lookup(requests, ["doc_id"]).join(docs, may_be_skewed=False)
-    excerpts = map_texts(wanted, _cut_excerpts, "doc_id bigint, start int, end int, words binary")
-    return (
-        sides.join(excerpts.hint("merge"), ["doc_id", "start", "end"])
-        .groupBy("chain")
-        .agg(F.expr("sort_array(collect_list(struct(doc_id, start, anchors, words))) AS sides"))
-    )
+    def hashed(batch):
+        words = hash_words(batch["text"])
+        content = to_binaries(words.hashes.astype(_WORD_HASH), words.bounds * _WORD_HASH.itemsize)
+        return {"doc_id": batch["doc_id"], "words": content}
+
+    ids = Lookup(wanted.toDF("doc_id").distinct(), ["doc_id"])
+    return map_texts(ids.join(docs, "semi") if ids.is_small else docs, hashed, "doc_id bigint, words binary")
 
 
 def _spans_by_document(passages: DataFrame) -> DataFrame:
@@ -189,129 +165,109 @@ def _short_seeds(repeats: Repeats, batch: pa.RecordBatch) -> tuple[np.ndarray, n
     words = hash_words(batch["text"])
     lengths = np.diff(words.bounds)
     # A source is shorter than its copy by the words that were inserted.
-    may_match = lengths >= repeats.min_words - repeats.min_words * repeats.max_edit_rate
-    counts = np.where(may_match, lengths - repeats.seed_words + 1, 0)
+    counts = np.where(lengths >= repeats.min_words - repeats.max_edits, lengths - repeats.seed_words + 1, 0)
     hashes = span_hashes(words.hashes, ranges(words.bounds[:-1], counts), repeats.seed_words)
     return batch["doc_id"].to_numpy().repeat(counts), ranges(np.zeros_like(counts), counts), hashes
 
 
-def _window_seeds(repeats: Repeats, batch: pa.RecordBatch) -> dict:
+def _window_seeds(repeats: Repeats, batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     words = hash_words(batch["text"])
-    doc = batch["edges"].value_parent_indices().to_numpy()[::2]
-    starts, ends = from_lists(batch["edges"])[0].reshape(-1, 2).T + words.bounds[doc]
-    ends = np.minimum(ends, words.bounds[doc + 1] - repeats.min_words + 1)
-    chosen = ranges(starts, np.maximum(ends - starts, 0))
-    return _seed_columns(batch, words, chosen, span_hashes(words.hashes, chosen, repeats.min_words))
-
+    row = batch["edges"].value_parent_indices().to_numpy()[::2]
+    starts, ends = from_lists(batch["edges"])[0].reshape(-1, 2).T
+    row, x = row.repeat(ends - starts), ranges(starts, ends - starts)
+    return batch["doc_id"].to_numpy()[row], x, span_hashes(words.hashes, words.bounds[row] + x, repeats.min_words)
 
-def _seed_columns(batch: pa.RecordBatch, words: Words, chosen: np.ndarray, seeds: np.ndarray) -> dict:
-    bounds = chosen.searchsorted(words.bounds)
-    positions = (chosen - words.bounds[:-1].repeat(np.diff(bounds))).astype(np.int32)
-    return {
-        "doc_id": batch["doc_id"],
-        "seeds": to_lists(seeds.view(np.int64), bounds),
-        "positions": to_lists(positions, bounds),
-    }
 
+def _by_source(borrowed: Runs) -> dict[int, list[Match]]:
+    matches = defaultdict(list)
+    for source, *match in zip(*(field.tolist() for field in borrowed)):
+        matches[source].append(Match(*match))
+    return matches
 
-def _diagonal_runs(
-    batch: pa.RecordBatch, seed_words: int, min_score: float = 0
-) -> Iterator[tuple[int, int, list[Match]]]:
-    """For each document and other source, its matches, with neighbours on one diagonal fused.
-
-    Pairs whose matches together hold fewer than `min_score` words are left out, as no chain could score that.
-    """
-    doc = batch["doc_id"].take(batch["matches"].value_parent_indices()).to_numpy()
-    columns = [doc, *(field.to_numpy() for field in batch["matches"].flatten().flatten())]
-    doc, source, x, y = (column[columns[0] != columns[1]] for column in columns)
-    is_edge = np.ones(len(x) + 1, bool)
-    is_edge[1:-1] = (doc[1:] != doc[:-1]) | (source[1:] != source[:-1])
-    pair = is_edge.cumsum()
-    is_edge[1:-1] |= (np.diff(x - y) != 0) | (np.diff(x) > 1)
-    edges = np.flatnonzero(is_edge)
-    first, last = edges[:-1], edges[1:] - 1
-    may_score = np.bincount(pair[first], x[last] - x[first] + seed_words)[pair[first]] >= min_score
-    first, last = first[may_score], last[may_score]
-    runs = np.column_stack([doc[first], source[first], x[first], y[first], x[last] - x[first]]).tolist()
-    for (doc_id, source_id), of_pair in groupby(runs, lambda run: run[:2]):
-        yield doc_id, source_id, [Match(*run[2:]) for run in of_pair]
-
-
-def _chains(repeats: Repeats, batch: pa.RecordBatch) -> Iterator[tuple]:
-    """Each chain's anchors in the copy and in the source, with the excerpt around them that alignment needs."""
-
-    def side(doc_id, anchors, last_span):
-        start = max(anchors[0] - repeats.min_words, 0)
-        end = anchors[-1] + last_span + repeats.seed_words + repeats.min_words
-        return doc_id, start - start % _EXCERPT_GRID, end + -end % _EXCERPT_GRID, anchors
 
+def _chains_to_first_holders(repeats: Repeats, batch: pa.RecordBatch) -> Iterator[tuple]:
+    """Besides its chain, a source may share the seeds that first occur before it, but no others."""
     min_score = _WEAKEST_CHAIN * repeats.seed_words
-    for doc_id, source_id, matches in _diagonal_runs(batch, repeats.seed_words, min_score):
-        weak = [match for match in matches if match.span + repeats.seed_words < min_score]
-        for chain in (*best_chains(matches, repeats.seed_words, min_score), *_periodic_chains(repeats, weak)):
-            xs, ys, spans = zip(*chain)
-            yield side(doc_id, xs, spans[-1]), side(source_id, ys, spans[-1])
-
-
-def _periodic_chains(repeats: Repeats, matches: list[Match]) -> Iterator[list[Match]]:
-    """A word or two said over and over meet the same place of their source each time, so their chain cannot advance."""
-    for _, group in groupby(sorted(matches, key=lambda match: match.y), lambda match: match.y):
-        if len(chain := list(group)) * 2 >= repeats.seed_words:
-            yield chain
-            # What is left at the end may be too short for a passage of its own.
-            if chain[0].x < (last_start := chain[-1].x - repeats.min_words):
-                yield [match for match in chain if match.x >= last_start]
+    for doc_id, runs in zip(batch["doc_id"].to_pylist(), Runs.each(batch["runs"])):
+        sources, x, _ = runs.seeds()
+        first_holder = np.full(x[-1] + repeats.min_words, doc_id)
+        first_holder[x] = sources
+        _, number = np.unique(runs.source, return_inverse=True)
+        may_score = np.bincount(number, runs.span + repeats.seed_words)[number] >= min_score
+        for source, matches in _by_source(runs.where(may_score & (runs.source != doc_id))).items():
+            for chain in _chains(repeats, matches, min_score):
+                if _may_be_in_passage(repeats, chain, first_holder, source):
+                    yield _request(repeats, doc_id, source, chain)
+
+
+def _chains_of_pairs(repeats: Repeats, batch: pa.RecordBatch) -> Iterator[tuple]:
+    ids = batch["doc_id"].to_pylist(), batch["source"].to_pylist()
+    for doc_id, source, *runs in zip(*ids, Runs.each(batch["runs"]), Runs.each(batch["source_runs"])):
+        if matches := hidden_sources.common_matches(*runs):
+            is_lacking = np.ones(matches[-1].x + matches[-1].span + repeats.min_words, bool)
+            for x, _, span in matches:
+                is_lacking[x : x + span + 1] = False
+            for chain in _chains(repeats, matches, repeats.seed_words):
+                if _may_be_in_passage(repeats, chain, is_lacking, False):
+                    yield _request(repeats, doc_id, source, chain)
+
+
+def _chains(repeats: Repeats, matches: list[Match], min_score: float) -> Iterator[list[Match]]:
+    """The best chains of one pair of documents.
+
+    A word or two said over and over meet the same place of their source each time, so their chain cannot advance.
+    Alignment starts anew from such a match at every half passage.
+    """
+    if len(matches) == 1:
+        yield from [matches] * (matches[0].span + repeats.seed_words >= min_score)
+        return
+    by_place, chained, periodic = defaultdict(list), [], []
+    for match in matches:
+        by_place[match.y, match.span].append(match)
+    for (_, span), alike in by_place.items():
+        if len(alike) > 1 and span + repeats.seed_words < _WEAKEST_CHAIN * repeats.seed_words:
+            # The steps are counted from the end, where what is left may be too short for a passage of its own.
+            steps = {(alike[-1].x - match.x) // (repeats.min_words // 2): match for match in alike}
+            alike = sorted({alike[0], *steps.values()})
+            periodic += alike
+        chained += alike
+    chains = list(best_chains(chained, repeats.seed_words, min_score))
+    alone = {chain[0] for chain in chains if len(chain) == 1}
+    yield from chains + [[match] for match in periodic if match not in alone]
+
+
+def _may_be_in_passage(repeats: Repeats, chain: list[Match], marks: np.ndarray, highest: int) -> bool:
+    """Whether a passage could touch the chain, if it can share only the seeds whose mark is at most `highest`.
+
+    Of a passage twice as long as the shortest, one half is a passage too, so longer ones need not be tried.
+    """
+    first, last = chain[0].x, chain[-1].x + chain[-1].span
+    start = max(first - 2 * repeats.min_words, 0)
+    windows = repeats.may_share_enough(marks[start : last + 2 * repeats.min_words] <= highest, repeats.seed_words)
+    return windows[max(first - start + repeats.seed_words - repeats.min_words, 0) : last - start + 1].any()
 
 
-def _cut_excerpts(batch: pa.RecordBatch) -> Iterator[tuple]:
-    documents = zip(batch["doc_id"].to_pylist(), hash_words(batch["text"]).by_text(), batch["excerpts"].to_pylist())
-    for doc_id, words, excerpts in documents:
-        for start, end in excerpts:
-            yield doc_id, start, end, words[start:end].astype(np.uint32).tobytes()
+def _request(repeats: Repeats, doc_id: int, source: int, chain: list[Match]) -> tuple:
+    start = max(chain[0].y - repeats.min_words, 0)
+    end = chain[-1].y + chain[-1].span + repeats.seed_words + repeats.min_words
+    numbers = [number for match in chain for number in match]
+    return doc_id, source, start - start % _EXCERPT_GRID, end + -end % _EXCERPT_GRID, numbers
 
 
 def _align(repeats: Repeats, batch: pa.RecordBatch) -> Iterator[tuple]:
-    for sides in batch["sides"]:
-        source, copy = sides.as_py()
-        x, y = copy["start"], source["start"]
-        anchors = [(one - x, other - y) for one, other in zip(copy["anchors"], source["anchors"])]
-        words = [np.frombuffer(side["words"], np.uint32).tolist() for side in (copy, source)]
-        alignments = align_chain(*words, anchors, 1 / repeats.max_edit_rate, repeats.min_words)
-        for x_start, x_end, y_start, y_end, edits in alignments:
-            yield copy["doc_id"], x + x_start, x + x_end, source["doc_id"], y + y_start, y + y_end, edits
-
-
-def _open_seeds(repeats: Repeats, batch: pa.RecordBatch) -> Iterator[tuple]:
-    """The borrowed seeds, which an earlier document holds too, of the windows that may be a copy or a hidden source.
-
-    A seed is `open` if it has an uncovered word and lies in a window that is rich in borrowed seeds. A `hidden`
-    window is borrowed from end to end, but for as many words as may be edited, and lies in no single passage.
-    """
-    size = repeats.min_words
-    for doc_id, matches, spans in zip(batch["doc_id"].to_pylist(), batch["matches"], batch["spans"].to_pylist()):
-        columns = [field.to_numpy() for field in matches.values.flatten()]
-        source, x, y = (column[columns[0] != doc_id] for column in columns)
-        if len(x) * repeats.seed_words < _RICH_SHARE * size:
-            continue
-        is_borrowed = _spread(np.bincount(x, minlength=size), repeats.seed_words)
-        n_borrowed = _window_sums(is_borrowed, size)
-        is_hidden = size - n_borrowed <= size * repeats.max_edit_rate
-        is_hidden &= is_borrowed[: 1 - size] & is_borrowed[size - 1 :]
-        is_open = np.ones(len(is_borrowed), bool)
-        for start, end in spans or ():
-            is_open[start:end] = is_hidden[start : end - size + 1] = False
-        is_rich = n_borrowed >= _RICH_SHARE * size
-        in_copy, in_hidden = (_spread(starts, size - repeats.seed_words + 1)[x] for starts in (is_rich, is_hidden))
-        in_copy &= _window_sums(is_open, repeats.seed_words)[x] > 0
-        if (kept := in_copy | in_hidden).any():
-            # The place of a seed's first occurrence names it as well as its words do.
-            seeds = span_hashes(source[kept].view(np.uint64), np.arange(kept.sum()), 1).view(np.int64) + y[kept]
-            yield doc_id, seeds, x[kept], in_copy[kept], in_hidden[kept]
-
-
-def _spread(starts: np.ndarray, size: int) -> np.ndarray:
-    """Which positions lie in a run of `size` that begins where `starts` is set."""
-    return _window_sums(np.pad(starts, size - 1), size) > 0
+    margin = repeats.min_words + repeats.max_edits + _EXCERPT_GRID
+    for doc_id, content, chains in zip(batch["doc_id"].to_pylist(), batch["words"], batch["chains"]):
+        text = np.frombuffer(content.as_buffer(), _WORD_HASH)
+        for source, y, numbers, excerpt in zip(*(field.to_pylist() for field in chains.values.flatten())):
+            xs, ys, spans = (numbers[field::3] for field in range(3))
+            x = max(xs[0] - margin, 0)
+            words = text[x : xs[-1] + spans[-1] + repeats.seed_words + margin].tolist()
+            source_words = np.frombuffer(excerpt, _WORD_HASH).tolist()
+            is_known = np.fromiter(map(set(source_words).__contains__, words), bool)
+            if repeats.may_share_enough(is_known, 1).any():
+                chain = [Match(one - x, other - y, span) for one, other, span in zip(xs, ys, spans)]
+                for x_start, x_end, y_start, y_end, edits in align_chain(words, source_words, chain, repeats):
+                    yield doc_id, x + x_start, x + x_end, source, y + y_start, y + y_end, edits
 
 
 def _open_windows(repeats: Repeats, batch: pa.RecordBatch) -> Iterator[tuple]:
@@ -320,35 +276,27 @@ def _open_windows(repeats: Repeats, batch: pa.RecordBatch) -> Iterator[tuple]:
     All the seeds of an exact repeat are shared.
     """
     n_seeds = repeats.min_words - repeats.seed_words + 1
-    for doc_id, shared, spans in zip(
-        batch["doc_id"].to_pylist(), batch["x"].to_numpy(zero_copy_only=False), batch["spans"].to_pylist()
-    ):
-        if len(shared) < n_seeds:
+    for doc_id, runs, spans in zip(batch["doc_id"].to_pylist(), Runs.each(batch["runs"]), batch["spans"].to_pylist()):
+        if runs.span.sum() + len(runs.span) < n_seeds:
             continue
-        is_seed = np.bincount(shared, minlength=shared.max() + repeats.min_words)
-        is_open = np.ones(len(is_seed), bool)
+        is_seed = np.bincount(ranges(runs.x, runs.span + 1))
+        is_open = np.ones(len(is_seed) + repeats.seed_words - 1, bool)
         for start, end in spans or ():
             is_open[start:end] = False
-        has_open_word = _window_sums(is_open, repeats.min_words) > 0
-        is_dense = _window_sums(is_seed, n_seeds) == n_seeds
-        edges = np.flatnonzero(np.diff(has_open_word & is_dense[: len(has_open_word)], prepend=False, append=False))
-        if len(edges):
-            yield doc_id, edges.tolist()
-
-
-def _window_sums(values: np.ndarray, size: int) -> np.ndarray:
-    totals = bounds_of(values)
-    return totals[size:] - totals[:-size]
+        is_wanted = (window_sums(is_open, repeats.min_words) > 0) & (window_sums(is_seed, n_seeds) == n_seeds)
+        if is_wanted.any():
+            yield doc_id, np.flatnonzero(np.diff(is_wanted, prepend=False, append=False)).tolist()
 
 
 def _exact_runs(repeats: Repeats, batch: pa.RecordBatch) -> Iterator[tuple]:
     """Matches of whole windows need no alignment. Those that their two neighbours cover are left out."""
-    for doc_id, source_id, matches in _diagonal_runs(batch, repeats.min_words):
-        covered = -1
-        for (x, y, span), following in zip(matches, [*matches[1:], None]):
-            if following is None or following.x > covered:
-                covered = x + span + repeats.min_words
-                yield doc_id, x, covered, source_id, y, y + covered - x, 0
+    for doc_id, runs in zip(batch["doc_id"].to_pylist(), Runs.each(batch["runs"])):
+        for source, matches in _by_source(runs.where(runs.source != doc_id)).items():
+            covered = -1
+            for (x, y, span), following in zip(matches, [*matches[1:], None]):
+                if following is None or following.x > covered:
+                    covered = x + span + repeats.min_words
+                    yield doc_id, x, covered, source, y, y + covered - x, 0
 
 
 def _without(text: str, spans: list[list[int]]) -> str:

@@ -4,95 +4,175 @@ As rows, so many seeds would be several times the size of the texts. They travel
 instead: first to the bucket of their hash, then, if they are shared, to the bucket of their document.
 """
 
+import math
 from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 from functools import partial
+from itertools import count, pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from cnvlake.llm.arrays import bounds_of, to_lists
-from cnvlake.llm.tasks import map_groups, map_texts
+from cnvlake.llm.arrays import bounds_of, ranges, to_lists
+from cnvlake.llm.tasks import Result, map_groups, map_texts
 from cnvlake.session import shuffle_partitions
 
+RUNS = "struct<source: array<bigint>, x: array<int>, y: array<int>, span: array<int>>"
+
 _BLOCKS = "bucket int, size int, content binary"
-_MATCHES = "doc_id bigint, matches array<struct<source: bigint, x: int, y: int>>"
-_TEXT_BYTES_PER_BUCKET = 4 << 20
-_SEEDS_PER_STEP = 1 << 20
-# These bits tell the seeds of one bucket apart. About one in a million meets a stranger, which alignment rejects.
-_SEED_MASK = (1 << 40) - 1
+# A frequent seed is split over no more buckets than leaves this many of its occurrences in the sample to each.
+_SIGHTINGS_PER_SPLIT = 8
 
 # The document, position and hash of every seed in a batch of texts.
 Seeder = Callable[[pa.RecordBatch], tuple[np.ndarray, np.ndarray, np.ndarray]]
 
 
-def first_matches(docs: DataFrame, seeder: Seeder) -> DataFrame:
-    """Per document, the sorted `matches` (source, x, y) of its shared seeds. If it is first, it is their source."""
-    partitions = shuffle_partitions(docs.sparkSession)
-    text_bytes = docs.selectExpr("coalesce(sum(octet_length(text)), 0)").first()[0]
-    buckets = partitions * (text_bytes // (partitions * _TEXT_BYTES_PER_BUCKET) + 1)
+class Runs(NamedTuple):
+    """The seeds that a document shares with others, in order.
+
+    Those from `x` to `x + span` first occur in `source`, from `y` on. That may be the document itself.
+    """
+
+    source: np.ndarray
+    x: np.ndarray
+    y: np.ndarray
+    span: np.ndarray
+
+    @classmethod
+    def each(cls, column: pa.StructArray) -> Iterator["Runs"]:
+        fields = [field.flatten().to_numpy() for field in column.flatten()]
+        for start, end in pairwise(bounds_of(pc.list_value_length(column.field(0)).to_numpy())):
+            yield cls(*(field[start:end] for field in fields))
+
+    def where(self, chosen: np.ndarray) -> "Runs":
+        return Runs(*(field[chosen] for field in self))
 
-    def by_bucket(blocks, function, ddl):
-        return map_groups(blocks.repartitionById(partitions, "bucket"), ["bucket"], function, ddl)
+    def seeds(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The `source`, `x` and `y` of every single seed."""
+        return self.source.repeat(self.span + 1), ranges(self.x, self.span + 1), ranges(self.y, self.span + 1)
 
-    seeds = map_texts(docs, partial(_seed_blocks, seeder, buckets), _BLOCKS)
-    return by_bucket(by_bucket(seeds, partial(_match_blocks, buckets), _BLOCKS), _by_document, _MATCHES)
 
+@dataclass(frozen=True)
+class Routing:
+    """A bucket takes the seeds of `bucket_bytes` of text, and a task writes to at most `fan_out` buckets.
 
-def _seed_blocks(seeder: Seeder, buckets: int, batch: pa.RecordBatch) -> Iterator[tuple]:
+    If there are more, blocks are relayed through groups of buckets, so that they stay large enough to compress.
+    """
+
+    bucket_bytes: int = 8 << 20
+    fan_out: int = 4096
+
+    def strides(self, buckets: int) -> list[int]:
+        """How many buckets a block stands for on each leg of its way."""
+        legs = next(number for number in count(1) if self.fan_out**number >= buckets)
+        return [math.ceil(buckets ** (1 / legs)) ** left for left in reversed(range(legs))]
+
+
+def first_runs(docs: DataFrame, text_bytes: int, seeder: Seeder, seed_bits: int, routing: Routing) -> DataFrame:
+    """Each `doc_id` that shares a seed, with its `runs`. Within a bucket, seeds are told apart by `seed_bits`."""
+    partitions = shuffle_partitions(docs.sparkSession)
+    buckets = partitions * (text_bytes // (partitions * routing.bucket_bytes) + 1)
+    strides = routing.strides(buckets)
+    frequent = _frequent_seeds(docs.sample(min(routing.bucket_bytes / max(text_bytes, 1), 1.0), 0), seeder, buckets)
+
+    def by_bucket(blocks: DataFrame, width: int, function: Callable[[np.ndarray], Result], ddl: str) -> DataFrame:
+        for stride, finer in pairwise(strides):
+            lanes = blocks.selectExpr("*", f"spark_partition_id() % {stride} AS lane")
+            blocks = map_groups(lanes, ["bucket", "lane"], partial(_relay, width, finer), _BLOCKS)
+        arrived = blocks.repartitionById(partitions, "bucket")
+        return map_groups(arrived, ["bucket"], lambda group: function(_unpack(group, width)), ddl)
+
+    seed_blocks = partial(_seed_blocks, seeder, seed_bits, frequent, buckets, strides[0])
+    seeds = map_texts(docs, seed_blocks, _BLOCKS, routing.bucket_bytes // 2)
+    shared = by_bucket(seeds, 3, partial(_match_blocks, buckets, strides[0]), _BLOCKS)
+    return by_bucket(shared, 4, _by_document, f"doc_id bigint, runs {RUNS}")
+
+
+def fused(x: np.ndarray, y: np.ndarray, *owners: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where runs begin in which `x` and `y` both rise by one and the `owners` stay the same, and their spans."""
+    is_first = np.ones(len(x), bool)
+    is_first[1:] = np.any([np.diff(x) != 1, np.diff(y) != 1, *(owner[1:] != owner[:-1] for owner in owners)], axis=0)
+    starts = np.flatnonzero(is_first)
+    return starts, np.diff(starts, append=len(x)) - 1
+
+
+def _frequent_seeds(sample: DataFrame, seeder: Seeder, buckets: int) -> pa.Table:
+    """Each `seed` that would fill a quarter of a bucket, with the number of `splits` that it needs.
+
+    The sample is about one bucket of text, which bounds their number. It only steers how work is divided.
+    """
+    seeds = map_texts(sample, lambda batch: {"seed": seeder(batch)[2].view(np.int64)}, "seed bigint")
+    counted = seeds.rollup("seed").count().where(f"count >= {2 * _SIGHTINGS_PER_SPLIT}").toArrow()
+    sightings = counted["count"].to_numpy()
+    wanted = 4 * buckets * sightings // sightings.max(initial=1) + 1
+    splits = np.minimum(wanted, sightings // _SIGHTINGS_PER_SPLIT).clip(max=buckets)
+    return pa.table({"seed": counted["seed"], "splits": splits}).filter(splits > 1).drop_null()
+
+
+def _seed_blocks(
+    seeder: Seeder, seed_bits: int, frequent: pa.Table, buckets: int, stride: int, batch: pa.RecordBatch
+) -> Iterator[tuple]:
+    """A frequent seed is salted by document. Its first and last occurrence in the batch go to all its buckets."""
     doc, x, hashes = seeder(batch)
-    seed, bucket = np.divmod(hashes, np.uint64(buckets))
-    return _pack(bucket, np.stack([doc, x, seed.view(np.int64) & _SEED_MASK]))
-
-
-def _match_blocks(buckets: int, blocks: pa.Table) -> Iterator[tuple]:
-    """A frequent seed swells its bucket, so the blocks are unpacked in steps of bounded size."""
-    step_of_block = bounds_of(blocks["size"].to_numpy())[:-1] // _SEEDS_PER_STEP
-    _, starts, counts = np.unique(step_of_block, return_index=True, return_counts=True)
-    steps, firsts = list(map(blocks.slice, starts, counts)), np.empty((4, 0), np.int64)
-    for step in steps:
-        firsts = _firsts(np.hstack([firsts, _unpack(step, 3)[[0, 1, 2, 0]]]))
-    source, y, shared, _ = firsts.compress(firsts[0] < firsts[3], axis=1)
-    for step in steps:
-        doc, x, seed = _unpack(step, 3)
-        place = pc.index_in(seed, pa.array(shared)).fill_null(-1).to_numpy()
-        hits = np.flatnonzero(place >= 0)
-        hits = hits[doc[hits].argsort(kind="stable")]
-        doc, x, place = doc[hits], x[hits], place[hits]
-        bucket = (doc.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(32)) % np.uint64(buckets)
-        yield from _pack(bucket, np.stack([doc, x, source[place] ^ doc, y[place] ^ x]))
-
-
-def _firsts(columns: np.ndarray) -> np.ndarray:
-    """Occurrences reduced to one for each seed: its first document, its first place there, and its last document."""
-    doc, x, seed, last = columns.take(columns[2].argsort(), axis=1)
-    starts = np.flatnonzero(np.diff(seed, prepend=-1))
-    source = np.minimum.reduceat(doc, starts)
-    in_source = doc == source.repeat(np.diff(starts, append=len(doc)))
-    y = np.minimum.reduceat(np.where(in_source, x, x.max()), starts)
-    return np.stack([source, y, seed[starts], np.maximum.reduceat(last, starts)])
-
-
-def _by_document(blocks: pa.Table) -> dict:
-    doc, x, source, y = _unpack(blocks, 4)
-    source, x, y = source ^ doc, x.astype(np.int32), (y ^ x).astype(np.int32)
-    order = np.lexsort([x, source, doc])
-    doc_ids, counts = np.unique(doc, return_counts=True)
-    matches = pa.StructArray.from_arrays([source[order], x[order], y[order]], ["source", "x", "y"])
-    return {"doc_id": doc_ids, "matches": to_lists(matches, bounds_of(counts))}
-
-
-def _pack(bucket: np.ndarray, columns: np.ndarray) -> Iterator[tuple]:
-    """One block per bucket. Ids become differences and bytes are grouped by significance, so that zeros line up."""
-    bucket = bucket.astype(np.min_scalar_type(bucket.max(initial=0)))
-    counts = np.bincount(bucket)
-    columns, bounds = columns.take(bucket.argsort(kind="stable"), axis=1), bounds_of(counts)
+    place = pc.index_in(hashes.view(np.int64), frequent["seed"].combine_chunks()).fill_null(-1).to_numpy()
+    hot = np.flatnonzero(place >= 0)
+    hot = hot[np.lexsort([doc[hot], place[hot]])]
+    splits, salt = frequent["splits"].to_numpy()[place[hot]], np.zeros(len(doc), np.int64)
+    salt[hot] = _scattered(doc[hot]) % splits
+    is_outer = (np.diff(place[hot], prepend=-1) != 0) | (np.diff(place[hot], append=-1) != 0)
+    copied, copies = hot[is_outer].repeat(splits[is_outer]), ranges(np.zeros(is_outer.sum(), int), splits[is_outer])
+    doc, x, hashes = (np.append(column, column[copied]) for column in (doc, x, hashes))
+    seed, home = (part.view(np.int64) for part in np.divmod(hashes, np.uint64(buckets)))
+    return _pack((home + np.append(salt, copies)) % buckets, [doc, x, seed & (1 << seed_bits) - 1], stride)
+
+
+def _match_blocks(buckets: int, stride: int, occurrences: np.ndarray) -> Iterator[tuple]:
+    doc, x, seed = occurrences
+    in_order = np.sort(seed)
+    number = pc.index_in(seed, pa.array(in_order[1:][np.diff(in_order) == 0])).fill_null(-1).to_numpy()
+    repeated = np.flatnonzero(number >= 0)
+    repeated = repeated[np.lexsort([x[repeated], doc[repeated]])]
+    doc, x = doc[repeated], x[repeated]
+    _, firsts, number = np.unique(number[repeated], return_index=True, return_inverse=True)
+    source, y = doc[firsts][number], x[firsts][number]
+    is_shared = np.bincount(number, doc != source)[number] > 0
+    columns = [column[is_shared] for column in (doc, x, source ^ doc, y ^ x)]
+    return _pack(_scattered(columns[0]) % buckets, columns, stride)
+
+
+def _by_document(matches: np.ndarray) -> dict:
+    matches = matches.take(np.lexsort(matches[1::-1]), axis=1)
+    doc, x, source, y = matches.compress(np.diff(matches[:2], prepend=-1).any(axis=0), axis=1)
+    source, y = source ^ doc, y ^ x
+    starts, spans = fused(x, y, doc, source)
+    doc_ids, counts = np.unique(doc[starts], return_counts=True)
+    fields = [source[starts], *(field.astype(np.int32) for field in (x[starts], y[starts], spans))]
+    lists = [to_lists(field, bounds_of(counts)) for field in fields]
+    return {"doc_id": doc_ids, "runs": pa.StructArray.from_arrays(lists, Runs._fields)}
+
+
+def _scattered(doc: np.ndarray) -> np.ndarray:
+    return (doc.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(32)).view(np.int64)
+
+
+def _relay(width: int, stride: int, blocks: pa.Table) -> Iterator[tuple]:
+    *columns, rest = _unpack(blocks, width + 1)
+    return _pack(blocks["bucket"][0].as_py() + rest, columns, stride)
+
+
+def _pack(bucket: np.ndarray, columns: list[np.ndarray], stride: int) -> Iterator[tuple]:
+    """One block for every `stride` buckets. Places become differences and bytes are grouped, so that zeros line up."""
+    group, rest = np.divmod(bucket, stride)
+    counts, order = np.bincount(group), group.astype(np.min_scalar_type(group.max(initial=0))).argsort(kind="stable")
+    columns, bounds = np.stack([column[order] for column in columns + [rest] * (stride > 1)]), bounds_of(counts)
     for number in np.flatnonzero(counts).tolist():
         part = columns[:, bounds[number] : bounds[number + 1]].copy()
-        part[0, 1:] = np.diff(part[0])
-        planes = part.view(np.uint8).reshape(len(part), -1, 8).transpose(0, 2, 1)
-        yield number, part.shape[1], pa.compress(np.ascontiguousarray(planes).ravel(), "zstd", asbytes=True)
+        part[:2, 1:] = np.diff(part[:2])
+        planes = np.ascontiguousarray(part.view(np.uint8).reshape(len(part), -1, 8).transpose(0, 2, 1))
+        yield number * stride, part.shape[1], pa.compress(planes.ravel(), "zstd", asbytes=True)
 
 
 def _unpack(blocks: pa.Table, width: int) -> np.ndarray:
@@ -100,6 +180,6 @@ def _unpack(blocks: pa.Table, width: int) -> np.ndarray:
     for size, content in zip(blocks["size"].to_pylist(), blocks["content"].to_pylist()):
         planes = np.frombuffer(pa.decompress(content, width * 8 * size, "zstd"), np.uint8).reshape(width, 8, size)
         part = planes.transpose(0, 2, 1).copy().view(np.int64).reshape(width, size)
-        part[0] = part[0].cumsum()
+        part[:2] = part[:2].cumsum(axis=1)
         parts.append(part)
     return np.hstack(parts)

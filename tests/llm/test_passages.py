@@ -7,20 +7,21 @@ from itertools import product
 import numpy as np
 import pytest
 
-from cnvlake.llm import queries
-from cnvlake.llm.chaining import GAP_COST, Match, chain_scores
+from cnvlake.llm import chaining, hidden_sources, queries, seed_index
+from cnvlake.llm.chaining import GAP_COST, Match, Repeats, chain_scores
 from cnvlake.llm.passages import find_passages, remove_passages
+from cnvlake.llm.seed_index import Routing, first_runs
 from tests.builders import bag
 from tests.llm.corpora import ODD_DOCS, corpus, doc, edited, prose, stored_texts, words
 
 
-def edit_distance(one, other):
+def edit_distance(one, other, anywhere=False):
     other, steps = np.array(other), np.arange(len(other) + 1)
-    row = steps
+    row = 0 * steps if anywhere else steps
     for word in one:
         row = np.append(row[0] + 1, np.minimum(row[1:] + 1, row[:-1] + (other != word)))
         row = np.minimum.accumulate(row - steps) + steps
-    return row[-1]
+    return row.min() if anywhere else row[-1]
 
 
 def covered_words(passages, texts):
@@ -41,9 +42,9 @@ def covered_words(passages, texts):
     return covered
 
 
-def coverage_of(spark, texts):
+def coverage_of(spark, texts, repeats=Repeats()):
     texts = dict(enumerate(map(" ".join, texts)))
-    return covered_words(find_passages(corpus(spark, [doc(*row) for row in texts.items()])), texts)
+    return covered_words(find_passages(corpus(spark, [doc(*row) for row in texts.items()]), repeats), texts)
 
 
 def replaced(passage, places):
@@ -51,11 +52,54 @@ def replaced(passage, places):
     return [f"changed{at}" if at in places else word for at, word in enumerate(passage)]
 
 
+def fuzzy_windows(texts):
+    """Every 25th window of 50 words that is within 10 edits of any stretch of an earlier text, by full tables.
+
+    A text is passed over only if it has too few of the window's words or four-word runs for that.
+    """
+    holders, vocabularies = defaultdict(set), {}
+    for doc_id, text in sorted(texts.items()):
+        seeds = list(zip(text, text[1:], text[2:], text[3:]))
+        for start in range(0, len(text) - 49, 25):
+            window = text[start : start + 50]
+            shared = Counter(holder for seed in seeds[start : start + 47] for holder in holders[seed])
+            sources = (d for d in shared if shared[d] >= 7 and sum(word in vocabularies[d] for word in window) >= 40)
+            if any(edit_distance(window, texts[source], anywhere=True) <= 10 for source in sources):
+                yield doc_id, start
+        vocabularies[doc_id] = set(text)
+        for seed in seeds:
+            holders[seed].add(doc_id)
+
+
 def test_no_window_of_the_dataset_is_left_twice(spark, data_dir):
     covered = covered_words(queries.substring_dedup(spark, data_dir), stored_texts(data_dir))
     assert 0 < sum(mask.any() for mask in covered.values()) < len(covered) / 3
 
 
+def test_recall_on_the_dataset_with_edited_quotations_against_exhaustive_alignment(spark, data_dir):
+    chance, texts = random.Random(0), [text.lower().split() for _, text in sorted(stored_texts(data_dir).items())]
+    n_given = len(texts)
+    for seed, quoted in enumerate(chance.sample([text for text in texts if len(text) > 150], 200)):
+        start, size = chance.randrange(len(quoted) - 120), chance.randrange(55, 120)
+        texts.append(edited(quoted[start : start + size], seed, size // chance.choice([5, 7, 10])))
+    covered, truth = coverage_of(spark, texts), list(fuzzy_windows(dict(enumerate(texts))))
+    for is_planted in (False, True):
+        shares = [covered[d][start : start + 50].mean() for d, start in truth if (d >= n_given) == is_planted]
+        assert len(shares) > 200 and np.mean(shares) >= 0.9
+
+
+def test_a_burst_of_a_fifth_of_the_words_hides_no_passage(spark):
+    texts = []
+    for size, place, kind in product((50, 100, 250), (0.15, 0.4, 0.7), ("replaced", "inserted", "deleted")):
+        passage, at, burst = words(f"{size} {place} {kind}", size), int(size * place), size // 5
+        before, after, foreign = passage[:at], passage[at + burst :], [f"new{len(texts)}x{n}" for n in range(burst)]
+        source = {"replaced": passage, "inserted": before + after, "deleted": before + foreign + passage[at:]}[kind]
+        texts += [source, passage if kind == "deleted" else before + foreign + after]
+    shares = [mask.mean() for mask in coverage_of(spark, texts).values()]
+    assert max(shares[::2]) == 0 and min(shares[1::2]) >= 0.65
+    assert all(shares[2 * number + 1] == 1 for number in range(27) if number // 3 % 3 == 1)
+
+
 def test_edited_reordered_and_frequent_passages_are_found(spark, small_tasks, no_broadcasts):
     first, second, notice = words("first", 200), words("second", 80), words("notice", 51)
     texts = [first + second, second + words(1, 100) + edited(first, 1, 14), first[:45] + words(2, 100), words(3, 300)]
@@ -119,6 +163,53 @@ def test_a_source_is_found_behind_other_hidden_sources(spark):
     assert [mask.mean() for mask in covered.values()] == [0] * (len(fragments) + 3) + [1]
 
 
+def test_an_exhaustive_search_finds_a_copy_whose_only_seeds_lie_in_one_earlier_fragment(spark):
+    passage = words("shared", 52)
+    texts = [passage[:12] + words(1, 40), passage, replaced(passage, range(12, 52, 4))]
+    assert [mask.mean() for mask in coverage_of(spark, texts, Repeats(exhaustive=True)).values()] == [0, 0, 1]
+
+
+def test_texts_of_stock_sentences_are_not_all_paired(spark, monkeypatch):
+    chance, stock, sizes = random.Random(0), [words(number, 10) for number in range(400)], []
+    chosen = [chance.sample(range(400), 10) for _ in range(1000)]
+    pair = hidden_sources.with_all_holders
+    monkeypatch.setattr(hidden_sources, "with_all_holders", lambda rows: sizes.append(pair(rows)) or sizes[-1])
+    coverage_of(spark, [[word for number in numbers for word in stock[number]] for numbers in chosen])
+    sharing_a_sentence = sum(count * (count - 1) // 2 for count in Counter(sum(chosen, [])).values())
+    assert sizes[0].count() < sharing_a_sentence / 20
+
+
+def test_relayed_and_salted_seeds_meet_their_first_occurrence_in_even_buckets(spark, monkeypatch):
+    chance = np.random.default_rng(0)
+    seeds = chance.integers(0, 2**63, 20_000, np.uint64)[chance.integers(20_000, size=(600, 60))]
+    seeds[:, ::3] = 7
+
+    def seeder(batch):
+        ids = batch["doc_id"].to_numpy()
+        return ids.repeat(60), np.tile(np.arange(60), len(ids)), seeds[ids].ravel()
+
+    legs, apply = [], seed_index.map_groups
+    monkeypatch.setattr(seed_index, "map_groups", lambda rows, *rest: legs.append(rows) or apply(rows, *rest))
+    docs = corpus(spark, [doc(number, "x" * 100) for number in range(600)]).select("doc_id", "text")
+    found = first_runs(docs, 60_000, seeder, 63, Routing(bucket_bytes=3000, fan_out=5)).collect()
+    firsts, holders = {}, defaultdict(set)
+    for place, seed in np.ndenumerate(seeds):
+        firsts.setdefault(seed, place)
+        holders[seed].add(place[0])
+    expected = [(*place, *firsts[seed]) for place, seed in np.ndenumerate(seeds) if len(holders[seed]) > 1]
+    runs = [(doc_id, *run) for doc_id, fields in found for run in zip(*fields)]
+    assert sorted((d, x + n, source, y + n) for d, source, x, y, span in runs for n in range(span + 1)) == expected
+    loads = [load for _, load in legs[1].groupBy("bucket").sum("size").collect()]
+    assert len(legs) == 4 and max(loads) < 2 * np.median(loads)
+
+
+def test_the_bit_parallel_distance_is_the_edit_distance():
+    chance = random.Random(0)
+    for _ in range(300):
+        one, other = (chance.choices(range(4), k=chance.randrange(80)) for _ in range(2))
+        assert chaining.edit_distance(one, other) == edit_distance(one, other)
+
+
 def test_removal_keeps_the_first_occurrence_and_every_row(spark):
     passage = prose("shared", 60)
     rows = [doc(1, passage), doc(None, passage), *ODD_DOCS]
