@@ -50,7 +50,8 @@ class Repeats:
 
         Of the n - k + 1 in a passage of n words, at most k times `max_edit_rate` times n are broken.
         """
-        totals = np.concatenate([[0], np.cumsum(is_shared - (1 - k * self.max_edit_rate))])
+        totals = np.zeros(len(is_shared) + 1)
+        np.add.accumulate(is_shared - (1 - k * self.max_edit_rate), out=totals[1:])
         size, allowance = self.min_words - k + 1, (k - 1) * k * self.max_edit_rate + 1e-6
         return np.maximum.accumulate(totals[::-1])[::-1][size:] + allowance >= np.minimum.accumulate(totals)[:-size]
 

@@ -5,7 +5,7 @@ nothing, and pairing by it would be quadratic. So documents meet by signatures:
 one passage's length, together with how far apart they stand.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 from typing import NamedTuple
 
@@ -14,11 +14,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cnvlake.llm.arrays import bounds_of, from_lists, ranges, spread, to_lists, window_sums
+from cnvlake.llm.arrays import bounds_of, from_lists, ranges, spread, window_sums
+from cnvlake.llm.bloom import BloomFilter
 from cnvlake.llm.chaining import Match, Repeats
 from cnvlake.llm.seed_index import Runs, fused
-from cnvlake.llm.tasks import by_size, map_batches
-from cnvlake.session import checkpoint
+from cnvlake.llm.tasks import Result, by_size, map_batches
+from cnvlake.session import checkpoint, checkpoint_with_total
 
 # A fragment is this many seeds of the document in which they first occur. Edits rarely break them all.
 _FRAGMENT_SEEDS = 16
@@ -28,7 +29,7 @@ _MIXER = np.int64(0x2545F4914F6CDD1D)
 
 
 class _Fragments(NamedTuple):
-    """The fragments that the documents of a batch borrow, laid end to end, each with the whole run that it is part of."""
+    """The fragments that a batch's documents, laid end to end, borrow. Each knows the whole run that it is part of."""
 
     row: np.ndarray
     holder: np.ndarray
@@ -37,27 +38,34 @@ class _Fragments(NamedTuple):
     span: np.ndarray
     run_start: np.ndarray
     run_end: np.ndarray
-    in_copy: np.ndarray
-    in_hidden: np.ndarray
     is_uncovered: np.ndarray
 
 
-def signatures(progress: DataFrame, repeats: Repeats) -> DataFrame:
-    """From `runs` and covered `spans`: each `signature` of a `doc_id` that `is_open`, as a copy's, or `is_hidden`."""
-    ddl = "doc_id bigint, signatures array<bigint>, open array<boolean>, hidden array<boolean>"
-    sign = _every_seed if repeats.exhaustive else partial(_signatures, repeats)
-    found = checkpoint(map_batches(progress, sign, ddl, lambda batch: by_size(batch, _extents(batch), _STEP_WORDS)))
-    return found.selectExpr("doc_id", "inline(arrays_zip(signatures, open, hidden)) AS (signature, is_open, is_hidden)")
+def signatures(progress: DataFrame, repeats: Repeats) -> tuple[DataFrame, DataFrame]:
+    """From `runs` and covered `spans`: each `doc_id` and `signature` of a hidden source, and those of open copies.
 
+    The larger a corpus, the more seeds are borrowed by chance, and their pairs would soon outnumber the words.
+    So the hidden signatures come first, and a copy gives out only those that pass a Bloom filter of them.
+    """
+
+    def signed(sign: Callable[[pa.RecordBatch], Result]) -> DataFrame:
+        ddl = "doc_id bigint, signature bigint"
+        return map_batches(progress, sign, ddl, lambda batch: by_size(batch, _extents(batch), _STEP_WORDS))
+
+    if repeats.exhaustive:
+        return (checkpoint(signed(_every_seed)),) * 2
+    hidden, count = checkpoint_with_total(signed(partial(_signatures, repeats, None)), "1L")
+    return hidden, signed(partial(_signatures, repeats, BloomFilter(hidden, "signature", count))) if count else hidden
 
-def with_first_holders(signed: DataFrame) -> DataFrame:
-    """Pairs of `doc_id` and `source` that settle a crowd of copies in linear time."""
-    return _pairs(signed, signed.where("is_hidden").groupBy("signature").agg(F.min("doc_id").alias("source")))
 
+def with_first_holders(hidden: DataFrame, copies: DataFrame) -> DataFrame:
+    """Pairs of `doc_id` and `source` that settle a crowd of copies, open or hidden themselves, in linear time."""
+    return _pairs(copies.union(hidden), checkpoint(hidden.groupBy("signature").agg(F.min("doc_id").alias("source"))))
 
-def with_all_holders(signed: DataFrame) -> DataFrame:
+
+def with_all_holders(hidden: DataFrame, copies: DataFrame) -> DataFrame:
     """What remains open meets every holder that remains hidden, so that no number of others keeps two apart."""
-    return _pairs(signed.where("is_open"), signed.where("is_hidden").selectExpr("signature", "doc_id AS source"))
+    return _pairs(copies, hidden.selectExpr("signature", "doc_id AS source"))
 
 
 def common_matches(copy: Runs, source: Runs) -> list[Match]:
@@ -73,7 +81,7 @@ def common_matches(copy: Runs, source: Runs) -> list[Match]:
 
 def _pairs(asking: DataFrame, holders: DataFrame) -> DataFrame:
     # Between two plain exchanges, adaptive execution can split a frequent signature.
-    met = asking.join(checkpoint(holders).hint("merge"), "signature").where("source < doc_id")
+    met = asking.join(holders.hint("merge"), "signature").where("source < doc_id")
     return checkpoint(met.select("doc_id", "source").distinct())
 
 
@@ -86,23 +94,29 @@ def _extents(batch: pa.RecordBatch) -> pa.Array:
 def _every_seed(batch: pa.RecordBatch) -> Iterator[tuple]:
     for doc_id, runs in zip(batch["doc_id"].to_pylist(), Runs.each(batch["runs"])):
         holder, _, y = runs.seeds()
-        names = np.unique(_mixed(holder, y))
-        yield doc_id, names, *np.ones((2, len(names)), bool)
-
-
-def _signatures(repeats: Repeats, batch: pa.RecordBatch) -> dict:
-    fragments = _fragments(repeats, batch)
-    steps = np.array_split(np.arange(len(fragments.x)), len(fragments.x) // _STEP_FRAGMENTS + 1)
-    found = pa.concat_tables(table for step in steps for table in _fragment_pairs(repeats, fragments, step))
-    roles = found.group_by(["row", "name"], use_threads=False).aggregate([("open", "any"), ("hidden", "any")])
-    row, *columns = (column.combine_chunks() for column in roles.sort_by("row").columns)
-    bounds = bounds_of(np.bincount(row, minlength=len(batch)))
-    lists = (to_lists(column, bounds) for column in columns)
-    return dict(zip(("doc_id", "signatures", "open", "hidden"), (batch["doc_id"], *lists)))
-
-
-def _fragments(repeats: Repeats, batch: pa.RecordBatch) -> _Fragments:
-    """A fragment is `in_copy` if it has enough borrowed seeds around it for a passage.
+        yield from ((doc_id, name) for name in np.unique(_mixed(holder, y)).tolist())
+
+
+def _signatures(repeats: Repeats, hidden: BloomFilter | None, batch: pa.RecordBatch) -> dict:
+    """The signatures of the batch's hidden windows, or, given all that are `hidden`, those with which it asks."""
+    fragments, found = _fragments(repeats, batch, of_sources=hidden is None), []
+    for leading in np.array_split(np.arange(len(fragments.x)), len(fragments.x) // _STEP_FRAGMENTS + 1):
+        one, other = _fragment_pairs(repeats, fragments, leading)
+        pair = _mixed(*(_mixed(side.holder, side.y // _FRAGMENT_SEEDS) for side in (one, other)))
+        distance = other.x - other.y - (one.x - one.y)
+        # Insertions and deletions shift the distance, so a source is filed under both steps that they could lead to.
+        for shift in (-repeats.max_edits, repeats.max_edits) if hidden is None else (0,):
+            names = _mixed(_mixed(pair, (distance + shift) // (2 * repeats.max_edits + 1)), 0)
+            signed = pa.table({"doc_id": batch["doc_id"].take(one.row), "signature": names})
+            if hidden is not None:
+                signed = signed.filter((one.is_uncovered | other.is_uncovered) & hidden.may_hold(names))
+            found.append(signed)
+    distinct = pa.concat_tables(found).group_by(["doc_id", "signature"], use_threads=False).aggregate([])
+    return dict(zip(distinct.column_names, distinct.columns))
+
+
+def _fragments(repeats: Repeats, batch: pa.RecordBatch, of_sources: bool) -> _Fragments:
+    """The fragments in hidden windows, or else those with enough borrowed seeds around them to be in a copy.
 
     A window is hidden if it is borrowed from end to end, but for as many words as may be edited, and lies in
     no single passage.
@@ -124,38 +138,31 @@ def _fragments(repeats: Repeats, batch: pa.RecordBatch) -> _Fragments:
             is_uncovered[offset + start : offset + end] = hides[offset + start : offset + end - size + 1] = False
     # No passage can make up for this, and so none reaches from one document into the next.
     is_seed[offsets[1:] - 1] = -len(is_seed)
-    in_copy, in_hidden = (spread(starts, size - k + 1)[x] for starts in (repeats.may_share_enough(is_seed, k), hides))
+    is_wanted = spread(hides if of_sources else repeats.may_share_enough(is_seed, k), size - k + 1)[x]
+    holder, x, y = holder[is_wanted], x[is_wanted], y[is_wanted]
 
-    first, span = fused(x, y, holder, y // _FRAGMENT_SEEDS, in_copy, in_hidden)
+    first, span = fused(x, y, holder, y // _FRAGMENT_SEEDS)
     # Of words said over and over, only the first and the last time can stand beside something else.
     same = np.diff(_mixed(holder[first], y[first]), prepend=0, append=0) == 0
     same &= np.diff(x[first], prepend=-size, append=offsets[-1]) < size
-    is_kept = (in_copy | in_hidden)[first] & ~(same[:-1] & same[1:])
+    is_kept = ~(same[:-1] & same[1:])
     first, span, uncovered_before = first[is_kept], span[is_kept], bounds_of(is_uncovered)
     x, run = x[first], runs.x.searchsorted(x[first], "right") - 1
-    places = offsets.searchsorted(x, "right") - 1, holder[first], x, y[first], span, runs.x[run], (runs.x + runs.span)[run]
-    return _Fragments(*places, in_copy[first], in_hidden[first], uncovered_before[x + span + k] > uncovered_before[x])
+    places = offsets.searchsorted(x, "right") - 1, holder[first], x, y[first], span
+    has_uncovered = uncovered_before[x + span + k] > uncovered_before[x]
+    return _Fragments(*places, runs.x[run], (runs.x + runs.span)[run], has_uncovered)
 
 
-def _fragment_pairs(repeats: Repeats, fragments: _Fragments, leading: np.ndarray) -> Iterator[pa.Table]:
-    """The signatures that the `leading` fragments make with those that follow them."""
-    size, k, x = repeats.min_words, repeats.seed_words, fragments.x
-    following = x.searchsorted((x + fragments.span)[leading] + size - k, "right") - leading - 1
-    sides = leading.repeat(following), ranges(leading + 1, following)
-    one, other = (_Fragments(*(field[side] for field in fragments)) for side in sides)
+def _fragment_pairs(repeats: Repeats, fragments: _Fragments, leading: np.ndarray) -> list[_Fragments]:
+    """Both sides of the pairs that the `leading` fragments make with those that follow them."""
+    size, k = repeats.min_words, repeats.seed_words
+    _, holder, x, y, span, run_start, run_end, _ = fragments
+    following = x.searchsorted((x + span)[leading] + size - k, "right") - leading - 1
+    one, other = leading.repeat(following), ranges(leading + 1, following)
     # Each must add a seed's worth of words to the other, and they must not be two pieces of one borrowing.
-    are_apart = (other.run_start - one.run_start >= k) & (other.run_end - one.run_end >= k)
-    are_apart &= (one.holder != other.holder) | (np.abs(one.y - other.y) > size)
-    is_open = are_apart & one.in_copy & other.in_copy & (one.is_uncovered | other.is_uncovered)
-    is_hidden = are_apart & one.in_hidden & other.in_hidden
-
-    pair = _mixed(*(_mixed(side.holder, side.y // _FRAGMENT_SEEDS) for side in (one, other)))
-    distance = other.x - other.y - (one.x - one.y)
-    # Insertions and deletions shift the distance, so a source is filed under both steps that they could lead to.
-    for chosen, shift in ((is_open, 0), (is_hidden, -repeats.max_edits), (is_hidden, repeats.max_edits)):
-        names = _mixed(pair[chosen], (distance[chosen] + shift) // (2 * repeats.max_edits + 1))
-        as_copy = np.full(len(names), chosen is is_open)
-        yield pa.table({"row": one.row[chosen], "name": names, "open": as_copy, "hidden": ~as_copy})
+    are_apart = (run_start[other] - run_start[one] >= k) & (run_end[other] - run_end[one] >= k)
+    are_apart &= (holder[one] != holder[other]) | (np.abs(y[one] - y[other]) > size)
+    return [_Fragments(*(field[side[are_apart]] for field in fragments)) for side in (one, other)]
 
 
 def _mixed(one: np.ndarray, other: np.ndarray) -> np.ndarray:

@@ -127,7 +127,7 @@ def _exact_windows(progress: DataFrame, docs: DataFrame, repeats: Repeats, routi
 
 def _with_hidden_sources(found: DataFrame, runs: DataFrame, docs: DataFrame, repeats: Repeats) -> DataFrame:
     for paired in (hidden_sources.with_first_holders, hidden_sources.with_all_holders):
-        pairs = paired(hidden_sources.signatures(_with_spans(runs, found), repeats))
+        pairs = paired(*hidden_sources.signatures(_with_spans(runs, found), repeats))
         if pairs.isEmpty():
             break
         # A document that is in no pair with a first holder is in none at all.
@@ -242,6 +242,8 @@ def _may_be_in_passage(repeats: Repeats, chain: list[Match], marks: np.ndarray,
     Of a passage twice as long as the shortest, one half is a passage too, so longer ones need not be tried.
     """
     first, last = chain[0].x, chain[-1].x + chain[-1].span
+    if chain[0].span >= 2 * repeats.seed_words:
+        return True
     start = max(first - 2 * repeats.min_words, 0)
     windows = repeats.may_share_enough(marks[start : last + 2 * repeats.min_words] <= highest, repeats.seed_words)
     return windows[max(first - start + repeats.seed_words - repeats.min_words, 0) : last - start + 1].any()

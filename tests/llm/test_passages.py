@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 
 from cnvlake.llm import chaining, hidden_sources, queries, seed_index
+from cnvlake.llm.bloom import BloomFilter
 from cnvlake.llm.chaining import GAP_COST, Match, Repeats, chain_scores
 from cnvlake.llm.passages import find_passages, remove_passages
 from cnvlake.llm.seed_index import Routing, first_runs
@@ -173,7 +174,7 @@ def test_texts_of_stock_sentences_are_not_all_paired(spark, monkeypatch):
     chance, stock, sizes = random.Random(0), [words(number, 10) for number in range(400)], []
     chosen = [chance.sample(range(400), 10) for _ in range(1000)]
     pair = hidden_sources.with_all_holders
-    monkeypatch.setattr(hidden_sources, "with_all_holders", lambda rows: sizes.append(pair(rows)) or sizes[-1])
+    monkeypatch.setattr(hidden_sources, "with_all_holders", lambda *sides: sizes.append(pair(*sides)) or sizes[-1])
     coverage_of(spark, [[word for number in numbers for word in stock[number]] for numbers in chosen])
     sharing_a_sentence = sum(count * (count - 1) // 2 for count in Counter(sum(chosen, [])).values())
     assert sizes[0].count() < sharing_a_sentence / 20
@@ -203,6 +204,14 @@ def test_relayed_and_salted_seeds_meet_their_first_occurrence_in_even_buckets(sp
     assert len(legs) == 4 and max(loads) < 2 * np.median(loads)
 
 
+@pytest.mark.parametrize(("limit", "passing"), [("16m", (0, 0.01)), ("0", (1, 1))])
+def test_a_bloom_filter_of_any_size_passes_all_its_members(spark, configure, limit, passing):
+    configure("spark.cnvlake.maxBroadcastSize", limit)
+    hashes = spark.range(20_000).selectExpr("id", "xxhash64(id) AS hash")
+    found = BloomFilter(hashes.where("id < 5000"), "hash", 5000).may_hold(hashes.toArrow()["hash"].to_numpy())
+    assert found[:5000].all() and passing[0] <= found[5000:].mean() <= passing[1]
+
+
 def test_the_bit_parallel_distance_is_the_edit_distance():
     chance = random.Random(0)
     for _ in range(300):
