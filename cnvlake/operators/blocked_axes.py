@@ -25,7 +25,12 @@ _BLOCKS = "block bigint, matrix binary"
 
 
 def blocked_axes(
-    ones: DataFrame, columns: DataFrame, n_rows: int, n_axes: int, block_size: int = BLOCK_SIZE, width: int = BLOCK_WIDTH
+    ones: DataFrame,
+    columns: DataFrame,
+    n_rows: int,
+    n_axes: int,
+    block_size: int = BLOCK_SIZE,
+    width: int = BLOCK_WIDTH,
 ) -> DataFrame:
     """Each `column` with its `loadings` on the leading unit eigenvectors of the columns' correlation matrix.
 

@@ -107,7 +107,9 @@ def count_similar(
     return reduce(DataFrame.union, tallies).groupBy(*columns).agg(total).where("similar > 0")
 
 
-def _tally_singly(targets: DataFrame, sources: DataFrame, columns: list[str], cell: list[str], percent: int) -> DataFrame:
+def _tally_singly(
+    targets: DataFrame, sources: DataFrame, columns: list[str], cell: list[str], percent: int
+) -> DataFrame:
     pairs = Lookup(targets.drop(*_BOX), cell).join(sources, where=overlaps_reciprocally(_SOURCE, POSITIONS, percent))
     return pairs.groupBy(*columns).agg(F.expr(_TALLY))
 
@@ -149,9 +151,7 @@ def _tally_by_boxes(
 def _united_areas(areas: DataFrame, cell: list[str], percent: int) -> DataFrame:
     """The weighted parts of the union of each owner's areas in a cell. An area has a bound for each of the `_SIDES`."""
     ship_package(areas.sparkSession)
-    # How each of `_faces` grows with an interval's start and with its end.
-    slopes = [(100, 0), (-percent, percent - 100), (0, -100), (100 - percent, percent), (-percent, percent), (100, -100)]
-    normals = [slopes[n ^ 1] for n in _FACES_IN_ORDER]
+    normals = [_slopes(percent)[n ^ 1] for n in _FACES_IN_ORDER]
 
     def cut(batches):
         for batch in batches:
@@ -285,6 +285,11 @@ def _faces(span: Span, percent: int) -> list[str]:
     return [start, f"{required} - {end}", f"-{end}", f"{required} + {start}", required, f"-100 * {span.length}"]
 
 
+def _slopes(percent: int) -> list[tuple[int, int]]:
+    """How each of `_faces` grows with an interval's start and with its end."""
+    return [(100, 0), (-percent, percent - 100), (0, -100), (100 - percent, percent), (-percent, percent), (100, -100)]
+
+
 def _fit(faces: Sequence[str], other_faces: Sequence[str]) -> str:
     """Two intervals are similar if no face of one and its partner face of the other add up to more than 0.
 

@@ -135,7 +135,9 @@ def stored_portions(spark: SparkSession, table: str) -> list[int]:
     return sorted(int(name.partition("=")[2]) for name in folders.matching_names())
 
 
-def merge_portions(spark: SparkSession, table: str, write: Callable[[DataFrame, str], None], full: bool = False) -> None:
+def merge_portions(
+    spark: SparkSession, table: str, write: Callable[[DataFrame, str], None], full: bool = False
+) -> None:
     """Replace the portions that a stopped stream appended by one that `write` stores; with `full`, merged ones too.
 
     The last portion stays as it is unless the stream has acknowledged it, because a restart would store it again.

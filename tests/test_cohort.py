@@ -78,7 +78,8 @@ def test_the_command_line_publishes_every_product(spark, arguments, tmp_path):
 def test_a_run_can_be_audited_from_its_folder(spark, arguments, tmp_path):
     inputs = arguments["calls"], arguments["resources"].gene_model, arguments["resources"].population
     annotate_effects(spark, *inputs, "GRCh38", f"{tmp_path}/effects.tsv")
-    header, *lines = sorted({line for file in tmp_path.glob("effects.tsv/part-*") for line in file.read_text().splitlines()})
+    written = tmp_path.glob("effects.tsv/part-*")
+    header, *lines = sorted({line for file in written for line in file.read_text().splitlines()})
     effects = [tmp_path / "first.tsv", tmp_path / "second.tsv"]
     for file, part in zip(effects, (lines[:1], lines[1:])):
         file.write_text("\n".join(["## release 1 ", f"## {file.stem}", header, *part]))

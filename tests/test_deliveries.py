@@ -80,7 +80,8 @@ def test_types_are_settled_over_all_deliveries_in_any_order(spark, tmp_path):
         text_file(tmp_path / "old.tsv", "plate|depth|lane|lot", "007|chr1|1|10|DEL|1.10|2.50|2.5|1E5"),
         text_file(tmp_path / "new.tsv", "copy_number|PLATE|passed", "c|chr1|1|10|DEL|3|P3|maybe"),
     ]
-    extras = {"copy_number": "int", "depth": "double", "lane": "double"} | dict.fromkeys(["lot", "passed", "plate"], "string")
+    extras = {"copy_number": "int", "depth": "double", "lane": "double"}
+    extras |= dict.fromkeys(["lot", "passed", "plate"], "string")
     for number, order in enumerate([deliveries, deliveries[::-1]]):
         calls = reconcile_deliveries(spark, order, f"{tmp_path}/{number}").drop("unreadable", *list(CORE)[1:])
         assert [(name.lower(), kind) for name, kind in calls.dtypes[1:]] == list(extras.items())

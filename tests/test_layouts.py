@@ -104,10 +104,11 @@ def test_compaction_keeps_every_row_and_heading_in_few_files(spark, cnv_db, gene
 def test_one_locus_sample_or_variant_leaves_most_row_groups_unread(spark, store):
     calls = of_build(read_cnv_db(spark, f"{store}/cnvDB.parquet"), "GRCh38")
     locus = frame(spark, "chrom string, start_pos long, end_pos long", [("chr2", 80_000_000, 80_100_000)])
+    variant = frame(spark, "cnv_id string", [("chr9_1000_1500_DEL",)])
     lookups = [
         search.calls_near(calls, locus),
         search.rows_with(calls, frame(spark, "sample_id string", [("s4321",)])),
-        search.rows_with(read_parquet(spark, f"{store}/geneDB.parquet"), spark.sql("SELECT 'chr9_1000_1500_DEL' cnv_id")),
+        search.rows_with(read_parquet(spark, f"{store}/geneDB.parquet"), variant),
     ]
     assert [0 < rows_scanned(rows) < N_CALLS / 8 for rows in lookups] == [True] * 3
 
@@ -119,8 +120,8 @@ def test_search_equals_a_scan_of_every_call(spark, cnv_db, store, monkeypatch, s
     loci |= {"chr9:1501-1600": ("chr9", 1501, 1600)}
     samples, expected = ["s0", "s3", "s3", "it's absent"], Counter()
     for (cnv_id, sample_id, chrom, start, end, *_, flag), copies in bag(cnv_db).items():
-        requests = [("locus", name) for name, (on, low, high) in loci.items() if on == chrom and low <= end >= start <= high]
-        for request in requests + [("sample", sample_id)] * (sample_id in samples):
+        met = [name for name, (on, low, high) in loci.items() if on == chrom and max(low, start) <= min(high, end)]
+        for request in [("locus", name) for name in met] + [("sample", sample_id)] * (sample_id in samples):
             expected[*request, sample_id, cnv_id, copies, flag, ("G1", "G2") if cnv_id and start % 2 == 0 else ()] = 1
     assert bag(search_store(spark, str(store), "GRCh38", [*loci, *loci], samples)) == expected
 

@@ -141,7 +141,8 @@ def test_axes_are_found_from_tiles_with_fewer_vectors_than_columns(spark):
 def test_any_number_of_markers_is_handled(spark):
     carried = spark.range(110_000).selectExpr("concat('s', int(sqrt(id % 30))) AS sample_id", "id + 1 AS end_pos")
     carried = carried.union(carried.where("end_pos % 7 = 0").selectExpr("'other'", "end_pos"))
-    components = principal_components(carried.selectExpr("*", "'chr1' AS chrom", "1L AS start_pos", "'DEL' AS cnv_type"))
+    calls = carried.selectExpr("*", "'chr1' AS chrom", "1L AS start_pos", "'DEL' AS cnv_type")
+    components = principal_components(calls)
     assert_principal_scores(components.scores, carried.collect())
     totals = components.markers.selectExpr("count(mean + deviation)", "sum(loading2 * loading2)").first()
     assert totals == (110_000, pytest.approx(1))

@@ -160,7 +160,8 @@ def test_an_unreadable_cell_is_quarantined_and_the_stream_goes_on(spark, regions
         (tmp_path / f"in/{number}.tsv").write_text("\n".join(["|".join(headings), *lines]).replace("|", "\t"))
         stream_cnv_db(spark, inbox, regions, output=output, **recurrent).awaitTermination()
 
-    assert bag(read_appended(spark, f"{output}/cnvDB.parquet"), "sample_id", "confidence") == {("b", None): 1, ("d", 2): 1}
+    cnv_db = read_appended(spark, f"{output}/cnvDB.parquet")
+    assert bag(cnv_db, "sample_id", "confidence") == {("b", None): 1, ("d", 2): 1}
     assert bag(read_appended(spark, f"{output}/quarantine.parquet"), "sample_id", "unreadable", "reasons") == {
         ("a", ("start_pos=.",), ("missing_position", "unreadable_cell")): 1,
         ("c", ("confidence=high",), ("unreadable_cell",)): 1,
