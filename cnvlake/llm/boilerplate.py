@@ -11,8 +11,6 @@ from cnvlake.session import checkpoint
 
 MIN_SITES = 10
 SKETCH_BITS = 10
-# About fifty words.
-ARTICLE_CHARS = 300
 # Two texts that add no more than this share to the same lines are near duplicates at a similarity of 0.8.
 _ARTICLE_OWN_SHARE = 0.1
 # An estimate decides on its own only if it is this many standard errors away from the threshold.
@@ -46,6 +44,7 @@ def strip_boilerplate(
 
     A null text stays null and has no lines; a text that is all boilerplate becomes empty. Rows with a
     null site count together as one site. Null ids and repeated rows are treated like any other row.
+    Texts and lines of any length count whole. Other columns are ignored. An empty table gives no rows.
     """
     return _with_cuts(docs, _cuts(docs, site, min_sites, sketch_bits)).selectExpr(
         "key.doc_id",
@@ -56,26 +55,22 @@ def strip_boilerplate(
 
 
 def remove_boilerplate(
-    docs: DataFrame,
-    site: Column | str = "source",
-    min_sites: int = MIN_SITES,
-    sketch_bits: int = SKETCH_BITS,
-    article_chars: int = ARTICLE_CHARS,
+    docs: DataFrame, site: Column | str = "source", min_sites: int = MIN_SITES, sketch_bits: int = SKETCH_BITS
 ) -> DataFrame:
     """`docs` with the texts of `strip_boilerplate`, less the documents that were nothing but boilerplate.
 
-    A text of at least `article_chars` characters that would lose nine tenths of them or more is an
+    A text of any length that would lose nine tenths of its characters or more is an
     article if `min_sites` sites carry such a text with the same shared lines in the same order.
     Stripping all its copies would erase it from the corpus, so they stay whole, for the removal of
     near duplicates to keep one. Every other text is stripped, however little of it remains.
+    All other columns stay as they are, whatever their names.
     """
     cuts = _cuts(docs, site, min_sites, sketch_bits)
-    chars = "length(string(row.text))"
-    is_mostly_shared = f"is_emptied OR length({_KEPT_TEXT}) <= {_ARTICLE_OWN_SHARE} * {chars}"
+    is_mostly_shared = f"is_emptied OR length({_KEPT_TEXT}) <= {_ARTICLE_OWN_SHARE} * length(string(row.text))"
     # All the shared lines of a text count as one long line, whose sites are counted like any other's.
     candidates = checkpoint(
         cuts.join(wrapped(docs, F.xxhash64(site).alias("site_hash")), may_be_skewed=False)
-        .where(f"{chars} >= {article_chars} AND ({is_mostly_shared})")
+        .where(is_mostly_shared)
         .selectExpr("key", "site_hash", f"{_REMOVED_HASH} AS line_hash")
     )
     articles = Lookup(widespread_lines(candidates, min_sites, sketch_bits), ["line_hash"]).join(candidates, "semi")

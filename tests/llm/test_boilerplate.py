@@ -1,5 +1,6 @@
 """Line dedup against exact counts of sites."""
 
+from collections import Counter, defaultdict
 from itertools import permutations
 
 import pytest
@@ -8,7 +9,7 @@ from cnvlake.llm import queries
 from cnvlake.llm.boilerplate import remove_boilerplate, strip_boilerplate, widespread_lines
 from tests.builders import bag, plan_of
 from tests.comparison import assert_same_rows
-from tests.llm.corpora import ODD_DOCS, corpus, doc, prose
+from tests.llm.corpora import ODD_DOCS, corpus, doc, prose, stored_rows
 
 PAGES = [
     doc(1, "Cookie notice\nStory\n\nTwo sites\nCookie notice", "a"),
@@ -25,6 +26,26 @@ def test_the_dataset_equals_its_statement_without_python(spark, data_dir, corpus
     assert not any(step in plan_of(result) for step in ("Python", "Pandas", "Arrow"))
 
 
+def test_the_dataset_with_odd_rows_equals_plain_sets_of_sites(spark, data_dir):
+    rows = [doc(row["doc_id"], row["text"], row["source"]) for row in stored_rows(data_dir, "documents")] + ODD_DOCS
+    sites, expected = defaultdict(set), Counter()
+    for _, text, _, site, _ in rows:
+        for line in (text or "").split("\n"):
+            sites[line.strip(" \t\r")].add(site)
+    del sites[""]
+    for doc_id, text, *_ in rows:
+        lines = [] if text is None else text.split("\n")
+        kept = [line for line in lines if len(sites[line.strip(" \t\r")]) < 10]
+        expected[doc_id, text and "\n".join(kept), len(lines), len(lines) - len(kept)] += 1
+    assert bag(strip_boilerplate(corpus(spark, rows))) == expected
+
+
+def test_articles_of_any_length_are_treated_alike(spark):
+    articles = [prose(length, 100)[:length] for length in (12, 299, 300)]
+    rows = [doc(10 * number + site, text, f"site{site}") for number, text in enumerate(articles) for site in range(10)]
+    assert bag(remove_boilerplate(corpus(spark, rows))) == bag(corpus(spark, rows))
+
+
 @pytest.mark.parametrize("sketch_bits", [4, 10])
 def test_estimates_near_the_threshold_are_settled_exactly(spark, sketch_bits):
     lines = spark.range(1, 801, numPartitions=4).selectExpr("id AS line_hash", "explode(sequence(1, 2 * id)) AS visit")
