@@ -1,7 +1,7 @@
 """Finding and redacting credentials, including those that are recognisable only by their other parts."""
 
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -18,12 +18,16 @@ PLACEHOLDER = "[REDACTED]"
 
 
 class Kind(NamedTuple):
-    """A part of a credential. It is weak if it has `complements`: kinds of which one must be in its scope."""
+    """A part of a credential. It is weak if it has `complements`: kinds of which one must be in its scope.
+
+    A match of the `pattern` counts only if it is long enough and the kind `accepts` it.
+    """
 
     name: str
     pattern: str
     min_length: int = 1
     complements: tuple[str, ...] = ()
+    accepts: Callable[[re.Match], bool] = bool
 
 
 class Finding(NamedTuple):
@@ -37,6 +41,27 @@ _IS = r"""["']?\x20*[:=]\x20*["']?"""
 _VALUE = r"""[^\s"',;<>\[\]{}]"""
 _URL_WORD = r"[^\s:/@\[\]]"
 _HOST = r"[A-Za-z0-9](?:[A-Za-z0-9.-]{0,251}[A-Za-z0-9])?(?::[0-9]{1,5})?"
+_ADDRESS = rf"(?:(?i:host(?:name)?|server|endpoint){_IS}(?:[a-z+]{{2,16}}://)?|://)(?:[^\s/@;]{{1,200}}@)?({_HOST})"
+_PLAIN_WORD_AFTER_NOUN = re.compile(r"""(?i:secret|token)["']?\x20*:\x20+["']?[^\W\d_]+[.!?:)]*""")
+
+
+def _looks_random(found: re.Match) -> bool:
+    """Unlike a long word or a path, a generated key has many capitals, many small letters and few repeats."""
+    value = found[0]
+    return min(sum(map(str.isupper, value)), sum(map(str.islower, value))) >= len(value) / 6 and len(set(value)) >= 16
+
+
+def _is_prose(found: re.Match) -> bool:
+    """As in "The secret: patience". In a configuration, the label would open its line or end a longer name."""
+    before = found.string[max(found.start() - 2, 0) : found.start()]
+    return before[:1].isalpha() and before[1:] == " " and bool(_PLAIN_WORD_AFTER_NOUN.fullmatch(found[0]))
+
+
+def _is_web_link(found: re.Match) -> bool:
+    """An address with neither a label nor a login, such as any text may cite."""
+    scheme = found.string[max(found.start() - 5, 0) : found.start()].lower()
+    return found[0].startswith("://") and "@" not in found[0] and scheme.endswith(("http", "https"))
+
 
 # The part is the pattern's last matched group. The patterns must suit both Python and RE2.
 KINDS = (
@@ -49,8 +74,9 @@ KINDS = (
         rf"|://{_URL_WORD}{{0,64}}:({_URL_WORD}{{1,128}})@",
         4,
         ("access", "account", "endpoint"),
+        lambda found: not _is_prose(found),
     ),
-    Kind("key", r"([A-Za-z0-9+/_-]{32,}={0,2})", 32, ("access", "account", "endpoint")),
+    Kind("key", r"([A-Za-z0-9+/_-]{32,}={0,2})", 32, ("access", "account", "endpoint", "link"), _looks_random),
     Kind(
         "account",
         rf"(?i:user(?:_?name|_?id)?|login|(?:account|client|app|key)_?id){_IS}({_VALUE}+)"
@@ -58,12 +84,8 @@ KINDS = (
         2,
         ("assign", "hex", "password", "key"),
     ),
-    Kind(
-        "endpoint",
-        rf"(?:(?i:host(?:name)?|server|endpoint){_IS}(?:[a-z+]{{2,16}}://)?|://)(?:[^\s/@;]{{1,200}}@)?({_HOST})",
-        2,
-        ("assign", "access", "password", "key"),
-    ),
+    Kind("endpoint", _ADDRESS, 2, ("assign", "access", "password", "key"), lambda found: not _is_web_link(found)),
+    Kind("link", _ADDRESS, 2, ("assign", "access", "key"), _is_web_link),
 )
 STRONG_KINDS = tuple(kind.name for kind in KINDS if not kind.complements)
 
@@ -78,12 +100,12 @@ def scan_secrets(docs: DataFrame, reach: int | None = None) -> DataFrame:
     `STRONG_KINDS` are reported wherever they stand. A short password, an unlabelled key, an account
     name or an endpoint is reported only if a complementary part lies anywhere in the same scope, or,
     if `reach` is given, with fewer characters than that between them; `linked_to` names the kinds of
-    those parts. Scopes never cross documents, so this interval join runs where the text is read, and
-    nothing is shuffled.
+    those parts. A plain web link vouches only for a strong or random-looking part. Scopes never cross
+    documents, so this interval join runs where the text is read, and nothing is shuffled.
 
     Positions count code points and exclude the end. Spans are ordered by start, then as in `KINDS`.
     Null and empty texts have none; texts of any length are scanned whole; null ids and repeated rows
-    give a row each.
+    give a row each. Other columns are ignored, whatever their names. An empty table gives no rows.
     """
 
     def scan(batch):
@@ -95,7 +117,10 @@ def scan_secrets(docs: DataFrame, reach: int | None = None) -> DataFrame:
 
 
 def redact_secrets(docs: DataFrame, reach: int | None = None, placeholder: str = PLACEHOLDER) -> DataFrame:
-    """`docs` with one `placeholder` for each stretch that `scan_secrets` covers. All rows stay, and null stays null."""
+    """`docs` with one `placeholder` for each stretch that `scan_secrets` covers.
+
+    All rows and columns stay, and null stays null.
+    """
     ship_package(docs.sparkSession)
 
     @F.arrow_udf("string")
@@ -150,16 +175,11 @@ def _parts(text: str, kind: Kind) -> np.ndarray:
     spans = [
         found.span(found.lastindex)
         for found in re.finditer(kind.pattern, text, re.ASCII)
-        if len(value := found[found.lastindex]) >= kind.min_length and (kind.name != "key" or _looks_random(value))
+        if len(found[found.lastindex]) >= kind.min_length and kind.accepts(found)
     ]
     return np.array(spans, np.int64).reshape(-1, 2).T.copy()
 
 
-def _looks_random(value: str) -> bool:
-    """Unlike a long word or a path, a generated key has many capitals, many small letters and few repeats."""
-    return min(sum(map(str.isupper, value)), sum(map(str.islower, value))) >= len(value) / 6 and len(set(value)) >= 16
-
-
 def _suspects(column: pa.Array) -> Iterator[str | None]:
     """Each text, or None where one linear pass shows that no pattern matches it."""
     may_match = pc.match_substring_regex(column, _ANY_PART).to_pylist()

@@ -1,13 +1,14 @@
 """Secret scans. Every credential, account and host here is made up for the test."""
 
 import hashlib
+import random
 import re
 from collections import Counter
 
 import pytest
 
 from cnvlake.llm import queries
-from cnvlake.llm.credentials import find_credentials, redact_secrets, scan_secrets
+from cnvlake.llm.credentials import KINDS, find_credentials, redact_secrets, scan_secrets
 from tests.builders import bag, plan_of
 from tests.llm.corpora import ODD_DOCS, corpus, doc, stored_texts
 
@@ -37,6 +38,41 @@ def scan_slowly(doc_id, text):
     return doc_id, *counts, hashlib.sha256(",".join(span[2] for span in spans).encode()).hexdigest()
 
 
+def link_slowly(text):
+    """The `spans` column, from trying every pair of parts."""
+    headings = re.finditer(r"\n(?=[ \t\r]*\n|\[\w+\]\n)", text)
+    borders = [found.end() for found in headings]
+    parts = [
+        (found.start(found.lastindex), order, found.end(found.lastindex), kind)
+        for order, kind in enumerate(KINDS)
+        for found in re.finditer(kind.pattern, text, re.ASCII)
+        if len(found[found.lastindex]) >= kind.min_length and kind.accepts(found)
+    ]
+
+    def is_reported(start, _, end, kind):
+        if any(low <= start and end <= high for low, _, high, other in parts if other.name in STRONG):
+            return kind.name in STRONG
+        complements = ((low, high) for low, _, high, other in parts if other.name in kind.complements)
+        apart = (low for low, high in complements if high <= start or end <= low)
+        return any(all((low < border) == (start < border) for border in borders) for low in apart)
+
+    return ",".join(f"{part[3].name}:{part[0]}:{part[2]}" for part in sorted(parts) if is_reported(*part))
+
+
+def test_all_spans_equal_a_comparison_of_all_parts(spark, tmp_path):
+    chance = random.Random(0)
+    pieces = [ACCESS, KEY, HEX, "user=ann", "pwd: hunter2", "token=twelve-chars", "host: db.test", "https://web.test"]
+    pieces += ["redis://ann:pa55w@db.test", "a secret: patience", "some words"]
+    texts = [
+        "".join(chance.choice(pieces) + chance.choice([" ", " é\n", "\n \n", "\n[other]\n"]) for _ in range(number % 9))
+        for number in range(600)
+    ]
+    corpus(spark, [doc(*row) for row in enumerate(texts)]).write.parquet(f"{tmp_path}/documents.parquet")
+    expected = dict(enumerate(map(link_slowly, texts)))
+    assert dict(queries.secret_scan(spark, str(tmp_path)).select("doc_id", "spans").collect()) == expected
+    assert all(kind.name in str(expected) for kind in KINDS)
+
+
 def test_strong_findings_equal_a_plain_scan_and_need_no_shuffle(spark, data_dir, tmp_path):
     rows = [doc(*row) for row in (*stored_texts(data_dir).items(), *enumerate(TRICKY))] + ODD_DOCS
     corpus(spark, rows).write.parquet(f"{tmp_path}/documents.parquet")
@@ -50,6 +86,11 @@ def test_strong_findings_equal_a_plain_scan_and_need_no_shuffle(spark, data_dir,
     [
         (KEY, []),
         ("password=hunter2", []),
+        ("The secret: patience matters. Read more at https://news.example.test/story", []),
+        ("Token: gratitude, says HTTP://news.example.test", []),
+        ("User: Hello! Tell me your secret: Geduld.", []),
+        ("host: db.test\n  token: abcd", [("endpoint", "db.test", "password"), ("password", "abcd", "endpoint")]),
+        (f"https://api.example.test {KEY}", [("link", "api.example.test", "key"), ("key", KEY, "link")]),
         ("user=ann at https://db.example.test", []),
         (f"{ACCESS} {KEY}", [("access", ACCESS), ("key", KEY, "access")]),
         (f"{ACCESS}{' ' * 255}{KEY}", [("access", ACCESS), ("key", KEY, "access")]),
