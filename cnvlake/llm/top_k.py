@@ -1,30 +1,49 @@
 """Exact top-k search by integer inner product, with the three-phase uniform threshold algorithm.
 
 The algorithm is TPUT (Cao and Wang 2004, "Efficient Top-K Query Calculation in Distributed Networks").
-Vectors are cut into slices of dimensions. Each slice of each block of candidates has a local list of
-partial scores for a query, and a candidate's score is the sum over its lists.
+Each block of candidates has a local list of scores for a query.
 
-1. Every list nominates its best entries. The k-th best score among all nominees is a safe cutoff.
-2. The cutoff goes to every block. A candidate can reach it only if one of its m partial scores
-   reaches cutoff / m, so each list gives up the entries above that uniform threshold, and those whose
-   upper bound still falls short are dropped.
+1. Every list reports its head, which is little more than its fair share of the k best, and a bound on its
+   tail. The k-th best score among all heads is a safe cutoff.
+2. The cutoff goes only to the lists whose tail can reach it. There the vectors are cut into m slices of
+   dimensions. A candidate can reach the cutoff only if one of its partial scores reaches cutoff / m, so the
+   entries above that uniform threshold are collected, and those whose upper bound still falls short are dropped.
 3. The missing partial scores of the rest are looked up, which makes their scores exact.
 
-All slices of a vector stay in one task, so the lookups cross no network. Only nominees and pairs that
-reach the cutoff are shuffled.
+All slices of a vector stay in one task, so the lookups cross no network. Only heads and pairs that
+reach the cutoff are shuffled, and few lists are scored a second time.
 """
 
+import math
+from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegralType
 
-from cnvlake.llm.vectors import BLOCK_VALUES, Block, Hits, VectorTable, ranked, search_all
+from cnvlake.llm.arrays import to_lists
+from cnvlake.llm.vectors import (
+    BLOCK_VALUES,
+    LONG,
+    STEP_PAIRS,
+    Block,
+    Hits,
+    VectorTable,
+    block_counts,
+    exact_products,
+    in_one_cell,
+    map_tiles,
+    matrix,
+    ranked,
+    require_integers,
+    search_tiles,
+)
+from cnvlake.session import checkpoint
 
 SLICES = 2
-_LONG = np.iinfo(np.int64)
+_LISTS = "query_id bigint, block bigint, ids array<bigint>, scores array<bigint>, tail bigint"
 
 
 def quantized(vectors: DataFrame, scale: int) -> DataFrame:
@@ -42,37 +61,54 @@ def exact_top_k(
     candidate with the query's own id is left out. `vectors.VectorTable` says how nulls, repeated ids
     and unequal lengths are treated. A score beyond the range of a bigint counts as that range's end.
     `slices` and `block_values` do not affect the result.
+    Other columns are ignored, whatever their names. An empty table gives no rows.
     """
     if k < 1 or slices < 1:
         raise ValueError("k and slices must be at least 1")
-    for side in (queries, candidates):
-        if not isinstance(side.schema["embedding"].dataType.elementType, IntegralType):
-            raise ValueError("Exact search needs integer vectors; see quantized")
+    require_integers(queries, candidates)
     asked, offered = VectorTable(queries), VectorTable(candidates)
-
-    def in_all_blocks(rows, search):
-        width = max(asked.width, offered.width)
-        return ranked(search_all(rows, asked.count, offered, width, search, k, "bigint", block_values), k)
-
-    nominees = in_all_blocks(asked.rows, partial(_nominate, slices=slices, depth=k + 1))
-    cutoffs = nominees.where(F.col("rank") == k).selectExpr("query_id AS vec_id", "score AS cutoff")
-    informed = asked.rows.join(cutoffs, "vec_id", "left").withColumn("cutoff", F.coalesce("cutoff", F.lit(_LONG.min)))
-    return in_all_blocks(informed, partial(_collect_and_resolve, slices=slices))
-
-
-def _nominate(queries: Block, candidates: Block, slices: int, depth: int) -> Hits:
-    lists = _local_lists(queries.vectors, candidates.vectors, slices)
-    is_nominee = np.zeros(lists[0].shape, bool)
-    below = max(len(candidates.ids) - depth, 0)
-    for partial_scores in lists:
-        np.put_along_axis(is_nominee, np.argpartition(partial_scores, below, axis=1)[:, below:], True, axis=1)
-    return _resolve(lists, *np.nonzero(is_nominee))
+    width = max(asked.width, offered.width)
+    query_blocks, n_lists = block_counts(asked.count, offered, width, block_values)
+    # Candidates are dealt out at random, so few lists hold much more than their share of the best.
+    depth = min(math.ceil(k / n_lists + math.sqrt(k / n_lists)), k) + 1
+    sides = in_one_cell(asked.rows, asked.count, offered, width, block_values)
+    lists = checkpoint(map_tiles(*sides, partial(_heads_and_tails, width, depth), _LISTS))
+    heads = lists.selectExpr("query_id", "inline(arrays_zip(ids, scores)) AS (vec_id, score)")
+    heads = checkpoint(ranked(heads.where("vec_id != query_id"), k))
+
+    open_lists = (
+        lists.join(heads.where(f"rank = {k}").select("query_id", "score"), "query_id", "left")
+        .selectExpr("query_id AS vec_id", "block AS cell", "tail", f"coalesce(score, {LONG.min}L) AS cutoff")
+        .where("tail >= cutoff")
+    )
+    layout = "*", f"{query_blocks}L AS query_blocks", "1L AS candidate_blocks"
+    informed = open_lists.drop("tail").join(asked.rows, "vec_id").selectExpr(*layout)
+    blocks = offered.rows.selectExpr(*layout, f"pmod(xxhash64(vec_id), {n_lists}) AS cell")
+    collected = search_tiles(informed, blocks, width, partial(_collect_and_resolve, slices=slices), k, "bigint")
+    return ranked(heads.drop("rank").union(collected), k)
+
+
+def _heads_and_tails(width: int, depth: int, queries: pa.Table, candidates: pa.Table) -> Iterator[dict]:
+    """Each query's `depth` best entries in the block, and the best score of the others, if there are any."""
+    ids, vectors = candidates["vec_id"].to_numpy(), matrix(candidates["embedding"], width)
+    n_tail = max(len(ids) - depth, 0)
+    for part in queries.to_batches(max(STEP_PAIRS // len(ids), 1)):
+        scores, each = exact_products(matrix(part["embedding"], width), vectors), np.arange(len(part))
+        order = np.argpartition(scores, n_tail - 1, axis=1)
+        head, bounds = order[:, n_tail:], np.arange(len(part) + 1) * (len(ids) - n_tail)
+        yield {
+            "query_id": part["vec_id"],
+            "block": part["candidate_block"],
+            "ids": to_lists(ids[head].ravel(), bounds),
+            "scores": to_lists(scores[each[:, None], head].ravel(), bounds),
+            "tail": scores[each, order[:, n_tail - 1]] if n_tail else [None] * len(part),
+        }
 
 
 def _collect_and_resolve(queries: Block, candidates: Block, cutoff: np.ndarray, slices: int) -> Hits:
     lists = _local_lists(queries.vectors, candidates.vectors, slices)
     threshold = (cutoff // slices + (cutoff % slices > 0)).astype(lists[0].dtype)
-    is_unbounded = cutoff == _LONG.min
+    is_unbounded = cutoff == LONG.min
     is_collected = np.any([scores >= threshold[:, None] for scores in lists], axis=0)
     query, candidate = np.nonzero(is_collected | is_unbounded[:, None])
     upper_bound = sum(np.maximum(scores[query, candidate], threshold[query] - 1) for scores in lists)
@@ -83,7 +119,7 @@ def _collect_and_resolve(queries: Block, candidates: Block, cutoff: np.ndarray,
 
 def _resolve(lists: list[np.ndarray], query: np.ndarray, candidate: np.ndarray) -> Hits:
     scores = sum(partial_scores[query, candidate] for partial_scores in lists)
-    return Hits(query, candidate, scores.clip(_LONG.min, _LONG.max).astype(np.int64))
+    return Hits(query, candidate, scores.clip(LONG.min, LONG.max).astype(np.int64))
 
 
 def _local_lists(queries: np.ndarray, candidates: np.ndarray, slices: int) -> list[np.ndarray]:

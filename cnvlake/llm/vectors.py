@@ -19,7 +19,7 @@ LONG = np.iinfo(np.int64)
 # A block of queries or candidates holds about this many components.
 BLOCK_VALUES = 1 << 20
 # Within a tile, this many pairs are scored at a time.
-_STEP_PAIRS = 1 << 20
+STEP_PAIRS = 1 << 20
 _SMALLEST_BLOCK = 512
 _TILE = ["cell", "query_block", "candidate_block"]
 
@@ -83,16 +83,20 @@ def exact_products(queries: np.ndarray, candidates: np.ndarray) -> np.ndarray:
     return (queries.astype(object) @ candidates.astype(object).T).clip(LONG.min, LONG.max).astype(np.int64)
 
 
+def block_counts(query_count: int, candidates: VectorTable, width: int, block_values: int) -> tuple[int, int]:
+    """Into how many blocks queries and candidates are cut, so that the tiles are bounded and fill the cluster."""
+    block_rows = max(block_values // width, 1)
+    query_blocks = max(math.ceil(query_count / block_rows), 1)
+    to_fill_cluster = candidates.rows.sparkSession.sparkContext.defaultParallelism // query_blocks
+    worthwhile = min(to_fill_cluster, candidates.count // _SMALLEST_BLOCK)
+    return query_blocks, max(math.ceil(candidates.count / block_rows), worthwhile, 1)
+
+
 def in_one_cell(
     queries: DataFrame, query_count: int, candidates: VectorTable, width: int, block_values: int = BLOCK_VALUES
 ) -> list[DataFrame]:
     """Both sides laid out for `map_tiles`, so that every block of queries meets every block of candidates."""
-    block_rows = max(block_values // width, 1)
-    query_blocks = max(math.ceil(query_count / block_rows), 1)
-    to_fill_cluster = queries.sparkSession.sparkContext.defaultParallelism // query_blocks
-    candidate_blocks = max(
-        math.ceil(candidates.count / block_rows), min(to_fill_cluster, candidates.count // _SMALLEST_BLOCK), 1
-    )
+    query_blocks, candidate_blocks = block_counts(query_count, candidates, width, block_values)
     layout = ("*", "0L AS cell", f"{query_blocks}L AS query_blocks", f"{candidate_blocks}L AS candidate_blocks")
     return [side.selectExpr(*layout) for side in (queries, candidates.rows)]
 
@@ -163,7 +167,7 @@ def search_tiles(
 
     def run(asked: pa.Table, offered: pa.Table) -> Iterable[Result]:
         block = Block(offered["vec_id"].to_numpy(), matrix(offered["embedding"], width))
-        for part in asked.to_batches(max(_STEP_PAIRS // len(offered), 1)):
+        for part in asked.to_batches(max(STEP_PAIRS // len(offered), 1)):
             ids = part["vec_id"].to_numpy()
             further = {name: part[name].to_numpy() for name in extras}
             hits = search(Block(ids, matrix(part["embedding"], width)), block, **further)

@@ -6,7 +6,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from cnvlake.llm import queries
+from cnvlake.llm import queries, top_k
 from cnvlake.llm.cross_polytope import CrossPolytopeTables, hadamard
 from cnvlake.llm.neighbours import nearest_neighbours
 from cnvlake.llm.top_k import exact_top_k, quantized
@@ -55,6 +55,16 @@ def test_exact_search_with_many_ties_tiles_and_negative_cutoffs(spark, slices, k
     assert bag(found) == search_slowly(rows, k, every=3)
 
 
+def test_the_cutoff_leaves_few_lists_to_score_again(spark, monkeypatch):
+    revisited, search = [], top_k.search_tiles
+    monkeypatch.setattr(top_k, "search_tiles", lambda lists, *rest: revisited.append(lists) or search(lists, *rest))
+    rows = list(enumerate(np.random.default_rng(0).integers(-64, 64, (1200, 8)).tolist()))
+    table = vectors(spark, rows, "int")
+    found = exact_top_k(table.where("vec_id % 10 = 0"), table, 20, block_values=8 * 100)
+    assert bag(found) == search_slowly(rows, 20, every=10)
+    assert 0 < revisited[0].count() < 0.05 * 120 * 12
+
+
 @pytest.mark.parametrize("k", [2, 20])
 def test_exact_search_of_odd_rows(spark, k):
     usable = [(0, [0.5, -0.01]), (1, [0.0, 0.0]), (2, []), (3, [1.0, 2.0, 3.0]), (-4, [1e8, 0.3]), (5, [-1e12, 1.0])]
