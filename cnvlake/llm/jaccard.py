@@ -46,7 +46,8 @@ def jaccard_join(docs: DataFrame, similarity: Similarity = Similarity(), block_n
 
     Letter case and the kind of white space are ignored, and a text of fewer words than a shingle is
     compared whole. Null, empty and blank texts are copies of each other. Every row is a document, so
-    repeated rows are linked copies; `class_id` is null only if no member has an id.
+    repeated rows are linked copies; `class_id` is null only if no member has an id. All shingles count,
+    however long a text is. Other columns are ignored, whatever their names. An empty table gives no rows.
     """
     classes = _classes(docs, similarity, block_nodes)
     return classes.selectExpr("key.doc_id", "leader.doc_id AS class_id", "class_size", "n_links")
@@ -55,7 +56,10 @@ def jaccard_join(docs: DataFrame, similarity: Similarity = Similarity(), block_n
 def drop_near_duplicates(
     docs: DataFrame, similarity: Similarity = Similarity(), block_nodes: int = BLOCK_NODES
 ) -> DataFrame:
-    """The row with the smallest `doc_id` of every class of `jaccard_join`, once even if it is repeated."""
+    """The row with the smallest `doc_id` of every class of `jaccard_join`, once even if it is repeated.
+
+    It keeps all its columns, whatever their names.
+    """
     linked = _classes(docs, similarity, block_nodes).where("class_size > 1")
     counted = linked.groupBy("key", F.expr("key = leader AS is_leader")).count()
     surplus = Lookup(counted.where("NOT is_leader OR count > 1").drop("count"), ["key"])

@@ -35,7 +35,7 @@ _ANY_SCORE = f"array(struct(0L AS positive_id, 0L AS positive_score, {LONG.min}L
 
 @dataclass(frozen=True)
 class Mining:
-    """How many `positives` an anchor gets and how many `negatives` a positive, within which percentages of its score."""
+    """The `positives` per anchor and the `negatives` per positive, with their window in percent of its score."""
 
     positives: int = 5
     negatives: int = 5

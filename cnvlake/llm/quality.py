@@ -50,6 +50,7 @@ def score_documents(
 
     A null host or path is a site of its own. Null, empty and blank texts are not kept, have null
     probabilities, and say nothing about their site. Null ids and repeated rows count like any other.
+    Long texts are judged whole. Other columns are ignored, whatever their names. An empty table gives no rows.
     """
     judged = _judged(docs, classifier, host, path, max_probability)
     return judged.select("key.doc_id", *(name for name in judged.columns if name not in ("key", *_PLACE)))
@@ -58,7 +59,7 @@ def score_documents(
 def drop_rejected(
     docs: DataFrame, classifier: Classifier, host: Column | str, path: Column | str, max_probability: float = 0.5
 ) -> DataFrame:
-    """The rows of `docs` that `score_documents` keeps."""
+    """The rows of `docs` that `score_documents` keeps, with all their columns."""
     rejected = _judged(docs, classifier, host, path, max_probability).where("NOT keep").select("key", *_PLACE)
     rows = wrapped(docs, *_place(host, path))
     return Lookup(rejected.distinct(), ["key", *_PLACE]).join(rows, "anti", may_be_skewed=False).select("row.*")

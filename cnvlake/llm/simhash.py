@@ -154,7 +154,8 @@ def _in_pairs_of_runs(leaves: DataFrame, max_distance: int, run_leaves: int) ->
     """
     ordered = leaves.orderBy("subtree", "fingerprint")
     ordered = checkpoint(ordered.selectExpr("*", f"monotonically_increasing_id() DIV {run_leaves} AS run"))
-    runs = ordered.groupBy("subtree", "run").agg(*exprs("bit_and(fingerprint) AS ones", "~bit_or(fingerprint) AS zeros"))
+    common_bits = exprs("bit_and(fingerprint) AS ones", "~bit_or(fingerprint) AS zeros")
+    runs = ordered.groupBy("subtree", "run").agg(*common_bits)
     pairs = runs.join(runs.toDF("subtree", "other", "other_ones", "other_zeros"), "subtree")
     pairs = pairs.where(f"bit_count(ones & other_zeros | zeros & other_ones) <= {max_distance}")
     paired = Lookup(pairs.select("subtree", "run", "other"), ["subtree", "run"]).join(ordered, may_be_skewed=False)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from cnvlake.llm import queries
 from cnvlake.llm.classifier import fit_classifier
 from cnvlake.llm.quality import drop_rejected, score_documents, url_host, url_section
-from cnvlake.llm.text_features import STEM_LENGTHS, count_terms, describe
+from cnvlake.llm.text_features import STEM_LENGTHS, count_terms, describe, lexicon_of_features
 from cnvlake.llm.words import hash_strings, split_words
 from tests.builders import bag, frame
 from tests.llm.corpora import ODD_DOCS, corpus, doc, prose, words
@@ -91,6 +91,55 @@ def test_the_same_doubtful_text_follows_its_path_and_host(spark, classifier):
     assert unseen.junk_host < sparse.junk_host < 0.75 < bad_host.junk_host
 
 
+def test_the_weights_are_the_minimum_of_the_penalized_loss(spark):
+    rows, is_junk = [page(n, n % 2 == 0) for n in range(40)], np.array([n % 2 == 0 or n % 9 == 0 for n in range(40)])
+    fitted = fit_classifier(corpus(spark, rows), frame(spark, LABELS, enumerate(1 - is_junk)), JUNK)
+    features = describe(pa.array([row[1] for row in rows]), fitted.lexicons)
+    is_shape = lexicon_of_features(fitted.lexicons) < 0
+    centre, scale = features.mean(0) * is_shape, np.where(is_shape, features.std(0).clip(0.05), 1)
+
+    def loss(intercept, *weights):
+        log_odds = intercept + (features - centre) / scale @ weights
+        penalty = (intercept + 2.2) ** 2 + sum(weight**2 for weight in weights)
+        return sum(np.log1p(np.exp(-value if junk else value)) for value, junk in zip(log_odds, is_junk)) + penalty / 4
+
+    found = np.append(fitted.intercepts[0] + centre @ fitted.weights[:, 0], fitted.weights[:, 0] * scale)
+    assert all(loss(*found) < loss(*found + step * axis) for axis in np.eye(len(found)) for step in (-1e-3, 1e-3))
+
+
+def prior_weight_slowly(groups):
+    """By the method of moments, from each group's probabilities and those of its parent."""
+    excess = room = 0
+    for own, parent in groups:
+        by_chance = np.mean(parent) * (1 - np.mean(parent)) * (1 - len(own) / len(parent))
+        excess += len(own) * (np.mean(own) - np.mean(parent)) ** 2 - by_chance
+        room += by_chance * (len(own) - 1)
+    return room / excess - 1
+
+
+def test_posteriors_equal_a_document_by_document_version(spark, classifier):
+    chance = np.random.default_rng(0)
+    hosts, paths = chance.geometric(0.15, 900), chance.integers(3, size=900)
+    rates = chance.beta(*np.array([lean := chance.uniform(0.15, 0.85, (hosts.max() + 1, 1)), 1 - lean]) * [5, 5, 5])
+    pages = [page(n, chance.random() < rates[place])[1] for n, place in enumerate(zip(hosts, paths))]
+    docs = corpus(spark, [doc(n, text, str(hosts[n]), str(paths[n])) for n, text in enumerate(pages)])
+    odds = np.exp(classifier.log_odds(describe(pa.array(pages), classifier.lexicons))[:, 0])
+    texts = odds / (1 + odds)
+    host_weight = prior_weight_slowly((texts[hosts == host], texts) for host in set(hosts))
+    places = set(zip(hosts, paths))
+    path_weight = prior_weight_slowly((texts[(hosts == h) & (paths == p)], texts[hosts == h]) for h, p in places)
+    assert 2 < min(host_weight, path_weight) and max(host_weight, path_weight) < 50
+
+    for row in score_documents(docs, classifier, "source", "lang").collect():
+        on_host, on_path = hosts == hosts[row.doc_id], paths == paths[row.doc_id]
+        elsewhere, beside = texts[on_host & ~on_path], texts[on_host & on_path & (np.arange(900) != row.doc_id)]
+        host = (host_weight * texts.mean() + elsewhere.sum()) / (host_weight + len(elsewhere))
+        path = (path_weight * host + beside.sum()) / (path_weight + len(beside))
+        posterior = path / (1 - path) * odds[row.doc_id] / np.exp(classifier.base_log_odds[0])
+        assert (row.junk_host, row.junk_path, row.p_junk) == pytest.approx((host, path, posterior / (1 + posterior)))
+        assert row.keep == (posterior <= 1)
+
+
 def test_sites_that_do_not_differ_count_for_nothing(spark, classifier):
     docs = corpus(spark, [page(1000 + n, n % 2, f"site{n // 10}") for n in range(200)])
     priors = [row.junk_path for row in score_documents(docs, classifier, "source", "lang").collect()]

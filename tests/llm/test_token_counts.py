@@ -2,6 +2,7 @@
 
 import random
 from collections import Counter
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
@@ -66,6 +67,17 @@ def test_the_datasets_paragraphs_add_up_to_its_documents(spark, data_dir, offset
     assert "Exchange" not in plan_of(result)
 
 
+def test_each_paragraph_of_the_dataset_gets_the_tokens_of_a_plain_version(spark, data_dir, offsets_of):
+    expected = Counter()
+    for doc_id, text in stored_texts(data_dir).items():
+        starts = [at for at in range(1, len(text)) if text[at - 1] == "\n" != text[at] and text[:at].strip("\n")]
+        paragraphs = [(number, *span) for number, span in enumerate(pairwise([0, *starts, len(text)])) if text]
+        counts = zip(*attribute_slowly(offsets_of(text), paragraphs, "largest_overlap"))
+        expected.update((doc_id, *paragraph, *tokens) for paragraph, tokens in zip(paragraphs, counts))
+    result = queries.paragraph_token_counts(spark, data_dir).where("section IS NOT NULL")
+    assert bag(result, "doc_id", "section", "start", "end", "n_tokens", "n_crossing") == expected
+
+
 @pytest.mark.parametrize(("rule", "expected"), [("first", (1, 0, 1)), ("largest_overlap", (0, 0, 2))])
 def test_fields_are_encoded_as_one_text(spark, ranks_path, rule, expected):
     rows = frame(spark, "doc_id long, title string, lead string, text string", [(1, "He", None, "llo world")])
