@@ -2,7 +2,8 @@
 
 Each stage takes (spark, docs, sf_dir) and works on all that the one before kept. All but the last return
 the columns they were given, with `n_chars` following the text. The operators' docstrings say how nulls,
-empty texts and repeated rows are treated; an empty table passes through every stage.
+empty texts, ties and repeated rows are treated. Texts of any length are processed whole, extra columns may have
+any name, and an empty table passes through every stage.
 """
 
 from pyspark.sql import DataFrame, SparkSession
