@@ -46,11 +46,12 @@ class Repeats:
         return int(self.min_words * self.max_edit_rate + 1e-9)
 
     def may_share_enough(self, is_shared: np.ndarray, k: int) -> np.ndarray:
-        """For each window of `min_words`, whether a passage around it could share only the k-mers that `is_shared` marks.
+        """For each window of `min_words`, whether a passage around it could do with the k-mers that are marked.
 
-        Of the n - k + 1 in a passage of n words, at most k times `max_edit_rate` times n are broken.
+        Of the n - k + 1 in a passage of n words, at most k times `max_edit_rate` times n are broken. The marks
+        run along the first axis.
         """
-        totals = np.zeros(len(is_shared) + 1)
+        totals = np.zeros((len(is_shared) + 1, *is_shared.shape[1:]))
         np.add.accumulate(is_shared - (1 - k * self.max_edit_rate), out=totals[1:])
         size, allowance = self.min_words - k + 1, (k - 1) * k * self.max_edit_rate + 1e-6
         return np.maximum.accumulate(totals[::-1])[::-1][size:] + allowance >= np.minimum.accumulate(totals)[:-size]
@@ -189,7 +190,7 @@ def edit_distance(one: list[int], other: list[int]) -> int:
 
 
 def _disjoint(words: list[int], source: list[int], chain: Sequence[Match], seed_words: int) -> Iterator[tuple]:
-    """The start in both texts and the length of each match, less what the one before covers. Chance hashes fall away."""
+    """Both starts and the length of each match, less what the one before covers. Mere hash collisions fall away."""
     x_end = y_end = 0
     for x, y, span in chain:
         overlap = max(x_end - x, y_end - y, 0)
@@ -236,6 +237,8 @@ def _extend(words: list[int], source: list[int], repeats: Repeats) -> list[tuple
     of a shortest passage. For each number of edits only the furthest point of every diagonal matters
     (Ukkonen 1985; Zhang et al. 2000).
     """
+    if not words or not source:
+        return [(0, 0, 0)]
     x_room, y_room = _room(words, set(source)), _room(source, set(words))
     shorter, edit_cost, patience = min(x_room, y_room), 1 / repeats.max_edit_rate, repeats.min_words
     best_score, ends, edits, wave = 0.0, [], 0, {0: 0}

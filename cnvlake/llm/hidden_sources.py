@@ -14,16 +14,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cnvlake.llm.arrays import bounds_of, from_lists, ranges, spread, window_sums
+from cnvlake.llm.arrays import bounds_of, ranges, spread, window_sums
 from cnvlake.llm.bloom import BloomFilter
 from cnvlake.llm.chaining import Match, Repeats
-from cnvlake.llm.seed_index import Runs, fused
-from cnvlake.llm.tasks import Result, by_size, map_batches
+from cnvlake.llm.seed_index import Runs, fused, map_runs
+from cnvlake.llm.tasks import Result
 from cnvlake.session import checkpoint, checkpoint_with_total
 
 # A fragment is this many seeds of the document in which they first occur. Edits rarely break them all.
 _FRAGMENT_SEEDS = 16
-_STEP_WORDS = 1 << 17
 _STEP_FRAGMENTS = 1 << 14
 _MIXER = np.int64(0x2545F4914F6CDD1D)
 
@@ -49,8 +48,7 @@ def signatures(progress: DataFrame, repeats: Repeats) -> tuple[DataFrame, DataFr
     """
 
     def signed(sign: Callable[[pa.RecordBatch], Result]) -> DataFrame:
-        ddl = "doc_id bigint, signature bigint"
-        return map_batches(progress, sign, ddl, lambda batch: by_size(batch, _extents(batch), _STEP_WORDS))
+        return map_runs(progress, sign, "doc_id bigint, signature bigint")
 
     if repeats.exhaustive:
         return (checkpoint(signed(_every_seed)),) * 2
@@ -85,12 +83,6 @@ def _pairs(asking: DataFrame, holders: DataFrame) -> DataFrame:
     return checkpoint(met.select("doc_id", "source").distinct())
 
 
-def _extents(batch: pa.RecordBatch) -> pa.Array:
-    """Where each document's last shared seed starts."""
-    (x, bounds), (span, _) = (from_lists(batch["runs"].field(name)) for name in ("x", "span"))
-    return pa.array((x + span)[bounds[1:] - 1])
-
-
 def _every_seed(batch: pa.RecordBatch) -> Iterator[tuple]:
     for doc_id, runs in zip(batch["doc_id"].to_pylist(), Runs.each(batch["runs"])):
         holder, _, y = runs.seeds()
@@ -122,10 +114,8 @@ def _fragments(repeats: Repeats, batch: pa.RecordBatch, of_sources: bool) -> _Fr
     no single passage.
     """
     size, k = repeats.min_words, repeats.seed_words
-    offsets = bounds_of(_extents(batch).to_numpy() + 3 * size)
-    row = batch["runs"].field("x").value_parent_indices().to_numpy()
-    runs = Runs(*(field.flatten().to_numpy() for field in batch["runs"].flatten()))
-    runs = runs._replace(x=runs.x + offsets[row]).where(runs.source != batch["doc_id"].to_numpy()[row])
+    runs, row, offsets = Runs.end_to_end(batch["runs"], 3 * size)
+    runs = runs.where(runs.source != batch["doc_id"].to_numpy()[row])
     holder, x, y = runs.seeds()
 
     is_seed = np.bincount(x, minlength=offsets[-1])

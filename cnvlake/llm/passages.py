@@ -15,6 +15,8 @@ import re
 from collections import defaultdict
 from collections.abc import Iterator
 from functools import partial
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +27,7 @@ from cnvlake.llm import hidden_sources
 from cnvlake.llm.arrays import from_lists, ranges, to_binaries, window_sums
 from cnvlake.llm.chaining import Match, Repeats, align_chain, best_chains
 from cnvlake.llm.corpus import one_text_per_id, row_key, with_text, wrapped
-from cnvlake.llm.seed_index import Routing, Runs, first_runs
+from cnvlake.llm.seed_index import Routing, Runs, first_runs, map_runs
 from cnvlake.llm.tasks import map_batches, map_texts
 from cnvlake.llm.words import hash_words, span_hashes
 from cnvlake.operators.lookup import Lookup
@@ -89,7 +91,7 @@ def _passages(docs: DataFrame, repeats: Repeats, routing: Routing) -> DataFrame:
 
     originals = copies.join(docs, "anti", may_be_skewed=False)
     runs = checkpoint(first_runs(originals, text_bytes, partial(_short_seeds, repeats), _SHORT_SEED_BITS, routing))
-    found = _aligned(map_batches(runs, partial(_chains_to_first_holders, repeats), _CHAINS), docs, repeats)
+    found = _aligned(map_runs(runs, partial(_chains_to_first_holders, repeats), _CHAINS), docs, repeats)
     found = found.union(_exact_windows(_with_spans(runs, found), docs, repeats, routing))
     found = _with_hidden_sources(found, runs, docs, repeats).union(_whole_copies(copies.table, docs, repeats))
 
@@ -127,12 +129,16 @@ def _exact_windows(progress: DataFrame, docs: DataFrame, repeats: Repeats, routi
 
 def _with_hidden_sources(found: DataFrame, runs: DataFrame, docs: DataFrame, repeats: Repeats) -> DataFrame:
     for paired in (hidden_sources.with_first_holders, hidden_sources.with_all_holders):
-        pairs = paired(*hidden_sources.signatures(_with_spans(runs, found), repeats))
+        progress = _with_spans(runs, found)
+        pairs = paired(*hidden_sources.signatures(progress, repeats))
         if pairs.isEmpty():
             break
         # A document that is in no pair with a first holder is in none at all.
-        runs = checkpoint(Lookup(_both_ends(pairs).distinct(), ["doc_id"]).join(runs, "semi", may_be_skewed=False))
-        met = pairs.join(runs.toDF("source", "source_runs").hint("merge"), "source").join(runs.hint("merge"), "doc_id")
+        involved = Lookup(_both_ends(pairs).distinct(), ["doc_id"])
+        progress = checkpoint(involved.join(progress, "semi", may_be_skewed=False))
+        runs = progress.drop("spans")
+        met = pairs.join(runs.toDF("source", "source_runs").hint("merge"), "source")
+        met = met.join(progress.hint("merge"), "doc_id")
         found = found.union(_aligned(map_batches(met, partial(_chains_of_pairs, repeats), _CHAINS), docs, repeats))
     return found
 
@@ -186,30 +192,47 @@ def _by_source(borrowed: Runs) -> dict[int, list[Match]]:
 
 
 def _chains_to_first_holders(repeats: Repeats, batch: pa.RecordBatch) -> Iterator[tuple]:
-    """Besides its chain, a source may share the seeds that first occur before it, but no others."""
-    min_score = _WEAKEST_CHAIN * repeats.seed_words
-    for doc_id, runs in zip(batch["doc_id"].to_pylist(), Runs.each(batch["runs"])):
-        sources, x, _ = runs.seeds()
-        first_holder = np.full(x[-1] + repeats.min_words, doc_id)
-        first_holder[x] = sources
-        _, number = np.unique(runs.source, return_inverse=True)
-        may_score = np.bincount(number, runs.span + repeats.seed_words)[number] >= min_score
-        for source, matches in _by_source(runs.where(may_score & (runs.source != doc_id))).items():
-            for chain in _chains(repeats, matches, min_score):
-                if _may_be_in_passage(repeats, chain, first_holder, source):
-                    yield _request(repeats, doc_id, source, chain)
+    """Besides its own matches, a source may share the seeds that first occur before it, but no others."""
+    doc_ids, min_score = batch["doc_id"].to_numpy(), _WEAKEST_CHAIN * repeats.seed_words
+    runs, row, offsets = Runs.end_to_end(batch["runs"], 3 * repeats.min_words)
+    first_holder, (holders, places, _) = np.full(offsets[-1], doc_ids.max()), runs.seeds()
+    first_holder[places] = holders
+
+    order = np.lexsort([runs.source, row])
+    order = order[(runs.source != doc_ids[row])[order]]
+    runs, row = runs.where(order), row[order]
+    pair = np.cumsum((np.diff(row, prepend=-1) != 0) | (np.diff(runs.source, prepend=0) != 0))
+    scores = np.bincount(pair, runs.span + repeats.seed_words)[pair]
+    # With more words than this, a pair would nearly always pass on its own seeds.
+    doubtful = np.flatnonzero((scores >= min_score) & (scores <= 3 * repeats.seed_words))
+    sources, x, _ = runs.where(doubtful).seeds()
+    is_plausible = _may_be_in_passage(repeats, first_holder, x, sources)
+    is_kept = np.isin(pair, pair[doubtful].repeat(runs.span[doubtful] + 1)[is_plausible])
+    is_kept |= scores > 3 * repeats.seed_words
+
+    columns = (column[is_kept].tolist() for column in (doc_ids[row], *runs._replace(x=runs.x - offsets[row])))
+    for (doc_id, source), matches in groupby(zip(*columns), itemgetter(0, 1)):
+        for chain in _chains(repeats, [Match(*match[2:]) for match in matches], min_score):
+            yield _request(repeats, doc_id, source, chain)
 
 
 def _chains_of_pairs(repeats: Repeats, batch: pa.RecordBatch) -> Iterator[tuple]:
-    ids = batch["doc_id"].to_pylist(), batch["source"].to_pylist()
-    for doc_id, source, *runs in zip(*ids, Runs.each(batch["runs"]), Runs.each(batch["source_runs"])):
-        if matches := hidden_sources.common_matches(*runs):
-            is_lacking = np.ones(matches[-1].x + matches[-1].span + repeats.min_words, bool)
-            for x, _, span in matches:
-                is_lacking[x : x + span + 1] = False
-            for chain in _chains(repeats, matches, repeats.seed_words):
-                if _may_be_in_passage(repeats, chain, is_lacking, False):
-                    yield _request(repeats, doc_id, source, chain)
+    """Here all shared seeds are known. A lone short match is of no use where every word in its reach is covered."""
+    rows, gap = (batch[name].to_pylist() for name in ("doc_id", "source", "spans")), 3 * repeats.min_words
+    for doc_id, source, spans, *runs in zip(*rows, Runs.each(batch["runs"]), Runs.each(batch["source_runs"])):
+        matches = hidden_sources.common_matches(*runs)
+        is_lacking, is_uncovered = np.ones((2, runs[0].x[-1] + runs[0].span[-1] + 2 * gap), bool)
+        for x, _, span in matches:
+            is_lacking[gap + x : gap + x + span + 1] = False
+        for start, end in spans or ():
+            is_uncovered[gap + start : gap + end] = False
+        for chain in _chains(repeats, matches, repeats.seed_words):
+            x = np.array([gap + match.x + step for match in chain for step in (0, match.span)])
+            is_lone = x[-1] - x[0] < repeats.seed_words
+            if is_lone and not is_uncovered[x[0] - repeats.min_words : x[-1] + repeats.min_words].any():
+                continue
+            if len(chain) >= repeats.min_words or _may_be_in_passage(repeats, is_lacking, x, False).any():
+                yield _request(repeats, doc_id, source, chain)
 
 
 def _chains(repeats: Repeats, matches: list[Match], min_score: float) -> Iterator[list[Match]]:
@@ -236,17 +259,15 @@ def _chains(repeats: Repeats, matches: list[Match], min_score: float) -> Iterato
     yield from chains + [[match] for match in periodic if match not in alone]
 
 
-def _may_be_in_passage(repeats: Repeats, chain: list[Match], marks: np.ndarray, highest: int) -> bool:
-    """Whether a passage could touch the chain, if it can share only the seeds whose mark is at most `highest`.
+def _may_be_in_passage(repeats: Repeats, marks: np.ndarray, x: np.ndarray, highest: np.ndarray | int) -> np.ndarray:
+    """Whether a passage could hold each seed `x`, if it can share only the seeds whose mark is at most `highest`.
 
     Of a passage twice as long as the shortest, one half is a passage too, so longer ones need not be tried.
     """
-    first, last = chain[0].x, chain[-1].x + chain[-1].span
-    if chain[0].span >= 2 * repeats.seed_words:
-        return True
-    start = max(first - 2 * repeats.min_words, 0)
-    windows = repeats.may_share_enough(marks[start : last + 2 * repeats.min_words] <= highest, repeats.seed_words)
-    return windows[max(first - start + repeats.seed_words - repeats.min_words, 0) : last - start + 1].any()
+    reach = 2 * repeats.min_words
+    is_shared = marks[np.arange(-reach, reach)[:, None] + x] <= highest
+    windows = repeats.may_share_enough(is_shared, repeats.seed_words)
+    return windows[reach + repeats.seed_words - repeats.min_words : reach + 1].any(axis=0)
 
 
 def _request(repeats: Repeats, doc_id: int, source: int, chain: list[Match]) -> tuple:
@@ -265,13 +286,20 @@ def _align(repeats: Repeats, batch: pa.RecordBatch) -> Iterator[tuple]:
             x = max(xs[0] - margin, 0)
             words = text[x : xs[-1] + spans[-1] + repeats.seed_words + margin].tolist()
             source_words = np.frombuffer(excerpt, _WORD_HASH).tolist()
-            is_known = np.fromiter(map(set(source_words).__contains__, words), bool)
-            if repeats.may_share_enough(is_known, 1).any():
+            if _have_enough_in_common(repeats, words, source_words):
                 chain = [Match(one - x, other - y, span) for one, other, span in zip(xs, ys, spans)]
                 for x_start, x_end, y_start, y_end, edits in align_chain(words, source_words, chain, repeats):
                     yield doc_id, x + x_start, x + x_end, source, y + y_start, y + y_end, edits
 
 
+def _have_enough_in_common(repeats: Repeats, words: list[int], source: list[int]) -> bool:
+    """A word that the other text lacks is an edit in any alignment."""
+    is_common = set(words).intersection(source).__contains__
+    if min(sum(map(is_common, text)) for text in (words, source)) < repeats.min_words - repeats.max_edits:
+        return False
+    return repeats.may_share_enough(np.fromiter(map(is_common, words), bool), 1).any()
+
+
 def _open_windows(repeats: Repeats, batch: pa.RecordBatch) -> Iterator[tuple]:
     """Where windows of `min_words` words start that may repeat exactly and are not yet covered, as range edges.
 

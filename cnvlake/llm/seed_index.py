@@ -16,8 +16,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from cnvlake.llm.arrays import bounds_of, ranges, to_lists
-from cnvlake.llm.tasks import Result, map_groups, map_texts
+from cnvlake.llm.arrays import bounds_of, from_lists, ranges, to_lists
+from cnvlake.llm.tasks import Result, by_size, map_batches, map_groups, map_texts
 from cnvlake.session import shuffle_partitions
 
 RUNS = "struct<source: array<bigint>, x: array<int>, y: array<int>, span: array<int>>"
@@ -25,6 +25,7 @@ RUNS = "struct<source: array<bigint>, x: array<int>, y: array<int>, span: array<
 _BLOCKS = "bucket int, size int, content binary"
 # A frequent seed is split over no more buckets than leaves this many of its occurrences in the sample to each.
 _SIGHTINGS_PER_SPLIT = 8
+_STEP_WORDS = 1 << 17
 
 # The document, position and hash of every seed in a batch of texts.
 Seeder = Callable[[pa.RecordBatch], tuple[np.ndarray, np.ndarray, np.ndarray]]
@@ -47,6 +48,13 @@ class Runs(NamedTuple):
         for start, end in pairwise(bounds_of(pc.list_value_length(column.field(0)).to_numpy())):
             yield cls(*(field[start:end] for field in fields))
 
+    @classmethod
+    def end_to_end(cls, column: pa.StructArray, gap: int) -> tuple["Runs", np.ndarray, np.ndarray]:
+        """All runs as if of one text with `gap` words around each document, their rows, and the rows' offsets."""
+        runs = cls(*(field.flatten().to_numpy() for field in column.flatten()))
+        row, offsets = column.field(0).value_parent_indices().to_numpy(), bounds_of(extents(column) + gap) + gap
+        return runs._replace(x=runs.x + offsets[row]), row, offsets
+
     def where(self, chosen: np.ndarray) -> "Runs":
         return Runs(*(field[chosen] for field in self))
 
@@ -91,6 +99,17 @@ def first_runs(docs: DataFrame, text_bytes: int, seeder: Seeder, seed_bits: int,
     return by_bucket(shared, 4, _by_document, f"doc_id bigint, runs {RUNS}")
 
 
+def extents(runs: pa.StructArray) -> np.ndarray:
+    """Where each document's last shared seed starts."""
+    (x, bounds), (span, _) = from_lists(runs.field("x")), from_lists(runs.field("span"))
+    return (x + span)[bounds[1:] - 1]
+
+
+def map_runs(rows: DataFrame, function: Callable[[pa.RecordBatch], Result], ddl: str) -> DataFrame:
+    """`map_batches` on rows with `runs`, whose documents have about `_STEP_WORDS` words together."""
+    return map_batches(rows, function, ddl, lambda batch: by_size(batch, pa.array(extents(batch["runs"])), _STEP_WORDS))
+
+
 def fused(x: np.ndarray, y: np.ndarray, *owners: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Where runs begin in which `x` and `y` both rise by one and the `owners` stay the same, and their spans."""
     is_first = np.ones(len(x), bool)
