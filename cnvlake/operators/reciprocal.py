@@ -34,6 +34,8 @@ SWEEP_ROWS = 1_000_000
 # An owner with more sources than this in one cell could fall into too many parts.
 FEW_SOURCES = 16
 
+# Pairing each row of one side with this many of the other is no more work than a sweep.
+_HANDFUL = 4
 _SOURCE = Span("source_start", "source_end")
 _CELL = ["_scale", "_x", "_y"]
 _BOX = ["_box_x", "_box_y"]
@@ -83,8 +85,8 @@ def count_similar(
     columns, cell = targets.columns, [*keys, *_CELL]
     targets = _in_own_cell(targets)
     sources = _in_nearby_cells(sources.withColumnsRenamed(dict(zip(POSITIONS, _SOURCE))), _SOURCE, _SOURCE, percent)
-    sizes = targets.groupBy(*cell).count().where(f"count > {capacity}")
-    crowded = Lookup(sizes.selectExpr(*cell, f"ceil(count / {sweep_rows}) AS _target_blocks"), cell)
+    blocks = f"ceil(_targets / {sweep_rows}) AS _target_blocks"
+    crowded = Lookup(_crowded_cells(targets, sources, cell, capacity).selectExpr(*cell, blocks), cell)
     if crowded.is_empty:
         return _tally_singly(targets, sources, columns, cell, percent)
 
@@ -107,6 +109,14 @@ def count_similar(
     return reduce(DataFrame.union, tallies).groupBy(*columns).agg(total).where("similar > 0")
 
 
+def _crowded_cells(targets: DataFrame, sources: DataFrame, cell: list[str], capacity: int) -> DataFrame:
+    """The cells with too many pairs to list. At the edge of a site, those come from few `_targets` and many sources."""
+    roles = targets.selectExpr(*cell, "true AS _is_target").union(sources.selectExpr(*cell, "false"))
+    sizes = roles.groupBy(*cell).agg(*exprs("count_if(_is_target) AS _targets", "count_if(NOT _is_target) AS _sources"))
+    sides = "_targets, _sources"
+    return sizes.where(f"greatest({sides}) > {capacity} AND least({sides}) > {min(capacity, _HANDFUL)}")
+
+
 def _tally_singly(
     targets: DataFrame, sources: DataFrame, columns: list[str], cell: list[str], percent: int
 ) -> DataFrame:
