@@ -1,7 +1,11 @@
-"""Keeping stored databases current without building them anew. Every job here can be repeated safely."""
+"""Keeping stored databases current without building them anew. Every job here can be repeated safely.
+
+A database keeps its form: every column of any of its files, the library's or the published headings, its
+partitions or portions, and the order and Bloom filters that compaction gave it.
+"""
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,7 +13,6 @@ from pyspark.sql import functions as F
 
 from cnvlake.functions.calls import CNV_ID
 from cnvlake.functions.sql import exprs
-from cnvlake.operators.coverage import Coverage
 from cnvlake.operators.lookup import Lookup
 from cnvlake.plans.calls import call_database, region_coverage, with_region_overlap
 from cnvlake.plans.effects import annotatable_variants, annotate_effects
@@ -19,70 +22,90 @@ from cnvlake.plans.loci import extended_catalog
 from cnvlake.plans.recurrent import flag_calls, flag_changes, recurrent_flags
 from cnvlake.plans.regions import overlap_changes
 from cnvlake.session import checkpoint, concurrently
-from cnvlake.sources.calls import read_calls
+from cnvlake.sources.amending import StoredTable
+from cnvlake.sources.calls import read_calls, read_load
 from cnvlake.sources.catalogs import read_genesets, read_regions, write_genesets
-from cnvlake.sources.databases import GENE_HIT_COLUMNS, read_gene_db
+from cnvlake.sources.databases import GENE_HIT_COLUMNS, read_gene_db, stored_cnv_db, stored_gene_db
 from cnvlake.sources.dataset import of_build
 from cnvlake.sources.genome_files import read_constraints, read_gene_features, read_population_records
 from cnvlake.sources.headings import require_columns
-from cnvlake.sources.store import amend, exists
-from cnvlake.sources.tables import Source, read_parquet, read_table, write_table
+from cnvlake.sources.tables import Source, read_table, write_parquet
+from cnvlake.streaming.portions import in_settled_portion
 
 log = logging.getLogger(__name__)
 
 _SAMPLE = ["genome_version", "sample_id"]
+_BATCH = ["genome_version", "batch_id"]
 
 
 def upsert_cnv_db(
-    spark: SparkSession, loads: Sequence[Source], regions: Source, cnv_db: str, quarantine: str
+    spark: SparkSession,
+    loads: Sequence[Source],
+    regions: Source,
+    cnv_db: str,
+    quarantine: str,
+    build: str | None = None,
+    gene_db: Source | None = None,
+    genesets: Source | None = None,
 ) -> DataFrame:
     """Merge loads of whole batches into a call database, creating it if need be.
 
     A sample keeps only the calls of its highest batch, whatever order the loads come in, and
     identical rows are stored once. Calls without a sample id go to the quarantine. Each load takes
-    effect completely or not at all.
+    effect completely or not at all, and may bring new extra columns or lack earlier ones.
+
+    With `build`, only calls of that genome version are taken. With its `gene_db` and the `genesets` too, they
+    get recurrent flags, as a database that has such flags requires. Run `extend-gene-db` on the loads first.
     """
-    coverage = region_coverage(read_regions(spark, regions))
+    table, flags = stored_cnv_db(spark, cnv_db), None
+    if gene_db is not None or genesets is not None or table.exists() and "rcnv_id" in table.read().columns:
+        if any(given is None for given in (build, gene_db, genesets)):
+            raise ValueError(f"The recurrent flags of {cnv_db} need a build, its gene database and the gene sets")
+        flags = recurrent_flags(read_gene_db(spark, gene_db, GENE_HIT_COLUMNS), read_genesets(spark, genesets), build)
+    coverage = region_coverage(read_regions(spark, regions), build)
+
+    def annotated(calls: DataFrame) -> DataFrame:
+        rows = call_database(calls, coverage)
+        return rows if flags is None else flag_calls(rows, flags)
+
     for source in loads:
-        load = require_columns(read_calls(spark, source), ["batch_id", "genome_version"], "The load")
+        load = require_columns(read_load(spark, source, [table.read()] if table.exists() else []), _BATCH, "The load")
+        load = of_build(load, build) if build else load
         concurrently(
             spark,
-            partial(_set_aside, load.where("sample_id IS NULL"), quarantine),
-            partial(_merge, load.where("sample_id IS NOT NULL"), coverage, cnv_db),
+            partial(_set_aside, load.where("sample_id IS NULL"), StoredTable(spark, quarantine)),
+            partial(_merge, load.where("sample_id IS NOT NULL"), annotated, table),
         )
-    return read_table(spark, cnv_db)
+    return table.read()
 
 
-def _set_aside(calls: DataFrame, quarantine: str) -> None:
-    spark = calls.sparkSession
-    if not exists(spark, quarantine):
-        write_table(calls, quarantine)
+def _set_aside(calls: DataFrame, quarantine: StoredTable) -> None:
+    if not quarantine.exists():
+        write_parquet(calls, quarantine.path)
         return
-    batch = ["genome_version", "batch_id"]
-    unseen = checkpoint(calls.join(read_table(spark, quarantine).select(*batch).distinct(), batch, "anti"))
+    unseen = checkpoint(calls.join(quarantine.read(_BATCH).select(*_BATCH).distinct(), _BATCH, "anti"))
     if not unseen.isEmpty():
-        amend(spark, quarantine, insert=unseen)
-
+        quarantine.amend(insert=in_settled_portion(unseen, quarantine.path))
 
-def _merge(calls: DataFrame, coverage: Coverage, cnv_db: str) -> None:
-    spark = calls.sparkSession
 
+def _merge(calls: DataFrame, annotated: Callable[[DataFrame], DataFrame], cnv_db: StoredTable) -> None:
     def rows_of(batches: Lookup) -> DataFrame:
-        return call_database(batches.join(calls, "semi", "batch_id = offered_batch").distinct(), coverage)
+        return annotated(batches.join(calls, "semi", "batch_id = offered_batch").distinct())
 
     offered = Lookup(calls.groupBy(*_SAMPLE).agg(F.expr("max(batch_id) AS offered_batch")), _SAMPLE)
-    if not exists(spark, cnv_db):
-        write_table(rows_of(offered), cnv_db)
+    if not cnv_db.exists():
+        write_parquet(rows_of(offered), cnv_db.path)
         return
     # Of the stored table, only three columns are read, and only the load's samples are shuffled.
+    # A stored call without a batch is older than any load.
     known = checkpoint(
-        offered.join(read_table(spark, cnv_db).select(*_SAMPLE, "batch_id"))
+        offered.join(cnv_db.read([*_SAMPLE, "batch_id"]).select(*_SAMPLE, "batch_id"))
         .groupBy(*_SAMPLE)
-        .agg(F.expr("every(batch_id < offered_batch) AS is_superseded"))
+        .agg(F.expr("every((batch_id < offered_batch) IS NOT FALSE AND offered_batch IS NOT NULL) AS is_superseded"))
     )
     newer = Lookup(offered.table.join(known.where("NOT is_superseded"), _SAMPLE, "anti"), _SAMPLE)
     if not newer.is_empty:
-        amend(spark, cnv_db, delete=Lookup(known.where("is_superseded"), _SAMPLE), insert=rows_of(newer))
+        cnv_db.amend(Lookup(known.where("is_superseded"), _SAMPLE), in_settled_portion(rows_of(newer), cnv_db.path))
 
 
 def extend_gene_db(
@@ -96,7 +119,8 @@ def extend_gene_db(
     build: str,
 ) -> DataFrame:
     """Annotate the called variants that a stored gene database lacks and add them; returns the added rows."""
-    before = read_table(spark, gene_db)
+    table = stored_gene_db(spark, gene_db)
+    before = table.read(["cnv_id"])
     variants = annotatable_variants(of_build(read_calls(spark, calls), build))
     pending = Lookup(
         variants.selectExpr("*", f"{CNV_ID} AS cnv_id").join(before.select("cnv_id").distinct(), "cnv_id", "anti"),
@@ -107,8 +131,9 @@ def extend_gene_db(
     features = read_gene_features(spark, gene_model, build)
     effects = annotate_effects(pending.table, features, read_population_records(spark, population, build), build)
     transcripts = transcript_database(features, region_coverage(read_regions(spark, regions), build))
-    amend(spark, gene_db, insert=gene_database(effects, read_constraints(spark, constraints), transcripts))
-    return pending.join(read_table(spark, gene_db, before.schema), "semi")
+    added = gene_database(effects, read_constraints(spark, constraints), transcripts)
+    table.amend(insert=in_settled_portion(added.drop(*{*added.columns} - {*before.columns}), gene_db))
+    return pending.join(table.read(), "semi")
 
 
 def refresh_region_overlap(spark: SparkSession, cnv_db: str, regions: Source, build: str | None = None) -> DataFrame:
@@ -117,10 +142,10 @@ def refresh_region_overlap(spark: SparkSession, cnv_db: str, regions: Source, bu
     The previous version is kept as a backup. Returns the variants whose overlap changed. `build` is
     for a database without a `genome_version` column.
     """
-    before = read_table(spark, cnv_db)
+    table = stored_cnv_db(spark, cnv_db)
+    before = table.read()
     coverage = region_coverage(read_regions(spark, regions), None if "genome_version" in before.columns else build)
-    backup = write_table(with_region_overlap(before, coverage), cnv_db)
-    return overlap_changes(read_parquet(spark, backup, before.schema), coverage)
+    return overlap_changes(table.replace(with_region_overlap(before, coverage)), coverage)
 
 
 def extend_recurrent_catalog(
@@ -132,12 +157,12 @@ def extend_recurrent_catalog(
     """
     catalog = checkpoint(extended_catalog(read_genesets(spark, genesets), read_genesets(spark, additions)))
     flags = recurrent_flags(read_gene_db(spark, gene_db, GENE_HIT_COLUMNS), catalog, build)
-    before = require_columns(read_table(spark, cnv_db), ["cnv_id", "rcnv_id"], "The call database")
+    table = stored_cnv_db(spark, cnv_db)
+    before = table.read(["cnv_id", "rcnv_id"])
     if "genome_version" in before.columns and not before.where(F.col("genome_version") != build).isEmpty():
         raise ValueError(f"{cnv_db} holds calls of another genome version than {build}")
     write_genesets(catalog, output)
-    backup = write_table(flag_calls(before, flags), cnv_db)
-    return flag_changes(read_parquet(spark, backup, before.schema), flags)
+    return flag_changes(table.replace(flag_calls(before, flags)), flags)
 
 
 def remove_withdrawn_samples(spark: SparkSession, cnv_db: str, gene_db: str, samples: Source) -> DataFrame:
@@ -149,24 +174,25 @@ def remove_withdrawn_samples(spark: SparkSession, cnv_db: str, gene_db: str, sam
     """
     withdrawn = read_table(spark, samples).where("withdrawn_at IS NOT NULL")
     withdrawn = Lookup(withdrawn.selectExpr("sample_id", "true AS withdrawn").distinct(), ["sample_id"])
+    calls, genes = stored_cnv_db(spark, cnv_db), stored_gene_db(spark, gene_db)
 
-    def rows_per_variant(table: str, name: str) -> DataFrame:
-        return read_table(spark, table).groupBy("cnv_id").agg(F.expr(f"count(*) AS {name}"))
+    def rows_per_variant(table: StoredTable, name: str) -> DataFrame:
+        return table.read(["cnv_id"]).groupBy("cnv_id").agg(F.expr(f"count(*) AS {name}"))
 
     losses = checkpoint(
-        withdrawn.join(read_table(spark, cnv_db).select("cnv_id", "sample_id"), "left")
+        withdrawn.join(calls.read(["cnv_id", "sample_id"]).select("cnv_id", "sample_id"), "left")
         .groupBy("cnv_id")
         .agg(*exprs("count(withdrawn) AS calls_removed", "every(withdrawn IS NOT NULL) AS is_orphan"))
         .where("cnv_id IS NOT NULL AND calls_removed > 0")
-        .join(rows_per_variant(gene_db, "gene_rows"), "cnv_id", "left")
+        .join(rows_per_variant(genes, "gene_rows"), "cnv_id", "left")
     )
     orphans = Lookup(losses.where("is_orphan").select("cnv_id"), ["cnv_id"])
-    for table, removed in ((gene_db, orphans), (cnv_db, withdrawn)):
-        if backup := amend(spark, table, delete=removed):
-            log.warning("Rows removed from %s remain in the backup %s", table, backup)
+    for table, removed in ((genes, orphans), (calls, withdrawn)):
+        if backup := table.amend(delete=removed):
+            log.warning("Rows removed from %s remain in the backup %s", table.path, backup)
     return (
-        losses.join(rows_per_variant(cnv_db, "calls_left"), "cnv_id", "left")
-        .join(rows_per_variant(gene_db, "gene_rows_left"), "cnv_id", "left")
+        losses.join(rows_per_variant(calls, "calls_left"), "cnv_id", "left")
+        .join(rows_per_variant(genes, "gene_rows_left"), "cnv_id", "left")
         .fillna(0)
         .selectExpr(
             "cnv_id", "calls_removed", "calls_left", "gene_rows - gene_rows_left AS gene_rows_removed", "gene_rows_left"

@@ -11,7 +11,7 @@ from cnvlake.plans.loci import locus_intervals
 from cnvlake.plans.search import search
 from cnvlake.session import concurrently
 from cnvlake.sources.catalogs import read_loci
-from cnvlake.sources.databases import GENE_HIT_COLUMNS, read_cnv_db, read_gene_db
+from cnvlake.sources.databases import BY_POSITION, BY_VARIANT, GENE_HIT_COLUMNS, read_cnv_db, read_gene_db
 from cnvlake.sources.dataset import of_build
 from cnvlake.sources.layouts import Clustering
 from cnvlake.sources.schemas import CALL_CORE
@@ -21,10 +21,6 @@ from cnvlake.streaming.portions import merge_portions, stored_portions
 
 GROUP_ROWS = 500_000
 
-# One long call would stretch its row group's range over many loci, so calls are sorted within classes of length.
-_LENGTH_CLASS = "int(log(16, greatest(double(end_pos) - start_pos, 65536)))"
-_BY_POSITION = Clustering([_LENGTH_CLASS, "chrom", "start_pos", "end_pos", "sample_id"], ["sample_id", "cnv_id"])
-_BY_VARIANT = Clustering(["cnv_id"], ["gene_id"])
 _CALL_COLUMNS = ("cnv_id", *CALL_CORE)
 
 
@@ -34,6 +30,7 @@ def compact_store(spark: SparkSession, store: str, full: bool = False, group_row
     Of a database that a stream appends to, only the portions since the last compaction are merged, or with
     `full` all of them. The stream must be stopped meanwhile, and can go on afterwards. If the job fails, the
     store stays readable with the rows that it had. A lookup reads whole row groups of `group_rows` rows.
+    The maintenance jobs keep this layout in all files that they write later.
     """
 
     def compact(table: str, standardized: Callable[[DataFrame], DataFrame], clustering: Clustering) -> None:
@@ -47,8 +44,8 @@ def compact_store(spark: SparkSession, store: str, full: bool = False, group_row
 
     concurrently(
         spark,
-        partial(compact, f"{store}/cnvDB.parquet", partial(read_cnv_db, spark, required=_CALL_COLUMNS), _BY_POSITION),
-        partial(compact, f"{store}/geneDB.parquet", partial(read_gene_db, spark), _BY_VARIANT),
+        partial(compact, f"{store}/cnvDB.parquet", partial(read_cnv_db, spark, required=_CALL_COLUMNS), BY_POSITION),
+        partial(compact, f"{store}/geneDB.parquet", partial(read_gene_db, spark), BY_VARIANT),
     )
 
 

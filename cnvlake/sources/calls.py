@@ -1,5 +1,7 @@
 """Call files: headered tab-separated text with five core columns and any further ones."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from cnvlake.functions.intervals import POSITIONS
@@ -19,6 +21,7 @@ CALL_HEADINGS = {
     "cnv_type": "Type",
 }
 BUILD_HEADING = {"genome_version": "GenomeVersion"}
+_BATCH = {"batch_id": CALLS["batch_id"]}
 
 
 def read_calls(spark: SparkSession, source: Source, parse_once: bool = False) -> DataFrame:
@@ -35,6 +38,16 @@ def read_calls(spark: SparkSession, source: Source, parse_once: bool = False) ->
     return stacked(with_common_types(parts, CALL_CORE))
 
 
+def read_load(spark: SparkSession, source: Source, stored: Sequence[DataFrame] = ()) -> DataFrame:
+    """Like `read_calls`, for calls that will join the `stored` ones, whose types therefore have a say.
+
+    Extras keep their spelling, since a later load may show that a column of numbers is really text.
+    """
+    others = (Part("The stored calls", rows.drop(*CALL_CORE), is_text=False) for rows in stored)
+    parts = _call_parts(spark, source)
+    return stacked(with_common_types([*parts, *others], CALL_CORE | _BATCH, keep_spelling=True)[: len(parts)])
+
+
 def read_deliveries(spark: SparkSession, source: Source) -> DataFrame:
     """Like `read_calls`, but for an archive: extras keep their spelling, and the order of files does not show.
 

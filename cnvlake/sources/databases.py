@@ -7,9 +7,11 @@ from itertools import chain, islice
 from pyspark.sql import DataFrame, SparkSession
 
 from cnvlake.session import concurrently
+from cnvlake.sources.amending import StoredTable
 from cnvlake.sources.calls import BUILD_HEADING, CALL_HEADINGS
 from cnvlake.sources.cells import with_common_types
 from cnvlake.sources.headings import read_by_headings, read_parts, stacked, with_types
+from cnvlake.sources.layouts import Clustering
 from cnvlake.sources.schemas import CALL_CORE, TRANSCRIPT_DB
 from cnvlake.sources.tables import Source
 
@@ -48,6 +50,11 @@ GENE_DB_COLUMNS = tuple(name for name in _GENE_DB if name != "mane")
 # What recurrent variants are recognised by.
 GENE_HIT_COLUMNS = ("cnv_id", "allele", "gene_id", "canonical", "exon_overlap")
 
+# One long call would stretch its row group's range over many loci, so calls are sorted within classes of length.
+_LENGTH_CLASS = "int(log(16, greatest(double(end_pos) - start_pos, 65536)))"
+BY_POSITION = Clustering([_LENGTH_CLASS, "chrom", "start_pos", "end_pos", "sample_id"], ["sample_id", "cnv_id"])
+BY_VARIANT = Clustering(["cnv_id"], ["gene_id"])
+
 
 def read_cnv_db(spark: SparkSession, source: Source, required: Iterable[str] = ("cnv_id",)) -> DataFrame:
     """A call database under the library's names, with all its extra columns."""
@@ -74,6 +81,16 @@ def read_gene_dbs(spark: SparkSession, sources: Sequence[Source]) -> list[DataFr
     return _read_alike(spark, sources, _GENE_DB, GENE_DB_COLUMNS, "The gene database", keep_spelling=True)
 
 
+def stored_cnv_db(spark: SparkSession, path: str) -> StoredTable:
+    """A call database in Parquet, to be changed in place."""
+    return StoredTable(spark, path, _headings(_CNV_DB), BY_POSITION)
+
+
+def stored_gene_db(spark: SparkSession, path: str) -> StoredTable:
+    """The same for a gene database."""
+    return StoredTable(spark, path, _headings(_GENE_DB), BY_VARIANT)
+
+
 def read_transcript_db(spark: SparkSession, source: Source) -> DataFrame:
     """The transcript table that a gene database takes its metadata from."""
     headings = {name: _GENE_DB[name][0] for name in TRANSCRIPT_DB}
@@ -91,6 +108,10 @@ def with_published_headings(rows: DataFrame) -> DataFrame:
     return rows.withColumnsRenamed({name: heading for name, (heading, _) in (_CNV_DB | _GENE_DB).items()})
 
 
+def _headings(columns: Mapping[str, tuple[str, str]]) -> dict[str, str]:
+    return {name: heading for name, (heading, _) in columns.items()} | BUILD_HEADING
+
+
 def _read(
     spark: SparkSession, source: Source, columns: Mapping[str, tuple[str, str]], required: Iterable[str], what: str
 ) -> DataFrame:
@@ -105,7 +126,7 @@ def _read_alike(
     what: str,
     keep_spelling: bool = False,
 ) -> list[DataFrame]:
-    headings = {name: heading for name, (heading, _) in columns.items()} | BUILD_HEADING
+    headings = _headings(columns)
     types = {name: data_type for name, (_, data_type) in columns.items()}
     parts = concurrently(spark, *(partial(read_parts, spark, source, headings, required, what) for source in sources))
     typed = iter(with_common_types(list(chain(*parts)), types, keep_spelling))

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import closing
 from itertools import islice
 
@@ -45,12 +45,20 @@ class Location:
         return self._fs.isFile(self._path)
 
     def matches_anything(self) -> bool:
-        """Whether the path, read as a glob pattern, names anything."""
-        return bool(self._fs.globStatus(self._path))
+        return self.count_matches() > 0
 
-    def matching_names(self) -> list[str]:
-        """The names of all that the path matches, read as a glob pattern."""
-        return [entry.getPath().getName() for entry in self._fs.globStatus(self._path) or []]
+    def count_matches(self) -> int:
+        """How many files and folders the path names, read as a glob pattern."""
+        return len(self._fs.globStatus(self._path) or [])
+
+    def matching_folders(self) -> Iterator[str]:
+        """The names of the folders among them."""
+        return (entry.getPath().getName() for entry in self._fs.globStatus(self._path) or [] if entry.isDirectory())
+
+    def names_below(self, addresses: Iterable[str]) -> list[str]:
+        """The full `addresses` of files in this folder, less the part that leads to it."""
+        depth = self._fs.makeQualified(self._path).depth()
+        return [re.sub("^[^/]*:(//[^/]*)?", "", address).split("/", depth + 1)[-1] for address in addresses]
 
     def any_data_file(self) -> str | None:
         return next((file for file, _, _ in self._walk(self._fs.globStatus(self._path) or [])), None)

@@ -14,7 +14,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 from cnvlake.functions.sql import literal, quoted
 from cnvlake.session import checkpoint
 from cnvlake.sources.files import FEW_FILES, Location
-from cnvlake.sources.parquet import is_partitioned, read_tree, refuse_conflicts, require_in_every_file
+from cnvlake.sources.parquet import partition_columns, read_tree, refuse_conflicts, require_in_every_file
 from cnvlake.sources.tables import QUOTED_CSV, UNQUOTED_TSV, Source, delivered_format, existing_paths
 
 UNREADABLE = "unreadable"
@@ -101,7 +101,7 @@ def read_parts(
     groups, parts = defaultdict(list), []
     for path in existing_paths(spark, source):
         layout = delivered_format(spark, path)
-        stands_alone = layout == "csv" or layout == "parquet" and is_partitioned(spark, path)
+        stands_alone = layout == "csv" or layout == "parquet" and bool(partition_columns(spark, path))
         groups[layout, stands_alone and path].append(path)
     for (layout, _), paths in groups.items():
         if layout == "tsv":

@@ -1,5 +1,6 @@
 """Ways to lay Parquet tables out for their readers: sorted for lookups, or in buckets for joins."""
 
+import json
 import math
 import uuid
 from collections.abc import Iterator, Sequence
@@ -9,9 +10,11 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from cnvlake.functions.sql import exprs, literal
+from cnvlake.functions.sql import exprs, literal, quoted
+from cnvlake.sources.files import Location
 
 _GROUPS_PER_FILE = 16
+_RECORD = "_clustering.json"
 
 
 @dataclass(frozen=True)
@@ -25,15 +28,31 @@ class Clustering:
     order: Sequence[str]
     searched: Sequence[str]
 
-    def write(self, rows: DataFrame, folder: str, group_rows: int, headings: Sequence[str]) -> None:
-        """Write `rows` into a new folder, in row groups of `group_rows` and with their columns named `headings`."""
+    def write(
+        self, rows: DataFrame, folder: str, group_rows: int, headings: Sequence[str], partition_by: Sequence[str] = ()
+    ) -> None:
+        """Write `rows` into a new folder, in row groups of `group_rows` and with their columns named `headings`.
+
+        The headings in `partition_by` name subfolders, each of which is sorted on its own.
+        """
         files = max(math.ceil(rows.count() / (group_rows * _GROUPS_PER_FILE)), 1)
+        names = {heading.lower(): name for name, heading in zip(rows.columns, headings, strict=True)}
         options = {"compression": "zstd", "parquet.block.row.count.limit": group_rows}
-        for heading in (heading for name, heading in zip(rows.columns, headings, strict=True) if name in self.searched):
+        for heading in (heading for heading in headings if names[heading.lower()] in self.searched):
             options[f"parquet.bloom.filter.enabled#{heading}"] = True
             options[f"parquet.bloom.filter.expected.ndv#{heading}"] = group_rows
-        ranges = rows.repartitionByRange(files, *exprs(*self.order)).sortWithinPartitions(*exprs(*self.order))
-        ranges.toDF(*headings).write.options(**options).parquet(folder)
+        order = exprs(*(quoted(names[heading.lower()]) for heading in partition_by), *self.order)
+        ranges = rows.repartitionByRange(files, *order).sortWithinPartitions(*order)
+        ranges.toDF(*headings).write.options(**options).parquet(folder, partitionBy=list(partition_by))
+        (Location(rows.sparkSession, folder) / _RECORD).write_text(json.dumps({"group_rows": group_rows}))
+
+
+def recorded_group_rows(spark: SparkSession, path: str) -> int | None:
+    """The size of the row groups with which a table, or one of its folders, was clustered; None if it never was."""
+    root = Location(spark, path)
+    inner = (root / "*").matching_folders() if (root / f"*/{_RECORD}").matches_anything() else ()
+    records = (root / f"{folder}/{_RECORD}" for folder in (".", *inner))
+    return next((int(json.loads(record.read_text())["group_rows"]) for record in records if record.exists()), None)
 
 
 @dataclass(frozen=True)

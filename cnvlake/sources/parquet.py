@@ -3,14 +3,14 @@
 import logging
 import re
 from collections import defaultdict
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from urllib.parse import unquote
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegralType, StructField, StructType
+from pyspark.sql.types import DoubleType, IntegralType, NumericType, StringType, StructField, StructType
 
 from cnvlake.functions.sql import literal, quoted
 from cnvlake.sources.files import Location
@@ -20,27 +20,58 @@ log = logging.getLogger(__name__)
 # For each type, a value that lies beyond the statistics of any ordinary row group.
 _STAND_INS = {"string": "'\U0010fffd'", "bigint": f"{2**63 - 1}L", "int": f"{2**31 - 1}", "double": "1.7E308D"}
 _NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
+# A glob pattern for the names that Spark does not hide.
+_VISIBLE = "[!_.]*"
+# Numbers that are written back just as they were read.
+_PLAIN_INTEGER = r"0|-?[1-9]\d*"
+_PLAIN_FRACTION = r"-?(0|[1-9]\d{0,6})\.(0|\d{0,7}[1-9])"
 # Only the newer of Spark's two Parquet sources answers aggregates from footers.
 _AGGREGATE_PUSHDOWN = {"spark.sql.sources.useV1SourceList": "", "spark.sql.parquet.aggregatePushdown": "true"}
 
 
-def is_partitioned(spark: SparkSession, path: str) -> bool:
-    return (Location(spark, path) / "*=*").matches_anything()
+def partition_columns(spark: SparkSession, path: str) -> list[str]:
+    """The names of a tree's `name=value` folders, outermost first, if all its files lie in such folders alike.
+
+    Any other tree has none. Spark's partition discovery would refuse it, or silently pass over some of its files.
+    """
+    names, level = [], Location(spark, path)
+    while _has_folders(level):
+        name = next((level / _VISIBLE).matching_folders()).partition("=")[0]
+        level, entries = level / f"{_escaped(name)}=*", level / _VISIBLE
+        if level.count_matches() < entries.count_matches():
+            return []
+        names.append(unquote(name))
+    return names
 
 
 def read_tree(spark: SparkSession, paths: Sequence[str], schema: StructType | str | None = None) -> DataFrame:
-    """The rows under `paths`. Without a `schema`, a Spark job merges those in the footers of all files."""
-    is_nested = not is_partitioned(spark, paths[0])
-    reader = spark.read.option("recursiveFileLookup", is_nested)
-    if schema:
-        return reader.schema(schema).parquet(*paths)
+    """The rows of all files under `paths`. Without a `schema`, a Spark job merges those in their footers.
+
+    A `name=value` folder at any depth gives its rows a column. That is numeric only in a regularly partitioned
+    tree, and only if no value would lose its spelling, as `007` and `1.10` would.
+    """
+    folders = partition_columns(spark, paths[0]) if len(paths) == 1 else []
+    reader = spark.read.option("recursiveFileLookup", not folders)
     try:
-        rows = reader.parquet(*paths, mergeSchema=True)
+        rows = reader.schema(schema).parquet(*paths) if schema else reader.parquet(*paths, mergeSchema=True)
     except (Py4JJavaError, PySparkException) as error:
         # Spark quotes the two schemas that it could not merge, but does not say where they differ.
         refuse_conflicts(map(StructType.fromDDL, set(re.findall(r'"(STRUCT<.*>)"', str(error)))), paths[0])
         raise
-    return _with_deep_folder_columns(rows, paths) if is_nested else rows
+    if not folders:
+        return _with_folder_values(rows, paths, may_add=not schema)
+    if schema or not (texts := set(_mistaken_for_numbers(Location(spark, paths[0]), folders, rows.schema))):
+        return rows
+    fields = [StructField(field.name, StringType()) if field.name.lower() in texts else field for field in rows.schema]
+    return reader.schema(StructType(fields)).parquet(*paths)
+
+
+def read_files(spark: SparkSession, path: str, names: Sequence[str], schema: StructType) -> DataFrame:
+    """The rows of `read_tree` that lie in the files with these `names` below `path`."""
+    files, reader = [f"{path}/{_escaped(name)}" for name in names], spark.read.schema(schema)
+    if partition_columns(spark, path):
+        return reader.option("basePath", path).parquet(*files)
+    return _with_folder_values(reader.parquet(*files, recursiveFileLookup=True), [path], may_add=False)
 
 
 def refuse_conflicts(schemas: Iterable[StructType], what: str) -> None:
@@ -84,7 +115,7 @@ def footer_extremes(spark: SparkSession, path: str, schema: StructType) -> DataF
     """
     integers = [quoted(field.name) for field in schema if isinstance(field.dataType, IntegralType)]
     is_flat = not any(re.search("struct<|map<|variant", field.dataType.simpleString()) for field in schema)
-    if not (integers and is_flat and Location(spark, path).is_one_write()) or is_partitioned(spark, path):
+    if not (integers and is_flat and Location(spark, path).is_one_write()) or partition_columns(spark, path):
         return None
     # A session of its own keeps the settings from queries that run meanwhile.
     session = spark.newSession()
@@ -104,13 +135,36 @@ def footer_ranges(spark: SparkSession, path: str, schema: StructType) -> dict[st
     return {name: (float(low), float(high)) for name, (low, high) in found.items() if low is not None}
 
 
-def _with_deep_folder_columns(rows: DataFrame, paths: Sequence[str]) -> DataFrame:
-    """Spark ignores `name=value` folders that lie below plain ones, so their values are taken from each row's path."""
-    roots = (Location(rows.sparkSession, path) for path in paths)
-    found = (name for root in roots for name in (root / "{*,*/*,*/*/*}/*=*").matching_names())
-    names = {name.partition("=")[0] for name in found if not name.startswith((".", "_"))}
+def _has_folders(level: Location) -> bool:
+    return (level / f"{_VISIBLE}/{_VISIBLE}").matches_anything()
+
+
+def _escaped(name: str) -> str:
+    """A glob pattern that matches only `name`."""
+    return re.sub(r"[][{}*?\\]", r"\\\g<0>", name)
+
+
+def _mistaken_for_numbers(level: Location, folders: Sequence[str], schema: StructType) -> Iterator[str]:
+    types = {field.name.lower(): field.dataType for field in schema}
+    for name in map(str.lower, folders):
+        level /= _VISIBLE
+        if isinstance(types.get(name), NumericType):
+            plain = _PLAIN_FRACTION if isinstance(types[name], DoubleType) else _PLAIN_INTEGER
+            if not all(re.fullmatch(f"[^=]+=({plain}|{_NULL_FOLDER})", folder) for folder in level.matching_folders()):
+                yield name
+
+
+def _names_of_folders(level: Location) -> Iterator[str]:
+    while _has_folders(level):
+        yield from (folder.partition("=")[0] for folder in (level / f"{_VISIBLE}=*").matching_folders())
+        level /= _VISIBLE
+
+
+def _with_folder_values(rows: DataFrame, paths: Sequence[str], may_add: bool) -> DataFrame:
+    """Fill in the values of the `name=value` folders of an irregular tree, from each row's path."""
+    names = {name for path in paths for name in _names_of_folders(Location(rows.sparkSession, path))}
     present = set(map(str.lower, rows.columns))
-    for name in sorted(names):
+    for name in sorted(name for name in names if may_add or name.lower() in present):
         spelled = f"regexp_extract(_metadata.file_path, {literal(f'.*/{re.escape(name)}=([^/]+)/')})"
         # The value is escaped once in the folder's name, and that name once more in the file's address.
         decoded = f"url_decode(replace(url_decode(replace({spelled}, '+', '%2B')), '+', '%2B'))"

@@ -9,16 +9,12 @@ A table may have one writer at a time.
 """
 
 import json
-import posixpath
 import uuid
 from collections.abc import Callable
 from datetime import UTC, datetime
-from itertools import count
-from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
-from cnvlake.operators.lookup import Lookup
 from cnvlake.sources.files import Location
 
 
@@ -45,50 +41,20 @@ def replace_folders(
     change.commit(retire=retired, install=[name])
 
 
-def publish_text(spark: SparkSession, path: str, text: str) -> None:
-    """Publish one small text file."""
-    publish(spark, path, lambda fresh: Location(spark, fresh).write_text(text))
+def replace_files(spark: SparkSession, path: str, retired: list[str], write: Callable[[str], None]) -> str | None:
+    """Let `write` fill a fresh path, whose files then join the table in place of the `retired` ones.
 
-
-def amend(
-    spark: SparkSession, path: str, delete: Lookup | None = None, insert: DataFrame | None = None
-) -> str | None:
-    """In one step, remove from a Parquet folder the rows that match `delete` and add `insert`.
-
-    Only files that hold a row to remove are rewritten, so the cost follows the size of the change
-    and not that of the table. Rows stay in their `name=value` folders, if the table has any. Returns
-    the folder with the backups of those files, or None if there were none.
+    Returns the backup of those, or None if there were none.
     """
     change = _Change(spark, path)
-    if change.table.is_file():
-        raise ValueError(f"Only a folder of Parquet files can be amended: {path}")
-    stored = spark.read.parquet(path)
-    depth = next(levels for levels in count() if not (change.table / ("*=*/" * (levels + 1))).matches_anything())
-
-    def within_table(file: str) -> str:
-        return "/".join(file.split("/")[-depth - 1 :])
-
-    touched = []
-    if delete is not None and not delete.is_empty:
-        holders = delete.join(stored.select(*delete.keys, "_metadata.file_path"), "semi")
-        # These are at most the table's file names, which Spark has listed already to plan the scan.
-        touched = [within_table(unquote(row.file_path)) for row in holders.select("file_path").distinct().collect()]
-    if not touched and insert is None:
-        return None
+    write(str(change.new))
+    change.commit(retired, install=change.new.names_below(file for file, _, _ in (change.new / "*").data_files()))
+    return str(change.previous) if retired else None
+
 
-    rows = stored.where("false")
-    if touched:
-        reader = spark.read.schema(stored.schema).option("basePath", path)
-        rows = delete.join(reader.parquet(*(f"{path}/{name}" for name in touched)), "anti")
-    if insert is not None:
-        rows = rows.unionByName(insert).to(stored.schema)
-    folders = stored.columns[len(stored.columns) - depth :]
-    rows.write.parquet(str(change.new), partitionBy=folders, compression="zstd")
-    if touched and not (change.new / "*").data_files():
-        # A table that loses all its rows must keep one file to tell its columns.
-        rows.drop(*folders).write.parquet(f"{change.new}/{posixpath.dirname(touched[0])}")
-    change.commit(retire=touched, install=[within_table(file) for file, _, _ in (change.new / "*").data_files()])
-    return str(change.previous) if touched else None
+def publish_text(spark: SparkSession, path: str, text: str) -> None:
+    """Publish one small text file."""
+    publish(spark, path, lambda fresh: Location(spark, fresh).write_text(text))
 
 
 def exists(spark: SparkSession, path: str) -> bool:

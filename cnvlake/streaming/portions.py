@@ -132,7 +132,13 @@ def read_appended(spark: SparkSession, table: str) -> DataFrame:
 def stored_portions(spark: SparkSession, table: str) -> list[int]:
     """The numbers of a table's portions, in order. Those that `merge_portions` made are negative."""
     folders = Location(spark, *existing_paths(spark, table)) / "portion=*"
-    return sorted(int(name.partition("=")[2]) for name in folders.matching_names())
+    return sorted(int(name.partition("=")[2]) for name in folders.matching_folders())
+
+
+def in_settled_portion(rows: DataFrame, table: str) -> DataFrame:
+    """`rows` as an addition to a table. If it has portions, they join one that no restarted stream will replace."""
+    numbers = stored_portions(rows.sparkSession, table)
+    return rows.withColumn("portion", F.lit(min(-1, *numbers))) if numbers else rows
 
 
 def merge_portions(

@@ -10,7 +10,7 @@ from cnvlake.jobs.audit import audit_runs
 from cnvlake.jobs.cohort import Resources, annotate_cohort
 from cnvlake.jobs.databases import annotate_effects
 from cnvlake.operators.lookup import Lookup
-from cnvlake.sources.store import amend
+from cnvlake.sources.amending import StoredTable
 from cnvlake.sources.tables import read_table, write_table
 from tests.builders import bag, catalog_entry, region, score, table, transcript
 
@@ -132,7 +132,8 @@ def test_a_resumed_run_redoes_only_what_changed_or_was_unfinished(spark, argumen
     assert reused(window_size=5) == early | genes
     (tmp_path / "pilot/geneDB.parquet/_FINISHED").unlink()
     assert reused(window_size=5) == early
-    amend(spark, f"{tmp_path}/pilot/geneDB.parquet", delete=Lookup(spark.sql("SELECT 'ENSG1' AS gene_id"), ["gene_id"]))
+    gene_db = StoredTable(spark, f"{tmp_path}/pilot/geneDB.parquet")
+    gene_db.amend(delete=Lookup(spark.sql("SELECT 'ENSG1' AS gene_id"), ["gene_id"]))
     assert reused(window_size=5) == early
 
 

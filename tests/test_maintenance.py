@@ -9,8 +9,8 @@ from cnvlake.jobs import maintenance
 from cnvlake.jobs.databases import build_cnv_db
 from cnvlake.operators.lookup import Lookup
 from cnvlake.plans.genes import typed_effects
+from cnvlake.sources.amending import StoredTable
 from cnvlake.sources.files import Location
-from cnvlake.sources.store import amend
 from cnvlake.sources.tables import read_table, write_table
 from tests.builders import bag, call, effect, frame, region, table
 
@@ -55,7 +55,7 @@ def test_replacing_a_table_keeps_a_backup(spark, numbers):
 
 def test_a_failed_write_leaves_the_table_as_it_was(spark, numbers):
     failing = spark.range(100).selectExpr("if(id = 99, raise_error('disk full'), id) AS id")
-    for change in (lambda: write_table(failing, numbers), lambda: amend(spark, numbers, insert=failing)):
+    for change in (lambda: write_table(failing, numbers), lambda: StoredTable(spark, numbers).amend(insert=failing)):
         with pytest.raises(Exception, match="disk full"):
             change()
         assert spark.read.parquet(numbers).count() == 8
@@ -63,7 +63,7 @@ def test_a_failed_write_leaves_the_table_as_it_was(spark, numbers):
 
 def test_amending_rewrites_only_the_files_it_must(spark, numbers, tmp_path):
     before = set(tmp_path.glob("numbers.parquet/part-*"))
-    backup = amend(spark, numbers, Lookup(spark.range(1), ["id"]), spark.range(20, 21))
+    backup = StoredTable(spark, numbers).amend(Lookup(spark.range(1), ["id"]), spark.range(20, 21))
     assert ids(spark, numbers) == [*range(1, 8), 20]
     assert len(before & set(tmp_path.glob("numbers.parquet/part-*"))) == 3
     assert spark.read.parquet(backup).count() == 2
@@ -72,9 +72,9 @@ def test_amending_rewrites_only_the_files_it_must(spark, numbers, tmp_path):
 def test_a_partitioned_table_is_amended_folder_by_folder(spark, tmp_path):
     path = f"{tmp_path}/t.parquet"
     write_table(spark.range(4).selectExpr("id", "concat('a b:', id % 2) AS part"), path, partition_by=["part"])
-    amend(spark, path, delete=Lookup(spark.range(1, 3), ["id"]))
+    StoredTable(spark, path).amend(delete=Lookup(spark.range(1, 3), ["id"]))
     assert bag(read_table(spark, path)) == {(0, "a b:0"): 1, (3, "a b:1"): 1}
-    amend(spark, path, delete=Lookup(spark.range(4), ["id"]))
+    StoredTable(spark, path).amend(delete=Lookup(spark.range(4), ["id"]))
     assert read_table(spark, path).columns == ["id", "part"] and read_table(spark, path).isEmpty()
 
 
@@ -86,7 +86,7 @@ def test_an_interrupted_change_is_seen_wholly_or_not_at_all(spark, numbers, cut_
         if whole_table:
             write_table(spark.range(3, 10), numbers)
         else:
-            amend(spark, numbers, Lookup(spark.range(3), ["id"]), spark.range(8, 10))
+            StoredTable(spark, numbers).amend(Lookup(spark.range(3), ["id"]), spark.range(8, 10))
     # The second rename records the change.
     assert ids(spark, numbers) == list(range(8) if rename < 2 else range(3, 10))
 
