@@ -30,6 +30,7 @@ PART_BYTES = 1 << 20
 COUNTS = ("gaps", *FAULTS, "illegal", "cost")
 
 _ROW_BYTES = 256
+_WEIGHT = f"(octet_length(text) + {_ROW_BYTES}L)"
 _WHITE_SPACE = " \t\n\x0b\x0c\r"
 _SENTENCE_ENDS = ".!?"
 _LARGEST_COUNT = 2**63 - 1
@@ -41,8 +42,8 @@ _NO_PREVIOUS = "CAST(NULL AS struct<turn: bigint, role: string>) AS previous"
 def repair_conversations(turns: DataFrame, costs: Costs = Costs(), part_bytes: int = PART_BYTES) -> DataFrame:
     """Repair a table of `conv_id`, `turn`, `role` and `text`. Returns one row per conversation and `part`.
 
-    Only a conversation that could exceed `part_bytes` `is_split` into several parts. Their counts add up,
-    and their `audit` and `turns` follow each other by `part`.
+    Only a conversation that exceeds `part_bytes` `is_split`, into parts that exceed it by one row at most. Their
+    counts add up, and their `audit` and `turns` follow each other by `part`.
 
     - `blank`, `duplicate`, `truncated`: the rows whose first fault is that they hold only white space, repeat
       an earlier role and text, or do not end in `.`, `!` or `?`. The first two kinds are always deleted.
@@ -61,18 +62,19 @@ def repair_conversations(turns: DataFrame, costs: Costs = Costs(), part_bytes: i
         "coalesce(string(role), ' ') AS role",
         "coalesce(string(text), ' ') AS text",
     )
-    part_rows = f"greatest({part_bytes} DIV (max(octet_length(text)) + {_ROW_BYTES}L), 1) AS part_rows"
-    sizes = rows.groupBy("key").agg(*exprs("count(*) AS n_rows", part_rows))
-    large = Lookup(sizes.where("n_rows > part_rows").drop("n_rows"), ["key"])
+    sizes = rows.groupBy("key").agg(F.expr(f"count(*) > 1 AND sum({_WEIGHT}) > {part_bytes} AS is_large"))
+    large = Lookup(sizes.where("is_large").select("key"), ["key"])
 
     def repaired(parts: DataFrame, is_split: bool) -> DataFrame:
         ddl = f"conv_id bigint, part bigint, {_FINDINGS}, turns {_TURNS}"
         return map_batches(parts, partial(_repair, costs), ddl).withColumn("is_split", F.lit(is_split))
 
     ordinary = rows if large.is_empty else large.join(rows, "anti")
-    whole = _gathered(ordinary.selectExpr("*", "0L AS part", "false AS is_repeat"))
+    whole = _gathered(ordinary.selectExpr("*", "0L AS position", "false AS is_repeat"))
     result = repaired(whole.selectExpr("*", f"{START} AS entry", f"{END} AS exit", _NO_PREVIOUS), False)
-    return result if large.is_empty else result.union(repaired(_routed(_split(large.join(rows)), costs), True))
+    if large.is_empty:
+        return result
+    return result.union(repaired(_routed(_split(large.join(rows, "semi"), part_bytes), costs), True))
 
 
 def repair_report(parts: DataFrame) -> DataFrame:
@@ -89,21 +91,27 @@ def repair_report(parts: DataFrame) -> DataFrame:
     return whole.union(map_in_order(split, "conv_id", "part", _summary, ddl))
 
 
-def _gathered(rows: DataFrame) -> DataFrame:
+def _gathered(rows: DataFrame, *cuts: str) -> DataFrame:
     in_order = "sort_array(collect_list(struct(turn, role, text, is_repeat))) AS rows"
-    return rows.groupBy("key", "part").agg(F.expr(in_order))
+    return rows.groupBy("key", *cuts).agg(*exprs("min(position) AS part", in_order)).drop(*cuts)
 
 
-def _split(rows: DataFrame) -> DataFrame:
-    """Large conversations in parts of at most `part_rows`. A range sort spreads them, even over identical rows."""
+def _split(rows: DataFrame, part_bytes: int) -> DataFrame:
+    """Large conversations in parts. A range sort spreads them, even over identical rows.
+
+    They are cut into stretches of as many rows as a part can hold at all, and those by their running weight.
+    A few long texts thus make only their own parts short.
+    """
     numbered = "monotonically_increasing_id() AS position"
     ordered = rows.selectExpr("*", numbered).orderBy("key", "turn", "role", "text", "position")
     content = "unhex(sha2(concat_ws(':', length(role), role, text), 256)) AS content"
     ordered = checkpoint(ordered.selectExpr("* EXCEPT (position)", numbered, content))
     places = ordered.groupBy("key", "content").agg(*exprs("min(position) AS first", "max(position) AS last"))
     marked = Lookup(places.where("first < last").drop("last"), ["key", "content"]).join(ordered, "left")
-    marked = marked.selectExpr("*", "position DIV part_rows AS part", "(position > first) IS TRUE AS is_repeat")
-    return checkpoint(_gathered(marked))
+    stretch = f"position DIV {max(part_bytes // _ROW_BYTES, 1)} AS stretch"
+    marked = marked.selectExpr("*", stretch, "(position > first) IS TRUE AS is_repeat")
+    weight_before = f"sum({_WEIGHT}) {over(['key', 'stretch'], 'position')} - {_WEIGHT}"
+    return checkpoint(_gathered(marked.selectExpr("*", f"({weight_before}) DIV {part_bytes} AS cut"), "stretch", "cut"))
 
 
 def _routed(parts: DataFrame, costs: Costs) -> DataFrame:

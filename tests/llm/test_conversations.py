@@ -154,6 +154,13 @@ def test_the_result_is_the_same_however_conversations_are_split(spark, small_tas
     assert parts.selectExpr("max(length(replace(audit, 'I', '')))").first()[0] <= max(part_bytes // 256, 1)
 
 
+def test_one_very_long_turn_does_not_shatter_a_large_conversation(spark):
+    rows = muddled(1, 2000) + [(1, 700, "user", "Long. " * 20_000)]
+    parts = repair_conversations(turns(spark, rows), part_bytes=50_000)
+    assert bag(repair_report(parts)) == report_slowly(rows)
+    assert 10 <= parts.count() <= 30
+
+
 def test_the_repaired_turns_are_returned(spark):
     rows = [(1, 0, "assistant", "Hello."), (1, 2, "user", ""), (1, 3, "user", "Why?"), (1, 4, "user", "Because.")]
     repaired = repair_conversations(turns(spark, rows), Costs(rerole=1, delete=9, insert=1)).first()
