@@ -17,14 +17,14 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cnvlake.functions.sql import exprs
+from cnvlake.functions.sql import exprs, over
 from cnvlake.llm.arrays import from_lists
 from cnvlake.llm.corpus import TEXT, row_key, wrapped
 from cnvlake.llm.hamming_trie import Tries
 from cnvlake.llm.tasks import by_size, map_batches
 from cnvlake.operators.components import connected_components
 from cnvlake.operators.lookup import Lookup
-from cnvlake.session import checkpoint, checkpoint_with_total, ship_package
+from cnvlake.session import checkpoint, checkpoint_with_total, ship_package, shuffle_partitions
 
 SHINGLE_WORDS = 4
 MAX_DISTANCE = 4
@@ -34,6 +34,8 @@ SUBTREE_LEAVES = 1 << 14
 # More tries make for smaller subtrees. They are added until random fingerprints would fill one this far.
 _PLANNED_LEAVES = 1024
 _MOST_TRIES = 128
+# In the tree over the runs of a crowded subtree, a node has two to this power children.
+_BRANCH_BITS = 3
 _STEP_LEAVES = 1 << 16
 _STEP_SHINGLES = 1 << 15
 
@@ -110,6 +112,33 @@ def fingerprint_links(
     )
 
 
+def near_runs(runs: DataFrame, max_distance: int) -> DataFrame:
+    """Each `run` with every `other_run` of its `subtree` that may hold a link to it, and with that one's common bits.
+
+    These are the `ones` and `zeros` that all leaves of a run share. Neighbouring runs are gathered into a tree,
+    and pairs of its nodes descend together, one join for each level, until they surely differ in too many bits.
+    So the runs of one subtree are neither all paired, nor paired in one task.
+    """
+    placed = checkpoint(runs.selectExpr("*", f"row_number() {over(['subtree'], 'run')} - 1 AS place"))
+    height = placed.selectExpr("greatest(max(place), 1)").first()[0].bit_length()
+    pairs = placed.where("place = 0").selectExpr("subtree", "0 AS node", "0 AS other_node")
+    for shift in reversed(range(0, height, _BRANCH_BITS)):
+        nodes = placed.groupBy("subtree", F.expr(f"place >> {shift} AS node")).agg(
+            *exprs("min(run) AS run", "bit_and(ones) AS ones", "bit_and(zeros) AS zeros")
+        )
+        nodes = nodes.selectExpr("*", f"node >> {_BRANCH_BITS} AS parent")
+        others = nodes.toDF("subtree", *(f"other_{name}" for name in nodes.columns[1:]))
+        pairs = (
+            pairs.selectExpr("subtree", "node AS parent", "other_node AS other_parent")
+            # Few pairs have many children, so adaptive execution must not merge their tasks by size.
+            .repartition(shuffle_partitions(runs.sparkSession), "subtree", "parent")
+            .join(nodes, ["subtree", "parent"])
+            .join(others, ["subtree", "other_parent"])
+            .where(f"bit_count(ones & other_zeros | zeros & other_ones) <= {max_distance}")
+        )
+    return pairs.select("subtree", "run", "other_run", "other_ones", "other_zeros")
+
+
 def _fingerprints(shingle_words: int) -> Column:
     if shingle_words < 1:
         raise ValueError("A shingle needs at least one word")
@@ -150,16 +179,16 @@ def _exact_masks(n_distinct: int, max_distance: int) -> list[int]:
 def _in_pairs_of_runs(leaves: DataFrame, max_distance: int, run_leaves: int) -> DataFrame:
     """Cut crowded subtrees into runs of neighbouring leaves, and make a subtree of each pair that may hold a link.
 
-    Runs are pruned as nodes are, by the bits that all leaves of one have set and all of the other have clear.
+    A leaf goes only to those pairs of its run in which it is itself near enough to the other run.
     """
     ordered = leaves.orderBy("subtree", "fingerprint")
     ordered = checkpoint(ordered.selectExpr("*", f"monotonically_increasing_id() DIV {run_leaves} AS run"))
     common_bits = exprs("bit_and(fingerprint) AS ones", "~bit_or(fingerprint) AS zeros")
-    runs = ordered.groupBy("subtree", "run").agg(*common_bits)
-    pairs = runs.join(runs.toDF("subtree", "other", "other_ones", "other_zeros"), "subtree")
-    pairs = pairs.where(f"bit_count(ones & other_zeros | zeros & other_ones) <= {max_distance}")
-    paired = Lookup(pairs.select("subtree", "run", "other"), ["subtree", "run"]).join(ordered, may_be_skewed=False)
-    return paired.selectExpr("fingerprint", "xxhash64(subtree, least(run, other), greatest(run, other)) AS subtree")
+    pairs = Lookup(near_runs(ordered.groupBy("subtree", "run").agg(*common_bits), max_distance), ["subtree", "run"])
+    is_near = f"bit_count(fingerprint & other_zeros | ~fingerprint & other_ones) <= {max_distance}"
+    return pairs.join(ordered, where=is_near, may_be_skewed=False).selectExpr(
+        "fingerprint", "xxhash64(subtree, least(run, other_run), greatest(run, other_run)) AS subtree"
+    )
 
 
 def _spanning_links(max_distance: int, batch: pa.RecordBatch) -> dict:

@@ -10,7 +10,7 @@ import xxhash
 
 from cnvlake.llm import queries
 from cnvlake.llm.hamming_trie import Tries
-from cnvlake.llm.simhash import drop_simhash_duplicates, fingerprint_links, simhash_components
+from cnvlake.llm.simhash import drop_simhash_duplicates, fingerprint_links, near_runs, simhash_components
 from cnvlake.operators.components import connected_components
 from tests.builders import bag, frame
 from tests.llm.corpora import ODD_DOCS, corpus, doc, edited, prose, stored_texts, words
@@ -91,6 +91,22 @@ def test_no_link_is_lost_between_tasks(spark, small_tasks, no_broadcasts, planne
     assert len(pairs) == len({label for label, _ in pairs}) == len({first for _, first in pairs})
 
 
+def test_the_descent_over_runs_equals_a_comparison_of_all_their_pairs(spark):
+    chance, runs = np.random.default_rng(0), []
+    for subtree, n_runs in enumerate([1, 8, 9, 600]):
+        leaves = np.sort(chance.integers(-(2**63), 2**63, 3 * n_runs)).reshape(n_runs, 3)
+        common = zip(np.bitwise_and.reduce(leaves, 1).tolist(), np.bitwise_and.reduce(~leaves, 1).tolist())
+        runs += [(subtree, 7 * place, *bits) for place, bits in enumerate(common)]
+    expected = Counter(
+        (subtree, run, *other[1:])
+        for subtree, run, ones, zeros in runs
+        for other in runs
+        if other[0] == subtree and ((ones & other[3] | zeros & other[2]) % 2**64).bit_count() <= 4
+    )
+    assert bag(near_runs(frame(spark, "subtree long, run long, ones long, zeros long", runs), 4)) == expected
+    assert len(runs) < len(expected) < 600**2 / 2
+
+
 def test_one_document_of_each_group_stays(spark, no_broadcasts):
     text = prose("copied", 300)
     kept = [doc(1, text), doc(5, prose("other", 300)), *[doc(6, prose("twice", 50))] * 2, doc(7, None)]
