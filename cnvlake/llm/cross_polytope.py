@@ -22,7 +22,7 @@ class CrossPolytopeTables:
 
     One hash rotates a unit vector, by three passes of random signs and a Hadamard transform, and names
     the signed axis nearest to it. A table strings together as many hashes as its size needs; the last
-    of several may look at only some of the axes.
+    of several may look at only some of the axes. A table does not depend on how many others follow it.
     """
 
     def __init__(self, width: int, min_buckets: int, tables: int, seed: int = 0):

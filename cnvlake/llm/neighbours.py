@@ -1,5 +1,6 @@
 """Approximate nearest neighbours by inner product, from multiprobe cross-polytope tables."""
 
+import logging
 import math
 from functools import partial
 
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 
 from cnvlake.llm.arrays import to_lists
 from cnvlake.llm.cross_polytope import CrossPolytopeTables
+from cnvlake.llm.table_tuning import Trial, cheapest_layout, rows_per_step
 from cnvlake.llm.tasks import in_slices, map_batches
 from cnvlake.llm.vectors import (
     BLOCK_VALUES,
@@ -23,10 +25,13 @@ from cnvlake.llm.vectors import (
 )
 from cnvlake.session import checkpoint
 
+log = logging.getLogger(__name__)
+
 TABLES = 12
 BUCKET_ROWS = 512
 TARGET_RECALL = 0.96
 TRIAL_QUERIES = 200
+TRIAL_CANDIDATES = 1024
 # A bucket is cut into blocks once it holds this many times the rows that it was planned for.
 _CROWDED = 4
 _IS_NOT_ZERO = "exists(embedding, x -> x != 0)"
@@ -44,12 +49,13 @@ def nearest_neighbours(
     """The `k` candidates of largest inner product found for each query: `query_id`, `rank`, `vec_id`, `score`.
 
     Every candidate is filed in one bucket of each table, and tables grow with the data so that a bucket
-    holds about `bucket_rows`. A query probes several buckets of each, and all that it meets there is
+    holds about `bucket_rows` or fewer. A query probes several buckets of each, and all that it meets there is
     ranked by its exact score in double precision. Crowded buckets are divided, never cut off.
 
-    How many probes are needed depends on the data. So the true neighbours of at most `trial_queries`
-    queries are found by brute force, and all queries get the fewest probes that reach `target_recall`
-    on those. A query that still meets fewer than `k` candidates is compared with all of them.
+    What the index needs depends on the data. So the true neighbours of at most `trial_queries` queries are
+    found by brute force, and `TRIAL_CANDIDATES` candidates show how full the probed buckets are. All queries
+    then use the cheapest hash length, number of probes and number of tables, `tables` at most, that reaches
+    `target_recall` in that trial. A query that still meets fewer than `k` candidates is compared with all.
 
     Ties go to the smaller `vec_id`, and the candidate with the query's own id is left out. Zero vectors
     take no part; `vectors.VectorTable` says how nulls, repeated ids and unequal lengths are treated.
@@ -59,16 +65,18 @@ def nearest_neighbours(
         raise ValueError("Expected positive sizes and 0 < target_recall <= 1")
     asked, offered = VectorTable(queries, _IS_NOT_ZERO), VectorTable(candidates, _IS_NOT_ZERO)
     width, rerank = max(asked.width, offered.width), partial(_rerank, depth=k + 1)
-    index = CrossPolytopeTables(width, math.ceil(offered.count / bucket_rows), tables)
 
     def brute_force(rows, count):
         return ranked(search_all(rows, count, offered, width, rerank, k, "double"), k)
 
-    trial = checkpoint(asked.rows.orderBy(F.xxhash64("vec_id")).limit(trial_queries))
-    truth = brute_force(trial, trial_queries)
-    probes = _probes_needed(index, *_vectors_of_pairs(truth, trial, offered.rows, width), target_recall)
+    tried = checkpoint(asked.rows.orderBy(F.xxhash64("vec_id")).limit(trial_queries))
+    trial = _trial(brute_force(tried, trial_queries), tried, offered.rows, width)
+    min_buckets = math.ceil(offered.count / bucket_rows)
+    layout = cheapest_layout(trial, asked.count, offered.count, min_buckets, tables, target_recall)
+    log.info("Searching %d vectors with %s", offered.count, layout)
+    index = CrossPolytopeTables(width, layout.buckets, layout.tables)
 
-    probing, filed = _hashed(asked.rows, index, width, probes), _hashed(offered.rows, index, width, 1)
+    probing, filed = _hashed(asked.rows, index, width, layout.probes), _hashed(offered.rows, index, width, 1)
     sides = in_own_cells(probing, filed, min(_CROWDED * bucket_rows, max(BLOCK_VALUES // width, 1)))
     found = checkpoint(ranked(search_tiles(*sides, width, rerank, k, "double"), k))
 
@@ -79,39 +87,19 @@ def nearest_neighbours(
     return ranked(found.unionByName(brute_force(short, short_count)), k)
 
 
-def _vectors_of_pairs(
-    pairs: DataFrame, queries: DataFrame, candidates: DataFrame, width: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """The query and candidate vector of each pair. There are at most `trial_queries` times `k` pairs."""
+def _trial(pairs: DataFrame, queries: DataFrame, candidates: DataFrame, width: int) -> Trial:
+    """The vectors of the true `pairs`, of which there are at most `trial_queries` times `k`, and of a sample."""
     asking = pairs.join(queries.selectExpr("vec_id AS query_id", "embedding AS query"), "query_id")
-    both = candidates.join(F.broadcast(asking), "vec_id").select("query", "embedding").toArrow()
-    return matrix(both["query"], width), matrix(both["embedding"], width)
-
-
-def _probes_needed(index: CrossPolytopeTables, queries: np.ndarray, neighbours: np.ndarray, recall: float) -> int:
-    """How many probes per table bring the share `recall` of these pairs into a common bucket."""
-    if not len(queries):
-        return 1
-    distinct, query_of_pair = np.unique(queries, axis=0, return_inverse=True)
-    homes, probes = index.cells(neighbours), 1
-    while probes < index.buckets:
-        step = _rows_per_step(index, probes)
-        parts = np.split(distinct, range(step, len(distinct), step))
-        probed = (cells for part in parts for cells in index.cells(part, probes))
-        met = sum(np.isin(homes[query_of_pair == query], cells).any(axis=1).sum() for query, cells in enumerate(probed))
-        if met >= recall * len(queries):
-            break
-        probes = min(math.ceil(1.25 * probes), index.buckets)
-    return probes
-
-
-def _rows_per_step(index: CrossPolytopeTables, probes: int) -> int:
-    return max(BLOCK_VALUES // (probes * max(probes, index.tables, 256)), 1)
+    both = candidates.join(F.broadcast(asking), "vec_id").select("query_id", "query", "embedding").toArrow()
+    _, firsts, owners = np.unique(both["query_id"].to_numpy(), return_index=True, return_inverse=True)
+    sample = candidates.orderBy(F.hash("vec_id"), "vec_id").limit(TRIAL_CANDIDATES).toArrow()
+    asked, near, sampled = (matrix(rows, width) for rows in (both["query"], both["embedding"], sample["embedding"]))
+    return Trial(asked[firsts], near, owners, sampled)
 
 
 def _hashed(vectors: DataFrame, index: CrossPolytopeTables, width: int, probes: int) -> DataFrame:
     """One row per vector and `cell`, a bucket of one table."""
-    step = _rows_per_step(index, probes)
+    step = rows_per_step(index, probes)
 
     def with_cells(batch):
         cells = index.cells(matrix(batch["embedding"], width), probes)

@@ -2,13 +2,15 @@
 
 import math
 from collections import Counter
+from itertools import product
 
 import numpy as np
 import pytest
 
-from cnvlake.llm import queries, top_k
+from cnvlake.llm import neighbours, queries, top_k
 from cnvlake.llm.cross_polytope import CrossPolytopeTables, hadamard
 from cnvlake.llm.neighbours import nearest_neighbours
+from cnvlake.llm.table_tuning import PAIRS_PER_SHUFFLED_ROW, Trial, cheapest_layout
 from cnvlake.llm.top_k import exact_top_k, quantized
 from tests.builders import bag, frame, plan_of
 from tests.comparison import assert_same_rows
@@ -41,6 +43,13 @@ def recall(found, truth):
     return len(found & truth) / len(truth)
 
 
+def clustered(count, clusters, spread):
+    chance = np.random.default_rng(0)
+    points = chance.normal(size=(clusters, 32))[chance.integers(clusters, size=count)]
+    points += chance.normal(scale=spread, size=points.shape)
+    return points / np.linalg.norm(points, axis=1, keepdims=True)
+
+
 def test_exact_search_of_the_dataset_equals_its_statement(spark, data_dir, corpus_sql):
     result = queries.exact_top_k(spark, data_dir)
     assert_same_rows(result, corpus_sql(queries.HIGHEST_INNER_PRODUCTS_SQL))
@@ -88,6 +97,39 @@ def test_recall_holds_beyond_the_trial_with_unequal_norms_and_a_crowded_bucket(s
     assert recall(bag(found), search_slowly(rows, 10, every=10)) >= 0.9
 
 
+def test_clustered_vectors_are_searched_with_few_tables_and_few_scores(spark, monkeypatch):
+    dealt, search = [], neighbours.search_tiles
+    monkeypatch.setattr(neighbours, "search_tiles", lambda *given: dealt.extend(given[:2]) or search(*given))
+    points = clustered(6000, 150, 0.2)
+    table = vectors(spark, list(enumerate(points.tolist())))
+    found = bag(nearest_neighbours(table.where("vec_id % 20 = 0"), table, 10, trial_queries=60))
+    truth = {(query, other) for query in range(0, 6000, 20) for other in np.argsort(-points @ points[query])[1:11]}
+    assert len(truth & {(query, other) for query, _, other, _ in found}) >= 0.9 * len(truth)
+    probing, filed = (bag(side.select("cell")) for side in dealt)
+    assert sum(probing[cell] * filed[cell] for cell in probing) < 0.1 * 300 * 6000
+    assert probing.total() + filed.total() < 3 * 6000
+
+
+@pytest.mark.parametrize(("spread", "query_count"), [(0.3, 50), (1.0, 50), (1.0, 50_000)])
+def test_the_chosen_layout_is_as_predicted_and_no_dearer_than_a_grid_of_others(spread, query_count):
+    points = clustered(1000, 40, spread)
+    nearest = np.argsort(-points[:25] @ points.T)[:, 1:6]
+
+    def count_slowly(buckets, tables, probes):
+        index = CrossPolytopeTables(32, buckets, tables)
+        homes = index.cells(points)
+        meetings = np.array([np.isin(homes, cells).sum(axis=1) for cells in index.cells(points[:25], probes)])
+        cost = PAIRS_PER_SHUFFLED_ROW * tables * (1000 + query_count * probes) + meetings.mean() * query_count * 1000
+        return cost, (np.take_along_axis(meetings, nearest, 1) > 0).mean(), meetings.mean()
+
+    trial = Trial(points[:25], points[nearest.ravel()], np.arange(25).repeat(5), points)
+    chosen = cheapest_layout(trial, query_count, 1000, 1, 6, 0.95)
+    counted = count_slowly(chosen.buckets, chosen.tables, chosen.probes)
+    assert counted == pytest.approx((chosen.cost, chosen.recall, chosen.scored_share)) and chosen.recall >= 0.95
+    grid = [count_slowly(*layout) for layout in product((128, 256, 512), (1, 2, 4, 6), (1, 2, 4, 7, 13, 128))]
+    assert counted[0] <= min(cost for cost, reached, _ in grid if reached >= 0.95)
+
+
 def test_approximate_search_returns_all_of_a_few_odd_rows(spark):
     usable = [(0, [1.0, 0.0]), (1, [-1.0, 0.0]), (2, [-1.0, 0.0]), (3, [0.1, 0.2, 0.3]), (4, [1e-200])]
     table = vectors(spark, usable * 2 + UNUSABLE + [(5, [0.0, -0.0]), (6, [])])
@@ -108,3 +150,9 @@ def test_probes_start_at_the_own_bucket_and_can_reach_all():
     index, some = CrossPolytopeTables(10, 500, tables=1), np.random.default_rng(0).normal(size=(20, 10))
     assert (index.cells(some, 7) == index.cells(3 * some)).any(axis=1).all()
     assert (np.sort(index.cells(some, index.buckets)) == np.arange(512)).all()
+
+
+def test_the_first_tables_do_not_depend_on_those_that_follow():
+    some = np.random.default_rng(0).normal(size=(20, 10))
+    few, many = (CrossPolytopeTables(10, 500, tables).cells(some) for tables in (3, 12))
+    assert (few == many[:, :3]).all()
