@@ -29,7 +29,8 @@ def read_calls(spark: SparkSession, source: Source, parse_once: bool = False) ->
 
     Files may order and capitalize their headings differently and carry different extra columns; see
     `cells.with_common_types`. With `parse_once`, text is kept in shared storage for a job that reads it
-    repeatedly.
+    repeatedly. A stray tab shifts the cells after it, so a job that keeps all columns refuses a line with text
+    beyond the last heading.
     """
     parts = _call_parts(spark, source)
     if parse_once and (texts := [part for part in parts if part.is_text]):
@@ -63,6 +64,6 @@ def read_deliveries(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def _call_parts(spark: SparkSession, source: Source) -> list[Part]:
-    parts = read_parts(spark, source, CALL_HEADINGS | BUILD_HEADING, CALL_CORE, "The call table")
+    parts = read_parts(spark, source, CALL_HEADINGS | BUILD_HEADING, CALL_CORE, "The call table", strict=True)
     refuse_conflicts((part.rows.schema for part in parts if not part.is_text), "The call table")
     return parts

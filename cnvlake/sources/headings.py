@@ -18,6 +18,8 @@ from cnvlake.sources.parquet import partition_columns, read_tree, refuse_conflic
 from cnvlake.sources.tables import QUOTED_CSV, UNQUOTED_TSV, Source, delivered_format, existing_paths
 
 UNREADABLE = "unreadable"
+# Where Spark puts a line whose cells do not match the headings in number, if it reads all columns.
+RAGGED_LINE = "_ragged_line"
 _FILES_OPENED_AT_ONCE = 16
 
 
@@ -29,13 +31,19 @@ class Part(NamedTuple):
     is_text: bool
 
 
+def overlong_line(n_headings: int) -> str:
+    """SQL for the `RAGGED_LINE` if it has text beyond the last heading, which Spark would drop; otherwise null."""
+    return rf"if({RAGGED_LINE} RLIKE r'^([^\t]*\t){{{n_headings}}}\t*[^\t]', {RAGGED_LINE}, NULL)"
+
+
 def read_headed_text(
-    spark: SparkSession, source: str | Sequence[str], preamble: str | None = None
+    spark: SparkSession, source: str | Sequence[str], preamble: str | None = None, strict: bool = False
 ) -> list[tuple[str, DataFrame]]:
     """Read tab-separated files as text, each by its own header line.
 
     Returns one table for each distinct header, with the path of one file that has it. With
     `preamble`, files open with lines that start so, and the header starts with its first character.
+    If `strict`, a job that reads whole rows fails at a line with text beyond the last heading.
     """
     paths = existing_paths(spark, source)
     listings = [Location(spark, path).few_data_files() for path in paths[: FEW_FILES + 1]]
@@ -48,14 +56,23 @@ def read_headed_text(
 
     tables = []
     for header, paths in layouts.items():
-        schema = StructType([StructField(name, StringType()) for name in header.split("\t")])
-        reader = spark.read.schema(schema).options(**UNQUOTED_TSV, recursiveFileLookup=True)
+        names = header.split("\t") + ([RAGGED_LINE] if strict else [])
+        reader = spark.read.schema(StructType([StructField(name, StringType()) for name in names]))
+        reader = reader.options(**UNQUOTED_TSV, recursiveFileLookup=True, columnNameOfCorruptRecord=RAGGED_LINE)
         comment = preamble[0] if preamble else None
         is_commented = comment is not None and header.startswith(comment)
-        tables.append((paths[0], reader.csv(paths, header=not is_commented, comment=comment)))
+        cells = reader.csv(paths, header=not is_commented, comment=comment)
+        tables.append((paths[0], _refusing_overlong_lines(cells) if strict else cells))
     return tables
 
 
+def _refusing_overlong_lines(cells: DataFrame) -> DataFrame:
+    *others, last, _ = map(quoted, cells.columns)
+    line = overlong_line(len(others) + 1)
+    complaint = f"concat(_metadata.file_path, ' has a line with more cells than headings: ', {line})"
+    return cells.selectExpr(*others, f"if({line} IS NULL, {last}, raise_error({complaint})) AS {last}")
+
+
 def _layouts_of_few(spark: SparkSession, files: list[str], preamble: str | None) -> dict[str, list[str]]:
     """The files under each header line."""
     with ThreadPoolExecutor(_FILES_OPENED_AT_ONCE) as pool:
@@ -91,10 +108,11 @@ def read_parts(
     required: Iterable[str],
     what: str,
     preamble: str | None = None,
+    strict: bool = False,
 ) -> list[Part]:
     """Read any mix of Parquet trees and text files under standard column names, as one part per layout.
 
-    Every single file must have the `required` columns.
+    Every single file must have the `required` columns. For `preamble` and `strict`, see `read_headed_text`.
     """
     if isinstance(source, DataFrame):
         return [Part(what, require_columns(with_standard_names(source, headings), required, what), False)]
@@ -105,7 +123,7 @@ def read_parts(
         groups[layout, stands_alone and path].append(path)
     for (layout, _), paths in groups.items():
         if layout == "tsv":
-            parts += [Part(*table, True) for table in read_headed_text(spark, paths, preamble)]
+            parts += [Part(*table, True) for table in read_headed_text(spark, paths, preamble, strict)]
         elif layout == "csv":
             cells = spark.read.options(**QUOTED_CSV).csv(paths, header=True, enforceSchema=False)
             parts.append(Part(paths[0], cells, True))

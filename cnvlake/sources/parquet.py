@@ -44,6 +44,21 @@ def partition_columns(spark: SparkSession, path: str) -> list[str]:
     return names
 
 
+def names_of_folders(level: Location) -> Iterator[str]:
+    """The name of every `name=value` folder in a tree, at any depth."""
+    while _has_folders(level):
+        yield from (folder.partition("=")[0] for folder in (level / f"{_VISIBLE}=*").matching_folders())
+        level /= _VISIBLE
+
+
+def folder_value(name: str, address: str) -> str:
+    """SQL for the value of the innermost `name=value` folder in a file's `address`, or null if it lies in none."""
+    spelled = f"regexp_extract({address}, {literal(f'.*/{re.escape(name)}=([^/]+)/')})"
+    # The value is escaped once in the folder's name, and that name once more in the file's address.
+    decoded = f"url_decode(replace(url_decode(replace({spelled}, '+', '%2B')), '+', '%2B'))"
+    return f"nullif(nullif({decoded}, ''), '{_NULL_FOLDER}')"
+
+
 def read_tree(spark: SparkSession, paths: Sequence[str], schema: StructType | str | None = None) -> DataFrame:
     """The rows of all files under `paths`. Without a `schema`, a Spark job merges those in their footers.
 
@@ -154,20 +169,11 @@ def _mistaken_for_numbers(level: Location, folders: Sequence[str], schema: Struc
                 yield name
 
 
-def _names_of_folders(level: Location) -> Iterator[str]:
-    while _has_folders(level):
-        yield from (folder.partition("=")[0] for folder in (level / f"{_VISIBLE}=*").matching_folders())
-        level /= _VISIBLE
-
-
 def _with_folder_values(rows: DataFrame, paths: Sequence[str], may_add: bool) -> DataFrame:
     """Fill in the values of the `name=value` folders of an irregular tree, from each row's path."""
-    names = {name for path in paths for name in _names_of_folders(Location(rows.sparkSession, path))}
+    names = {name for path in paths for name in names_of_folders(Location(rows.sparkSession, path))}
     present = set(map(str.lower, rows.columns))
     for name in sorted(name for name in names if may_add or name.lower() in present):
-        spelled = f"regexp_extract(_metadata.file_path, {literal(f'.*/{re.escape(name)}=([^/]+)/')})"
-        # The value is escaped once in the folder's name, and that name once more in the file's address.
-        decoded = f"url_decode(replace(url_decode(replace({spelled}, '+', '%2B')), '+', '%2B'))"
-        value = f"nullif(nullif({decoded}, ''), '{_NULL_FOLDER}')"
+        value = folder_value(name, "_metadata.file_path")
         rows = rows.withColumn(name, F.expr(f"coalesce({quoted(name)}, {value})" if name.lower() in present else value))
     return rows

@@ -6,14 +6,23 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamReader, StreamingQuery
+from pyspark.sql.types import StructType
 
 from cnvlake.functions.sql import quoted
 from cnvlake.session import SHUFFLE_PARTITIONS
 from cnvlake.sources.calls import BUILD_HEADING, CALL_HEADINGS
 from cnvlake.sources.files import Location
-from cnvlake.sources.headings import UNREADABLE, require_columns, with_standard_names, with_unreadable_listed
-from cnvlake.sources.schemas import CALL_CORE, CALLS, ddl
+from cnvlake.sources.headings import (
+    RAGGED_LINE,
+    UNREADABLE,
+    overlong_line,
+    require_columns,
+    with_standard_names,
+    with_unreadable_listed,
+)
+from cnvlake.sources.parquet import folder_value, names_of_folders
+from cnvlake.sources.schemas import BUILD, CALL_CORE, CALLS, ddl
 from cnvlake.sources.store import replace_folders
 from cnvlake.sources.tables import UNQUOTED_TSV, existing_paths, read_parquet, read_table, write_parquet
 
@@ -26,6 +35,7 @@ _STATE_SETTINGS = {
 }
 
 SOURCE_FILE = "delivered_in"
+_WITH_FILE = "*", f"_metadata.file_path AS {SOURCE_FILE}"
 
 # All rows of a portion share one `current_timestamp()`, which Spark logs and reuses on a replay.
 # So a group in the streaming state is new exactly if its earliest and latest arrival are equal.
@@ -40,12 +50,18 @@ class Inbox:
     `file_format` is `parquet` or `tsv`. Text files must all have the header line `headings`, by default
     every declared column in order; another header stops the query, but an unreadable cell never does.
     `max_bytes` limits one portion, so that a backlog is worked off in steps.
+
+    Columns may bear the library's names or the published headings, and a `name=value` folder fills the column
+    of that name. Further columns of Parquet files, and the names of such folders, are found whenever a query
+    starts. Those that will first appear while it runs must be declared in `extras`, as in `plate string`, and
+    then no others are looked for in the files. A `genome_version` folder always counts.
     """
 
     folder: str
     file_format: str = "parquet"
     max_bytes: int = 64 * 2**30
     headings: Sequence[str] = ()
+    extras: str = ""
 
     @classmethod
     def parse(cls, text: str) -> "Inbox":
@@ -54,31 +70,64 @@ class Inbox:
         return cls(folder, "tsv", headings=headings.split(",")) if headings else cls(folder)
 
     def read(self, spark: SparkSession, columns: Mapping[str, str] = CALLS) -> DataFrame:
-        """The arriving rows with the declared `columns`, null where absent or unreadable, and any further text."""
-        return self.read_marked(spark, columns).drop(UNREADABLE, SOURCE_FILE)
+        """The declared `columns` of the arriving rows, null where absent or unreadable."""
+        return self._marked(spark, columns, StructType()).select(*columns)
 
     def read_marked(self, spark: SparkSession, columns: Mapping[str, str] = CALLS) -> DataFrame:
-        """The same with what a dead letter needs: the file it was `delivered_in`, and its `unreadable` cells."""
-        return with_unreadable_listed(self._cells(spark, columns), columns)
+        """All columns, and what a dead letter needs: the file it was `delivered_in`, and its `unreadable` cells.
+
+        A line of text that goes on beyond the last heading is listed there whole, as `line=text`.
+        """
+        return self._marked(spark, columns, self._further_columns(spark))
 
-    def _cells(self, spark: SparkSession, columns: Mapping[str, str]) -> DataFrame:
-        with_file = "*", f"_metadata.file_path AS {SOURCE_FILE}"
+    def _further_columns(self, spark: SparkSession) -> StructType:
+        if self.extras:
+            return StructType.fromDDL(self.extras)
+        if self.file_format == "parquet" and Location(spark, self.folder).any_data_file():
+            return read_parquet(spark, self.folder).schema
+        return StructType()
+
+    def _marked(self, spark: SparkSession, columns: Mapping[str, str], further: StructType) -> DataFrame:
         reader = spark.readStream.options(
             recursiveFileLookup=True,
             maxBytesPerTrigger=self.max_bytes,
             # By default a file would be ignored if it is a week older than the newest one.
             maxFileAge="36500d",
         )
+        headings = {name: (CALL_HEADINGS | BUILD_HEADING).get(name, name) for name in columns}
         if self.file_format == "parquet":
-            return reader.schema(ddl(columns)).parquet(self.folder).selectExpr(*with_file)
-        if self.file_format != "tsv":
+            cells = self._parquet(reader, {**columns, **{headings[name]: columns[name] for name in columns}}, further)
+        elif self.file_format == "tsv":
+            cells = self._text(reader, self.headings or list(columns))
+        else:
             raise ValueError(f"Unknown file format {self.file_format!r}; expected parquet or tsv")
-        reader = reader.schema(ddl({quoted(heading): "string" for heading in self.headings or columns}))
-        cells = reader.options(**UNQUOTED_TSV).csv(self.folder, header=True, enforceSchema=False).selectExpr(*with_file)
-        cells = with_standard_names(cells, {name: name for name in columns} | CALL_HEADINGS | BUILD_HEADING)
+        cells = with_standard_names(cells, headings)
         require_columns(cells, [name for name in CALL_CORE if name in columns], f"The header of {self.folder}")
         absent = {name: F.lit(None).cast(kind) for name, kind in columns.items() if name not in cells.columns}
-        return cells.withColumns(absent)
+        rows = with_unreadable_listed(self._with_folder_values(cells.withColumns(absent), further.names), columns)
+        listed = f"array_compact(array_append({UNREADABLE}, concat('line=', {RAGGED_LINE})))"
+        return rows.withColumn(UNREADABLE, F.expr(listed)).drop(RAGGED_LINE)
+
+    def _parquet(self, reader: DataStreamReader, declared: Mapping[str, str], further: StructType) -> DataFrame:
+        taken = {*map(str.lower, declared), SOURCE_FILE, UNREADABLE}
+        fields = [*StructType.fromDDL(ddl(declared)), *(field for field in further if field.name.lower() not in taken)]
+        rows = reader.schema(StructType(fields)).parquet(self.folder)
+        return rows.selectExpr(*_WITH_FILE, f"string(NULL) AS {RAGGED_LINE}")
+
+    def _text(self, reader: DataStreamReader, headings: Sequence[str]) -> DataFrame:
+        reader = reader.schema(ddl({quoted(name): "string" for name in (*headings, RAGGED_LINE)}))
+        reader = reader.options(**UNQUOTED_TSV, columnNameOfCorruptRecord=RAGGED_LINE)
+        cells = reader.csv(self.folder, header=True, enforceSchema=False).selectExpr(*_WITH_FILE)
+        return cells.withColumn(RAGGED_LINE, F.expr(overlong_line(len(headings))))
+
+    def _with_folder_values(self, cells: DataFrame, further: Sequence[str]) -> DataFrame:
+        found = names_of_folders(Location(cells.sparkSession, self.folder))
+        folders = {name.lower(): name for name in (*BUILD, *(further if self.extras else ()), *found)}
+        for name, kind in cells.dtypes:
+            if name.lower() in folders and "<" not in kind:
+                value = F.expr(folder_value(folders[name.lower()], SOURCE_FILE))
+                cells = cells.withColumn(name, F.coalesce(quoted(name), value.try_cast(kind)))
+        return cells
 
 
 def follow(
