@@ -2,6 +2,7 @@
 
 import re
 from collections.abc import Sequence
+from functools import cached_property
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
 from cnvlake.functions.sql import quoted
-from cnvlake.session import broadcast_limit, checkpoint_with_total, shuffle_partitions
+from cnvlake.session import broadcast_limit, checkpoint, checkpoint_with_total, shuffle_partitions
 
 MAX_FREQUENT_KEYS = 50_000
 _SAMPLED_SHARE = 0.01
@@ -18,6 +19,10 @@ _FEWEST_SIGHTINGS = 10
 # A key is split once it would fill more than a quarter of an average shuffle partition.
 _SLOTS_PER_PARTITION = 4
 _STREAM_SPLITS = 16
+# One word of a key screen, as a broadcast row.
+_WORD_BYTES = 32
+# With the first number of keys in a word, about 1% of strangers pass a screen; with the second, about 16%.
+_PLANNED_KEYS_PER_WORD, _MOST_KEYS_PER_WORD = 4, 16
 
 
 class Lookup:
@@ -29,7 +34,9 @@ class Lookup:
        are not shuffled at all.
     2. Most rows have a frequent key, and the table's part for those keys is within that limit: this
        part is broadcast, and only the rows with rare keys are shuffled.
-    3. Both sides are shuffled, with the keys that would overload a task salted over many.
+    3. Rows hold each key once, and a `KeyScreen` of the table is within that limit: only the rows that
+       pass it are shuffled.
+    4. Both sides are shuffled, with the keys that would overload a task salted over many.
     """
 
     def __init__(self, table: DataFrame, keys: Sequence[str]):
@@ -49,13 +56,13 @@ class Lookup:
         """`rows` followed by this table's other columns, for equal keys that also satisfy `where`.
 
         `how` is `inner`, `left`, `semi` or `anti`. Apart from the keys, the two sides must not share
-        column names. Unless the table is small, `rows` is read more than once to look for skew; turn
-        that off for rows that hold each key only once.
+        column names. Unless the table is small, `rows` may be read more than once. Turn off the search
+        for skew for rows that hold each key only once.
         """
         if self.is_small:
             return _join(rows, F.broadcast(self.table), self.keys, how, where)
         if not may_be_skewed:
-            return _join(rows, self.table.hint("merge"), self.keys, how, where)
+            return self._screened_join(rows, how, where)
         if rows.isStreaming:
             # A stream cannot be sampled ahead, so all its keys are split alike.
             sides = (side.selectExpr("*", f"{_STREAM_SPLITS} AS _splits") for side in (rows, self.table))
@@ -71,6 +78,49 @@ class Lookup:
                 return common.join(common_rows, how, where).union(rare)
         return _salted_join(rows, table, self.keys, how, where)
 
+    @cached_property
+    def _screen(self) -> "KeyScreen | None":
+        n_keys = self.table.count()
+        n_words = min(n_keys // _PLANNED_KEYS_PER_WORD + 1, broadcast_limit(self.table.sparkSession) // _WORD_BYTES)
+        return KeyScreen(self.table, self.keys, n_words) if n_keys <= _MOST_KEYS_PER_WORD * n_words else None
+
+    def _screened_join(self, rows: DataFrame, how: str, where: str) -> DataFrame:
+        """A join that keeps unmatched rows scans twice to use the screen, so it does only if most of a sample fails."""
+
+        def merged(part: DataFrame) -> DataFrame:
+            return _join(part, self.table.hint("merge"), self.keys, how, where)
+
+        if rows.isStreaming or not _hash_alike(rows, self.table, self.keys) or not (screen := self._screen):
+            return merged(rows)
+        passing, strangers = screen.divide(rows)
+        if how in ("inner", "semi"):
+            return merged(passing)
+        if screen.passing_share(rows.sample(_SAMPLED_SHARE, seed=0)) > 0.5:
+            return merged(rows)
+        return merged(passing).union(_join(strangers, self.table.limit(0), self.keys, how, where))
+
+
+class KeyScreen:
+    """A Bloom filter over a table's keys, as a broadcast table of `n_words` words. Each key sets three bits of one."""
+
+    def __init__(self, table: DataFrame, keys: Sequence[str], n_words: int):
+        hashed = f"xxhash64({', '.join(keys)})"
+        bits = " | ".join(f"(1L << int({hashed} >> {shift} & 63))" for shift in (0, 6, 12))
+        self._place, self._passes = f"pmod({hashed} >> 18, {n_words})", f"(~_word & ({bits}) = 0) IS TRUE"
+        words = table.groupBy(F.expr(f"{self._place} AS _place")).agg(F.expr(f"bit_or({bits}) AS _word"))
+        self._words = checkpoint(words)
+
+    def divide(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The rows whose key may be in the table, and those whose key surely is not."""
+        probed = self._probed(rows)
+        return tuple(probed.where(test).drop("_place", "_word") for test in (self._passes, f"NOT ({self._passes})"))
+
+    def passing_share(self, rows: DataFrame) -> float:
+        return self._probed(rows).selectExpr(f"coalesce(avg(int({self._passes})), 0)").first()[0]
+
+    def _probed(self, rows: DataFrame) -> DataFrame:
+        return rows.join(F.broadcast(self._words), F.expr(f"{self._place} = _place"), "left")
+
 
 class FrequentKeys:
     """The most frequent keys of `rows`, at most `MAX_FREQUENT_KEYS` of them, found from a sample.
@@ -107,6 +157,12 @@ def _join(rows: DataFrame, table: DataFrame, keys: list[str], how: str, where: s
     return joined.drop(*renamed.values())
 
 
+def _hash_alike(rows: DataFrame, table: DataFrame, keys: list[str]) -> bool:
+    """Whether keys that compare as equal are sure to have equal hashes on both sides."""
+    one, other = ([kind for _, kind in side.select(*keys).dtypes] for side in (rows, table))
+    return one == other and not re.search("collate|float|double", " ".join(one))
+
+
 def _divide(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
     return rows.where("_splits IS NOT NULL").drop("_splits"), rows.where("_splits IS NULL").drop("_splits")
 
