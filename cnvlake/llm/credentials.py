@@ -94,7 +94,7 @@ _ANY_PART = "|".join(kind.pattern for kind in KINDS)
 _SCOPE_BREAK = re.compile(r"\n(?=[ \t\r]*\n|\[[\w .-]{1,64}\][ \t\r]*\n)")
 
 
-def scan_secrets(docs: DataFrame, reach: int | None = None) -> DataFrame:
+def scan_secrets(docs: DataFrame, reach: int | None = None, with_labels: bool = False) -> DataFrame:
     """One row per input row: `doc_id` and its `spans`, each with `kind`, `start`, `end` and `linked_to`.
 
     `STRONG_KINDS` are reported wherever they stand. A short password, an unlabelled key, an account
@@ -103,13 +103,16 @@ def scan_secrets(docs: DataFrame, reach: int | None = None) -> DataFrame:
     those parts. A plain web link vouches only for a strong or random-looking part. Scopes never cross
     documents, so this interval join runs where the text is read, and nothing is shuffled.
 
+    An `assign` span is the assigned value, which is what must be redacted. `with_labels` makes it the whole
+    assignment, from the label on; that changes no other span and no link.
+
     Positions count code points and exclude the end. Spans are ordered by start, then as in `KINDS`.
     Null and empty texts have none; texts of any length are scanned whole; null ids and repeated rows
     give a row each. Other columns are ignored, whatever their names. An empty table gives no rows.
     """
 
     def scan(batch):
-        spans = [find_credentials(text, reach) if text else [] for text in _suspects(batch["text"])]
+        spans = [find_credentials(text, reach, with_labels) if text else [] for text in _suspects(batch["text"])]
         return {"doc_id": batch["doc_id"], "spans": spans}
 
     span = "struct<kind: string, start: bigint, end: bigint, linked_to: array<string>>"
@@ -132,7 +135,7 @@ def redact_secrets(docs: DataFrame, reach: int | None = None, placeholder: str =
     return rows.select(with_text(F.col("row"), F.col("text"), docs.columns).alias("row")).select("row.*")
 
 
-def find_credentials(text: str, reach: int | None = None) -> list[Finding]:
+def find_credentials(text: str, reach: int | None = None, with_labels: bool = False) -> list[Finding]:
     """The spans of one text."""
     parts = {kind.name: _parts(text, kind) for kind in KINDS}
     scopes = np.array([0, *(found.end() for found in _SCOPE_BREAK.finditer(text)), len(text)])
@@ -140,6 +143,8 @@ def find_credentials(text: str, reach: int | None = None) -> list[Finding]:
     for kind in KINDS:
         starts, ends = parts[kind.name]
         if not kind.complements:
+            if with_labels and len(starts):
+                starts, ends = _parts(text, kind, whole=True)
             findings += [Finding(kind.name, start, end, []) for start, end in zip(starts.tolist(), ends.tolist())]
         elif len(starts):
             findings += _linked(kind, parts, scopes, len(text) if reach is None else reach)
@@ -170,10 +175,10 @@ def _encloses(parts: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nda
     return np.searchsorted(parts[0], starts, "right") > np.searchsorted(parts[1], ends)
 
 
-def _parts(text: str, kind: Kind) -> np.ndarray:
+def _parts(text: str, kind: Kind, whole: bool = False) -> np.ndarray:
     """The starts and ends of a kind's leftmost non-overlapping matches, less those that fail its tests."""
     spans = [
-        found.span(found.lastindex)
+        found.span(0 if whole else found.lastindex)
         for found in re.finditer(kind.pattern, text, re.ASCII)
         if len(found[found.lastindex]) >= kind.min_length and kind.accepts(found)
     ]
