@@ -29,7 +29,8 @@ def learn_confirmation(
     """
     calls, tests = read_cnv_db(spark, cnv_db), with_types(read_table(spark, validations), VALIDATIONS)
     labels = confirmation.labels(tests, test_from)
-    tested = checkpoint(labels.join(confirmation.finding_features(labels.join(calls, "semi"))))
+    tested_calls = labels.join(calls, "semi", may_be_skewed=False)
+    tested = checkpoint(labels.join_partitioned(confirmation.finding_features(tested_calls)))
     model = confirmation.fit_confirmation_model(tested.where("fold = 'train'"))
 
     def report_accuracy() -> None:
@@ -37,7 +38,7 @@ def learn_confirmation(
         publish_text(spark, f"{output}/metrics.json", json.dumps(metrics, indent=2))
 
     concurrently(spark, partial(publish, spark, f"{output}/model", model.save), report_accuracy)
-    findings = labels.join(confirmation.finding_features(calls), "left", may_be_skewed=False)
+    findings = labels.join_partitioned(confirmation.finding_features(calls), "left")
     return confirmation.with_probability(findings.fillna({"fold": "unlabelled"}), model)
 
 

@@ -78,6 +78,10 @@ class Lookup:
                 return common.join(common_rows, how, where).union(rare)
         return _salted_join(rows, table, self.keys, how, where)
 
+    def join_partitioned(self, rows: DataFrame, how: str = "inner", where: str = "true") -> DataFrame:
+        """`join` for rows that were just partitioned by `keys`. They are read once, and neither moved nor sorted."""
+        return _join(rows, self.table.hint("broadcast" if self.is_small else "shuffle_hash"), self.keys, how, where)
+
     @cached_property
     def _screen(self) -> "KeyScreen | None":
         n_keys = self.table.count()
