@@ -100,8 +100,8 @@ def convert_table_formats(spark: SparkSession, data_dir: str) -> DataFrame:
     cnv_db = call_database(study.table("cnv_calls"), study.coverage)
     cohort = ["genome_version", "cohort_tag"]
     layouts = {
-        "tsv": partial(stored, cnv_db, f"{study.scratch}/cnvDB.tsv"),
-        "csv": partial(stored, cnv_db, f"{study.scratch}/cnvDB.csv"),
+        "tsv": partial(stored, cnv_db, f"{study.scratch}/cnvDB.tsv", gzip=True),
+        "csv": partial(stored, cnv_db, f"{study.scratch}/cnvDB.csv", gzip=True),
         "parquet": partial(stored, cnv_db, f"{study.scratch}/cnvDB.parquet"),
         "parquet_tree": partial(stored, cnv_db, f"{study.scratch}/cnvDB.parq", codec="lz4", partition_by=cohort),
     }

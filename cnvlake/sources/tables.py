@@ -6,7 +6,10 @@ take such a folder, a single file or a glob pattern.
 """
 
 import re
-from collections.abc import Sequence
+import threading
+from collections import Counter
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,6 +36,12 @@ _WRITE_VERBATIM = {
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
 }
 _NEVER_QUOTE = {"comment": "\n", "escapeQuotes": False, "emptyValue": ""}
+FAST_GZIP = {"compression": "gzip", "zlib.compress.level": "BEST_SPEED"}
+
+OPEN_FILES_SETTING = "spark.sql.maxConcurrentOutputFileWriters"
+# Each open file buffers a row group, so a task that writes many keeps the groups small.
+_MOST_OPEN_FILES, _GROUP_BYTES_IN_TREES = 32, 16 * 2**20
+_TREE_WRITES, _COUNTING = Counter(), threading.Lock()
 
 
 def extension(path: str) -> str:
@@ -111,8 +120,9 @@ def write_table(
     partition_by: Sequence[str] = (),
     header: bool = True,
     flatten: bool = False,
+    gzip: bool = False,
 ) -> str | None:
-    """Store a table in the format that its extension names; text is gzipped if the name ends in `.gz`.
+    """Store a table in the format that its extension names; text is gzipped with `gzip` or a name ending in `.gz`.
 
     `codec` compresses Parquet. In text, lists are joined with commas. A tab or line break that the
     format cannot hold fails the job, or with `flatten` becomes a space, which suits hand-typed cells.
@@ -124,7 +134,7 @@ def write_table(
     cells = rows.selectExpr(*(_as_cell(field, layout, flatten) for field in rows.schema))
     writer = cells.write.partitionBy(*partition_by).options(
         header=header,
-        compression="gzip" if path.lower().rstrip("/").endswith(".gz") else "none",
+        **(FAST_GZIP if gzip or path.lower().rstrip("/").endswith(".gz") else {"compression": "none"}),
         **_DIALECTS[layout],
         **_WRITE_VERBATIM,
         **(_NEVER_QUOTE if layout == "tsv" else {}),
@@ -137,7 +147,31 @@ def write_parquet(rows: DataFrame, path: str, codec: str = "zstd", partition_by:
     if codec not in PARQUET_CODECS:
         raise ValueError(f"Unknown Parquet codec {codec!r}; expected one of {', '.join(PARQUET_CODECS)}")
     writer = rows.write.partitionBy(*partition_by).option("compression", codec)
-    return publish(rows.sparkSession, path, writer.parquet)
+    if not partition_by:
+        return publish(rows.sparkSession, path, writer.parquet)
+    with _a_file_open_per_folder(rows.sparkSession):
+        return publish(rows.sparkSession, path, writer.option("parquet.block.size", _GROUP_BYTES_IN_TREES).parquet)
+
+
+@contextmanager
+def _a_file_open_per_folder(spark: SparkSession) -> Iterator[None]:
+    """Spare each task the sort of all its rows by folder, unless the session has made its own choice.
+
+    The setting belongs to the session, so the last of several simultaneous writes takes it back.
+    """
+    with _COUNTING:
+        if is_ours := bool(_TREE_WRITES[spark]) or spark.conf.get(OPEN_FILES_SETTING, None) is None:
+            spark.conf.set(OPEN_FILES_SETTING, _MOST_OPEN_FILES)
+            _TREE_WRITES[spark] += 1
+    try:
+        yield
+    finally:
+        if is_ours:
+            with _COUNTING:
+                _TREE_WRITES[spark] -= 1
+                if not _TREE_WRITES[spark]:
+                    del _TREE_WRITES[spark]
+                    spark.conf.unset(OPEN_FILES_SETTING)
 
 
 def stored(rows: DataFrame, path: str, header: bool = True, **options) -> DataFrame:

@@ -1,8 +1,10 @@
 import os
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from cnvlake.session import BROADCAST_SETTING, build_session
+from cnvlake.sources.tables import OPEN_FILES_SETTING
 from tests.comparison import connect
 from tests.odd_study import write_odd_study
 
@@ -75,3 +77,16 @@ def small_tasks(configure):
     """Keep tiny inputs spread over several partitions and Arrow batches, as large ones are."""
     configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
     configure("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
+
+
+@pytest.fixture
+def open_files(spark, monkeypatch):
+    """For each path that is written as Parquet, how many files a task may keep open before it sorts its rows."""
+    limits, write = {}, DataFrameWriter.parquet
+
+    def recorded(writer, path, *arguments, **options):
+        limits[path] = int(spark.conf.get(OPEN_FILES_SETTING))
+        write(writer, path, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recorded)
+    return limits
