@@ -7,6 +7,7 @@ import pytest
 
 from cnvlake.jobs.models import learn_confirmation
 from cnvlake.plans.calls import with_cnv_id
+from cnvlake.plans.confirmation import threshold_sweep
 from cnvlake.session import checkpoint
 from tests.builders import bag, call, plan_of, table
 
@@ -35,3 +36,10 @@ def test_findings_are_averaged_once_and_after_their_shuffle(spark, cnv_db, valid
     assert bag(scored, "sample_id", "fold") == {("a", "train"): 1, ("a", "unlabelled"): 1, ("b", "unlabelled"): 1}
     assert not any("partial_avg" in step for step in steps_before_shuffles(plan_of(scored)))
     assert "SortMergeJoin" not in plan_of(scored) and len(steps_before_shuffles(plan_of(scored))) == 2
+
+
+def test_the_sweep_neither_doubles_nor_sorts_the_calls(cnv_db, validations, no_broadcasts):
+    sweep = threshold_sweep(cnv_db, validations, [0, 60, 90, 100])
+    kept = [(0, 3, 2, 1, 1, 1.0), (60, 2, 1, 1, 1, 1.0), (90, 1, 1, 1, 1, 1.0), (100, 0, 0, 0, 0, None)]
+    assert bag(sweep.where("cnv_type = 'DEL'").drop("cnv_type")) == dict.fromkeys(kept, 1)
+    assert not re.search("Expand|SortMergeJoin", plan_of(sweep))
