@@ -196,3 +196,13 @@ def test_withdrawn_samples_leave_a_streamed_database(spark, deliver, regions, re
     report = remove_withdrawn_samples(spark, cnv_db, f"{tmp_path}/geneDB.parquet", samples)
     assert bag(report, "calls_removed", "calls_left") == {(3, 1): 1}
     assert bag(read_table(spark, cnv_db), "sample_id", "portion") == {("b", 1): 2}
+
+
+def test_an_untested_call_enters_the_state_only_once(spark, tmp_path):
+    calls = [call(f"s{number}", 1, 10, called_at=JUNE) for number in range(50)]
+    write_table(table(spark, "cnv_calls", calls), f"{tmp_path}/calls/0.parquet")
+    (tmp_path / "tests").mkdir()
+    inboxes = Inbox(f"{tmp_path}/calls"), Inbox(f"{tmp_path}/tests")
+    query = stream_call_validations(spark, *inboxes, f"{tmp_path}/output", state_partitions=1)
+    query.awaitTermination()
+    assert sum(state.numRowsUpdated for state in query.lastProgress.stateOperators) == 50
