@@ -90,7 +90,9 @@ def _set_aside(calls: DataFrame, quarantine: StoredTable) -> None:
 
 def _merge(calls: DataFrame, annotated: Callable[[DataFrame], DataFrame], cnv_db: StoredTable) -> None:
     def rows_of(batches: Lookup) -> DataFrame:
-        return annotated(batches.join(calls, "semi", "batch_id = offered_batch").distinct())
+        # One shuffle serves the join and the search for repeats, and keeps a sample's calls together in the files.
+        current = batches.join_partitioned(calls.repartition(*_SAMPLE), where="batch_id = offered_batch")
+        return annotated(current.drop("offered_batch").distinct())
 
     offered = Lookup(calls.groupBy(*_SAMPLE).agg(F.expr("max(batch_id) AS offered_batch")), _SAMPLE)
     if not cnv_db.exists():
@@ -99,7 +101,7 @@ def _merge(calls: DataFrame, annotated: Callable[[DataFrame], DataFrame], cnv_db
     # Of the stored table, only three columns are read, and only the load's samples are shuffled.
     # A stored call without a batch is older than any load.
     known = checkpoint(
-        offered.join(cnv_db.read([*_SAMPLE, "batch_id"]).select(*_SAMPLE, "batch_id"))
+        offered.join(cnv_db.read([*_SAMPLE, "batch_id"]).select(*_SAMPLE, "batch_id"), may_be_skewed=False)
         .groupBy(*_SAMPLE)
         .agg(F.expr("every((batch_id < offered_batch) IS NOT FALSE AND offered_batch IS NOT NULL) AS is_superseded"))
     )

@@ -5,11 +5,12 @@ from datetime import UTC, datetime
 
 import pytest
 
+from cnvlake.jobs.maintenance import upsert_cnv_db
 from cnvlake.jobs.models import learn_confirmation
 from cnvlake.plans.calls import with_cnv_id
 from cnvlake.plans.confirmation import threshold_sweep
 from cnvlake.session import checkpoint
-from tests.builders import bag, call, plan_of, table
+from tests.builders import bag, call, plan_of, region, table
 
 TESTED_AT = datetime(2024, 1, 1, tzinfo=UTC)
 
@@ -43,3 +44,10 @@ def test_the_sweep_neither_doubles_nor_sorts_the_calls(cnv_db, validations, no_b
     kept = [(0, 3, 2, 1, 1, 1.0), (60, 2, 1, 1, 1, 1.0), (90, 1, 1, 1, 1, 1.0), (100, 0, 0, 0, 0, None)]
     assert bag(sweep.where("cnv_type = 'DEL'").drop("cnv_type")) == dict.fromkeys(kept, 1)
     assert not re.search("Expand|SortMergeJoin", plan_of(sweep))
+
+
+def test_an_upsert_keeps_the_calls_of_a_sample_in_one_file(spark, small_tasks, tmp_path):
+    calls = table(spark, "cnv_calls", [call(sample, start, 50) for sample in "abc" for start in range(1, 21)] * 2)
+    regions, paths = table(spark, "genome_regions", [region(1, 5)]), (f"{tmp_path}/{name}.parquet" for name in "cq")
+    files = bag(upsert_cnv_db(spark, [calls], regions, *paths).selectExpr("sample_id", "input_file_name()"))
+    assert list(files.values()) == [20] * 3
