@@ -95,7 +95,8 @@ def _each_gene_row_once(tables: list[DataFrame], build: str) -> DataFrame:
     )
     disputed = names_that_apply({name: f"min({quoted(name)}) != max({quoted(name)})" for name in values})
     agreed = (f"min({quoted(name)}).value AS {quoted(name)}" for name in values)
-    rows = checkpoint(boxed.groupBy(*_GENE_ROW).agg(*exprs(f"{disputed} AS _disputed", *agreed)))
+    # Grouped before the shuffle, each row would travel as both its minimum and its maximum.
+    rows = checkpoint(boxed.repartition("cnv_id").groupBy(*_GENE_ROW).agg(*exprs(f"{disputed} AS _disputed", *agreed)))
     if conflict := rows.where("size(_disputed) > 0").orderBy(*_GENE_ROW).select(*_GENE_ROW, "_disputed").first():
         variant, transcript, names = conflict
         raise ValueError(f"The {build} cohorts disagree on {', '.join(names)} of {variant}, transcript {transcript}")

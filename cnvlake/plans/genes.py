@@ -96,8 +96,14 @@ def with_gene_counts(cnv_db: DataFrame, gene_db: DataFrame) -> DataFrame:
 
 def with_call_counts(gene_db: DataFrame, cnv_db: DataFrame) -> DataFrame:
     """Add to each gene row its variant's `call_rows`, `n_samples`, `n_cohorts` and recurrent flag."""
-    carriers = exprs("count(DISTINCT sample_id) AS n_samples", "count(DISTINCT cohort_tag) AS n_cohorts")
-    variants = cnv_db.groupBy("cnv_id").agg(F.expr("count(*) AS call_rows"), *carriers)
+    # Two distinct counts in one aggregate would triple the calls. Carriers hardly repeat, so they are shuffled first.
+    carriers = cnv_db.select("cnv_id", "sample_id").dropna().repartition("cnv_id", "sample_id").distinct()
+    variants = (
+        cnv_db.groupBy("cnv_id")
+        .agg(*exprs("count(*) AS call_rows", "count(DISTINCT cohort_tag) AS n_cohorts"))
+        .join(carriers.groupBy("cnv_id").agg(F.expr("count(*) AS n_samples")), "cnv_id", "left")
+        .select("cnv_id", "call_rows", "n_samples", "n_cohorts")
+    )
     flags = cnv_db.where("rcnv_id IS NOT NULL").groupBy("cnv_id").agg(F.min("rcnv_id").alias("rcnv_id"))
     counted = gene_db.join(variants, "cnv_id", "left").fillna(0, ["call_rows", "n_samples", "n_cohorts"])
     return counted.join(flags, "cnv_id", "left")

@@ -9,6 +9,7 @@ from cnvlake.jobs.maintenance import upsert_cnv_db
 from cnvlake.jobs.models import learn_confirmation
 from cnvlake.plans.calls import with_cnv_id
 from cnvlake.plans.confirmation import threshold_sweep
+from cnvlake.plans.genes import with_call_counts
 from cnvlake.session import checkpoint
 from tests.builders import bag, call, plan_of, region, table
 
@@ -51,3 +52,10 @@ def test_an_upsert_keeps_the_calls_of_a_sample_in_one_file(spark, small_tasks, t
     regions, paths = table(spark, "genome_regions", [region(1, 5)]), (f"{tmp_path}/{name}.parquet" for name in "cq")
     files = bag(upsert_cnv_db(spark, [calls], regions, *paths).selectExpr("sample_id", "input_file_name()"))
     assert list(files.values()) == [20] * 3
+
+
+def test_carriers_and_cohorts_are_counted_without_copying_the_calls(spark, cnv_db):
+    genes = spark.sql("SELECT explode(array('chr1_1_10_DEL', 'uncalled')) AS cnv_id")
+    counted = with_call_counts(genes, cnv_db.selectExpr("*", "string(NULL) AS rcnv_id"))
+    assert bag(counted) == {("chr1_1_10_DEL", 3, 2, 1, None): 1, ("uncalled", 0, 0, 0, None): 1}
+    assert "Expand" not in plan_of(counted)
