@@ -5,7 +5,6 @@ particular order, and meet their few gene rows by a lookup.
 """
 
 import json
-import math
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,11 +16,10 @@ from cnvlake.session import concurrently
 from cnvlake.sources.databases import read_cnv_db, read_gene_db
 from cnvlake.sources.dataset import of_one_build
 from cnvlake.sources.files import Location
-from cnvlake.sources.layouts import Buckets
+from cnvlake.sources.layouts import Buckets, rows_and_sorting_tasks
 from cnvlake.sources.store import publish
 from cnvlake.sources.tables import Source, existing_paths, stored
 
-BUCKET_ROWS = 5_000_000
 # A variant is common if its calls would fill a quarter of an average bucket, so there are at most four per bucket.
 _COMMON_PER_BUCKET = 4
 
@@ -35,8 +33,9 @@ def link_databases(
     number follows the size of the tables and of the cluster. Both tables are replaced together or not at all.
     """
     calls, genes = of_one_build(read_cnv_db(spark, cnv_db), build), read_gene_db(spark, gene_db)
-    n_calls, n_genes = concurrently(spark, calls.count, genes.count)
-    wanted = max(math.ceil(max(n_calls, n_genes) / BUCKET_ROWS), spark.sparkContext.defaultParallelism)
+    measures = (partial(rows_and_sorting_tasks, rows) for rows in (calls, genes))
+    (n_calls, for_calls), (_, for_genes) = concurrently(spark, *measures)
+    wanted = max(for_calls, for_genes, spark.sparkContext.defaultParallelism)
     layout = Buckets("cnv_id", buckets or min(wanted, int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets"))))
     is_common = f"count > greatest({n_calls}L DIV {_COMMON_PER_BUCKET * layout.count}, 1)"
     common = Lookup(calls.groupBy("cnv_id").count().where(is_common).select("cnv_id"), ["cnv_id"])

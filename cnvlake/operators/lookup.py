@@ -40,9 +40,8 @@ class Lookup:
     """
 
     def __init__(self, table: DataFrame, keys: Sequence[str]):
-        row_bytes = " + ".join(_bytes_of(quoted(field.name), field.dataType) for field in table.schema)
         self.keys = list(keys)
-        self.table, self.bytes = checkpoint_with_total(table, f"16L + {row_bytes}")
+        self.table, self.bytes = checkpoint_with_total(table, row_bytes(table))
 
     @property
     def is_empty(self) -> bool:
@@ -183,6 +182,11 @@ def _salted_join(rows: DataFrame, table: DataFrame, keys: list[str], how: str, w
     return _join(rows, table.hint("merge"), [*keys, "_salt"], how, where).drop("_salt")
 
 
+def row_bytes(rows: DataFrame) -> str:
+    """SQL for the memory that one of these rows takes."""
+    return " + ".join(["16L", *(_bytes_of(quoted(field.name), field.dataType) for field in rows.schema)])
+
+
 def _bytes_of(value: str, data_type: DataType) -> str:
     """SQL for the memory that a value takes in a row."""
     if isinstance(data_type, (StringType, BinaryType)):

@@ -11,10 +11,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from cnvlake.functions.sql import exprs, literal, quoted
+from cnvlake.operators.lookup import row_bytes
 from cnvlake.sources.files import Location
 
 _GROUPS_PER_FILE = 16
 _RECORD = "_clustering.json"
+# How much one task should sort. Calls take over ten times as much in memory as in their files.
+SORTED_BYTES = 256 * 2**20
+
+
+def rows_and_sorting_tasks(rows: DataFrame) -> tuple[int, int]:
+    """The number of rows, and of the tasks that can sort them within `SORTED_BYTES` each, from one pass."""
+    count, size = rows.selectExpr("count(*)", f"coalesce(sum({row_bytes(rows)}), 1)").first()
+    return count, math.ceil(size / SORTED_BYTES)
 
 
 @dataclass(frozen=True)

@@ -15,6 +15,7 @@ from cnvlake.plans import search
 from cnvlake.plans.calls import with_cnv_id
 from cnvlake.plans.genes import call_gene_table
 from cnvlake.session import checkpoint
+from cnvlake.sources import layouts
 from cnvlake.sources.databases import read_cnv_db, with_published_headings
 from cnvlake.sources.dataset import of_build
 from cnvlake.sources.layouts import Clustering
@@ -172,3 +173,11 @@ def test_ranges_are_scanned_where_footers_cannot_be_trusted(spark, tmp_path, fil
         pq.write_table(pa.table(columns), tmp_path / f"tree/{number}.parquet", **options)
     described = describe_table(spark, f"{tmp_path}/tree").where("column_name = 'a'")
     assert set(bag(described, "min_value", "max_value")) == {(1, 3)}
+
+
+def test_wide_rows_get_as_many_buckets_as_their_sort_needs(spark, cnv_db, gene_db, tmp_path, monkeypatch):
+    monkeypatch.setattr(layouts, "SORTED_BYTES", 2**21)
+    link_databases(spark, cnv_db.selectExpr("*", "repeat('x', 1000) AS note"), gene_db, f"{tmp_path}/linked")
+    sizes = [pq.read_metadata(file).num_rows for file in tmp_path.glob("linked/calls/*.parquet")]
+    assert max(sizes) * 1000 < layouts.SORTED_BYTES
+    assert linked_call_genes(spark, f"{tmp_path}/linked").count() == call_gene_table(cnv_db, gene_db).count()
