@@ -30,11 +30,20 @@ def with_status(
     """
     quality = quoted(quality_column)
     register = samples.groupBy(*_SAMPLE).agg(F.expr("bool_or(withdrawn_at IS NOT NULL) AS is_withdrawn"))
-    latest = calls.groupBy(*_SAMPLE).agg(F.expr("max(batch_id) AS _latest"))
-    standing = f"""CASE WHEN {IS_INVALID} THEN 'invalid' WHEN is_withdrawn IS NULL THEN 'unregistered'
+    # Most samples are registered, consenting and called once. Leaving them out spares their calls a shuffle.
+    exceptions = (
+        calls.where("sample_id IS NOT NULL")
+        .groupBy(*_SAMPLE)
+        .agg(*exprs("min(batch_id) AS _earliest", "max(batch_id) AS _latest"))
+        .join(register, _SAMPLE, "left")
+        .where("is_withdrawn IS NOT FALSE OR _earliest < _latest")
+        .selectExpr(*_SAMPLE, "_latest", "is_withdrawn", "is_withdrawn IS NULL AS _is_unregistered")
+    )
+    standing = f"""CASE WHEN {IS_INVALID} THEN 'invalid'
+                        WHEN _is_unregistered OR genome_version IS NULL THEN 'unregistered'
                         WHEN is_withdrawn THEN 'withdrawn' WHEN batch_id < _latest THEN 'superseded' END"""
-    judged = Lookup(latest.join(register, _SAMPLE, "left"), _SAMPLE).join(calls, "left")
-    judged = judged.selectExpr("* EXCEPT (_latest)", f"{standing} AS _standing")
+    judged = Lookup(exceptions, _SAMPLE).join(calls, "left", may_be_skewed=False)
+    judged = judged.selectExpr("* EXCEPT (_latest, _is_unregistered)", f"{standing} AS _standing")
 
     outliers = outlier_samples(judged.where("_standing IS NULL")).where("dropped_round IS NOT NULL")
     noisy = Lookup(outliers.selectExpr("cohort_tag", "sample_id", "true AS _is_noisy"), ["cohort_tag", "sample_id"])

@@ -174,8 +174,10 @@ def recall_concordance(calls: DataFrame) -> DataFrame:
 
 def outlier_samples(calls: DataFrame, deviations: int = 3) -> DataFrame:
     """Each sample's number of variants, and the trimming pass that drops it as too noisy for its cohort."""
+    # A sample's variants hardly repeat, so looking for repeats before the shuffle would only spill.
     counts = (
         valid_calls(calls)
+        .repartition("cohort_tag", "sample_id")
         .groupBy("cohort_tag", "sample_id")
         .agg(F.expr(f"count(DISTINCT {', '.join(VARIANT)}) AS n_variants"))
     )

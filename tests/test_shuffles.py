@@ -7,7 +7,9 @@ import pytest
 
 from cnvlake.jobs.maintenance import upsert_cnv_db
 from cnvlake.jobs.models import learn_confirmation
-from cnvlake.plans.calls import with_cnv_id
+from cnvlake.operators.lookup import Lookup
+from cnvlake.plans import freeze
+from cnvlake.plans.calls import region_coverage, with_cnv_id
 from cnvlake.plans.confirmation import threshold_sweep
 from cnvlake.plans.genes import with_call_counts
 from cnvlake.session import checkpoint
@@ -59,3 +61,18 @@ def test_carriers_and_cohorts_are_counted_without_copying_the_calls(spark, cnv_d
     counted = with_call_counts(genes, cnv_db.selectExpr("*", "string(NULL) AS rcnv_id"))
     assert bag(counted) == {("chr1_1_10_DEL", 3, 2, 1, None): 1, ("uncalled", 0, 0, 0, None): 1}
     assert "Expand" not in plan_of(counted)
+
+
+def test_a_freeze_looks_up_only_exceptional_samples(spark, monkeypatch):
+    lookups = []
+    monkeypatch.setattr(freeze, "Lookup", lambda *arguments: lookups.append(Lookup(*arguments)) or lookups[-1])
+    calls = [call(name, 1, 10) for name in ("usual", "again", "gone", "stranger")] + [call("again", 1, 10, batch_id=2)]
+    register = [
+        {"sample_id": name, "genome_version": "GRCh38", "withdrawn_at": TESTED_AT if name == "gone" else None}
+        for name in ("usual", "again", "gone")
+    ]
+    coverage = region_coverage(table(spark, "genome_regions", [region(100, 200)]))
+    judged = freeze.with_status(table(spark, "cnv_calls", calls), table(spark, "cohort_samples", register), coverage)
+    left_out = {("again", "superseded"): 1, ("gone", "withdrawn"): 1, ("stranger", "unregistered"): 1}
+    assert bag(judged, "sample_id", "status") == {("usual", "kept"): 1, ("again", "kept"): 1} | left_out
+    assert set(bag(lookups[0].table, "sample_id")) == {("again",), ("gone",), ("stranger",)}
