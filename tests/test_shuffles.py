@@ -11,6 +11,7 @@ from cnvlake.operators.lookup import Lookup
 from cnvlake.plans import freeze
 from cnvlake.plans.calls import region_coverage, with_cnv_id
 from cnvlake.plans.confirmation import threshold_sweep
+from cnvlake.plans.constraint import carriage
 from cnvlake.plans.genes import with_call_counts
 from cnvlake.session import checkpoint
 from tests.builders import bag, call, plan_of, region, table
@@ -76,3 +77,9 @@ def test_a_freeze_looks_up_only_exceptional_samples(spark, monkeypatch):
     left_out = {("again", "superseded"): 1, ("gone", "withdrawn"): 1, ("stranger", "unregistered"): 1}
     assert bag(judged, "sample_id", "status") == {("usual", "kept"): 1, ("again", "kept"): 1} | left_out
     assert set(bag(lookups[0].table, "sample_id")) == {("again",), ("gone",), ("stranger",)}
+
+
+def test_first_calls_are_chosen_after_the_shuffle(spark, cnv_db):
+    carriers = carriage(cnv_db, spark.sql("SELECT 'chr1_1_10_DEL' AS cnv_id, 'G' AS gene_id, 1D AS exon_overlap"))
+    assert bag(carriers) == {("a", "G", "DEL", True): 1, ("b", "G", "DEL", True): 1}
+    assert ["Aggregate" in step for step in steps_before_shuffles(plan_of(carriers))] == [False]
