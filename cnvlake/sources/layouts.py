@@ -44,7 +44,8 @@ class Clustering:
 
         The headings in `partition_by` name subfolders, each of which is sorted on its own.
         """
-        files = max(math.ceil(rows.count() / (group_rows * _GROUPS_PER_FILE)), 1)
+        count, tasks = rows_and_sorting_tasks(rows)
+        files = max(math.ceil(count / (group_rows * _GROUPS_PER_FILE)), tasks)
         names = {heading.lower(): name for name, heading in zip(rows.columns, headings, strict=True)}
         options = {"compression": "zstd", "parquet.block.row.count.limit": group_rows}
         for heading in (heading for heading in headings if names[heading.lower()] in self.searched):

@@ -181,3 +181,11 @@ def test_wide_rows_get_as_many_buckets_as_their_sort_needs(spark, cnv_db, gene_d
     sizes = [pq.read_metadata(file).num_rows for file in tmp_path.glob("linked/calls/*.parquet")]
     assert max(sizes) * 1000 < layouts.SORTED_BYTES
     assert linked_call_genes(spark, f"{tmp_path}/linked").count() == call_gene_table(cnv_db, gene_db).count()
+
+
+def test_compaction_divides_its_sort_by_the_size_of_the_rows(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(layouts, "SORTED_BYTES", 2**20)
+    rows = spark.range(4000).selectExpr("id", "repeat('x', 1000) AS note")
+    Clustering(["id"], []).write(rows, f"{tmp_path}/sorted", 500_000, rows.columns)
+    sizes = [pq.read_metadata(file).num_rows for file in tmp_path.glob("sorted/*.parquet")]
+    assert len(sizes) == 4 and sum(sizes) == 4000
