@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from cnvlake.functions.calls import CNV_ID, passes_quality
 from cnvlake.functions.intervals import POSITIONS, Span
-from cnvlake.functions.sql import exprs, over
+from cnvlake.functions.sql import EARLIER_ROWS, exprs, over
 from cnvlake.genome import CNV_TYPES
 from cnvlake.operators.interval_join import IntervalIndex
 from cnvlake.operators.lookup import Lookup
@@ -85,11 +85,13 @@ def exon_carriers(calls: DataFrame, features: DataFrame) -> DataFrame:
         .selectExpr(*keys, "transcript_id", "gene_id", *POSITIONS, "monotonically_increasing_id() AS exon")
     )
     targets = exons.selectExpr(*keys, "exon", "start_pos AS exon_start", "end_pos AS exon_end")
+    # A sample counts with its first call over an exon: the one whose predecessors all end before the exon starts.
+    # So the pairs of call and exon are counted as they arise, and never held or shuffled.
+    reach = f"max(end_pos) {over([*keys, 'sample_id', 'cnv_type'], 'start_pos, end_pos', EARLIER_ROWS)} AS reach"
     counts = (
         IntervalIndex(targets, keys, Span("exon_start", "exon_end"))
-        .join(valid_calls(calls).select("genome_version", "sample_id", *VARIANT))
-        .select("exon", "cnv_type", "sample_id")
-        .distinct()
+        .join(valid_calls(calls).selectExpr("genome_version", *VARIANT, reach))
+        .where("reach IS NULL OR reach < exon_start")
         .groupBy("exon")
         .agg(*exprs(*(f"count_if(cnv_type = '{kind}') AS {kind.lower()}_samples" for kind in CNV_TYPES)))
     )

@@ -10,11 +10,12 @@ from cnvlake.jobs.models import learn_confirmation
 from cnvlake.operators.lookup import Lookup
 from cnvlake.plans import freeze
 from cnvlake.plans.calls import region_coverage, with_cnv_id
+from cnvlake.plans.carriers import exon_carriers
 from cnvlake.plans.confirmation import threshold_sweep
 from cnvlake.plans.constraint import carriage
 from cnvlake.plans.genes import with_call_counts
 from cnvlake.session import checkpoint
-from tests.builders import bag, call, plan_of, region, table
+from tests.builders import bag, call, plan_of, region, table, transcript
 
 TESTED_AT = datetime(2024, 1, 1, tzinfo=UTC)
 
@@ -83,3 +84,12 @@ def test_first_calls_are_chosen_after_the_shuffle(spark, cnv_db):
     carriers = carriage(cnv_db, spark.sql("SELECT 'chr1_1_10_DEL' AS cnv_id, 'G' AS gene_id, 1D AS exon_overlap"))
     assert bag(carriers) == {("a", "G", "DEL", True): 1, ("b", "G", "DEL", True): 1}
     assert ["Aggregate" in step for step in steps_before_shuffles(plan_of(carriers))] == [False]
+
+
+def test_exon_carriers_count_once_without_holding_their_pairs(spark):
+    spans = [(90, 100), (90, 100), (95, 99), (150, 300), (160, 170), (380, 499), (600, 700)]
+    calls = [call("a", *span) for span in spans] + [call("a", 1, 900, "DUP"), call("b", 1, 99), call("b", 50, 299)]
+    features = table(spark, "gene_features", transcript(1, [(100, 200), (300, 400), (500, 600)]))
+    counts = exon_carriers(table(spark, "cnv_calls", calls), features)
+    assert bag(counts, "start_pos", "del_samples", "dup_samples") == {(100, 2, 1): 1, (300, 1, 1): 1, (500, 1, 1): 1}
+    assert not re.search(r"Aggregate\(keys=\[[^]]*sample_id", plan_of(counts))
