@@ -106,7 +106,7 @@ def build_call_gene_table(
     `build` is that of the gene database. It is needed if the calls are of both.
     """
     calls = of_one_build(read_cnv_db(spark, cnv_db), build)
-    return stored(call_gene_table(calls, read_gene_db(spark, gene_db)), output)
+    return stored(call_gene_table(calls, read_gene_db(spark, gene_db), spread=True), output)
 
 
 def calls_of(spark: SparkSession, source: Source, build: str | None = None) -> DataFrame:

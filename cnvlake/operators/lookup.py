@@ -128,10 +128,11 @@ class KeyScreen:
 class FrequentKeys:
     """The most frequent keys of `rows`, at most `MAX_FREQUENT_KEYS` of them, found from a sample.
 
-    The sample only steers how work is divided, never which rows take part.
+    The sample only steers how work is divided, never which rows take part. A key is split if its rows would
+    overload a task, or with `finely` until its parts are about as small as the keys that the sample misses.
     """
 
-    def __init__(self, rows: DataFrame, keys: Sequence[str]):
+    def __init__(self, rows: DataFrame, keys: Sequence[str], finely: bool = False):
         # Hashing lets null count as a key too. The casts make both sides of a join hash alike.
         typed = (f"try_cast({key} AS {rows.schema[key].dataType.simpleString()})" for key in keys)
         self._hash = f"xxhash64({', '.join(typed)})"
@@ -140,6 +141,8 @@ class FrequentKeys:
         sightings = dict(counts.orderBy(F.desc("count")).take(MAX_FREQUENT_KEYS + 1))
         total = sightings.pop(None, 1)
         slots = _SLOTS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
+        if finely:
+            slots = max(slots, total // _FEWEST_SIGHTINGS)
         self._splits = {key: count * slots // total + 1 for key, count in sightings.items()}
         self.share = sum(sightings.values()) / total
         self.would_overload = any(splits > 1 for splits in self._splits.values())
@@ -153,6 +156,16 @@ class FrequentKeys:
         return rows.join(splits, F.expr(f"{self._hash} = _hash"), "left").drop("_hash")
 
 
+def spread_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    """Join two large tables so that all tasks produce about as many rows, however many matches a key has.
+
+    Adaptive execution weighs a partition by its bytes before the join, so it overlooks a frequent key with many
+    matches. Here every frequent key is salted into parts of about a thousand rows, each with a copy of its matches.
+    """
+    frequent = FrequentKeys(rows, keys, finely=True)
+    return _salted_join(frequent.with_splits(rows), frequent.with_splits(table), list(keys), how, "true")
+
+
 def _join(rows: DataFrame, table: DataFrame, keys: list[str], how: str, where: str) -> DataFrame:
     renamed = {key: f"_key_{key}" for key in keys}
     equal_keys = " AND ".join(f"{key} = {other}" for key, other in renamed.items())

@@ -9,7 +9,7 @@ from cnvlake.functions.intervals import TRANSCRIPT, Span
 from cnvlake.functions.parsing import to_number
 from cnvlake.functions.sql import ROWS_SO_FAR, exprs, over
 from cnvlake.operators.interval_join import StretchIndex
-from cnvlake.operators.lookup import Lookup
+from cnvlake.operators.lookup import Lookup, spread_join
 from cnvlake.operators.selection import first_per_group
 from cnvlake.plans.calls import distinct_variants
 from cnvlake.plans.gene_model import parsed_features
@@ -77,12 +77,14 @@ def gene_database(effects: DataFrame, constraints: DataFrame, transcript_db: Dat
     return Lookup(known, ["transcript_id"]).join(typed_effects(effects), "left")
 
 
-def call_gene_table(cnv_db: DataFrame, gene_db: DataFrame) -> DataFrame:
+def call_gene_table(cnv_db: DataFrame, gene_db: DataFrame, spread: bool = False) -> DataFrame:
     """Every call with every gene row of its variant, or once with nulls if there is none.
 
-    Both tables grow with the cohort. Each is read and shuffled once, and adaptive execution splits the
-    partitions of common variants.
+    Both tables grow with the cohort, and each is shuffled at most once. With `spread`, the calls are sampled
+    first, and the rows of common variants are divided among all tasks.
     """
+    if spread:
+        return spread_join(cnv_db, gene_db, ["cnv_id"], "left").selectExpr("cnv_id", "* EXCEPT (cnv_id)")
     return cnv_db.join(gene_db, "cnv_id", "left")
 
 
